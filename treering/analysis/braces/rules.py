@@ -1,0 +1,244 @@
+"""What counts as a branch, call, field, local variable and type in each brace language.
+
+The patterns are in Java's regular-expression dialect and, unless noted, run on masked code. Several rely on matches
+not overlapping: an early alternative swallows a look-alike, so that a later one cannot mistake it.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from treering.functions.text import ASCII_NAME, BOOLEAN_OPERATORS, SPACE, WORD_END, WORD_START
+
+NOTHING = r"\A(?!)"
+# Stands in a field pattern for the name by which the method knows its own object.
+SELF = "<self>"
+
+_LETTER = r"[\w$\p{L}\p{N}]"
+_START, _END = f"(?<!{_LETTER})", f"(?!{_LETTER})"
+_NAME = rf"(?!\d){_LETTER}++"
+_DOTTED = rf"{_NAME}(?:\s*+\.\s*+{_NAME})*+"
+
+
+def _nested(opening: str, content: str, closing: str, depth: int = 6) -> str:
+    """A bracketed group with groups inside it. This only serves to tell look-alikes apart, so a few levels do."""
+    inner = "" if depth == 1 else f"|{_nested(opening, content, closing, depth - 1)}"
+    return f"{opening}(?:{content}{inner})*+{closing}"
+
+
+def _words(words: str) -> str:
+    return f"(?:{'|'.join(words.split())}){_END}"
+
+
+_PARENS = _nested(r"\(", r"[^()]++", r"\)")
+_BRACKETS = _nested(r"[(\[{]", r"[^()\[\]{}]++", r"[)\]}]")
+_ANGLES = _nested("<", "[-=]>|[^<>]", ">")
+# Unlike _ANGLES this does not match a pair of comparisons.
+_TYPE_ARGUMENTS = _nested("<", r'[\w\s,.?\[\]"]++|[|&](?![|&])|\([^()]*+\)|\{[^{}]*+\}', ">")
+
+
+def _callee(dot: str = r"\.", alone: str = "", name: str = _NAME, after: str = "") -> str:
+    """A call by name: ``receiver.name(``, ``.name(`` after any other expression, or ``name(`` alone."""
+    return rf"(?:(?:{_START}(?<receiver>{_NAME})\s*+)?(?<dot>{dot})\s*+|{_START}{alone})(?<name>{name})\s*+{after}\("
+
+
+@dataclass(frozen=True)
+class Rules:
+    """The counting rules of one language."""
+
+    # In raw text, a declared class or struct `name`.
+    declaration: str
+    # Words that are never identifiers.
+    reserved: str
+    # Each branch adds one to the complexity, and each discount takes a miscounted one off again.
+    branches: str
+    # Text that resembles a call; a call that names its target; a call that only counts.
+    lookalikes: str
+    callee: str
+    other_calls: str = NOTHING
+    discounts: str = NOTHING
+    # Boolean operators that count wherever they stand in the raw body, comments and literals included.
+    raw_branches: str = BOOLEAN_OPERATORS
+    # Whether the signature counts towards non-blank lines and used types.
+    counts_signature: bool = False
+    # Removed from a folded parameter list before its items are counted.
+    not_parameters: str = _ANGLES
+    own_object: str = "this"
+    fields: str = rf"{_START}{SELF}\s*+\.\s*+(?<name>{_LETTER}++)"
+    # Declarations that give a `variable` a `type` or a `constructed` class. Strong ones beat weak ones.
+    weak_locals: str = NOTHING
+    strong_locals: str = NOTHING
+    locals_in_raw_text: bool = False
+    # Declarations that only later calls can see.
+    ordered_locals: str = NOTHING
+    # Whether `Name.m()` can be a call on the class Name.
+    calls_on_classes: bool = True
+    # Imports that make a `local` name stand for an `imported` class, or for one of its methods.
+    class_imports: str = NOTHING
+    method_imports: str = NOTHING
+    # Stretches of code that hold `types`, and the names to take from them.
+    type_regions: str = "(?s)(?<types>.+)"
+    type_name: str = f"{_START}{_NAME}"
+
+    @property
+    def mentions(self) -> str:
+        """Calls and ordered locals in source order. Exactly the calls end in an opening parenthesis."""
+        ordered = "" if self.ordered_locals == NOTHING else f"{self.ordered_locals}|"
+        return rf"(?=\S)(?:{ordered}\.\.++|{self.lookalikes}|{self.callee}|{self.other_calls}|\.\s*+#?{_NAME})"
+
+
+_CLASS_DECLARATION = f"(?=c){WORD_START}class{SPACE}++(?<name>{ASCII_NAME})"
+
+_JAVA_STATEMENT_WORDS = "if else for while do switch try catch throw return assert yield synchronized"
+_JAVA_MODIFIERS = "public protected private static final abstract native strictfp transient volatile default"
+_JAVA_SIMPLE_DECLARATOR = rf"{_NAME}(?:\s*+=\s*+[\w.]++)?\s*+"
+JAVA = Rules(
+    declaration=_CLASS_DECLARATION,
+    reserved=f"{_JAVA_STATEMENT_WORDS} {_JAVA_MODIFIERS} case finally break continue class interface enum extends "
+    "implements throws instanceof new this super null true false var void boolean byte char short int long float double",
+    branches=rf"(?=\S)(?:{_START}(?:{_words('if for while case catch')}|default(?=\s*+(?::|->)))|\?|{BOOLEAN_OPERATORS})",
+    discounts=rf"[<,]\s*+(?:\?|default{_END})",
+    raw_branches=NOTHING,
+    lookalikes=rf"@\s*+{_DOTTED}|{_START}(?:(?:new|case|instanceof)\s++{_DOTTED}|{_words(_JAVA_STATEMENT_WORDS)}"
+    rf"|when\s|(?:this|super|{_NAME}\s++{_NAME})(?=\s*+\()|{_NAME}(?=\s*+{_PARENS}\s*+(?:\{{|throws\s)))",
+    callee=_callee(dot=rf"\.(?:\s*+{_ANGLES})?"),
+    counts_signature=True,
+    not_parameters=rf"{_ANGLES}|\A[^,]*\bthis\b",
+    fields=rf"{_START}{SELF}\s*+\.\s*+(?!new\s)(?<name>{_NAME})(?!\s*+\()",
+    weak_locals=rf"(?=\S)(?:{_START}(?:instanceof|case)\s++{_DOTTED}|->"
+    rf"|(?:{_START}(?!{_words(_JAVA_STATEMENT_WORDS)})(?<type>{_DOTTED})\s++|[>\],]\s*+)"
+    rf"(?<variable>(?:{_JAVA_SIMPLE_DECLARATOR},\s*+)*{_NAME})\s*+"
+    rf"(?:=\s*+new\s++(?:{_NAME}\.)*(?<constructed>{_NAME})\s*+(?:{_ANGLES})?(?!{_PARENS}\s*+\.)\(|=(?!=)|[;:]))",
+    method_imports=rf"import\s++static\s++(?:{_NAME}\s*+\.\s*+)*(?<imported>{_NAME})\s*+\.\s*+(?<local>{_NAME})(?!\s*\.)",
+    type_regions=rf"(?=\S)(?:@\s*+{_DOTTED}|(?:\.|::)\s*+{_NAME}"
+    rf"|{_START}(?:{_words(f'{_JAVA_STATEMENT_WORDS} {_JAVA_MODIFIERS} case this')}"
+    rf"|(?<types>(?:new|instanceof|throws|extends|implements|super)\s++{_DOTTED}"
+    rf"|{_DOTTED}(?=[<>]|\[\]|::|\.\.\.|\s++(?!instanceof\s){_NAME})|{_NAME}(?!\s*+\())"
+    rf"(?:\s++(?!(?:instanceof|extends|implements)\s){_NAME})?))",
+)
+
+_SCRIPT_STATEMENT_WORDS = (
+    "if else for while do switch case catch with throw return yield await typeof void delete in instanceof extends"
+)
+_SCRIPT_RESERVED = (
+    f"{_SCRIPT_STATEMENT_WORDS} default try finally break continue class function const let var new this super "
+    "import export null true false"
+)
+_SCRIPT_LOOKALIKES = (
+    rf"{_START}(?:new{_END}\s*+(?:{_DOTTED})?|function{_END}[\s*]*+(?:{_NAME})?|{_words(_SCRIPT_STATEMENT_WORDS)}"
+    rf"|of\s|async(?=\s*+{_PARENS}\s*+(?:=>|:))|{_NAME}(?=\s*+{_PARENS}\s*+\{{))"
+)
+_SCRIPT_KEYWORD = r"(?<![\w$.#])"
+_SCRIPT_BRANCHES = (
+    rf"{_SCRIPT_KEYWORD}(?:if|while|for(?:\s++await)?)(?=\s*+\()|\}}\s*+catch{_END}"
+    r"|(?<!\?)\?(?!\?|\.\D|\s*+[:,;=)\]])"
+)
+_SCRIPT_CONSTRUCTION = (
+    rf"new\s++(?:{_NAME}\.)*(?<constructed>{_NAME})(?!\s*+(?:{_ANGLES})?+(?:{_PARENS})?+(?:\s*+[.?|&]|\[| as ))"
+)
+_SCRIPT_DECLARATOR = rf"(?:{_SCRIPT_KEYWORD}(?:const|let|var)\s++|,\s*+(?={_NAME}\s*+=\s*+new\s))(?<variable>{_NAME})"
+_SCRIPT = {
+    "declaration": _CLASS_DECLARATION,
+    "reserved": _SCRIPT_RESERVED,
+    "fields": rf"{_START}{SELF}\s*+\??\.\s*+(?<name>#?{_NAME})",
+    "other_calls": rf"[)\]}}]!?(?:\?\.)?\(|{_START}(?:super|import)\s*+\(",
+    "class_imports": rf"\*\s*+as\s++{_NAME}|{_words('import type from')}"
+    rf"|(?=(?<imported>{_NAME}))(?:{_NAME}\s++as\s++)?(?<local>{_NAME})",
+}
+JAVASCRIPT = Rules(
+    **_SCRIPT,
+    branches=rf"(?=\S)(?:{_SCRIPT_BRANCHES}|{_SCRIPT_KEYWORD}(?:case{_END}(?!\s*+:)|default(?=\s*+:)))",
+    discounts=r"(?:,|[^)\s]\s*+\{|\A\{)\s*+default\s*+:",
+    lookalikes=_SCRIPT_LOOKALIKES,
+    callee=_callee(r"\??\.", f"(?!{_words('super import')})", f"#?{_NAME}", r"(?:\?\.\s*+)?"),
+    not_parameters=NOTHING,
+    ordered_locals=rf"{_SCRIPT_DECLARATOR}\s*+=\s*+"
+    rf"(?:{_SCRIPT_CONSTRUCTION}|(?<type>{_NAME})(?![ \t]*+[^,;)}}\s]|\s*+[.?|&+]))",
+)
+TYPESCRIPT = Rules(
+    **_SCRIPT,
+    branches=rf"(?=\S)(?:{_SCRIPT_BRANCHES})",
+    discounts=rf"{_SCRIPT_KEYWORD}do{_END}(?!\s*+[:(?])",
+    lookalikes=rf"{_SCRIPT_LOOKALIKES}"
+    rf"|[{{}},;]\s*+(?:{_words('async get set static public protected private')}\s*+)*+{_NAME}(?={_PARENS}\s*+:)",
+    callee=_callee(r"\??\.", f"(?!import{_END})", f"#?{_NAME}", rf"(?:!|\?\.\s*+)?(?:{_TYPE_ARGUMENTS})?"),
+    weak_locals=rf"{_SCRIPT_DECLARATOR}!?\s*+"
+    rf"(?::\s*+(?:(?<type>{_NAME})(?:{_ANGLES})?+(?![ \t]*+[.\[|&])|[^=;\n]*+))?(?:\s*+=\s*+{_SCRIPT_CONSTRUCTION})?",
+)
+
+_CAPITALIZED = f"[A-Z]{_LETTER}*+"
+_GO_STATEMENT_WORDS = "if else for range switch select go defer return break continue goto var const type"
+_GO_TYPE = rf"(?:{_NAME}\.)?{_NAME}"
+GO = Rules(
+    declaration=f"(?=t){WORD_START}type{SPACE}++(?<name>{ASCII_NAME}){SPACE}++struct{WORD_END}",
+    reserved=f"{_GO_STATEMENT_WORDS} case default fallthrough func map chan struct interface import package nil",
+    branches=f"{_START}{_words('if for switch select')}",
+    lookalikes=rf"{_START}(?:{_words(f'{_GO_STATEMENT_WORDS} case func chan')}|(?:interface|struct)\s*+\{{\s*+\}})"
+    rf"|\](?:\*(?<=\[\]\*))?{_GO_TYPE}",
+    callee=_callee(),
+    other_calls=r"[)\]}]\(",
+    # Names that share the type of a later name, and the variadic parameter.
+    not_parameters=rf"(?<![^,])(?:\s*+{_NAME}\s*+,)++(?=\s*+(?!{_words('chan func map struct interface')})"
+    rf"{_NAME}(?:\s++[^,]|\*|\[\]))|[^,]*\.\.\.[^,]*",
+    fields=rf"(?<![\w.]){SELF}\s*+\.\s*+(?<name>{_NAME})",
+    weak_locals=rf"{_START}(?<variable>{_NAME})\s*+:=\s*+&?(?<type>{_CAPITALIZED})\s*+\{{",
+    strong_locals=rf"{_START}var\s++(?<variable>{_NAME})\s++\*?(?<type>{_CAPITALIZED})",
+    locals_in_raw_text=True,
+    type_regions=rf"{_START}{_words(_GO_STATEMENT_WORDS)}[ \t]*+|(?<types>"
+    rf"(?:(?<=[\w)])[ \t]++(?!{_words(_GO_STATEMENT_WORDS)})|(?<=\]|\bmap\[|\bnew\(|\bmake\(|\.\(|chan<- ))"
+    rf"(?:\.\.\.)?\**+{_GO_TYPE}"
+    rf"|{_START}{_GO_TYPE}(?:\[[\w\s,.*]*+\])?(?=\{{)|(?<=[^&]&|:= ){_GO_TYPE}(?=\s*+\{{)"
+    rf"|{_START}case\s[\w\s,.*\[\]]*+(?=:[^=])|(?<=\)) \([\w\s,.*\[\]]*+\)(?=\s*+\{{))",
+    type_name=rf"{_START}{_NAME}(?!\.)",
+)
+
+_RUST_STATEMENT_WORDS = "if else while match return break in as mut ref move dyn impl where pub"
+_RUST_GUARD = rf"if{_END}(?:[^(){{}};,=]++|=(?!>)|{_PARENS})*+=>"
+_RUST_PATTERN = rf'(?:(?!{_words("if else in")})\w++|\.\.=|[\s:|@&."-]|{_BRACKETS})++'
+RUST = Rules(
+    declaration=f"(?=s){WORD_START}struct{SPACE}++(?<name>{ASCII_NAME})",
+    reserved=f"{_RUST_STATEMENT_WORDS} for loop let const static fn struct enum trait type use mod crate super self",
+    branches=rf"(?<![\w#\x27]){_words('if for while loop match')}",
+    discounts=rf"{_START}(?:{_RUST_GUARD}|for\s*+<|impl{_END}[^{{;]*?\sfor\s)",
+    lookalikes=rf"[{{}},]{_RUST_PATTERN}(?==>|{_RUST_GUARD})|(?<=[(,=]|[,=e] )\|[^|;{{]*+\|"
+    rf"|{_START}(?:let{_END}[^=;]*+|for\s{_RUST_PATTERN}|(?:fn|struct){_END}\s*+(?:{_NAME})?"
+    rf"|enum\s[^{{]*+{_BRACKETS}|{_words(f'{_RUST_STATEMENT_WORDS} Fn FnMut FnOnce')})|::\s*+{_NAME}(?!\s*+\()",
+    callee=_callee(),
+    other_calls=rf"::\s*+(?:{_NAME}|{_ANGLES})\s*+\(|[)\]]\(|\.\d++\(",
+    not_parameters=rf"{_ANGLES}|\A\s*+&?\s*+(?:\x27\w++\s++)?(?:mut\s++)?self{_END}(?:[^,<]++|{_ANGLES})*+",
+    own_object="self",
+    weak_locals=rf"{_START}let\s++(?:mut\s++)?(?<variable>{_NAME})\s*+=\s*+(?<type>{_CAPITALIZED})::",
+    strong_locals=rf"{_START}let\s++(?:mut\s++)?(?<variable>{_NAME})\s*+:\s*+&?(?<type>{_CAPITALIZED})",
+    locals_in_raw_text=True,
+    calls_on_classes=False,
+    type_regions=rf"(?=\S)(?:(?:{_START}(?:let|const|static)\s|[|(]|,(?=[^{{}};(]*\|))\s*+(?:mut\s++)?"
+    rf"(?:{_NAME}|{_PARENS})\s*+:(?!:)|{_START}as\s|->|::(?=<)|{_START}(?={_CAPITALIZED}\s*+\{{))"
+    rf"(?:[&*\s]|\x27\w++|{_words('mut const dyn impl')})*+"
+    rf"(?<types>{_BRACKETS}|{_ANGLES}|{_NAME}(?:::{_NAME})*+(?:{_ANGLES})?)",
+    type_name=rf"(?<![\w\x27]){_NAME}(?!::)",
+)
+
+_CSHARP_STATEMENT_WORDS = (
+    "if else for foreach in while do switch case catch throw return lock using fixed checked unchecked typeof sizeof "
+    "default is as out ref delegate static"
+)
+_CSHARP_NAME = f"{_NAME}(?:{_TYPE_ARGUMENTS})?"
+CSHARP = Rules(
+    declaration=_CLASS_DECLARATION,
+    reserved=f"{_CSHARP_STATEMENT_WORDS} try finally break continue goto class struct const new this base null true "
+    "false var void object string bool byte char short int long float double decimal",
+    branches=rf"(?<![\w@]){_words('if for foreach while switch catch')}",
+    # Constructions, patterns, keywords, local functions and casts.
+    lookalikes=rf"{_START}(?:(?:new|is|case){_END}\s*+(?:{_CSHARP_NAME}(?:\.{_CSHARP_NAME})*+)?"
+    rf"|{_words(_CSHARP_STATEMENT_WORDS)}|(?:await|async|var|when|and|or|not|where|select|orderby|by|on|equals)\s"
+    rf"|{_CSHARP_NAME}[?\[\]]*+\s++(?!when\s){_CSHARP_NAME}(?=\s*+{_PARENS}\s*+(?:=>|where\s))"
+    rf"|{_CSHARP_NAME}(?=\s*+{_PARENS}\s*+\{{))|(?<![\w)\]>])\([\w.<>?\[\]]++\)(?=\()",
+    callee=_callee(alone=rf"(?={_NAME}\s*+\()", name=_CSHARP_NAME),
+    other_calls=rf"(?:\?\.\s*+|{_START}){_CSHARP_NAME}\s*+\(|[)\]]\(",
+    weak_locals=rf"{_START}(?<type>{_CAPITALIZED})\s++(?<variable>{_NAME})\s*+=\s*+new\s++\k<type>\s*+\(",
+    strong_locals=rf"{_START}var\s++(?<variable>{_NAME})\s*+=\s*+new\s++(?<type>{_CAPITALIZED})\s*+\(",
+    locals_in_raw_text=True,
+)
+
+RULES = {"java": JAVA, "javascript": JAVASCRIPT, "typescript": TYPESCRIPT, "go": GO, "rust": RUST, "csharp": CSHARP}
+BRACE_LANGUAGES = list(RULES)

@@ -1,0 +1,87 @@
+"""Solving many graphs at once, each in the way that suits its size.
+
+The algorithms share one input shape, the *adjacency table*: the columns that identify a graph, ``source`` and
+``target``. Each edge is one row, and each node has one more row with a null target.
+
+Nearly all graphs are small, and one shuffle hands each of those to a task. A graph above the size limit never goes
+to a single task: it is solved by repeated joins.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from treering.session import task_count
+from treering.shipping import ship_package
+from treering.workspace import materialize_counted
+
+TASK_ROWS = 500_000
+
+
+@dataclass(frozen=True)
+class SmallGraph:
+    """A graph that fits a task. Nodes are numbered in the order of their names."""
+
+    names: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def of(cls, adjacency: pd.DataFrame) -> SmallGraph:
+        sources, names = pd.factorize(adjacency["source"], sort=True)
+        targets = names.get_indexer(adjacency["target"])
+        return cls(names.to_numpy(), sources[targets >= 0], targets[targets >= 0])
+
+    def reversed(self) -> SmallGraph:
+        return SmallGraph(self.names, self.targets, self.sources)
+
+    def successors(self) -> list[list[int]]:
+        lists: list[list[int]] = [[] for _ in self.names]
+        for source, target in zip(self.sources.tolist(), self.targets.tolist()):
+            lists[source].append(target)
+        return lists
+
+
+def nodes_of(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """The nodes of an adjacency table, in the column ``node``."""
+    return adjacency.where("target IS NULL").selectExpr(*graph, "source AS node")
+
+
+def edges_of(adjacency: DataFrame) -> DataFrame:
+    """The edges of an adjacency table."""
+    return adjacency.where("target IS NOT NULL")
+
+
+def solve_by_size(
+    adjacency: DataFrame,
+    graph: Sequence[str],
+    result: T.StructType,
+    in_task: Callable[[SmallGraph], dict[str, Sequence]],
+    by_joins: Callable[[DataFrame, Sequence[str]], DataFrame],
+    task_rows: int,
+) -> DataFrame:
+    """One row per graph and ``node`` with the result columns, which both solvers must provide."""
+    spark = adjacency.sparkSession
+    ship_package(spark)
+    adjacency, total_rows = materialize_counted(adjacency.select(*graph, "source", "target"))
+    schema = T.StructType([*nodes_of(adjacency, graph).schema, *result])
+
+    def solve(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        small = SmallGraph.of(rows)
+        return pd.DataFrame({**dict(zip(graph, key)), "node": small.names, **in_task(small)})
+
+    def solve_each(small_graphs: DataFrame) -> DataFrame:
+        return small_graphs.repartition(task_count(spark), *graph).groupBy(*graph).applyInPandas(solve, schema)
+
+    large = adjacency.groupBy(*graph).count().where(F.col("count") > task_rows)
+    if total_rows <= task_rows or large.isEmpty():
+        return solve_each(adjacency)
+    solved_large = by_joins(adjacency.join(large, list(graph), "left_semi"), graph)
+    return solve_each(adjacency.join(large, list(graph), "left_anti")).unionByName(solved_large)

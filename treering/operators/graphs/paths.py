@@ -1,0 +1,30 @@
+"""Shortest paths between all connected nodes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from treering.workspace import materialize_counted
+
+
+def shortest_paths(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """The ``length`` of the shortest path from each ``source`` to each other ``target`` that it reaches.
+
+    Every pass extends the longest paths found so far by all known paths, so a depth of n takes log2(n) passes.
+    """
+    single = edges.where("source != target").select(*graph, "source", "target", F.lit(1).alias("length"))
+    paths, at_horizon = materialize_counted(single)
+    horizon = 1
+    while at_horizon:
+        longest = paths.where(F.col("length") == horizon).selectExpr(*graph, "source", "target AS middle")
+        extended = longest.join(paths.withColumnRenamed("source", "middle"), [*graph, "middle"]).selectExpr(
+            *graph, "source", "target", f"length + {horizon} AS length"
+        )
+        horizon *= 2
+        known = paths.unionByName(extended.where("source != target"))
+        shortest = known.groupBy(*graph, "source", "target").agg(F.min("length").alias("length"))
+        paths, at_horizon = materialize_counted(shortest, f"length = {horizon}")
+    return paths

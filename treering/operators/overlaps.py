@@ -1,0 +1,56 @@
+"""Counting the pairs of sets that share an element, without listing any pair.
+
+Every set gets a bit, and every element a bitmap of the sets that hold it. The union of a set's bitmaps marks all
+its partners at once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from treering.functions.per_row import evaluated_once
+
+WORD_BITS = 64
+
+
+def with_overlap_count(rows: DataFrame, key: Sequence[str], sets: str, name: str) -> DataFrame:
+    """Replace the column ``sets``, an array of arrays of distinct values, with its number of overlapping pairs.
+
+    Rows whose sets fit the bits of one word are counted in place. Larger ones are spread over the cluster.
+    """
+    others = [column for column in rows.columns if column != sets]
+    fits = F.size(sets) <= WORD_BITS
+    small, large = rows.where(fits), rows.where(~fits)
+    counted_large = large.join(_count_across_tasks(large, key, sets, name), list(key), "left").fillna(0, [name])
+    return _count_in_place(small, sets, name).select(*others, name).unionByName(counted_large.select(*others, name))
+
+
+def _count_in_place(rows: DataFrame, sets: str, name: str) -> DataFrame:
+    holders = f"""map_from_entries(transform(array_distinct(flatten({sets})), element -> (element, aggregate(
+        transform({sets}, (members, bit) -> if(array_contains(members, element), shiftleft(1L, bit), 0L)),
+        0L, (word, bit) -> word | bit))))"""
+    partners = "greatest(bit_count(aggregate(members, 0L, (word, element) -> word | _holders[element])) - 1, 0)"
+    pairs = f"aggregate({sets}, 0L, (total, members) -> total + {partners}) DIV 2"
+    return evaluated_once(rows.withColumn("_holders", F.expr(holders)), "_holders").withColumn(name, F.expr(pairs))
+
+
+def _count_across_tasks(rows: DataFrame, key: Sequence[str], sets: str, name: str) -> DataFrame:
+    """Equal sets have equal partners, so the bitmaps are merged once per distinct set."""
+    numbered = rows.selectExpr(*key, f"posexplode({sets}) AS (position, members)")
+    holders = (
+        numbered.selectExpr(*key, "position", "explode(members) AS element")
+        .groupBy(*key, "element", F.expr("bitmap_bucket_number(position + 1) AS page"))
+        .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(position + 1)) AS holders"))
+    )
+    distinct_sets = numbered.groupBy(*key, "members").agg(F.count("*").alias("copies"), F.min("position").alias("id"))
+    return (
+        distinct_sets.selectExpr(*key, "id", "copies", "explode(members) AS element")
+        .join(holders, [*key, "element"])
+        .groupBy(*key, "id", "copies", "page")
+        .agg(F.expr("bitmap_count(bitmap_or_agg(holders)) - int(page = bitmap_bucket_number(id + 1)) AS partners"))
+        .groupBy(*key)
+        .agg(F.expr("sum(copies * partners) DIV 2").alias(name))
+    )

@@ -1,0 +1,36 @@
+"""Writing the Markdown summaries of runs and the manifests that say where their output is."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from treering.reports.summary import markdown
+from treering.schemas import RUN, STRING, record
+from treering.sinks.tables import partitioned_writer
+from treering.sources.published import FORMAT_OPTIONS
+
+
+def write_summaries(reports: DataFrame, path: str, extra: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Write one Markdown file per row of reports, in folders by the extra columns and the run."""
+    documents = reports.select(*extra, *RUN, markdown(F.col("lines")).alias("value"))
+    partitioned_writer(documents, [*extra, *RUN]).mode(mode).text(path)
+
+
+def write_empty_summary(spark: SparkSession, path: str) -> None:
+    """Write the one summary that stands in when there is no run to report on."""
+    nothing = spark.range(1, numPartitions=1).select(markdown(F.lit(None).cast("array<string>")))
+    nothing.write.mode("overwrite").text(path)
+
+
+def summary_files(spark: SparkSession, path: str) -> DataFrame:
+    """The run and ``path`` of each written summary."""
+    files = spark.read.schema(record((" ".join(["value", *RUN]), STRING))).text(path, wholetext=True)
+    return files.select(*RUN, F.col("_metadata.file_path").alias("path"))
+
+
+def write_manifests(manifests: DataFrame, path: str, extra: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Write one JSON record per row."""
+    manifests.write.save(path, "json", mode, list(extra), **FORMAT_OPTIONS["json"])
