@@ -41,7 +41,11 @@ def _embedded(mode: str, tokens: list[Token]) -> dict[str, tuple[int, list[Token
 
 _LINE_COMMENT = Token(r"//.*", COMMENT)
 _COMMENTS = [_LINE_COMMENT, Token(r"/\*", COMMENT, ("comment",))]
-_QUOTED = [Token(r'"(?:[^"\\\n]|\\[\s\S])*+"', LITERAL), Token(r"'(?:[^'\\\n]|\\[\s\S])*+'", LITERAL)]
+_QUOTED = [
+    Token(r'"(?:[^"\\\n]|\\[\s\S])*+"', LITERAL),
+    Token(r"'(?:[^'\\\n]|\\[\s\S])*+'", LITERAL),
+    *[Token(quote, LITERAL, ("unclosed",)) for quote in "\"'`"],
+]
 _CSHARP = [
     *_COMMENTS,
     Token(r"#(?<![^\s\N{BYTE ORDER MARK}]#).*", COMMENT),
@@ -57,7 +61,7 @@ _CSHARP_HOLE = Token(r"\{", HOLE_START, ("interpolated code",))
 _OPERAND_DUE = re.compile(r"(?:\A|[(,=:\[&|?{;*%~^]|(?<![\w)\]])!|(?<![+-])[+-]|=>|\b(?:return|typeof|case|else))\Z")
 _REGEX = Token(r"/(?:[^/\\\[\n]|\\.|\[(?:[^\]\\\n]|\\.)*+\])++/[a-z]*", LITERAL)
 _MARKUP = Token(r"<(?=[A-Za-z>])(?!\w+(?:,| extends\b|>\(\w*[:)]))", LITERAL, ("element", "tag"))
-_SCRIPT = [*_COMMENTS, Token(r"#!.*", COMMENT), *_QUOTED, Token("`", LITERAL, ("template",)), _REGEX]
+_SCRIPT = [*_COMMENTS, Token(r"#!.*", COMMENT), Token("`", LITERAL, ("template",)), *_QUOTED, _REGEX]
 _MARKUP_HOLE = Token(r"\{", HOLE_START, ("substitution",))
 
 # For each mode, how the text between its tokens is masked, and its tokens.
@@ -72,6 +76,7 @@ MODES = {
             Token(r'r(?P<fence>#*)"[\s\S]*?"(?P=fence)', LITERAL),
             Token(r'"(?:[^"\\]|\\[\s\S])*+"', LITERAL),
             Token(r"'(?:[^'\\\n]|\\.[^'\n]*)'", LITERAL),
+            Token('"', LITERAL, ("unclosed",)),
         ],
     ),
     "csharp": (CODE, _CSHARP),
@@ -96,6 +101,7 @@ MODES = {
     ),
     "element": (LITERAL, [_MARKUP_HOLE, Token(r"</[^>]*>", LITERAL, (BACK,)), Token("<", LITERAL, ("element", "tag"))]),
     **_embedded("substitution", [*_SCRIPT, _MARKUP]),
+    "unclosed": (LITERAL, [Token("(?!)", LITERAL)]),
     "comment": (COMMENT, [Token(r"\*/", COMMENT, (BACK,))]),
     "nested comment": (COMMENT, [Token(r"/\*", COMMENT, ("nested comment",)), Token(r"\*/", COMMENT, (BACK,))]),
 }

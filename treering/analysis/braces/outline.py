@@ -57,8 +57,8 @@ class _Source:
         self.partner = _pair_brackets(self.code)
         if layout is RUST:
             self._blank_token_trees()
-        if stray := re.search(layout.stray, self.code):
-            raise SyntaxProblem("stray_character", stray.start())
+        if invalid := re.search(layout.invalid, self.code):
+            raise SyntaxProblem("unexpected_token", invalid.end() - 1)
 
     def _blank_token_trees(self) -> None:
         """The arguments of Rust macros and attributes are not code."""
@@ -117,8 +117,9 @@ class _Source:
             }
 
     def _without_outermost(self, code: str, folded: str) -> str:
+        """Overwrite the character that marks an uncounted operation with one that counts for nothing."""
         match = self.layout.before_outermost and re.match(self.layout.before_outermost, folded)
-        return f"{code[: match.end()]},{code[match.end() + 1 :]}" if match else code
+        return f"{code[: match.end()]}+{code[match.end() + 1 :]}" if match else code
 
     def declared_classes(self) -> Iterator[tuple[str, list[dict]]]:
         """The name and methods of each class body, or of each method where methods stand alone."""

@@ -45,7 +45,7 @@ class Backfill:
         """Split the unfinished snapshots into at most that many batches, and yield each one's number once it is safe."""
         first = self._finished_batches()
         unfinished = entries.select(*SNAPSHOT).distinct().join(self._read("finished", first), SNAPSHOT, "left_anti")
-        pending = materialize(unfinished.withColumn("hash", F.xxhash64(*SNAPSHOT)))
+        pending = materialize(unfinished.withColumn("hash", F.hash(*SNAPSHOT)))
         shares = [(index + 1) / batches for index in range(batches)]
         limits = pending.select(F.percentile_approx("hash", shares)).first()[0] or []
         for number, limit in enumerate(sorted(set(limits)), first):
