@@ -9,10 +9,10 @@ import re
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import trees
-from treering.analysis.braces.targets import class_entries
+from treering.analysis.braces.targets import source_classes
+from treering.analysis.calls import method_facts
 
 
 class Case(NamedTuple):
@@ -165,8 +165,8 @@ def methods(spark) -> dict:
         name: {f"own.{suffix}": (FILES[suffix][0] % case.body).encode(), "lib.java": "class Known {} class Other {}"}
         for name, (suffix, case) in CASES.items()
     }
-    found = class_entries(*trees(spark, snapshots)).select("commit_hash", F.inline_outer("methods")).collect()
-    return {method.commit_hash: method for method in found if method.method_name}
+    found = method_facts(source_classes(*trees(spark, snapshots))).where("method_pos > 0")
+    return {method.commit_hash: method for method in found.collect()}
 
 
 def _without_files(names: list[str]) -> str:

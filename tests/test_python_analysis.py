@@ -11,7 +11,6 @@ from tests.support import assert_rows, read_records, rows, tree_records, trees,
 from treering.analysis.python import flow, metrics, modules
 from treering.analysis.python.symbols import PythonSymbols
 from treering.sources.tables import read_trees
-from treering.workspace import materialize
 
 CORNER_CASES = {
     "__init__.py": "from . import top\nclass Root: pass",
@@ -124,7 +123,7 @@ def expected(folder) -> dict:
 @pytest.fixture(scope="module")
 def results(spark, folder) -> dict:
     symbols = PythonSymbols(*read_trees(spark, folder))
-    classes = materialize(flow.resolved_classes(symbols))
+    classes = flow.resolved_classes(symbols)
     return {
         "method_facts": modules.method_facts(*read_trees(spark, folder)),
         "class_index": symbols.class_index(),
@@ -133,7 +132,7 @@ def results(spark, folder) -> dict:
         "annotation_types": symbols.annotation_types(),
         "inherited_methods": symbols.inherited_methods(),
         "variable_types": flow.variable_types(classes),
-        "call_edges": flow.calls(classes).distinct(),
+        "call_edges": flow.call_edges(classes),
         "class_metrics": metrics.class_metrics(classes),
     }
 

@@ -16,6 +16,7 @@ _BRACKET = re.compile(r"[(){}\[\]]")
 _OPENING = re.compile(r"[({\[]")
 _CLOSING = {"(": ")", "{": "}", "[": "]"}
 _HEADER_PART = re.compile(r"[-=]>|[<>({\[;})]")
+_INDENTATION = re.compile(r"\n\s+")
 _IMPORT = re.compile(r'import(?<![\w.$]import)\b[^;"(]*')
 _CONFLICT_MARKER = re.compile(r"^(?:<{7}|>{7}) |^={7}$", re.MULTILINE)
 _RUST_TOKEN_TREE = re.compile(r"(?:!(?<=\w!)(?<!\bif!)(?<!\bwhile!)(?:\s*\w+)?|#!?)\s*(?=[({\[])")
@@ -113,7 +114,7 @@ class _Source:
                 "body": text[body],
                 "tail": text[body.stop : member.stop],
                 "head_code": code[member.start : body.start],
-                "code": self._without_outermost(code[body], folded[body]),
+                "code": _INDENTATION.sub("\n", self._without_outermost(code[body], folded[body])),
             }
 
     def _without_outermost(self, code: str, folded: str) -> str:

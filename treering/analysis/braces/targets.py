@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from treering.analysis.braces.facts import blob_facts, brace_sources, declared_names
 from treering.analysis.braces.rules import BRACE_LANGUAGES
 from treering.analysis.files import tracked_files
+from treering.analysis.variants import VARIANT_CLASS, ClassTable, with_variant
+from treering.concurrency import concurrently
 from treering.functions.paths import qualified
-from treering.schemas import CLASS_ENTRY, FILE, METHOD_MEASURES, SNAPSHOT, SOURCE
+from treering.schemas import FILE, METHOD_MEASURES, SNAPSHOT, SOURCE
 from treering.workspace import materialize
 
 _NAME = [*SNAPSHOT, "simple_name"]
@@ -64,17 +66,11 @@ def _with_known_classes(files: DataFrame, facts: DataFrame, languages: Sequence[
         .join(used, SOURCE, "left")
         .join(unambiguous, _NAME, "left")
         .groupBy(*FILE, "blob_id", "language")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("known"))
     )
 
 
-def class_entries(entries: DataFrame, blobs: DataFrame, languages: Sequence[str] = BRACE_LANGUAGES) -> DataFrame:
-    """The classes of these languages in every snapshot, in the same shape as those read from parser output.
-
-    Names are known across all brace languages, whichever of them are asked for.
-    """
-    facts = materialize(blob_facts(brace_sources(entries, blobs, BRACE_LANGUAGES), languages))
-    files = _with_known_classes(tracked_files(entries, BRACE_LANGUAGES), facts, languages)
+def _resolve(files: DataFrame, facts: DataFrame) -> DataFrame:
     classes = files.join(blob_classes(facts, [*_METHOD_FIELDS, "call_sites", "type_names"]), SOURCE)
     owner = """coalesce(
         get(array_compact(transform(site.owners, name -> known[name])), 0), if(site.own, class_name, null))"""
@@ -85,11 +81,24 @@ def class_entries(entries: DataFrame, blobs: DataFrame, languages: Sequence[str]
             AS direct_calls,
         sort_array(array_compact(transform(method.type_names, name -> known[name]))) AS class_refs))"""
     named = classes.withColumn("class_name", qualified("file_path", "class_simple_name"))
-    return named.selectExpr(*CLASS_ENTRY, "class_name", "language", f"{methods} AS methods")
+    return named.selectExpr(*VARIANT_CLASS, "class_name", "language", f"{methods} AS methods")
+
+
+def source_classes(entries: DataFrame, blobs: DataFrame, languages: Sequence[str] = BRACE_LANGUAGES) -> ClassTable:
+    """The classes of these languages, in the same shape as those read from parser output.
+
+    Names are known across all brace languages, whichever of them are asked for.
+    """
+    files, facts = concurrently(
+        entries.sparkSession,
+        lambda: materialize(tracked_files(entries, BRACE_LANGUAGES)),
+        lambda: materialize(blob_facts(brace_sources(entries, blobs, BRACE_LANGUAGES), languages)),
+    )
+    in_context = materialize(with_variant(_with_known_classes(files, facts, languages), "blob_id", "known"))
+    return ClassTable.build(in_context, lambda variants: _resolve(variants, facts))
 
 
 def call_targets(entries: DataFrame, blobs: DataFrame, languages: Sequence[str]) -> DataFrame:
     """What each method in these languages calls, and which known classes it refers to."""
-    methods = class_entries(entries, blobs, languages).select(*SNAPSHOT, "class_name", F.inline_outer("methods"))
-    named = methods.where("method_name IS NOT NULL")
-    return named.select(*SNAPSHOT, "class_name", "method_name", "direct_calls", "class_refs")
+    table, columns = source_classes(entries, blobs, languages), ["method_name", "direct_calls", "class_refs"]
+    return table.in_snapshots(table.methods(*columns)).select(*SNAPSHOT, "class_name", *columns)

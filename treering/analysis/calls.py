@@ -1,116 +1,126 @@
-"""The call graph and metrics of the brace languages, from class entries made by parsers or from source.
+"""The call graph and metrics of the brace languages, from classes read from parser output or from source.
 
 All methods of a snapshot form one pool, across files and languages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treering.analysis.cohesion import field_sets_by_name, method_total, with_cohesion
+from treering.analysis.cohesion import method_total, with_cohesion
 from treering.analysis.fanin import with_fanin
+from treering.analysis.variants import VARIANT, VARIANT_CLASS, ClassTable
 from treering.schemas import CLASS_ENTRY, CLASS_METRICS, METHOD_METRICS, SNAPSHOT
-from treering.sources.parser_output import method_rows
 
-CALL = [*SNAPSHOT, "caller_class", "caller_method", "call_text"]
+RULES = ["full_name", "own_class", "unique_name"]
 FREQUENT_SHARE = 0.01
 
 
-def _methods(entries: DataFrame, *fields: str) -> DataFrame:
-    """One row per method, reading only the given fields."""
-    zipped = ", ".join(f"methods.{field}" for field in fields)
-    return entries.selectExpr(*CLASS_ENTRY, "class_name", "language", f"inline(arrays_zip({zipped}))")
+def _variant_methods(table: ClassTable) -> DataFrame:
+    class_columns = [*VARIANT_CLASS, "class_name", "language"]
+    methods = table.classes.selectExpr(*class_columns, "posexplode_outer(methods) AS (index, method)")
+    return methods.selectExpr(*VARIANT_CLASS, "coalesce(index + 1, 0) AS method_pos", "class_name", "language", "method.*")
+
+
+def method_facts(table: ClassTable) -> DataFrame:
+    """One row per method of each snapshot. A class without methods has one row with ``method_pos`` 0."""
+    return table.in_snapshots(_variant_methods(table)).drop("variant")
 
 
-def match_calls(entries: DataFrame) -> DataFrame:
-    """Each call text of each method, with the ``rule`` that finds its target, or nulls if none does.
+def match_calls(table: ClassTable) -> DataFrame:
+    """Each call text of each method, with the first ``rule`` that finds its target, or nulls if none does.
 
-    The rules, in order: the text is a ``full_name``; it names a method of the caller's ``own_class``; it is a
-    ``unique_name`` in the snapshot.
+    The text can be a ``full_name``, name a method of the caller's ``own_class``, or be a ``unique_name`` in the pool.
     """
-    targets = _methods(entries, "method_name", "method_simple_name").withColumn(
-        "target", F.expr("struct(class_name AS target_class, method_name AS target_method)")
-    )
-    by_text = (
-        targets.selectExpr(
-            *SNAPSHOT, "target", "stack(2, method_name, true, method_simple_name, false) AS (call_text, is_full)"
-        )
-        .groupBy(*SNAPSHOT, "call_text")
-        .agg(
-            F.expr("min(target) FILTER (WHERE is_full) AS full_name"),
-            F.expr("if(count_if(NOT is_full) = 1, min(target) FILTER (WHERE NOT is_full), null) AS unique_name"),
-        )
-    )
-    by_class = targets.groupBy(
-        *SNAPSHOT, F.col("class_name").alias("caller_class"), F.col("method_simple_name").alias("call_text")
-    ).agg(F.min("target").alias("own_class"))
-    sites = _methods(entries, "method_name", "direct_calls").selectExpr(
-        *CLASS_ENTRY,
+    sites = table.methods("method_name", "direct_calls").selectExpr(
+        *VARIANT,
+        "class_pos",
         "language",
         "class_name AS caller_class",
         "method_name AS caller_method",
         "explode(direct_calls) AS call_text",
     )
-    rules = ["full_name", "own_class", "unique_name"]
+    names = table.methods("method_name", "method_simple_name").selectExpr(
+        *VARIANT,
+        "class_name AS caller_class",
+        "struct(class_name AS target_class, method_name AS target_method) AS target",
+        "stack(2, method_name, true, method_simple_name, false) AS (call_text, is_full)",
+    )
+
+    def placed(rows: DataFrame) -> DataFrame:
+        # Keys share long prefixes. With their hash in front, sorting rarely has to compare them.
+        return table.in_snapshots(rows).withColumn("hash", F.xxhash64("commit_hash", "call_text"))
+
+    def directory(rows: DataFrame, key: Sequence[str], *targets: str) -> DataFrame:
+        """Targets by snapshot and key, leaving out names that no commit of the repository ever calls."""
+        called = rows.join(sites.select("repo", *key).distinct(), ["repo", *key], "left_semi")
+        return placed(called).groupBy("hash", *SNAPSHOT, *key).agg(*map(F.expr, targets))
+
+    by_class = directory(names.where("NOT is_full"), ["call_text", "caller_class"], "min(target) AS own_class")
+    by_text = directory(
+        names,
+        ["call_text"],
+        "min(target) FILTER (WHERE is_full) AS full_name",
+        "if(count_if(NOT is_full) = 1, min(target) FILTER (WHERE NOT is_full), null) AS unique_name",
+    )
+    rule = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in RULES)
     return (
-        sites.join(by_class, [*SNAPSHOT, "caller_class", "call_text"], "left")
-        .join(by_text, [*SNAPSHOT, "call_text"], "left")
-        .selectExpr(
-            *sites.columns,
-            f"CASE {' '.join(f'WHEN {rule} IS NOT NULL THEN {rule!r}' for rule in rules)} END AS rule",
-            f"coalesce({', '.join(rules)}) AS target",
-        )
-        .select(*sites.columns, "rule", "target.*")
+        placed(sites)
+        .join(by_class, ["hash", *SNAPSHOT, "call_text", "caller_class"], "left")
+        .join(by_text, ["hash", *SNAPSHOT, "call_text"], "left")
+        .withColumn("target", F.coalesce(*RULES))
+        .selectExpr("commit_hash", *sites.columns, f"CASE {rule} END AS rule", "target.*")
     )
 
 
-def resolved_calls(entries: DataFrame) -> DataFrame:
+def resolved_calls(table: ClassTable) -> DataFrame:
     """The calls that reach another method, once for each overload that makes them."""
-    return match_calls(entries).where("target_method != caller_method")
+    return match_calls(table).where("target_method != caller_method")
 
 
-def call_graph(entries: DataFrame) -> DataFrame:
+def call_graph(table: ClassTable) -> DataFrame:
     """One edge per caller and call text."""
-    return resolved_calls(entries).select(*CALL, "rule", "target_class", "target_method").distinct()
+    edge = ["caller_class", "caller_method", "call_text", "rule", "target_class", "target_method"]
+    return resolved_calls(table).select(*SNAPSHOT, *edge).distinct()
 
 
-def frequent_unresolved(entries: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
+def frequent_unresolved(table: ClassTable, share: float = FREQUENT_SHARE) -> DataFrame:
     """The call texts that make up at least the given share of a language's unresolved calls, counted exactly."""
-    counts = match_calls(entries).where("rule IS NULL").groupBy("language", "call_text").count()
+    counts = match_calls(table).where("rule IS NULL").groupBy("language", "call_text").count()
     totals = counts.groupBy("language").agg(F.sum("count").alias("unresolved_total"))
     frequent = counts.join(totals, "language").where(F.col("count") / F.col("unresolved_total") >= share)
     return frequent.selectExpr("language", "call_text", "unresolved_total", "count AS estimated_count")
 
 
-def method_metrics(entries: DataFrame, calls: DataFrame) -> DataFrame:
-    """Every method with its fan-in. Overloads each have a row and share one value."""
-    methods = with_fanin(method_rows(entries).where("method_pos > 0"), calls, "method")
+def method_metrics(table: ClassTable, calls: DataFrame) -> DataFrame:
+    """Every method with its fan-in from the resolved calls. Overloads each have a row and share one value."""
+    methods = with_fanin(method_facts(table).where("method_pos > 0"), calls, "method")
     return methods.select(*CLASS_ENTRY, "method_pos", "class_name", "method_name", "language", *METHOD_METRICS)
 
 
-def class_cohesion(entries: DataFrame) -> DataFrame:
-    """Lack of cohesion of each class entry, with the pair counts behind it."""
-    classes = entries.select(*CLASS_ENTRY, "class_name", field_sets_by_name("method_name").alias("field_sets"))
-    return with_cohesion(classes, CLASS_ENTRY).withColumnRenamed("method_count", "methods")
+def class_cohesion(table: ClassTable) -> DataFrame:
+    """Lack of cohesion of each class, with the pair counts behind it."""
+    return table.in_snapshots(with_cohesion(table.classes)).selectExpr(
+        *CLASS_ENTRY, "class_name", "method_count AS methods", "sharing_pairs", "disjoint_pairs", "lcom"
+    )
 
 
-def class_metrics(entries: DataFrame, calls: DataFrame) -> DataFrame:
-    """Complexity, coupling, response set and cohesion of each class entry. Calls within a class raise its fan-in."""
-    own = entries.select(
-        *CLASS_ENTRY,
-        "class_name",
-        "language",
-        method_total("cc").alias("wmc"),
-        method_total("fanout").alias("fanout"),
-        F.expr(
-            """size(array_distinct(methods.method_simple_name))
-             + size(array_distinct(flatten(methods.direct_calls))) AS rfc"""
-        ),
-        F.expr("array_distinct(flatten(methods.class_refs)) AS referenced"),
-        field_sets_by_name("method_name").alias("field_sets"),
+def class_metrics(table: ClassTable, calls: DataFrame) -> DataFrame:
+    """Complexity, coupling, response set and cohesion of each class. Calls within a class raise its fan-in."""
+    responses = "size(array_distinct(methods.method_simple_name)) + size(array_distinct(flatten(methods.direct_calls)))"
+    own = with_cohesion(table.classes).withColumns(
+        {
+            "wmc": method_total("cc"),
+            "fanout": method_total("fanout"),
+            "rfc": F.expr(responses),
+            "mentioned": F.expr("array_distinct(flatten(methods.class_refs))"),
+        }
     )
-    called = calls.groupBy(*CLASS_ENTRY).agg(F.collect_set("target_class").alias("called"))
-    coupled = F.expr("size(array_remove(array_union(referenced, coalesce(called, array())), class_name))")
-    classes = with_cohesion(own, CLASS_ENTRY).join(called, CLASS_ENTRY, "left").withColumn("cbo", coupled)
+    entry = [*SNAPSHOT, "variant", "class_pos"]
+    called = calls.groupBy(*entry).agg(F.collect_set("target_class").alias("called"))
+    coupled = F.expr("size(array_remove(array_union(mentioned, coalesce(called, array())), class_name))")
+    classes = table.in_snapshots(own).join(called, entry, "left").withColumn("cbo", coupled)
     return with_fanin(classes, calls, "class").select(*CLASS_ENTRY, "class_name", "language", *CLASS_METRICS)

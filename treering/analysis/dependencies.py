@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.analysis.calls import resolved_calls
+from treering.analysis.variants import VARIANT, ClassTable
 from treering.operators.graphs.components import strong_components
 from treering.operators.graphs.dispatch import edges_of
 from treering.operators.graphs.pagerank import page_rank
@@ -18,33 +19,37 @@ _PAIR = [*SNAPSHOT, "source_class", "target_class"]
 _NODE = [*SNAPSHOT, "node"]
 
 
-def _uses(entries: DataFrame) -> DataFrame:
+def _class_names(table: ClassTable, alias: str) -> DataFrame:
+    return table.in_snapshots(table.classes).select(*SNAPSHOT, F.col("class_name").alias(alias))
+
+
+def _uses(table: ClassTable) -> DataFrame:
     """Each use of another class by a method: a call of ``target_method``, or a mention if that is null."""
-    called = resolved_calls(entries).withColumnRenamed("caller_class", "source_class")
-    mentioned = entries.select(*SNAPSHOT, "class_name", F.inline("methods")).selectExpr(
-        *SNAPSHOT, "class_name AS source_class", "method_name AS caller_method", "explode(class_refs) AS target_class"
+    called = resolved_calls(table).withColumnRenamed("caller_class", "source_class")
+    mentioned = table.methods("method_name", "class_refs").selectExpr(
+        *VARIANT, "class_name AS source_class", "method_name AS caller_method", "explode(class_refs) AS target_class"
     )
-    uses = union_all([called.select(*_PAIR, "caller_method", "target_method"), mentioned])
+    uses = union_all([called, table.in_snapshots(mentioned)]).select(*_PAIR, "caller_method", "target_method")
     return uses.where("source_class != target_class")
 
 
-def coupling_edges(entries: DataFrame) -> DataFrame:
+def coupling_edges(table: ClassTable) -> DataFrame:
     """The dependencies behind the coupling metric, with how many method pairs and mentions make up each."""
     edges = (
-        _uses(entries)
+        _uses(table)
         .distinct()
         .groupBy(*_PAIR)
         .agg(F.count("target_method").alias("method_pairs"), F.expr("count_if(target_method IS NULL) AS referencing_methods"))
     )
-    known = entries.selectExpr(*SNAPSHOT, "class_name AS target_class", "true AS target_known").distinct()
+    known = _class_names(table, "target_class").distinct().withColumn("target_known", F.lit(True))
     marked = edges.join(known, [*SNAPSHOT, "target_class"], "left").fillna(False, ["target_known"])
     return marked.select(*edges.columns, "target_known")
 
 
-def class_graph(entries: DataFrame) -> DataFrame:
+def class_graph(table: ClassTable) -> DataFrame:
     """The adjacency table of each snapshot's classes and the dependencies among them."""
-    classes = entries.selectExpr(*SNAPSHOT, "class_name AS source")
-    edges = _uses(entries).selectExpr(*SNAPSHOT, "source_class AS source", "target_class AS target")
+    classes = _class_names(table, "source")
+    edges = _uses(table).selectExpr(*SNAPSHOT, "source_class AS source", "target_class AS target")
     inside = edges.join(classes.withColumnRenamed("source", "target"), [*SNAPSHOT, "target"], "left_semi")
     return materialize(union_all([classes, inside]).distinct())
 

@@ -21,30 +21,36 @@ _PROGRAM = record(
     ("calls", INTS),
     ("bindings", records(("variable", STRING), ("step", INT))),
 )
+_ANNOTATIONS = records(("name expression", STRING))
 _METHODS = records(
-    ("name returns", STRING),
+    ("name", STRING),
     ("standing", BOOLEAN),
-    ("annotations", records(("name expression", STRING))),
+    ("annotations", _ANNOTATIONS),
     ("cc loc lloc parameters fanout", INT),
     ("instance_vars", STRINGS),
     ("program", _PROGRAM),
 )
 _CLASSES = records(
-    ("name", STRING), ("measured", BOOLEAN), ("bases", STRINGS), ("constructor", _PROGRAM), ("methods", _METHODS)
+    ("name", STRING), ("bases", STRINGS), ("indexed_methods", INT), ("constructor", _PROGRAM), ("methods", _METHODS)
+)
+_INDEX = records(
+    ("simple_name", STRING), ("definitions", INT), ("method_names bases", STRINGS), ("returns", _ANNOTATIONS)
 )
 _MODULE = record(
     ("status", STRING),
     ("imports", records(("alias module name", STRING), ("level", INT))),
     ("functions", records(("name returns", STRING), ("imports_above", INT))),
+    ("index", _INDEX),
     ("classes", _CLASSES),
+    ("expressions called chained", STRINGS),
 )
 
 
 def parsed_blobs(entries: DataFrame, blobs: DataFrame, with_bodies: bool = True) -> DataFrame:
     """The status, imports, functions and classes of each Python blob.
 
-    A class is ``measured`` if only classes enclose it, and a method is ``standing`` unless its class body defines
-    the name again. Without bodies the methods have no measures and no programs.
+    The ``index`` covers class statements anywhere; ``classes`` are those that only classes enclose. A method is
+    ``standing`` unless its class body defines the name again. Without bodies it has no measures and no program.
     """
     sources = sources_in(entries, blobs, PYTHON).withColumn("text", unify_newlines(decode_strict(F.col("content"))))
     parsed = with_computed(sources, "parsed", partial(read_module, with_bodies=with_bodies), _MODULE, "text")
@@ -64,21 +70,10 @@ def module_statuses(entries: DataFrame, blobs: DataFrame) -> DataFrame:
     return modules.select(*FILE, "module", "status")
 
 
-def class_statements(parsed: DataFrame) -> DataFrame:
-    """One row per class statement of each blob, numbered by depth and then position."""
-    statements = parsed.selectExpr(*SOURCE, "posexplode(classes) AS (index, class)")
-    return statements.selectExpr(
-        *SOURCE,
-        "index + 1 AS class_pos",
-        "class.name AS class_simple_name",
-        *[f"class.{field}" for field in ("measured", "bases", "constructor", "methods")],
-    )
-
-
 def measured_classes(parsed: DataFrame) -> DataFrame:
     """The classes of each blob that get metrics, with their standing methods."""
-    classes = class_statements(parsed).where("measured")
-    return classes.selectExpr(*SOURCE, "class_pos", "class_simple_name", "filter(methods, m -> m.standing) AS methods")
+    classes = parsed.select(*SOURCE, F.inline("classes"))
+    return classes.selectExpr(*SOURCE, "name AS class_simple_name", "filter(methods, m -> m.standing) AS methods")
 
 
 def method_facts(entries: DataFrame, blobs: DataFrame) -> DataFrame:

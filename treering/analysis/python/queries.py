@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treering.analysis.python import flow, metrics, modules
 from treering.analysis.python.symbols import PythonSymbols
+from treering.analysis.variants import ClassTable
 from treering.sources.tables import read_trees
-from treering.workspace import materialize
 
 
 def _declarations(spark: SparkSession, folder: str) -> PythonSymbols:
     return PythonSymbols(*read_trees(spark, folder), with_bodies=False)
 
 
-def _resolved_classes(spark: SparkSession, folder: str) -> DataFrame:
+def _resolved_classes(spark: SparkSession, folder: str) -> ClassTable:
     return flow.resolved_classes(PythonSymbols(*read_trees(spark, folder)))
 
 
@@ -60,9 +60,9 @@ def python_variable_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def python_call_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The Python call graph, through imports, typed variables, inheritance and chained calls."""
-    return flow.calls(_resolved_classes(spark, folder)).distinct()
+    return flow.call_edges(_resolved_classes(spark, folder))
 
 
 def python_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Complexity, cohesion, fan-in, coupling and response set of every Python class."""
-    return metrics.class_metrics(materialize(_resolved_classes(spark, folder)))
+    return metrics.class_metrics(_resolved_classes(spark, folder))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import ast
 from collections.abc import Iterable
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 
@@ -53,18 +54,30 @@ def _variable(node: ast.AST | None) -> str | None:
     return node.id if isinstance(node, ast.Name) else None
 
 
+@dataclass
+class Usage:
+    """What a file needs from its snapshot."""
+
+    import_aliases: set[str]
+    # The expressions that might name a class, the names that are called, and those whose result is used again.
+    expressions: set[str | None] = field(default_factory=set)
+    called: set[str | None] = field(default_factory=set)
+    chained: set[str | None] = field(default_factory=set)
+
+    def lists(self) -> dict[str, list[str]]:
+        return {name: sorted(getattr(self, name) - {None}) for name in ("expressions", "called", "chained")}
+
+
 class StepRecorder:
     """Collects the steps of one method. Equal steps are recorded once."""
 
     def __init__(
-        self,
-        import_aliases: set[str],
-        constructor: StepRecorder | None = None,
-        annotations: Iterable[tuple[str, str]] = (),
+        self, usage: Usage, constructor: StepRecorder | None = None, annotations: Iterable[tuple[str, str]] = ()
     ) -> None:
-        self._import_aliases = import_aliases
+        self._usage = usage
         self._initial = constructor._bindings if constructor else {}
-        self._steps: dict[Step, int] = {}
+        self._steps: list[Step] = []
+        self._numbers: dict[Step, int] = {}
         self._calls: set[int | None] = set()
         self._bindings = {name: self._record(Step("named", expression=expression)) for name, expression in annotations}
 
@@ -81,10 +94,17 @@ class StepRecorder:
 
     def program(self) -> dict:
         """The steps, which of them are the method's calls, and the step that each variable ends with."""
-        return {"steps": [*self._steps], "calls": sorted(self._calls - {None}), "bindings": [*self._bindings.items()]}
+        return {"steps": self._steps, "calls": sorted(self._calls - {None}), "bindings": [*self._bindings.items()]}
 
     def _record(self, step: Step) -> int:
-        return self._steps.setdefault(step, len(self._steps))
+        if step not in self._numbers:
+            self._numbers[step] = len(self._steps)
+            self._steps.append(step)
+            self._usage.expressions.add(step.expression)
+            self._usage.called.add(step.name)
+            if step.source is not None and step.operation != "initial":
+                self._usage.chained.add(self._steps[step.source].name)
+        return self._numbers[step]
 
     def _read(self, variable: str | None) -> int | None:
         if variable not in self._bindings and variable in self._initial and variable.startswith("self."):
@@ -101,7 +121,7 @@ class StepRecorder:
             node = node.value if isinstance(node, ast.Subscript) else node.func.value
         match node:
             case ast.Call(ast.Name(name)):
-                step = self._record(Step("bare", name))
+                step = self._record(Step("bare", name, expression=name))
             case ast.Name("self") if isinstance(chain[-1], ast.Call):
                 step = self._record(Step("self"))
             case _:
@@ -113,7 +133,7 @@ class StepRecorder:
     def _apply(self, link: ast.Call | ast.Subscript, receiver: int | None) -> int | None:
         if isinstance(link, ast.Subscript):
             return None if receiver is None else self._record(Step("either", source=receiver))
-        expression = class_expression(link.func) if _variable(link.func.value) in self._import_aliases else None
+        expression = class_expression(link.func) if _variable(link.func.value) in self._usage.import_aliases else None
         if receiver is None and expression is None:
             return None
         return self._record(Step("member", link.func.attr, expression, receiver))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.analysis.files import tracked_files
-from treering.analysis.python.modules import PYTHON, class_statements, measured_classes, parsed_blobs, with_modules
+from treering.analysis.python.modules import PYTHON, measured_classes, parsed_blobs, with_modules
+from treering.concurrency import concurrently
 from treering.functions.paths import qualified, relative_module
 from treering.operators.graphs.paths import shortest_paths
 from treering.operators.joins import union_all
@@ -16,73 +17,59 @@ from treering.schemas import FILE, SNAPSHOT, SOURCE
 from treering.workspace import materialize
 
 _FILE_SOURCE = [*FILE, "blob_id", "language"]
+_NAME = [*SNAPSHOT, "simple_name"]
 
 
 class PythonSymbols:
-    """Symbol tables for all snapshots at once. Those that several others build on are written once, on first use."""
+    """Symbol tables for all snapshots at once. Those that several others build on are written once."""
 
     def __init__(self, entries: DataFrame, blobs: DataFrame, with_bodies: bool = True) -> None:
-        self.files = tracked_files(entries, PYTHON)
-        self.parsed = materialize(parsed_blobs(entries, blobs, with_bodies))
-
-    @cached_property
-    def blob_index(self) -> DataFrame:
-        """One row per blob and class name. The last definition gives the methods, the first bases and returns."""
-        return (
-            class_statements(self.parsed)
-            .groupBy(*SOURCE, "class_simple_name")
-            .agg(
-                F.expr("int(count(*)) AS definitions"),
-                F.expr("max_by(sort_array(array_distinct(methods.name)), class_pos) AS method_names"),
-                F.expr("min_by(bases, class_pos) AS main_bases"),
-                F.expr("min_by(transform(methods, m -> struct(m.name, m.returns)), class_pos) AS main_returns"),
-            )
+        self.files, self.parsed = concurrently(
+            entries.sparkSession,
+            lambda: materialize(tracked_files(entries, PYTHON)),
+            lambda: materialize(parsed_blobs(entries, blobs, with_bodies)),
         )
 
-    def _indexed(self, files: DataFrame) -> DataFrame:
-        return files.join(self.blob_index, SOURCE).withColumn("class_name", qualified("file_path", "class_simple_name"))
+    def _in_files(self, *expressions: str) -> DataFrame:
+        """Evaluate expressions once per blob, and repeat the rows for each file that holds the blob."""
+        return self.files.join(self.parsed.selectExpr(*SOURCE, *expressions), SOURCE)
+
+    def _class_keys(self) -> DataFrame:
+        return self._in_files("inline(index)").withColumn("class_name", qualified("file_path", "simple_name"))
+
+    def _simple_names(self) -> DataFrame:
+        keys = self._class_keys().groupBy(*_NAME)
+        return keys.agg(F.expr("sum(definitions) = 1 AS is_unique"), F.first("class_name").alias("target"))
 
     def class_index(self) -> DataFrame:
         """Every class key of every snapshot, with its methods and whether its simple name is unambiguous."""
-        classes = self._indexed(self.files)
-        name = [*SNAPSHOT, "class_simple_name"]
-        uniqueness = classes.groupBy(*name).agg(F.expr("sum(definitions) = 1 AS is_unique"))
-        return classes.join(uniqueness, name).selectExpr(
-            *SNAPSHOT,
-            "class_name",
-            "file_path",
-            "class_simple_name AS simple_name",
-            "definitions",
-            "method_names AS methods",
-            "size(main_bases) AS base_count",
-            "is_unique",
-        )
-
-    def _modules(self) -> DataFrame:
-        return with_modules(self.files, self.parsed).where("status = 'ok'")
+        key = ["class_name", "file_path", "simple_name", "definitions"]
+        indexed = self._class_keys().join(self._simple_names(), _NAME)
+        return indexed.selectExpr(*SNAPSHOT, *key, "method_names AS methods", "size(bases) AS base_count", "is_unique")
 
     def _import_hits(self) -> DataFrame:
-        """Every reading of an import that finds its target. The greatest ``(position, rank)`` of an import binds.
+        """Every reading of an import that finds a target. Of those at one ``position``, the highest ``rank`` binds.
 
         ``from M import x`` can mean class x of M or module M.x, with M taken from the root or from the file's folder.
         """
-        modules = self._modules()
         importable = (
-            modules.where("module != ''")
+            with_modules(self.files, self.parsed.selectExpr(*SOURCE, "status", "index.simple_name AS class_names"))
+            .where("status = 'ok' AND module != ''")
             .groupBy(*SNAPSHOT, "module")
-            .agg(F.expr("min(struct(file_path, classes.name AS class_names)) AS found"))
+            .agg(F.min(F.struct("file_path", "class_names")).alias("found"))
         )
-        imports = modules.selectExpr(*FILE, "posexplode(imports) AS (position, item)").select(*FILE, "position", "item.*")
+        imports = self._in_files("expressions", "posexplode(imports) AS (position, item)").select("*", "item.*")
         nearby = relative_module(F.col("file_path"), F.expr("greatest(level, 1)"), F.col("module"))
         readings = imports.select(
             "*",
             F.expr("if(level = 0, module, null) AS rooted"),
             F.when(F.col("name").isNotNull(), F.nullif(nearby, F.lit(""))).alias("nearby"),
         ).selectExpr(
-            *FILE,
+            *_FILE_SOURCE,
             "position",
             "alias",
             "name",
+            "transform(filter(expressions, e -> startswith(e, alias || '.')), e -> split_part(e, '.', 2)) AS wanted",
             """stack(4,
                 4, 'class', rooted,
                 3, 'module', if(name IS NULL, module, rooted || '.' || name),
@@ -92,117 +79,84 @@ class PythonSymbols:
         return (
             readings.join(importable, [*SNAPSHOT, "module"])
             .where("kind = 'module' OR array_contains(found.class_names, name)")
-            .withColumn("target", F.expr("concat_ws('.', found.file_path, if(kind = 'class', name, null))"))
+            .selectExpr(
+                *_FILE_SOURCE,
+                "position",
+                "rank",
+                "alias",
+                "kind",
+                "concat_ws('.', found.file_path, if(kind = 'class', name, null)) AS target",
+                "array_intersect(wanted, found.class_names) AS offered",
+            )
         )
 
-    def _file_imports(self) -> DataFrame:
-        """Per file, the ``bindings`` that its imports make, latest first."""
-        hit = F.struct("position", "rank", "alias", "kind", "target")
-        hits = self._import_hits().groupBy(*FILE).agg(F.sort_array(F.collect_list(hit), asc=False).alias("hits"))
-        best = "filter(hits, (hit, index) -> NOT hit.position <=> get(hits, index - 1).position)"
-        return hits.selectExpr(*FILE, f"{best} AS bindings")
+    @staticmethod
+    def _bindings(hits: DataFrame) -> DataFrame:
+        """Per file, the ``bindings`` that its hits make, latest first."""
+        hit = F.struct("position", "rank", "alias", "kind", "target", "offered")
+        ordered = hits.groupBy(*_FILE_SOURCE).agg(F.sort_array(F.collect_list(hit), asc=False).alias("hits"))
+        best = "filter(hits, (hit, index) -> hit.rank IS NULL OR NOT hit.position <=> get(hits, index - 1).position)"
+        return ordered.selectExpr(*_FILE_SOURCE, f"{best} AS bindings")
 
     def import_bindings(self) -> DataFrame:
         """The class or module of its own snapshot that each import alias ends up standing for."""
-        return (
-            self._file_imports()
-            .select(*FILE, F.inline("bindings"))
-            .groupBy(*FILE, "alias", "kind")
-            .agg(F.max_by("target", "position").alias("target"))
-        )
-
-    def _class_directory(self) -> DataFrame:
-        """Classes by simple name: under their file as ``home``, and under the empty text if they are unambiguous."""
-        statements = self._modules().selectExpr(*FILE, "explode(classes.name) AS simple_name")
-        return (
-            statements.withColumn("home", F.expr("explode(array(file_path, ''))"))
-            .groupBy(*SNAPSHOT, "home", "simple_name")
-            .agg(F.count("*").alias("statements"), F.first("file_path").alias("declared_in"))
-            .where("home != '' OR statements = 1")
-        )
+        bindings = self._bindings(self._import_hits()).select(*FILE, F.inline("bindings"))
+        return bindings.groupBy(*FILE, "alias", "kind").agg(F.max_by("target", "position").alias("target"))
 
     @cached_property
     def scopes(self) -> DataFrame:
-        """Per valid file, the map ``names`` from the class expressions that it uses to the classes they mean.
+        """Per file, the classes that its ``names`` mean and that its top-level ``functions`` return, as maps.
 
-        The key ``f()`` stands for the class that the file's top-level function ``f`` returns.
+        A name means what was imported under it, else the file's own class, else the snapshot's only such class. The
+        last two are treated as bindings made before any import.
         """
-        expressions = """array_distinct(array_compact(flatten(transform(classes, class -> concat(
-            class.bases,
-            class.methods.returns,
-            flatten(class.methods.annotations).expression,
-            transform(flatten(array_compact(class.methods.program.steps)),
-                step -> if(step.operation = 'bare', step.name, step.expression)))))))"""
-        wanted = self.parsed.where("status = 'ok'").selectExpr(
-            *SOURCE,
-            "classes.name AS own_classes",
-            f"""concat(
-                transform({expressions}, text -> struct(text AS key, text AS expression, size(imports) AS visible)),
-                transform(functions, f -> struct(f.name || '()' AS key, f.returns AS expression, f.imports_above AS visible))
-            ) AS uses""",
-        )
-        binding = """get(filter(bindings, b -> b.position < visible AND b.alias = substring_index(expression, '.', 1)
-            AND b.kind = if(contains(expression, '.'), 'module', 'class')), 0).target"""
-        uses = (
-            self.files.join(wanted, SOURCE)
-            .join(self._file_imports(), FILE, "left")
-            .selectExpr(*_FILE_SOURCE, "own_classes", "bindings", "posexplode_outer(uses) AS (position, use)")
-            .select("*", "use.*")
-            .selectExpr("*", f"{binding} AS imported", "substring_index(expression, '.', -1) AS simple_name")
-            .selectExpr(
+        own = self._class_keys().selectExpr(*_FILE_SOURCE, "-1 AS position", "simple_name", "class_name AS target")
+        unique = (
+            self._in_files("-2 AS position", "explode(array_except(expressions, index.simple_name)) AS simple_name")
+            .join(self._simple_names().where("is_unique"), _NAME)
+            .select(*own.columns)
+        )
+        implicit = own.unionByName(unique).withColumnRenamed("simple_name", "alias").withColumn("kind", F.lit("class"))
+        files = self._bindings(union_all([self._import_hits(), implicit])).join(self.parsed, SOURCE)
+        names = f"transform(expressions, text -> struct(text AS name, {_meaning('text', 'size(imports)')} AS class))"
+        functions = f"transform(functions, f -> struct(f.name, {_meaning('f.returns', 'f.imports_above')} AS class))"
+        return materialize(
+            files.selectExpr(
                 *_FILE_SOURCE,
-                "key",
-                "position",
-                "simple_name",
-                "if(expression = simple_name, '', imported) AS home",
-                """CASE WHEN expression != simple_name THEN null
-                        WHEN imported IS NOT NULL THEN imported
-                        WHEN array_contains(own_classes, simple_name) THEN file_path || '.' || simple_name
-                   END AS in_file""",
+                f"map_filter(map_from_entries({names}), (name, class) -> class IS NOT NULL) AS names",
+                f"{_last_resolved(functions)} AS functions",
             )
         )
-        meaning = "if(class_name IS NULL, null, struct(key, position, class_name))"
-        latest = "filter(meanings, (meaning, index) -> NOT meaning.key <=> get(meanings, index + 1).key)"
-        return materialize(
-            uses.join(self._class_directory(), [*SNAPSHOT, "home", "simple_name"], "left")
-            .withColumn("class_name", F.coalesce("in_file", qualified("declared_in", "simple_name")))
-            .groupBy(*_FILE_SOURCE)
-            .agg(F.expr(f"sort_array(collect_list({meaning})) AS meanings"))
-            .selectExpr(*_FILE_SOURCE, f"map_from_entries(transform({latest}, m -> (m.key, m.class_name))) AS names")
-        )
 
-    @cached_property
-    def classes(self) -> DataFrame:
-        """Per class key: ``method_names``, resolved ``bases``, and the class that each method ``returns``, last first."""
-        return self._indexed(self.scopes).selectExpr(
-            *_FILE_SOURCE,
-            "class_simple_name",
-            "class_name",
+    def _classes(self) -> DataFrame:
+        """Per class key: its ``method_names``, its resolved ``bases``, and a map of what each method ``returns``."""
+        returns = "transform(returns, method -> struct(method.name, names[method.expression] AS class))"
+        return self.scopes.join(self.parsed.select(*SOURCE, F.inline("index")), SOURCE).selectExpr(
+            *SNAPSHOT,
+            "file_path || '.' || simple_name AS class_name",
             "method_names",
-            "array_distinct(array_compact(transform(main_bases, base -> names[base]))) AS bases",
-            """reverse(filter(
-                transform(main_returns, method -> struct(method.name, names[method.returns] AS class)),
-                method -> method.class IS NOT NULL)) AS returns""",
+            "array_distinct(array_compact(transform(bases, base -> names[base]))) AS bases",
+            f"{_last_resolved(returns)} AS returns",
         )
 
     def base_classes(self) -> DataFrame:
         """The inheritance edges that resolve within their snapshot."""
-        return self.classes.select(*SNAPSHOT, "class_name", F.explode("bases").alias("base_class"))
+        return self._classes().select(*SNAPSHOT, "class_name", F.explode("bases").alias("base_class"))
 
-    @cached_property
     def ancestors(self) -> DataFrame:
         """Each class with itself and everything it inherits from as ``owner_class``, and what that owner defines."""
-        edges = self.base_classes().selectExpr(*SNAPSHOT, "class_name AS source", "base_class AS target")
+        edges = self.base_classes().toDF(*SNAPSHOT, "source", "target")
         inherited = shortest_paths(edges, SNAPSHOT).toDF(*SNAPSHOT, "class_name", "owner_class", "depth")
-        owners = self.classes.selectExpr(*SNAPSHOT, "class_name AS owner_class", "method_names", "returns")
+        owners = self._classes().selectExpr(*SNAPSHOT, "class_name AS owner_class", "method_names", "returns")
         own = owners.selectExpr("*", "owner_class AS class_name", "0 AS depth")
         return own.unionByName(inherited.join(owners, [*SNAPSHOT, "owner_class"]))
 
     def inherited_methods(self) -> DataFrame:
         """For each method that a class has or inherits, the nearest class that defines it; ties go by name."""
         return (
-            self.ancestors.withColumn("method_simple_name", F.explode("method_names"))
-            .groupBy(*SNAPSHOT, "class_name", "method_simple_name")
+            self.ancestors()
+            .withColumn("method_simple_name", F.explode("method_names"))
+            .groupBy("commit_hash", "repo", "class_name", "method_simple_name")
             .agg(F.min(F.struct("depth", "owner_class")).alias("nearest"))
             .select(*SNAPSHOT, "class_name", "method_simple_name", "nearest.owner_class", "nearest.depth")
         )
@@ -212,28 +166,33 @@ class PythonSymbols:
         annotated = (
             measured_classes(self.parsed)
             .selectExpr(*SOURCE, "class_simple_name", "explode(methods) AS method")
-            .selectExpr(*SOURCE, "class_simple_name", "method.name AS method_simple_name", "inline(method.annotations)")
-        )
-        parameters = self.scopes.join(annotated.distinct(), SOURCE).selectExpr(
-            *SNAPSHOT,
-            "'parameter' AS kind",
-            "concat_ws('.', file_path, class_simple_name, method_simple_name) AS owner",
-            "name AS parameter_name",
-            "names[expression] AS annotated_class",
-        )
-        standing = "filter(returns, (method, index) -> array_position(returns.name, method.name) = index + 1)"
-        methods = self.classes.selectExpr(*SNAPSHOT, "class_name", f"inline({standing})").selectExpr(
-            *SNAPSHOT, "'method_return' AS kind", "class_name || '.' || name AS owner", "class AS annotated_class"
-        )
-        functions = (
-            self.scopes.selectExpr(*FILE, "explode(names)")
-            .where("endswith(key, '()')")
-            .selectExpr(
-                *SNAPSHOT,
-                "'function_return' AS kind",
-                "file_path || '.' || replace(key, '()') AS owner",
-                "value AS annotated_class",
-            )
-        )
-        annotations = union_all([parameters.where("annotated_class IS NOT NULL").distinct(), methods, functions])
-        return annotations.fillna("", ["parameter_name"])
+            .selectExpr(*SOURCE, "class_simple_name || '.' || method.name AS owner", "inline(method.annotations)")
+        )
+        parameters = self.scopes.join(annotated, SOURCE).selectExpr(
+            *SNAPSHOT, "'parameter'", "file_path || '.' || owner", "name", "names[expression]"
+        )
+        methods = self._classes().select("*", F.explode("returns"))
+        functions = self.scopes.select("*", F.explode("functions"))
+        kinds = [
+            parameters,
+            methods.selectExpr(*SNAPSHOT, "'method_return'", "class_name || '.' || key", "''", "value"),
+            functions.selectExpr(*SNAPSHOT, "'function_return'", "file_path || '.' || key", "''", "value"),
+        ]
+        annotations = union_all(rows.toDF(*SNAPSHOT, "kind", "owner", "parameter_name", "annotated_class") for rows in kinds)
+        return annotations.where("annotated_class IS NOT NULL").distinct()
+
+
+def _meaning(expression: str, visible: str) -> str:
+    """SQL for the class that ``X`` or ``module.X`` means under the ``bindings`` before position ``visible``."""
+    alias, member = f"split_part({expression}, '.', 1)", f"split_part({expression}, '.', 2)"
+    matching = f"b.alias = {alias} AND b.position < {visible} AND b.kind = if({member} = '', 'class', 'module')"
+    target = f"""CASE WHEN b.kind = 'class' THEN b.target
+        WHEN array_contains(b.offered, {member}) THEN b.target || '.' || {member} END"""
+    return f"get(transform(filter(bindings, b -> startswith({expression}, b.alias) AND {matching}), b -> {target}), 0)"
+
+
+def _last_resolved(definitions: str) -> str:
+    """SQL for a map from each ``name`` among the definitions to the last ``class`` that is not null."""
+    first_of_name = "filter(found, (item, index) -> array_position(found.name, item.name) = index + 1)"
+    resolved = f"reverse(filter({definitions}, item -> item.class IS NOT NULL))"
+    return f"transform(array({resolved}), found -> map_from_entries({first_of_name}))[0]"

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import ast
 import warnings
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
-from treering.analysis.python.steps import StepRecorder, class_expression, self_attribute
+from treering.analysis.python.steps import StepRecorder, Usage, class_expression, self_attribute
 
 Function = ast.FunctionDef | ast.AsyncFunctionDef
 
@@ -68,29 +68,48 @@ def _measures(method: Function, nodes: list[ast.AST]) -> dict:
     }
 
 
-def _signature(method: Function) -> dict:
-    named = [parameter for parameter in (*method.args.args, *method.args.kwonlyargs) if parameter.arg != "self"]
-    annotations = [(parameter.arg, class_expression(parameter.annotation)) for parameter in named]
+def _annotations(annotated: Iterable[tuple[str, ast.expr | None]]) -> list[tuple[str, str]]:
+    """The names whose annotation can be a class, each with that expression."""
+    return [(name, expression) for name, node in annotated if (expression := class_expression(node))]
+
+
+def _methods(node: ast.ClassDef) -> list[Function]:
+    return [child for child in node.body if isinstance(child, Function)]
+
+
+def _index_entry(definitions: list[ast.ClassDef]) -> dict:
+    """Of the class statements that share a name, the first gives bases and return annotations, the last methods."""
+    main = definitions[0]
     return {
-        "name": method.name,
-        "returns": class_expression(method.returns),
-        "annotations": [(name, expression) for name, expression in annotations if expression],
+        "simple_name": main.name,
+        "definitions": len(definitions),
+        "method_names": sorted({method.name for method in _methods(definitions[-1])}),
+        "bases": [*map(class_expression, main.bases)],
+        "returns": _annotations((method.name, method.returns) for method in _methods(main)),
     }
 
 
-def _class(node: ast.ClassDef, measured: bool, with_bodies: bool, aliases: set[str]) -> dict:
-    definitions = [child for child in node.body if isinstance(child, Function)]
-    last = {method.name: method for method in definitions}
-    methods = [_signature(method) | {"standing": last[method.name] is method} for method in definitions]
-    described = {"name": node.name, "measured": measured, "bases": [*map(class_expression, node.bases)]}
-    if measured and with_bodies:
-        constructor = StepRecorder(aliases).follow(_in_source_order(last["__init__"]) if "__init__" in last else ())
-        described["constructor"] = constructor.program()
-        for method, definition in zip(methods, definitions):
-            nodes = _in_source_order(definition)
-            method |= _measures(definition, nodes)
-            method["program"] = StepRecorder(aliases, constructor, method["annotations"]).follow(nodes).program()
-    return described | {"methods": methods}
+def _measured_class(node: ast.ClassDef, key: dict, with_bodies: bool, usage: Usage) -> dict:
+    last = {method.name: method for method in _methods(node)}
+    constructor = StepRecorder(usage)
+    if with_bodies and "__init__" in last:
+        constructor.follow(_in_source_order(last["__init__"]))
+    methods = []
+    for method in _methods(node):
+        named = [parameter for parameter in (*method.args.args, *method.args.kwonlyargs) if parameter.arg != "self"]
+        annotations = _annotations((parameter.arg, parameter.annotation) for parameter in named)
+        recorder = StepRecorder(usage, constructor, annotations)
+        methods.append({"name": method.name, "standing": last[method.name] is method, "annotations": annotations})
+        if with_bodies:
+            nodes = _in_source_order(method)
+            methods[-1] |= {**_measures(method, nodes), "program": recorder.follow(nodes).program()}
+    return {
+        "name": node.name,
+        "bases": key["bases"],
+        "indexed_methods": len(key["method_names"]),
+        "constructor": constructor.program(),
+        "methods": methods,
+    }
 
 
 def _imports(statement: ast.stmt) -> Iterable[dict]:
@@ -112,6 +131,15 @@ def read_module(text: str | None, with_bodies: bool) -> dict:
         imports += [item for item in _imports(statement) if item["alias"] != "*"]
         if isinstance(statement, Function) and (returns := class_expression(statement.returns)):
             functions.append({"name": statement.name, "returns": returns, "imports_above": len(imports)})
-    aliases = {item["alias"] for item in imports}
-    classes = [_class(node, measured, with_bodies, aliases) for node, measured in _class_statements(module)]
-    return {"status": "ok", "imports": imports, "functions": functions, "classes": classes}
+
+    statements, by_name = _class_statements(module), defaultdict(list)
+    for node, _ in statements:
+        by_name[node.name].append(node)
+    index = {name: _index_entry(definitions) for name, definitions in by_name.items()}
+    usage = Usage(import_aliases={item["alias"] for item in imports})
+    classes = [_measured_class(node, index[node.name], with_bodies, usage) for node, measured in statements if measured]
+    usage.expressions.update(function["returns"] for function in functions)
+    for key in index.values():
+        usage.expressions.update(key["bases"], (expression for _, expression in key["returns"]))
+    symbols = {"imports": imports, "functions": functions, "index": [*index.values()], "classes": classes}
+    return {"status": "ok", **symbols, **usage.lists()}

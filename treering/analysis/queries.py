@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treering.analysis import calls, dependencies, files
 from treering.analysis.snapshots import CodeAnalysis, summarize_trees
+from treering.analysis.variants import ClassTable
 from treering.sinks.tables import write_quarantine
-from treering.sources import parser_output
+from treering.sources.parser_output import read_payloads
 from treering.sources.tables import read_table, read_trees
 from treering.workspace import materialize, scratch_path
 
@@ -44,14 +45,14 @@ def snapshot_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_parser_facts(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """The parsers' nested output as one table of methods. Refused payloads go to a quarantine."""
-    parsed = materialize(parser_output.parse_payloads(read_table(spark, folder, "parser_outputs")))
-    write_quarantine(parser_output.rejected_payloads(parsed), output_root or scratch_path(spark, "output"), "payloads")
-    return parser_output.method_rows(parser_output.class_entries(parsed))
+    classes, rejected = read_payloads(read_table(spark, folder, "parser_outputs"))
+    write_quarantine(rejected, output_root or scratch_path(spark, "output"), "payloads")
+    return calls.method_facts(classes)
 
 
-def _parsed_classes(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parser_output.parse_payloads(read_table(spark, folder, "parser_outputs"))
-    return materialize(parser_output.class_entries(parsed))
+def _parsed_classes(spark: SparkSession, folder: str) -> ClassTable:
+    classes, _ = read_payloads(read_table(spark, folder, "parser_outputs"))
+    return classes
 
 
 def resolve_parser_calls(spark: SparkSession, folder: str) -> DataFrame:

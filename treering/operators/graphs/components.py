@@ -24,7 +24,8 @@ def strong_components(adjacency: DataFrame, graph: Sequence[str], task_rows: int
 def connected_components(links: DataFrame, graph: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
     """The ``component`` of each node that occurs in an undirected link between ``source`` and ``target``."""
     rows = "stack(4, source, target, target, source, source, null, target, null) AS (source, target)"
-    return solve_by_size(links.selectExpr(*graph, rows).distinct(), graph, _RESULT, _two_searches, _stars, task_rows)
+    adjacency = materialize(links.selectExpr(*graph, rows).distinct())
+    return solve_by_size(adjacency, graph, _RESULT, _two_searches, _stars, task_rows)
 
 
 def _depth_first(successors: list[list[int]], roots: Iterable[int]) -> Iterator[list[int]]:
@@ -81,7 +82,7 @@ def _split_by_labels(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
     search is repeated on the rest.
     """
     found = [nodes_of(adjacency, graph).withColumn("component", F.col("node"))]
-    edges, remaining = materialize_counted(edges_of(adjacency))
+    edges, remaining = edges_of(adjacency), True
     while remaining:
         labels = _smallest_relatives(edges, graph)
         found.append(labels.where("ancestor = descendant").selectExpr(*graph, "node", "ancestor AS component"))
@@ -100,7 +101,7 @@ def _stars(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
     def with_smallest(links: DataFrame) -> DataFrame:
         return links.join(links.groupBy(*key).agg(F.expr("least(source, min(target)) AS smallest")), key)
 
-    links = materialize(adjacency.where("source > target"))
+    links = adjacency.where("source > target")
     while True:
         both_ways = links.selectExpr(*graph, "stack(2, source, target, target, source) AS (source, target)")
         shapes = both_ways.groupBy(*key).agg(F.expr("count(*) > 1 AND bool_or(target < source) AS unsettled"))

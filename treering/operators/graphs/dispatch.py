@@ -13,14 +13,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from treering.session import task_count
 from treering.shipping import ship_package
-from treering.workspace import materialize_counted
+from treering.workspace import materialize
 
 TASK_ROWS = 500_000
 
@@ -34,10 +35,11 @@ class SmallGraph:
     targets: np.ndarray
 
     @classmethod
-    def of(cls, adjacency: pd.DataFrame) -> SmallGraph:
-        sources, names = pd.factorize(adjacency["source"], sort=True)
-        targets = names.get_indexer(adjacency["target"])
-        return cls(names.to_numpy(), sources[targets >= 0], targets[targets >= 0])
+    def of(cls, adjacency: pa.Table) -> SmallGraph:
+        sources, targets = adjacency["source"].to_pylist(), adjacency["target"].to_pylist()
+        numbers = {name: number for number, name in enumerate(sorted({*sources, *targets} - {None}))}
+        edges = [(numbers[source], numbers[target]) for source, target in zip(sources, targets) if target is not None]
+        return cls(np.array(list(numbers), dtype=object), *np.array(edges, dtype=int).reshape(-1, 2).T)
 
     def reversed(self) -> SmallGraph:
         return SmallGraph(self.names, self.targets, self.sources)
@@ -67,21 +69,27 @@ def solve_by_size(
     by_joins: Callable[[DataFrame, Sequence[str]], DataFrame],
     task_rows: int,
 ) -> DataFrame:
-    """One row per graph and ``node`` with the result columns, which both solvers must provide."""
+    """The graph columns, ``node`` and the result columns, which both solvers must provide.
+
+    The solver for tasks gives one value per node, unless it provides ``node`` itself. The adjacency table is read
+    several times, so it should be a stored one.
+    """
     spark = adjacency.sparkSession
     ship_package(spark)
-    adjacency, total_rows = materialize_counted(adjacency.select(*graph, "source", "target"))
     schema = T.StructType([*nodes_of(adjacency, graph).schema, *result])
+    arrow_schema = to_arrow_schema(schema)
 
-    def solve(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def solve(rows: pa.Table) -> pa.Table:
         small = SmallGraph.of(rows)
-        return pd.DataFrame({**dict(zip(graph, key)), "node": small.names, **in_task(small)})
+        solved = {"node": small.names, **in_task(small)}
+        key = {column: pa.repeat(rows[column][0], len(solved["node"])) for column in graph}
+        return pa.table(key | solved, arrow_schema)
 
     def solve_each(small_graphs: DataFrame) -> DataFrame:
-        return small_graphs.repartition(task_count(spark), *graph).groupBy(*graph).applyInPandas(solve, schema)
+        return small_graphs.repartition(task_count(spark), *graph).groupBy(*graph).applyInArrow(solve, schema)
 
     large = adjacency.groupBy(*graph).count().where(F.col("count") > task_rows)
-    if total_rows <= task_rows or large.isEmpty():
+    if large.isEmpty():
         return solve_each(adjacency)
-    solved_large = by_joins(adjacency.join(large, list(graph), "left_semi"), graph)
+    solved_large = by_joins(materialize(adjacency.join(large, list(graph), "left_semi")), graph)
     return solve_each(adjacency.join(large, list(graph), "left_anti")).unionByName(solved_large)

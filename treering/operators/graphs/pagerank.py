@@ -37,7 +37,7 @@ def _iterate_in_task(graph: SmallGraph, iterations: int) -> dict[str, np.ndarray
 
 def _iterate_by_joins(adjacency: DataFrame, graph: Sequence[str], iterations: int) -> DataFrame:
     key = [*graph, "node"]
-    adjacency = materialize(adjacency.withColumnRenamed("source", "node"))
+    adjacency = adjacency.withColumnRenamed("source", "node")
     degrees = adjacency.groupBy(*key).agg(F.count("target").alias("degree"))
     sizes = degrees.groupBy(*graph).agg(F.count("*").alias("size"))
     scores = materialize(degrees.join(sizes, list(graph)).withColumn("score", 1 / F.col("size")))

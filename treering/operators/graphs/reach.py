@@ -16,7 +16,7 @@ from treering.operators.graphs.dispatch import SmallGraph, edges_of, nodes_of, s
 from treering.operators.joins import union_all
 from treering.operators.ordering import with_position
 from treering.schemas import INT, LONG, record
-from treering.workspace import materialize, materialize_counted
+from treering.workspace import materialize_counted
 
 # The bit sets of one graph grow with the square of its nodes; this keeps them below about 200 MB.
 TASK_ROWS = 50_000
@@ -47,7 +47,7 @@ def _search_in_task(graph: SmallGraph) -> dict[str, list[int]]:
 
 
 def _search_by_joins(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
-    edges = materialize(edges_of(adjacency).withColumnRenamed("source", "node"))
+    edges = edges_of(adjacency).withColumnRenamed("source", "node")
     state = with_position(nodes_of(adjacency, graph), graph, ["node"]).selectExpr(
         *graph, "node", "position DIV 64 AS word", "shiftleft(1L, int(position % 64)) AS seen", "seen AS fresh", "0 AS last"
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treering.analysis.variants import VARIANT, VARIANT_CLASS, ClassTable, with_variant
 from treering.functions.documents import parse_whole_json
 from treering.functions.per_row import evaluated_once
 from treering.functions.text import VISIBLE
-from treering.schemas import CLASS_ENTRY, FILE, INT, METHOD_MEASURES, STRING, STRINGS, records
+from treering.schemas import FILE, INT, METHOD_MEASURES, STRING, STRINGS, records
 
 _SETS = ["instance_vars", "direct_calls", "class_refs"]
 _METHODS = records(
@@ -19,11 +20,18 @@ _METHODS = records(
 PAYLOAD = records(("class_name language", STRING), ("methods", _METHODS))
 
 
-def parse_payloads(outputs: DataFrame) -> DataFrame:
-    """One row per file, with its ``classes`` or else a ``rejection``: ``not_a_json_array`` or ``missing_field``.
+def read_payloads(outputs: DataFrame) -> tuple[ClassTable, DataFrame]:
+    """The classes of the accepted payloads, and the snapshot, path and ``rejection`` of each of the others.
 
-    A blank payload has no classes. The three arrays of each method come back as sorted sets.
+    A payload is rejected whole as ``not_a_json_array`` or for a ``missing_field``. A blank one has no classes.
     """
+    parsed = ClassTable.build(with_variant(outputs, "payload"), _parse)
+    rejected = parsed.in_snapshots(parsed.classes.where("rejection IS NOT NULL")).select(*FILE, "rejection")
+    return ClassTable(parsed.placements, parsed.classes.where("class_pos IS NOT NULL").drop("rejection")), rejected
+
+
+def _parse(outputs: DataFrame) -> DataFrame:
+    """One row per class, with each method's arrays as sorted sets. A payload without classes keeps one row."""
     payload = F.when(F.col("payload").rlike(VISIBLE), F.col("payload")).otherwise("[]")
     class_gap = " OR ".join(f"class.{field} IS NULL" for field in PAYLOAD.elementType.names)
     method_gap = " OR ".join(f"method.{field} IS NULL" for field in _METHODS.elementType.names)
@@ -33,28 +41,17 @@ def parse_payloads(outputs: DataFrame) -> DataFrame:
     END"""
     fields = [f"method.{field}" for field in ("method_name", "method_simple_name", *METHOD_MEASURES)]
     fields += [f"sort_array(array_except(method.{field}, array(null))) AS {field}" for field in _SETS]
-    classes = f"""transform(classes, class -> struct(
-        class.class_name, class.language, transform(class.methods, method -> struct({", ".join(fields)})) AS methods))"""
     return (
-        outputs.dropDuplicates(FILE)
-        .select(*FILE, parse_whole_json(payload, PAYLOAD).alias("classes"))
+        outputs.select(*VARIANT, "file_path", parse_whole_json(payload, PAYLOAD).alias("classes"))
+        .transform(evaluated_once, "classes")
         .withColumn("rejection", F.expr(rejection))
-        .withColumn("classes", F.expr(f"if(rejection IS NULL, {classes}, null)"))
+        .selectExpr("*", "posexplode_outer(if(rejection IS NULL, classes, null)) AS (index, class)")
+        .withColumn("class_pos", F.col("index") + 1)
+        .selectExpr(
+            *VARIANT_CLASS,
+            "rejection",
+            "class.class_name",
+            "class.language",
+            f"transform(class.methods, method -> struct({', '.join(fields)})) AS methods",
+        )
     )
-
-
-def rejected_payloads(parsed: DataFrame) -> DataFrame:
-    """The snapshot, path and reason of each payload that was refused."""
-    return parsed.where("rejection IS NOT NULL").select(*FILE, "rejection")
-
-
-def class_entries(parsed: DataFrame) -> DataFrame:
-    """One row per class of the accepted payloads, with its ``methods`` in order."""
-    classes = evaluated_once(parsed, "classes").selectExpr(*FILE, "posexplode(classes) AS (index, class)")
-    return classes.selectExpr(*FILE, "index + 1 AS class_pos", "class.*")
-
-
-def method_rows(entries: DataFrame) -> DataFrame:
-    """One row per method of the class entries. A class without methods has one row with ``method_pos`` 0."""
-    methods = entries.selectExpr(*CLASS_ENTRY, "class_name", "language", "posexplode_outer(methods) AS (index, method)")
-    return methods.selectExpr(*CLASS_ENTRY, "coalesce(index + 1, 0) AS method_pos", "class_name", "language", "method.*")
