@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_lake import odd_tables
+from tests.support import write_lake
 from treering.session import build_session
 
 
@@ -46,3 +48,13 @@ def small_lake(data_dir: Path) -> str:
 def lake(data_dir: Path) -> str:
     """A mid-sized lake: the copy with extra nulls and repeated rows where there is one."""
     return str(data_dir / ("odd" if (data_dir / "odd").is_dir() else "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_lake(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_lake(tmp_path_factory.mktemp("empty"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treering.analysis.braces import facts, fallback, targets
+from treering.analysis.calls import call_graph
 from treering.sources.tables import read_trees
 
 
@@ -76,3 +77,8 @@ def rust_call_targets(spark: SparkSession, folder: str) -> DataFrame:
 def csharp_call_targets(spark: SparkSession, folder: str) -> DataFrame:
     """What each C# method calls and refers to, using the types of constructed locals."""
     return targets.call_targets(*read_trees(spark, folder), ["csharp"])
+
+
+def brace_call_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The call graph behind the fan-in of the brace languages, resolved from source across files and languages."""
+    return call_graph(targets.source_classes(*read_trees(spark, folder)))

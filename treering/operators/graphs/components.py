@@ -58,7 +58,8 @@ def _smallest_relatives(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """For each node of an edge, its smallest ``ancestor`` and its smallest ``descendant``, itself included."""
     key = [*graph, "forward", "node"]
     both_ways = edges.selectExpr(*graph, "stack(2, true, source, target, false, target, source) AS (forward, node, next)")
-    labels, changed = both_ways.select(*key).distinct().withColumn("label", F.col("node")), True
+    ends = both_ways.selectExpr(*graph, "forward", "explode(array(node, next)) AS node").distinct()
+    labels, changed = ends.withColumn("label", F.col("node")), True
     while changed:
         # A node also hears from the node that it is labelled with, which lets labels skip along long paths.
         listeners = both_ways.unionByName(labels.selectExpr(*graph, "forward", "label AS node", "node AS next"))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from treering.analysis.files import restrict_trees
 from treering.history.commits import branch_heads
-from treering.history.requests import WRITE_FLAGS
+from treering.history.requests import WRITE_FLAGS, prepare_requests
 from treering.operators.joins import union_all
 from treering.plans import publish
 from treering.plans.analyze import Output, admit_requests, analyze_requests
 from treering.plans.backfill import Backfill
-from treering.plans.refresh import refresh_buckets
+from treering.plans.refresh import FORCED_SETTINGS, refresh_buckets, scheduled_runs
 from treering.reports.runs import in_newest_runs, in_older_runs
 from treering.reports.summary import numbered_lines
 from treering.schemas import FILE, RESULT_TABLES, RUN, SNAPSHOT, SUMMARY_MEASURES
@@ -55,11 +55,18 @@ def analyze_repositories(spark: SparkSession, folder: str, output_root: str | No
     return summaries.select(*commit, *SUMMARY_MEASURES, "execution_id")
 
 
+def scheduled_run_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the scheduled refresh: the request that each bucket would run, with the settings forced on it."""
+    runs = scheduled_runs(prepare_requests(read_table(spark, folder, "run_requests")))
+    request = ["request_id", "project", "environment", "repo_url", "branch", "max_commits"]
+    return runs.select("bucket", *request, *FORCED_SETTINGS)
+
+
 def cloud_refresh_run(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """The scheduled run, into a new lake below the root. Returns what the catalog serves for each bucket and table."""
     requests, export = read_table(spark, folder, "run_requests"), SourceExport.read(spark, folder)
     lake = Workspace(spark, "lake", output_root)
-    return refresh_buckets(requests, export, lake, lake.name)
+    return refresh_buckets(requests, export, lake)
 
 
 def resume_interrupted_analysis(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

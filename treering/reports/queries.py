@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treering.reports import audit, dashboard, distributions, evolution, runs, saved
+from treering.reports import audit, dashboard, distributions, evolution, runs, saved, summary
+from treering.schemas import RUN
 from treering.sources.tables import read_stored, read_table
 
 
@@ -13,8 +14,8 @@ def _stored(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def _latest(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    summary, *tables = _stored(spark, folder, "commit_summary", *names)
-    return [runs.in_latest_execution(table, summary) for table in tables]
+    commit_summary, *tables = _stored(spark, folder, "commit_summary", *names)
+    return [runs.in_latest_execution(table, commit_summary) for table in tables]
 
 
 def complexity_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +43,26 @@ def language_loc_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return saved.language_lines(*_stored(spark, folder, "file_metrics"), ["repo", "commit_date"])
 
 
+def latest_execution(spark: SparkSession, folder: str) -> DataFrame:
+    """The execution that the dashboards show."""
+    return runs.latest_execution(*_stored(spark, folder, "commit_summary"))
+
+
+def latest_snapshot_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest commit of each stored run, with its file, class and method totals."""
+    return summary.notable_commits(*_stored(spark, folder, "commit_summary", "commits")).select(*RUN, "latest.*")
+
+
+def complexity_spike_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The commit of each stored run that holds its most complex method."""
+    return summary.notable_commits(*_stored(spark, folder, "commit_summary", "commits")).select(*RUN, "spike.*")
+
+
+def hotspot_classes_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The five classes of each stored run with the highest peak complexity, fan-in and coupling."""
+    return summary.hotspot_classes(*_stored(spark, folder, "class_metrics"))
+
+
 def portfolio_health(spark: SparkSession, folder: str) -> DataFrame:
     """One line per branch: how size and complexity moved across its newest run."""
     return evolution.branch_health(*_stored(spark, folder, "commit_summary"))

@@ -1,0 +1,96 @@
+"""Making a source export from Git clones that every executor can read under the same path.
+
+Nothing is checked out. Commits and blobs are spread over the cluster, and tasks read them from the object store of
+their clone with Git's plumbing commands.
+"""
+
+from __future__ import annotations
+
+import subprocess
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from treering.functions.per_row import with_computed
+from treering.schemas import BINARY, BLOB, BRANCH, INPUT_TABLES, SNAPSHOT
+from treering.session import task_count
+from treering.shipping import ship_package
+from treering.sources.tables import SourceExport
+from treering.workspace import materialize
+
+_LOG_BATCH = 10_000
+_HEADER = ("show", "--no-patch", "--format=%P%x00%an%x00%ae%x00%aI%x00%ct%x00%B")
+_CHANGES = ("diff-tree", "-r", "-z", "--root", "--no-commit-id", "--find-renames", "--raw", "--numstat")
+_TREE = ("ls-tree", "-r", "-z", "--full-tree")
+
+# A changed file is listed twice, in the same order: with its status and paths, and with its line counts.
+_STATUS = r"\G:[^\x00]* (?:R\d+\x00([^\x00]*)|(\w))\x00([^\x00]*)\x00"
+_LINE_COUNTS = r"\x00([-\d]+)\t([-\d]+)\t"
+_TREE_ENTRY = r"(?:\A|\x00)\d+ blob (\w+)\t([^\x00]*)"
+
+
+def _git(*command: str) -> Callable[[str, str], bytes]:
+    return lambda clone, name: subprocess.run(["git", "-C", clone, *command, name], check=True, capture_output=True).stdout
+
+
+def _list_commits(branches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for branch in (row for batch in branches for row in batch.to_pylist()):
+        command = ["git", "-C", branch["clone"], "rev-list", "--reverse", "--end-of-options", branch["branch"], "--"]
+        with subprocess.Popen(command, stdout=subprocess.PIPE, text=True) as git:
+            for lines in batched(enumerate(git.stdout, 1), _LOG_BATCH):
+                commits = [{**branch, "commit_hash": line.strip(), "position": position} for position, line in lines]
+                yield pa.RecordBatch.from_pylist(commits)
+        if git.returncode:
+            raise subprocess.CalledProcessError(git.returncode, command)
+
+
+def _groups(pattern: str, *names: str) -> list[str]:
+    return [f"regexp_extract_all(output, r'{pattern}', {number}) AS {name}" for number, name in enumerate(names, 1)]
+
+
+def export_clones(branches: DataFrame) -> SourceExport:
+    """Export the history of each ``repo`` and ``branch`` from the folder named by ``clone``."""
+    spark = branches.sparkSession
+    ship_package(spark)
+    listed = branches.select(*BRANCH, "clone").distinct().repartition(task_count(spark), *BRANCH)
+    log = materialize(listed.mapInArrow(_list_commits, f"{listed.schema.toDDL()}, commit_hash STRING, position LONG"))
+    snapshots = log.select(*SNAPSHOT, "clone").distinct().repartition(task_count(spark), *SNAPSHOT)
+
+    def output_of(command: tuple[str, ...]) -> DataFrame:
+        raw = with_computed(snapshots, "output", _git(*command), BINARY, "clone", "commit_hash")
+        return raw.withColumn("output", F.make_valid_utf8(F.col("output").cast("string")))
+
+    headers = output_of(_HEADER).select(*SNAPSHOT, F.split("output", r"\x00", 6).alias("header"))
+    commits = log.join(headers, SNAPSHOT).selectExpr(
+        *BRANCH,
+        "commit_hash",
+        "int(position) AS log_position",
+        "array_remove(split(header[0], ' '), '') AS parents",
+        "header[1] AS author",
+        "header[2] AS author_email",
+        "header[3] AS authored_at",
+        "timestamp_seconds(bigint(header[4])) AS committed_at",
+        r"regexp_replace(header[5], r'\s+\z', '') AS message",
+    )
+    changes = (
+        output_of(_CHANGES)
+        .selectExpr(*SNAPSHOT, *_groups(_STATUS, "old", "status", "path"), *_groups(_LINE_COUNTS, "added", "removed"))
+        .selectExpr(*SNAPSHOT, "inline(arrays_zip(old, status, path, added, removed))")
+        .selectExpr(
+            *SNAPSHOT,
+            "path",
+            "nullif(old, '')",
+            "CASE status WHEN '' THEN 'rename' WHEN 'A' THEN 'add' WHEN 'D' THEN 'delete' ELSE 'modify' END",
+            "try_cast(added AS int)",
+            "try_cast(removed AS int)",
+        )
+        .toDF(*INPUT_TABLES["file_changes"].names)
+    )
+    trees = output_of(_TREE).selectExpr(*SNAPSHOT, "clone", *_groups(_TREE_ENTRY, "blob_id", "file_path"))
+    entries = materialize(trees.selectExpr(*SNAPSHOT, "clone", "inline(arrays_zip(file_path, blob_id))"))
+    wanted = entries.select(*BLOB, "clone").distinct().repartition(task_count(spark), *BLOB)
+    blobs = with_computed(wanted, "content", _git("cat-file", "blob"), BINARY, "clone", "blob_id")
+    return SourceExport(commits, changes, entries.drop("clone"), blobs.drop("clone"))

@@ -13,6 +13,12 @@ ANY_FILE_AGE = "36500d"
 
 # Tables whose rows cost far more to process than to read, with the key that identifies a row.
 _COSTLY_TABLES = {"tree_entries": FILE, "source_blobs": BLOB, "parser_outputs": FILE, "progress_log": ["line_id"]}
+_EXPORT_TABLES = {
+    "commits": "git_commits",
+    "changes": "file_changes",
+    "entries": "tree_entries",
+    "blobs": "source_blobs",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,5 +63,10 @@ class SourceExport:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> SourceExport:
-        commits, changes = (read_table(spark, folder, name) for name in ("git_commits", "file_changes"))
-        return cls(commits, changes, *read_trees(spark, folder))
+        """The export in a lake folder."""
+        return cls(**{part: read_table(spark, folder, name) for part, name in _EXPORT_TABLES.items()})
+
+    def write(self, folder: str) -> None:
+        """Save the export in a lake folder that does not hold one yet."""
+        for part, name in _EXPORT_TABLES.items():
+            getattr(self, part).write.parquet(f"{folder}/{name}.parquet")

@@ -1,0 +1,27 @@
+"""An append-only feed of analysis outcomes, for consumers such as pagers that cannot take a row back.
+
+It trades completeness for that: lines later than the allowed lateness are ignored. The tables in
+:mod:`treering.streaming.progress` give the exact picture.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from treering.monitoring.progress import ANALYSIS, COMPLETED, STARTED, TIME_LIMIT_SECONDS
+from treering.sources.progress_log import classify_lines, delivered_events
+
+
+def analysis_outcomes(log: DataFrame, lateness: str, limit_seconds: int = TIME_LIMIT_SECONDS) -> DataFrame:
+    """A stream of each start with its timely completion, or with a null ``completed_at`` once none can come any more."""
+    events = delivered_events(classify_lines(log))
+
+    def side(condition: str, time: str, prefix: str) -> DataFrame:
+        chosen = events.where(condition).withColumnRenamed("logged_at", time).withWatermark(time, lateness)
+        return chosen.dropDuplicates(["line_id", time]).selectExpr(*[f"{key} AS {prefix}{key}" for key in ANALYSIS], time)
+
+    in_time = f"completed_at >= started_at AND completed_at <= started_at + INTERVAL {limit_seconds} SECONDS"
+    matches = F.expr(" AND ".join([*[f"{key} = completed_{key}" for key in ANALYSIS], in_time]))
+    outcomes = side(STARTED, "started_at", "").join(side(COMPLETED, "completed_at", "completed_"), matches, "left")
+    return outcomes.select(*ANALYSIS, "started_at", "completed_at")
