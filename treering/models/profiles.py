@@ -30,7 +30,7 @@ def _with_profiles(points: DataFrame) -> tuple[DataFrame, int]:
     mean = F.array(*[F.expr(f"sum(point[{axis}] * weight) / sum(weight)") for axis in _AXES])
     centres = sorted((row.mean, row.cluster) for row in points.groupBy("cluster").agg(mean.alias("mean")).collect())
     profile = (F.array_position(F.lit([cluster for _, cluster in centres]), F.col("cluster")) - 1).cast("int")
-    centre = F.lit([centre for centre, _ in centres]).cast("array<array<double>>")[profile]
+    centre = F.get(F.lit([centre for centre, _ in centres]).cast("array<array<double>>"), profile)
     distance = F.sqrt(sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in _AXES))
     return points.withColumns({"profile": profile, "distance": distance}), len(centres)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treering.reports.summary import markdown
-from treering.schemas import RUN, STRING, record
+from treering.schemas import RUN
 from treering.sinks.tables import partitioned_writer
 from treering.sources.published import FORMAT_OPTIONS
 
@@ -26,9 +26,8 @@ def write_empty_summary(spark: SparkSession, path: str) -> None:
 
 
 def summary_files(spark: SparkSession, path: str) -> DataFrame:
-    """The run and ``path`` of each written summary."""
-    files = spark.read.schema(record((" ".join(["value", *RUN]), STRING))).text(path, wholetext=True)
-    return files.select(*RUN, F.col("_metadata.file_path").alias("path"))
+    """The ``path``, which names the run, and the ``length`` of each written summary."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path", "length")
 
 
 def write_manifests(manifests: DataFrame, path: str, extra: Sequence[str] = (), mode: str = "overwrite") -> None:

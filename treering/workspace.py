@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import closing
 from functools import cache
 from uuid import uuid4
 
@@ -24,6 +25,13 @@ def count_paths(spark: SparkSession, pattern: str) -> int:
     return len(filesystem.globStatus(location) or ())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text as a single file."""
+    filesystem, location = _locate(spark.sparkContext, path)
+    with closing(filesystem.create(location)) as file:
+        file.write(text.encode())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -68,7 +76,7 @@ class Workspace:
     def remove(self, relative_path: str) -> None:
         """Delete something that was written into this folder."""
         filesystem, location = _locate(self._context, f"{self.path}/{relative_path}")
-        if not location.toString().startswith(f"{self.path}/"):
+        if not location.toString().rstrip("/").startswith(f"{self.path}/"):
             raise ValueError(f"{relative_path!r} is not inside {self.path}")
         filesystem.delete(location, True)
 
