@@ -49,7 +49,12 @@ def _class(name: str, *methods: tuple[str, list, list]) -> dict:
     measures = {"cc": 2, "loc": 3, "lloc": 2, "parameters": 1, "fanout": 4, "class_refs": ["x.Gone", name], "extra": 1}
     common = {"class_name": name, "language": "java"}
     named = [
-        {"method_name": f"{name}.{simple}", "method_simple_name": simple, "direct_calls": calls, "instance_vars": fields}
+        {
+            "method_name": f"{name}.{simple}",
+            "method_simple_name": simple,
+            "direct_calls": calls,
+            "instance_vars": fields,
+        }
         for simple, calls, fields in methods
     ]
     return {**common, "methods": [common | measures | method for method in named]}
@@ -125,14 +130,18 @@ def _stored_tables() -> dict[str, list[dict]]:
         + [stored(name, None, "c9", branch="old"), stored(name, "e2", "orphan")]
         for name, gap in [("commit_summary", 3), ("class_metrics", 6), ("method_metrics", 1), ("file_metrics", 2)]
     }
-    details["class_metrics"] += [details["class_metrics"][4], stored("class_metrics", "e2", "00700", 0, class_name="new")]
+    details["class_metrics"] += [
+        details["class_metrics"][4], stored("class_metrics", "e2", "00700", 0, class_name="new")
+    ]
     return {f"stored_{name}": records for name, records in {"commits": commits, **details}.items()}
 
 
 def odd_tables() -> dict[str, list[dict]]:
     """Every input table. Those that may hold copies hold each row twice."""
     commits = [_commit(1, "12e45"), _commit(2, "00700", "12e45"), _commit(600, "c3", "00700", "12e45", "gone", None)]
-    commits += [_commit(600, "empty", "c3"), _commit(1, "c3", "gone", branch="shallow"), _commit(2, "loop", "loop", branch="b")]
+    commits += [
+        _commit(600, "empty", "c3"), _commit(1, "c3", "gone", branch="shallow"), _commit(2, "loop", "loop", branch="b")
+    ]
     changes = [_change(commit, path) for commit in SNAPSHOTS for path in ("service.py", "lib/caller.py")]
     changes += [_change("12e45", "b", "a", None), _change("00700", "a", "b"), _change("c3", "z", "only old")]
     files = tree_records(SNAPSHOTS, "0280")

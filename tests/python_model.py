@@ -71,7 +71,8 @@ class Snapshot:
                         for start in ([nearby] if statement.level else [statement.module, nearby])
                     )
                 if target:
-                    bound[item.asname or item.name.split(".")[-1], "module" if isinstance(target, str) else "class"] = target
+                    kind = "module" if isinstance(target, str) else "class"
+                    bound[item.asname or item.name.split(".")[-1], kind] = target
         return bound
 
     def meaning(self, path: str, node: ast.AST | None, above: int | None = None) -> Key | None:
@@ -152,17 +153,22 @@ class Snapshot:
             for name, (owner, depth) in self.supplier(key).items():
                 distinct["inherited_methods"].add((_text(key), name, _text(owner), depth))
         scopes = [("method_return", key, key[0], found[0]) for key, found in self.statements.items()]
-        for kind, owner, path, scope in scopes + [("function_return", path, path, tree) for path, tree in self.trees.items()]:
+        scopes += [("function_return", path, path, tree) for path, tree in self.trees.items()]
+        for kind, owner, path, scope in scopes:
             for function in _functions(scope):
                 if returned := self.returned(path, scope, function.name):
                     distinct["annotation_types"].add((kind, _text(owner, function.name), "", _text(returned)))
         for path, tree in self.trees.items():
-            distinct["import_bindings"] |= {(path, *alias, _text(target)) for alias, target in self.imports(path).items()}
+            distinct["import_bindings"] |= {
+                (path, *alias, _text(target)) for alias, target in self.imports(path).items()
+            }
             for node in _measured(tree):
                 self._add_class((path, node.name), node, distinct, repeated)
         callers = {(edge[0], edge[2]) for edge in distinct["call_edges"] if edge[3] and edge[0] != edge[2]}
         repeated["class_metrics"] = [
-            (name, wmc, sum(target == name for _, target in callers), *rest) for name, wmc, *rest in repeated["class_metrics"]
+            (
+                name, wmc, sum(target == name for _, target in callers), *rest
+            ) for name, wmc, *rest in repeated["class_metrics"]
         ]
         return {name: list(found) for name, found in (distinct | repeated).items()}
 
@@ -175,17 +181,23 @@ class Snapshot:
             name, parameters = _text(own, method.name), self.parameters(own[0], method)
             held, calls = self.run(own, method, attributes | parameters)
             reached |= {call for call in calls if call[0] != own}
-            distinct["call_edges"] |= {(_text(own), name, _text(key), called and _text(key, called)) for key, called in calls}
+            distinct["call_edges"] |= {
+                (_text(own), name, _text(key), called and _text(key, called)) for key, called in calls
+            }
             if standing[method.name] is method:
                 distinct["variable_types"] |= {(name, variable, _text(key)) for variable, key in held.items()}
-                distinct["annotation_types"] |= {("parameter", name, item, _text(key)) for item, key in parameters.items()}
+                distinct["annotation_types"] |= {
+                    ("parameter", name, item, _text(key)) for item, key in parameters.items()
+                }
                 facts.append((_text(own), name, *_facts(method)))
         votes = [-1 if set(one[-1]) & set(other[-1]) else 1 for one, other in combinations(facts, 2)]
         coupled = (self.bases(own) | {key for key, _ in reached}) - {own}
         responses = len(self.method_names(own)) + sum(called is not None for _, called in reached)
         totals = sum(fact[2] for fact in facts), sum(fact[6] for fact in facts)
         repeated["method_facts"] += facts
-        repeated["class_metrics"].append((_text(own), *totals, len(coupled), responses, max(sum(votes), 0) / max(len(votes), 1)))
+        repeated["class_metrics"].append(
+            (_text(own), *totals, len(coupled), responses, max(sum(votes), 0) / max(len(votes), 1))
+        )
 
 
 def _facts(method: ast.FunctionDef) -> tuple:

@@ -79,7 +79,7 @@ def _close(left: object, right: object) -> bool:
     return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) if both_floats else left == right
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """Compare as multisets, allowing for the order in which floating-point numbers were added."""
     found = rows(actual)
     wanted = rows(expected) if isinstance(expected, (DataFrame, pa.Table)) else sorted(expected, key=_sort_key)

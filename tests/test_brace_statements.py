@@ -119,7 +119,9 @@ RUST = [
     Case("drop(a); Ok(0..len(b))", fanout=3, calls="Own.Ok Own.drop Own.len"),
     Case("if a { } else if b { } for x in y { } while c { } loop { }", cc=6),
     Case("if let Some(Ok(x)) = f() { }", cc=2, fanout=1, calls="Own.f"),
-    Case("match f() { Some(x) if g(x) => h(x), A(_) | B(_) => { } C(y) => Some(y) }", 2, 4, "Own.Some Own.f Own.g Own.h"),
+    Case(
+        "match f() { Some(x) if g(x) => h(x), A(_) | B(_) => { } C(y) => Some(y) }", 2, 4, "Own.Some Own.f Own.g Own.h"
+    ),
     Case("match a { A(_) => if b { 1 } else { f() } B(_) => 2 }", cc=3, fanout=1, calls="Own.f"),
     Case("for Pair(a, b) in pairs() { }", cc=2, fanout=1, calls="Own.pairs"),
     Case("a.or_else(|| 1).map(|Wrap(x)| x)", cc=2, fanout=2, calls="map or_else"),
@@ -156,7 +158,9 @@ FILES = {
     "rs": ("impl Own { fn m(&self) {\n%s\n} }", RUST),
     "cs": ("class Own { void M() {\n%s\n} }", CSHARP),
 }
-CASES = {f"{suffix}-{number}": (suffix, case) for suffix, (_, cases) in FILES.items() for number, case in enumerate(cases)}
+CASES = {
+    f"{suffix}-{number}": (suffix, case) for suffix, (_, cases) in FILES.items() for number, case in enumerate(cases)
+}
 
 
 @pytest.fixture(scope="module")

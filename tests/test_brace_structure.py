@@ -299,7 +299,8 @@ def test_a_name_is_known_only_where_one_file_of_the_snapshot_declares_it(spark):
 
 
 def test_fallback_takes_everything_that_looks_like_a_method(spark):
-    java = "class A {\r\n  public int m(int a, , Map<K, V> b) {\r\n    if (a && this.x) {\r\n      f(); // for\r\n    }\r\n  }\r\n}"
+    java = "class A {\r\n  public int m(int a, , Map<K, V> b) {\r\n"
+    java += "    if (a && this.x) {\r\n      f(); // for\r\n    }\r\n  }\r\n}"
     files = {"a.java": java.encode(), "b.ts": "class B { get size(): number {} }\nclass Open { m() { }", "c.cs": java}
     assert_rows(
         fallback_methods(*trees(spark, {"c1": files})).drop("repo", "commit_hash", "class_name"),

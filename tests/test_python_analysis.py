@@ -43,7 +43,9 @@ CORNER_CASES = {
             def tie(self): pass
         class Both(Z, Y): pass
     """,
-    "pkg/deep.py": "class C0:\n    def root(self): pass\n" + "".join(f"class C{n + 1}(C{n}): pass\n" for n in range(20)),
+    "pkg/deep.py": "class C0:\n    def root(self): pass\n" + "".join(
+        f"class C{n + 1}(C{n}): pass\n" for n in range(20)
+    ),
     "pkg/app.py": """
         def early() -> Twin: pass
         import pkg.service
@@ -173,7 +175,9 @@ def test_an_assigned_call_binds_the_owner_of_its_method(results):
 def test_chained_calls_follow_return_annotations(results):
     found = results["call_edges"].where("commit_hash = 'c1' AND caller_method = 'pkg/app.py.App.work'")
     methods = {method.removeprefix("pkg/service.py.") for (method,) in rows(found.select("target_method")) if method}
-    assert methods == {"top.py.Twin.run", "Base.open", "Base.run", "Session.again", "Session.close", "Service.own", "Twin.stop"}
+    assert methods == {
+        "top.py.Twin.run", "Base.open", "Base.run", "Session.again", "Session.close", "Service.own", "Twin.stop"
+    }
 
 
 def test_method_facts_cover_the_whole_definition(results):

@@ -147,7 +147,9 @@ class _Source:
             for name, methods in classes:
                 gathered.setdefault(name, []).extend(methods)
             classes = [(name, methods) for name, methods in gathered.items() if methods]
-        return [{"name": name, "methods": sorted(found, key=lambda method: method["offset"])} for name, found in classes]
+        return [
+            {"name": name, "methods": sorted(found, key=lambda method: method["offset"])} for name, found in classes
+        ]
 
 
 def outline(text: str, language: str) -> dict:

@@ -95,8 +95,10 @@ _JAVA_SIMPLE_DECLARATOR = rf"{_NAME}(?:\s*+=\s*+[\w.]++)?\s*+"
 JAVA = Rules(
     declaration=_CLASS_DECLARATION,
     reserved=f"{_JAVA_STATEMENT_WORDS} {_JAVA_MODIFIERS} case finally break continue class interface enum extends "
-    "implements throws instanceof new this super null true false var void boolean byte char short int long float double",
-    branches=rf"(?=\S)(?:{_START}(?:{_words('if for while case catch')}|default(?=\s*+(?::|->)))|\?|{BOOLEAN_OPERATORS})",
+    "implements throws instanceof new this super null true false "
+    "var void boolean byte char short int long float double",
+    branches=rf"(?=\S)(?:{_START}(?:{_words('if for while case catch')}|default(?=\s*+(?::|->)))"
+    rf"|\?|{BOOLEAN_OPERATORS})",
     discounts=rf"[<,]\s*+(?:\?|default{_END})",
     raw_branches=NOTHING,
     lookalikes=rf"@\s*+{_DOTTED}|{_START}(?:(?:new|case|instanceof)\s++{_DOTTED}|{_words(_JAVA_STATEMENT_WORDS)}"
@@ -109,7 +111,8 @@ JAVA = Rules(
     rf"|(?:{_START}(?!{_words(_JAVA_STATEMENT_WORDS)})(?<type>{_DOTTED})\s++|[>\],]\s*+)"
     rf"(?<variable>(?:{_JAVA_SIMPLE_DECLARATOR},\s*+)*{_NAME})\s*+"
     rf"(?:=\s*+new\s++(?:{_NAME}\.)*(?<constructed>{_NAME})\s*+(?:{_ANGLES})?(?!{_PARENS}\s*+\.)\(|=(?!=)|[;:]))",
-    method_imports=rf"import\s++static\s++(?:{_NAME}\s*+\.\s*+)*(?<imported>{_NAME})\s*+\.\s*+(?<local>{_NAME})(?!\s*\.)",
+    method_imports=rf"import\s++static\s++(?:{_NAME}\s*+\.\s*+)*"
+    rf"(?<imported>{_NAME})\s*+\.\s*+(?<local>{_NAME})(?!\s*\.)",
     type_regions=rf"(?=\S)(?:@\s*+{_DOTTED}|(?:\.|::)\s*+{_NAME}"
     rf"|{_START}(?:{_words(f'{_JAVA_STATEMENT_WORDS} {_JAVA_MODIFIERS} case this')}"
     rf"|(?<types>(?:new|instanceof|throws|extends|implements|super)\s++{_DOTTED}"

@@ -32,7 +32,9 @@ def known_class_names(entries: DataFrame, blobs: DataFrame) -> DataFrame:
     declared = materialize(sources.select(*SOURCE, F.explode(declared_names()).alias("simple_name")))
     declarations = _declarations(tracked_files(entries, BRACE_LANGUAGES), declared)
     counts = declarations.groupBy(*_NAME).agg(F.count("*").cast("int").alias("candidates"))
-    return declarations.join(counts, _NAME).selectExpr(*declarations.columns, "candidates", "candidates = 1 AS is_unique")
+    return declarations.join(counts, _NAME).selectExpr(
+        *declarations.columns, "candidates", "candidates = 1 AS is_unique"
+    )
 
 
 def blob_classes(facts: DataFrame, method_fields: Sequence[str]) -> DataFrame:

@@ -22,7 +22,9 @@ FREQUENT_SHARE = 0.01
 def _variant_methods(table: ClassTable) -> DataFrame:
     class_columns = [*VARIANT_CLASS, "class_name", "language"]
     methods = table.classes.selectExpr(*class_columns, "posexplode_outer(methods) AS (index, method)")
-    return methods.selectExpr(*VARIANT_CLASS, "coalesce(index + 1, 0) AS method_pos", "class_name", "language", "method.*")
+    return methods.selectExpr(
+        *VARIANT_CLASS, "coalesce(index + 1, 0) AS method_pos", "class_name", "language", "method.*"
+    )
 
 
 def method_facts(table: ClassTable) -> DataFrame:

@@ -39,7 +39,10 @@ def coupling_edges(table: ClassTable) -> DataFrame:
         _uses(table)
         .distinct()
         .groupBy(*_PAIR)
-        .agg(F.count("target_method").alias("method_pairs"), F.expr("count_if(target_method IS NULL) AS referencing_methods"))
+        .agg(
+            F.count("target_method").alias("method_pairs"),
+            F.expr("count_if(target_method IS NULL) AS referencing_methods"),
+        )
     )
     known = _class_names(table, "target_class").distinct().withColumn("target_known", F.lit(True))
     marked = edges.join(known, [*SNAPSHOT, "target_class"], "left").fillna(False, ["target_known"])

@@ -178,8 +178,8 @@ class PythonSymbols:
             methods.selectExpr(*SNAPSHOT, "'method_return'", "class_name || '.' || key", "''", "value"),
             functions.selectExpr(*SNAPSHOT, "'function_return'", "file_path || '.' || key", "''", "value"),
         ]
-        annotations = union_all(rows.toDF(*SNAPSHOT, "kind", "owner", "parameter_name", "annotated_class") for rows in kinds)
-        return annotations.where("annotated_class IS NOT NULL").distinct()
+        columns = [*SNAPSHOT, "kind", "owner", "parameter_name", "annotated_class"]
+        return union_all(rows.toDF(*columns) for rows in kinds).where("annotated_class IS NOT NULL").distinct()
 
 
 def _meaning(expression: str, visible: str) -> str:

@@ -7,7 +7,8 @@ WITH payloads AS (
             "instance_vars": ["VARCHAR"], "direct_calls": ["VARCHAR"], "class_refs": ["VARCHAR"]}]}]') AS classes
     FROM (SELECT DISTINCT * FROM parser_outputs)
 ), classes AS (
-    SELECT repo, commit_hash, file_path, generate_subscripts(classes, 1) AS class_pos, unnest(classes) AS c FROM payloads
+    SELECT repo, commit_hash, file_path, generate_subscripts(classes, 1) AS class_pos, unnest(classes) AS c
+    FROM payloads
 ), methods AS (
     SELECT * EXCLUDE (c), c.class_name, c.language, c.methods IS NOT NULL AS has_array,
            generate_subscripts(c.methods, 1) AS method_pos, unnest(c.methods) AS m

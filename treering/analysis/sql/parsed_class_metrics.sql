@@ -13,5 +13,6 @@ JOIN {{ analysis/class_cohesion }} USING (repo, commit_hash, file_path, class_po
 LEFT JOIN (SELECT repo, commit_hash, file_path, class_pos, list(target_class) AS called FROM calls GROUP BY ALL)
     USING (repo, commit_hash, file_path, class_pos)
 LEFT JOIN (
-    SELECT repo, commit_hash, target_class AS class_name, count(DISTINCT caller_class) AS callers FROM calls GROUP BY ALL
+    SELECT repo, commit_hash, target_class AS class_name, count(DISTINCT caller_class) AS callers
+    FROM calls GROUP BY ALL
 ) USING (repo, commit_hash, class_name)

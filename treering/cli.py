@@ -24,7 +24,9 @@ from treering.workspace import Workspace
 
 
 def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
-    return read_request_files(spark, options.config) if options.config else read_table(spark, options.lake, "run_requests")
+    if options.config:
+        return read_request_files(spark, options.config)
+    return read_table(spark, options.lake, "run_requests")
 
 
 def export(spark: SparkSession, options: Namespace) -> None:

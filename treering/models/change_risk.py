@@ -66,7 +66,9 @@ def _fit_probability(training: DataFrame) -> Column:
     if changed in (0, rows):
         # With one outcome there is nothing to learn; assume that files go on changing at their past rate.
         return F.expr("1 - exp(-past_changes / 3)")
-    samples = training.select(array_to_vector(F.array(*features)).alias("features"), F.expr("int(changed_later) AS label"))
+    samples = training.select(
+        array_to_vector(F.array(*features)).alias("features"), F.expr("int(changed_later) AS label")
+    )
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(samples)
     return 1 / (1 + F.exp(-linear_term(model, features)))
 

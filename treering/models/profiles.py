@@ -36,7 +36,7 @@ def _with_profiles(points: DataFrame) -> tuple[DataFrame, int]:
 
 
 def class_profiles(class_metrics: DataFrame, profiles: int = PROFILES) -> DataFrame:
-    """Each class's peak metrics, its ``profile`` in order of rising complexity, and its ``distance`` from the centre."""
+    """Each class's peak metrics, its ``profile`` by rising complexity, and its ``distance`` from the centre."""
     peaks = class_metrics.groupBy("repo", "class_name").agg(*[F.max(metric).alias(metric) for metric in _METRICS])
     classes = _with_points(materialize(peaks))
     # Metrics are small counts, so many classes share a point and k-means need only see each point once.

@@ -17,7 +17,7 @@ def predict_analysis_duration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_change_prone_files(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each file is to change again, for aiming code review and refactoring."""
+    """How likely each file is to change again, for aiming inspection and refactoring."""
     return change_probabilities(read_table(spark, folder, "git_commits"), read_table(spark, folder, "file_changes"))
 
 

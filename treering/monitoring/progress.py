@@ -53,7 +53,9 @@ def stalled_analyses(events: DataFrame, log: DataFrame, limit_seconds: int = TIM
         )
         .where("attempts > 0 AND (completed_at >= started_at) IS NOT TRUE")
     )
-    culprits = stalled.groupBy("execution_id").agg(F.expr("max(struct(started_at, commit_hash)).commit_hash AS culprit"))
+    culprits = stalled.groupBy("execution_id").agg(
+        F.expr("max(struct(started_at, commit_hash)).commit_hash AS culprit")
+    )
     now = log.select(F.max("logged_at")).scalar()
     return stalled.join(culprits, "execution_id").select(
         *ANALYSIS,

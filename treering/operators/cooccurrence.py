@@ -21,7 +21,7 @@ TILE_SIZE = 256
 
 
 def frequent_pairs(members: DataFrame, group: Sequence[str], minimum: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """From distinct ``basket`` and ``item`` rows: ``item_a < item_b``, their ``shared`` baskets and each one's count."""
+    """From distinct ``basket`` and ``item`` rows: ``item_a < item_b``, their own and their ``shared`` baskets."""
     item, basket = [*group, "item"], [*group, "basket"]
     counts = members.groupBy(*item).agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum)
     frequent = members.join(counts, item)

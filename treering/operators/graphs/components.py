@@ -57,7 +57,9 @@ def _two_searches(graph: SmallGraph) -> dict[str, np.ndarray]:
 def _smallest_relatives(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
     """For each node of an edge, its smallest ``ancestor`` and its smallest ``descendant``, itself included."""
     key = [*graph, "forward", "node"]
-    both_ways = edges.selectExpr(*graph, "stack(2, true, source, target, false, target, source) AS (forward, node, next)")
+    both_ways = edges.selectExpr(
+        *graph, "stack(2, true, source, target, false, target, source) AS (forward, node, next)"
+    )
     ends = both_ways.selectExpr(*graph, "forward", "explode(array(node, next)) AS node").distinct()
     labels, changed = ends.withColumn("label", F.col("node")), True
     while changed:
@@ -109,7 +111,9 @@ def _stars(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
         if shapes.where("unsettled").isEmpty():
             break
         large = with_smallest(both_ways).where("target > source")
-        small = with_smallest(materialize(large.selectExpr(*graph, "target AS source", "smallest AS target").distinct()))
+        small = with_smallest(
+            materialize(large.selectExpr(*graph, "target AS source", "smallest AS target").distinct())
+        )
         relinked = small.selectExpr(*graph, "explode(array(source, target)) AS source", "smallest AS target")
         links = materialize(relinked.where("source != target").distinct())
     centres = nodes_of(adjacency, graph).join(links.withColumnRenamed("source", "node"), [*graph, "node"], "left")

@@ -48,8 +48,9 @@ def _search_in_task(graph: SmallGraph) -> dict[str, list[int]]:
 
 def _search_by_joins(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
     edges = edges_of(adjacency).withColumnRenamed("source", "node")
+    own_bit = "shiftleft(1L, int(position % 64))"
     state = with_position(nodes_of(adjacency, graph), graph, ["node"]).selectExpr(
-        *graph, "node", "position DIV 64 AS word", "shiftleft(1L, int(position % 64)) AS seen", "seen AS fresh", "0 AS last"
+        *graph, "node", "position DIV 64 AS word", f"{own_bit} AS seen", f"{own_bit} AS fresh", "0 AS last"
     )
     for distance in count(1):
         sent = state.where("fresh != 0").join(edges, [*graph, "node"])

@@ -42,7 +42,7 @@ class Backfill:
         return sum(1 for _ in self.steps(entries, blobs, batches))
 
     def steps(self, entries: DataFrame, blobs: DataFrame, batches: int = BATCHES) -> Iterator[int]:
-        """Split the unfinished snapshots into at most that many batches, and yield each one's number once it is safe."""
+        """Split the unfinished snapshots into at most that many batches, yielding each number once it is safe."""
         first = self._finished_batches()
         unfinished = entries.select(*SNAPSHOT).distinct().join(self._read("finished", first), SNAPSHOT, "left_anti")
         pending = materialize(unfinished.withColumn("hash", F.hash(*SNAPSHOT)))

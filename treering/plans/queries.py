@@ -139,7 +139,7 @@ def write_raw_payloads(spark: SparkSession, folder: str, output_root: str | None
 
 
 def merge_execution_history(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """Merge all runs into the class history batch by batch, then replay the first as a retry would. Returns the table."""
+    """Merge all runs into the class history in batches, then replay the first as a retry would. Returns the table."""
     history = ClassHistory(spark, f"{_root(spark, output_root)}/class_history")
     batches = _batches_of_runs(read_table(spark, folder, "stored_class_metrics"))
     for batch in [*batches, batches[0]]:

@@ -20,7 +20,8 @@ WITH times AS (
 SELECT request_id,
        coalesce(flaw, CASE WHEN EXISTS (
            FROM checked AS retry
-           WHERE retry.flaw IS NULL AND retry.execution_id = checked.execution_id AND retry.request_id > checked.request_id
+           WHERE retry.flaw IS NULL AND retry.execution_id = checked.execution_id
+             AND retry.request_id > checked.request_id
        ) THEN 'superseded' ELSE 'accepted' END) AS status,
        regexp_replace(regexp_replace(
            string_split(regexp_extract(repo_url, '^(?:[^/:?#]*:)?(?://[^/?#]*)?([^?#]*)', 1), '/')[-1],

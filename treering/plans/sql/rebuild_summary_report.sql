@@ -22,6 +22,8 @@ WITH summaries AS (
     ) GROUP BY ALL
 )
 SELECT r.repo, r.branch, r.execution_id,
-       generate_subscripts(list_concat(r.lines, h.lines), 1)::INT AS line_no, unnest(list_concat(r.lines, h.lines)) AS line
+       generate_subscripts(list_concat(r.lines, h.lines), 1)::INT AS line_no,
+       unnest(list_concat(r.lines, h.lines)) AS line
 FROM reports AS r
-LEFT JOIN hotspots AS h ON (r.repo, r.branch) = (h.repo, h.branch) AND r.execution_id IS NOT DISTINCT FROM h.execution_id
+LEFT JOIN hotspots AS h ON (r.repo, r.branch) = (h.repo, h.branch)
+    AND r.execution_id IS NOT DISTINCT FROM h.execution_id

@@ -18,7 +18,9 @@ _CLASS_STATE = ["wmc", "fanin", "cbo"]
 
 def branch_health(commit_summary: DataFrame) -> DataFrame:
     """Growth in size and complexity between the two ends of each branch's newest run."""
-    commit = F.struct("commit_date", "commit_hash", "total_loc", "total_classes", "avg_wmc", "python_files", "total_files")
+    commit = F.struct(
+        "commit_date", "commit_hash", "total_loc", "total_classes", "avg_wmc", "python_files", "total_files"
+    )
     runs = commit_summary.groupBy(*RUN).agg(
         F.max("execution_started_at").alias("started_at"),
         F.count("*").alias("commits"),

@@ -7,7 +7,8 @@ their clone with Git's plumbing commands.
 from __future__ import annotations
 
 import subprocess
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ _LOG_BATCH = 10_000
 _HEADER = ("show", "--no-patch", "--format=%P%x00%an%x00%ae%x00%aI%x00%ct%x00%B")
 _CHANGES = ("diff-tree", "-r", "-z", "--root", "--no-commit-id", "--find-renames", "--raw", "--numstat")
 _TREE = ("ls-tree", "-r", "-z", "--full-tree")
+_CONTENT = ("cat-file", "blob")
 
 # A changed file is listed twice, in the same order: with its status and paths, and with its line counts.
 _STATUS = r"\G:[^\x00]* (?:R\d+\x00([^\x00]*)|(\w))\x00([^\x00]*)\x00"
@@ -32,8 +34,8 @@ _LINE_COUNTS = r"\x00([-\d]+)\t([-\d]+)\t"
 _TREE_ENTRY = r"(?:\A|\x00)\d+ blob (\w+)\t([^\x00]*)"
 
 
-def _git(*command: str) -> Callable[[str, str], bytes]:
-    return lambda clone, name: subprocess.run(["git", "-C", clone, *command, name], check=True, capture_output=True).stdout
+def _git(command: tuple[str, ...], clone: str, object_name: str) -> bytes:
+    return subprocess.run(["git", "-C", clone, *command, object_name], check=True, capture_output=True).stdout
 
 
 def _list_commits(branches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +62,7 @@ def export_clones(branches: DataFrame) -> SourceExport:
     snapshots = log.select(*SNAPSHOT, "clone").distinct().repartition(task_count(spark), *SNAPSHOT)
 
     def output_of(command: tuple[str, ...]) -> DataFrame:
-        raw = with_computed(snapshots, "output", _git(*command), BINARY, "clone", "commit_hash")
+        raw = with_computed(snapshots, "output", partial(_git, command), BINARY, "clone", "commit_hash")
         return raw.withColumn("output", F.make_valid_utf8(F.col("output").cast("string")))
 
     headers = output_of(_HEADER).select(*SNAPSHOT, F.split("output", r"\x00", 6).alias("header"))
@@ -92,5 +94,5 @@ def export_clones(branches: DataFrame) -> SourceExport:
     trees = output_of(_TREE).selectExpr(*SNAPSHOT, "clone", *_groups(_TREE_ENTRY, "blob_id", "file_path"))
     entries = materialize(trees.selectExpr(*SNAPSHOT, "clone", "inline(arrays_zip(file_path, blob_id))"))
     wanted = entries.select(*BLOB, "clone").distinct().repartition(task_count(spark), *BLOB)
-    blobs = with_computed(wanted, "content", _git("cat-file", "blob"), BINARY, "clone", "blob_id")
+    blobs = with_computed(wanted, "content", partial(_git, _CONTENT), BINARY, "clone", "blob_id")
     return SourceExport(commits, changes, entries.drop("clone"), blobs.drop("clone"))

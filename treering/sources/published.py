@@ -1,4 +1,4 @@
-"""Reading back what the sinks wrote. Schemas are always declared: inference would turn a hash like 12e4 into a number."""
+"""Reading back what the sinks wrote, always under a declared schema: inference takes a hash like 12e4 for a number."""
 
 from __future__ import annotations
 

@@ -39,7 +39,9 @@ def read_request_files(spark: SparkSession, path: str) -> DataFrame:
         "value", "_metadata.file_modification_time AS submitted_at", "_metadata.file_path"
     )
     types = {field.name: field.dataType.simpleString() for field in INPUT_TABLES["run_requests"]}
-    fields = [f"try_variant_get(config, '$.{place}', '{types[name]}') AS {name}" for name, place in CONFIG_FIELDS.items()]
+    fields = [
+        f"try_variant_get(config, '$.{place}', '{types[name]}') AS {name}" for name, place in CONFIG_FIELDS.items()
+    ]
     return (
         with_position(files, [], ["submitted_at", "file_path"])
         .selectExpr("position AS request_id", "submitted_at", "try_parse_json(value) AS config")

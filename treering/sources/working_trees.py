@@ -96,7 +96,9 @@ def scan(spark: SparkSession, root: str, listing_budget: int = LISTING_BUDGET) -
         listings.append(listing)
         folders = listing.where("is_folder").repartition(task_count(spark), "path")
     paths = union_all(listings).where("NOT is_folder AND path RLIKE '^repo=[^/]*/commit=[^/]*/'")
-    files = with_computed(paths.repartition(task_count(spark), "path"), "content", partial(_read_file, root), BINARY, "path")
+    files = with_computed(
+        paths.repartition(task_count(spark), "path"), "content", partial(_read_file, root), BINARY, "path"
+    )
     return files.withColumn("parts", F.split("path", "/", 3)).selectExpr(
         "url_decode(substring_index(parts[0], '=', -1)) AS repo",
         "url_decode(substring_index(parts[1], '=', -1)) AS commit_hash",

@@ -48,7 +48,9 @@ class KeyedTable:
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. A batch that was cut short is done again; a finished one is skipped."""
-        journal, results, index = (f"{self._folder}/{name}/batch={batch_id}" for name in ("journal", "results", "index"))
+        journal, results, index = (
+            f"{self._folder}/{name}/batch={batch_id}" for name in ("journal", "results", "index")
+        )
         if count_paths(self._spark, f"{index}/_SUCCESS"):
             return
         batch.write.parquet(journal, mode="overwrite")

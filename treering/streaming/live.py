@@ -14,12 +14,13 @@ from treering.sources.progress_log import classify_lines, delivered_events
 
 
 def analysis_outcomes(log: DataFrame, lateness: str, limit_seconds: int = TIME_LIMIT_SECONDS) -> DataFrame:
-    """A stream of each start with its timely completion, or with a null ``completed_at`` once none can come any more."""
+    """A stream of each start with its timely completion, or with a null ``completed_at`` once none can come."""
     events = delivered_events(classify_lines(log))
 
     def side(condition: str, time: str, prefix: str) -> DataFrame:
         chosen = events.where(condition).withColumnRenamed("logged_at", time).withWatermark(time, lateness)
-        return chosen.dropDuplicates(["line_id", time]).selectExpr(*[f"{key} AS {prefix}{key}" for key in ANALYSIS], time)
+        keys = [f"{key} AS {prefix}{key}" for key in ANALYSIS]
+        return chosen.dropDuplicates(["line_id", time]).selectExpr(*keys, time)
 
     in_time = f"completed_at >= started_at AND completed_at <= started_at + INTERVAL {limit_seconds} SECONDS"
     matches = F.expr(" AND ".join([*[f"{key} = completed_{key}" for key in ANALYSIS], in_time]))

@@ -32,6 +32,8 @@ def ingest_class_rows(spark: SparkSession, landing: str, folder: str) -> DataFra
         .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=STREAM_BATCH_BYTES)
         .json(landing)
     )
-    writer = documents.select(F.inline("class_metrics")).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    writer = documents.select(F.inline("class_metrics")).writeStream.option(
+        "checkpointLocation", f"{folder}/checkpoint"
+    )
     writer.trigger(availableNow=True).start(table, format="parquet").awaitTermination()
     return spark.read.schema(RESULT_TABLES["class_metrics"]).parquet(table)
