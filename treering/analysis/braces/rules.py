@@ -14,7 +14,8 @@ NOTHING = r"\A(?!)"
 # Stands in a field pattern for the name by which the method knows its own object.
 SELF = "<self>"
 
-_LETTER = r"[\w$\p{L}\p{N}]"
+# In code, whatever is neither white space nor punctuation belongs to a name.
+_LETTER = r'[^\t\n\x0b\f\xa0 !"#%&\x27()*+,\-./:;<=>?@\[\\\]^`{|}~]'
 _START, _END = f"(?<!{_LETTER})", f"(?!{_LETTER})"
 _NAME = rf"(?!\d){_LETTER}++"
 _DOTTED = rf"{_NAME}(?:\s*+\.\s*+{_NAME})*+"

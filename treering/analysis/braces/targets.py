@@ -13,6 +13,7 @@ from treering.analysis.files import tracked_files
 from treering.analysis.variants import VARIANT_CLASS, ClassTable, with_variant
 from treering.concurrency import concurrently
 from treering.functions.paths import qualified
+from treering.operators.joins import join_summary
 from treering.schemas import FILE, METHOD_MEASURES, SNAPSHOT, SOURCE
 from treering.workspace import materialize
 
@@ -32,7 +33,7 @@ def known_class_names(entries: DataFrame, blobs: DataFrame) -> DataFrame:
     declared = materialize(sources.select(*SOURCE, F.explode(declared_names()).alias("simple_name")))
     declarations = _declarations(tracked_files(entries, BRACE_LANGUAGES), declared)
     counts = declarations.groupBy(*_NAME).agg(F.count("*").cast("int").alias("candidates"))
-    return declarations.join(counts, _NAME).selectExpr(
+    return join_summary(declarations, counts, _NAME).selectExpr(
         *declarations.columns, "candidates", "candidates = 1 AS is_unique"
     )
 
@@ -63,10 +64,9 @@ def _with_known_classes(files: DataFrame, facts: DataFrame, languages: Sequence[
         .join(declared.select("repo", "simple_name").distinct(), ["repo", "simple_name"], "left_semi")
     )
     entry = F.when(F.col("class_name").isNotNull(), F.struct("simple_name", "class_name"))
+    mentions = files.where(F.col("language").isin(*languages)).join(used, SOURCE, "left")
     return (
-        files.where(F.col("language").isin(*languages))
-        .join(used, SOURCE, "left")
-        .join(unambiguous, _NAME, "left")
+        join_summary(mentions, unambiguous, _NAME, "left")
         .groupBy(*FILE, "blob_id", "language")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("known"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from treering.analysis.cohesion import method_total, with_cohesion
 from treering.analysis.fanin import with_fanin
 from treering.analysis.variants import VARIANT, VARIANT_CLASS, ClassTable
+from treering.operators.joins import join_summary
 from treering.schemas import CLASS_ENTRY, CLASS_METRICS, METHOD_METRICS, SNAPSHOT
 
 RULES = ["full_name", "own_class", "unique_name"]
@@ -69,10 +70,9 @@ def match_calls(table: ClassTable) -> DataFrame:
         "if(count_if(NOT is_full) = 1, min(target) FILTER (WHERE NOT is_full), null) AS unique_name",
     )
     rule = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in RULES)
+    within_class = placed(sites).join(by_class, ["hash", *SNAPSHOT, "call_text", "caller_class"], "left")
     return (
-        placed(sites)
-        .join(by_class, ["hash", *SNAPSHOT, "call_text", "caller_class"], "left")
-        .join(by_text, ["hash", *SNAPSHOT, "call_text"], "left")
+        join_summary(within_class, by_text, ["hash", *SNAPSHOT, "call_text"], "left")
         .withColumn("target", F.coalesce(*RULES))
         .selectExpr("commit_hash", *sites.columns, f"CASE {rule} END AS rule", "target.*")
     )
@@ -93,7 +93,7 @@ def frequent_unresolved(table: ClassTable, share: float = FREQUENT_SHARE) -> Dat
     """The call texts that make up at least the given share of a language's unresolved calls, counted exactly."""
     counts = match_calls(table).where("rule IS NULL").groupBy("language", "call_text").count()
     totals = counts.groupBy("language").agg(F.sum("count").alias("unresolved_total"))
-    frequent = counts.join(totals, "language").where(F.col("count") / F.col("unresolved_total") >= share)
+    frequent = join_summary(counts, totals, ["language"]).where(F.col("count") / F.col("unresolved_total") >= share)
     return frequent.selectExpr("language", "call_text", "unresolved_total", "count AS estimated_count")
 
 

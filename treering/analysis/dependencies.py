@@ -11,7 +11,7 @@ from treering.operators.graphs.components import strong_components
 from treering.operators.graphs.dispatch import edges_of
 from treering.operators.graphs.pagerank import page_rank
 from treering.operators.graphs.reach import reached_by
-from treering.operators.joins import union_all
+from treering.operators.joins import join_summary, union_all
 from treering.schemas import SNAPSHOT
 from treering.workspace import materialize
 
@@ -45,7 +45,7 @@ def coupling_edges(table: ClassTable) -> DataFrame:
         )
     )
     known = _class_names(table, "target_class").distinct().withColumn("target_known", F.lit(True))
-    marked = edges.join(known, [*SNAPSHOT, "target_class"], "left").fillna(False, ["target_known"])
+    marked = join_summary(edges, known, [*SNAPSHOT, "target_class"], "left").fillna(False, ["target_known"])
     return marked.select(*edges.columns, "target_known")
 
 
@@ -74,7 +74,7 @@ def dependency_cycles(graph: DataFrame) -> DataFrame:
     )
     on_cycle = inner_edges.groupBy(*group, "source").count()
     cycles = on_cycle.groupBy(*group).agg(F.count("*").alias("cycle_size"), F.sum("count").alias("cycle_edges"))
-    return on_cycle.join(cycles, group).selectExpr(
+    return join_summary(on_cycle, cycles, group).selectExpr(
         *SNAPSHOT, "source AS class_name", "component AS cycle_id", "cycle_size", "cycle_edges"
     )
 

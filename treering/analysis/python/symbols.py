@@ -12,7 +12,7 @@ from treering.analysis.python.modules import PYTHON, measured_classes, parsed_bl
 from treering.concurrency import concurrently
 from treering.functions.paths import qualified, relative_module
 from treering.operators.graphs.paths import shortest_paths
-from treering.operators.joins import union_all
+from treering.operators.joins import join_summary, union_all
 from treering.schemas import FILE, SNAPSHOT, SOURCE
 from treering.workspace import materialize
 
@@ -44,7 +44,7 @@ class PythonSymbols:
     def class_index(self) -> DataFrame:
         """Every class key of every snapshot, with its methods and whether its simple name is unambiguous."""
         key = ["class_name", "file_path", "simple_name", "definitions"]
-        indexed = self._class_keys().join(self._simple_names(), _NAME)
+        indexed = join_summary(self._class_keys(), self._simple_names(), _NAME)
         return indexed.selectExpr(*SNAPSHOT, *key, "method_names AS methods", "size(bases) AS base_count", "is_unique")
 
     def _import_hits(self) -> DataFrame:
@@ -77,7 +77,7 @@ class PythonSymbols:
                 1, 'module', nearby || '.' || name) AS (rank, kind, module)""",
         )
         return (
-            readings.join(importable, [*SNAPSHOT, "module"])
+            join_summary(readings.where("module IS NOT NULL"), importable, [*SNAPSHOT, "module"])
             .where("kind = 'module' OR array_contains(found.class_names, name)")
             .selectExpr(
                 *_FILE_SOURCE,
@@ -111,11 +111,8 @@ class PythonSymbols:
         last two are treated as bindings made before any import.
         """
         own = self._class_keys().selectExpr(*_FILE_SOURCE, "-1 AS position", "simple_name", "class_name AS target")
-        unique = (
-            self._in_files("-2 AS position", "explode(array_except(expressions, index.simple_name)) AS simple_name")
-            .join(self._simple_names().where("is_unique"), _NAME)
-            .select(*own.columns)
-        )
+        other = self._in_files("-2 AS position", "explode(array_except(expressions, index.simple_name)) AS simple_name")
+        unique = join_summary(other, self._simple_names().where("is_unique"), _NAME).select(*own.columns)
         implicit = own.unionByName(unique).withColumnRenamed("simple_name", "alias").withColumn("kind", F.lit("class"))
         files = self._bindings(union_all([self._import_hits(), implicit])).join(self.parsed, SOURCE)
         names = f"transform(expressions, text -> struct(text AS name, {_meaning('text', 'size(imports)')} AS class))"

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that end a line: LF, VT, FF, CR, the file, group and record separators, NEL, LS and PS.
-_LINE_ENDS = r"\n-\r\x1c-\x1e\x85\x{2028}\x{2029}"
+# Java tests Latin-1 characters that are listed one by one in a single lookup, several times faster than ranges.
+_LINE_ENDS = r"\n\x0b\f\r\x1c\x1d\x1e\x85\x{2028}-\x{2029}"
 # Unicode White_Space and the four information separators.
 _SPACES = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
@@ -19,7 +20,7 @@ WORD_END = f"(?!{WORD_CHARACTER})"
 ASCII_NAME = f"[A-Za-z_]{WORD_CHARACTER}*+"
 
 # The tokens that the complexity signal counts.
-BRANCH_WORDS = "if|for|while|case|catch|switch"
+BRANCH_WORDS = ["if", "for", "while", "case", "catch", "switch"]
 BOOLEAN_OPERATORS = r"&&|\|\|"
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
@@ -68,18 +69,20 @@ def non_blank_lines(text: Column | str) -> Column:
 
 def non_blank_line_count(text: Column | str) -> Column:
     """The number of lines that hold more than white space."""
-    return count_matches(text, _NON_BLANK_LINE)
+    return count_matches(text, rf"{_NON_BLANK_LINE}[\r\n\t ]*+")
 
 
 def complexity_signal(text: Column | str) -> Column:
     """One plus the branch words and boolean operators anywhere in the text, or 0 if it is blank."""
-    branches = count_matches(text, f"(?=[a-z&|])(?:{WORD_START}(?:{BRANCH_WORDS}){WORD_END}|{BOOLEAN_OPERATORS})")
+    initials = "".join(word[0] for word in BRANCH_WORDS)
+    words = f"{WORD_START}(?:{'|'.join(BRANCH_WORDS)}){WORD_END}"
+    branches = count_matches(text, f"(?=[{initials}&|])(?:{words}|{BOOLEAN_OPERATORS})")
     return F.when(F.rlike(text, F.lit(VISIBLE)), branches + 1).otherwise(0)
 
 
 def fanout_signal(text: Column | str) -> Column:
-    """The number of words followed by an opening parenthesis."""
-    return count_matches(text, rf"{WORD_CHARACTER}{SPACE}*+\(")
+    """The number of words followed by an opening parenthesis. Read backwards, only parentheses start a match."""
+    return count_matches(F.reverse(text), rf"\({SPACE}*+{WORD_CHARACTER}")
 
 
 def listed_item_count(text: Column | str) -> Column:

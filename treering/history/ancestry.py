@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from treering.history.commits import BRANCH_COMMIT
 from treering.operators.graphs.depth import chain_depths
-from treering.operators.joins import join_null_safe
+from treering.operators.joins import join_null_safe, join_summary
 from treering.schemas import SNAPSHOT
 from treering.workspace import materialize
 
@@ -16,8 +16,7 @@ def generations(commits: DataFrame) -> DataFrame:
     """The number of commits on each commit's longest chain of known ancestors; null on or behind a cycle."""
     exists = commits.selectExpr("repo", "commit_hash AS parent", "commit_hash AS known").distinct()
     nodes = materialize(
-        commits.withColumn("parent", F.explode_outer("parents"))
-        .join(exists, ["repo", "parent"], "left")
+        join_summary(commits.withColumn("parent", F.explode_outer("parents")), exists, ["repo", "parent"], "left")
         .groupBy("repo", F.col("commit_hash").alias("node"))
         .agg(
             F.collect_set("known").alias("parents"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from treering.history.commits import distinct_changes
 from treering.operators.cooccurrence import frequent_pairs
 from treering.operators.graphs.components import connected_components
+from treering.operators.joins import join_summary
 from treering.workspace import materialize
 
 MIN_SHARED_COMMITS = 3
@@ -43,4 +44,4 @@ def rename_lineages(changes: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("churn")).alias("lineage_churn"),
     )
     paths = labelled.select("repo", "file_path", "lineage_id").distinct()
-    return paths.join(totals, lineage).select(*paths.columns, "lineage_paths", "lineage_commits", "lineage_churn")
+    return join_summary(paths, totals, lineage)

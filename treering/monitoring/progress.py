@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.functions.times import add_seconds, period_start, seconds_between
+from treering.operators.joins import join_summary
 from treering.operators.ordering import with_running
 from treering.sources.progress_log import ROW_COUNTS
 
@@ -57,7 +58,7 @@ def stalled_analyses(events: DataFrame, log: DataFrame, limit_seconds: int = TIM
         F.expr("max(struct(started_at, commit_hash)).commit_hash AS culprit")
     )
     now = log.select(F.max("logged_at")).scalar()
-    return stalled.join(culprits, "execution_id").select(
+    return join_summary(stalled, culprits, ["execution_id"]).select(
         *ANALYSIS,
         "started_at",
         "attempts",
@@ -122,7 +123,7 @@ def unanswered_starts(events: DataFrame, limit_seconds: int = TIME_LIMIT_SECONDS
     )
     starts = _starts(events, limit_seconds)
     return (
-        starts.join(extremes, [*ANALYSIS, "period"], "left")
+        join_summary(starts, extremes, [*ANALYSIS, "period"], "left")
         .groupBy(*starts.drop("period").columns)
         .agg(F.expr("bool_or(exists(extremes, moment -> moment >= started_at AND moment <= deadline)) AS answered"))
         .where("answered IS NOT TRUE")

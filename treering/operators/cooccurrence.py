@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treering.operators.joins import join_summary
 from treering.operators.ordering import top_per_group
 from treering.session import task_count
 from treering.workspace import materialize
@@ -24,12 +25,12 @@ def frequent_pairs(members: DataFrame, group: Sequence[str], minimum: int, tile_
     """From distinct ``basket`` and ``item`` rows: ``item_a < item_b``, their own and their ``shared`` baskets."""
     item, basket = [*group, "item"], [*group, "basket"]
     counts = members.groupBy(*item).agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum)
-    frequent = members.join(counts, item)
-    sized = materialize(frequent.join(frequent.groupBy(*basket).agg(F.count("*").alias("size")), basket))
+    frequent = join_summary(members, counts, item)
+    sized = materialize(join_summary(frequent, frequent.groupBy(*basket).agg(F.count("*").alias("size")), basket))
     largest = top_per_group(sized, item, [F.desc("size"), F.desc("basket")], minimum - 1)
     aside = largest.groupBy(*item).agg(F.sort_array(F.collect_list("basket")).alias("aside"))
     kept = (
-        sized.join(aside, item, "left")
+        join_summary(sized, aside, item, "left")
         .withColumn("aside", F.expr("coalesce(aside, array())"))
         .where("size > 1 AND NOT array_contains(aside, basket)")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.operators.graphs.dispatch import TASK_ROWS, SmallGraph, edges_of, nodes_of, solve_by_size
-from treering.operators.joins import union_all
+from treering.operators.joins import join_summary, union_all
 from treering.schemas import STRING, record
 from treering.workspace import materialize, materialize_counted
 
@@ -102,7 +102,7 @@ def _stars(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
     key = [*graph, "source"]
 
     def with_smallest(links: DataFrame) -> DataFrame:
-        return links.join(links.groupBy(*key).agg(F.expr("least(source, min(target)) AS smallest")), key)
+        return join_summary(links, links.groupBy(*key).agg(F.expr("least(source, min(target)) AS smallest")), key)
 
     links = adjacency.where("source > target")
     while True:

@@ -1,4 +1,4 @@
-"""Joins and unions on run keys, where a null execution id is a value like any other."""
+"""Joins on keys that may be null or hot, and unions of unlike tables."""
 
 from __future__ import annotations
 
@@ -16,6 +16,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table aggregated by the same keys, in a form whose hot keys can be split across tasks.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle, whereas a plain equi-join would
+    run in the same stage as the aggregation. Null-safe keys hash differently, which gives the summary its own shuffle.
+    """
+    return join_null_safe(rows, summary, keys, how)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)

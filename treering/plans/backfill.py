@@ -12,17 +12,16 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treering.analysis.files import attach_blob_metrics, blob_metrics, blobs_used_by
-from treering.schemas import BLOB, FILE_MEASURES, INT, SNAPSHOT, STRING, record
+from treering.analysis.files import file_metrics, restrict_trees
+from treering.operators.ordering import with_position
+from treering.schemas import FILE_MEASURES, INT, SNAPSHOT, STRING, record
 from treering.sources.published import no_rows
 from treering.workspace import count_paths, materialize
 
 BATCHES = 16
 
-_MEASURES = (" ".join(FILE_MEASURES), INT)
 _TABLES = {
-    "blobs": [("repo blob_id", STRING), _MEASURES],
-    "files": [("repo commit_hash file_path language", STRING), _MEASURES],
+    "files": [("repo commit_hash file_path language", STRING), (" ".join(FILE_MEASURES), INT)],
     "finished": [("repo commit_hash", STRING)],
 }
 
@@ -45,22 +44,18 @@ class Backfill:
         """Split the unfinished snapshots into at most that many batches, yielding each number once it is safe."""
         first = self._finished_batches()
         unfinished = entries.select(*SNAPSHOT).distinct().join(self._read("finished", first), SNAPSHOT, "left_anti")
-        pending = materialize(unfinished.withColumn("hash", F.hash(*SNAPSHOT)))
-        shares = [(index + 1) / batches for index in range(batches)]
-        limits = pending.select(F.percentile_approx("hash", shares)).first()[0] or []
-        for number, limit in enumerate(sorted(set(limits)), first):
-            chosen = entries.join(pending.where(F.col("hash") <= limit), SNAPSHOT, "left_semi")
-            self._measure(chosen, blobs, number)
-            self._write("finished", number, pending.where(F.col("hash") <= limit).select(*SNAPSHOT))
-            pending = pending.where(F.col("hash") > limit)
+        numbered = with_position(unfinished, [], SNAPSHOT)
+        pending = materialize(numbered.withColumn("share", F.expr(f"(position - 1) * {batches} DIV group_size")))
+        spans = sorted(pending.groupBy("share").agg(F.min("repo"), F.max("repo")).collect())
+        for number, (share, first_repo, last_repo) in enumerate(spans, first):
+            # A batch covers a range of repositories, which reaches the scans of both tables as a filter.
+            in_span = F.col("repo").between(first_repo, last_repo)
+            snapshots = pending.where(F.col("share") == share).select(*SNAPSHOT)
+            trees = restrict_trees(entries.where(in_span), blobs.where(in_span), snapshots)
+            self._write("files", number, file_metrics(*trees))
+            self._write("finished", number, snapshots)
             yield number
 
-    def _measure(self, entries: DataFrame, blobs: DataFrame, number: int) -> None:
-        """Blob measures are kept too, so that no later batch measures the same content again."""
-        new_blobs = blobs_used_by(entries.join(self._read("blobs", number), BLOB, "left_anti"), blobs)
-        self._write("blobs", number, blob_metrics(new_blobs))
-        self._write("files", number, attach_blob_metrics(entries, self._read("blobs", number + 1)))
-
     def _finished_batches(self) -> int:
         return count_paths(self._spark, f"{self._folder}/finished/batch=*/_SUCCESS")
 

@@ -1,6 +1,6 @@
 """A lasting class history, in which the newest analysis of each commit replaces the older ones.
 
-The table is split into buckets by commit, and a merge rewrites only the buckets to which it brings something new.
+The table is split into buckets by branch, and a merge rewrites only the buckets to which it brings something new.
 A replaced run leaves one row without a class behind, so that it is still counted and never merged again.
 """
 
@@ -17,7 +17,7 @@ from treering.sinks.tables import partitioned_writer
 from treering.sources.published import read_if_present
 from treering.workspace import materialize
 
-BUCKETS = 32
+BUCKETS = 4096
 
 _COMMIT = [*BRANCH, "commit_hash"]
 _ANALYSIS = [*RUN_COMMIT, "run_started_at", "bucket"]
@@ -38,7 +38,7 @@ class ClassHistory:
 
     def merge(self, class_metrics: DataFrame) -> None:
         """Merge a batch of whole runs. Batches may come in any order and any number of times."""
-        bucket = F.pmod(F.xxhash64(*_COMMIT), F.lit(self._buckets)).cast("int")
+        bucket = F.pmod(F.xxhash64(*BRANCH), F.lit(self._buckets)).cast("int")
         batch = join_null_safe(class_metrics, run_starts(class_metrics), RUN).withColumn("bucket", bucket)
         known = self._stored().where(F.col("bucket").isin(self._buckets_of(class_metrics.withColumn("bucket", bucket))))
         unseen = join_null_safe(batch, known.select(*RUN_COMMIT).distinct(), RUN_COMMIT, "left_anti")
