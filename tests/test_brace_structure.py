@@ -11,7 +11,7 @@ from treering.analysis.braces.facts import method_facts, unparsable_files
 from treering.analysis.braces.fallback import fallback_methods
 from treering.analysis.braces.outline import outline
 from treering.analysis.braces.rules import BRACE_LANGUAGES
-from treering.analysis.braces.targets import known_class_names
+from treering.analysis.braces.targets import known_class_names, source_classes
 
 # For each file, its source and its methods as (name, loc, lloc, parameters).
 FILES = {
@@ -266,8 +266,9 @@ def test_broken_files_are_reported_and_give_no_methods(spark):
 def test_nesting_and_length_have_no_limit(spark):
     deep = "class A { void m() { " + "if (a) { " * 3000 + "f(" * 500 + ")" * 500 + ";" + " }" * 3000 + " } }"
     long = 'class B { m() { f("' + "\\n{" * 100_000 + '");' + " this.x();" * 20_000 + " } }"
-    found = method_facts(*trees(spark, {"c1": {"a.java": deep, "b.js": long}}), ["java", "javascript"])
-    assert_rows(found.select("cc", "fanout"), [(3001, 500), (1, 20_001)])
+    wide = "class C { void m() { C c = new " + "a." * 20_000 + "C(); f(" + "a, " * 20_000 + "b); } }"
+    found = source_classes(*trees(spark, {"c1": {"a.java": deep, "b.js": long, "c.java": wide}}))
+    assert_rows(found.methods("cc", "fanout").select("cc", "fanout"), [(3001, 500), (1, 20_001), (1, 1)])
 
 
 _FRAGMENTS = [*"{}()[]<>;:=,'\"`\\/@#$*!?\n ", "class A", "impl", "fn", "func", "m", "=>", "${", "/*", "*/", "{}", "()"]

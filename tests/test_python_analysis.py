@@ -92,6 +92,8 @@ CORNER_CASES = {
             class Hidden(App):
                 def unmeasured(self) -> App: pass
     """,
+    "pkg/relay.py": "".join(f"class R{n}:\n    def next(self) -> R{n + 1}: pass\n" for n in range(40)),
+    "pkg/runner.py": "class Runner:\n    def go(self): R0().next().next().next()",
     "pkg/broken.py": "class Session(:",
 }
 

@@ -89,7 +89,7 @@ def unparsable_files(entries: DataFrame, blobs: DataFrame) -> DataFrame:
     return files.select(*FILE, "language", "problem", "problem_line")
 
 
-def blob_facts(sources: DataFrame, languages: Sequence[str]) -> DataFrame:
+def blob_facts(sources: DataFrame, languages: Sequence[str], with_call_sites: bool = False) -> DataFrame:
     """One row per method of the sources in these languages, in source order.
 
     A class without methods has one row with a null ``method_pos``; any other source has one with a null
@@ -113,7 +113,13 @@ def blob_facts(sources: DataFrame, languages: Sequence[str]) -> DataFrame:
         "posexplode_outer(class.methods) AS (method_index, method)",
     )
     rule = _RuleBook(languages)
-    return _with_call_sites(methods.select("*", "method.*"), rule).select(
+    pieces = methods.selectExpr(
+        "*",
+        "method.*",
+        f"coalesce(method.receiver, {rule['own_object']}) AS own_object",
+        f"{rule.find('method.code', 'mentions')} AS mentions",
+    )
+    columns = [
         *SOURCE,
         F.expr("if(class_pos > 1 OR method_index > 0, null, declared_names) AS declared_names"),
         "class_pos",
@@ -121,8 +127,8 @@ def blob_facts(sources: DataFrame, languages: Sequence[str]) -> DataFrame:
         F.expr("method_index + 1 AS method_pos"),
         F.col("name").alias("method_simple_name"),
         *_measures(rule),
-        "call_sites",
-    )
+    ]
+    return _with_call_sites(pieces, rule).select(*columns, "call_sites") if with_call_sites else pieces.select(*columns)
 
 
 def _measures(rule: _RuleBook) -> list[Column]:
@@ -192,11 +198,6 @@ def _with_call_sites(methods: DataFrame, rule: _RuleBook) -> DataFrame:
         {owners} AS owners)))"""
     return (
         methods.selectExpr(
-            "*",
-            f"coalesce(receiver, {rule['own_object']}) AS own_object",
-            f"{rule.find('code', 'mentions')} AS mentions",
-        )
-        .selectExpr(
             "*",
             f"{calls} AS calls",
             f"{locals_best_first} AS locals",

@@ -18,6 +18,10 @@ SELF = "<self>"
 _LETTER = r'[^\t\n\x0b\f\xa0 !"#%&\x27()*+,\-./:;<=>?@\[\\\]^`{|}~]'
 _START, _END = f"(?<!{_LETTER})", f"(?!{_LETTER})"
 _NAME = rf"(?!\d){_LETTER}++"
+# Passes quickly over places where no name or bracket starts. Like the other leading lookaheads, it only saves time.
+_TOKEN = rf'(?![ \n"=+*0123456789])(?!(?<={_LETTER}){_LETTER})'
+# Java recurses for each repetition of a group that can backtrack, so such repetitions are possessive or bounded.
+_QUALIFIERS = rf"(?:{_NAME}\.)*+"
 _DOTTED = rf"{_NAME}(?:\s*+\.\s*+{_NAME})*+"
 
 
@@ -85,7 +89,7 @@ class Rules:
     def mentions(self) -> str:
         """Calls and ordered locals in source order. Exactly the calls end in an opening parenthesis."""
         ordered = "" if self.ordered_locals == NOTHING else f"{self.ordered_locals}|"
-        return rf"(?=\S)(?:{ordered}\.\.++|{self.lookalikes}|{self.callee}|{self.other_calls}|\.\s*+#?{_NAME})"
+        return rf"{_TOKEN}(?:{ordered}\.\.++|{self.lookalikes}|{self.callee}|{self.other_calls}|\.\s*+#?{_NAME})"
 
 
 _CLASS_DECLARATION = f"(?=c){WORD_START}class{SPACE}++(?<name>{ASCII_NAME})"
@@ -98,7 +102,7 @@ JAVA = Rules(
     reserved=f"{_JAVA_STATEMENT_WORDS} {_JAVA_MODIFIERS} case finally break continue class interface enum extends "
     "implements throws instanceof new this super null true false "
     "var void boolean byte char short int long float double",
-    branches=rf"(?=\S)(?:{_START}(?:{_words('if for while case catch')}|default(?=\s*+(?::|->)))"
+    branches=rf"(?=[ifwcd?&|])(?:{_START}(?:{_words('if for while case catch')}|default(?=\s*+(?::|->)))"
     rf"|\?|{BOOLEAN_OPERATORS})",
     discounts=rf"[<,]\s*+(?:\?|default{_END})",
     raw_branches=NOTHING,
@@ -108,13 +112,12 @@ JAVA = Rules(
     counts_signature=True,
     not_parameters=rf"{_ANGLES}|\A[^,]*\bthis\b",
     fields=rf"{_START}{SELF}\s*+\.\s*+(?!new\s)(?<name>{_NAME})(?!\s*+\()",
-    weak_locals=rf"(?=\S)(?:{_START}(?:instanceof|case)\s++{_DOTTED}|->"
-    rf"|(?:{_START}(?!{_words(_JAVA_STATEMENT_WORDS)})(?<type>{_DOTTED})\s++|[>\],]\s*+)"
-    rf"(?<variable>(?:{_JAVA_SIMPLE_DECLARATOR},\s*+)*{_NAME})\s*+"
-    rf"(?:=\s*+new\s++(?:{_NAME}\.)*(?<constructed>{_NAME})\s*+(?:{_ANGLES})?(?!{_PARENS}\s*+\.)\(|=(?!=)|[;:]))",
-    method_imports=rf"import\s++static\s++(?:{_NAME}\s*+\.\s*+)*"
-    rf"(?<imported>{_NAME})\s*+\.\s*+(?<local>{_NAME})(?!\s*\.)",
-    type_regions=rf"(?=\S)(?:@\s*+{_DOTTED}|(?:\.|::)\s*+{_NAME}"
+    weak_locals=rf"{_TOKEN}(?:{_START}(?:instanceof|case)\s++{_DOTTED}|->"
+    rf"|(?:{_START}(?<!\.)(?!{_words(_JAVA_STATEMENT_WORDS)})(?<type>{_DOTTED})\s++|[>\],]\s*+)"
+    rf"(?<variable>(?:{_JAVA_SIMPLE_DECLARATOR},\s*+){{0,16}}{_NAME})\s*+"
+    rf"(?:=\s*+new\s++{_QUALIFIERS}(?<constructed>{_NAME})\s*+(?:{_ANGLES})?(?!{_PARENS}\s*+\.)\(|=(?!=)|[;:]))",
+    method_imports=rf"import\s++static\s++(?:{_NAME}\.(?={_NAME}\.))*+(?<imported>{_NAME})\.(?<local>{_NAME})",
+    type_regions=rf"{_TOKEN}(?:@\s*+{_DOTTED}|(?:\.|::)\s*+{_NAME}"
     rf"|{_START}(?:{_words(f'{_JAVA_STATEMENT_WORDS} {_JAVA_MODIFIERS} case this')}"
     rf"|(?<types>(?:new|instanceof|throws|extends|implements|super)\s++{_DOTTED}"
     rf"|{_DOTTED}(?=[<>]|\[\]|::|\.\.\.|\s++(?!instanceof\s){_NAME})|{_NAME}(?!\s*+\())"
@@ -138,7 +141,7 @@ _SCRIPT_BRANCHES = (
     r"|(?<!\?)\?(?!\?|\.\D|\s*+[:,;=)\]])"
 )
 _SCRIPT_CONSTRUCTION = (
-    rf"new\s++(?:{_NAME}\.)*(?<constructed>{_NAME})(?!\s*+(?:{_ANGLES})?+(?:{_PARENS})?+(?:\s*+[.?|&]|\[| as ))"
+    rf"new\s++{_QUALIFIERS}(?<constructed>{_NAME})(?!\s*+(?:{_ANGLES})?+(?:{_PARENS})?+(?:\s*+[.?|&]|\[| as ))"
 )
 _SCRIPT_DECLARATOR = rf"(?:{_SCRIPT_KEYWORD}(?:const|let|var)\s++|,\s*+(?={_NAME}\s*+=\s*+new\s))(?<variable>{_NAME})"
 _SCRIPT = {
@@ -151,7 +154,7 @@ _SCRIPT = {
 }
 JAVASCRIPT = Rules(
     **_SCRIPT,
-    branches=rf"(?=\S)(?:{_SCRIPT_BRANCHES}|{_SCRIPT_KEYWORD}(?:case{_END}(?!\s*+:)|default(?=\s*+:)))",
+    branches=rf"(?=[ifwcd?}}])(?:{_SCRIPT_BRANCHES}|{_SCRIPT_KEYWORD}(?:case{_END}(?!\s*+:)|default(?=\s*+:)))",
     discounts=r"(?:,|[^)\s]\s*+\{|\A\{)\s*+default\s*+:",
     lookalikes=_SCRIPT_LOOKALIKES,
     callee=_callee(r"\??\.", f"(?!{_words('super import')})", f"#?{_NAME}", r"(?:\?\.\s*+)?"),
@@ -161,7 +164,7 @@ JAVASCRIPT = Rules(
 )
 TYPESCRIPT = Rules(
     **_SCRIPT,
-    branches=rf"(?=\S)(?:{_SCRIPT_BRANCHES})",
+    branches=rf"(?=[ifw?}}])(?:{_SCRIPT_BRANCHES})",
     discounts=rf"{_SCRIPT_KEYWORD}do{_END}(?!\s*+[:(?])",
     lookalikes=rf"{_SCRIPT_LOOKALIKES}"
     rf"|[{{}},;]\s*+(?:{_words('async get set static public protected private')}\s*+)*+{_NAME}(?={_PARENS}\s*+:)",
@@ -176,7 +179,7 @@ _GO_TYPE = rf"(?:{_NAME}\.)?{_NAME}"
 GO = Rules(
     declaration=f"(?=t){WORD_START}type{SPACE}++(?<name>{ASCII_NAME}){SPACE}++struct{WORD_END}",
     reserved=f"{_GO_STATEMENT_WORDS} case default fallthrough func map chan struct interface import package nil",
-    branches=f"{_START}{_words('if for switch select')}",
+    branches=f"(?=[ifs]){_START}{_words('if for switch select')}",
     lookalikes=rf"{_START}(?:{_words(f'{_GO_STATEMENT_WORDS} case func chan')}|(?:interface|struct)\s*+\{{\s*+\}})"
     rf"|\](?:\*(?<=\[\]\*))?{_GO_TYPE}",
     callee=_callee(),
@@ -188,21 +191,21 @@ GO = Rules(
     weak_locals=rf"{_START}(?<variable>{_NAME})\s*+:=\s*+&?(?<type>{_CAPITALIZED})\s*+\{{",
     strong_locals=rf"{_START}var\s++(?<variable>{_NAME})\s++\*?(?<type>{_CAPITALIZED})",
     locals_in_raw_text=True,
-    type_regions=rf"{_START}{_words(_GO_STATEMENT_WORDS)}[ \t]*+|(?<types>"
+    type_regions=rf"(?!(?<=\w)\w)(?:{_START}{_words(_GO_STATEMENT_WORDS)}[ \t]*+|(?<types>"
     rf"(?:(?<=[\w)])[ \t]++(?!{_words(_GO_STATEMENT_WORDS)})|(?<=\]|\bmap\[|\bnew\(|\bmake\(|\.\(|chan<- ))"
     rf"(?:\.\.\.)?\**+{_GO_TYPE}"
     rf"|{_START}{_GO_TYPE}(?:\[[\w\s,.*]*+\])?(?=\{{)|(?<=[^&]&|:= ){_GO_TYPE}(?=\s*+\{{)"
-    rf"|{_START}case\s[\w\s,.*\[\]]*+(?=:[^=])|(?<=\)) \([\w\s,.*\[\]]*+\)(?=\s*+\{{))",
+    rf"|{_START}case\s[\w\s,.*\[\]]*+(?=:[^=])|(?<=\)) \([\w\s,.*\[\]]*+\)(?=\s*+\{{)))",
     type_name=rf"{_START}{_NAME}(?!\.)",
 )
 
 _RUST_STATEMENT_WORDS = "if else while match return break in as mut ref move dyn impl where pub"
 _RUST_GUARD = rf"if{_END}(?:[^(){{}};,=]++|=(?!>)|{_PARENS})*+=>"
-_RUST_PATTERN = rf'(?:(?!{_words("if else in")})\w++|\.\.=|[\s:|@&."-]|{_BRACKETS})++'
+_RUST_PATTERN = rf'(?:(?!{_words("if else in")})\w++|\.\.=|[\s:|@&"-]++|\.|{_BRACKETS}){{1,256}}+'
 RUST = Rules(
     declaration=f"(?=s){WORD_START}struct{SPACE}++(?<name>{ASCII_NAME})",
     reserved=f"{_RUST_STATEMENT_WORDS} for loop let const static fn struct enum trait type use mod crate super self",
-    branches=rf"(?<![\w#\x27]){_words('if for while loop match')}",
+    branches=rf"(?=[ifwlm])(?<![\w#\x27]){_words('if for while loop match')}",
     discounts=rf"{_START}(?:{_RUST_GUARD}|for\s*+<|impl{_END}[^{{;]*?\sfor\s)",
     lookalikes=rf"[{{}},]{_RUST_PATTERN}(?==>|{_RUST_GUARD})|(?<=[(,=]|[,=e] )\|[^|;{{]*+\|"
     rf"|{_START}(?:let{_END}[^=;]*+|for\s{_RUST_PATTERN}|(?:fn|struct){_END}\s*+(?:{_NAME})?"
@@ -215,7 +218,7 @@ RUST = Rules(
     strong_locals=rf"{_START}let\s++(?:mut\s++)?(?<variable>{_NAME})\s*+:\s*+&?(?<type>{_CAPITALIZED})",
     locals_in_raw_text=True,
     calls_on_classes=False,
-    type_regions=rf"(?=\S)(?:(?:{_START}(?:let|const|static)\s|[|(]|,(?=[^{{}};(]*\|))\s*+(?:mut\s++)?"
+    type_regions=rf"{_TOKEN}(?:(?:{_START}(?:let|const|static)\s|[|(]|,(?=[^{{}};(|]{{0,200}}+\|))\s*+(?:mut\s++)?"
     rf"(?:{_NAME}|{_PARENS})\s*+:(?!:)|{_START}as\s|->|::(?=<)|{_START}(?={_CAPITALIZED}\s*+\{{))"
     rf"(?:[&*\s]|\x27\w++|{_words('mut const dyn impl')})*+"
     rf"(?<types>{_BRACKETS}|{_ANGLES}|{_NAME}(?:::{_NAME})*+(?:{_ANGLES})?)",
@@ -231,7 +234,7 @@ CSHARP = Rules(
     declaration=_CLASS_DECLARATION,
     reserved=f"{_CSHARP_STATEMENT_WORDS} try finally break continue goto class struct const new this base null true "
     "false var void object string bool byte char short int long float double decimal",
-    branches=rf"(?<![\w@]){_words('if for foreach while switch catch')}",
+    branches=rf"(?=[ifwsc])(?<![\w@]){_words('if for foreach while switch catch')}",
     # Constructions, patterns, keywords, local functions and casts.
     lookalikes=rf"{_START}(?:(?:new|is|case){_END}\s*+(?:{_CSHARP_NAME}(?:\.{_CSHARP_NAME})*+)?"
     rf"|{_words(_CSHARP_STATEMENT_WORDS)}|(?:await|async|var|when|and|or|not|where|select|orderby|by|on|equals)\s"

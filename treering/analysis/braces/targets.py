@@ -91,10 +91,11 @@ def source_classes(entries: DataFrame, blobs: DataFrame, languages: Sequence[str
 
     Names are known across all brace languages, whichever of them are asked for.
     """
+    sources = brace_sources(entries, blobs, BRACE_LANGUAGES)
     files, facts = concurrently(
         entries.sparkSession,
         lambda: materialize(tracked_files(entries, BRACE_LANGUAGES)),
-        lambda: materialize(blob_facts(brace_sources(entries, blobs, BRACE_LANGUAGES), languages)),
+        lambda: materialize(blob_facts(sources, languages, with_call_sites=True)),
     )
     in_context = materialize(with_variant(_with_known_classes(files, facts, languages), "blob_id", "known"))
     return ClassTable.build(in_context, lambda variants: _resolve(variants, facts))

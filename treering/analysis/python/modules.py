@@ -43,6 +43,7 @@ _MODULE = record(
     ("index", _INDEX),
     ("classes", _CLASSES),
     ("expressions called chained", STRINGS),
+    ("longest_chain", INT),
 )
 
 

@@ -63,9 +63,12 @@ class Usage:
     expressions: set[str | None] = field(default_factory=set)
     called: set[str | None] = field(default_factory=set)
     chained: set[str | None] = field(default_factory=set)
+    # The greatest number of calls that each work on the result of the one before.
+    longest_chain: int = 0
 
-    def lists(self) -> dict[str, list[str]]:
-        return {name: sorted(getattr(self, name) - {None}) for name in ("expressions", "called", "chained")}
+    def as_record(self) -> dict:
+        names = {kind: sorted(getattr(self, kind) - {None}) for kind in ("expressions", "called", "chained")}
+        return {**names, "longest_chain": self.longest_chain}
 
 
 class StepRecorder:
@@ -76,7 +79,9 @@ class StepRecorder:
     ) -> None:
         self._usage = usage
         self._initial = constructor._bindings if constructor else {}
+        self._initial_chains = constructor._chains if constructor else []
         self._steps: list[Step] = []
+        self._chains: list[int] = []
         self._numbers: dict[Step, int] = {}
         self._calls: set[int | None] = set()
         self._bindings = {name: self._record(Step("named", expression=expression)) for name, expression in annotations}
@@ -100,12 +105,20 @@ class StepRecorder:
         if step not in self._numbers:
             self._numbers[step] = len(self._steps)
             self._steps.append(step)
-            self._usage.expressions.add(step.expression)
-            self._usage.called.add(step.name)
-            if step.source is not None and step.operation != "initial":
-                self._usage.chained.add(self._steps[step.source].name)
+            self._note_usage(step)
         return self._numbers[step]
 
+    def _note_usage(self, step: Step) -> None:
+        if step.operation == "initial":
+            self._chains.append(self._initial_chains[step.source])
+            return
+        usage, inputs = self._usage, {step.source, step.other} - {None}
+        self._chains.append(max((self._chains[number] for number in inputs), default=0) + (step.name is not None))
+        usage.expressions.add(step.expression)
+        usage.called.add(step.name)
+        usage.chained.update(self._steps[number].name for number in inputs)
+        usage.longest_chain = max(usage.longest_chain, self._chains[-1])
+
     def _read(self, variable: str | None) -> int | None:
         if variable not in self._bindings and variable in self._initial and variable.startswith("self."):
             return self._record(Step("initial", source=self._initial[variable]))

@@ -142,4 +142,4 @@ def read_module(text: str | None, with_bodies: bool) -> dict:
     for key in index.values():
         usage.expressions.update(key["bases"], (expression for _, expression in key["returns"]))
     symbols = {"imports": imports, "functions": functions, "index": [*index.values()], "classes": classes}
-    return {"status": "ok", **symbols, **usage.lists()}
+    return {"status": "ok", **symbols, **usage.as_record()}

@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
-from functools import cache
 from pathlib import Path
 from threading import Lock
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+from treering.workspace import scratch_path, write_file
+
 _PACKAGE = Path(__file__).parent
 _LOCK = Lock()
+_supplied: set[SparkContext] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package's modules to the executors, once per application."""
+    """Send the package's modules to the executors by way of shared storage, once per application."""
     with _LOCK:
-        _add_archive(spark.sparkContext)
+        if spark.sparkContext not in _supplied:
+            archive = f"{scratch_path(spark, 'modules')}.zip"
+            write_file(spark, archive, _zipped_modules())
+            spark.sparkContext.addPyFile(archive)
+            _supplied.add(spark.sparkContext)
 
 
-@cache
-def _add_archive(context: SparkContext) -> tempfile.TemporaryDirectory:
-    """Spark serves the archive to executors as they join, so its folder is kept for as long as the process runs."""
-    folder = tempfile.TemporaryDirectory(prefix="treering-modules-")
-    archive = Path(folder.name, "treering-modules.zip")
-    with zipfile.ZipFile(archive, "w") as modules:
+def _zipped_modules() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _PACKAGE.rglob("*.py"):
-            modules.write(module, module.relative_to(_PACKAGE.parent))
-    context.addPyFile(str(archive))
-    return folder
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    return content.getvalue()

@@ -25,11 +25,11 @@ def count_paths(spark: SparkSession, pattern: str) -> int:
     return len(filesystem.globStatus(location) or ())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short text as a single file."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
     filesystem, location = _locate(spark.sparkContext, path)
     with closing(filesystem.create(location)) as file:
-        file.write(text.encode())
+        file.write(content)
 
 
 def shared_folder(spark: SparkSession) -> str:
