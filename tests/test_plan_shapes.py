@@ -13,7 +13,7 @@ from treering.analysis.files import file_metrics
 from treering.named_queries import named_queries
 from treering.operators.joins import join_summary
 from treering.reports.runs import in_latest_execution
-from treering.sinks.tables import partitioned_writer, write_processed
+from treering.sinks.tables import balanced, write_dataset, write_processed
 from treering.sources.published import load_processed
 from treering.sources.tables import read_table
 
@@ -61,8 +61,8 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(cluster, p
 
 def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
     rows = spark.range(9000).withColumn("key", F.expr("if(id < 8990, 'large', 'small')"))
-    partitioned_writer(rows, ["key"]).parquet(str(tmp_path))
-    large, small = (len(list(tmp_path.glob(f"key={key}/part-*"))) for key in ("large", "small"))
+    write_dataset(balanced(rows, ["key"]), f"{tmp_path}/table", "parquet", ["key"])
+    large, small = (len(list(tmp_path.glob(f"table/key={key}/part-*"))) for key in ("large", "small"))
     assert large > 4 and small == 1
 
 

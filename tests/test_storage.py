@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+import shutil
 
 import pytest
 
@@ -10,10 +10,11 @@ from tests.odd_lake import stored
 from tests.support import assert_rows, rows, table, trees
 from treering.schemas import RESULT_TABLES
 from treering.sinks import catalog, raw
+from treering.sinks.branch_table import BranchTable
 from treering.sinks.class_history import ClassHistory
-from treering.sinks.tables import replace_branches, write_processed
+from treering.sinks.tables import write_processed
 from treering.sources import working_trees
-from treering.sources.published import load_processed, read_if_present, read_raw_documents, stored_format
+from treering.sources.published import load_processed, read_raw_documents, stored_format
 from treering.sources.tables import read_stored
 from treering.workspace import Workspace, materialize
 
@@ -49,23 +50,33 @@ def test_formats_are_loaded_in_order_of_precedence_and_replaced_by_empty_tables(
 
 def test_a_commit_too_large_for_one_document_continues_on_further_pages(spark, small_lake, tmp_path):
     tables = read_stored(spark, small_lake)
-    raw.write_documents(raw.assemble_documents(tables, page_rows=20), str(tmp_path))
-    pages, whole = read_raw_documents(spark, str(tmp_path)), raw.assemble_documents(tables)
+    raw.write_documents(raw.assemble_documents(tables, page_rows=20), f"{tmp_path}/raw")
+    pages, whole = read_raw_documents(spark, f"{tmp_path}/raw"), raw.assemble_documents(tables)
     assert pages.count() > whole.count() == tables["commits"].count()
     assert_rows(raw.document_totals(pages), raw.document_totals(whole))
 
 
-def test_a_branch_is_replaced_without_touching_the_files_of_others(spark, tmp_path):
-    def publish(*records: dict) -> None:
-        replace_branches(table(spark, "stored_file_metrics", records), str(tmp_path))
+def test_a_dataset_from_elsewhere_is_never_replaced(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/precious.csv").write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_processed(table(spark, "stored_commits", []), str(tmp_path), "csv")
+    assert (tmp_path / "csv/precious.csv").read_text() == "kept"
 
-    publish(stored("file_metrics", "old", "c1"), stored("file_metrics", "old", "c1", branch="other"))
-    untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/branch=other/*")}
+
+@pytest.mark.parametrize(("folder", "stored_rows"), [("own", 2), ("inherited", 4)])
+def test_a_branch_is_replaced_without_touching_the_files_of_others(spark, tmp_path, folder, stored_rows):
+    old = [stored("file_metrics", "old", "c1"), stored("file_metrics", "old", "c1", branch="other")]
+    BranchTable(spark, f"{tmp_path}/own", "file_metrics").publish(table(spark, "stored_file_metrics", old))
+    shutil.copytree(tmp_path / "own", tmp_path / "inherited")
+    untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/*/branch=other/*")}
+
+    shared = BranchTable(spark, f"{tmp_path}/{folder}", "file_metrics")
     for _ in range(2):
-        publish(stored("file_metrics", "new", "c2"))
-    remaining = read_if_present(spark, str(tmp_path), RESULT_TABLES["file_metrics"])
-    assert rows(remaining.select("branch", "execution_id")) == [("feature/1.10", "new"), ("other", "old")]
-    assert untouched == {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/branch=other/*")}
+        shared.publish(table(spark, "stored_file_metrics", [stored("file_metrics", "new", "c2")]))
+    assert rows(shared.read().select("branch", "execution_id")) == [("feature/1.10", "new"), ("other", "old")]
+    assert spark.read.parquet(f"{tmp_path}/{folder}").count() == stored_rows
+    assert untouched == {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/*/branch=other/*")}
 
 
 @pytest.mark.parametrize("arrivals", [[None, "a", "b"], ["b", None, "a", None]])
@@ -89,9 +100,9 @@ def test_datasets_are_redefined_by_a_later_refresh(spark, odd_lake, empty_lake,
 def test_working_trees_round_trip_in_many_listings_and_stay_inside_their_root(spark, tmp_path):
     kept = {"a/b/c/.d": b"", "a/_e f=ü%41.gz": b"\xff", "mirror.git/x": b"x", "[g]*": b"g"}
     refused = {"../../../escaped": b"x", "/absolute": b"x", "a/.git/HEAD": b"x", "n" * 300: b"x"}
-    root = str(tmp_path / "checkouts")
+    root = Workspace(spark, "checkouts", str(tmp_path))
     working_trees.check_out(*trees(spark, {"..": kept | refused, "a/b": kept}), root)
-    entries, blobs = working_trees.as_trees(working_trees.scan(spark, root, listing_budget=1))
+    entries, blobs = working_trees.as_trees(working_trees.scan(spark, root.path, listing_budget=1))
     found = entries.join(blobs, ["repo", "blob_id"]).select("commit_hash", "file_path", "content")
     assert_rows(found, [(commit, *file) for commit in ("..", "a/b") for file in kept.items()])
-    assert list(tmp_path.iterdir()) == [Path(root)]
+    assert list(tmp_path.iterdir()) == [tmp_path / root.name]

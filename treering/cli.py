@@ -52,17 +52,17 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the summaries and SQL files of an earlier run from its tables."""
-    reports = rebuild_reports(load_run_output(spark, options.output), options.output)
-    write_sql_files(spark, Output(options.output), options.database)
+    """Rebuild the summaries and SQL files of an earlier run from its tables, without analysing again."""
+    reports = rebuild_reports(load_run_output(spark, options.run), options.output)
+    write_sql_files(spark, Output(options.output), options.database, tables_root=options.run)
     print(f"Wrote {reports.count()} summaries into {options.output}")
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Compute file metrics for all history, going on from wherever an earlier call stopped."""
     source = SourceExport.read(spark, options.lake)
-    for number in Backfill(spark, options.output).steps(source.entries, source.blobs, options.batches):
-        print(f"Finished batch {number}", flush=True)
+    for batch in Backfill(spark, options.output).steps(source.entries, source.blobs, options.batches):
+        print(f"Finished batch {batch}", flush=True)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -93,7 +93,7 @@ def build_parser() -> ArgumentParser:
     analysing = [command(run, "lake", "output"), command(refresh, "lake", "output")]
     for subparser in analysing:
         subparser.add_argument("--config", help="JSON request files; by default the lake's run_requests table")
-    for subparser in [*analysing, command(report, "output")]:
+    for subparser in [*analysing, command(report, "run", "output")]:
         subparser.add_argument("--database", default=DEFAULT_DATABASE)
     command(backfill, "lake", "output").add_argument("--batches", type=int, default=BATCHES)
     querying = command(query, "lake")

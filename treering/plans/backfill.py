@@ -1,8 +1,7 @@
 """Backfilling file metrics for all history, in batches that survive a stop.
 
-Batch n writes ``files/batch=n`` and then lists its snapshots in ``finished/batch=n``. Only the success marker of that
-list makes the batch count. After a stop the next batch takes the same number, and so replaces whatever was half
-written.
+Each batch writes its file rows and the list of its snapshots, and counts only once both are whole. A restart skips
+the listed snapshots and measures those of a half-written batch again.
 """
 
 from __future__ import annotations
@@ -15,14 +14,14 @@ from pyspark.sql import functions as F
 from treering.analysis.files import file_metrics, restrict_trees
 from treering.operators.ordering import with_position
 from treering.schemas import FILE_MEASURES, INT, SNAPSHOT, STRING, record
-from treering.sources.published import no_rows
-from treering.workspace import count_paths, materialize
+from treering.sinks.batch_log import BatchLog
+from treering.workspace import materialize
 
 BATCHES = 16
 
 _TABLES = {
-    "files": [("repo commit_hash file_path language", STRING), (" ".join(FILE_MEASURES), INT)],
-    "finished": [("repo commit_hash", STRING)],
+    "file_metrics": record(("repo commit_hash file_path language", STRING), (" ".join(FILE_MEASURES), INT)),
+    "snapshots": record(("repo commit_hash", STRING)),
 }
 
 
@@ -30,40 +29,28 @@ class Backfill:
     """The file metrics table in a folder, and the record of which snapshots it holds."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
+        self._log = BatchLog(spark, folder, _TABLES)
 
     def file_metrics(self) -> DataFrame:
         """The rows of all finished snapshots."""
-        return self._read("files", self._finished_batches())
+        return self._log.read("file_metrics").drop("batch")
 
     def run(self, entries: DataFrame, blobs: DataFrame, batches: int = BATCHES) -> int:
         """Measure every snapshot that is not finished yet, and return the number of batches that took."""
         return sum(1 for _ in self.steps(entries, blobs, batches))
 
-    def steps(self, entries: DataFrame, blobs: DataFrame, batches: int = BATCHES) -> Iterator[int]:
-        """Split the unfinished snapshots into at most that many batches, yielding each number once it is safe."""
-        first = self._finished_batches()
-        unfinished = entries.select(*SNAPSHOT).distinct().join(self._read("finished", first), SNAPSHOT, "left_anti")
+    def steps(self, entries: DataFrame, blobs: DataFrame, batches: int = BATCHES) -> Iterator[str]:
+        """Split the unfinished snapshots into at most that many batches, yielding each name once it is safe."""
+        unfinished = entries.select(*SNAPSHOT).distinct().join(self._log.read("snapshots"), SNAPSHOT, "left_anti")
         numbered = with_position(unfinished, [], SNAPSHOT)
         pending = materialize(numbered.withColumn("share", F.expr(f"(position - 1) * {batches} DIV group_size")))
-        spans = sorted(pending.groupBy("share").agg(F.min("repo"), F.max("repo")).collect())
-        for number, (share, first_repo, last_repo) in enumerate(spans, first):
+        spans = pending.groupBy("share").agg(F.min("repo"), F.max("repo")).collect()
+        for share, first_repo, last_repo in sorted(spans):
             # A batch covers a range of repositories, which reaches the scans of both tables as a filter.
             in_span = F.col("repo").between(first_repo, last_repo)
-            snapshots = pending.where(F.col("share") == share).select(*SNAPSHOT)
+            snapshots = pending.where(F.col("share") == share)
             trees = restrict_trees(entries.where(in_span), blobs.where(in_span), snapshots)
-            self._write("files", number, file_metrics(*trees))
-            self._write("finished", number, snapshots)
-            yield number
-
-    def _finished_batches(self) -> int:
-        return count_paths(self._spark, f"{self._folder}/finished/batch=*/_SUCCESS")
-
-    def _write(self, table: str, number: int, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self._folder}/{table}/batch={number}", mode="overwrite")
-
-    def _read(self, table: str, batches: int) -> DataFrame:
-        """The rows that the first batches wrote to a table."""
-        schema = record(*_TABLES[table])
-        folders = [f"{self._folder}/{table}/batch={number}" for number in range(batches)]
-        return self._spark.read.schema(schema).parquet(*folders) if folders else no_rows(self._spark, schema)
+            with self._log.batch() as batch:
+                self._log.write("file_metrics", batch, file_metrics(*trees))
+                self._log.write("snapshots", batch, snapshots)
+            yield batch

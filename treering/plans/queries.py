@@ -20,10 +20,11 @@ from treering.reports.runs import in_newest_runs, in_older_runs
 from treering.reports.summary import numbered_lines
 from treering.schemas import FILE, RESULT_TABLES, RUN, SNAPSHOT, SUMMARY_MEASURES
 from treering.sinks import catalog, raw
+from treering.sinks.branch_table import BranchTable
 from treering.sinks.class_history import ClassHistory
-from treering.sinks.tables import replace_branches, write_processed
+from treering.sinks.tables import write_processed
 from treering.sources import working_trees
-from treering.sources.published import load_processed, read_if_present, read_raw_documents
+from treering.sources.published import load_processed, read_raw_documents
 from treering.sources.tables import SourceExport, read_stored, read_table, read_trees
 from treering.workspace import Workspace, scratch_path
 
@@ -109,10 +110,10 @@ def refresh_dashboard_datasets(spark: SparkSession, folder: str, output_root: st
 
 def scan_working_trees(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Check out the head of every branch into a new folder and scan it. Returns each file's size and checksum."""
-    checkouts = Workspace(spark, "checkouts", output_root).path
+    checkouts = Workspace(spark, "checkouts", output_root)
     heads = branch_heads(read_table(spark, folder, "git_commits"))
     working_trees.check_out(*restrict_trees(*read_trees(spark, folder), heads), checkouts)
-    files = working_trees.scan(spark, checkouts)
+    files = working_trees.scan(spark, checkouts.path)
     return files.selectExpr(*FILE, "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256")
 
 
@@ -149,12 +150,12 @@ def merge_execution_history(spark: SparkSession, folder: str, output_root: str |
 
 def replace_branch_outputs(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Publish older runs and then, batch by batch, each branch's newest over them. Returns totals of what remains."""
-    path = f"{_root(spark, output_root)}/current_file_metrics"
+    table = BranchTable(spark, f"{_root(spark, output_root)}/current_file_metrics", "file_metrics")
     files = read_table(spark, folder, "stored_file_metrics")
     for batch in [in_older_runs(files), *_batches_of_runs(in_newest_runs(files))]:
-        replace_branches(batch, path)
+        table.publish(batch)
     return (
-        read_if_present(spark, path, RESULT_TABLES["file_metrics"])
+        table.read()
         .groupBy(*RUN, "language")
         .agg(
             F.count_distinct("commit_hash").alias("commits"),

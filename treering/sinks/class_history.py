@@ -1,66 +1,51 @@
 """A lasting class history, in which the newest analysis of each commit replaces the older ones.
 
-The table is split into buckets by branch, and a merge rewrites only the buckets to which it brings something new.
-A replaced run leaves one row without a class behind, so that it is still counted and never merged again.
+A merge never rewrites what is stored. It notes which runs analysed which commits, and adds the class rows of those
+analyses that are now the newest of their commit. Readers keep the rows of the newest.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from treering.operators.joins import join_null_safe, union_all
+from treering.operators.joins import join_null_safe
 from treering.reports.runs import run_starts
-from treering.schemas import BRANCH, INT, LONG, RESULT_TABLES, RUN, RUN_COMMIT, STRING, record
-from treering.sinks.tables import partitioned_writer
-from treering.sources.published import read_if_present
-from treering.workspace import materialize
+from treering.schemas import BRANCH, RESULT_TABLES, RUN, RUN_COMMIT, STRING, record
+from treering.sinks.batch_log import BatchLog
+from treering.workspace import materialize_counted
 
-BUCKETS = 4096
-
-_COMMIT = [*BRANCH, "commit_hash"]
-_ANALYSIS = [*RUN_COMMIT, "run_started_at", "bucket"]
-_STORED = T.StructType(
-    [*RESULT_TABLES["class_metrics"], *record(("run_started_at", STRING), ("runs_seen", LONG), ("bucket", INT))]
-)
+_TABLES = {
+    "analyses": record((" ".join([*RUN_COMMIT, "run_started_at"]), STRING)),
+    "class_metrics": RESULT_TABLES["class_metrics"],
+}
 
 
 class ClassHistory:
-    """The history table at a path. Its number of buckets must stay the same for the table's life."""
+    """The history table in a folder."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
-        self._spark, self._path, self._buckets = spark, path, buckets
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._log = BatchLog(spark, folder, _TABLES)
 
     def read(self) -> DataFrame:
         """The class rows of the newest run of each commit, and the number of ``runs_seen`` for that commit."""
-        return self._stored().where("class_name IS NOT NULL").drop("run_started_at", "bucket")
+        rows = self._log.read("class_metrics").drop("batch")
+        return join_null_safe(rows, _newest(self._log.read("analyses")), RUN_COMMIT)
 
     def merge(self, class_metrics: DataFrame) -> None:
-        """Merge a batch of whole runs. Batches may come in any order and any number of times."""
-        bucket = F.pmod(F.xxhash64(*BRANCH), F.lit(self._buckets)).cast("int")
-        batch = join_null_safe(class_metrics, run_starts(class_metrics), RUN).withColumn("bucket", bucket)
-        known = self._stored().where(F.col("bucket").isin(self._buckets_of(class_metrics.withColumn("bucket", bucket))))
-        unseen = join_null_safe(batch, known.select(*RUN_COMMIT).distinct(), RUN_COMMIT, "left_anti")
-        if touched := self._buckets_of(unseen):
-            rows = known.where(F.col("bucket").isin(touched)).drop("runs_seen").unionByName(unseen)
-            # The merged rows are written down first because they are about to replace their own input.
-            writer = partitioned_writer(materialize(_keep_newest(rows)), ["bucket"])
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self._path)
-
-    def _stored(self) -> DataFrame:
-        return read_if_present(self._spark, self._path, _STORED)
-
-    @staticmethod
-    def _buckets_of(rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set("bucket")).first()[0]
-
-
-def _keep_newest(rows: DataFrame) -> DataFrame:
-    analyses = rows.select(*_ANALYSIS).distinct()
-    winners = analyses.groupBy(*_COMMIT).agg(
+        """Merge a batch of whole runs. Batches may come in any order, and one that comes again writes nothing."""
+        known = self._log.read("analyses").drop("batch")
+        offered = join_null_safe(class_metrics.select(*RUN_COMMIT).distinct(), run_starts(class_metrics), RUN)
+        unseen, count = materialize_counted(join_null_safe(offered, known.select(*RUN_COMMIT), RUN_COMMIT, "left_anti"))
+        if count:
+            winners = join_null_safe(unseen, _newest(known.unionByName(unseen)), RUN_COMMIT, "left_semi")
+            with self._log.batch() as batch:
+                self._log.write("class_metrics", batch, join_null_safe(class_metrics, winners, RUN_COMMIT, "left_semi"))
+                self._log.write("analyses", batch, unseen)
+
+
+def _newest(analyses: DataFrame) -> DataFrame:
+    return analyses.groupBy(*BRANCH, "commit_hash").agg(
         F.expr("max(struct(run_started_at, execution_id)).execution_id AS execution_id"),
         F.count("*").alias("runs_seen"),
     )
-    replaced = join_null_safe(analyses, winners, RUN_COMMIT, "left_anti")
-    return union_all([join_null_safe(rows, winners, RUN_COMMIT), replaced])

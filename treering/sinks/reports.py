@@ -1,4 +1,4 @@
-"""Writing the Markdown summaries of runs and the manifests that say where their output is."""
+"""Writing the Markdown summaries of runs."""
 
 from __future__ import annotations
 
@@ -9,27 +9,22 @@ from pyspark.sql import functions as F
 
 from treering.reports.summary import markdown
 from treering.schemas import RUN
-from treering.sinks.tables import partitioned_writer
-from treering.sources.published import FORMAT_OPTIONS
+from treering.sinks.tables import balanced, write_dataset
 
 
-def write_summaries(reports: DataFrame, path: str, extra: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_summaries(reports: DataFrame, path: str, extra: Sequence[str] = (), append: bool = False) -> None:
     """Write one Markdown file per row of reports, in folders by the extra columns and the run."""
-    documents = reports.select(*extra, *RUN, markdown(F.col("lines")).alias("value"))
-    partitioned_writer(documents, [*extra, *RUN]).mode(mode).text(path)
+    keys = [*extra, *RUN]
+    documents = reports.select(*keys, markdown(F.col("lines")).alias("value"))
+    write_dataset(balanced(documents, keys), path, "text", keys, append)
 
 
 def write_empty_summary(spark: SparkSession, path: str) -> None:
     """Write the one summary that stands in when there is no run to report on."""
     nothing = spark.range(1, numPartitions=1).select(markdown(F.lit(None).cast("array<string>")))
-    nothing.write.mode("overwrite").text(path)
+    write_dataset(nothing, path, "text")
 
 
 def summary_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, which names the run, and the ``length`` of each written summary."""
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path", "length")
-
-
-def write_manifests(manifests: DataFrame, path: str, extra: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Write one JSON record per row."""
-    manifests.write.save(path, "json", mode, list(extra), **FORMAT_OPTIONS["json"])

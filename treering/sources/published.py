@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from treering.schemas import RAW_DOCUMENT, RESULT_TABLES
-from treering.workspace import count_paths
+from treering.workspace import list_names
 
 # The formats of a processed table in order of precedence, with the options under which any text survives them.
 FORMAT_OPTIONS = {
@@ -31,14 +31,14 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet") -> DataFrame:
     """Read a folder, restoring partition keys from its sub-folders. A missing folder gives no rows."""
-    if not count_paths(spark, path):
+    if not list_names(spark, path):
         return no_rows(spark, schema)
     return spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format]).select(*schema.names)
 
 
 def stored_format(spark: SparkSession, folder: str) -> str | None:
     """The first format in which a table folder holds data."""
-    return next((name for name in FORMAT_OPTIONS if count_paths(spark, f"{folder}/{name}/[^_.]*")), None)
+    return next((name for name in FORMAT_OPTIONS if list_names(spark, f"{folder}/{name}/[^_.]*")), None)
 
 
 def load_processed(spark: SparkSession, folder: str, table_name: str, file_format: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from treering.functions.per_row import with_computed
 from treering.operators.joins import union_all
 from treering.schemas import BINARY, BLOB, BOOLEAN, FILE, STRING, records
 from treering.session import task_count
-from treering.workspace import materialize_counted
+from treering.workspace import Workspace, materialize_counted
 
 LISTING_BUDGET = 5_000
 
@@ -66,12 +66,13 @@ def _list_below(root: str, budget: int, folder: str) -> list[tuple[str, bool]]:
     return [(path, False) for path in files] + [(path, True) for path in folders]
 
 
-def check_out(entries: DataFrame, blobs: DataFrame, root: str) -> int:
+def check_out(entries: DataFrame, blobs: DataFrame, checkouts: Workspace) -> int:
     """Lay out the snapshots as files and return how many were written.
 
     Paths that would leave their checkout folder, or that the file system cannot hold, are skipped. A repeated task
     writes the same bytes again.
     """
+    root = checkouts.path
     path = F.expr("concat('repo=', url_encode(repo), '/commit=', url_encode(commit_hash), '/', file_path)")
     files = (
         entries.where(~F.col("file_path").rlike(_LEAVES_ITS_FOLDER))

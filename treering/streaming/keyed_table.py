@@ -1,12 +1,11 @@
 """A table that a stream keeps exact, however late or often its rows arrive.
 
 Spark's stateful operators either drop rows behind a watermark or hold their state for ever. Here the state is plain
-Parquet, and each micro-batch recomputes the results of just the keys that it touches. Every batch writes one folder
-to each of three tables:
+Parquet, and each micro-batch recomputes and upserts the results of just the keys that it touches. It adds to:
 
 ``journal``  the rows that arrived
-``results``  the complete new results of the touched keys, which replace any earlier ones
-``index``    the touched keys; it is written last, and tells later batches and readers which folders to open
+``results``  the complete new results of the touched keys, which take the place of any earlier ones
+``index``    the touched keys, which tell later batches and readers where to look
 """
 
 from __future__ import annotations
@@ -15,75 +14,60 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from treering.schemas import LONG
-from treering.sources.published import no_rows, read_if_present
-from treering.workspace import count_paths
+from treering.sinks.batch_log import BatchLog
+from treering.sources.published import no_rows
 
 
 class KeyedTable:
     """Maintains ``compute(all rows so far)`` in a folder.
 
     ``compute`` must derive each key's result rows from that key's input rows alone, keep the key columns, and be
-    indifferent to repeated rows. Keys are never null.
+    indifferent to repeated rows, which also makes a replayed batch harmless. Keys are never null.
     """
 
     def __init__(
         self, stream: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame], folder: str
     ) -> None:
         self._stream, self._keys, self._compute, self._folder = stream, list(keys), compute, folder
-        self._spark = stream.sparkSession
+        schemas = {
+            "journal": stream.schema,
+            "results": compute(no_rows(stream.sparkSession, stream.schema)).schema,
+            "index": stream.select(*keys).schema,
+        }
+        self._log = BatchLog(stream.sparkSession, folder, schemas)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint, with the given trigger."""
         writer = self._stream.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
-        return writer.foreachBatch(self.absorb).trigger(**trigger).start()
+        return writer.foreachBatch(lambda arrived, _: self._absorb(arrived)).trigger(**trigger).start()
 
     def catch_up(self) -> KeyedTable:
         """Take in everything that has arrived so far, then stop."""
         self.start(availableNow=True).awaitTermination()
         return self
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. A batch that was cut short is done again; a finished one is skipped."""
-        journal, results, index = (
-            f"{self._folder}/{name}/batch={batch_id}" for name in ("journal", "results", "index")
-        )
-        if count_paths(self._spark, f"{index}/_SUCCESS"):
-            return
-        batch.write.parquet(journal, mode="overwrite")
-        rows = self._journal([batch_id])
-        touched = rows.select(*self._keys).distinct()
-        if earlier := self._batches_holding(touched, batch_id):
-            rows = rows.unionByName(self._journal(earlier).join(touched, self._keys, "left_semi"))
-        self._compute(rows).write.parquet(results, mode="overwrite")
-        touched.write.parquet(index, mode="overwrite")
-
     def results(self) -> DataFrame:
-        """For each key, the rows from the last finished batch that touched it."""
-        schema = self._compute(no_rows(self._spark, self._stream.schema)).schema
-        current = self._index().groupBy(*self._keys).agg(F.max("batch").alias("batch"))
-        return self._table("results", schema).join(current, [*self._keys, "batch"], "left_semi").select(*schema.names)
+        """For each key, the rows from the last batch that touched it."""
+        results = self._log.read("results")
+        current = self._log.read("index").groupBy(*self._keys).agg(F.max("batch").alias("batch"))
+        return results.join(current, [*self._keys, "batch"], "left_semi").select(*results.drop("batch").columns)
 
     def arrivals(self) -> DataFrame:
         """All rows that have arrived, repeats included."""
-        return self._table("journal", self._stream.schema).drop("batch")
-
-    def _batches_holding(self, keys: DataFrame, before: int) -> list[int]:
-        if before == 0:
-            return []
-        hits = self._index().where(F.col("batch") < before).join(keys, self._keys, "left_semi")
-        return hits.agg(F.collect_set("batch")).first()[0]
-
-    def _journal(self, batch_ids: Sequence[int]) -> DataFrame:
-        folders = [f"{self._folder}/journal/batch={batch_id}" for batch_id in batch_ids]
-        return self._spark.read.schema(self._stream.schema).parquet(*folders)
-
-    def _index(self) -> DataFrame:
-        return self._table("index", self._stream.select(*self._keys).schema)
-
-    def _table(self, name: str, schema: T.StructType) -> DataFrame:
-        schema = T.StructType([*schema, T.StructField("batch", LONG)])
-        return read_if_present(self._spark, f"{self._folder}/{name}", schema)
+        return self._log.read("journal").drop("batch")
+
+    def _absorb(self, arrived: DataFrame) -> None:
+        with self._log.batch() as batch:
+            self._log.write("journal", batch, arrived)
+            rows = self._log.read("journal", [batch])
+            touched = rows.select(*self._keys).distinct()
+            if earlier := self._batches_holding(touched):
+                rows = rows.unionByName(self._log.read("journal", earlier).join(touched, self._keys, "left_semi"))
+            self._log.write("results", batch, self._compute(rows.drop("batch")))
+            self._log.write("index", batch, touched)
+
+    def _batches_holding(self, keys: DataFrame) -> list[str]:
+        hits = self._log.read("index").join(keys, self._keys, "left_semi")
+        return [hit.batch for hit in hits.select("batch").distinct().collect()]

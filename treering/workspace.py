@@ -1,4 +1,7 @@
-"""Scratch space on shared storage, and lineage cuts that survive the loss of an executor."""
+"""Scratch space on shared storage, and lineage cuts that survive the loss of an executor.
+
+This module also keeps the library's promise to remove or replace only what it created itself in the same process.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,8 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_created_here: set[str] = set()
+
 
 def _locate(context: SparkContext, path: str):
     """The Hadoop file system that serves ``path``, and the path as that system names it."""
@@ -19,14 +24,29 @@ def _locate(context: SparkContext, path: str):
     return filesystem, filesystem.makeQualified(location)
 
 
-def count_paths(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders match a glob pattern."""
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
     filesystem, location = _locate(spark.sparkContext, pattern)
-    return len(filesystem.globStatus(location) or ())
+    return [match.getPath().getName() for match in filesystem.globStatus(location) or ()]
+
+
+def may_replace(spark: SparkSession, path: str) -> bool:
+    """Ask before writing to a path: true if it is unused, or was unused when this process first wrote to it."""
+    filesystem, location = _locate(spark.sparkContext, path)
+    if not filesystem.exists(location):
+        _created_here.add(location.toString())
+    return location.toString() in _created_here
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Refuse to go on if writing to the path would destroy something that this process did not create."""
+    if not may_replace(spark, path):
+        raise FileExistsError(f"{path} was not written by this process and is left alone; choose a new output folder.")
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one small file."""
+    claim(spark, path)
     filesystem, location = _locate(spark.sparkContext, path)
     with closing(filesystem.create(location)) as file:
         file.write(content)
@@ -56,7 +76,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 class Workspace:
-    """A new, uniquely named folder. It is the only kind of place from which this library deletes anything."""
+    """A new, uniquely named folder. Whatever a job writes into it may be removed again."""
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None) -> None:
         """Create the folder in ``parent``, where it stays, or else in the application's scratch space."""
