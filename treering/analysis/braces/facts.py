@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treering.analysis.braces.call_sites import add_call_sites
 from treering.analysis.braces.outline import outline
-from treering.analysis.braces.rules import BRACE_LANGUAGES, RULES, SELF, Rules
+from treering.analysis.braces.rulebook import RuleBook
+from treering.analysis.braces.rules import BRACE_LANGUAGES, SELF
 from treering.analysis.files import methods_in_snapshots, sources_in, tracked_files
 from treering.functions import text
-from treering.functions.per_row import evaluated_once, with_computed
+from treering.functions.per_row import with_computed
 from treering.schemas import FILE, INT, SOURCE, STRING, record, records
 
 _METHODS = records(("name receiver parameters head body tail head_code code", STRING))
@@ -21,46 +22,6 @@ _OUTLINE = record(
 )
 
 
-class _RuleBook:
-    """Writes SQL that applies, to each row, the rule of that row's ``language``."""
-
-    def __init__(self, languages: Sequence[str]) -> None:
-        self._languages = languages
-
-    def _choose(self, literal: Callable[[Rules], str]) -> str:
-        literals = {language: literal(RULES[language]) for language in self._languages}
-        if len(set(literals.values())) == 1:
-            return literals[self._languages[0]]
-        return f"CASE language {' '.join(f'WHEN {name!r} THEN {value}' for name, value in literals.items())} END"
-
-    def __getitem__(self, rule: str) -> str:
-        """The rule's pattern, word list or switch."""
-
-        def literal(rules: Rules) -> str:
-            value = getattr(rules, rule)
-            return str(value) if isinstance(value, bool) else f"r'{value}'"
-
-        return self._choose(literal)
-
-    def _group(self, rule: str, name: str) -> str:
-        """The number of a named group, which is how Spark wants it; null where the pattern has no such group."""
-
-        def literal(rules: Rules) -> str:
-            names = re.findall(r"\(\?<(\w+)>", getattr(rules, rule))
-            return str(names.index(name) + 1) if name in names else "int(null)"
-
-        return self._choose(literal)
-
-    def find(self, subject: str, rule: str, group: str | None = None) -> str:
-        """All matches of the rule, or one group of each."""
-        return f"regexp_extract_all({subject}, {self[rule]}, {self._group(rule, group) if group else 0})"
-
-    def parts(self, match: str, rule: str, *groups: str) -> str:
-        """Struct fields for the groups of one match; empty or null where a group took no part."""
-        anchored = self._choose(lambda rules: f"r'\\A(?:{getattr(rules, rule)})'")
-        return ", ".join(f"regexp_extract({match}, {anchored}, {self._group(rule, name)}) AS {name}" for name in groups)
-
-
 def brace_sources(entries: DataFrame, blobs: DataFrame, languages: Sequence[str]) -> DataFrame:
     """The ``text`` of each blob in these languages, with LF line ends."""
     decoded = text.unify_newlines(text.decode_lenient(F.col("content")))
@@ -71,7 +32,7 @@ def brace_sources(entries: DataFrame, blobs: DataFrame, languages: Sequence[str]
 
 def declared_names() -> Column:
     """The class and struct names that a row's raw ``text`` appears to declare, even in comments and strings."""
-    return F.expr(f"array_distinct({_RuleBook(BRACE_LANGUAGES).find('text', 'declaration', 'name')})")
+    return F.expr(f"array_distinct({RuleBook(BRACE_LANGUAGES).find('text', 'declaration', 'name')})")
 
 
 def _outlined(sources: DataFrame) -> DataFrame:
@@ -112,7 +73,7 @@ def blob_facts(sources: DataFrame, languages: Sequence[str], with_call_sites: bo
         "class.name AS class_simple_name",
         "posexplode_outer(class.methods) AS (method_index, method)",
     )
-    rule = _RuleBook(languages)
+    rule = RuleBook(languages)
     pieces = methods.selectExpr(
         "*",
         "method.*",
@@ -128,10 +89,10 @@ def blob_facts(sources: DataFrame, languages: Sequence[str], with_call_sites: bo
         F.col("name").alias("method_simple_name"),
         *_measures(rule),
     ]
-    return _with_call_sites(pieces, rule).select(*columns, "call_sites") if with_call_sites else pieces.select(*columns)
+    return add_call_sites(pieces, rule).select(*columns, "call_sites") if with_call_sites else pieces.select(*columns)
 
 
-def _measures(rule: _RuleBook) -> list[Column]:
+def _measures(rule: RuleBook) -> list[Column]:
     counted_text = F.expr(f"if({rule['counts_signature']}, head || body, body)")
     typed_code = f"if({rule['counts_signature']}, head_code || code, code)"
     type_names = rule.find(f"array_join({rule.find(typed_code, 'type_regions', 'types')}, ' ')", "type_name")
@@ -150,65 +111,6 @@ def _measures(rule: _RuleBook) -> list[Column]:
     ]
 
 
-def _with_call_sites(methods: DataFrame, rule: _RuleBook) -> DataFrame:
-    """Add the distinct ``call_sites`` of each method.
-
-    Which names are known classes differs from snapshot to snapshot, so a site lists its possible ``owners``, best
-    first. If none is known, the call goes to the method's own class where ``own`` is set, and is a bare name if not.
-    """
-
-    def declarations(matches: str, kind: str, position: str = "-1") -> str:
-        parts = rule.parts("found", kind, "variable", "type", "constructed")
-        return f"transform({matches}, (found, index) -> struct({position} AS position, {parts}))"
-
-    def imported(kind: str) -> str:
-        parts = rule.parts("found", kind, "local", "imported")
-        return f"reverse(transform({rule.find('imports', kind)}, found -> struct({parts}))) AS {kind}"
-
-    local_text = f"if({rule['locals_in_raw_text']}, body, code)"
-    locals_best_first = f"""reverse(filter(
-        concat(
-            {declarations("mentions", "ordered_locals", "index")},
-            {declarations(rule.find(local_text, "weak_locals"), "weak_locals")},
-            {declarations(rule.find(local_text, "strong_locals"), "strong_locals")}),
-        declared -> declared.type != '' OR declared.constructed != ''))"""
-    calls = f"""filter(
-        transform(mentions, (found, position) -> if(endswith(found, '('),
-            struct(position, {rule.parts("found", "callee", "receiver", "dot", "name")}), null)),
-        site -> site.name != '')"""
-    # A construction settles a variable's class even if that class is unknown, so it hides earlier declarations.
-    local_types = r"""aggregate(
-        filter(locals, declared -> declared.position < site.position
-            AND find_in_set(site.receiver, regexp_replace(declared.variable, r'\s|=[^,]*', '')) > 0),
-        struct(cast(array() AS array<string>) AS names, false AS settled),
-        (seen, declared) -> if(seen.settled, seen, struct(
-            array_append(seen.names, if(declared.constructed != '', declared.constructed, declared.type)) AS names,
-            (declared.constructed != '') IS TRUE AS settled)),
-        seen -> seen.names)"""
-    owners = f"""CASE
-        WHEN site.dot = '' THEN filter(method_imports, entry -> entry.local = site.name).imported
-        WHEN site.receiver IN ('', own_object) THEN array()
-        ELSE array_distinct(concat(
-            {local_types},
-            filter(class_imports, entry -> entry.local = site.receiver).imported,
-            if({rule["calls_on_classes"]}, array(site.receiver), array()))) END"""
-    call_sites = f"""array_distinct(transform(calls, site -> struct(
-        site.name AS name,
-        site.receiver = own_object OR site.dot = '' AND site.name != 'super' AS own,
-        {owners} AS owners)))"""
-    return (
-        methods.selectExpr(
-            "*",
-            f"{calls} AS calls",
-            f"{locals_best_first} AS locals",
-            imported("class_imports"),
-            imported("method_imports"),
-        )
-        .transform(evaluated_once, "locals", "class_imports", "method_imports")
-        .withColumn("call_sites", F.expr(call_sites))
-    )
-
-
 def method_facts(entries: DataFrame, blobs: DataFrame, languages: Sequence[str]) -> DataFrame:
     """Complexity, size, parameters, call count and used fields of every method of every snapshot."""
     methods = blob_facts(brace_sources(entries, blobs, languages), languages).where("method_pos IS NOT NULL")
