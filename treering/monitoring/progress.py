@@ -9,6 +9,7 @@ from treering.functions.times import add_seconds, period_start, seconds_between
 from treering.operators.joins import join_summary
 from treering.operators.ordering import with_running
 from treering.sources.progress_log import ROW_COUNTS
+from treering.workspace import materialize
 
 ANALYSIS = ["execution_id", "commit_hash"]
 TIME_LIMIT_SECONDS = 3600
@@ -45,7 +46,7 @@ def stalled_analyses(events: DataFrame, log: DataFrame, limit_seconds: int = TIM
 
     The culprit of a run is the one that it started last. The log's newest line serves as the clock for ``timed_out``.
     """
-    stalled = (
+    stalled = materialize(
         events.groupBy(*ANALYSIS)
         .agg(
             F.expr(f"max(logged_at) FILTER (WHERE {STARTED}) AS started_at"),

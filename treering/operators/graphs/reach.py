@@ -6,20 +6,20 @@ A breadth-first search starts from all nodes at once. Sets of origins travel as
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import batched, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treering.operators.graphs.dispatch import SmallGraph, edges_of, nodes_of, solve_by_size
+from treering.operators.graphs.dispatch import TASK_ROWS, SmallGraph, edges_of, nodes_of, solve_by_size
 from treering.operators.joins import union_all
 from treering.operators.ordering import with_position
 from treering.schemas import INT, LONG, record
 from treering.workspace import materialize_counted
 
-# The bit sets of one graph grow with the square of its nodes; this keeps them below about 200 MB.
-TASK_ROWS = 50_000
+# A task follows this many origins at a time, which holds each node's bit sets to half a kilobyte.
+PAGE_ORIGINS = 4096
 
 
 def reached_by(adjacency: DataFrame, graph: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
@@ -31,19 +31,26 @@ def reached_by(adjacency: DataFrame, graph: Sequence[str], task_rows: int = TASK
 def _search_in_task(graph: SmallGraph) -> dict[str, list[int]]:
     successors = graph.successors()
     origins, max_distance = [0] * len(successors), [0] * len(successors)
-    frontier = {node: 1 << node for node, targets in enumerate(successors) if targets}
-    distance = 0
+    for page in batched((node for node, targets in enumerate(successors) if targets), PAGE_ORIGINS):
+        for distance, frontier in enumerate(_frontiers(successors, page), 1):
+            for node, fresh in frontier.items():
+                origins[node] += fresh.bit_count()
+                max_distance[node] = max(max_distance[node], distance)
+    return {"origins": origins, "max_distance": max_distance}
+
+
+def _frontiers(successors: list[list[int]], origins: Sequence[int]) -> Iterator[dict[int, int]]:
+    """For each distance in turn, the nodes with the bits of the origins that first reach them there."""
+    frontier = {node: 1 << bit for bit, node in enumerate(origins)}
+    seen = defaultdict(int, frontier)
     while frontier:
-        distance += 1
         arriving: dict[int, int] = defaultdict(int)
         for node, bits in frontier.items():
+            seen[node] |= bits
             for target in successors[node]:
                 arriving[target] |= bits
-        frontier = {node: fresh for node, bits in arriving.items() if (fresh := bits & ~(origins[node] | 1 << node))}
-        for node, fresh in frontier.items():
-            origins[node] |= fresh
-            max_distance[node] = distance
-    return {"origins": [bits.bit_count() for bits in origins], "max_distance": max_distance}
+        frontier = {node: fresh for node, bits in arriving.items() if (fresh := bits & ~seen[node])}
+        yield frontier
 
 
 def _search_by_joins(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
