@@ -1,6 +1,8 @@
 """Where each language puts its classes and methods, as patterns in Python's regular-expression dialect.
 
-Member patterns run on a *folded* block: masked code in which everything between brackets is replaced by ``·``.
+Member patterns run on a *folded* block: masked code in which everything between brackets is replaced by ``·``, so
+that ``int add(int a) { return f(a); }`` reads ``int add(·····) {··············}``. Where a pattern has a second
+alternative, that one steps over a member which is not a method.
 """
 
 from __future__ import annotations
@@ -100,14 +102,17 @@ _SCRIPT_CLASSES = rf"{_CLASS_EXPRESSION}|\bclass\s+(?!(?:extends|implements)\b)(
 
 def _script_members(modifiers: str) -> str:
     """Methods and arrow-function fields whose name follows nothing but decorators and the given modifiers."""
+    annotation = rf"(?:(?=:){_TYPE_PART}*+)?"
+    name = rf'(?:(?:{modifiers})\b\s*+(?=[\w$\#"\[*]))*+ (?:\*\s*)? (?P<name>{_KEY}) [?!]? \s*+'
+    arrow = rf"(?P<arrow> {annotation} = \s*+ (?:async\b\s*+)? )?"
+    # Only an arrow function may go without the parentheses around its parameter or the braces around its body.
+    parameters = rf"{_TYPE_PARAMETERS} (?: {_PARAMETERS} | (?(arrow)(?P<parameter>{_NAME})|(?!)) ) \s*+"
+    result = rf"(?(arrow) (?:(?=:){_TYPE_PART}*?)? => | {annotation} ) \s*+"
+    body = rf"(?P<body> {_BLOCK} | (?(arrow){_EXPRESSION}|(?!)) ) (?(arrow)(?:\s*;)?)"
+    accessor_or_static_block = rf'[\w$\#" \t]++ (?:{_SQUARE})? (?: {_PARENS} \s*+ {annotation} )? \s*+ {_BLOCK}'
     return rf"""(?x) [\s;]*+ (?:
-        (?P<member> {_DECORATORS} (?:(?:{modifiers})\b\s*+(?=[\w$\#"\[*]))*+ (?:\*\s*)? (?P<name>{_KEY}) [?!]? \s*+
-            (?P<arrow> (?:(?=:){_TYPE_PART}*+)? = \s*+ (?:async\b\s*+)? )?
-            {_TYPE_PARAMETERS} (?: {_PARAMETERS} | (?(arrow)(?P<parameter>{_NAME})|(?!)) )
-            \s*+ (?(arrow) (?:(?=:){_TYPE_PART}*?)? => | (?:(?=:){_TYPE_PART}*+)? ) \s*+
-            (?P<body> {_BLOCK} | (?(arrow){_EXPRESSION}|(?!)) ) (?(arrow)(?:\s*;)?) )
-      | {_DECORATORS} (?: [\w$\#" \t]++ (?: {_SQUARE} )? (?: {_PARENS} \s*+ (?:(?=:){_TYPE_PART}*+)? )? \s*+ {_BLOCK}
-                        | {_EXPRESSION} ) )"""
+        (?P<member> {_DECORATORS} {name} {arrow} {parameters} {result} {body} )
+      | {_DECORATORS} (?: {accessor_or_static_block} | {_EXPRESSION} ) )"""
 
 
 JAVASCRIPT = Layout(
@@ -123,6 +128,7 @@ TYPESCRIPT = Layout(
     invalid=rf"{_MISSING_OPERAND}|\(\s*,",
     classes=_SCRIPT_CLASSES,
     members=_script_members("public|protected|private|static|readonly|override|abstract|accessor|async"),
+    # The question mark of a conditional, the parenthesis of a final call, or a lone name or field.
     before_outermost=rf"""(?x) (?: [^=?] | [=!<>]=++ | (?<=[!<>])=++ | \?[?.] )*+ (?=\?)
       | {_OPERAND}+? (?={_PARENS}\Z)
       | (?= (?:this\s*\??\.\s*)? \#?[\w$]+ \Z )""",

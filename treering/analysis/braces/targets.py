@@ -58,11 +58,9 @@ def _with_known_classes(files: DataFrame, facts: DataFrame, languages: Sequence[
         .where("candidates = 1")
     )
     # Most identifiers never name a class anywhere in their repository; they drop out before snapshots multiply them.
-    used = (
-        facts.selectExpr(*SOURCE, "explode(array_union(type_names, flatten(call_sites.owners))) AS simple_name")
-        .distinct()
-        .join(declared.select("repo", "simple_name").distinct(), ["repo", "simple_name"], "left_semi")
-    )
+    names = facts.selectExpr(*SOURCE, "explode(array_union(type_names, flatten(call_sites.owners))) AS simple_name")
+    in_repository = ["repo", "simple_name"]
+    used = join_summary(names.distinct(), declared.select(*in_repository).distinct(), in_repository, "left_semi")
     entry = F.when(F.col("class_name").isNotNull(), F.struct("simple_name", "class_name"))
     mentions = files.where(F.col("language").isin(*languages)).join(used, SOURCE, "left")
     return (

@@ -59,7 +59,7 @@ def match_calls(table: ClassTable) -> DataFrame:
 
     def directory(rows: DataFrame, key: Sequence[str], *targets: str) -> DataFrame:
         """Targets by snapshot and key, leaving out names that no commit of the repository ever calls."""
-        called = rows.join(sites.select("repo", *key).distinct(), ["repo", *key], "left_semi")
+        called = join_summary(rows, sites.select("repo", *key).distinct(), ["repo", *key], "left_semi")
         return placed(called).groupBy("hash", *SNAPSHOT, *key).agg(*map(F.expr, targets))
 
     by_class = directory(names.where("NOT is_full"), ["call_text", "caller_class"], "min(target) AS own_class")

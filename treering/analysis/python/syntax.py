@@ -9,6 +9,7 @@ import ast
 import warnings
 from collections import Counter, defaultdict
 from collections.abc import Iterable
+from functools import cache
 
 from treering.analysis.python.steps import StepRecorder, Usage, class_expression, self_attribute
 
@@ -38,17 +39,24 @@ def _class_statements(module: ast.Module) -> list[tuple[ast.ClassDef, bool]]:
     return [statement for statement in statements if isinstance(statement[0], ast.ClassDef)]
 
 
+@cache
+def _child_fields(kind: type) -> list[str]:
+    """The fields in which a kind of node can hold further code, last first."""
+    fields = () if kind in (ast.Name, ast.Constant) else getattr(kind, "_fields", ())
+    return [field for field in reversed(fields) if field not in ("ctx", "attr", "op", "ops", "type_comment")]
+
+
 def _in_source_order(method: Function) -> list[ast.AST]:
-    """All nodes of a definition, each before its children."""
+    """The inner nodes of a definition, each before its children."""
     nodes = []
     pending = [*method.decorator_list, *method.type_params, method.args, method.returns, *method.body][::-1]
     while pending:
         node = pending.pop()
         if isinstance(node, list):
             pending += reversed(node)
-        elif isinstance(node, ast.AST) and not isinstance(node, (ast.Name, ast.Constant, ast.expr_context)):
+        elif fields := _child_fields(type(node)):
             nodes.append(node)
-            pending += [getattr(node, field) for field in reversed(node._fields)]
+            pending += [getattr(node, field) for field in fields]
     return nodes
 
 

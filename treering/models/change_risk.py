@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treering.models.linear import linear_term
+from treering.operators.joins import join_summary
 from treering.operators.ordering import with_position
 from treering.schemas import FILE, SNAPSHOT
 from treering.workspace import materialize
@@ -28,7 +29,7 @@ def _timeline(commits: DataFrame, changes: DataFrame) -> DataFrame:
     sizes = distinct.groupBy(*SNAPSHOT).agg((F.count("*") <= FOCUSED_COMMIT_FILES).alias("is_focused"))
     placed = with_position(times, ["repo"], ["committed_at", "commit_hash"]).join(sizes, SNAPSHOT)
     return (
-        distinct.join(placed, SNAPSHOT)
+        join_summary(distinct, placed, SNAPSHOT)
         .selectExpr(
             "repo",
             "position",

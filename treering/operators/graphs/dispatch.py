@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from treering.operators.joins import join_summary
 from treering.session import task_count
 from treering.shipping import ship_package
 from treering.workspace import materialize
@@ -91,5 +92,5 @@ def solve_by_size(
     large = adjacency.groupBy(*graph).count().where(F.col("count") > task_rows)
     if large.isEmpty():
         return solve_each(adjacency)
-    solved_large = by_joins(materialize(adjacency.join(large, list(graph), "left_semi")), graph)
-    return solve_each(adjacency.join(large, list(graph), "left_anti")).unionByName(solved_large)
+    solved_large = by_joins(materialize(join_summary(adjacency, large, graph, "left_semi")), graph)
+    return solve_each(join_summary(adjacency, large, graph, "left_anti")).unionByName(solved_large)

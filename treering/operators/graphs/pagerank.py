@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.operators.graphs.dispatch import TASK_ROWS, SmallGraph, edges_of, solve_by_size
+from treering.operators.joins import join_summary
 from treering.schemas import DOUBLE, record
 from treering.workspace import materialize
 
@@ -40,12 +41,12 @@ def _iterate_by_joins(adjacency: DataFrame, graph: Sequence[str], iterations: in
     adjacency = adjacency.withColumnRenamed("source", "node")
     degrees = adjacency.groupBy(*key).agg(F.count("target").alias("degree"))
     sizes = degrees.groupBy(*graph).agg(F.count("*").alias("size"))
-    scores = materialize(degrees.join(sizes, list(graph)).withColumn("score", 1 / F.col("size")))
+    scores = materialize(join_summary(degrees, sizes, graph).withColumn("score", 1 / F.col("size")))
     next_score = (1 - DAMPING) / F.col("size") + DAMPING * (F.zeroifnull("received") + F.col("unsent") / F.col("size"))
     for _ in range(iterations):
         sent = scores.join(edges_of(adjacency), key)
         received = sent.groupBy(*graph, F.col("target").alias("node")).agg(F.expr("sum(score / degree) AS received"))
         unsent = scores.groupBy(*graph).agg(F.expr("sum(if(degree = 0, score, 0)) AS unsent"))
-        updated = scores.join(received, key, "left").join(unsent, list(graph)).withColumn("score", next_score)
+        updated = join_summary(scores.join(received, key, "left"), unsent, graph).withColumn("score", next_score)
         scores = materialize(updated.select(*scores.columns))
     return scores.select(*key, "score")

@@ -14,6 +14,8 @@ SETTINGS = {
     # A blob or class shared by most files makes a hot join key; split it even if that costs another shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Paths and hashes compress so well that a table's size on disk badly understates what a broadcast would hold.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # An analysis compiles several hundred expression classes, and its loops use each of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down the building of plans.

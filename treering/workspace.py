@@ -24,6 +24,11 @@ def _locate(context: SparkContext, path: str):
     return filesystem, filesystem.makeQualified(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to a catalog as to this process."""
+    return _locate(spark.sparkContext, path)[1].toString()
+
+
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob pattern."""
     filesystem, location = _locate(spark.sparkContext, pattern)
