@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from treering.analysis.braces.call_sites import add_call_sites
 from treering.analysis.braces.outline import outline
 from treering.analysis.braces.rulebook import RuleBook
-from treering.analysis.braces.rules import BRACE_LANGUAGES, SELF
+from treering.analysis.braces.rules import BRACE_LANGUAGES
+from treering.analysis.braces.rules.common import SELF
 from treering.analysis.files import methods_in_snapshots, sources_in, tracked_files
 from treering.functions import text
 from treering.functions.per_row import with_computed

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from treering.analysis.braces.rules import RULES, Rules
+from treering.analysis.braces.rules import RULES
+from treering.analysis.braces.rules.common import Rules
 
 
 class RuleBook:
