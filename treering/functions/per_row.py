@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from treering.shipping import ship_package
 
+SLICE_BYTES = 2 * 2**20
 
-def with_computed(rows: DataFrame, name: str, function: Callable, result: T.DataType, *arguments: str) -> DataFrame:
+
+def slices(batch: pa.RecordBatch, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch that are small enough to turn into Python objects. A larger row comes alone."""
+    if batch.num_rows <= 1 or batch.nbytes <= most_bytes:
+        yield batch
+    else:
+        yield from slices(batch.slice(0, batch.num_rows // 2), most_bytes)
+        yield from slices(batch.slice(batch.num_rows // 2), most_bytes)
+
+
+def with_computed(
+    rows: DataFrame, name: str, function: Callable, result: T.DataType, *arguments: Column | str
+) -> DataFrame:
     """Add the column ``name``, holding what ``function`` returns for the argument columns of each row."""
     ship_package(rows.sparkSession)
     arrow_type = to_arrow_type(result)
 
+    def on_slice(part: pa.RecordBatch) -> pa.Array:
+        return pa.array(list(map(function, *(column.to_pylist() for column in part.columns))), arrow_type)
+
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
+        batch = pa.record_batch({str(place): column for place, column in enumerate(columns)})
+        return pa.concat_arrays([on_slice(part) for part in slices(batch)])
 
     # Declaring it non-deterministic stops the optimizer from copying the call into filters on its result.
     udf = F.arrow_udf(on_batch, result).asNondeterministic()

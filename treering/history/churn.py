@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from treering.history.commits import distinct_changes
 from treering.operators.cooccurrence import frequent_pairs
-from treering.operators.graphs.components import connected_components
-from treering.operators.joins import join_summary
+from treering.operators.graphs.connected import connected_components
+from treering.operators.joins import join_summary, union_all
 from treering.workspace import materialize
 
 MIN_SHARED_COMMITS = 3
@@ -34,8 +34,8 @@ def rename_lineages(changes: DataFrame) -> DataFrame:
     linked = connected_components(renames.selectExpr("repo", "old_path AS source", "file_path AS target"), ["repo"])
     lineage = ["repo", "lineage_id"]
     labelled = materialize(
-        distinct_changes(changes)
-        .join(linked.withColumnRenamed("node", "file_path"), ["repo", "file_path"], "full")
+        union_all([distinct_changes(changes), renames.selectExpr("repo", "old_path AS file_path")])
+        .join(linked.withColumnRenamed("node", "file_path"), ["repo", "file_path"], "left")
         .selectExpr("repo", "file_path", "commit_hash", "churn", "coalesce(component, file_path) AS lineage_id")
     )
     totals = labelled.groupBy(*lineage).agg(

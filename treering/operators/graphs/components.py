@@ -1,4 +1,4 @@
-"""Strongly and weakly connected components. A component is named after its smallest node."""
+"""Strongly connected components. A component is named after its smallest node."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.operators.graphs.dispatch import TASK_ROWS, SmallGraph, edges_of, nodes_of, solve_by_size
-from treering.operators.joins import join_summary, union_all
+from treering.operators.joins import union_all
 from treering.schemas import STRING, record
-from treering.workspace import materialize, materialize_counted
+from treering.workspace import materialize_counted
 
 _RESULT = record(("component", STRING))
 
@@ -21,13 +21,6 @@ def strong_components(adjacency: DataFrame, graph: Sequence[str], task_rows: int
     return solve_by_size(adjacency, graph, _RESULT, _two_searches, _split_by_labels, task_rows)
 
 
-def connected_components(links: DataFrame, graph: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
-    """The ``component`` of each node that occurs in an undirected link between ``source`` and ``target``."""
-    rows = "stack(4, source, target, target, source, source, null, target, null) AS (source, target)"
-    adjacency = materialize(links.selectExpr(*graph, rows).distinct())
-    return solve_by_size(adjacency, graph, _RESULT, _two_searches, _stars, task_rows)
-
-
 def _depth_first(successors: list[list[int]], roots: Iterable[int]) -> Iterator[list[int]]:
     """For each root not yet visited, the new nodes that it reaches, in the order in which they are finished."""
     visited = [False] * len(successors)
@@ -95,26 +88,3 @@ def _split_by_labels(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
         )
         edges, remaining = materialize_counted(alike.select(*graph, "source", "target"))
     return union_all(found).groupBy(*graph, "node").agg(F.min("component").alias("component"))
-
-
-def _stars(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Alternating large-star and small-star steps (Kiveris et al., 2014). Links point from larger to smaller nodes."""
-    key = [*graph, "source"]
-
-    def with_smallest(links: DataFrame) -> DataFrame:
-        return join_summary(links, links.groupBy(*key).agg(F.expr("least(source, min(target)) AS smallest")), key)
-
-    links = adjacency.where("source > target")
-    while True:
-        both_ways = links.selectExpr(*graph, "stack(2, source, target, target, source) AS (source, target)")
-        shapes = both_ways.groupBy(*key).agg(F.expr("count(*) > 1 AND bool_or(target < source) AS unsettled"))
-        if shapes.where("unsettled").isEmpty():
-            break
-        large = with_smallest(both_ways).where("target > source")
-        small = with_smallest(
-            materialize(large.selectExpr(*graph, "target AS source", "smallest AS target").distinct())
-        )
-        relinked = small.selectExpr(*graph, "explode(array(source, target)) AS source", "smallest AS target")
-        links = materialize(relinked.where("source != target").distinct())
-    centres = nodes_of(adjacency, graph).join(links.withColumnRenamed("source", "node"), [*graph, "node"], "left")
-    return centres.selectExpr(*graph, "node", "coalesce(target, node) AS component")

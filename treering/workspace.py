@@ -35,6 +35,12 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in filesystem.globStatus(location) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    filesystem, location = _locate(spark.sparkContext, path)
+    filesystem.mkdirs(location)
+
+
 def may_replace(spark: SparkSession, path: str) -> bool:
     """Ask before writing to a path: true if it is unused, or was unused when this process first wrote to it."""
     filesystem, location = _locate(spark.sparkContext, path)
