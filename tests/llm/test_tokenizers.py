@@ -1,0 +1,127 @@
+"""SentencePiece encoding and token counts, against the libraries that define them."""
+
+from __future__ import annotations
+
+import random
+from itertools import product
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from tokenizers import Tokenizer
+
+from tests.llm.support import ODD_ROWS, documents, read_rows, write_corpus
+from tests.support import assert_rows
+from treering.llm.corpus import read_tokenizer
+from treering.llm.queries import BYTE_TOKENIZER, PIECE_MODEL, piece_encodings, token_counts
+from treering.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode, encode
+from treering.llm.token_counts import PreTokenizer, count_tokens
+
+FRAGMENTS = [*" \n\r\t\x1c\x85\u00a0\u3000▁'s.;=01é梦😀", "    ", "'ll", "the", "ing", "<s>", "<0x41>", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
+TRICKY_ROWS = [(20, "a <|endoftext|> it's  \n\n b<|endoftext|>"), (21, "  two▁signs <s>  ")]
+
+
+@pytest.fixture(scope="module")
+def model() -> bytes:
+    return read_tokenizer(PIECE_MODEL)
+
+
+@pytest.fixture(scope="module")
+def codecs(model) -> tuple:
+    return PieceEncoder(model), PieceDecoder(model), SentencePieceProcessor(model_proto=model)
+
+
+@pytest.fixture(scope="module")
+def byte_level() -> tuple:
+    content = read_tokenizer(BYTE_TOKENIZER)
+    return PreTokenizer.of(content), Tokenizer.from_buffer(content)
+
+
+def handmade_model(kind: int, seed: int) -> bytes:
+    """A vocabulary of random pieces with random scores, some spanning words, and without byte pieces."""
+    chance, proto = random.Random(seed), ModelProto(trainer_spec=TrainerSpec(model_type=kind))
+    proto.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
+    longer = ["".join(letters) for length in (2, 3, 4) for letters in product("▁ab", repeat=length)]
+    for piece in [*"▁ab", *chance.sample(longer, 60)]:
+        proto.pieces.add(piece=piece, score=-chance.randrange(1, 2**12) / 256)
+    return proto.SerializeToString()
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(text=TEXTS)
+def test_ids_and_decoded_texts_are_the_librarys(codecs, text):
+    encoder, decoder, library = codecs
+    ids = encoder.encode(text).tolist()
+    assert ids == library.encode(text)
+    assert decoder.decode(ids) == library.decode(ids) == text.replace("▁", " ")
+
+
+@pytest.mark.parametrize("kind", [TrainerSpec.UNIGRAM, TrainerSpec.BPE])
+def test_other_vocabularies_encode_as_in_the_library(kind):
+    for seed in range(20):
+        handmade, chance = handmade_model(kind, seed), random.Random(seed)
+        encoder, library = PieceEncoder(handmade), SentencePieceProcessor(model_proto=handmade)
+        for text in ("".join(chance.choices("ab ?é", [9, 9, 3, 1, 1], k=40)) for _ in range(30)):
+            assert encoder.encode(text).tolist() == library.encode(text)
+
+
+@pytest.mark.parametrize("corpus", ["sample", "odd", "empty"])
+def test_the_queries_agree_with_the_libraries(spark, small_lake, tmp_path, codecs, byte_level, corpus):
+    records = {"sample": read_rows(small_lake), "odd": ODD_ROWS + TRICKY_ROWS, "empty": []}[corpus]
+    folder, texts = write_corpus(tmp_path, records), [(row[0], row[1] or "") for row in records]
+    encoded = [(doc_id, text, codecs[2].encode(text)) for doc_id, text in texts]
+    assert_rows(
+        piece_encodings(spark, folder),
+        [(doc_id, ids, len(ids), text.replace("▁", " "), "▁" not in text) for doc_id, text, ids in encoded],
+    )
+    counted = [(doc_id, len(text.encode()), len(byte_level[1].encode(text))) for doc_id, text in texts]
+    counts = token_counts(spark, folder)
+    assert counts.columns == ["doc_id", "n_bytes", "n_tokens", "over_limit"]
+    assert_rows(counts, [(*row, row[2] > 1024) for row in counted])
+
+
+def test_encoding_replaces_a_column_of_its_name_and_keeps_the_others(spark, model, codecs):
+    docs = documents(spark, TRICKY_ROWS)
+    encoded = encode(docs, model)
+    assert_rows(encoded.drop("ids"), docs.drop("ids"))
+    assert_rows(encoded.select("ids"), [(codecs[2].encode(text),) for _, text in TRICKY_ROWS])
+
+
+def test_odd_ids_decode_to_something_defined(spark, model, codecs):
+    hello = codecs[2].encode("hello")
+    cases = [(None, ""), ([], ""), ([1, *hello, 2], "hello"), ([0, None, -1, 32000], " ⁇ " * 4), ([258], "�")]
+    decoded = decode(spark.createDataFrame(cases, "ids array<int>, expected string"), model)
+    assert [row.decoded for row in decoded.collect()] == [expected for _, expected in cases]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(text=TEXTS)
+def test_pre_tokens_encode_independently(byte_level, text):
+    split, library = byte_level
+    in_parts = [number for part in split(text) for number in library.encode(part).ids]
+    assert sorted(in_parts) == sorted(library.encode(text).ids)
+
+
+def test_no_character_is_cut_where_the_library_would_not_cut(byte_level):
+    split, library = byte_level
+
+    def pre_tokens(text: str) -> list[str]:
+        return [token for token, _ in library.pre_tokenizer.pre_tokenize_str(text)]
+
+    for code in [*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x32000, 50)]:
+        text = f"a{chr(code)}1{chr(code)}!{chr(code)}'s  {chr(code)}"
+        assert [token for part in split(text) for token in pre_tokens(part)] == pre_tokens(text), hex(code)
+
+
+@pytest.mark.parametrize("common_terms", [0, 50])
+def test_counts_do_not_depend_on_which_pre_tokens_are_broadcast(spark, byte_level, common_terms):
+    counts = count_tokens(documents(spark, ODD_ROWS), read_tokenizer(BYTE_TOKENIZER), common_terms)
+    assert_rows(counts.drop("n_bytes"), [(row[0], len(byte_level[1].encode(row[1] or ""))) for row in ODD_ROWS])
+
+
+def test_a_tokenizer_that_normalizes_is_refused():
+    with pytest.raises(ValueError, match="byte-level"):
+        PreTokenizer.of(read_tokenizer("word_bpe_49k.json"))
