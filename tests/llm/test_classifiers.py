@@ -71,9 +71,10 @@ def test_toxicity_holds_on_documents_that_were_held_out(spark, lake):
 
 def test_document_labels_teach_which_sentence_offends(spark):
     def text(number: int) -> str:
-        return f"{prose(number, 30)} {INSULTS[number % 2] if number % 5 == 0 else 'What a day. You utter dear, really.'}"
+        remark = INSULTS[number % 2] if number % 5 == 0 else "What a day. You utter dear, really."
+        return f"{prose(number, 30)} {remark} {prose(1000 + number, 20)}"
 
-    docs = documents(spark, [(number, f"{text(number)} {prose(-number, 20)}") for number in range(300)])
+    docs = documents(spark, [(number, text(number)) for number in range(300)])
     labels = spark.range(300).selectExpr("id AS doc_id", "int(id % 5 = 0 OR id = 7) AS toxic")
     model = train_toxicity_model(docs, labels)
     assert set(model.lexicon) == {"snorkle", "blorf"}

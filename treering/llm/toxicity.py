@@ -13,26 +13,33 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from treering.functions.per_row import with_computed
-from treering.llm.corpus import decodable_text
+from treering.llm.corpus import decodable_text, shingle_hashes
 from treering.llm.training import SampleBounds, labelled_sample, minimize, sigmoid
-from treering.schemas import DOUBLE, INT, STRINGS, record, records
+from treering.operators.ordering import top_per_group
+from treering.schemas import DOUBLE, INT, LONG, STRINGS, record, records
 from treering.workspace import materialize
 
 # The evidence at which a sentence is as likely toxic as not.
 EVEN_EVIDENCE = 6.0
 LEXICON_WORDS = 20_000
+SAMPLE_BOUNDS = SampleBounds(documents=25_000, text_bytes=64 * 2**20)
+# The prior odds that a word is an insult, and the share of toxic documents among those that hold one.
+INSULT_ODDS = 0.001
+INSULT_PRECISION = 0.97
 
 # A sentence ends at a line break, or at a full stop, question or exclamation mark before white space.
 _SENTENCE = re.compile(r"\S(?:[^.!?\n]++|[.!?](?=\S))*+[.!?]?")
 _WORD = re.compile(r"\w+")
+_BAG = record(("sketch", LONG), ("sentences", T.ArrayType(STRINGS)))
 _VERDICT = record(("score", DOUBLE), ("sentences", records(("start end", INT), ("score", DOUBLE))))
 
 
@@ -73,67 +80,95 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, penalty: float = 0.7, bounds: SampleBounds = SampleBounds()
+    docs: DataFrame, labels: DataFrame, penalty: float = 1.5, bounds: SampleBounds = SAMPLE_BOUNDS
 ) -> ToxicityModel:
     """Fit a model to a bounded sample of the documents for which ``labels`` has ``toxic`` as 0 or 1.
 
-    Without toxic examples the lexicon is empty and nothing is flagged.
+    Copies in the sample count once, or every rare word of a much copied toxic text would look guilty. Without toxic
+    examples the lexicon is empty and nothing is flagged.
     """
     valid = labels.where("toxic IN (0, 1)").selectExpr("doc_id", "int(toxic) AS label")
-    sample = labelled_sample(docs, valid, bounds)
-    split = with_computed(sample, "sentences", _distinct_words, T.ArrayType(STRINGS), decodable_text())
-    bags = materialize(split.select(F.monotonically_increasing_id().alias("bag"), "label", "sentences"))
-    words = bags.selectExpr("bag", "label", "posexplode(sentences) AS (sentence, words)").selectExpr(
-        "bag", "label", "sentence", "explode(words) AS word"
-    )
+    split = with_computed(labelled_sample(docs, valid, bounds), "bag", _bag, _BAG, decodable_text())
+    originals = top_per_group(split.select("label", "bag.*"), ["sketch", "label"], [F.xxhash64("sentences")], 1)
+    bags = materialize(originals.select(F.xxhash64("sketch", "label").alias("bag"), "label", "sentences"))
     documents = bags.select("bag", "label").toArrow().sort_by("bag")
     toxic = documents["label"].to_numpy() == 1
-    suspects = materialize(_suspects(bags, (toxic.sum() + 1) / (len(toxic) + 2)))
-    uses = words.join(F.broadcast(suspects), "word").select("word", "bag", "sentence").toArrow()
-    return _fit_noisy_or(uses, documents["bag"].to_numpy(), toxic, penalty)
+
+    toxic_share = float(toxic.sum() + 1) / (len(toxic) + 2)
+    suspects = materialize(_suspects(bags, toxic_share))
+    uses = materialize(
+        bags.selectExpr("bag", "label", "posexplode(sentences) AS (sentence, words)")
+        .selectExpr("*", "posexplode(words) AS (place, word)")
+        .join(F.broadcast(suspects), "word")
+        .withColumns({"left": F.expr("get(words, place - 1)"), "right": F.expr("get(words, place + 1)")})
+        .select("rank", "bag", "sentence", "label", "left", "right")
+    )
+    believed = _with_beliefs(suspects, uses, toxic_share).toArrow().sort_by("rank")
+    places = uses.select("rank", "bag", "sentence").toArrow()
+    return _fit_noisy_or(believed, places, documents["bag"].to_numpy(), toxic, penalty)
 
 
-def _distinct_words(text: str) -> list[list[str]]:
-    return [list(dict.fromkeys(words)) for _, _, words in sentences(text)]
+def _bag(text: str) -> tuple[int, list[list[str]]]:
+    """The smallest shingle hash, which near copies tend to share, and the distinct words of each sentence."""
+    sketch = shingle_hashes(text, 5).view(np.int64).min(initial=2**63 - 1)
+    return sketch, [list(dict.fromkeys(words)) for _, _, words in sentences(text)]
 
 
 def _suspects(bags: DataFrame, toxic_share: float) -> DataFrame:
-    """The words worth a weight: those in more toxic documents than chance explains by two standard deviations."""
+    """The words in more toxic documents than chance explains by two standard deviations, ranked by that excess."""
     counts = (
         bags.selectExpr("label", "explode(array_distinct(flatten(sentences))) AS word")
         .groupBy("word")
-        .agg(F.count("*").alias("documents"), F.sum("label").alias("toxic"))
+        .agg(F.sum("label").alias("toxic"), F.expr("count_if(label = 0) AS clean"))
     )
-    expected = F.col("documents") * float(toxic_share)
-    surprise = (F.col("toxic") - expected) / F.sqrt(expected * float(1 - toxic_share))
-    notable = counts.where((F.col("toxic") >= 2) & (surprise >= 2))
-    return notable.orderBy(surprise.desc(), "word").limit(LEXICON_WORDS).select("word")
+    toxic, clean = F.col("toxic"), F.col("clean")
+    expected = (toxic + clean) * toxic_share
+    surprise = (toxic - expected) / F.sqrt(expected * (1 - toxic_share))
+    order = [surprise.desc(), "word"]
+    notable = counts.where((toxic >= 2) & (surprise >= 2)).orderBy(*order).limit(LEXICON_WORDS)
+    return notable.withColumn("rank", F.row_number().over(Window.orderBy(*order)) - 1)
+
 
+def _with_beliefs(suspects: DataFrame, uses: DataFrame, toxic_share: float) -> DataFrame:
+    """Add the ``belief`` that a word is an insult. Toxic uses count only as far as their neighbours vary."""
+    variety = F.least(F.count_distinct("left"), F.count_distinct("right")).alias("contexts")
+    contexts = uses.where("label = 1").groupBy("rank").agg(variety)
+    guilt = F.least("toxic", "contexts") * log(INSULT_PRECISION / toxic_share)
+    innocence = F.col("clean") * log((1 - toxic_share) / (1 - INSULT_PRECISION))
+    return suspects.join(contexts, "rank").withColumn("belief", 1 / (1 + F.exp(innocence - guilt) / INSULT_ODDS))
 
-def _fit_noisy_or(uses: pa.Table, bags: np.ndarray, toxic: np.ndarray, penalty: float) -> ToxicityModel:
-    """Maximize the likelihood of the labels of the sorted bags, given the uses of words in their sentences.
 
-    Weights are squares of the free parameters. That keeps them positive and turns a ridge penalty into a lasso.
+def _fit_noisy_or(
+    suspects: pa.Table, uses: pa.Table, bags: np.ndarray, toxic: np.ndarray, penalty: float
+) -> ToxicityModel:
+    """Maximize the likelihood of the labels of the sorted bags, given the uses of the suspects in their sentences.
+
+    Weights are squares of the free parameters. That keeps them positive and turns a ridge penalty into a lasso. The
+    lasso alone would drop an insult that was only seen beside others, so a word is spared as far as it is believed to
+    be one, and counts so far as a toxic sentence of its own.
     """
-    coded = uses["word"].combine_chunks().dictionary_encode()
-    word_of_use, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    uses = uses.sort_by([(name, "ascending") for name in uses.column_names])
+    word_of_use, belief = uses["rank"].to_numpy(), suspects["belief"].to_numpy()
     places = np.searchsorted(bags, uses["bag"].to_numpy()) << 32 | uses["sentence"].to_numpy()
     places, sentence_of_use = np.unique(places, return_inverse=True)
-    bag_of_sentence = places >> 32
+    bag_of_sentence, cost = places >> 32, penalty * (1 - INSULT_PRECISION * belief)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        roots, leak = parameters[:-1], np.exp(parameters[-1])
-        evidence = np.bincount(sentence_of_use, (roots**2)[word_of_use], len(places))
+        roots, weights, leak = parameters[:-1], parameters[:-1] ** 2, np.exp(parameters[-1])
+        evidence = np.bincount(sentence_of_use, weights[word_of_use], len(places))
         hazard = leak + np.bincount(bag_of_sentence, _hazard(evidence), len(bags))
         chance = -np.expm1(-hazard)
         by_hazard = np.where(toxic, 1 - 1 / chance, 1)
         by_evidence = by_hazard[bag_of_sentence] * sigmoid(evidence - EVEN_EVIDENCE)
         by_weight = np.bincount(word_of_use, by_evidence[sentence_of_use], len(roots))
-        loss = np.where(toxic, -np.log(chance), hazard).sum() + penalty * (roots @ roots)
+        loss = np.where(toxic, -np.log(chance), hazard).sum()
+
+        loss += cost @ weights + belief @ np.logaddexp(0, EVEN_EVIDENCE - weights)
+        by_weight = by_weight + cost - belief * sigmoid(EVEN_EVIDENCE - weights)
         # The prior on the leak is worth ten harmless documents and a tenth of a wrongly labelled one.
         loss += 10 * leak - 0.1 * np.log(leak)
-        return loss, np.append(2 * roots * (by_weight + penalty), (by_hazard.sum() + 10) * leak - 0.1)
+        return loss, np.append(2 * roots * by_weight, (by_hazard.sum() + 10) * leak - 0.1)
 
-    fitted = minimize(objective, np.append(np.ones(len(words)), np.log(0.01)), iterations=400, tolerance=1e-9)
-    lexicon = {word: weight for word, weight in zip(words, (fitted[:-1] ** 2).tolist()) if weight > 0.01}
-    return ToxicityModel(lexicon, float(np.exp(fitted[-1])))
+    fitted = minimize(objective, np.append(np.ones(len(belief)), np.log(0.01)), iterations=400, tolerance=1e-9)
+    weighed = zip(suspects["word"].to_pylist(), (fitted[:-1] ** 2).tolist())
+    return ToxicityModel({word: weight for word, weight in weighed if weight > 0.01}, float(np.exp(fitted[-1])))
