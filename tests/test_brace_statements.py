@@ -6,13 +6,14 @@ Each case is the body of one method of the class ``Own``. ``Known`` and ``Other`
 from __future__ import annotations
 
 import re
+from functools import partial
 from typing import NamedTuple
 
 import pytest
 
-from tests.support import trees
-from treering.analysis.braces.targets import source_classes
-from treering.analysis.calls import method_facts
+from tests.support import tree_records, write_lake
+from treering.analysis.braces import queries
+from treering.concurrency import concurrently
 
 
 class Case(NamedTuple):
@@ -24,6 +25,9 @@ class Case(NamedTuple):
     refs: str = ""
 
 
+DEEP_CALLS = "f(" * 50 + ")" * 50
+DEEP_TYPE = "L<" * 50 + "Other" + ">" * 50
+
 JAVA = [
     Case("this.a += this.b * 2;", fields="a b"),
     Case("this.run(); help(1); this.peer.stop();", fanout=3, calls="Own.help Own.run stop", fields="peer"),
@@ -52,6 +56,13 @@ JAVA = [
     Case("@Known(1) int a = Other(2);", fanout=1, calls="Own.Other"),
     Case("new Runnable() { public List<T> run() throws E { super.go(); } };", fanout=1, calls="go"),
     Case("return (Known) pick(a)\n  .first();", fanout=2, calls="Own.pick first", refs="Known"),
+    Case("Known u = f(), v = f(a, b); u.go(); v.stop();", fanout=4, calls="Known.go Known.stop Own.f", refs="Known"),
+    Case("List<T> u = f(), v = new Known(); u.go(); v.stop();", fanout=3, calls="Known.stop Own.f go", refs="Known"),
+    Case("Known u = new Known<A, B>(), v; v.go(); B.stop();", fanout=2, calls="Known.go stop", refs="Known"),
+    Case("int v = a < 0 ? b > 1 : f(c < d, e > g);", cc=2, fanout=1, calls="Own.f"),
+    Case(f"Known {', '.join(f'v{n}' for n in range(100))}; v0.a(); v99.b();", 1, 2, "Known.a Known.b", "", "Known"),
+    Case(f"var v = new Known({DEEP_CALLS}).other(); v.go();", fanout=52, calls="Own.f go other", refs="Known"),
+    Case(f"var v = new Known<{DEEP_TYPE}>(); v.<{DEEP_TYPE}>go();", fanout=1, calls="Known.go", refs="Known Other"),
 ]
 
 SCRIPT = [
@@ -71,6 +82,11 @@ SCRIPT = [
     Case("function inner(a) { } const o = { if: 1, default: 2, case: 3, go() { }, async stop(a) { } };"),
     Case("make()(1); all[0](); (async () => { })();", fanout=4, calls="Own.make"),
     Case("return <Known on={() => this.go()}>it's if (x) :) {a && <b/>}</Known>;", 2, 1, "Own.go", "go"),
+    Case("class I extends wrap(Base) { } class J extends a.mix(B) { }", fanout=2, calls="Own.wrap mix", refs="I J"),
+    Case("if (f(x)) /[(]/.test(y); while (x) /[{]/.exec(y);", cc=3, fanout=3, calls="Own.f exec test"),
+    Case("if (x) { }\n/[(]/.test(y); throw /'/; let v = f(1) / g(2) / a.in / 3;", 2, 3, "Own.f Own.g test"),
+    Case(f"const v = new Known({DEEP_CALLS}).other(); v.go();", fanout=52, calls="Own.f go other", refs="Known"),
+    Case(f"const o = {{ go(a = {DEEP_CALLS}) {{ }} }};", fanout=50, calls="Own.f"),
 ]
 
 JAVASCRIPT = [
@@ -94,6 +110,15 @@ TYPESCRIPT = [
     Case("const f = (a?: number, b?) => a < b && b > (a);", cc=2),
     Case("const o = { go(a: T): void { }, b: c ? f(1) : 2 };", cc=2, fanout=1, calls="Own.f"),
     Case("const v = <Known>a; v.go();", fanout=1, calls="go", refs="Known"),
+    Case("return x as (string | number)[];"),
+    Case("let k: keyof (A | B) = x satisfies (C & D); let w = y as keyof (A | B);"),
+    Case("return x as T ? f(1) : (y as Known).go();", cc=2, fanout=2, calls="Own.f go", refs="Known"),
+    Case("type R<A = B> = A extends string ? 1 : A extends (infer U)[] ? U : 2;\nf(a ? 1 : 2)", 2, 1, "Own.f"),
+    Case("let o: { f?(): void } = {}; interface I { g?(a: T): void; h() }"),
+    Case("const g = (a: A extends B ? 1 : 2, { b }: { b?(): T }): A extends B ? 1 : 2 => f(a);", 1, 1, "Own.f"),
+    Case("make<() => void>(); pick<A extends B ? C : D>(); new Box<(a: T) => U>();", 1, 2, "Own.make Own.pick"),
+    Case(f"make<{DEEP_TYPE}, {{ a: {{ b(): T }} }}>();", fanout=1, calls="Own.make", refs="Other"),
+    Case("return a < b ? f(1) > (c) : d ? g(2) : e => h(e);", cc=3, fanout=3, calls="Own.f Own.g Own.h"),
 ]
 
 GO = [
@@ -132,6 +157,12 @@ RUST = [
     Case("let v: Vec<Known> = a.collect::<Vec<Other>>(); parse::<u8>(s);", fanout=2, refs="Known Other"),
     Case("let v = Known { a: Other::MAX }; Known.go();", fanout=1, calls="go", refs="Known"),
     Case("#[cfg(test)]\n(self.hook)(a as *const Known);", fanout=1, fields="hook", refs="Known"),
+    Case("mode | flag(1) | flag(2)", fanout=2, calls="Own.flag"),
+    Case("spawn(move |Job(a), b: Known| -> Other { f(a) })", fanout=2, calls="Own.f Own.spawn", refs="Known Other"),
+    Case("match a { | A(_) | B { b: C(_) } => { } | D(1..=2) if b >= f() => g::<A, B>(), _ => 0 }", 2, 2, "Own.f"),
+    Case("let W([a; 2]): W<[T; 2]> = f(); enum E { A(u8) }", fanout=1, calls="Own.f"),
+    Case(f"match a {{ {' | '.join(['Kind::V(_)'] * 500)} => 1, {DEEP_CALLS} if g() => 2 }}", 2, 1, "Own.g"),
+    Case(f"f(|a: Known, {'b: u8, ' * 100}c: {DEEP_TYPE}| 1)", fanout=1, calls="Own.f", refs="Known Other"),
 ]
 
 CSHARP = [
@@ -147,6 +178,11 @@ CSHARP = [
     Case("var t = typeof(Known); int? n = (int)(a) ?? default(int); var l = new List<int>();", refs="Known"),
     Case("int Local(int a) { return a; } int Short(int a) => a; await Local(nameof(a));", 1, 2, "Own.Local Own.nameof"),
     Case("#region don't {\nall[0](); base.Go();\n#endregion", fanout=2, calls="Go"),
+    Case('var s = $"{a:# ##0.00} {F(b: 1),5:d \'(\'} {(c ? G() : 2):x} {global::A.B}";', 1, 2, "Own.F Own.G"),
+    Case("var v = o switch { Point(0, 0) => 1, A or Point(1, _) when F(o) => G(), _ => 2 };", 2, 2, "Own.F Own.G"),
+    Case("if (o is not Point(0, 0) or Point(1, Inner(2)) { X: P(1) } p && F(p)) { }", 3, 1, "Own.F"),
+    Case("switch (o) { case A(1) and not B(2): F(); break; }", cc=2, fanout=1, calls="Own.F"),
+    Case(f"var l = new {DEEP_TYPE}(); a.Cast<{DEEP_TYPE}>();", fanout=1, calls=f"Cast<{DEEP_TYPE}>", refs="Other"),
 ]
 
 _SCRIPT_CLASS = "import Other, { Known as Alias } from 'x';\nclass Own { m() {\n%s\n} }"
@@ -161,16 +197,45 @@ FILES = {
 CASES = {
     f"{suffix}-{number}": (suffix, case) for suffix, (_, cases) in FILES.items() for number, case in enumerate(cases)
 }
+# The queries that serve each kind of file, and their columns.
+QUERIES = {
+    "java": (queries.java_method_facts, queries.java_call_targets),
+    "jsx": (queries.javascript_method_facts, queries.js_ts_call_targets),
+    "tsx": (queries.typescript_method_facts, queries.js_ts_call_targets),
+    "go": (queries.go_method_facts, queries.go_call_targets),
+    "rs": (queries.rust_method_facts, queries.rust_call_targets),
+    "cs": (queries.csharp_method_facts, queries.csharp_call_targets),
+}
+_METHOD = "repo:string,commit_hash:string,class_name:string,method_name:string"
+COLUMNS = (
+    f"struct<{_METHOD},cc:int,loc:int,lloc:int,parameters:int,fanout:int,instance_vars:array<string>>",
+    f"struct<{_METHOD},direct_calls:array<string>,class_refs:array<string>>",
+)
 
 
 @pytest.fixture(scope="module")
-def methods(spark) -> dict:
+def results(spark, tmp_path_factory) -> dict:
+    """For each query, its schema and its rows by case, from one lake that holds the cases of all languages."""
     snapshots = {
         name: {f"own.{suffix}": (FILES[suffix][0] % case.body).encode(), "lib.java": "class Known {} class Other {}"}
         for name, (suffix, case) in CASES.items()
     }
-    found = method_facts(source_classes(*trees(spark, snapshots))).where("method_pos > 0")
-    return {method.commit_hash: method for method in found.collect()}
+    folder = write_lake(tmp_path_factory.mktemp("statements"), **tree_records(snapshots))
+
+    def run(query) -> tuple:
+        result = query(spark, folder)
+        return query, (result.schema.simpleString(), {row.commit_hash: row for row in result.collect()})
+
+    distinct = {query for pair in QUERIES.values() for query in pair}
+    return dict(concurrently(spark, *[partial(run, query) for query in distinct]))
+
+
+@pytest.mark.parametrize("suffix", QUERIES)
+def test_each_query_has_its_columns_and_only_its_languages(results, suffix):
+    for query, columns in zip(QUERIES[suffix], COLUMNS):
+        schema, found = results[query]
+        assert schema == columns
+        assert set(found) == {name for name, (kind, _) in CASES.items() if query in QUERIES[kind]}
 
 
 def _without_files(names: list[str]) -> str:
@@ -178,7 +243,8 @@ def _without_files(names: list[str]) -> str:
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_statement(methods, name):
-    expected, method = CASES[name][1], methods[name]
-    lists = map(_without_files, (method.direct_calls, method.instance_vars, method.class_refs))
-    assert Case(expected.body, method.cc, method.fanout, *lists) == expected
+def test_statement(results, name):
+    suffix, expected = CASES[name]
+    facts, targets = (results[query][1][name] for query in QUERIES[suffix])
+    lists = map(_without_files, (targets.direct_calls, facts.instance_vars, targets.class_refs))
+    assert Case(expected.body, facts.cc, facts.fanout, *lists) == expected

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_rows, rows, trees
 from treering.analysis.braces.facts import method_facts, unparsable_files
-from treering.analysis.braces.fallback import fallback_methods
+from treering.analysis.braces.fallback import SIGNATURES, fallback_methods, method_pieces, signatures
 from treering.analysis.braces.outline import outline
 from treering.analysis.braces.rules import BRACE_LANGUAGES
 from treering.analysis.braces.targets import known_class_names, source_classes
@@ -311,3 +314,30 @@ def test_fallback_takes_everything_that_looks_like_a_method(spark):
             ("b.ts.B.size", 0, 2, 1, 0, 0, []),
         ],
     )
+
+
+# The signatures of the fallback as plain patterns, which take quadratic time on long words.
+PLAIN_SIGNATURES = {
+    "java": r"(?:public|protected|private|static|final|synchronized|abstract|\s)+"
+    r"(?:[A-Za-z_<>\[\],?]+\s+)?([A-Za-z_]\w*)\s*\(([^)]*)\)\s*\{",
+    "typescript": r"(?:public|protected|private|static|async|get|set|readonly|override|abstract|\s)*"
+    r"([A-Za-z_]\w*)\s*\(([^)]*)\)\s*(?::[^{=]+)?\s*\{",
+}
+_SIGNATURE_PARTS = [*"  \n(){:=.,<a1é", "static", "final", "get", "int", "()", "){", "() {", "):", " m("]
+
+
+@settings(max_examples=2000, deadline=None, database=None)
+@given(st.lists(st.sampled_from(_SIGNATURE_PARTS), max_size=25).map("".join))
+def test_fallback_signatures_are_the_matches_of_the_plain_patterns(text):
+    for language, pattern in PLAIN_SIGNATURES.items():
+        expected = [(*match.groups(), match.end()) for match in re.finditer(pattern, text)]
+        assert list(signatures(text, SIGNATURES[language])) == expected
+
+
+@pytest.mark.parametrize("filler", ["a", " ", "static", "(", "a(", "): ", "1"])
+def test_fallback_takes_linear_time(filler):
+    source = f'class A {{ String s = "{filler * (2**20 // len(filler))}()";\n x = 1; int m() {{ }} }}'
+    began = time.process_time()
+    for language in PLAIN_SIGNATURES:
+        assert method_pieces(source, language) == [("A", "m", "", " ")]
+    assert time.process_time() - began < 5

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treering.analysis.braces.marks import MARKS
 from treering.analysis.braces.rulebook import RuleBook
 from treering.functions.per_row import evaluated_once
 
 # The types declared for a site's receiver, best first. A construction settles the variable's class even if that
 # class turns out to be unknown, so nothing after it is listed.
 _LOCAL_TYPES = """aggregate(
-    filter(locals, declared -> declared.position < site.position AND array_contains(declared.variables, site.receiver)),
+    filter(locals, declared -> declared.position < site.position AND declared.variable = site.receiver),
     struct(cast(array() AS array<string>) AS types, false AS settled),
     (seen, declared) -> if(seen.settled, seen, (array_append(seen.types, declared.type) AS types, declared.settled)),
     seen -> seen.types)"""
@@ -31,7 +32,7 @@ def add_call_sites(methods: DataFrame, rule: RuleBook) -> DataFrame:
             filter(class_imports, entry -> entry.local = site.receiver).imported,
             if({rule["calls_on_classes"]}, array(site.receiver), array()))) END"""
     call_sites = f"""array_distinct(transform({_calls(rule)}, site -> struct(
-        site.name AS name,
+        translate(site.name, '{MARKS}', '') AS name,
         site.receiver = own_object OR site.dot = '' AND site.name != 'super' AS own,
         {owners} AS owners)))"""
     scope = {"locals": _locals(rule), **{kind: _imports(rule, kind) for kind in ("class_imports", "method_imports")}}
@@ -63,8 +64,8 @@ def _locals(rule: RuleBook) -> str:
     found = [declarations("ordered_locals", "mentions", "index")]
     found += [declarations(kind, rule.find(text, kind), "-1") for kind in ("weak_locals", "strong_locals")]
     typed = f"filter(concat({', '.join(found)}), declared -> declared.type != '' OR declared.constructed != '')"
-    return rf"""transform(reverse({typed}), declared -> struct(
+    return f"""transform(reverse({typed}), declared -> struct(
         declared.position,
-        split(regexp_replace(declared.variable, r'\s|=[^,]*', ''), ',') AS variables,
+        declared.variable,
         if(declared.constructed != '', declared.constructed, declared.type) AS type,
         (declared.constructed != '') IS TRUE AS settled))"""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +16,57 @@ from treering.functions.per_row import with_computed
 from treering.functions.text import ASCII_NAME, SPACE, WORD_START
 from treering.schemas import SOURCE, STRING, records
 
-# What passes for a class and for a method signature. A signature's groups are its name and its parameters.
 CLASS = re.compile(r"\bclass\s+([A-Za-z_]\w*)")
-JAVA_SIGNATURE = re.compile(
-    r"(?:public|protected|private|static|final|synchronized|abstract|\s)+"
-    r"(?:[A-Za-z_<>\[\],?]+\s+)?([A-Za-z_]\w*)\s*\(([^)]*)\)\s*\{"
+
+
+class Signature(NamedTuple):
+    """What passes for a method signature: a ``head`` that ends in the name, parameters, and an opening brace.
+
+    ``reach`` reads backwards from the parenthesis over as much of the head as can decide what the name is.
+    """
+
+    head: re.Pattern[str]
+    reach: re.Pattern[str]
+    result_type: bool
+
+
+JAVA_SIGNATURE = Signature(
+    re.compile(
+        r"(?:public|protected|private|static|final|synchronized|abstract|\s)+"
+        r"(?:[A-Za-z_<>\[\],?]+\s+)?([A-Za-z_]\w*)\Z"
+    ),
+    re.compile(r"\s*+(\w++(?:(?<=[A-Za-z_])\s++[A-Za-z_<>\[\],?]*+\s?)?)"),
+    result_type=False,
 )
-SCRIPT_SIGNATURE = re.compile(
-    r"(?:public|protected|private|static|async|get|set|readonly|override|abstract|\s)*"
-    r"([A-Za-z_]\w*)\s*\(([^)]*)\)\s*(?::[^{=]+)?\s*\{"
+SCRIPT_SIGNATURE = Signature(
+    re.compile(r"(?:public|protected|private|static|async|get|set|readonly|override|abstract)*([A-Za-z_]\w*)\Z"),
+    re.compile(r"\s*+(\w++)"),
+    result_type=True,
 )
 SIGNATURES = {"java": JAVA_SIGNATURE, "javascript": SCRIPT_SIGNATURE, "typescript": SCRIPT_SIGNATURE}
 
 _PIECES = records(("class_simple_name method_simple_name parameters body", STRING))
 
 
+def signatures(source: str, form: Signature) -> Iterator[tuple[str, str, int]]:
+    """The name, parameters and body offset of each leftmost, non-overlapping signature, in linear time.
+
+    The search starts from the closing parentheses that a body follows, so a long word is never read more than once.
+    """
+    backwards, done, stop = source[::-1], 0, None
+    for closing in re.finditer(r"\)\s*+(\{|:(?=[^{=]))" if form.result_type else r"\)\s*+(\{)", source):
+        if stop is None or stop.start() < closing.start(1):
+            stop = re.compile(r"[{=]|\Z").search(source, closing.start(1))
+        if stop[0] != "{" or closing.start() < done:
+            continue
+        opening = max(source.rfind(")", done, closing.start()), done - 1)
+        while (opening := source.find("(", opening + 1, closing.start())) >= 0:
+            reach = form.reach.match(backwards, len(source) - opening, len(source) - done)
+            if head := reach and form.head.search(source, len(source) - reach.end(1), len(source) - reach.start(1)):
+                yield head[1], source[opening + 1 : closing.start()], (done := stop.end())
+                break
+
+
 def method_pieces(source: str, language: str) -> list[tuple[str, str, str, str]]:
     """Class name, method name, parameters and body for each signature whose braces balance inside a class."""
     closing, unclosed = {}, []
@@ -40,11 +78,10 @@ def method_pieces(source: str, language: str) -> list[tuple[str, str, str, str]]
 
     bodies = [(found[1], source.find("{", found.end()) + 1) for found in CLASS.finditer(source)]
     return [
-        (class_name, *signature.groups(), source[signature.end() : closing[signature.end()]])
+        (class_name, name, parameters, source[start + body : closing[start + body]])
         for class_name, start in bodies
         if start in closing
-        for signature in SIGNATURES[language].finditer(source, start, closing[start])
-        if signature.end() in closing
+        for name, parameters, body in signatures(source[start : closing[start]], SIGNATURES[language])
     ]
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from itertools import dropwhile, islice
 from typing import NamedTuple
 
 CODE, COMMENT, LITERAL, HOLE_START, HOLE_END = range(5)
@@ -30,12 +31,12 @@ class Token(NamedTuple):
     moves: tuple[str, ...] = ()
 
 
-def _embedded(mode: str, tokens: list[Token]) -> dict[str, tuple[int, list[Token]]]:
-    """Modes for code inside a literal, which ends at the first brace that it did not open itself."""
-    opening = Token(r"\{", CODE, (f"{mode} block",))
+def _embedded(mode: str, tokens: list[Token], ending: str = r"\}") -> dict[str, tuple[int, list[Token]]]:
+    """Modes for code inside a literal, which ends at the first ``ending`` outside the brackets that it opens."""
+    opening = Token(r"[{(\[]", CODE, (f"{mode} block",))
     return {
-        mode: (CODE, [*tokens, opening, Token(r"\}", HOLE_END, (BACK,))]),
-        f"{mode} block": (CODE, [*tokens, opening, Token(r"\}", CODE, (BACK,))]),
+        mode: (CODE, [*tokens, opening, Token(ending, HOLE_END, (BACK,))]),
+        f"{mode} block": (CODE, [*tokens, opening, Token(r"[})\]]", CODE, (BACK,))]),
     }
 
 
@@ -58,7 +59,11 @@ _CSHARP = [
 ]
 _CSHARP_HOLE = Token(r"\{", HOLE_START, ("interpolated code",))
 # A slash starts a regular expression, and an angle bracket starts markup, only where an operand is due.
-_OPERAND_DUE = re.compile(r"(?:\A|[(,=:\[&|?{;*%~^]|(?<![\w)\]])!|(?<![+-])[+-]|=>|\b(?:return|typeof|case|else))\Z")
+_OPERAND_DUE = re.compile(
+    r"(?:\A|[(,=:\[&|?{};*%~^]|(?<![\w)\]])!|(?<![+-])[+-]|=>|\.\.\."
+    r"|(?<![\w$.#])(?:return|typeof|instanceof|in|case|default|do|else|void|delete|throw|yield|await))\Z"
+)
+_CONDITION_KEYWORD = re.compile(r"(?<![\w$.#])(?:if|while|for|with)\Z")
 _REGEX = Token(r"/(?:[^/\\\[\n]|\\.|\[(?:[^\]\\\n]|\\.)*+\])++/[a-z]*", LITERAL)
 _MARKUP = Token(r"<(?=[A-Za-z>])(?!\w+(?:,| extends\b|>\(\w*[:)]))", LITERAL, ("element", "tag"))
 _SCRIPT = [*_COMMENTS, Token(r"#!.*", COMMENT), Token("`", LITERAL, ("template",)), *_QUOTED, _REGEX]
@@ -83,7 +88,8 @@ MODES = {
     "interpolation": (LITERAL, [Token(r"\\.|\{\{", LITERAL), _CSHARP_HOLE, Token('"', LITERAL, (BACK,))]),
     "verbatim interpolation": (LITERAL, [Token(r'""|\{\{', LITERAL), _CSHARP_HOLE, Token('"', LITERAL, (BACK,))]),
     "raw interpolation": (LITERAL, [_CSHARP_HOLE, Token('"""', LITERAL, (BACK,))]),
-    **_embedded("interpolated code", _CSHARP),
+    # A lone colon starts a format specifier.
+    **_embedded("interpolated code", _CSHARP, r"\}|:(?<!::)(?!:)[^}]*+\}"),
     "script": (CODE, _SCRIPT),
     "script with markup": (CODE, [*_SCRIPT, _MARKUP]),
     "template": (
@@ -121,6 +127,17 @@ def _masked(piece: str, kind: int) -> str:
     return {LITERAL: "", HOLE_START: "[", HOLE_END: "]"}[kind].rjust(len(piece), '"')
 
 
+def _ends_with_condition(pieces: list[str]) -> bool:
+    """Whether masked code ends in the parentheses of an ``if`` or a loop, after which a statement starts."""
+    backwards, depth = (character for piece in reversed(pieces) for character in reversed(piece)), 0
+    for character in dropwhile(str.isspace, backwards):
+        depth += (character == ")") - (character == "(")
+        if depth == 0:
+            before = "".join(islice(dropwhile(str.isspace, backwards), 6))[::-1]
+            return character == "(" and bool(_CONDITION_KEYWORD.search(before))
+    return False
+
+
 def mask(text: str, mode: str) -> str:
     """Mask a file, starting in one of the code modes."""
     pieces: list[str] = []
@@ -130,8 +147,8 @@ def mask(text: str, mode: str) -> str:
         between, tokens = MODES[open_modes[-1][0]]
         token, piece = tokens[int(match.lastgroup[1:])], match.group()
         pieces.append(_masked(text[position : match.start()], between))
-        last_code = pieces[-1].rstrip()[-8:] or last_code
-        if token in (_REGEX, _MARKUP) and not _OPERAND_DUE.search(last_code):
+        last_code = pieces[-1].rstrip()[-12:] or last_code
+        if token in (_REGEX, _MARKUP) and not (_OPERAND_DUE.search(last_code) or _ends_with_condition(pieces)):
             token, piece = Token(piece[0], CODE), piece[0]
         pieces.append(_masked(piece, token.kind))
         last_code = pieces[-1].rstrip()[-1:] or last_code

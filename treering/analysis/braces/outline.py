@@ -1,7 +1,7 @@
 """Cutting one source file into classes and methods.
 
-Nested literals and brackets are beyond regular expressions, so this step runs in Python. It only cuts text; every
-metric is computed from the pieces by Spark expressions.
+Nested literals and brackets are beyond regular expressions, so this step runs in Python. It only cuts and marks
+text; every metric is computed from the pieces by Spark expressions.
 """
 
 from __future__ import annotations
@@ -9,12 +9,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-from treering.analysis.braces.layouts import FOLD, LAYOUTS, RUST, Layout
+from treering.analysis.braces.brackets import fold, fold_angles, pair_brackets
+from treering.analysis.braces.layouts import LAYOUTS, RUST
+from treering.analysis.braces.marks import MARKERS
 from treering.analysis.braces.masking import SyntaxProblem, mask
 
-_BRACKET = re.compile(r"[(){}\[\]]")
-_OPENING = re.compile(r"[({\[]")
-_CLOSING = {"(": ")", "{": "}", "[": "]"}
 _HEADER_PART = re.compile(r"[-=]>|[<>({\[;})]")
 _INDENTATION = re.compile(r"\n\s+")
 _IMPORT = re.compile(r'import(?<![\w.$]import)\b[^;"(]*')
@@ -22,44 +21,20 @@ _CONFLICT_MARKER = re.compile(r"^(?:<{7}|>{7}) |^={7}$", re.MULTILINE)
 _RUST_TOKEN_TREE = re.compile(r"(?:!(?<=\w!)(?<!\bif!)(?<!\bwhile!)(?:\s*\w+)?|#!?)\s*(?=[({\[])")
 
 
-def _pair_brackets(code: str) -> dict[int, int]:
-    """The offset of the closing bracket for that of each opening one."""
-    partner, unclosed = {}, []
-    for match in _BRACKET.finditer(code):
-        if match.group() in _CLOSING:
-            unclosed.append(match.start())
-        elif unclosed and _CLOSING[code[unclosed[-1]]] == match.group():
-            partner[unclosed.pop()] = match.start()
-        else:
-            raise SyntaxProblem("unexpected_bracket", match.start())
-    if unclosed:
-        raise SyntaxProblem("unclosed_bracket", unclosed[-1])
-    return partner
-
-
-def _fold_angles(header: str) -> str:
-    """Fold what stands between angle brackets."""
-    folded, depth = [], 0
-    for piece in re.split(r"(->|[<>])", header):
-        depth -= piece == ">"
-        folded.append(FOLD * len(piece) if depth > 0 else piece)
-        depth += piece == "<"
-    return "".join(folded)
-
-
 class _Source:
     """A file whose literals are masked and whose brackets are paired."""
 
-    def __init__(self, text: str, layout: Layout, mode: str) -> None:
-        self.text, self.layout = text, layout
+    def __init__(self, text: str, language: str, mode: str) -> None:
+        self.text, self.layout = text, LAYOUTS[language]
         self.code = mask(text, mode)
         if "=======" in self.code and (marker := _CONFLICT_MARKER.search(self.code)):
             raise SyntaxProblem("conflict_marker", marker.start())
-        self.partner = _pair_brackets(self.code)
-        if layout is RUST:
+        self.partner = pair_brackets(self.code)
+        if self.layout is RUST:
             self._blank_token_trees()
-        if invalid := re.search(layout.invalid, self.code):
+        if invalid := re.search(self.layout.invalid, self.code):
             raise SyntaxProblem("unexpected_token", invalid.end() - 1)
+        self.marker = MARKERS[language](self.code, self.partner)
 
     def _blank_token_trees(self) -> None:
         """The arguments of Rust macros and attributes are not code."""
@@ -69,15 +44,7 @@ class _Source:
             pieces.append(self.code[position : match.end() + 1].ljust(closing - position))
             position = closing
         self.code = "".join(pieces) + self.code[position:]
-
-    def folded(self, start: int, end: int) -> str:
-        """A span of code with everything between its brackets replaced by the fold character."""
-        pieces = []
-        while match := _OPENING.search(self.code, start, end):
-            closing = self.partner[match.start()]
-            pieces.append(self.code[start : match.end()].ljust(closing - start, FOLD))
-            start = closing
-        return "".join(pieces) + self.code[start:end]
+        self.partner = {start: end for start, end in self.partner.items() if self.code[start] != " "}
 
     def block_after(self, position: int) -> int | None:
         """The opening brace that ends the declaration header going on at ``position``, if it has one."""
@@ -97,30 +64,33 @@ class _Source:
 
     def methods(self, start: int, end: int) -> Iterator[dict]:
         """The methods declared directly in a span."""
-        folded, text, code = self.folded(start, end), self.text[start:end], self.code[start:end]
+        folded, text, code = fold(self.code, self.partner, start, end), self.text[start:end], self.code[start:end]
         for match in re.finditer(self.layout.members, folded):
             if match["name"] is None:
                 continue
             span = {group: slice(*match.span(group)) for group, found in match.groupdict().items() if found is not None}
             member = span["member"]
             body = span.get("body", slice(member.stop, member.stop))
-            parameters = span.get("parameters") or span["parameter"]
+            listed = span.get("parameters") or span["parameter"]
+            parameters = fold(self.code, self.partner, start + listed.start, start + listed.stop)
+            marked = self.marker.marked[start + body.start : start + body.stop]
             yield {
                 "offset": start + member.start,
                 "name": text[span["name"]].strip("'\""),
                 "receiver": code[span["receiver"]] if "receiver" in span else None,
-                "parameters": self.folded(start + parameters.start, start + parameters.stop),
+                "parameters": fold_angles(parameters) if self.marker.type_text and "<" in parameters else parameters,
                 "head": text[member.start : body.start],
                 "body": text[body],
                 "tail": text[body.stop : member.stop],
                 "head_code": code[member.start : body.start],
-                "code": _INDENTATION.sub("\n", self._without_outermost(code[body], folded[body])),
+                "code": _INDENTATION.sub("\n", self._without_outermost(marked, folded[body])),
             }
 
-    def _without_outermost(self, code: str, folded: str) -> str:
-        """Overwrite the character that marks an uncounted operation with one that counts for nothing."""
-        match = self.layout.before_outermost and re.match(self.layout.before_outermost, folded)
-        return f"{code[: match.end()]}+{code[match.end() + 1 :]}" if match else code
+    def _without_outermost(self, marked: list[str], folded: str) -> str:
+        """A body in which the character of an uncounted operation is overwritten by one that counts for nothing."""
+        if match := self.layout.before_outermost and re.match(self.layout.before_outermost, folded):
+            marked[match.end()] = "+"
+        return "".join(marked)
 
     def declared_classes(self) -> Iterator[tuple[str, list[dict]]]:
         """The name and methods of each class body, or of each method where methods stand alone."""
@@ -134,7 +104,7 @@ class _Source:
             name, scopes = match["name"], [opening]
             if layout.owner:
                 header = self.code[match.end() : opening]
-                name = header[slice(*re.match(layout.owner, _fold_angles(header)).span("name"))]
+                name = header[slice(*re.match(layout.owner, fold_angles(header)).span("name"))]
             if layout.inner_blocks:
                 scopes += {inner for _, inner in self.blocks(layout.inner_blocks, opening + 1, self.partner[opening])}
             yield name, [method for scope in scopes for method in self.methods(scope + 1, self.partner[scope])]
@@ -154,10 +124,9 @@ class _Source:
 
 def outline(text: str, language: str) -> dict:
     """The ``imports`` and ``classes`` of a file with LF line ends, or the ``problem`` that voids it and its line."""
-    layout = LAYOUTS[language]
-    for mode in layout.modes:
+    for mode in LAYOUTS[language].modes:
         try:
-            source = _Source(text, layout, mode)
+            source = _Source(text, language, mode)
             return {"imports": ";".join(_IMPORT.findall(source.code)), "classes": source.classes()}
         except SyntaxProblem as problem:
             failure = {"problem": problem.reason, "problem_line": text.count("\n", 0, problem.offset) + 1}

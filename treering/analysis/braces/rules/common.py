@@ -4,29 +4,24 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from treering.analysis.braces.marks import MARKS, THEN_ARROW, THEN_BODY, THEN_COLON, TYPE_END, TYPE_START
 from treering.functions.text import ASCII_NAME, BOOLEAN_OPERATORS, SPACE, WORD_START
 
 NOTHING = r"\A(?!)"
 # Stands in a field pattern for the name by which the method knows its own object.
 SELF = "<self>"
 
-# In code, whatever is neither white space nor punctuation belongs to a name.
-LETTER = r'[^\t\n\x0b\f\xa0 !"#%&\x27()*+,\-./:;<=>?@\[\\\]^`{|}~]'
+# In code, whatever is neither white space, punctuation nor a mark belongs to a name.
+LETTER = rf'[^\t\n\x0b\f\xa0 !"#%&\x27()*+,\-./:;<=>?@\[\\\]^`{{|}}~{MARKS}]'
 START, END = f"(?<!{LETTER})", f"(?!{LETTER})"
 NAME = rf"(?!\d){LETTER}++"
 # Passes quickly over places where no name or bracket starts. Like the other leading lookaheads, it only saves time.
 TOKEN = rf'(?![ \n"=+*0123456789])(?!(?<={LETTER}){LETTER})'
-# Java recurses for each repetition of a group that can backtrack, so such repetitions are possessive or bounded.
+# Java recurses for each repetition of a group that can backtrack, so such repetitions are possessive.
 QUALIFIERS = rf"(?:{NAME}\.)*+"
 DOTTED = rf"{NAME}(?:\s*+\.\s*+{NAME})*+"
 
 
-def _nested(opening: str, content: str, closing: str, depth: int = 6) -> str:
-    """A bracketed group with groups inside it. This only serves to tell look-alikes apart, so a few levels do."""
-    inner = "" if depth == 1 else f"|{_nested(opening, content, closing, depth - 1)}"
-    return f"{opening}(?:{content}{inner})*+{closing}"
-
-
 def either(*alternatives: str) -> str:
     """The first of the alternatives that matches."""
     return f"(?:{'|'.join(alternatives)})"
@@ -37,11 +32,9 @@ def words(listed: str) -> str:
     return either(*listed.split()) + END
 
 
-PARENS = _nested(r"\(", r"[^()]++", r"\)")
-BRACKETS = _nested(r"[(\[{]", r"[^()\[\]{}]++", r"[)\]}]")
-ANGLES = _nested("<", "[-=]>|[^<>]", ">")
-# Unlike ANGLES this does not match a pair of comparisons.
-TYPE_ARGUMENTS = _nested("<", r'[\w\s,.?\[\]"]++|[|&](?![|&])|\([^()]*+\)|\{[^{}]*+\}', ">")
+# A marked type or list of type arguments, and an opening parenthesis by what follows its partner.
+ANGLES = f"{TYPE_START}[^{TYPE_END}]*+{TYPE_END}"
+BEFORE_BODY, BEFORE_ARROW, BEFORE_COLON = (rf"\s*+\({sign}" for sign in (THEN_BODY, THEN_ARROW, THEN_COLON))
 CAPITALIZED = f"[A-Z]{LETTER}*+"
 CLASS_DECLARATION = f"(?=c){WORD_START}class{SPACE}++(?<name>{ASCII_NAME})"
 
@@ -71,7 +64,7 @@ class Rules:
     # Whether the signature counts towards non-blank lines and used types.
     counts_signature: bool = False
     # Removed from a folded parameter list before its items are counted.
-    not_parameters: str = ANGLES
+    not_parameters: str = NOTHING
     own_object: str = "this"
     fields: str = rf"{START}{SELF}\s*+\.\s*+(?<name>{LETTER}++)"
     # Declarations that give a `variable` a `type` or a `constructed` class. Strong ones beat weak ones.

@@ -1,13 +1,15 @@
 """The counting rules of C#."""
 
+from treering.analysis.braces.marks import TYPE_END, TYPE_START
 from treering.analysis.braces.rules.common import (
+    ANGLES,
+    BEFORE_ARROW,
+    BEFORE_BODY,
     CAPITALIZED,
     CLASS_DECLARATION,
     END,
     NAME,
-    PARENS,
     START,
-    TYPE_ARGUMENTS,
     Rules,
     either,
     named_call,
@@ -24,16 +26,16 @@ _OTHER_WORDS = (
 )
 # These are keywords only in some places, and can also be the names of methods.
 _CONTEXTUAL_WORDS = "await async var when and or not where select orderby by on equals"
-_GENERIC_NAME = f"{NAME}(?:{TYPE_ARGUMENTS})?"
+_GENERIC_NAME = f"{NAME}(?:{ANGLES})?"
 
 _LOOKALIKES = START + either(
-    rf"(?:new|is|case){END}\s*+(?:{_GENERIC_NAME}(?:\.{_GENERIC_NAME})*+)?",  # new Point(1, 2), is Point(1, 2)
+    rf"new{END}\s*+(?:{_GENERIC_NAME}(?:\.{_GENERIC_NAME})*+)?",  # new Point(1, 2)
     words(_STATEMENTS),
     either(*_CONTEXTUAL_WORDS.split()) + r"\s",
-    rf"{_GENERIC_NAME}[?\[\]]*+\s++(?!when\s){_GENERIC_NAME}(?=\s*+{PARENS}\s*+(?:=>|where\s))",  # int Local() =>
-    rf"{_GENERIC_NAME}(?=\s*+{PARENS}\s*+\{{)",  # int Local() {
+    rf"{_GENERIC_NAME}[?\[\]]*+\s++(?!when\s){_GENERIC_NAME}(?={BEFORE_ARROW})",  # int Local() =>
+    f"{_GENERIC_NAME}(?={BEFORE_BODY})",  # int Local() {
 )
-_CAST = r"(?<![\w)\]>])\([\w.<>?\[\]]++\)(?=\()"
+_CAST = rf"(?<![\w)\]{TYPE_END}])\([\w.<>{TYPE_START}{TYPE_END}?\[\]]++\)(?=\()"
 
 CSHARP = Rules(
     declaration=CLASS_DECLARATION,

@@ -1,13 +1,14 @@
 """The counting rules of Java."""
 
+from treering.analysis.braces.marks import THEN_MORE, TYPE_END, TYPE_START
 from treering.analysis.braces.rules.common import (
     ANGLES,
+    BEFORE_BODY,
     CLASS_DECLARATION,
     DOTTED,
     END,
     NAME,
     NOTHING,
-    PARENS,
     QUALIFIERS,
     SELF,
     START,
@@ -31,22 +32,21 @@ _LOOKALIKES = either(
     words(_STATEMENTS),
     r"when\s",
     rf"(?:this|super|{NAME}\s++{NAME})(?=\s*+\()",  # this(1), void run()
-    rf"{NAME}(?=\s*+{PARENS}\s*+(?:\{{|throws\s))",  # List<T> all() {
+    f"{NAME}(?={BEFORE_BODY})",  # List<T> all() {
 )
 
 # A plain type is kept. Of a generic type, an array type or an earlier declarator only the last character is matched.
-_DECLARED_TYPE = either(rf"{START}(?<!\.)(?!{words(_STATEMENTS)})(?<type>{DOTTED})\s++", r"[>\],]\s*+")
-_VARIABLES = rf"(?<variable>(?:{NAME}(?:\s*+=\s*+[\w.]++)?\s*+,\s*+){{0,16}}{NAME})\s*+"
-_CONSTRUCTION = rf"=\s*+new\s++{QUALIFIERS}(?<constructed>{NAME})\s*+(?:{ANGLES})?(?!{PARENS}\s*+\.)\("
+_DECLARED_TYPE = either(rf"{START}(?<!\.)(?!{words(_STATEMENTS)})(?<type>{DOTTED})\s++", rf"[{TYPE_END}\],]\s*+")
+_VARIABLE = rf"(?<variable>{NAME})\s*+"
+_CONSTRUCTION = rf"=\s*+new\s++{QUALIFIERS}(?<constructed>{NAME})\s*+(?:{ANGLES})?\((?!{THEN_MORE})"
 _LOCALS = either(
     rf"{START}(?:instanceof|case)\s++{DOTTED}",  # pattern variables are not locals
-    "->",
-    _DECLARED_TYPE + _VARIABLES + either(_CONSTRUCTION, "=(?!=)", "[;:]"),
+    _DECLARED_TYPE + _VARIABLE + either(_CONSTRUCTION, "=(?!=)", "[;:]"),
 )
 
 _TYPE_OR_NAME = either(
     rf"(?:new|instanceof|throws|extends|implements|super)\s++{DOTTED}",
-    rf"{DOTTED}(?=[<>]|\[\]|::|\.\.\.|\s++(?!instanceof\s){NAME})",  # Map.Entry entry
+    rf"{DOTTED}(?=[<>{TYPE_START}]|\[\]|::|\.\.\.|\s++(?!instanceof\s){NAME})",  # Map.Entry entry
     rf"{NAME}(?!\s*+\()",
 )
 _DECLARED_NAME = rf"(?:\s++(?!(?:instanceof|extends|implements)\s){NAME})?"
@@ -67,7 +67,7 @@ JAVA = Rules(
     lookalikes=rf"@\s*+{DOTTED}|{START}{_LOOKALIKES}",
     callee=named_call(dot=rf"\.(?:\s*+{ANGLES})?"),
     counts_signature=True,
-    not_parameters=rf"{ANGLES}|\A[^,]*\bthis\b",
+    not_parameters=r"\A[^,]*\bthis\b",
     fields=rf"{START}{SELF}\s*+\.\s*+(?!new\s)(?<name>{NAME})(?!\s*+\()",
     weak_locals=TOKEN + _LOCALS,
     method_imports=rf"import\s++static\s++(?:{NAME}\.(?={NAME}\.))*+(?<imported>{NAME})\.(?<local>{NAME})",

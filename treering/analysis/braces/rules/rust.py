@@ -2,13 +2,10 @@
 
 from treering.analysis.braces.rules.common import (
     ANGLES,
-    BRACKETS,
     CAPITALIZED,
     END,
     NAME,
-    PARENS,
     START,
-    TOKEN,
     Rules,
     either,
     named_call,
@@ -19,50 +16,25 @@ from treering.functions.text import ASCII_NAME, SPACE, WORD_START
 _STATEMENTS = "if else while match return break in as mut ref move dyn impl where pub"
 _OTHER_WORDS = "for loop let const static fn struct enum trait type use mod crate super self"
 
-_LIFETIME = r"\x27\w++"
-_PATTERN = rf'(?:(?!{words("if else in")})\w++|\.\.=|[\s:|@&"-]++|\.|{BRACKETS}){{1,256}}+'
-_ARM_GUARD = rf"if{END}(?:[^(){{}};,=]++|=(?!>)|{PARENS})*+=>"
-
-_AFTER_KEYWORD = either(
-    rf"let{END}[^=;]*+",
-    rf"for\s{_PATTERN}",
-    rf"(?:fn|struct){END}\s*+(?:{NAME})?",
-    rf"enum\s[^{{]*+{BRACKETS}",
-    words(f"{_STATEMENTS} Fn FnMut FnOnce"),
-)
 _LOOKALIKES = either(
-    rf"[{{}},]{_PATTERN}(?==>|{_ARM_GUARD})",  # Some(x) =>
-    r"(?<=[(,=]|[,=e] )\|[^|;{]*+\|",  # |Wrapper(x)|
-    START + _AFTER_KEYWORD,
+    START + either(rf"(?:fn|struct){END}\s*+(?:{NAME})?", words(f"{_STATEMENTS} Fn FnMut FnOnce")),
     rf"::\s*+{NAME}(?!\s*+\()",
 )
 
-_BINDING_START = either(rf"{START}(?:let|const|static)\s", "[|(]", r",(?=[^{};(|]{0,200}+\|)")
-_BEFORE_TYPE = either(
-    rf"{_BINDING_START}\s*+(?:mut\s++)?(?:{NAME}|{PARENS})\s*+:(?!:)",  # let v: T, |v: T|
-    rf"{START}as\s",
-    "->",
-    "::(?=<)",
-    rf"{START}(?={CAPITALIZED}\s*+\{{)",  # T { a: 1 }
-)
-_TYPE_PREFIX = either(r"[&*\s]", _LIFETIME, words("mut const dyn impl")) + "*+"
-_TYPE = either(BRACKETS, ANGLES, f"{NAME}(?:::{NAME})*+(?:{ANGLES})?")
-_SELF_PARAMETER = rf"\A\s*+&?\s*+(?:{_LIFETIME}\s++)?(?:mut\s++)?self{END}(?:[^,<]++|{ANGLES})*+"
-
 RUST = Rules(
     declaration=f"(?=s){WORD_START}struct{SPACE}++(?<name>{ASCII_NAME})",
     reserved=f"{_STATEMENTS} {_OTHER_WORDS}",
     branches=rf"(?=[ifwlm])(?<![\w#\x27]){words('if for while loop match')}",
-    discounts=START + either(_ARM_GUARD, r"for\s*+<", rf"impl{END}[^{{;]*?\sfor\s"),
+    discounts=START + either(r"for\s*+<", rf"impl{END}[^{{;]*?\sfor\s"),
     lookalikes=_LOOKALIKES,
     callee=named_call(),
     other_calls=either(rf"::\s*+(?:{NAME}|{ANGLES})\s*+\(", r"[)\]]\(", r"\.\d++\("),
-    not_parameters=either(ANGLES, _SELF_PARAMETER),
+    not_parameters=rf"\A\s*+&?\s*+(?:\x27\w++\s++)?(?:mut\s++)?self{END}[^,]*+",
     own_object="self",
     weak_locals=rf"{START}let\s++(?:mut\s++)?(?<variable>{NAME})\s*+=\s*+(?<type>{CAPITALIZED})::",
     strong_locals=rf"{START}let\s++(?:mut\s++)?(?<variable>{NAME})\s*+:\s*+&?(?<type>{CAPITALIZED})",
     locals_in_raw_text=True,
     calls_on_classes=False,
-    type_regions=f"{TOKEN}{_BEFORE_TYPE}{_TYPE_PREFIX}(?<types>{_TYPE})",
+    type_regions=rf"(?<types>{ANGLES}|(?=[A-Z]){START}{CAPITALIZED}(?=\s*+\{{))",
     type_name=rf"(?<![\w\x27]){NAME}(?!::)",
 )

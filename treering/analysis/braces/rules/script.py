@@ -1,17 +1,18 @@
 """The counting rules of JavaScript and TypeScript."""
 
+from treering.analysis.braces.marks import THEN_MORE
 from treering.analysis.braces.rules.common import (
     ANGLES,
+    BEFORE_ARROW,
+    BEFORE_BODY,
+    BEFORE_COLON,
     CLASS_DECLARATION,
     DOTTED,
     END,
     NAME,
-    NOTHING,
-    PARENS,
     QUALIFIERS,
     SELF,
     START,
-    TYPE_ARGUMENTS,
     Rules,
     either,
     named_call,
@@ -24,6 +25,7 @@ _STATEMENTS = (
 _OTHER_WORDS = (
     "default try finally break continue class function const let var new this super import export null true false"
 )
+_MODIFIERS = "async get set static public protected private"
 # After a dot a keyword is an ordinary property, as in promise.catch().
 _KEYWORD_START = r"(?<![\w$.#])"
 
@@ -39,16 +41,14 @@ _LOOKALIKES = START + either(
     rf"function{END}[\s*]*+(?:{NAME})?",
     words(_STATEMENTS),
     r"of\s",
-    rf"async(?=\s*+{PARENS}\s*+(?:=>|:))",
-    rf"{NAME}(?=\s*+{PARENS}\s*+\{{)",  # { run() { } }
-)
-_METHOD_WITH_RESULT_TYPE = (
-    rf"[{{}},;]\s*+(?:{words('async get set static public protected private')}\s*+)*+{NAME}(?={PARENS}\s*+:)"
+    rf"async(?=(?:\s*+{ANGLES})?(?:{BEFORE_ARROW}|{BEFORE_COLON}))",
+    f"{NAME}(?=(?:{ANGLES})?{BEFORE_BODY})",  # { run() { } }
 )
+_METHOD_WITH_RESULT_TYPE = rf"[{{}},;]\s*+(?:{words(_MODIFIERS)}\s*+)*+{NAME}(?=(?:{ANGLES})?{BEFORE_COLON})"
 
 _DECLARATOR = rf"(?:{_KEYWORD_START}(?:const|let|var)\s++|,\s*+(?={NAME}\s*+=\s*+new\s))(?<variable>{NAME})"
 # These three match only where they are the whole initializer or annotation.
-_CONSTRUCTION = rf"new\s++{QUALIFIERS}(?<constructed>{NAME})(?!\s*+(?:{ANGLES})?+(?:{PARENS})?+(?:\s*+[.?|&]|\[| as ))"
+_CONSTRUCTION = rf"new\s++{QUALIFIERS}(?<constructed>{NAME})(?!\s*+(?:{ANGLES})?+(?:\({THEN_MORE}|\s*+[.?|&]|\[| as ))"
 _PLAIN_NAME = rf"(?<type>{NAME})(?![ \t]*+[^,;)}}\s]|\s*+[.?|&+])"
 _PLAIN_TYPE = rf"(?<type>{NAME})(?:{ANGLES})?+(?![ \t]*+[.\[|&])"
 
@@ -70,7 +70,6 @@ JAVASCRIPT = Rules(
     discounts=r"(?:,|[^)\s]\s*+\{|\A\{)\s*+default\s*+:",  # { default: 1 }
     lookalikes=_LOOKALIKES,
     callee=named_call(r"\??\.", f"(?!{words('super import')})", f"#?{NAME}", r"(?:\?\.\s*+)?"),
-    not_parameters=NOTHING,
     ordered_locals=rf"{_DECLARATOR}\s*+=\s*+{either(_CONSTRUCTION, _PLAIN_NAME)}",
 )
 
@@ -79,6 +78,6 @@ TYPESCRIPT = Rules(
     branches="(?=[ifw?}])" + _BRANCHES,
     discounts=rf"{_KEYWORD_START}do{END}(?!\s*+[:(?])",  # the while of a do-while does not count
     lookalikes=either(_LOOKALIKES, _METHOD_WITH_RESULT_TYPE),
-    callee=named_call(r"\??\.", f"(?!import{END})", f"#?{NAME}", rf"(?:!|\?\.\s*+)?(?:{TYPE_ARGUMENTS})?"),
+    callee=named_call(r"\??\.", f"(?!import{END})", f"#?{NAME}", rf"(?:!|\?\.\s*+)?(?:{ANGLES})?"),
     weak_locals=rf"{_DECLARATOR}!?\s*+(?::\s*+(?:{_PLAIN_TYPE}|[^=;\n]*+))?(?:\s*+=\s*+{_CONSTRUCTION})?",
 )
