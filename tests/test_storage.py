@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import json
 import shutil
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.odd_lake import stored
 from tests.support import assert_rows, rows, table, trees
-from treering.schemas import RESULT_TABLES
+from treering.concurrency import concurrently
+from treering.functions.paths import partition_folders
+from treering.generations import Generations
+from treering.plans.queries import export_flat_files, write_partitioned_table, write_raw_payloads
+from treering.schemas import DETAIL_TABLES, RESULT_TABLES
 from treering.sinks import catalog, raw
 from treering.sinks.branch_table import BranchTable
 from treering.sinks.class_history import ClassHistory
 from treering.sinks.tables import write_processed
 from treering.sources import working_trees
-from treering.sources.published import load_processed, read_raw_documents, stored_format
-from treering.sources.tables import read_stored
-from treering.workspace import Workspace, materialize
+from treering.sources.published import load_processed, stored_format
+from treering.workspace import Workspace, materialize, scratch_scope
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
@@ -32,51 +39,107 @@ def test_a_workspace_removes_nothing_outside_itself(spark, tmp_path, path):
     assert len(list(tmp_path.iterdir())) == 2
 
 
-def test_formats_are_loaded_in_order_of_precedence_and_replaced_by_empty_tables(spark, tmp_path):
-    folder, formats = str(tmp_path), ["csv", "json", "parquet"]
-    versions = {name: table(spark, "stored_commit_summary", [stored("commit_summary", None, name)]) for name in formats}
-    for name, version in versions.items():
+def test_a_scope_releases_its_scratch_tables_except_those_kept(spark):
+    def on_disk(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    outer = materialize(spark.range(1))
+    with scratch_scope() as kept:
+        used, result = concurrently(spark, lambda: materialize(outer), lambda: materialize(outer))
+        kept.append(result)
+    assert [on_disk(table) for table in (outer, used, result)] == [True, False, True]
+
+
+def test_only_a_complete_generation_becomes_current_and_none_is_deleted(spark, tmp_path):
+    assert Generations(spark, str(tmp_path), "out").current() is None
+    for _ in range(11):
+        with Generations(spark, str(tmp_path), "out").writing() as complete:
+            pass
+        assert Generations(spark, str(tmp_path), "out").current() == complete.path
+    with pytest.raises(ZeroDivisionError), Generations(spark, str(tmp_path), "out").writing():
+        raise ZeroDivisionError
+    assert Generations(spark, str(tmp_path), "out").current() == complete.path
+    assert len(list(tmp_path.glob("out_*"))) == 12
+
+
+@pytest.mark.parametrize("job", [write_partitioned_table, export_flat_files, write_raw_payloads])
+def test_a_job_runs_again_into_a_root_that_it_did_not_create(spark, odd_lake, empty_lake, tmp_path, job):
+    first = rows(job(spark, odd_lake, f"{tmp_path}/own"))
+    shutil.copytree(tmp_path / "own", tmp_path / "inherited")
+    inherited = set(tmp_path.glob("inherited/**/*"))
+    assert rows(job(spark, odd_lake, f"{tmp_path}/inherited")) == first != []
+    assert rows(job(spark, empty_lake, f"{tmp_path}/inherited")) == []
+    assert inherited < set(tmp_path.glob("inherited/**/*"))
+
+
+def test_formats_are_loaded_in_order_of_precedence_and_empty_tables_leave_no_file(spark, tmp_path):
+    folder, formats = str(tmp_path), ["parquet", "json", "csv"]
+    for name in formats:
+        version = table(spark, "stored_commit_summary", [stored("commit_summary", None, name)])
         write_processed(version, folder, name)
-    nested = "parquet/repo=0280/branch=feature%2F1.10/execution_id=*/commit_hash=parquet/commit_date=x/*.parquet"
-    assert len(list(tmp_path.glob(nested))) == 1
-    for name, version in versions.items():
+        write_processed(version.where("false"), f"{folder}/empty", name)
         assert stored_format(spark, folder) == name
         assert_rows(load_processed(spark, folder, "commit_summary"), version)
-        write_processed(version.where("false"), folder, name)
-    nothing = load_processed(spark, folder, "commit_summary")
+    nested = "parquet/repo=0280/branch=feature%2F1.10/execution_id=*/commit_hash=parquet/commit_date=x/*.parquet"
+    assert len(list(tmp_path.glob(nested))) == 1
+    nothing = load_processed(spark, f"{folder}/empty", "commit_summary")
     assert (nothing.collect(), nothing.schema) == ([], RESULT_TABLES["commit_summary"])
-    assert not list(tmp_path.rglob("part-*"))
+    assert not list(tmp_path.glob("empty/**/part-*"))
+
 
+def test_partition_folders_are_those_that_spark_writes(spark, tmp_path):
+    values = [None, "", *("".join(map(chr, range(start, start + 32))) for start in (1, 33, 65, 96))]
+    keyed = spark.createDataFrame([(value, 1) for value in values], "key string, value int")
+    keyed.write.parquet(f"{tmp_path}/table", partitionBy="key")
+    written = [(folder.name,) for folder in tmp_path.glob("table/key=*")]
+    assert_rows(keyed.select(partition_folders(["key"])).distinct(), written)
 
-def test_a_commit_too_large_for_one_document_continues_on_further_pages(spark, small_lake, tmp_path):
-    tables = read_stored(spark, small_lake)
-    raw.write_documents(raw.assemble_documents(tables, page_rows=20), f"{tmp_path}/raw")
-    pages, whole = read_raw_documents(spark, f"{tmp_path}/raw"), raw.assemble_documents(tables)
-    assert pages.count() > whole.count() == tables["commits"].count()
-    assert_rows(raw.document_totals(pages), raw.document_totals(whole))
 
+def test_a_commit_of_any_size_is_exactly_one_document(spark, tmp_path):
+    runs = {"commits": ["large", None, "bare"], "commit_summary": ["large", "orphan"]}
+    tables = {
+        name: table(spark, f"stored_{name}", [stored(name, run, "c1") for run in runs.get(name, [None, "orphan"])])
+        for name in RESULT_TABLES
+    }
+    one_file = table(spark, "stored_file_metrics", [stored("file_metrics", "large", "c1")])
+    many_files = one_file.withColumn("loc", F.explode(F.expr("sequence(1, 260000)")))
+    raw.write_documents(tables | {"file_metrics": tables["file_metrics"].unionByName(many_files)}, f"{tmp_path}/raw")
 
-def test_a_dataset_from_elsewhere_is_never_replaced(spark, tmp_path):
+    [file] = tmp_path.glob("raw/repo=0280/commit_hash=c1/part-*")
+    documents = {found["execution_id"]: found for found in map(json.loads, file.read_text().splitlines())}
+    sizes = {run: [len(found[name]) for name in DETAIL_TABLES] for run, found in documents.items()}
+    assert sizes == {"large": [0, 0, 260_000], None: [1, 1, 1], "bare": [0, 0, 0]}
+    assert sorted(row["loc"] for row in documents["large"]["file_metrics"]) == list(range(1, 260_001))
+    assert [run for run, found in documents.items() if "commit_summary" in found] == ["large"]
+
+
+def test_a_dataset_or_catalog_table_from_elsewhere_is_never_replaced(spark, tmp_path):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv/precious.csv").write_text("kept")
-    with pytest.raises(FileExistsError):
-        write_processed(table(spark, "stored_commits", []), str(tmp_path), "csv")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_processed(spark.range(1), str(tmp_path), "csv")
     assert (tmp_path / "csv/precious.csv").read_text() == "kept"
 
+    spark.sql("CREATE DATABASE elsewhere")
+    spark.range(3).write.saveAsTable("elsewhere.commits")
+    with pytest.raises(ValueError, match="left alone"):
+        catalog.register_tables(spark, "elsewhere", str(tmp_path))
+    assert spark.table("elsewhere.commits").count() == 3
 
-@pytest.mark.parametrize(("folder", "stored_rows"), [("own", 2), ("inherited", 4)])
-def test_a_branch_is_replaced_without_touching_the_files_of_others(spark, tmp_path, folder, stored_rows):
+
+@pytest.mark.parametrize(("same_writer", "stale_folders"), [(True, 0), (False, 1)])
+def test_a_branch_is_replaced_without_touching_the_files_of_others(spark, tmp_path, same_writer, stale_folders):
     old = [stored("file_metrics", "old", "c1"), stored("file_metrics", "old", "c1", branch="other")]
-    BranchTable(spark, f"{tmp_path}/own", "file_metrics").publish(table(spark, "stored_file_metrics", old))
-    shutil.copytree(tmp_path / "own", tmp_path / "inherited")
-    untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/*/branch=other/*")}
+    first = BranchTable(spark, str(tmp_path), "file_metrics")
+    first.publish(table(spark, "stored_file_metrics", old))
+    untouched = {file: file.stat().st_mtime_ns for file in tmp_path.glob("**/branch=other/*")}
 
-    shared = BranchTable(spark, f"{tmp_path}/{folder}", "file_metrics")
+    shared = first if same_writer else BranchTable(spark, str(tmp_path), "file_metrics")
     for _ in range(2):
         shared.publish(table(spark, "stored_file_metrics", [stored("file_metrics", "new", "c2")]))
-    assert rows(shared.read().select("branch", "execution_id")) == [("feature/1.10", "new"), ("other", "old")]
-    assert spark.read.parquet(f"{tmp_path}/{folder}").count() == stored_rows
-    assert untouched == {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/*/branch=other/*")}
+    assert rows(first.read().select("branch", "execution_id")) == [("feature/1.10", "new"), ("other", "old")]
+    assert len(list(tmp_path.glob("**/branch=feature*"))) == 1 + stale_folders
+    assert untouched and untouched == {file: file.stat().st_mtime_ns for file in tmp_path.glob("**/branch=other/*")}
 
 
 @pytest.mark.parametrize("arrivals", [[None, "a", "b"], ["b", None, "a", None]])
@@ -101,7 +164,8 @@ def test_working_trees_round_trip_in_many_listings_and_stay_inside_their_root(sp
     kept = {"a/b/c/.d": b"", "a/_e f=ü%41.gz": b"\xff", "mirror.git/x": b"x", "[g]*": b"g"}
     refused = {"../../../escaped": b"x", "/absolute": b"x", "a/.git/HEAD": b"x", "n" * 300: b"x"}
     root = Workspace(spark, "checkouts", str(tmp_path))
-    working_trees.check_out(*trees(spark, {"..": kept | refused, "a/b": kept}), root)
+    set_aside = working_trees.check_out(*trees(spark, {"..": kept | refused, "a/b": kept}), root)
+    assert_rows(set_aside.select("file_path"), [(path,) for path in refused if ".git" not in path])
     entries, blobs = working_trees.as_trees(working_trees.scan(spark, root.path, listing_budget=1))
     found = entries.join(blobs, ["repo", "blob_id"]).select("commit_hash", "file_path", "content")
     assert_rows(found, [(commit, *file) for commit in ("..", "a/b") for file in kept.items()])

@@ -7,20 +7,18 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from treering.functions.paths import repository_name
+from treering.generations import Generations
 from treering.named_queries import named_queries
-from treering.plans.analyze import DEFAULT_DATABASE, Output, analyze_requests, write_sql_files
+from treering.plans.analyze import RUN_LABEL, analyze_requests, load_run_output
 from treering.plans.backfill import BATCHES, Backfill
-from treering.plans.publish import rebuild_reports
-from treering.plans.refresh import refresh_buckets
+from treering.plans.bundles import BUNDLES_LABEL, publish_bundles
+from treering.plans.layout import Prefixes
+from treering.plans.publish import REPORT_LABEL, rebuild_reports
+from treering.plans.refresh import DEFAULT_DATABASE, refresh_buckets
 from treering.session import build_session
-from treering.sources.git_clones import export_clones
-from treering.sources.published import load_run_output
-from treering.sources.request_files import read_request_files
+from treering.sources.request_files import read_prefixes, read_request_files
 from treering.sources.tables import SourceExport, read_table
-from treering.workspace import Workspace
 
 
 def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -29,33 +27,28 @@ def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_table(spark, options.lake, "run_requests")
 
 
-def export(spark: SparkSession, options: Namespace) -> None:
-    """Export the history of Git clones to a new lake folder."""
-    pairs = [(clone.rstrip("/"), branch) for clone in options.clones for branch in options.branch or ["main"]]
-    branches = spark.createDataFrame(pairs, "clone string, branch string")
-    export_clones(branches.withColumn("repo", repository_name(F.col("clone")))).write(options.lake)
+def _prefixes(spark: SparkSession, options: Namespace) -> Prefixes:
+    return Prefixes(**read_prefixes(spark, options.config)) if options.config else Prefixes()
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Analyse the requested commits and write tables, raw documents, summaries and manifests."""
+    job, label = (publish_bundles, BUNDLES_LABEL) if options.bundles else (analyze_requests, RUN_LABEL)
     source = SourceExport.read(spark, options.lake)
-    summaries = analyze_requests(_requests(spark, options), source, options.output, options.database)
-    print(f"Analysed {summaries.count()} commits into {options.output}")
+    summaries = job(_requests(spark, options), source, options.output, _prefixes(spark, options))
+    print(f"Analysed {summaries.count()} commits into {Generations(spark, options.output, label).current()}")
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild every bucket as Parquet in a new folder, register it and switch the dashboard views over."""
-    lake = Workspace(spark, options.database, options.output)
-    source = SourceExport.read(spark, options.lake)
-    refresh_buckets(_requests(spark, options), source, lake, options.database).show(truncate=False)
-    print(f"Wrote {lake.path} and registered it as the database {lake.name}")
+    """Rebuild every requested bucket as Parquet, register it and switch the dashboard views over."""
+    inputs = _requests(spark, options), SourceExport.read(spark, options.lake)
+    refresh_buckets(*inputs, options.output, options.database, _prefixes(spark, options)).show(truncate=False)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the summaries and SQL files of an earlier run from its tables, without analysing again."""
-    reports = rebuild_reports(load_run_output(spark, options.run), options.output)
-    write_sql_files(spark, Output(options.output), options.database, tables_root=options.run)
-    print(f"Wrote {reports.count()} summaries into {options.output}")
+    """Rebuild the summaries of the last run into a folder from its tables, without analysing again."""
+    reports = rebuild_reports(load_run_output(spark, options.output, _prefixes(spark, options)), options.output)
+    print(f"Wrote {reports.count()} summaries into {Generations(spark, options.output, REPORT_LABEL).current()}")
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -87,14 +80,12 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return subparser
 
-    exporting = command(export, "lake")
-    exporting.add_argument("clones", nargs="+", metavar="CLONE", help="absolute path that every executor can read")
-    exporting.add_argument("--branch", action="append", help="may be repeated; main by default")
-    analysing = [command(run, "lake", "output"), command(refresh, "lake", "output")]
-    for subparser in analysing:
+    running, refreshing = command(run, "lake", "output"), command(refresh, "lake", "output")
+    for subparser in (running, refreshing):
         subparser.add_argument("--config", help="JSON request files; by default the lake's run_requests table")
-    for subparser in [*analysing, command(report, "run", "output")]:
-        subparser.add_argument("--database", default=DEFAULT_DATABASE)
+    running.add_argument("--bundles", action="store_true", help="give each request a folder of its own")
+    refreshing.add_argument("--database", default=DEFAULT_DATABASE)
+    command(report, "output").add_argument("--config", help="the run's request files, if they set prefixes")
     command(backfill, "lake", "output").add_argument("--batches", type=int, default=BATCHES)
     querying = command(query, "lake")
     querying.add_argument("name", choices=named_queries(), metavar="NAME")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ Result = TypeVar("Result")
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """Run the jobs at once, in the caller's job group, and return their results in order."""
+    """Run the jobs at once, in the caller's job group and context, and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

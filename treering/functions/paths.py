@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ LANGUAGE_SUFFIXES = {
     "kotlin": ["kt"],
     "swift": ["swift"],
 }
+# The folder name of a null partition value, and the characters that partition folders write as %XX.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_PARTITIONS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 
 def language_of(path: Column) -> Column:
@@ -74,3 +79,18 @@ def relative_module(path: Column, level: Column, module: Column) -> Column:
 def enclosing_folders(path: Column) -> Column:
     """Every folder that holds the path, from the root (the empty string) downwards."""
     return F.transform(F.split(path, "/"), lambda _, depth: F.call_function("substring_index", path, F.lit("/"), depth))
+
+
+def partition_folders(keys: Sequence[str]) -> Column:
+    """The nested ``key=value`` folders in which a partitioned write puts a row."""
+
+    def escaped(character: Column) -> Column:
+        encoded = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_ESCAPED_IN_PARTITIONS), encoded).otherwise(character)
+
+    def folder(key: str) -> Column:
+        characters = F.split(F.nullif(F.col(key).cast("string"), F.lit("")), "")
+        value = F.coalesce(F.array_join(F.transform(characters, escaped), ""), F.lit(NULL_PARTITION))
+        return F.concat(F.lit(f"{key}="), value)
+
+    return F.concat_ws("/", *map(folder, keys))

@@ -1,6 +1,7 @@
 """Jobs that write output from the tables of a lake folder, and return what a reader then finds there.
 
-Without an ``output_root`` they write to scratch space, which lasts until the application ends.
+Without an ``output_root`` they write to scratch space, which lasts until the application ends. Given a root again,
+in this process or another, a job replaces its last output there or goes on with it.
 """
 
 from __future__ import annotations
@@ -9,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treering.analysis.files import restrict_trees
+from treering.generations import Generations
 from treering.history.commits import branch_heads
 from treering.history.requests import WRITE_FLAGS, prepare_requests
 from treering.operators.joins import union_all
-from treering.plans import publish
-from treering.plans.analyze import Output, admit_requests, analyze_requests
+from treering.plans import bundles, publish
+from treering.plans.analyze import admit_requests, analyze_requests
 from treering.plans.backfill import Backfill
+from treering.plans.layout import Prefixes
 from treering.plans.refresh import FORCED_SETTINGS, refresh_buckets, scheduled_runs
 from treering.reports.runs import in_newest_runs, in_older_runs
 from treering.reports.summary import numbered_lines
@@ -22,13 +25,14 @@ from treering.schemas import FILE, RESULT_TABLES, RUN, SNAPSHOT, SUMMARY_MEASURE
 from treering.sinks import catalog, raw
 from treering.sinks.branch_table import BranchTable
 from treering.sinks.class_history import ClassHistory
-from treering.sinks.tables import write_processed
+from treering.sinks.tables import write_quarantine
 from treering.sources import working_trees
 from treering.sources.published import load_processed, read_raw_documents
 from treering.sources.tables import SourceExport, read_stored, read_table, read_trees
-from treering.workspace import Workspace, scratch_path
+from treering.workspace import Workspace, materialize, scratch_path
 
 RUN_BATCHES = 2
+BUNDLE_PREFIXES = Prefixes(raw="landing", processed="/lake/tables/", curated="reports")
 
 
 def _root(spark: SparkSession, output_root: str | None) -> str:
@@ -56,6 +60,15 @@ def analyze_repositories(spark: SparkSession, folder: str, output_root: str | No
     return summaries.select(*commit, *SUMMARY_MEASURES, "execution_id")
 
 
+def publish_run_bundles(
+    spark: SparkSession, folder: str, output_root: str | None = None, prefixes: Prefixes = BUNDLE_PREFIXES
+) -> DataFrame:
+    """Deliver each request's run as a bundle. Returns the tables and reports that the manifests lead to."""
+    root = _root(spark, output_root)
+    bundles.publish_bundles(read_table(spark, folder, "run_requests"), SourceExport.read(spark, folder), root, prefixes)
+    return bundles.describe_bundles(spark, root)
+
+
 def scheduled_run_settings(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the scheduled refresh: the request that each bucket would run, with the settings forced on it."""
     runs = scheduled_runs(prepare_requests(read_table(spark, folder, "run_requests")))
@@ -64,10 +77,9 @@ def scheduled_run_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cloud_refresh_run(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """The scheduled run, into a new lake below the root. Returns what the catalog serves for each bucket and table."""
+    """The scheduled run. Returns what the catalog serves for each bucket and table."""
     requests, export = read_table(spark, folder, "run_requests"), SourceExport.read(spark, folder)
-    lake = Workspace(spark, "lake", output_root)
-    return refresh_buckets(requests, export, lake)
+    return refresh_buckets(requests, export, _root(spark, output_root))
 
 
 def resume_interrupted_analysis(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -94,11 +106,10 @@ def rebuild_summary_report(spark: SparkSession, folder: str, output_root: str |
 
 
 def publish_catalog_tables(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
-    """Publish the five tables in a new lake and retire runs without ids. Returns rows and partitions per branch."""
-    lake = Workspace(spark, "lake", output_root)
-    publish.publish_tables(read_stored(spark, folder), lake.path, lake.name)
-    publish.retire_unidentified_runs(spark, lake, lake.name)
-    return catalog.registered_sizes(spark, lake.name, ["repo", "branch"])
+    """Publish the five tables and retire runs without ids. Returns rows and partitions per branch."""
+    export = publish.publish_tables(read_stored(spark, folder), _root(spark, output_root), catalog.PUBLISHED_DATABASE)
+    publish.retire_unidentified_runs(spark, export, catalog.PUBLISHED_DATABASE)
+    return materialize(catalog.registered_sizes(spark, catalog.PUBLISHED_DATABASE, ["repo", "branch"]))
 
 
 def refresh_dashboard_datasets(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -112,31 +123,32 @@ def scan_working_trees(spark: SparkSession, folder: str, output_root: str | None
     """Check out the head of every branch into a new folder and scan it. Returns each file's size and checksum."""
     checkouts = Workspace(spark, "checkouts", output_root)
     heads = branch_heads(read_table(spark, folder, "git_commits"))
-    working_trees.check_out(*restrict_trees(*read_trees(spark, folder), heads), checkouts)
+    refused = working_trees.check_out(*restrict_trees(*read_trees(spark, folder), heads), checkouts)
+    write_quarantine(refused, checkouts.path, "paths")
     files = working_trees.scan(spark, checkouts.path)
     return files.selectExpr(*FILE, "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256")
 
 
 def write_partitioned_table(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Write class metrics in the five-key partition layout. Returns them as read back."""
-    table = Output(_root(spark, output_root)).paths["class_metrics"]
-    write_processed(read_table(spark, folder, "stored_class_metrics"), table, "parquet")
-    return load_processed(spark, table, "class_metrics", "parquet")
+    tables = {"class_metrics": read_table(spark, folder, "stored_class_metrics")}
+    export = publish.export_tables(tables, _root(spark, output_root), ["parquet"])
+    return load_processed(spark, f"{export.path}/class_metrics", "class_metrics", "parquet")
 
 
 def export_flat_files(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Export the five tables as CSV and JSON. Returns the commits, with their awkward messages, read from both."""
-    output, formats = Output(_root(spark, output_root)), ["csv", "json"]
-    publish.export_tables(read_stored(spark, folder), output.root, formats)
-    exports = {name: load_processed(spark, output.paths["commits"], "commits", name) for name in formats}
+    formats = ["csv", "json"]
+    export = publish.export_tables(read_stored(spark, folder), _root(spark, output_root), formats)
+    exports = {name: load_processed(spark, f"{export.path}/commits", "commits", name) for name in formats}
     return union_all(rows.select(F.lit(name).alias("file_format"), "*") for name, rows in exports.items())
 
 
 def write_raw_payloads(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Write one nested JSON document per run and commit. Returns control totals of the documents as read back."""
-    path = Output(_root(spark, output_root)).paths["raw"]
-    raw.write_documents(raw.assemble_documents(read_stored(spark, folder)), path)
-    return raw.document_totals(read_raw_documents(spark, path))
+    with Generations(spark, _root(spark, output_root), "documents").writing() as generation:
+        raw.write_documents(read_stored(spark, folder), f"{generation.path}/raw")
+    return raw.document_totals(read_raw_documents(spark, f"{generation.path}/raw"))
 
 
 def merge_execution_history(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:

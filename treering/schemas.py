@@ -93,5 +93,4 @@ RAW_DOCUMENT = record(
     ("commit", RESULT_TABLES["commits"]),
     *[(name, T.ArrayType(RESULT_TABLES[name])) for name in DETAIL_TABLES],
     ("commit_summary", RESULT_TABLES["commit_summary"]),
-    ("page", INT),
 )

@@ -9,40 +9,57 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from treering.generations import Markers
 from treering.schemas import STRING
 from treering.sources.published import no_rows
-from treering.workspace import list_names, write_file
+from treering.workspace import list_names, move
 
 
 class BatchLog:
-    """Parquet tables in one folder. A batch writes ``<table>/batch=<name>`` for each, then leaves a marker.
+    """Parquet tables in one folder, to each of which a batch adds ``<table>/batch=<name>``.
 
-    Only batches with a marker are read. Every attempt has a name of its own, so a repeated batch takes the place of
-    a half-written one without anything being changed or deleted. There must be one writer at a time.
+    A batch is staged outside the tables, a marker commits it, and only then does it move in. Even a plain Parquet
+    reader therefore never sees a half-written batch. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType]) -> None:
+        """Open the tables, and finish moving in the last batch if a stop came between."""
         self._spark, self._folder, self._schemas = spark, folder, schemas
+        self._markers = Markers(spark, f"{folder}/_batches")
+        for name in self.live()[-1:]:
+            self._move_in(name)
 
-    def finished(self) -> list[str]:
-        """The names of the finished batches. Later batches have greater names."""
-        return sorted(list_names(self._spark, f"{self._folder}/finished/*"))
+    def count(self) -> int:
+        """How many batches were ever committed."""
+        return self._markers.count()
+
+    def live(self) -> list[str]:
+        """The committed batches that no later one has replaced. Later batches have greater names."""
+        return self._markers.last()
 
     @contextmanager
-    def batch(self) -> Iterator[str]:
-        """Name a new batch, which counts once the block ends without an error."""
-        name = f"{len(self.finished()):010}_{uuid4().hex}"
+    def batch(self, replacing: Sequence[str] = ()) -> Iterator[str]:
+        """Name a new batch, which is committed once the block ends without an error."""
+        name = f"b{self.count():010}_{uuid4().hex}"
         yield name
-        write_file(self._spark, f"{self._folder}/finished/{name}", b"")
+        self._markers.add([*(earlier for earlier in self.live() if earlier not in replacing), name])
+        self._move_in(name)
 
-    def write(self, table: str, batch: str, rows: DataFrame) -> None:
-        """Write a batch's part of a table."""
-        rows.select(*self._schemas[table].names).write.parquet(f"{self._folder}/{table}/batch={batch}")
+    def write(self, table: str, batch: str, rows: DataFrame) -> DataFrame:
+        """Add to a batch's part of a table. Returns that part as it is now, to be read before the commit."""
+        schema, staged = self._schemas[table], f"{self._folder}/staged/{batch}/{table}"
+        rows.select(*schema.names).write.parquet(staged, "append")
+        return self._spark.read.schema(schema).parquet(staged)
 
     def read(self, table: str, batches: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all finished ones, each with its ``batch``."""
+        """The rows of the given batches, or of all live ones, each with its ``batch``."""
         schema, root = T.StructType([*self._schemas[table], T.StructField("batch", STRING)]), f"{self._folder}/{table}"
-        folders = [f"{root}/batch={name}" for name in (self.finished() if batches is None else batches)]
+        folders = [f"{root}/batch={name}" for name in (self.live() if batches is None else batches)]
         if not folders:
             return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+    def _move_in(self, batch: str) -> None:
+        staged = f"{self._folder}/staged/{batch}"
+        for table in list_names(self._spark, f"{staged}/*"):
+            move(self._spark, f"{staged}/{table}", f"{self._folder}/{table}/batch={batch}")

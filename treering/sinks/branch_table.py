@@ -2,38 +2,62 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from treering.operators.joins import join_summary
-from treering.schemas import BRANCH, LONG, RESULT_TABLES
+from treering.functions.paths import partition_folders
+from treering.generations import Generations
+from treering.operators.joins import join_null_safe, union_all
+from treering.schemas import BRANCH, RESULT_TABLES, STRING, record
 from treering.sinks.tables import balanced
-from treering.sources.published import read_if_present
-from treering.workspace import may_replace
+from treering.sources.published import no_rows, read_if_present
+from treering.workspace import Workspace
+
+_OWNERS = record(("repo branch generation", STRING))
 
 
 class BranchTable:
-    """One of the result tables at a path, partitioned by repository and branch."""
+    """One of the result tables at a path, partitioned by repository and branch.
+
+    Each publication is a generation with the ``rows`` of its own branches, and with ``owners``: the generation that
+    now holds each branch of the whole table.
+    """
 
     def __init__(self, spark: SparkSession, path: str, table_name: str) -> None:
-        self._spark, self._path = spark, path
-        self._schema = T.StructType([*RESULT_TABLES[table_name], T.StructField("published", LONG)])
+        self._spark, self._schema = spark, RESULT_TABLES[table_name]
+        self._generations = Generations(spark, path, "publication")
+        self._written_here: dict[str, Workspace] = {}
 
     def publish(self, rows: DataFrame) -> None:
         """Replace the branches of these rows.
 
-        In a table that this process created, the stale files of those branches are removed. In an older table they
-        stay where they are, and readers pass over them.
+        Their stale partitions are removed if this object wrote them. Others stay on disk, and readers pass over them.
         """
-        mode = "overwrite" if may_replace(self._spark, self._path) else "append"
-        stamped = balanced(rows.withColumn("published", F.lit(time.time_ns())), BRANCH)
-        stamped.write.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode, BRANCH)
+        earlier = self._owners()
+        # An empty name is stored as the null partition.
+        branches = rows.selectExpr(*[f"nullif({key}, '') AS {key}" for key in BRANCH]).distinct()
+        with self._generations.writing() as generation:
+            balanced(rows, BRANCH).write.parquet(f"{generation.path}/rows", partitionBy=BRANCH)
+            unchanged = join_null_safe(earlier, branches, BRANCH, "left_anti")
+            owners = unchanged.unionByName(branches.withColumn("generation", F.lit(generation.name)))
+            owners.write.parquet(f"{generation.path}/owners")
+
+        stale = earlier.where(F.col("generation").isin(*self._written_here)).subtract(self._owners())
+        for name, folder in stale.select("generation", partition_folders(BRANCH)).toLocalIterator():
+            self._written_here[name].remove(f"rows/{folder}")
+        self._written_here[generation.name] = generation
 
     def read(self) -> DataFrame:
         """What was last published for each branch."""
-        rows = read_if_present(self._spark, self._path, self._schema)
-        last = rows.groupBy(*BRANCH).agg(F.max("published").alias("published"))
-        return join_summary(rows, last, [*BRANCH, "published"], "left_semi").drop("published")
+        owners = self._owners()
+
+        def owned(name: str) -> DataFrame:
+            rows = read_if_present(self._spark, f"{self._generations.root}/{name}/rows", self._schema)
+            return join_null_safe(rows, owners.where(F.col("generation") == name), BRANCH, "left_semi")
+
+        names = [row.generation for row in owners.select("generation").distinct().collect()]
+        return union_all([no_rows(self._spark, self._schema), *map(owned, names)])
+
+    def _owners(self) -> DataFrame:
+        current = self._generations.current()
+        return read_if_present(self._spark, current and f"{current}/owners", _OWNERS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from treering.schemas import RAW_DOCUMENT, RESULT_TABLES
-from treering.workspace import list_names
+from treering.workspace import exists
 
 # The formats of a processed table in order of precedence, with the options under which any text survives them.
 FORMAT_OPTIONS = {
@@ -29,16 +29,18 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet") -> DataFrame:
+def read_if_present(
+    spark: SparkSession, path: str | None, schema: T.StructType, file_format: str = "parquet"
+) -> DataFrame:
     """Read a folder, restoring partition keys from its sub-folders. A missing folder gives no rows."""
-    if not list_names(spark, path):
+    if path is None or not exists(spark, path):
         return no_rows(spark, schema)
     return spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format]).select(*schema.names)
 
 
 def stored_format(spark: SparkSession, folder: str) -> str | None:
     """The first format in which a table folder holds data."""
-    return next((name for name in FORMAT_OPTIONS if list_names(spark, f"{folder}/{name}/[^_.]*")), None)
+    return next((name for name in FORMAT_OPTIONS if exists(spark, f"{folder}/{name}/[^_.]*")), None)
 
 
 def load_processed(spark: SparkSession, folder: str, table_name: str, file_format: str | None = None) -> DataFrame:
@@ -47,11 +49,6 @@ def load_processed(spark: SparkSession, folder: str, table_name: str, file_forma
     return read_if_present(spark, f"{folder}/{file_format}", RESULT_TABLES[table_name], file_format)
 
 
-def load_run_output(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
-    """The five tables that an analysis left under its output root."""
-    return {name: load_processed(spark, f"{output_root}/processed/{name}", name) for name in RESULT_TABLES}
-
-
 def read_raw_documents(spark: SparkSession, path: str) -> DataFrame:
     """The raw commit documents anywhere below a folder."""
     return spark.read.json(path, RAW_DOCUMENT, recursiveFileLookup=True, mode="FAILFAST")

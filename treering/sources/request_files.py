@@ -47,3 +47,14 @@ def read_request_files(spark: SparkSession, path: str) -> DataFrame:
         .selectExpr("position AS request_id", "submitted_at", "try_parse_json(value) AS config")
         .selectExpr("request_id", "submitted_at", *fields)
     )
+
+
+def read_prefixes(spark: SparkSession, path: str) -> dict[str, str]:
+    """The output prefixes that the request files set. They hold for a whole run, so the files must agree."""
+    parts = "struct<raw string, processed string, curated string>"
+    setting = f"try_variant_get(try_parse_json(value), '$.storage.prefixes', '{parts}')"
+    files = spark.read.text(path, wholetext=True).selectExpr(f"{setting} AS prefixes")
+    choices = files.dropna().distinct().take(2)
+    if len(choices) > 1:
+        raise ValueError(f"The requests in {path} set different prefixes; run them separately.")
+    return {part: prefix for row in choices for part, prefix in row.prefixes.asDict().items() if prefix is not None}

@@ -65,8 +65,3 @@ class SourceExport:
     def read(cls, spark: SparkSession, folder: str) -> SourceExport:
         """The export in a lake folder."""
         return cls(**{part: read_table(spark, folder, name) for part, name in _EXPORT_TABLES.items()})
-
-    def write(self, folder: str) -> None:
-        """Save the export in a lake folder that does not hold one yet."""
-        for part, name in _EXPORT_TABLES.items():
-            getattr(self, part).write.parquet(f"{folder}/{name}.parquet")

@@ -9,38 +9,34 @@ from __future__ import annotations
 import errno
 import posixpath
 from collections import deque
-from functools import cache, partial
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treering.functions.per_row import with_computed
 from treering.operators.joins import union_all
-from treering.schemas import BINARY, BLOB, BOOLEAN, FILE, STRING, records
+from treering.schemas import BLOB, BOOLEAN, FILE
 from treering.session import task_count
-from treering.workspace import Workspace, materialize_counted
+from treering.shipping import ship_package
+from treering.task_files import open_root, with_content, write_bytes
+from treering.workspace import Workspace, absolute, materialize, materialize_counted
 
 LISTING_BUDGET = 5_000
 
-_LISTING = records(("path", STRING), ("is_folder", BOOLEAN))
 _UNREPRESENTABLE = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
 _LEAVES_ITS_FOLDER = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
 
 
-@cache
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
-    if root.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), "/" + root.removeprefix("file:").strip("/")
-    return fs.FileSystem.from_uri(root.replace("s3a://", "s3://").rstrip("/"))
-
-
-def _write_file(root: str, path: str, content: bytes | None) -> bool:
-    filesystem, base = _open_root(root)
+def _write_file(root: str, path: str | None, content: bytes | None) -> bool:
+    if path is None:
+        return False
     try:
-        filesystem.create_dir(posixpath.dirname(f"{base}/{path}"))
-        with filesystem.open_output_stream(f"{base}/{path}", compression=None) as file:
-            file.write(content or b"")
+        write_bytes(root, path, content or b"")
     except OSError as error:
         if error.errno not in _UNREPRESENTABLE:
             raise
@@ -48,58 +44,55 @@ def _write_file(root: str, path: str, content: bytes | None) -> bool:
     return True
 
 
-def _read_file(root: str, path: str) -> bytes:
-    filesystem, base = _open_root(root)
-    with filesystem.open_input_file(f"{base}/{path}") as file:
-        return file.read()
-
-
-def _list_below(root: str, budget: int, folder: str) -> list[tuple[str, bool]]:
-    """The files below a folder, breadth first. Once the budget is spent, the folders not yet opened are returned."""
-    filesystem, base = _open_root(root)
-    files, folders = [], deque([folder])
+def _entries_below(root: str, budget: int, folder: str) -> Iterator[dict]:
+    """The files below a folder, breadth first, and the folders that are left unopened once the budget is spent."""
+    filesystem, base = open_root(root)
+    folders = deque([folder])
     while folders and budget > 0:
         for entry in filesystem.get_file_info(fs.FileSelector(posixpath.join(base, folders.popleft()))):
             budget -= 1
-            if entry.base_name != ".git" and entry.type in (fs.FileType.File, fs.FileType.Directory):
-                (files if entry.is_file else folders).append(entry.path[len(base) + 1 :])
-    return [(path, False) for path in files] + [(path, True) for path in folders]
+            if entry.base_name == ".git" or entry.type not in (fs.FileType.File, fs.FileType.Directory):
+                continue
+            if entry.is_file or budget <= 0:
+                yield {"path": entry.path[len(base) + 1 :], "is_folder": not entry.is_file}
+            else:
+                folders.append(entry.path[len(base) + 1 :])
+    yield from ({"path": path, "is_folder": True} for path in folders)
 
 
-def check_out(entries: DataFrame, blobs: DataFrame, checkouts: Workspace) -> int:
-    """Lay out the snapshots as files and return how many were written.
+def _list_folders(root: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = (folder for batch in batches for folder in batch["path"].to_pylist())
+    entries = (entry for folder in folders for entry in _entries_below(root, budget, folder))
+    return (pa.RecordBatch.from_pylist(list(page)) for page in batched(entries, budget))
 
-    Paths that would leave their checkout folder, or that the file system cannot hold, are skipped. A repeated task
-    writes the same bytes again.
+
+def check_out(entries: DataFrame, blobs: DataFrame, checkouts: Workspace) -> DataFrame:
+    """Lay out the snapshots as files. A repeated task writes the same bytes again.
+
+    Returns the files that were refused: their paths would leave the checkout, or the file system cannot hold them.
     """
-    root = checkouts.path
     path = F.expr("concat('repo=', url_encode(repo), '/commit=', url_encode(commit_hash), '/', file_path)")
-    files = (
-        entries.where(~F.col("file_path").rlike(_LEAVES_ITS_FOLDER))
-        .distinct()
-        .join(blobs.dropDuplicates(BLOB), BLOB, "left")
-        .select(path.alias("path"), "content")
-    )
-    written = with_computed(files, "written", partial(_write_file, root), BOOLEAN, "path", "content")
-    return written.where("written").count()
+    safe_path = F.when(~F.col("file_path").rlike(_LEAVES_ITS_FOLDER), path)
+    files = entries.distinct().join(blobs.dropDuplicates(BLOB), BLOB, "left")
+    written = with_computed(files, "written", partial(_write_file, checkouts.path), BOOLEAN, safe_path, "content")
+    return materialize(written.where("NOT written").select(*FILE))
 
 
 def scan(spark: SparkSession, root: str, listing_budget: int = LISTING_BUDGET) -> DataFrame:
     """The path and ``content`` of every file of every working tree, leaving out ``.git``.
 
-    No task lists more than its budget: the folders that it leaves unopened are shared out again.
+    A listing is a table with a row for each entry. Once a task has seen its budget of entries below a folder it opens
+    no further ones there, and those are shared out again.
     """
-    lister = partial(_list_below, root, listing_budget)
+    ship_package(spark)
+    root = absolute(spark, root)
     folders, unopened, listings = spark.sql("SELECT '' AS path"), 1, []
     while unopened:
-        listed = with_computed(folders, "found", lister, _LISTING, "path").select(F.inline("found"))
+        listed = folders.mapInArrow(partial(_list_folders, root, listing_budget), "path string, is_folder boolean")
         listing, unopened = materialize_counted(listed, "is_folder")
         listings.append(listing)
         folders = listing.where("is_folder").repartition(task_count(spark), "path")
-    paths = union_all(listings).where("NOT is_folder AND path RLIKE '^repo=[^/]*/commit=[^/]*/'")
-    files = with_computed(
-        paths.repartition(task_count(spark), "path"), "content", partial(_read_file, root), BINARY, "path"
-    )
+    files = with_content(union_all(listings).where("NOT is_folder AND path RLIKE '^repo=[^/]*/commit=[^/]*/'"), root)
     return files.withColumn("parts", F.split("path", "/", 3)).selectExpr(
         "url_decode(substring_index(parts[0], '=', -1)) AS repo",
         "url_decode(substring_index(parts[1], '=', -1)) AS commit_hash",

@@ -6,6 +6,9 @@ Parquet, and each micro-batch recomputes and upserts the results of just the key
 ``journal``  the rows that arrived
 ``results``  the complete new results of the touched keys, which take the place of any earlier ones
 ``index``    the touched keys, which tell later batches and readers where to look
+
+Batches are compacted as a binary counter carries: every second one absorbs its predecessor, every fourth the two live
+batches before it, and so on. After n micro-batches there are at most log2(n) + 1 to look at.
 """
 
 from __future__ import annotations
@@ -21,20 +24,26 @@ from treering.sources.published import no_rows
 
 
 class KeyedTable:
-    """Maintains ``compute(all rows so far)`` in a folder.
+    """Maintains ``compute(all rows so far)`` in a folder, and for each key the maxima of the ``tracked`` columns.
 
     ``compute`` must derive each key's result rows from that key's input rows alone, keep the key columns, and be
     indifferent to repeated rows, which also makes a replayed batch harmless. Keys are never null.
     """
 
     def __init__(
-        self, stream: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame], folder: str
+        self,
+        stream: DataFrame,
+        keys: Sequence[str],
+        compute: Callable[[DataFrame], DataFrame],
+        folder: str,
+        tracked: Sequence[str] = (),
     ) -> None:
         self._stream, self._keys, self._compute, self._folder = stream, list(keys), compute, folder
+        self._tracked = tracked
         schemas = {
             "journal": stream.schema,
             "results": compute(no_rows(stream.sparkSession, stream.schema)).schema,
-            "index": stream.select(*keys).schema,
+            "index": stream.select(*keys, *tracked).schema,
         }
         self._log = BatchLog(stream.sparkSession, folder, schemas)
 
@@ -50,24 +59,35 @@ class KeyedTable:
 
     def results(self) -> DataFrame:
         """For each key, the rows from the last batch that touched it."""
-        results = self._log.read("results")
-        current = self._log.read("index").groupBy(*self._keys).agg(F.max("batch").alias("batch"))
-        return results.join(current, [*self._keys, "batch"], "left_semi").select(*results.drop("batch").columns)
+        return self._results_of(self._log.live())
 
-    def arrivals(self) -> DataFrame:
-        """All rows that have arrived, repeats included."""
-        return self._log.read("journal").drop("batch")
+    def maximum(self, column: str) -> DataFrame:
+        """One row with the greatest value of a tracked column that has arrived."""
+        return self._log.read("index").select(F.max(column))
+
+    def _results_of(self, batches: Sequence[str]) -> DataFrame:
+        results = self._log.read("results", batches)
+        current = self._log.read("index", batches).groupBy(*self._keys).agg(F.max("batch").alias("batch"))
+        return results.join(current, [*self._keys, "batch"], "left_semi").select(*results.drop("batch").columns)
 
     def _absorb(self, arrived: DataFrame) -> None:
-        with self._log.batch() as batch:
-            self._log.write("journal", batch, arrived)
-            rows = self._log.read("journal", [batch])
-            touched = rows.select(*self._keys).distinct()
-            if earlier := self._batches_holding(touched):
-                rows = rows.unionByName(self._log.read("journal", earlier).join(touched, self._keys, "left_semi"))
-            self._log.write("results", batch, self._compute(rows.drop("batch")))
-            self._log.write("index", batch, touched)
-
-    def _batches_holding(self, keys: DataFrame) -> list[str]:
-        hits = self._log.read("index").join(keys, self._keys, "left_semi")
+        live, earlier_count = self._log.live(), self._log.count()
+        absorbed = live[(earlier_count + 1).bit_count() - 1 :]
+        with self._log.batch(replacing=absorbed) as batch:
+            rows = fresh = self._log.write("journal", batch, arrived)
+            touched = fresh.select(*self._keys).distinct()
+            if holding := live and self._batches_holding(touched, live):
+                history = self._log.read("journal", holding).drop("batch")
+                rows = fresh.unionByName(history.join(touched, self._keys, "left_semi"))
+            results, seen = self._compute(rows), fresh.select(*self._keys, *self._tracked)
+            if absorbed:
+                results = results.unionByName(self._results_of(absorbed).join(touched, self._keys, "left_anti"))
+                seen = seen.unionByName(self._log.read("index", absorbed).drop("batch"))
+                self._log.write("journal", batch, self._log.read("journal", absorbed).hint("rebalance"))
+            self._log.write("results", batch, results.hint("rebalance") if absorbed else results)
+            maxima = [F.max(column).alias(column) for column in self._tracked]
+            self._log.write("index", batch, seen.groupBy(*self._keys).agg(F.count("*"), *maxima))
+
+    def _batches_holding(self, keys: DataFrame, live: Sequence[str]) -> list[str]:
+        hits = self._log.read("index", live).join(keys, self._keys, "left_semi")
         return [hit.batch for hit in hits.select("batch").distinct().collect()]

@@ -12,9 +12,11 @@ from treering.sources.progress_log import classify_lines, delivered_events
 from treering.streaming.keyed_table import KeyedTable
 
 
-def _follow(log: DataFrame, keys: Sequence[str], report: Callable[[DataFrame], DataFrame], folder: str) -> KeyedTable:
+def _follow(
+    log: DataFrame, keys: Sequence[str], report: Callable[[DataFrame], DataFrame], folder: str, *tracked: str
+) -> KeyedTable:
     events = progress.with_hour(delivered_events(classify_lines(log)))
-    return KeyedTable(events, keys, lambda delivered: report(delivered.distinct()), folder)
+    return KeyedTable(events, keys, lambda delivered: report(delivered.distinct()), folder, tracked)
 
 
 def duration_table(log: DataFrame, folder: str) -> KeyedTable:
@@ -34,9 +36,9 @@ def throughput_table(log: DataFrame, folder: str) -> KeyedTable:
 
 def alert_table(log: DataFrame, folder: str) -> KeyedTable:
     """Every start without a completion in time, with its deadline. A completion that arrives late lifts its row."""
-    return _follow(log, progress.ANALYSIS, progress.unanswered_starts, folder)
+    return _follow(log, progress.ANALYSIS, progress.unanswered_starts, folder, "logged_at")
 
 
 def due_alerts(alerts: KeyedTable) -> DataFrame:
     """The rows of an alert table whose deadline lies before the newest event seen."""
-    return alerts.results().where(F.col("deadline") < alerts.arrivals().select(F.max("logged_at")).scalar())
+    return alerts.results().where(F.col("deadline") < alerts.maximum("logged_at").scalar())

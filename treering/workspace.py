@@ -1,20 +1,24 @@
 """Scratch space on shared storage, and lineage cuts that survive the loss of an executor.
 
-This module also keeps the library's promise to remove or replace only what it created itself in the same process.
+All deleting in the library happens here, and only inside folders that the same process created under a new name.
 """
 
 from __future__ import annotations
 
 import tempfile
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_created_here: set[str] = set()
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def _locate(context: SparkContext, path: str):
@@ -25,7 +29,7 @@ def _locate(context: SparkContext, path: str):
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, which means the same to a catalog as to this process."""
+    """The path as a full URI, which means the same to a catalog or a task as to this process."""
     return _locate(spark.sparkContext, path)[1].toString()
 
 
@@ -35,32 +39,38 @@ def list_names(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().getName() for match in filesystem.globStatus(location) or ()]
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    filesystem, location = _locate(spark.sparkContext, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     filesystem, location = _locate(spark.sparkContext, path)
     filesystem.mkdirs(location)
 
 
-def may_replace(spark: SparkSession, path: str) -> bool:
-    """Ask before writing to a path: true if it is unused, or was unused when this process first wrote to it."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file where there is none yet."""
     filesystem, location = _locate(spark.sparkContext, path)
-    if not filesystem.exists(location):
-        _created_here.add(location.toString())
-    return location.toString() in _created_here
+    with closing(filesystem.create(location, False)) as file:
+        file.write(content)
 
 
-def claim(spark: SparkSession, path: str) -> None:
-    """Refuse to go on if writing to the path would destroy something that this process did not create."""
-    if not may_replace(spark, path):
-        raise FileExistsError(f"{path} was not written by this process and is left alone; choose a new output folder.")
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    filesystem, location = _locate(spark.sparkContext, path)
+    with closing(filesystem.open(location)) as file:
+        return bytes(file.readAllBytes())
 
 
-def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write one small file."""
-    claim(spark, path)
-    filesystem, location = _locate(spark.sparkContext, path)
-    with closing(filesystem.create(location)) as file:
-        file.write(content)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    filesystem, location = _locate(spark.sparkContext, target)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark.sparkContext, source)[1], location):
+        raise OSError(f"Could not publish {source} as {target}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,7 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return f"file://{tempfile.gettempdir()}"
 
@@ -121,7 +131,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_tables[table] = path
+    _scope.get([]).append(table)
+    return table
 
 
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -129,3 +142,24 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     observation = Observation()
     table = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
     return table, observation.get["matches"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Anything but a result of :func:`materialize` is left alone."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            filesystem, location = _locate(table.sparkSession.sparkContext, path)
+            filesystem.delete(location, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release the scratch tables made in a block when it ends, except those that it adds to the yielded list."""
+    made, kept = [], []
+    token = _scope.set(made)
+    try:
+        yield kept
+    finally:
+        _scope.reset(token)
+        _scope.get([]).extend(kept)
+        release(*(table for table in made if table not in kept))
