@@ -174,8 +174,9 @@ class Snapshot:
 
     def _add_class(self, own: Key, node: ast.ClassDef, distinct: dict, repeated: dict) -> None:
         standing = {method.name: method for method in _functions(node)}
-        constructed = self.run(own, standing["__init__"], {})[0] if "__init__" in standing else {}
-        attributes = {name: key for name, key in constructed.items() if "." in name}
+        attributes = {}
+        for constructor in (method for method in _functions(node) if method.name == "__init__"):
+            attributes = {name: key for name, key in self.run(own, constructor, attributes)[0].items() if "." in name}
         reached, facts = set(), []
         for method in _functions(node):
             name, parameters = _text(own, method.name), self.parameters(own[0], method)

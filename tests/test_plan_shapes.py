@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treering.analysis.braces.facts import method_facts
+from treering.analysis.braces.targets import call_targets
 from treering.analysis.files import file_metrics
+from treering.analysis.snapshots import summarize_trees
 from treering.named_queries import named_queries
 from treering.operators.joins import join_summary
 from treering.reports.runs import in_latest_execution
-from treering.sinks.tables import balanced, write_dataset, write_processed
+from treering.sinks.tables import balanced, write_processed
 from treering.sources.published import load_processed
 from treering.sources.tables import read_table
 
@@ -59,9 +62,33 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(cluster, p
     assert "skew=true" in plan_of(counted)
 
 
+@pytest.mark.parametrize("per_method", [method_facts, call_targets])
+def test_a_large_class_in_thousands_of_snapshots_is_spread_over_tasks(spark, per_method):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    entries = session.range(8000).selectExpr("'r' repo", "string(id) commit_hash", "'A.java' file_path", "'b' blob_id")
+    source = "class A {" + "".join(f"void m{number}() {{ }}" for number in range(20)) + "}"
+    blobs = session.sql(f"SELECT 'r' repo, 'b' blob_id, binary('{source}') content")
+    by_task = per_method(entries, blobs, ["java"]).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == 8000 * 20 and max(sizes) < sum(sizes) / 2
+
+
+def test_the_summary_shuffles_content_once_and_only_aggregates_it_after_the_join(cluster, odd_lake, capsys):
+    entries, blobs = (cluster.read.parquet(f"{odd_lake}/{name}.parquet") for name in ("tree_entries", "source_blobs"))
+    summary = summarize_trees(entries, entries, blobs)
+    summary.toArrow()
+    summary.explain()
+    final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    directly_from_scan = r"- Exchange .*\n(?:.*(?:Filter|ColumnarToRow).*\n)*.*FileScan parquet \[[^\]]*content"
+    assert len(re.findall(directly_from_scan, final)) == 1
+    assert not re.search(r"- Exchange .*\n.*first\(content", final)
+
+
 def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
     rows = spark.range(9000).withColumn("key", F.expr("if(id < 8990, 'large', 'small')"))
-    write_dataset(balanced(rows, ["key"]), f"{tmp_path}/table", "parquet", ["key"])
+    balanced(rows, ["key"]).write.parquet(f"{tmp_path}/table", partitionBy="key")
     large, small = (len(list(tmp_path.glob(f"table/key={key}/part-*"))) for key in ("large", "small"))
     assert large > 4 and small == 1
 

@@ -10,6 +10,7 @@ from tests.python_model import Snapshot
 from tests.support import assert_rows, read_records, rows, tree_records, trees, write_lake
 from treering.analysis.python import flow, metrics, modules
 from treering.analysis.python.symbols import PythonSymbols
+from treering.analysis.python.syntax import read_module
 from treering.sources.tables import read_trees
 
 CORNER_CASES = {
@@ -59,7 +60,12 @@ CORNER_CASES = {
         def late() -> list[Twin]: pass
 
         class App(svc.Service, pkg.service.Base):
+            def __init__(self):
+                self.early = self.made = forgotten = Twin()
             def __init__(self, given: Nearby):
+                self.copied, self.lost = 1, 2
+                self.copied = self.early
+                self.lost = forgotten
                 self.made = self.also = service.Service()
                 self.given = given
                 local = Twin()
@@ -211,3 +217,14 @@ def test_module_names_and_statuses(spark):
             *[(module, "syntax_error") for module in ("marked", "nul", "old", "nested")],
         ],
     )
+
+
+def test_a_shortage_of_memory_is_not_taken_for_a_syntax_error(monkeypatch):
+    assert read_module("x = " + "-" * 100_000 + "1", with_bodies=False) == {"status": "syntax_error"}
+
+    def exhausted(text: str) -> None:
+        raise MemoryError
+
+    with monkeypatch.context() as patched, pytest.raises(MemoryError):
+        patched.setattr("ast.parse", exhausted)
+        read_module("x = 1", with_bodies=False)

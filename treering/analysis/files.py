@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from treering.functions import text
 from treering.functions.paths import is_git_internal, language_of
+from treering.operators.joins import crowded_keys, join_in_lanes
 from treering.schemas import BLOB, FILE, FILE_MEASURES, METHOD_MEASURES, SNAPSHOT, SOURCE
 
 _TEXT_MEASURES = {
@@ -35,14 +36,18 @@ def tracked_files(entries: DataFrame, languages: Iterable[str] | None = None) ->
 
 
 def sources_in(entries: DataFrame, blobs: DataFrame, languages: Iterable[str]) -> DataFrame:
-    """Each blob's content, once for every one of these languages in which some file uses it."""
+    """Each blob's content, once for every one of these languages in which some file uses it.
+
+    Repeats are removed after the join, on its partitioning. Calls for different languages within one query therefore
+    share a single shuffle of the content.
+    """
     used = _classified(entries, languages).select(*SOURCE).distinct()
-    return blobs.dropDuplicates(BLOB).join(used, BLOB)
+    return blobs.join(used, BLOB).dropDuplicates(SOURCE)
 
 
 def methods_in_snapshots(files: DataFrame, blob_methods: DataFrame) -> DataFrame:
     """Repeat the methods of each blob for every file that holds it, and name them after that file."""
-    return files.join(blob_methods, SOURCE).selectExpr(
+    return join_in_lanes(blob_methods, files, SOURCE, crowded_keys(files, SOURCE)).selectExpr(
         *SNAPSHOT,
         "concat_ws('.', file_path, class_simple_name) AS class_name",
         "concat_ws('.', file_path, class_simple_name, method_simple_name) AS method_name",

@@ -97,6 +97,10 @@ class StepRecorder:
                     self._bindings[variable] = self._record(Step("either", source=value, other=self._read(variable)))
         return self
 
+    def forget_locals(self) -> None:
+        """Keep only what is bound to attributes of ``self``."""
+        self._bindings = {variable: step for variable, step in self._bindings.items() if variable.startswith("self.")}
+
     def program(self) -> dict:
         """The steps, which of them are the method's calls, and the step that each variable ends with."""
         return {"steps": self._steps, "calls": sorted(self._calls - {None}), "bindings": [*self._bindings.items()]}

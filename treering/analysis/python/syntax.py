@@ -26,7 +26,12 @@ def _parse(text: str) -> ast.Module | None:
     try:
         with warnings.catch_warnings(action="ignore"):
             return ast.parse(text)
-    except (SyntaxError, ValueError, RecursionError, MemoryError):
+    except (SyntaxError, ValueError, RecursionError):
+        return None
+    except MemoryError as error:
+        # This is how the parser refuses nesting beyond its fixed limit. A real shortage of memory must fail the task.
+        if "too complex" not in str(error):
+            raise
         return None
 
 
@@ -100,8 +105,9 @@ def _index_entry(definitions: list[ast.ClassDef]) -> dict:
 def _measured_class(node: ast.ClassDef, key: dict, with_bodies: bool, usage: Usage) -> dict:
     last = {method.name: method for method in _methods(node)}
     constructor = StepRecorder(usage)
-    if with_bodies and "__init__" in last:
-        constructor.follow(_in_source_order(last["__init__"]))
+    for method in _methods(node):
+        if with_bodies and method.name == "__init__":
+            constructor.follow(_in_source_order(method)).forget_locals()
     methods = []
     for method in _methods(node):
         named = [parameter for parameter in (*method.args.args, *method.args.kwonlyargs) if parameter.arg != "self"]

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.concurrency import concurrently
+from treering.operators.joins import crowded_keys, join_in_lanes
 from treering.schemas import SNAPSHOT
 from treering.session import task_count
-from treering.workspace import materialize
+from treering.workspace import materialize, materialize_counted
 
 VARIANT = ["repo", "variant"]
 VARIANT_CLASS = [*VARIANT, "file_path", "class_pos"]
@@ -29,10 +30,14 @@ def with_variant(files: DataFrame, *context: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClassTable:
-    """The ``classes`` of each variant with their methods nested, and the ``placements`` of variants in snapshots."""
+    """The ``classes`` of each variant with their methods nested, and the ``placements`` of variants in snapshots.
+
+    ``crowded`` lists the variants that are in very many snapshots, if there are any.
+    """
 
     placements: DataFrame
     classes: DataFrame
+    crowded: DataFrame | None
 
     @classmethod
     def build(cls, files: DataFrame, classes_of: Callable[[DataFrame], DataFrame]) -> ClassTable:
@@ -41,12 +46,13 @@ class ClassTable:
         placements = files.select(*SNAPSHOT, "variant").distinct()
         variants = files.drop("commit_hash").dropDuplicates(VARIANT)
         # Both tables are small for the work that each row causes, so they are not left to be coalesced by size.
-        written = concurrently(
+        *written, (crowded, count) = concurrently(
             spark,
             lambda: materialize(placements.repartition(task_count(spark), *SNAPSHOT, "variant")),
             lambda: materialize(classes_of(variants.repartition(task_count(spark), "variant"))),
+            lambda: materialize_counted(crowded_keys(files, VARIANT)),
         )
-        return cls(*written)
+        return cls(*written, crowded if count else None)
 
     def methods(self, *fields: str) -> DataFrame:
         """One row per method of each variant, reading only the given fields."""
@@ -55,4 +61,8 @@ class ClassTable:
 
     def in_snapshots(self, rows: DataFrame) -> DataFrame:
         """Repeat rows of variants for each snapshot that holds their variant."""
-        return rows.join(self.placements, VARIANT).select(*SNAPSHOT, *rows.drop("repo").columns)
+        if self.crowded is None:
+            placed = rows.join(self.placements, VARIANT)
+        else:
+            placed = join_in_lanes(rows, self.placements, VARIANT, self.crowded)
+        return placed.select(*SNAPSHOT, *rows.drop("repo").columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treering.analysis.files import attach_blob_metrics, blob_metrics
-from treering.history import ancestry, churn, commits, heads
+from treering.history import ancestry, branches, churn, commits, heads, ownership
 from treering.history.requests import accepted, prepare_requests
 from treering.sources.tables import SourceExport, read_table, read_trees
 
@@ -51,3 +51,14 @@ def churn_complexity_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def directory_metrics_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """File metrics at every level of each branch's current folder tree, for drilling down to heavy modules."""
     return heads.directory_rollup(SourceExport.read(spark, folder))
+
+
+def branch_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each side branch, where it left the trunk, which files both changed, and what merging it would add."""
+    return branches.divergence(SourceExport.read(spark, folder))
+
+
+def file_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Who knows each current file, and whether that rests on one author or on someone who no longer commits."""
+    export = SourceExport.read(spark, folder)
+    return ownership.file_owners(export.commits, export.changes, export.entries)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from treering.operators.graphs.dispatch import TASK_ROWS, SmallGraph, edges_of, nodes_of, solve_by_size
 from treering.operators.joins import union_all
 from treering.schemas import STRING, record
-from treering.workspace import materialize_counted
+from treering.workspace import materialize_counted, release
 
 _RESULT = record(("component", STRING))
 
@@ -64,13 +64,20 @@ def _smallest_relatives(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
             .groupBy(*key)
             .agg(F.min("label").alias("label"), F.min("previous").alias("previous"))
         )
-        labels, changed = materialize_counted(best, "label != previous")
+        (labels, changed), previous = materialize_counted(best, "label != previous"), labels
+        release(previous)
     return labels.groupBy(*graph, "node").agg(
         F.expr("min(label) FILTER (WHERE forward) AS ancestor"),
         F.expr("min(label) FILTER (WHERE NOT forward) AS descendant"),
     )
 
 
+def _trimmed(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Leave out the edges that no cycle can use because nothing leads to their source or on from their target."""
+    entered, left = (edges.selectExpr(*graph, end).distinct() for end in ("target AS source", "source AS target"))
+    return edges.join(entered, entered.columns, "left_semi").join(left, left.columns, "left_semi")
+
+
 def _split_by_labels(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
     """A node whose smallest ancestor is also its smallest descendant shares that node's component.
 
@@ -78,7 +85,7 @@ def _split_by_labels(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
     search is repeated on the rest.
     """
     found = [nodes_of(adjacency, graph).withColumn("component", F.col("node"))]
-    edges, remaining = edges_of(adjacency), True
+    edges, remaining = materialize_counted(_trimmed(edges_of(adjacency), graph))
     while remaining:
         labels = _smallest_relatives(edges, graph)
         found.append(labels.where("ancestor = descendant").selectExpr(*graph, "node", "ancestor AS component"))
@@ -86,5 +93,5 @@ def _split_by_labels(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
         alike = edges.join(undecided.withColumnRenamed("node", "source"), [*graph, "source"]).join(
             undecided.withColumnRenamed("node", "target"), [*graph, "target", "ancestor", "descendant"]
         )
-        edges, remaining = materialize_counted(alike.select(*graph, "source", "target"))
+        edges, remaining = materialize_counted(_trimmed(alike.select(*graph, "source", "target"), graph))
     return union_all(found).groupBy(*graph, "node").agg(F.min("component").alias("component"))

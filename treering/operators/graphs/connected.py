@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.operators.joins import join_summary
-from treering.workspace import materialize
+from treering.workspace import materialize, release
 
 
 def connected_components(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(links: DataFrame, graph: Sequence[str] = ()) -> DataFra
     ordered = links.selectExpr(*graph, "greatest(source, target) AS source", "least(source, target) AS target")
     links = materialize(ordered.where("source != target").distinct())
     while not _are_stars(links, graph):
-        links = materialize(_small_star(_large_star(links, graph), graph))
+        links, previous = materialize(_small_star(_large_star(links, graph), graph)), links
+        release(previous)
     return links.selectExpr(*graph, "source AS node", "target AS component")
 
 

@@ -37,9 +37,9 @@ def chain_depths(
     def settle(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
         return _settle_block(links).assign(**dict(zip(graph, key)))
 
-    results = []
+    results, active = [], pending
     while True:
-        settled, progress = materialize_counted(pending.groupBy(*graph, "block").applyInPandas(settle, schema))
+        settled, progress = materialize_counted(active.groupBy(*graph, "block").applyInPandas(settle, schema))
         results.append(settled)
         pending = pending.join(settled, [*graph, "node"], "left_anti")
         if not progress or pending.isEmpty():
@@ -47,7 +47,10 @@ def chain_depths(
         informed = pending.join(settled.withColumnRenamed("node", "parent"), [*graph, "parent"], "left").withColumns(
             {"parent": F.expr("if(depth IS NULL, parent, null)"), "above": F.greatest("above", "depth")}
         )
-        pending = materialize(informed.drop("depth"))
+        informed = materialize(informed)
+        # Only a block that has just heard of a settled parent can get any further.
+        pending, woken = informed.drop("depth"), informed.where("depth IS NOT NULL").select(*graph, "block").distinct()
+        active = pending.join(woken, woken.columns, "left_semi")
 
 
 def _settle_block(links: pd.DataFrame) -> pd.DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from treering.operators.graphs.dispatch import TASK_ROWS, SmallGraph, edges_of, solve_by_size
 from treering.operators.joins import join_summary
 from treering.schemas import DOUBLE, record
-from treering.workspace import materialize
+from treering.workspace import materialize, release
 
 ITERATIONS = 20
 DAMPING = 0.85
@@ -48,5 +48,6 @@ def _iterate_by_joins(adjacency: DataFrame, graph: Sequence[str], iterations: in
         received = sent.groupBy(*graph, F.col("target").alias("node")).agg(F.expr("sum(score / degree) AS received"))
         unsent = scores.groupBy(*graph).agg(F.expr("sum(if(degree = 0, score, 0)) AS unsent"))
         updated = join_summary(scores.join(received, key, "left"), unsent, graph).withColumn("score", next_score)
-        scores = materialize(updated.select(*scores.columns))
+        scores, previous = materialize(updated.select(*scores.columns)), scores
+        release(previous)
     return scores.select(*key, "score")

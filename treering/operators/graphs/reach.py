@@ -16,10 +16,12 @@ from treering.operators.graphs.dispatch import TASK_ROWS, SmallGraph, edges_of,
 from treering.operators.joins import union_all
 from treering.operators.ordering import with_position
 from treering.schemas import INT, LONG, record
-from treering.workspace import materialize_counted
+from treering.workspace import materialize, materialize_counted, release
 
 # A task follows this many origins at a time, which holds each node's bit sets to half a kilobyte.
 PAGE_ORIGINS = 4096
+# The search by joins merges its earlier frontiers once there are so many, which keeps its plans small.
+SEPARATE_LEVELS = 8
 
 
 def reached_by(adjacency: DataFrame, graph: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
@@ -54,27 +56,25 @@ def _frontiers(successors: list[list[int]], origins: Sequence[int]) -> Iterator[
 
 
 def _search_by_joins(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
-    edges = edges_of(adjacency).withColumnRenamed("source", "node")
-    own_bit = "shiftleft(1L, int(position % 64))"
-    state = with_position(nodes_of(adjacency, graph), graph, ["node"]).selectExpr(
-        *graph, "node", "position DIV 64 AS word", f"{own_bit} AS seen", f"{own_bit} AS fresh", "0 AS last"
-    )
+    """Each pass writes only its frontier: the origins that reach a node for the first time."""
+    key, edges = [*graph, "node", "word"], edges_of(adjacency).withColumnRenamed("source", "node")
+
+    def combined(levels: Sequence[DataFrame]) -> DataFrame:
+        return union_all(levels).groupBy(*key).agg(F.expr("bit_or(bits) AS bits"), F.expr("max(distance) AS distance"))
+
+    numbered = with_position(nodes_of(adjacency, graph), graph, ["node"])
+    own_bit = ["position DIV 64 AS word", "shiftleft(1L, int(position % 64)) AS bits", "0 AS distance"]
+    levels = [materialize(numbered.selectExpr(*graph, "node", *own_bit))]
     for distance in count(1):
-        sent = state.where("fresh != 0").join(edges, [*graph, "node"])
-        arrivals = sent.selectExpr(*graph, "target AS node", "word", "0L AS seen", "fresh AS arriving", "0 AS last")
-        merged = (
-            union_all([state.drop("fresh").withColumn("arriving", F.lit(0)), arrivals])
-            .groupBy(*graph, "node", "word")
-            .agg(
-                F.expr("bit_or(seen | arriving) AS seen"),
-                F.expr("bit_or(arriving) & ~bit_or(seen) AS fresh"),
-                F.max("last").alias("last"),
-            )
-            .withColumn("last", F.expr(f"if(fresh != 0, {distance}, last)"))
-        )
-        state, spreading = materialize_counted(merged, "fresh != 0")
+        sent = levels[-1].join(edges, [*graph, "node"]).selectExpr(*graph, "target AS node", "word", "bits AS arriving")
+        unseen = F.expr("bit_or(arriving) & ~zeroifnull(bit_or(bits)) AS bits")
+        fresh = union_all([sent, *levels]).groupBy(*key).agg(unseen)
+        frontier, spreading = materialize_counted(fresh.where("bits != 0").withColumn("distance", F.lit(distance)))
         if not spreading:
             break
-    return state.groupBy(*graph, "node").agg(
-        F.expr("sum(bit_count(seen)) - 1 AS origins"), F.max("last").alias("max_distance")
-    )
+        if len(levels) == SEPARATE_LEVELS:
+            levels, merged = [materialize(combined(levels))], levels
+            release(*merged)
+        levels.append(frontier)
+    reached = union_all(levels).groupBy(*graph, "node")
+    return reached.agg(F.expr("sum(bit_count(bits)) - 1 AS origins"), F.max("distance").alias("max_distance"))

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 2_000_000
+# A key that occurs more often than this is spread over lanes, if it is among so many most frequent keys.
+LANE_ROWS = 500
+MOST_CROWDED_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,6 +30,27 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return join_null_safe(rows, summary, keys, how)
 
 
+def crowded_keys(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most frequent keys with their number of ``lanes``. Any other key has too small a share to hold up a job."""
+    counts = occurrences.groupBy(*keys).count().where(F.col("count") > LANE_ROWS)
+    most = counts.orderBy(F.desc("count"), *keys).limit(MOST_CROWDED_KEYS)
+    return most.select(*keys, F.ceil(F.col("count") / LANE_ROWS).alias("lanes"))
+
+
+def join_in_lanes(details: DataFrame, occurrences: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """Repeat the details of each key for all its occurrences.
+
+    Adaptive execution looks at input sizes and misses a key whose product is huge. So the occurrences of the
+    :func:`crowded_keys` are dealt out to lanes, and their details are sent to each lane.
+    """
+    lanes, keys = F.coalesce("lanes", F.lit(1)), list(keys)
+    dealt = occurrences.join(F.broadcast(crowded), keys, "left")
+    dealt = dealt.select(*occurrences.columns, F.pmod(F.xxhash64(*occurrences.columns), lanes).alias("lane"))
+    copied = details.join(F.broadcast(crowded), keys, "left")
+    copied = copied.select(*details.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+    return copied.join(dealt, [*keys, "lane"]).drop("lane")
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark ``count`` narrow rows of fixed width for broadcast if they are few. More are left to a shuffle join."""
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def read_payloads(outputs: DataFrame) -> tuple[ClassTable, DataFrame]:
     """
     parsed = ClassTable.build(with_variant(outputs, "payload"), _parse)
     rejected = parsed.in_snapshots(parsed.classes.where("rejection IS NOT NULL")).select(*FILE, "rejection")
-    return ClassTable(parsed.placements, parsed.classes.where("class_pos IS NOT NULL").drop("rejection")), rejected
+    return replace(parsed, classes=parsed.classes.where("class_pos IS NOT NULL").drop("rejection")), rejected
 
 
 def _parse(outputs: DataFrame) -> DataFrame:
