@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh64_intdigest
 
 from treering.functions.per_row import with_computed
 from treering.llm.arrays import merge_labels, ranges
-from treering.llm.corpus import decodable_text, shingle_hashes, whole_text
+from treering.llm.corpus import decodable_text, lower_words, whole_text
 from treering.operators.graphs.connected import connected_components
 from treering.operators.joins import join_summary, prefiltered
 from treering.schemas import BINARY
@@ -33,11 +34,13 @@ from treering.workspace import materialize, materialize_counted
 
 VALUE_BYTES = 4
 # All hash functions are applied to so many shingles at a time.
-SHINGLE_BLOCK = 512
+SHINGLE_BLOCK = 256
 # A tile holds about so much text. Each text also counts for a fixed amount, which bounds their number.
 TILE_BYTES = 4 * 2**20
 TEXT_OVERHEAD_BYTES = 4096
 
+_ODD_BASE = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -49,9 +52,12 @@ class MinHash:
     seed: int = 42
 
     def shingles(self, text: str) -> np.ndarray:
-        """The distinct shingle hashes of a text. All texts without words share one stand-in."""
-        hashes = np.unique(shingle_hashes(text, self.shingle_words))
-        return hashes if len(hashes) else np.zeros(1, dtype=np.uint64)
+        """The shingles of a text, each as a polynomial in the hashes of its words. Too few words are one shingle."""
+        words = np.fromiter(map(xxh64_intdigest, lower_words(text)), dtype=np.uint64)
+        hashes = np.zeros(max(len(words) - self.shingle_words, 0) + 1, dtype=np.uint64)
+        for offset in range(min(self.shingle_words, len(words))):
+            hashes = hashes * _ODD_BASE + words[offset : offset + len(hashes)]
+        return hashes
 
     def with_signatures(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add binary signature columns, or replace them. ``columns`` maps the name of each to a text column."""
@@ -104,21 +110,25 @@ def near_duplicate_classes(
 
 @cache
 def _coefficients(family: MinHash) -> np.ndarray:
-    """The factors and offsets of the multiply-add-shift functions (Dietzfelbinger, 1996), as two columns."""
-    return np.random.PCG64(family.seed).random_raw((2, family.bands * family.band_values, 1))
+    """The columns a and b of the functions ``a * x + b`` modulo 2^32.
+
+    With a odd, each is a permutation, and their leading bits are universal hashes (Dietzfelbinger et al., 1997).
+    """
+    factors, offsets = np.random.PCG64(family.seed).random_raw((2, family.bands * family.band_values, 1))
+    return np.array([factors | 1, offsets]).astype(np.uint32)
 
 
 @lru_cache(maxsize=4)
 def signature(family: MinHash, text: str) -> bytes:
     """The signature of a text. The last few are remembered, as neighbouring rows and columns often repeat a text."""
     factors, offsets = _coefficients(family)
-    shingles = family.shingles(text) >> np.uint64(32)
-    least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
+    shingles = (family.shingles(text) >> 32).astype(np.uint32)
+    least = np.full(len(factors), 2**32 - 1, dtype=np.uint32)
     for start in range(0, len(shingles), SHINGLE_BLOCK):
         hashed = factors * shingles[start : start + SHINGLE_BLOCK]
         hashed += offsets
         np.minimum(least, hashed.min(axis=1), out=least)
-    return (least >> np.uint64(32)).astype(">u4").tobytes()
+    return least.astype(">u4").tobytes()
 
 
 def _signatures(family: MinHash, *texts: str) -> list[bytes]:
@@ -175,7 +185,7 @@ def _verify_cell(cell: pa.Table, family: MinHash, threshold: float) -> pa.Table:
     cell = cell.sort_by([("probe", "descending"), ("node", "ascending")])
     nodes, probes, hosts = (cell[name].to_numpy() for name in ("node", "probe", "host"))
     bands = cell["bands"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-    sets = [family.shingles(text) for text in cell["text"].to_pylist()]
+    sets = [np.unique(family.shingles(text)) for text in cell["text"].to_pylist()]
     sizes = np.array([len(shingles) for shingles in sets])
     starts = np.cumsum(sizes) - sizes
     universe, codes = np.unique(np.concatenate(sets), return_inverse=True)

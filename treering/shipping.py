@@ -1,4 +1,4 @@
-"""Making this package importable in the Python workers of executors that do not have it installed."""
+"""Preparing a session for tasks that run this package's Python code, on executors that do not have it installed."""
 
 from __future__ import annotations
 
@@ -13,12 +13,19 @@ from pyspark.sql import SparkSession
 from treering.workspace import scratch_path, write_file
 
 _PACKAGE = Path(__file__).parent
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOCK = Lock()
 _supplied: set[SparkContext] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package's modules to the executors by way of shared storage, once per application."""
+    """Send the package's modules to the executors by way of shared storage, once per application.
+
+    Unless the session says otherwise, Arrow batches are also held to a few megabytes. Rows here carry whole texts, and
+    with Spark's default every Python step of a task would hold several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     with _LOCK:
         if spark.sparkContext not in _supplied:
             archive = f"{scratch_path(spark, 'modules')}.zip"
