@@ -24,25 +24,34 @@ def slices(batch: pa.RecordBatch, most_bytes: int = SLICE_BYTES) -> Iterator[pa.
         yield from slices(batch.slice(batch.num_rows // 2), most_bytes)
 
 
-def with_computed(
-    rows: DataFrame, name: str, function: Callable, result: T.DataType, *arguments: Column | str
+def with_vectorized(
+    rows: DataFrame, name: str, function: Callable[..., pa.Array], result: T.DataType, *arguments: Column | str
 ) -> DataFrame:
-    """Add the column ``name``, holding what ``function`` returns for the argument columns of each row."""
+    """Add the column ``name``, holding what ``function`` returns for Arrow :func:`slices` of the argument columns."""
     ship_package(rows.sparkSession)
     arrow_type = to_arrow_type(result)
 
-    def on_slice(part: pa.RecordBatch) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in part.columns))), arrow_type)
-
     def on_batch(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch({str(place): column for place, column in enumerate(columns)})
-        return pa.concat_arrays([on_slice(part) for part in slices(batch)])
+        return pa.concat_arrays([function(*part.columns).cast(arrow_type) for part in slices(batch)])
 
     # Declaring it non-deterministic stops the optimizer from copying the call into filters on its result.
     udf = F.arrow_udf(on_batch, result).asNondeterministic()
     return rows.withColumn(name, udf(*arguments))
 
 
+def with_computed(
+    rows: DataFrame, name: str, function: Callable, result: T.DataType, *arguments: Column | str
+) -> DataFrame:
+    """Add the column ``name``, holding what ``function`` returns for the argument columns of each row."""
+    arrow_type = to_arrow_type(result)
+
+    def on_slice(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
+
+    return with_vectorized(rows, name, on_slice, result, *arguments)
+
+
 def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     """Have these columns computed once per row.
 
