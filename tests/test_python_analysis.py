@@ -177,6 +177,8 @@ def test_an_assigned_call_binds_the_owner_of_its_method(results):
         "inner": "pkg/service.py.Twin",
         "self.made": "pkg/service.py.Service",
         "self.also": "pkg/service.py.Service",
+        "self.early": "top.py.Twin",
+        "self.copied": "top.py.Twin",
     }
 
 
@@ -228,3 +230,12 @@ def test_a_shortage_of_memory_is_not_taken_for_a_syntax_error(monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(MemoryError):
         patched.setattr("ast.parse", exhausted)
         read_module("x = 1", with_bodies=False)
+
+
+def test_independent_calls_share_a_level_however_many_they_are(spark):
+    calls = "".join(f"        x{number} = self.m{number}()\n" for number in range(3000))
+    source = f"class A:\n    def all(self):\n{calls}" + "".join(f"    def m{n}(self): pass\n" for n in range(3000))
+    program = read_module(source, with_bodies=True)["classes"][0]["methods"][0]["program"]
+    assert [len(level) for level in program["levels"]] == [1, 3000, 3000]
+    classes = flow.resolved_classes(PythonSymbols(*trees(spark, {"c1": {"a.py": source}})))
+    assert_rows(flow.call_edges(classes).select("target_method"), [(f"a.py.A.m{n}",) for n in range(3000)])

@@ -1,22 +1,24 @@
 """The call graph and metrics of the brace languages, from classes read from parser output or from source.
 
-All methods of a snapshot form one pool, across files and languages.
+All methods of a snapshot form one pool, across files and languages. Calls are resolved for a page of snapshots at a
+time, as :mod:`treering.analysis.variants` describes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from treering.analysis.cohesion import method_total, with_cohesion
 from treering.analysis.fanin import with_fanin
-from treering.analysis.variants import VARIANT, VARIANT_CLASS, ClassTable
+from treering.analysis.variants import PAGE, VARIANT, VARIANT_CLASS, ClassTable, distinct_in_pages
 from treering.operators.joins import join_summary
 from treering.schemas import CLASS_ENTRY, CLASS_METRICS, METHOD_METRICS, SNAPSHOT
 
-RULES = ["full_name", "own_class", "unique_name"]
+# The rules in order of precedence, each with the name of a method that it compares a call text to.
+RULES = {"full_name": "method_name", "own_class": "method_simple_name", "unique_name": "method_simple_name"}
 FREQUENT_SHARE = 0.01
 
 
@@ -34,7 +36,7 @@ def method_facts(table: ClassTable) -> DataFrame:
 
 
 def match_calls(table: ClassTable) -> DataFrame:
-    """Each call text of each method, with the first ``rule`` that finds its target, or nulls if none does.
+    """Each call text of each method, paged, with the first ``rule`` that finds its target, or nulls if none does.
 
     The text can be a ``full_name``, name a method of the caller's ``own_class``, or be a ``unique_name`` in the pool.
     """
@@ -46,52 +48,76 @@ def match_calls(table: ClassTable) -> DataFrame:
         "method_name AS caller_method",
         "explode(direct_calls) AS call_text",
     )
+    looked_up = table.in_pages(sites)
+    for scope, key, rules in [
+        ("in_class", [*PAGE, "call_text", "caller_class"], ["own_class"]),
+        ("in_pool", [*PAGE, "call_text"], ["full_name", "unique_name"]),
+    ]:
+        directory = _directory(table, key, rules).withColumnRenamed("answers", scope)
+        looked_up = join_summary(looked_up, directory, key, "left")
+
+    # The last answer is a row of nulls, which holds wherever no other does.
+    answers = "inline(concat(coalesce(in_class, array()), coalesce(in_pool, array()), array(null)))"
+    holds = """bits & CASE rule
+        WHEN 'full_name' THEN found
+        WHEN 'own_class' THEN found & ~full_name
+        WHEN 'unique_name' THEN found & ~(full_name | own_class)
+        ELSE ~(full_name | own_class | unique_name) END"""
+    return (
+        looked_up.fillna(0, list(RULES))
+        .selectExpr("*", answers)
+        .selectExpr("page", f"{holds} AS bits", *sites.columns, "rule", "target.*")
+        .where("bits != 0")
+    )
+
+
+def _directory(table: ClassTable, key: Sequence[str], rules: Sequence[str]) -> DataFrame:
+    """For each key, the ``answers`` of these rules, and under each rule's name the snapshots in which it has one.
+
+    An answer is a ``rule``, a ``target`` and the snapshots in which that is ``found``. A rule finds at most one target
+    in a snapshot, so it has at most 64 answers.
+    """
+    texts = ", ".join(f"'{rule}', {RULES[rule]}" for rule in rules)
     names = table.methods("method_name", "method_simple_name").selectExpr(
         *VARIANT,
         "class_name AS caller_class",
         "struct(class_name AS target_class, method_name AS target_method) AS target",
-        "stack(2, method_name, true, method_simple_name, false) AS (call_text, is_full)",
-    )
-
-    def placed(rows: DataFrame) -> DataFrame:
-        # Keys share long prefixes. With their hash in front, sorting rarely has to compare them.
-        return table.in_snapshots(rows).withColumn("hash", F.xxhash64("commit_hash", "call_text"))
-
-    def directory(rows: DataFrame, key: Sequence[str], *targets: str) -> DataFrame:
-        """Targets by snapshot and key, leaving out names that no commit of the repository ever calls."""
-        called = join_summary(rows, sites.select("repo", *key).distinct(), ["repo", *key], "left_semi")
-        return placed(called).groupBy("hash", *SNAPSHOT, *key).agg(*map(F.expr, targets))
-
-    by_class = directory(names.where("NOT is_full"), ["call_text", "caller_class"], "min(target) AS own_class")
-    by_text = directory(
-        names,
-        ["call_text"],
-        "min(target) FILTER (WHERE is_full) AS full_name",
-        "if(count_if(NOT is_full) = 1, min(target) FILTER (WHERE NOT is_full), null) AS unique_name",
+        f"stack({len(rules)}, {texts}) AS (rule, call_text)",
     )
-    rule = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in RULES)
-    within_class = placed(sites).join(by_class, ["hash", *SNAPSHOT, "call_text", "caller_class"], "left")
+    # Namesakes that live in the same snapshots, as most do, become one row before they meet.
+    alike = table.in_pages(names).groupBy(*key, "rule", "bits")
+    rivals = Window.partitionBy(*key, "rule")
+    smaller = rivals.orderBy("target", "bits").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        join_summary(within_class, by_text, ["hash", *SNAPSHOT, "call_text"], "left")
-        .withColumn("target", F.coalesce(*RULES))
-        .selectExpr("commit_hash", *sites.columns, f"CASE {rule} END AS rule", "target.*")
+        alike.agg(F.min("target").alias("target"), F.count("*").alias("namesakes"))
+        .repartition(*key)
+        .withColumn("taken", F.zeroifnull(F.bit_or("bits").over(smaller)))
+        .withColumn("ambiguous", F.expr("bit_or(if(namesakes > 1, bits, bits & taken))").over(rivals))
+        .withColumn("found", F.expr("bits & ~if(rule = 'unique_name', ambiguous, taken)"))
+        .where("found != 0")
+        .groupBy(*key)
+        .agg(
+            F.expr("collect_list(struct(rule, target, found)) AS answers"),
+            *[F.expr(f"bit_or(found) FILTER (WHERE rule = '{rule}') AS {rule}") for rule in rules],
+        )
     )
 
 
 def resolved_calls(table: ClassTable) -> DataFrame:
-    """The calls that reach another method, once for each overload that makes them."""
+    """The paged calls that reach another method, once for each overload that makes them."""
     return match_calls(table).where("target_method != caller_method")
 
 
 def call_graph(table: ClassTable) -> DataFrame:
-    """One edge per caller and call text."""
+    """One edge per snapshot, caller and call text."""
     edge = ["caller_class", "caller_method", "call_text", "rule", "target_class", "target_method"]
-    return resolved_calls(table).select(*SNAPSHOT, *edge).distinct()
+    return table.unpaged(distinct_in_pages(resolved_calls(table), *edge))
 
 
 def frequent_unresolved(table: ClassTable, share: float = FREQUENT_SHARE) -> DataFrame:
     """The call texts that make up at least the given share of a language's unresolved calls, counted exactly."""
-    counts = match_calls(table).where("rule IS NULL").groupBy("language", "call_text").count()
+    unresolved = match_calls(table).where("rule IS NULL")
+    counts = unresolved.groupBy("language", "call_text").agg(F.sum(F.bit_count("bits")).alias("count"))
     totals = counts.groupBy("language").agg(F.sum("count").alias("unresolved_total"))
     frequent = join_summary(counts, totals, ["language"]).where(F.col("count") / F.col("unresolved_total") >= share)
     return frequent.selectExpr("language", "call_text", "unresolved_total", "count AS estimated_count")
@@ -99,7 +125,7 @@ def frequent_unresolved(table: ClassTable, share: float = FREQUENT_SHARE) -> Dat
 
 def method_metrics(table: ClassTable, calls: DataFrame) -> DataFrame:
     """Every method with its fan-in from the resolved calls. Overloads each have a row and share one value."""
-    methods = with_fanin(method_facts(table).where("method_pos > 0"), calls, "method")
+    methods = with_fanin(table, method_facts(table).where("method_pos > 0"), calls, "method")
     return methods.select(*CLASS_ENTRY, "method_pos", "class_name", "method_name", "language", *METHOD_METRICS)
 
 
@@ -122,7 +148,8 @@ def class_metrics(table: ClassTable, calls: DataFrame) -> DataFrame:
         }
     )
     entry = [*SNAPSHOT, "variant", "class_pos"]
-    called = calls.groupBy(*entry).agg(F.collect_set("target_class").alias("called"))
+    targets = table.unpaged(distinct_in_pages(calls, "variant", "class_pos", "target_class"))
+    called = targets.groupBy(*entry).agg(F.collect_list("target_class").alias("called"))
     coupled = F.expr("size(array_remove(array_union(mentioned, coalesce(called, array())), class_name))")
     classes = table.in_snapshots(own).join(called, entry, "left").withColumn("cbo", coupled)
-    return with_fanin(classes, calls, "class").select(*CLASS_ENTRY, "class_name", "language", *CLASS_METRICS)
+    return with_fanin(table, classes, calls, "class").select(*CLASS_ENTRY, "class_name", "language", *CLASS_METRICS)

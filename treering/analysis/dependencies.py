@@ -2,91 +2,94 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.analysis.calls import resolved_calls
-from treering.analysis.variants import VARIANT, ClassTable
-from treering.operators.graphs.components import strong_components
-from treering.operators.graphs.dispatch import edges_of
+from treering.analysis.variants import VARIANT, ClassTable, distinct_in_pages
+from treering.concurrency import concurrently
+from treering.operators.graphs.components import cycle_edges
 from treering.operators.graphs.pagerank import page_rank
 from treering.operators.graphs.reach import reached_by
 from treering.operators.joins import join_summary, union_all
+from treering.operators.ordering import numbered
 from treering.schemas import SNAPSHOT
 from treering.workspace import materialize
 
-_PAIR = [*SNAPSHOT, "source_class", "target_class"]
-_NODE = [*SNAPSHOT, "node"]
+_ENDS = ["source_class", "target_class"]
+_CLASS = [*SNAPSHOT, "class_name"]
+
+
+class ClassGraph(NamedTuple):
+    """The classes of all snapshots, each with a number as its ``node``, and the ``edges`` between those numbers."""
+
+    nodes: DataFrame
+    edges: DataFrame
 
 
-def _class_names(table: ClassTable, alias: str) -> DataFrame:
-    return table.in_snapshots(table.classes).select(*SNAPSHOT, F.col("class_name").alias(alias))
+def _class_names(table: ClassTable) -> DataFrame:
+    return table.unpaged(distinct_in_pages(table.in_pages(table.classes), "class_name"))
 
 
 def _uses(table: ClassTable) -> DataFrame:
-    """Each use of another class by a method: a call of ``target_method``, or a mention if that is null."""
+    """Each paged use of another class by a method: a call of ``target_method``, or a mention if that is null."""
     called = resolved_calls(table).withColumnRenamed("caller_class", "source_class")
     mentioned = table.methods("method_name", "class_refs").selectExpr(
         *VARIANT, "class_name AS source_class", "method_name AS caller_method", "explode(class_refs) AS target_class"
     )
-    uses = union_all([called, table.in_snapshots(mentioned)]).select(*_PAIR, "caller_method", "target_method")
-    return uses.where("source_class != target_class")
+    return union_all([called, table.in_pages(mentioned)]).where("source_class != target_class")
 
 
 def coupling_edges(table: ClassTable) -> DataFrame:
     """The dependencies behind the coupling metric, with how many method pairs and mentions make up each."""
-    edges = (
-        _uses(table)
-        .distinct()
-        .groupBy(*_PAIR)
-        .agg(
-            F.count("target_method").alias("method_pairs"),
-            F.expr("count_if(target_method IS NULL) AS referencing_methods"),
-        )
+    uses = table.unpaged(distinct_in_pages(_uses(table), *_ENDS, "caller_method", "target_method"))
+    edges = uses.groupBy(*SNAPSHOT, *_ENDS).agg(
+        F.count("target_method").alias("method_pairs"), F.expr("count_if(target_method IS NULL) AS referencing_methods")
     )
-    known = _class_names(table, "target_class").distinct().withColumn("target_known", F.lit(True))
+    known = _class_names(table).selectExpr(*SNAPSHOT, "class_name AS target_class", "true AS target_known")
     marked = join_summary(edges, known, [*SNAPSHOT, "target_class"], "left").fillna(False, ["target_known"])
     return marked.select(*edges.columns, "target_known")
 
 
-def class_graph(table: ClassTable) -> DataFrame:
-    """The adjacency table of each snapshot's classes and the dependencies among them."""
-    classes = _class_names(table, "source")
-    edges = _uses(table).selectExpr(*SNAPSHOT, "source_class AS source", "target_class AS target")
-    inside = edges.join(classes.withColumnRenamed("source", "target"), [*SNAPSHOT, "target"], "left_semi")
-    return materialize(union_all([classes, inside]).distinct())
+def class_graph(table: ClassTable) -> ClassGraph:
+    """The classes of each snapshot and the dependencies among them."""
+    nodes, edges = concurrently(
+        table.classes.sparkSession,
+        lambda: numbered(_class_names(table), _CLASS, "node"),
+        lambda: table.unpaged(materialize(distinct_in_pages(_uses(table), *_ENDS))),
+    )
+    for name, end in zip(_ENDS, ["source", "target"]):
+        edges = edges.join(nodes.toDF(*SNAPSHOT, name, end), [*SNAPSHOT, name])
+    return ClassGraph(nodes, materialize(edges.select("source", "target")))
 
 
-def _with_degrees(nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    ends = edges_of(graph).selectExpr(*SNAPSHOT, "stack(2, target, true, source, false) AS (node, incoming)")
-    degrees = ends.groupBy(*_NODE).agg(
+def _with_degrees(graph: ClassGraph) -> DataFrame:
+    ends = graph.edges.selectExpr("stack(2, target, true, source, false) AS (node, incoming)")
+    degrees = ends.groupBy("node").agg(
         F.expr("count_if(incoming) AS in_degree"), F.expr("count_if(NOT incoming) AS out_degree")
     )
-    return nodes.join(degrees, _NODE, "left").fillna(0, ["in_degree", "out_degree"])
+    return graph.nodes.join(degrees, "node", "left").fillna(0)
 
 
-def dependency_cycles(graph: DataFrame) -> DataFrame:
+def dependency_cycles(graph: ClassGraph) -> DataFrame:
     """The classes that depend on each other in a circle, with the name, size and edge count of their group."""
-    members = materialize(strong_components(graph, SNAPSHOT))
-    group = [*SNAPSHOT, "component"]
-    inner_edges = graph.join(members.withColumnRenamed("node", "source"), [*SNAPSHOT, "source"]).join(
-        members.withColumnRenamed("node", "target"), [*group, "target"]
-    )
-    on_cycle = inner_edges.groupBy(*group, "source").count()
-    cycles = on_cycle.groupBy(*group).agg(F.count("*").alias("cycle_size"), F.sum("count").alias("cycle_edges"))
-    return join_summary(on_cycle, cycles, group).selectExpr(
-        *SNAPSHOT, "source AS class_name", "component AS cycle_id", "cycle_size", "cycle_edges"
+    outgoing = cycle_edges(graph.edges).groupBy("component", F.col("source").alias("node")).count()
+    members = outgoing.join(graph.nodes, "node")
+    cycles = members.groupBy("component").agg(
+        F.min("class_name").alias("cycle_id"), F.count("*").alias("cycle_size"), F.sum("count").alias("cycle_edges")
     )
+    return join_summary(members, cycles, ["component"]).select(*_CLASS, "cycle_id", "cycle_size", "cycle_edges")
 
 
-def change_impact(graph: DataFrame) -> DataFrame:
+def change_impact(graph: ClassGraph) -> DataFrame:
     """For each class, how many classes depend on it directly and at any distance, and the greatest distance."""
-    return _with_degrees(reached_by(graph, SNAPSHOT), graph).selectExpr(
-        *SNAPSHOT, "node AS class_name", "in_degree AS direct_dependents", "origins AS all_dependents", "max_distance"
-    )
+    reached = _with_degrees(graph).join(reached_by(graph.edges), "node", "left").fillna(0)
+    return reached.selectExpr(*_CLASS, "in_degree AS direct_dependents", "origins AS all_dependents", "max_distance")
 
 
-def centrality(graph: DataFrame) -> DataFrame:
+def centrality(graph: ClassGraph) -> DataFrame:
     """Each class's degrees and PageRank. The scores of a snapshot add up to 1."""
-    ranked = _with_degrees(page_rank(graph, SNAPSHOT), graph)
-    return ranked.selectExpr(*SNAPSHOT, "node AS class_name", "in_degree", "out_degree", "score")
+    ranked = _with_degrees(graph).join(page_rank(*graph, SNAPSHOT), "node")
+    return ranked.select(*_CLASS, "in_degree", "out_degree", "score")

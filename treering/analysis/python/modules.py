@@ -6,20 +6,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from treering.analysis.files import methods_in_snapshots, sources_in, tracked_files
 from treering.analysis.python.syntax import read_module
 from treering.functions.paths import module_name
 from treering.functions.per_row import with_computed
 from treering.functions.text import decode_strict, unify_newlines
-from treering.schemas import BOOLEAN, FILE, INT, INTS, SOURCE, STRING, STRINGS, record, records
+from treering.schemas import BOOLEAN, FILE, INT, SOURCE, STRING, STRINGS, record, records
 
 PYTHON = ["python"]
 
+_PLACE = record(("level index", INT))
 _PROGRAM = record(
-    ("steps", records(("operation name expression", STRING), ("source other", INT))),
-    ("calls", INTS),
-    ("bindings", records(("variable", STRING), ("step", INT))),
+    ("levels", T.ArrayType(records(("operation name expression", STRING), ("source other", _PLACE)))),
+    ("calls", T.ArrayType(_PLACE)),
+    ("bindings", records(("variable", STRING), ("step", _PLACE))),
 )
 _ANNOTATIONS = records(("name expression", STRING))
 _METHODS = records(

@@ -1,7 +1,7 @@
 """Writing down how classes flow through a method, before any class is known.
 
-A method becomes a list of steps. Each step stands for one class and refers only to earlier steps, so Spark can
-evaluate the list in a single fold once a snapshot has given the names a meaning. The operations are:
+A method becomes a few levels of steps. Each step stands for one class and refers only to steps of earlier levels, so
+Spark can evaluate a whole level at once when a snapshot has given the names a meaning. The operations are:
 
 ``named``    the class that ``expression`` names
 ``self``     the method's own class
@@ -18,13 +18,16 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+# Where a step stands: its level, and its index in that level.
+Place = tuple[int, int]
+
 
 class Step(NamedTuple):
     operation: str
     name: str | None = None
     expression: str | None = None
-    source: int | None = None
-    other: int | None = None
+    source: Place | None = None
+    other: Place | None = None
 
 
 def class_expression(node: ast.expr | None) -> str | None:
@@ -79,11 +82,11 @@ class StepRecorder:
     ) -> None:
         self._usage = usage
         self._initial = constructor._bindings if constructor else {}
-        self._initial_chains = constructor._chains if constructor else []
-        self._steps: list[Step] = []
-        self._chains: list[int] = []
-        self._numbers: dict[Step, int] = {}
-        self._calls: set[int | None] = set()
+        self._initial_chains = constructor._chains if constructor else {}
+        self._levels: dict[int, list[Step]] = {}
+        self._places: dict[Step, Place] = {}
+        self._chains: dict[Place, int] = {}
+        self._calls: set[Place | None] = set()
         self._bindings = {name: self._record(Step("named", expression=expression)) for name, expression in annotations}
 
     def follow(self, nodes: Iterable[ast.AST]) -> StepRecorder:
@@ -102,33 +105,37 @@ class StepRecorder:
         self._bindings = {variable: step for variable, step in self._bindings.items() if variable.startswith("self.")}
 
     def program(self) -> dict:
-        """The steps, which of them are the method's calls, and the step that each variable ends with."""
-        return {"steps": self._steps, "calls": sorted(self._calls - {None}), "bindings": [*self._bindings.items()]}
-
-    def _record(self, step: Step) -> int:
-        if step not in self._numbers:
-            self._numbers[step] = len(self._steps)
-            self._steps.append(step)
-            self._note_usage(step)
-        return self._numbers[step]
-
-    def _note_usage(self, step: Step) -> None:
+        """The levels of steps, which steps are the method's calls, and the step that each variable ends with."""
+        calls, bindings = sorted(self._calls - {None}), [*self._bindings.items()]
+        return {"levels": [*self._levels.values()], "calls": calls, "bindings": bindings}
+
+    def _record(self, step: Step) -> Place:
+        if step not in self._places:
+            inputs = set() if step.operation == "initial" else {step.source, step.other} - {None}
+            level = max((level + 1 for level, _ in inputs), default=0)
+            neighbours = self._levels.setdefault(level, [])
+            self._places[step] = level, len(neighbours)
+            neighbours.append(step)
+            self._note_usage(step, inputs)
+        return self._places[step]
+
+    def _note_usage(self, step: Step, inputs: set[Place]) -> None:
+        usage, place = self._usage, self._places[step]
         if step.operation == "initial":
-            self._chains.append(self._initial_chains[step.source])
+            self._chains[place] = self._initial_chains[step.source]
             return
-        usage, inputs = self._usage, {step.source, step.other} - {None}
-        self._chains.append(max((self._chains[number] for number in inputs), default=0) + (step.name is not None))
+        self._chains[place] = max((self._chains[earlier] for earlier in inputs), default=0) + (step.name is not None)
         usage.expressions.add(step.expression)
         usage.called.add(step.name)
-        usage.chained.update(self._steps[number].name for number in inputs)
-        usage.longest_chain = max(usage.longest_chain, self._chains[-1])
+        usage.chained.update(self._levels[level][index].name for level, index in inputs)
+        usage.longest_chain = max(usage.longest_chain, self._chains[place])
 
-    def _read(self, variable: str | None) -> int | None:
+    def _read(self, variable: str | None) -> Place | None:
         if variable not in self._bindings and variable in self._initial and variable.startswith("self."):
             return self._record(Step("initial", source=self._initial[variable]))
         return self._bindings.get(variable)
 
-    def _value(self, node: ast.expr | None) -> int | None:
+    def _value(self, node: ast.expr | None) -> Place | None:
         """The step for a call or variable; none where no snapshot could give it a class."""
         if not isinstance(node, ast.Call):
             return self._read(_variable(node))
@@ -147,7 +154,7 @@ class StepRecorder:
             step = self._apply(link, step)
         return step
 
-    def _apply(self, link: ast.Call | ast.Subscript, receiver: int | None) -> int | None:
+    def _apply(self, link: ast.Call | ast.Subscript, receiver: Place | None) -> Place | None:
         if isinstance(link, ast.Subscript):
             return None if receiver is None else self._record(Step("either", source=receiver))
         expression = class_expression(link.func) if _variable(link.func.value) in self._usage.import_aliases else None

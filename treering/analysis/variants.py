@@ -1,8 +1,10 @@
 """Analysing a file once for all the snapshots in which it means the same.
 
 A *variant* is a path with its content and with everything outside it that its analysis depends on. Most commits
-change neither, so there are far fewer variants than files. Work is done per variant wherever it can be, and only its
-results are repeated for each snapshot.
+change neither, so there are far fewer variants than files, and work is done per variant wherever it can be.
+
+Where variants have to meet, as caller and callee do, they meet once per *page* of 64 snapshots. A paged row has
+``bits`` that say in which of its page's snapshots it holds. Only results are repeated for each snapshot.
 """
 
 from __future__ import annotations
@@ -15,12 +17,14 @@ from pyspark.sql import functions as F
 
 from treering.concurrency import concurrently
 from treering.operators.joins import crowded_keys, join_in_lanes
+from treering.operators.ordering import numbered
 from treering.schemas import SNAPSHOT
 from treering.session import task_count
 from treering.workspace import materialize, materialize_counted
 
 VARIANT = ["repo", "variant"]
 VARIANT_CLASS = [*VARIANT, "file_path", "class_pos"]
+PAGE = ["repo", "page"]
 
 
 def with_variant(files: DataFrame, *context: str) -> DataFrame:
@@ -28,41 +32,62 @@ def with_variant(files: DataFrame, *context: str) -> DataFrame:
     return files.withColumn("variant", F.unhex(F.sha2(F.to_json(F.struct("file_path", *context)), 256)))
 
 
+def distinct_in_pages(paged: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of the columns once per page, holding wherever one of its rows does."""
+    return paged.groupBy(*PAGE, *columns).agg(F.bit_or("bits").alias("bits"))
+
+
 @dataclass(frozen=True)
 class ClassTable:
-    """The ``classes`` of each variant with their methods nested, and the ``placements`` of variants in snapshots.
+    """The ``classes`` of each variant with their methods nested, and the paged ``placements`` of the variants.
 
-    ``crowded`` lists the variants that are in very many snapshots, if there are any.
+    ``snapshots`` gives each snapshot's ``page`` and ``bit``. ``crowded`` lists the variants that are in very many
+    snapshots, if there are any.
     """
 
+    snapshots: DataFrame
     placements: DataFrame
     classes: DataFrame
     crowded: DataFrame | None
 
     @classmethod
     def build(cls, files: DataFrame, classes_of: Callable[[DataFrame], DataFrame]) -> ClassTable:
-        """Write both tables for files that have a ``variant``. ``classes_of`` sees one row per variant."""
+        """Write the tables for files that have a ``variant``. ``classes_of`` sees one row per variant."""
         spark = files.sparkSession
-        placements = files.select(*SNAPSHOT, "variant").distinct()
-        variants = files.drop("commit_hash").dropDuplicates(VARIANT)
-        # Both tables are small for the work that each row causes, so they are not left to be coalesced by size.
-        *written, (crowded, count) = concurrently(
+
+        def place() -> tuple[DataFrame, DataFrame]:
+            snapshots = numbered(files.select(*SNAPSHOT).distinct(), SNAPSHOT, "number").selectExpr(
+                *SNAPSHOT, "number DIV 64 AS page", "shiftleft(1L, int(number % 64)) AS bit"
+            )
+            placed = files.join(snapshots.withColumnRenamed("bit", "bits"), SNAPSHOT)
+            return snapshots, materialize(distinct_in_pages(placed, "variant"))
+
+        # Variants are small for the work that each causes, so they are not left to be coalesced by size.
+        variants = files.drop("commit_hash").dropDuplicates(VARIANT).repartition(task_count(spark), "variant")
+        places, classes, (crowded, count) = concurrently(
             spark,
-            lambda: materialize(placements.repartition(task_count(spark), *SNAPSHOT, "variant")),
-            lambda: materialize(classes_of(variants.repartition(task_count(spark), "variant"))),
+            place,
+            lambda: materialize(classes_of(variants)),
             lambda: materialize_counted(crowded_keys(files, VARIANT)),
         )
-        return cls(*written, crowded if count else None)
+        return cls(*places, classes, crowded if count else None)
 
     def methods(self, *fields: str) -> DataFrame:
         """One row per method of each variant, reading only the given fields."""
         zipped = ", ".join(f"methods.{field}" for field in fields)
         return self.classes.selectExpr(*VARIANT_CLASS, "class_name", "language", f"inline(arrays_zip({zipped}))")
 
+    def in_pages(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows of variants for each page that holds their variant."""
+        if self.crowded is None:
+            return rows.join(self.placements, VARIANT)
+        return join_in_lanes(rows, self.placements, VARIANT, self.crowded)
+
+    def unpaged(self, paged: DataFrame) -> DataFrame:
+        """Repeat paged rows for each snapshot in which they hold."""
+        held = paged.join(self.snapshots, PAGE).where("bits & bit != 0")
+        return held.select(*SNAPSHOT, *paged.drop(*PAGE, "bits").columns)
+
     def in_snapshots(self, rows: DataFrame) -> DataFrame:
         """Repeat rows of variants for each snapshot that holds their variant."""
-        if self.crowded is None:
-            placed = rows.join(self.placements, VARIANT)
-        else:
-            placed = join_in_lanes(rows, self.placements, VARIANT, self.crowded)
-        return placed.select(*SNAPSHOT, *rows.drop("repo").columns)
+        return self.unpaged(self.in_pages(rows))

@@ -1 +1 @@
-"""Graph algorithms over edge tables that hold many independent graphs."""
+"""Graph algorithms. Each works in one way, whatever the size of a graph and the number of graphs."""

@@ -1,97 +1,58 @@
-"""Strongly connected components. A component is named after its smallest node."""
+"""Strongly connected components, by splitting a graph on the labels that spread along and against its edges.
 
-from __future__ import annotations
+A node whose first ancestor is also its first descendant shares that node's component. The nodes of any other component
+agree in both labels too, so edges between unlike nodes are cut and the search is repeated on what is left. "First" is
+by a hash, so that no naming of the nodes can make either loop long.
+"""
 
-from collections.abc import Iterable, Iterator, Sequence
+from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treering.operators.graphs.dispatch import TASK_ROWS, SmallGraph, edges_of, nodes_of, solve_by_size
 from treering.operators.joins import union_all
-from treering.schemas import STRING, record
-from treering.workspace import materialize_counted, release
-
-_RESULT = record(("component", STRING))
-
-
-def strong_components(adjacency: DataFrame, graph: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
-    """The ``component`` of each node of an adjacency table: the nodes that it reaches and that reach it."""
-    return solve_by_size(adjacency, graph, _RESULT, _two_searches, _split_by_labels, task_rows)
-
-
-def _depth_first(successors: list[list[int]], roots: Iterable[int]) -> Iterator[list[int]]:
-    """For each root not yet visited, the new nodes that it reaches, in the order in which they are finished."""
-    visited = [False] * len(successors)
-    for root in roots:
-        if visited[root]:
-            continue
-        visited[root], finished, path = True, [], [(root, iter(successors[root]))]
-        while path:
-            child = next((node for node in path[-1][1] if not visited[node]), None)
-            if child is None:
-                finished.append(path.pop()[0])
-            else:
-                visited[child] = True
-                path.append((child, iter(successors[child])))
-        yield finished
-
-
-def _two_searches(graph: SmallGraph) -> dict[str, np.ndarray]:
-    """Kosaraju's algorithm."""
-    finishing = [node for tree in _depth_first(graph.successors(), range(len(graph.names))) for node in tree]
-    smallest = np.empty(len(graph.names), dtype=int)
-    for component in _depth_first(graph.reversed().successors(), reversed(finishing)):
-        smallest[component] = min(component)
-    return {"component": graph.names[smallest]}
+from treering.workspace import materialize_counted, release, scratch_scope
+
+
+def cycle_edges(edges: DataFrame) -> DataFrame:
+    """The edges of a stored table that lie on a cycle, each with one node of its group as ``component``."""
+    found, undecided = [], True
+    while undecided:
+        with scratch_scope() as kept:
+            labels = _first_relatives(_trimmed(edges))
+            alike = edges.join(labels.withColumnRenamed("node", "source"), "source").join(
+                labels.withColumnRenamed("node", "target"), ["target", "ancestor", "descendant"]
+            )
+            alike, undecided = materialize_counted(alike, "ancestor != descendant")
+            kept.append(alike)
+        found.append(alike.where("ancestor = descendant").selectExpr("source", "target", "ancestor AS component"))
+        edges = alike.where("ancestor != descendant").select("source", "target")
+    return union_all(found)
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Leave out the edges that no cycle can use because nothing leads to their source or on from their target."""
+    entered, left = (edges.selectExpr(end).distinct() for end in ("target AS source", "source AS target"))
+    return edges.join(entered, "source", "left_semi").join(left, "target", "left_semi")
 
 
-def _smallest_relatives(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """For each node of an edge, its smallest ``ancestor`` and its smallest ``descendant``, itself included."""
-    key = [*graph, "forward", "node"]
-    both_ways = edges.selectExpr(
-        *graph, "stack(2, true, source, target, false, target, source) AS (forward, node, next)"
+def _first_relatives(edges: DataFrame) -> DataFrame:
+    """For each node of an edge, its first ``ancestor`` and its first ``descendant``, itself included."""
+    key, first = ["forward", "node"], F.expr("min_by(label, xxhash64(label)) AS label")
+    both_ways, changed = materialize_counted(
+        edges.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, node, next)")
     )
-    ends = both_ways.selectExpr(*graph, "forward", "explode(array(node, next)) AS node").distinct()
-    labels, changed = ends.withColumn("label", F.col("node")), True
+    neighbours = both_ways.selectExpr("forward", "stack(3, node, node, next, next, next, node) AS (node, label)")
+    labels = neighbours.groupBy(*key).agg(first)
     while changed:
         # A node also hears from the node that it is labelled with, which lets labels skip along long paths.
-        listeners = both_ways.unionByName(labels.selectExpr(*graph, "forward", "label AS node", "node AS next"))
-        offers = listeners.join(labels, key).selectExpr(*graph, "forward", "next AS node", "label")
-        best = (
-            union_all([labels.withColumn("previous", F.col("label")), offers])
-            .groupBy(*key)
-            .agg(F.min("label").alias("label"), F.min("previous").alias("previous"))
-        )
+        listeners = both_ways.unionByName(labels.selectExpr("forward", "label AS node", "node AS next"))
+        offers = listeners.join(labels, key).selectExpr("forward", "next AS node", "label")
+        heard = union_all([labels.withColumn("previous", F.col("label")), offers])
+        best = heard.groupBy(*key).agg(first, F.min("previous").alias("previous"))
         (labels, changed), previous = materialize_counted(best, "label != previous"), labels
         release(previous)
-    return labels.groupBy(*graph, "node").agg(
+    return labels.groupBy("node").agg(
         F.expr("min(label) FILTER (WHERE forward) AS ancestor"),
         F.expr("min(label) FILTER (WHERE NOT forward) AS descendant"),
     )
-
-
-def _trimmed(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Leave out the edges that no cycle can use because nothing leads to their source or on from their target."""
-    entered, left = (edges.selectExpr(*graph, end).distinct() for end in ("target AS source", "source AS target"))
-    return edges.join(entered, entered.columns, "left_semi").join(left, left.columns, "left_semi")
-
-
-def _split_by_labels(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """A node whose smallest ancestor is also its smallest descendant shares that node's component.
-
-    The nodes of any other component agree in both labels too, so edges between unlike nodes are cut before the
-    search is repeated on the rest.
-    """
-    found = [nodes_of(adjacency, graph).withColumn("component", F.col("node"))]
-    edges, remaining = materialize_counted(_trimmed(edges_of(adjacency), graph))
-    while remaining:
-        labels = _smallest_relatives(edges, graph)
-        found.append(labels.where("ancestor = descendant").selectExpr(*graph, "node", "ancestor AS component"))
-        undecided = labels.where("ancestor != descendant")
-        alike = edges.join(undecided.withColumnRenamed("node", "source"), [*graph, "source"]).join(
-            undecided.withColumnRenamed("node", "target"), [*graph, "target", "ancestor", "descendant"]
-        )
-        edges, remaining = materialize_counted(_trimmed(alike.select(*graph, "source", "target"), graph))
-    return union_all(found).groupBy(*graph, "node").agg(F.min("component").alias("component"))

@@ -14,15 +14,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treering.operators.graphs.dispatch import TASK_ROWS
 from treering.operators.joins import union_all
 from treering.operators.ordering import with_position
 from treering.shipping import ship_package
 from treering.workspace import materialize, materialize_counted
 
+BLOCK_NODES = 500_000
+
 
 def chain_depths(
-    nodes: DataFrame, graph: Sequence[str], order: Sequence[str], block_size: int = TASK_ROWS
+    nodes: DataFrame, graph: Sequence[str], order: Sequence[str], block_size: int = BLOCK_NODES
 ) -> DataFrame:
     """The ``depth`` of each ``node``: 1 without ``parents``, else 1 more than its deepest parent.
 

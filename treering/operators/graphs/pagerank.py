@@ -3,51 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from treering.operators.graphs.dispatch import TASK_ROWS, SmallGraph, edges_of, solve_by_size
 from treering.operators.joins import join_summary
-from treering.schemas import DOUBLE, record
+from treering.session import task_count
 from treering.workspace import materialize, release
 
 ITERATIONS = 20
 DAMPING = 0.85
 
 
-def page_rank(
-    adjacency: DataFrame, graph: Sequence[str], iterations: int = ITERATIONS, task_rows: int = TASK_ROWS
-) -> DataFrame:
-    """The ``score`` of each node. A node without outgoing edges shares its score among all nodes of its graph."""
-    in_task, by_joins = (partial(solver, iterations=iterations) for solver in (_iterate_in_task, _iterate_by_joins))
-    return solve_by_size(adjacency, graph, record(("score", DOUBLE)), in_task, by_joins, task_rows)
+def page_rank(nodes: DataFrame, edges: DataFrame, graph: Sequence[str], iterations: int = ITERATIONS) -> DataFrame:
+    """The ``score`` of each ``node``. One without outgoing edges shares its score among all nodes of its graph.
 
+    Both tables should be stored ones, and no two graphs may share a node. The edges are shuffled once and then stay
+    in the executors' caches, to which only the scores travel.
+    """
+    by_source = edges.withColumnRenamed("source", "node").repartition(task_count(edges.sparkSession), "node")
+    links = by_source.withColumn("share", 1 / F.count("*").over(Window.partitionBy("node"))).persist()
+    senders = links.select("node", F.lit(True).alias("sends")).distinct()
+    graphs = nodes.groupBy(*graph).agg(F.min("node").alias("first_node"), F.count("*").alias("size"))
+    placed = join_summary(nodes, graphs, graph).join(senders, "node", "left")
+    scores = materialize(placed.selectExpr("node", "first_node", "size", "sends", "1 / size AS score"))
 
-def _iterate_in_task(graph: SmallGraph, iterations: int) -> dict[str, np.ndarray]:
-    size = len(graph.names)
-    degree = np.bincount(graph.sources, minlength=size)
-    score = np.full(size, 1 / size)
+    next_score = (1 - DAMPING + DAMPING * F.col("unsent")) / F.col("size") + DAMPING * F.zeroifnull("received")
     for _ in range(iterations):
-        received = np.bincount(graph.targets, score[graph.sources] / degree[graph.sources], minlength=size)
-        score = (1 - DAMPING) / size + DAMPING * (received + score[degree == 0].sum() / size)
-    return {"score": score}
-
-
-def _iterate_by_joins(adjacency: DataFrame, graph: Sequence[str], iterations: int) -> DataFrame:
-    key = [*graph, "node"]
-    adjacency = adjacency.withColumnRenamed("source", "node")
-    degrees = adjacency.groupBy(*key).agg(F.count("target").alias("degree"))
-    sizes = degrees.groupBy(*graph).agg(F.count("*").alias("size"))
-    scores = materialize(join_summary(degrees, sizes, graph).withColumn("score", 1 / F.col("size")))
-    next_score = (1 - DAMPING) / F.col("size") + DAMPING * (F.zeroifnull("received") + F.col("unsent") / F.col("size"))
-    for _ in range(iterations):
-        sent = scores.join(edges_of(adjacency), key)
-        received = sent.groupBy(*graph, F.col("target").alias("node")).agg(F.expr("sum(score / degree) AS received"))
-        unsent = scores.groupBy(*graph).agg(F.expr("sum(if(degree = 0, score, 0)) AS unsent"))
-        updated = join_summary(scores.join(received, key, "left"), unsent, graph).withColumn("score", next_score)
-        scores, previous = materialize(updated.select(*scores.columns)), scores
+        sent = links.join(scores, "node").selectExpr("target AS node", "score * share AS amount")
+        received = sent.groupBy("node").agg(F.sum("amount").alias("received"))
+        unsent = scores.groupBy("first_node").agg(F.expr("sum(if(sends, 0, score)) AS unsent"))
+        updated = join_summary(scores, unsent, ["first_node"]).join(received, "node", "left")
+        scores, previous = materialize(updated.withColumn("score", next_score).select(*scores.columns)), scores
         release(previous)
-    return scores.select(*key, "score")
+    links.unpersist()
+    return scores.select("node", "score")

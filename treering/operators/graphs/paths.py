@@ -1,4 +1,4 @@
-"""Shortest paths between all connected nodes."""
+"""Shortest paths between all connected nodes, for graphs such as class hierarchies in which a node reaches few."""
 
 from __future__ import annotations
 
@@ -7,37 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treering.operators.graphs.dispatch import SmallGraph, solve_by_size
-from treering.schemas import INT, STRING, record
-from treering.workspace import materialize, materialize_counted
+from treering.workspace import materialize_counted, release
 
-# A chain of n edges has n * (n + 1) / 2 paths, so this bounds the result of one task at about two million rows.
-TASK_ROWS = 2_000
 
+def shortest_paths(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """The ``length`` of the shortest path from each ``source`` to each other ``target`` that it reaches.
 
-def shortest_paths(edges: DataFrame, graph: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
-    """The ``length`` of the shortest path from each ``node`` to each other ``target`` that it reaches."""
-    result = record(("target", STRING), ("length", INT))
-    return solve_by_size(materialize(edges), graph, result, _breadth_first, _doubling, task_rows)
-
-
-def _breadth_first(graph: SmallGraph) -> dict[str, Sequence]:
-    successors, nodes, targets, lengths = graph.successors(), [], [], []
-    for start in range(len(successors)):
-        level, seen, length = {start}, {start}, 0
-        while level := {target for node in level for target in successors[node]} - seen:
-            seen |= level
-            length += 1
-            targets += level
-            nodes += [start] * len(level)
-            lengths += [length] * len(level)
-    return {"node": graph.names[nodes], "target": graph.names[targets], "length": lengths}
-
-
-def _doubling(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Every pass extends the longest paths found so far by all known paths, so a depth of n takes log2(n) passes."""
-    paths = edges.where("source != target").select(*graph, "source", "target", F.lit(1).alias("length"))
-    horizon, at_horizon = 1, True
+    Every pass extends the longest paths found so far by all known paths, so a depth of n takes log2(n) passes.
+    """
+    direct = edges.where("source != target").select(*graph, "source", "target", F.lit(1).alias("length"))
+    (paths, at_horizon), horizon = materialize_counted(direct), 1
     while at_horizon:
         longest = paths.where(F.col("length") == horizon).selectExpr(*graph, "source", "target AS middle")
         extended = longest.join(paths.withColumnRenamed("source", "middle"), [*graph, "middle"]).selectExpr(
@@ -46,5 +25,6 @@ def _doubling(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
         horizon *= 2
         known = paths.unionByName(extended.where("source != target"))
         shortest = known.groupBy(*graph, "source", "target").agg(F.min("length").alias("length"))
-        paths, at_horizon = materialize_counted(shortest, f"length = {horizon}")
-    return paths.withColumnRenamed("source", "node")
+        (paths, at_horizon), previous = materialize_counted(shortest, f"length = {horizon}"), paths
+        release(previous)
+    return paths

@@ -1,80 +1,51 @@
 """How many nodes reach each node, and from how far.
 
-A breadth-first search starts from all nodes at once. Sets of origins travel as bits, so no pair is ever a row.
+A breadth-first search starts from all nodes at once. Origins travel as bits, 64 consecutive nodes to a *word*, so no
+pair is ever a row. A pass writes only its frontier: the origins that reach a node for the first time.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import batched, count
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treering.operators.graphs.dispatch import TASK_ROWS, SmallGraph, edges_of, nodes_of, solve_by_size
-from treering.operators.joins import union_all
-from treering.operators.ordering import with_position
-from treering.schemas import INT, LONG, record
+from treering.operators.joins import prefiltered, union_all
 from treering.workspace import materialize, materialize_counted, release
 
-# A task follows this many origins at a time, which holds each node's bit sets to half a kilobyte.
-PAGE_ORIGINS = 4096
-# The search by joins merges its earlier frontiers once there are so many, which keeps its plans small.
+# Earlier frontiers are merged once there are so many, which keeps the plans small.
 SEPARATE_LEVELS = 8
 
+_KEY = ["node", "word"]
 
-def reached_by(adjacency: DataFrame, graph: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
-    """Per node, the number of other nodes with a path to it (``origins``) and the longest of those shortest paths."""
-    result = record(("origins", LONG), ("max_distance", INT))
-    return solve_by_size(adjacency, graph, result, _search_in_task, _search_by_joins, task_rows)
 
+def reached_by(edges: DataFrame) -> DataFrame:
+    """Per node, the number of other nodes with a path to it (``origins``) and the longest of those shortest paths.
 
-def _search_in_task(graph: SmallGraph) -> dict[str, list[int]]:
-    successors = graph.successors()
-    origins, max_distance = [0] * len(successors), [0] * len(successors)
-    for page in batched((node for node, targets in enumerate(successors) if targets), PAGE_ORIGINS):
-        for distance, frontier in enumerate(_frontiers(successors, page), 1):
-            for node, fresh in frontier.items():
-                origins[node] += fresh.bit_count()
-                max_distance[node] = max(max_distance[node], distance)
-    return {"origins": origins, "max_distance": max_distance}
-
-
-def _frontiers(successors: list[list[int]], origins: Sequence[int]) -> Iterator[dict[int, int]]:
-    """For each distance in turn, the nodes with the bits of the origins that first reach them there."""
-    frontier = {node: 1 << bit for bit, node in enumerate(origins)}
-    seen = defaultdict(int, frontier)
-    while frontier:
-        arriving: dict[int, int] = defaultdict(int)
-        for node, bits in frontier.items():
-            seen[node] |= bits
-            for target in successors[node]:
-                arriving[target] |= bits
-        frontier = {node: fresh for node, bits in arriving.items() if (fresh := bits & ~seen[node])}
-        yield frontier
-
-
-def _search_by_joins(adjacency: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Each pass writes only its frontier: the origins that reach a node for the first time."""
-    key, edges = [*graph, "node", "word"], edges_of(adjacency).withColumnRenamed("source", "node")
-
-    def combined(levels: Sequence[DataFrame]) -> DataFrame:
-        return union_all(levels).groupBy(*key).agg(F.expr("bit_or(bits) AS bits"), F.expr("max(distance) AS distance"))
-
-    numbered = with_position(nodes_of(adjacency, graph), graph, ["node"])
-    own_bit = ["position DIV 64 AS word", "shiftleft(1L, int(position % 64)) AS bits", "0 AS distance"]
-    levels = [materialize(numbered.selectExpr(*graph, "node", *own_bit))]
+    The edges are a stored table of integers. Nodes without an edge have no row.
+    """
+    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
+    own_bits = nodes.selectExpr("node", "shiftright(node, 6) AS word", "shiftleft(1L, int(node & 63)) AS bits")
+    frontier, spreading = materialize_counted(own_bits.withColumn("distance", F.lit(0)))
+    levels = [frontier]
     for distance in count(1):
-        sent = levels[-1].join(edges, [*graph, "node"]).selectExpr(*graph, "target AS node", "word", "bits AS arriving")
-        unseen = F.expr("bit_or(arriving) & ~zeroifnull(bit_or(bits)) AS bits")
-        fresh = union_all([sent, *levels]).groupBy(*key).agg(unseen)
+        sent = frontier.join(edges.withColumnRenamed("source", "node"), "node")
+        seen = prefiltered(union_all(levels), frontier, spreading, ["word"])
+        heard = union_all([sent.selectExpr("target AS node", "word", "bits AS arriving"), seen])
+        fresh = heard.groupBy(*_KEY).agg(F.expr("bit_or(arriving) & ~zeroifnull(bit_or(bits)) AS bits"))
         frontier, spreading = materialize_counted(fresh.where("bits != 0").withColumn("distance", F.lit(distance)))
         if not spreading:
             break
-        if len(levels) == SEPARATE_LEVELS:
-            levels, merged = [materialize(combined(levels))], levels
-            release(*merged)
-        levels.append(frontier)
-    reached = union_all(levels).groupBy(*graph, "node")
+        levels = [*(levels if len(levels) < SEPARATE_LEVELS else [_merged(levels)]), frontier]
+    reached = union_all(levels).groupBy("node")
     return reached.agg(F.expr("sum(bit_count(bits)) - 1 AS origins"), F.max("distance").alias("max_distance"))
+
+
+def _merged(levels: Sequence[DataFrame]) -> DataFrame:
+    merged = materialize(
+        union_all(levels).groupBy(*_KEY).agg(F.bit_or("bits").alias("bits"), F.max("distance").alias("distance"))
+    )
+    release(*levels)
+    return merged

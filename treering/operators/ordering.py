@@ -56,6 +56,11 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Order) -> DataFr
     return with_running(rows, group, order, {"position": F.lit(1)})
 
 
+def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """A stored table of the rows with unique numbers, which rise with a total order and are consecutive in a slice."""
+    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
 def with_previous(rows: DataFrame, group: Sequence[str], order: Order, column: str, alias: str) -> DataFrame:
     """Add as ``alias`` the value that ``column`` has in the group's preceding row; null for its first row."""
     numbered = with_position(rows, group, order)
