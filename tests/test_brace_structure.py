@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_rows, rows, trees
-from treering.analysis.braces.facts import method_facts, unparsable_files
+from treering.analysis.braces.facts import method_facts
 from treering.analysis.braces.fallback import SIGNATURES, fallback_methods, method_pieces, signatures
-from treering.analysis.braces.outline import outline
+from treering.analysis.braces.outline import masked_code, outline
 from treering.analysis.braces.rules import BRACE_LANGUAGES
 from treering.analysis.braces.targets import known_class_names, source_classes
+from treering.analysis.braces.validation import unparsable_files
 
 # For each file, its source and its methods as (name, loc, lloc, parameters).
 FILES = {
@@ -281,8 +282,7 @@ _FRAGMENTS = [*"{}()[]<>;:=,'\"`\\/@#$*!?\n ", "class A", "impl", "fn", "func",
 @given(st.lists(st.sampled_from(_FRAGMENTS), max_size=30).map("".join), st.sampled_from(BRACE_LANGUAGES))
 def test_any_text_gives_classes_or_a_problem(fragments, language):
     for text in (fragments, f"class A {{ {fragments} }}", f"impl A {{ {fragments} }}"):
-        found = outline(text, language)
-        assert not (found["classes"] and "problem" in found)
+        assert not (outline(text, language)["classes"] and "problem" in masked_code(text, language))
 
 
 def test_a_name_is_known_only_where_one_file_of_the_snapshot_declares_it(spark):

@@ -15,12 +15,10 @@ from treering.analysis.braces.rules.common import SELF
 from treering.analysis.files import methods_in_snapshots, sources_in, tracked_files
 from treering.functions import text
 from treering.functions.per_row import with_computed
-from treering.schemas import FILE, INT, SOURCE, STRING, record, records
+from treering.schemas import SOURCE, STRING, record, records
 
 _METHODS = records(("name receiver parameters head body tail head_code code", STRING))
-_OUTLINE = record(
-    ("problem imports", STRING), ("problem_line", INT), ("classes", records(("name", STRING), ("methods", _METHODS)))
-)
+_OUTLINE = record(("imports", STRING), ("classes", records(("name", STRING), ("methods", _METHODS))))
 
 
 def brace_sources(entries: DataFrame, blobs: DataFrame, languages: Sequence[str]) -> DataFrame:
@@ -36,21 +34,6 @@ def declared_names() -> Column:
     return F.expr(f"array_distinct({RuleBook(BRACE_LANGUAGES).find('text', 'declaration', 'name')})")
 
 
-def _outlined(sources: DataFrame) -> DataFrame:
-    return with_computed(sources, "outline", outline, _OUTLINE, "text", "language").drop("text")
-
-
-def unparsable_files(entries: DataFrame, blobs: DataFrame) -> DataFrame:
-    """The files whose classes are kept out of the metrics, each with the first problem found and its line."""
-    problems = (
-        _outlined(brace_sources(entries, blobs, BRACE_LANGUAGES))
-        .select(*SOURCE, "outline.problem", "outline.problem_line")
-        .where("problem IS NOT NULL")
-    )
-    files = tracked_files(entries, BRACE_LANGUAGES).join(problems, SOURCE)
-    return files.select(*FILE, "language", "problem", "problem_line")
-
-
 def blob_facts(sources: DataFrame, languages: Sequence[str], with_call_sites: bool = False) -> DataFrame:
     """One row per method of the sources in these languages, in source order.
 
@@ -63,7 +46,7 @@ def blob_facts(sources: DataFrame, languages: Sequence[str], with_call_sites: bo
             "text": F.when(F.col("language").isin(*languages), F.col("text")).otherwise(""),
         }
     )
-    classes = _outlined(scanned).selectExpr(
+    classes = with_computed(scanned, "outline", outline, _OUTLINE, "text", "language").selectExpr(
         *SOURCE, "declared_names", "outline.imports", "posexplode_outer(outline.classes) AS (class_index, class)"
     )
     methods = classes.selectExpr(

@@ -14,7 +14,6 @@ FOLD = "·"
 _NAME = r"(?:[^\W\d]|\$)[\w$]*+"
 _PARENS, _SQUARE, _BLOCK = r"\(·*+\)", r"\[·*+\]", r"\{·*+\}"
 _PARAMETERS = r"\((?P<parameters>·*+)\)"
-_MISSING_OPERAND = r"=\s*[;,)\]}]"
 
 
 @dataclass(frozen=True)
@@ -23,8 +22,6 @@ class Layout:
 
     # Masking modes to try, in order, until one gives balanced code.
     modes: tuple[str, ...]
-    # Characters and sequences that valid code never holds.
-    invalid: str
     # The start of a class. Matches in which the group `name` takes no part are look-alikes to skip.
     classes: str | None
     # One member at a time. Those with the group `name` are methods.
@@ -40,7 +37,6 @@ class Layout:
 _JAVA_ANNOTATION = rf"@\s*[\w$.]++(?:\s*{_PARENS})?+"
 JAVA = Layout(
     modes=("java",),
-    invalid=rf"#|{_MISSING_OPERAND}|\(\s*,|,\s*[,)]",
     classes=rf"[.@]\s*(?:class|interface)\b|\b(?:class|interface)\s+(?P<name>{_NAME})",
     members=rf"""(?x) \s*+ (?:
         (?P<member> (?: {_JAVA_ANNOTATION} | (?!record\s+\w) [\w$]++ | {_SQUARE} | [\s<>,.?&] )*?
@@ -56,7 +52,6 @@ _CSHARP_MODIFIERS = (
 _CSHARP_OTHERS = "class|struct|interface|record|enum|delegate|event|operator|this|base|where"
 CSHARP = Layout(
     modes=("csharp",),
-    invalid=rf"{_MISSING_OPERAND}|\(\s*,|,\s*\)",
     classes=rf"(?:[:,@]\s*|\brecord\s+)class\b|\bclass\s+(?P<name>@?{_NAME})",
     members=rf"""(?x) \s*+ (?:
         (?P<member> (?:{_SQUARE}\s*)*+ (?:(?:{_CSHARP_MODIFIERS})\s+)*+
@@ -70,7 +65,6 @@ CSHARP = Layout(
 
 GO = Layout(
     modes=("go",),
-    invalid=rf"[#?@$\\]|{_MISSING_OPERAND}|[(,]\s*,",
     classes=None,
     members=rf"""(?x) (?P<member> \bfunc \s* \((?P<receiver>·*+)\) \s* (?!func\b) (?P<name>{_NAME}) \s* {_PARAMETERS}
         (?: \b(?:interface|struct)\s*{_BLOCK} | [^\n{{] )*+ (?P<body>{_BLOCK}) )""",
@@ -79,7 +73,6 @@ GO = Layout(
 
 RUST = Layout(
     modes=("rust",),
-    invalid=rf"[`\\]|{_MISSING_OPERAND}|[(,]\s*,",
     classes=r"(?:\A|[;{}\]]|\bunsafe|\N{BYTE ORDER MARK})\s*+impl\b(?P<name>)",
     members=rf"""(?x) \b (?P<member>
         (?: (?: pub(?:\s*{_PARENS})? | default | const | async | unsafe | extern(?:\s*"+)? ) \s+ )*+
@@ -117,7 +110,6 @@ def _script_members(modifiers: str) -> str:
 
 JAVASCRIPT = Layout(
     modes=("script with markup", "script"),
-    invalid=rf"{_MISSING_OPERAND}|\(\s*,",
     classes=_SCRIPT_CLASSES,
     members=_script_members("static|async|get|set"),
 )
@@ -125,7 +117,6 @@ JAVASCRIPT = Layout(
 _OPERAND = rf'(?:new\s+)?(?:[\w$\#"!]|{_PARENS}|{_SQUARE}|<[^()]*>(?=\()|\s*\??\.\s*)'
 TYPESCRIPT = Layout(
     modes=("script with markup", "script"),
-    invalid=rf"{_MISSING_OPERAND}|\(\s*,",
     classes=_SCRIPT_CLASSES,
     members=_script_members("public|protected|private|static|readonly|override|abstract|accessor|async"),
     # The question mark of a conditional, the parenthesis of a final call, or a lone name or field.

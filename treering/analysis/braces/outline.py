@@ -21,31 +21,40 @@ _CONFLICT_MARKER = re.compile(r"^(?:<{7}|>{7}) |^={7}$", re.MULTILINE)
 _RUST_TOKEN_TREE = re.compile(r"(?:!(?<=\w!)(?<!\bif!)(?<!\bwhile!)(?:\s*\w+)?|#!?)\s*(?=[({\[])")
 
 
+def _paired(text: str, language: str) -> tuple[str, dict[int, int]]:
+    """Masked code and its bracket pairs, from the first of the language's modes that gives balanced code."""
+    layout = LAYOUTS[language]
+    for mode in layout.modes:
+        try:
+            code = mask(text, mode)
+            if "=======" in code and (marker := _CONFLICT_MARKER.search(code)):
+                raise SyntaxProblem("conflict_marker", marker.start())
+            partner = pair_brackets(code)
+            return _without_token_trees(code, partner) if layout is RUST else (code, partner)
+        except SyntaxProblem as problem:
+            failure = problem
+    raise failure
+
+
+def _without_token_trees(code: str, partner: dict[int, int]) -> tuple[str, dict[int, int]]:
+    """The arguments of Rust macros and attributes are not code."""
+    pieces, position = [], 0
+    while match := _RUST_TOKEN_TREE.search(code, position):
+        closing = partner[match.end()]
+        pieces.append(code[position : match.end() + 1].ljust(closing - position))
+        position = closing
+    code = "".join(pieces) + code[position:]
+    return code, {start: end for start, end in partner.items() if code[start] != " "}
+
+
 class _Source:
     """A file whose literals are masked and whose brackets are paired."""
 
-    def __init__(self, text: str, language: str, mode: str) -> None:
+    def __init__(self, text: str, language: str) -> None:
         self.text, self.layout = text, LAYOUTS[language]
-        self.code = mask(text, mode)
-        if "=======" in self.code and (marker := _CONFLICT_MARKER.search(self.code)):
-            raise SyntaxProblem("conflict_marker", marker.start())
-        self.partner = pair_brackets(self.code)
-        if self.layout is RUST:
-            self._blank_token_trees()
-        if invalid := re.search(self.layout.invalid, self.code):
-            raise SyntaxProblem("unexpected_token", invalid.end() - 1)
+        self.code, self.partner = _paired(text, language)
         self.marker = MARKERS[language](self.code, self.partner)
 
-    def _blank_token_trees(self) -> None:
-        """The arguments of Rust macros and attributes are not code."""
-        pieces, position = [], 0
-        while match := _RUST_TOKEN_TREE.search(self.code, position):
-            closing = self.partner[match.end()]
-            pieces.append(self.code[position : match.end() + 1].ljust(closing - position))
-            position = closing
-        self.code = "".join(pieces) + self.code[position:]
-        self.partner = {start: end for start, end in self.partner.items() if self.code[start] != " "}
-
     def block_after(self, position: int) -> int | None:
         """The opening brace that ends the declaration header going on at ``position``, if it has one."""
         angles = 0
@@ -123,11 +132,17 @@ class _Source:
 
 
 def outline(text: str, language: str) -> dict:
-    """The ``imports`` and ``classes`` of a file with LF line ends, or the ``problem`` that voids it and its line."""
-    for mode in LAYOUTS[language].modes:
-        try:
-            source = _Source(text, language, mode)
-            return {"imports": ";".join(_IMPORT.findall(source.code)), "classes": source.classes()}
-        except SyntaxProblem as problem:
-            failure = {"problem": problem.reason, "problem_line": text.count("\n", 0, problem.offset) + 1}
-    return {"classes": [], **failure}
+    """The ``imports`` and ``classes`` of a file with LF line ends. One that cannot be masked and paired has none."""
+    try:
+        source = _Source(text, language)
+    except SyntaxProblem:
+        return {"classes": []}
+    return {"imports": ";".join(_IMPORT.findall(source.code)), "classes": source.classes()}
+
+
+def masked_code(text: str, language: str) -> dict:
+    """A file's masked ``code``, or the ``problem`` that leaves it without classes and that problem's ``offset``."""
+    try:
+        return {"code": _paired(text, language)[0]}
+    except SyntaxProblem as problem:
+        return {"problem": problem.reason, "offset": problem.offset}

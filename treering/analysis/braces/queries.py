@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treering.analysis.braces import facts, fallback, targets
+from treering.analysis.braces import facts, fallback, targets, validation
 from treering.analysis.calls import call_graph
-from treering.sources.tables import read_trees
+from treering.sources.tables import read_table, read_trees
 
 
 def known_class_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,8 +15,13 @@ def known_class_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brace_syntax_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that do not parse and so have no classes in the metrics."""
-    return facts.unparsable_files(*read_trees(spark, folder))
+    """The files of every snapshot that do not parse, each with its first problem and that problem's line."""
+    return validation.unparsable_files(*read_trees(spark, folder))
+
+
+def draft_syntax_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of unfinished commits that do not parse, so that they are mended before they reach the metrics."""
+    return validation.unparsable_drafts(read_table(spark, folder, "draft_files"))
 
 
 def fallback_brace_methods(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from treering.analysis.braces.validation import parsable_entries
 from treering.generations import Generations
 from treering.named_queries import named_queries
 from treering.plans.analyze import RUN_LABEL, analyze_requests, load_run_output
@@ -35,6 +37,8 @@ def run(spark: SparkSession, options: Namespace) -> None:
     """Analyse the requested commits and write tables, raw documents, summaries and manifests."""
     job, label = (publish_bundles, BUNDLES_LABEL) if options.bundles else (analyze_requests, RUN_LABEL)
     source = SourceExport.read(spark, options.lake)
+    if options.skip_invalid:
+        source = replace(source, entries=parsable_entries(source.entries, source.blobs))
     summaries = job(_requests(spark, options), source, options.output, _prefixes(spark, options))
     print(f"Analysed {summaries.count()} commits into {Generations(spark, options.output, label).current()}")
 
@@ -84,6 +88,7 @@ def build_parser() -> ArgumentParser:
     for subparser in (running, refreshing):
         subparser.add_argument("--config", help="JSON request files; by default the lake's run_requests table")
     running.add_argument("--bundles", action="store_true", help="give each request a folder of its own")
+    running.add_argument("--skip-invalid", action="store_true", help="leave out the files that fail syntax validation")
     refreshing.add_argument("--database", default=DEFAULT_DATABASE)
     command(report, "output").add_argument("--config", help="the run's request files, if they set prefixes")
     command(backfill, "lake", "output").add_argument("--batches", type=int, default=BATCHES)

@@ -78,6 +78,7 @@ INPUT_TABLES = {
     "file_changes": record(("repo commit_hash file_path old_path change_type", STRING), ("insertions deletions", INT)),
     "tree_entries": record(("repo commit_hash file_path blob_id", STRING)),
     "source_blobs": record(("repo blob_id", STRING), ("content", BINARY)),
+    "draft_files": record(("repo commit_hash file_path", STRING), ("content", BINARY)),
     "parser_outputs": record(("repo commit_hash file_path payload", STRING)),
     "progress_log": record(
         ("line_id", LONG), ("log_stream", STRING), ("logged_at ingested_at", TIMESTAMP), ("line", STRING)
