@@ -27,17 +27,19 @@ class SampleBounds:
 def labelled_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of documents drawn by a hash of their id, as many as the bounds allow.
 
-    Null ids and labels are passed over. An id with several labels has the highest, and all its rows count.
+    Null ids and labels are passed over. An id with several labels has the highest, and all its rows count. The ids are
+    drawn from the labels alone, so the documents are read once and not shuffled.
     """
     known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
-    sizes = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length(whole_text())).alias("bytes"))
-    fitting = sizes.where((F.col("rows") <= bounds.documents) & (F.col("bytes") <= bounds.text_bytes))
     order = [F.xxhash64("doc_id"), "doc_id"]
-    drawn = fitting.join(known, "doc_id").orderBy(*order).limit(bounds.documents)
+    drawn = known.orderBy(*order).limit(bounds.documents)
+    texts = materialize(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+
+    sizes = texts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(F.octet_length(whole_text())).alias("bytes"))
+    fitting = sizes.where((F.col("rows") <= bounds.documents) & (F.col("bytes") <= bounds.text_bytes))
     so_far = Window.orderBy(*order)
     fits = (F.sum("rows").over(so_far) <= bounds.documents) & (F.sum("bytes").over(so_far) <= bounds.text_bytes)
-    chosen = materialize(drawn.withColumn("fits", fits).where("fits").select("doc_id", "label"))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.join(F.broadcast(fitting.withColumn("fits", fits).where("fits")), "doc_id", "left_semi")
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
