@@ -88,6 +88,16 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert_rows(model.score(documents(spark, ODD_ROWS)).where("score BETWEEN 0 AND 0.05").select("doc_id"), ODD_IDS)
 
 
+def test_an_unseen_inflection_is_caught_but_not_a_word_that_merely_starts_like_an_insult(spark):
+    def remark(number: int) -> str:
+        """Made-up insults: one that is always the same, and one with a new ending every time."""
+        return {0: INSULTS[0], 1: f"You grumbo{number}!"}.get(number % 10, "You dear!")
+
+    docs = documents(spark, [(number, f"{prose(number, 30)} {remark(number)} Utter.") for number in range(300)])
+    model = train_toxicity_model(docs, spark.range(300).selectExpr("id AS doc_id", "int(id % 10 < 2) AS toxic"))
+    assert [model.judge(text)[0] >= 0.5 for text in ["Grumbolina.", "Snorkle.", "Snorkelling."]] == [True, True, False]
+
+
 @pytest.mark.parametrize("records", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_held_out_labels_teach_nothing(spark, tmp_path, records):
     unseen = [doc_id for (doc_id,) in rows(spark.range(100, 200).toDF("doc_id").where(held_out(5))) if records]

@@ -31,6 +31,8 @@ from treering.workspace import materialize
 # The evidence at which a sentence is as likely toxic as not.
 EVEN_EVIDENCE = 6.0
 LEXICON_WORDS = 20_000
+# The first letters of a longer word count as a word too, so that an insult's inflections share their evidence.
+STEM_CHARS = 5
 SAMPLE_BOUNDS = SampleBounds(documents=25_000, text_bytes=64 * 2**20)
 # The prior odds that a word is an insult, and the share of toxic documents among those that hold one.
 INSULT_ODDS = 0.001
@@ -44,9 +46,10 @@ _VERDICT = record(("score", DOUBLE), ("sentences", records(("start end", INT), (
 
 
 def sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """The start and end of each sentence, in code points, and its words in lower case."""
+    """The start and end of each sentence, in code points, and its words in lower case followed by their stems."""
     for match in _SENTENCE.finditer(text):
-        yield match.start(), match.end(), _WORD.findall(match[0].lower())
+        words = _WORD.findall(match[0].lower())
+        yield match.start(), match.end(), words + [f"{word[:STEM_CHARS]}-" for word in words if len(word) > STEM_CHARS]
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
@@ -130,12 +133,16 @@ def _suspects(bags: DataFrame, toxic_share: float) -> DataFrame:
 
 
 def _with_beliefs(suspects: DataFrame, uses: DataFrame, toxic_share: float) -> DataFrame:
-    """Add the ``belief`` that a word is an insult. Toxic uses count only as far as their neighbours vary."""
+    """Add the ``belief`` that a word is an insult. Toxic uses count only as far as their neighbours vary.
+
+    A stem is never believed, as harmless words that the sample lacks may share it. It must earn its weight in the fit.
+    """
     variety = F.least(F.count_distinct("left"), F.count_distinct("right")).alias("contexts")
     contexts = uses.where("label = 1").groupBy("rank").agg(variety)
     guilt = F.least("toxic", "contexts") * log(INSULT_PRECISION / toxic_share)
     innocence = F.col("clean") * log((1 - toxic_share) / (1 - INSULT_PRECISION))
-    return suspects.join(contexts, "rank").withColumn("belief", 1 / (1 + F.exp(innocence - guilt) / INSULT_ODDS))
+    belief = F.when(F.col("word").endswith("-"), 0.0).otherwise(1 / (1 + F.exp(innocence - guilt) / INSULT_ODDS))
+    return suspects.join(contexts, "rank").withColumn("belief", belief)
 
 
 def _fit_noisy_or(
