@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,8 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tests.support import read_records
 from treering.llm.corpus import DOCUMENTS, LABELS
 
-# Names that the operators use for columns of their own.
-CLASHING = "key row size count name position value score term blob ids draw steps tails place tie fingerprint".split()
+# Names that the operators use for columns of their own, and one that looks like a nested field.
+CLASHING = (
+    "key row size count name position value score term blob ids draw steps tails place tie fingerprint lane level "
+    "signature digest bytes node keeper label verdict rare _row copies weight row.text"
+).split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé".split()
 
@@ -56,6 +60,11 @@ ODD_ROWS = [
     (10, prose(1, 30), "a"),
 ]
 
+# Texts that tokenizers find hard: odd white space, contractions, wide characters and the strings of special tokens.
+_FRAGMENTS = [*" \n\r\t\x1c\x85\u00a0\u3000▁'s.;=01é梦😀", "    ", "'ll", "the", "ing", "<s>", "<0x41>", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(_FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join))
+TRICKY_ROWS = [(20, "a <|endoftext|> it's  \n\n b<|endoftext|>"), (21, "  two▁signs <s>  ")]
+
 
 def _arrow_documents(rows: Iterable[tuple]) -> pa.Table:
     records = [dict(zip(["doc_id", "text", "source"], row), n_chars=len(row[1] or "")) for row in rows]

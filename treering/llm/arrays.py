@@ -2,7 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
+
+
+@dataclass(frozen=True)
+class Packed:
+    """The bytes of some strings side by side. String i is ``content[offsets[i] : offsets[i + 1]]``."""
+
+    content: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, strings: pa.Array) -> Packed:
+        """A view of Arrow strings, none of them null."""
+        strings = strings.cast(pa.large_binary())
+        _, offsets, content = strings.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+        return cls(np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+    def cut(self, between: np.ndarray) -> pa.LargeListArray:
+        """Each string as a list of parts. ``between`` says for every two neighbouring bytes whether to cut there."""
+        marks = np.concatenate([[True], between, [True]])[: len(self.content) + 1]
+        marks[self.offsets] = True
+        bounds = np.flatnonzero(marks)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.content)]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds, self.offsets), parts)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

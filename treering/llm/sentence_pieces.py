@@ -1,7 +1,7 @@
 """SentencePiece encoding by a single-pass Viterbi search that an Aho-Corasick automaton drives, and decoding.
 
-The automaton reads a word once. At each position its output links give every piece that ends there, and each relaxes
-the best score of that position.
+Texts are cut into words wherever no piece could span the cut, and the automaton reads each distinct word of a batch
+once. At each position its output links give every piece that ends there, and each relaxes that position's best score.
 
 That is all a unigram model needs. The scores of a BPE model are merge ranks, whose sum means nothing, so there a piece
 may only follow another if merging their joint characters would give back just these two. Exactly one path obeys that
@@ -10,32 +10,35 @@ rule, the one that BPE arrives at. Either way the ids are those of the SentenceP
 
 from __future__ import annotations
 
-import re
-from array import array
 from functools import lru_cache, partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 from math import inf
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from treering.functions.per_row import with_computed
+from treering.functions.per_row import with_vectorized
+from treering.llm.arrays import Packed
+from treering.llm.automaton import NO_PIECE, Automaton
 from treering.llm.corpus import decodable_text, whole_text
 from treering.llm.piece_model import SPACE, PieceModel
 from treering.schemas import INTS, STRING
 
-# Each worker remembers so many words, of at most so many characters, and so many pairs of pieces.
-CACHED_WORDS = 2**18
-CACHED_WORD_CHARS = 32
-CACHED_PAIRS = 2**18
+# Each worker remembers for about so many pairs of pieces whether they may follow each other. It is a prime.
+REMEMBERED_PAIRS = 2_097_143
 
 
 def encode(docs: DataFrame, model: bytes, name: str = "ids") -> DataFrame:
-    """Add the column ``name``, or replace it, with the piece ids of each text. An empty text has none."""
-    return with_computed(docs, name, partial(_encode, model), INTS, decodable_text())
+    """Add the column ``name``, or replace it, with the piece ids of each whole text.
+
+    A null or empty text has none. Of two equally good paths, the one that ends in the longer piece wins. All rows and
+    all other columns stay as they are, repeated or null, and an empty table stays empty.
+    """
+    return with_vectorized(docs, name, partial(_encode, model), INTS, decodable_text())
 
 
 def decode(rows: DataFrame, model: bytes, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -44,7 +47,7 @@ def decode(rows: DataFrame, model: bytes, ids: str = "ids", name: str = "decoded
     Control pieces spell nothing, nor does a null list. A null id or one outside the vocabulary counts as unknown. As
     in the library, the space sign U+2581 in an original text comes back as a space.
     """
-    return with_computed(rows, name, partial(_decode, model), STRING, ids)
+    return with_vectorized(rows, name, partial(_decode, model), STRING, F.coalesce(ids, F.array()))
 
 
 def encode_and_verify(docs: DataFrame, model: bytes) -> DataFrame:
@@ -53,65 +56,94 @@ def encode_and_verify(docs: DataFrame, model: bytes) -> DataFrame:
     return decoded.withColumns({"n_pieces": F.size("ids"), "round_trip": F.col("decoded") == whole_text()})
 
 
+class MergeRule:
+    """Which pieces of a BPE model may follow each other. Pieces go by their place among the model's scores."""
+
+    def __init__(self, scores: dict[str, float]) -> None:
+        self._scores, self._pieces = scores, [*scores, ""]
+        self._verdicts = np.full(REMEMBERED_PAIRS, -1)
+        self.allows = lru_cache(2**16)(self._stay_apart)
+
+    def allows_each(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The verdicts on many pairs. Each is remembered as twice the pair's number, plus one if it is allowed."""
+        pairs = (left - NO_PIECE) * len(self._pieces) + right
+        slots = pairs % REMEMBERED_PAIRS
+        verdicts = self._verdicts[slots]
+        new = np.flatnonzero(verdicts >> 1 != pairs)
+        allowed = np.fromiter(map(self.allows, left[new].tolist(), right[new].tolist()), dtype=bool)
+        verdicts[new] = self._verdicts[slots[new]] = 2 * pairs[new] + allowed
+        return (verdicts & 1).astype(bool)
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether BPE turns the characters of two pieces into those two pieces. The left one may be none."""
+        pieces, score_of = [self._pieces[left], self._pieces[right]], self._scores.get
+        symbols = list("".join(pieces))
+        while (best := max(scores := [score_of(a + b, -inf) for a, b in pairwise(symbols)], default=-inf)) > -inf:
+            place = scores.index(best)
+            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+        return symbols == list(filter(None, pieces))
+
+
 class PieceEncoder:
     """Turns texts into the ids of one model. Only its normalization rules are left to the library."""
 
     def __init__(self, model: bytes) -> None:
-        self._model = PieceModel.parse(model)
+        parsed = PieceModel.parse(model)
+        pieces = [piece.replace(SPACE, " ").encode() for piece in parsed.scores]
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
-        self._alphabet = frozenset(piece for piece in self._model.ids if len(piece) == 1)
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in self._model.scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), score))
-        self._automaton.make_automaton()
-        # Words can be encoded one by one unless some piece reaches across the start of a word or of a line.
-        crossing = any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self._model.ids if len(piece) > 1)
-        self._words = re.compile("(?s).+" if crossing else f"{SPACE}*+[^{SPACE}\n]+|{SPACE}+|\n").findall
-        self._short_word_ids = lru_cache(CACHED_WORDS)(self._word_ids)
-        self._may_follow = (lambda *_: True) if self._model.is_unigram else lru_cache(CACHED_PAIRS)(self._stay_apart)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        words, short, long = self._words(self._normalize(text)), self._short_word_ids, self._word_ids
-        parts = [short(word) if len(word) <= CACHED_WORD_CHARS else long(word) for word in words]
-        ids = np.frombuffer(b"".join(parts), dtype=np.int32)
-        # A run of unknown characters is a single unknown piece.
-        unknown = ids == self._model.unknown_id
-        return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1]))
-
-    def _word_ids(self, word: str) -> bytes:
-        """The packed ids of a word. A character outside the alphabet is spelled in bytes if the model has those."""
-        if self._alphabet.issuperset(word):
-            return array("i", self._best_path(word)).tobytes()
-        ids = array("i")
-        for known, characters in groupby(word, self._alphabet.__contains__):
-            run = "".join(characters)
-            if known:
-                ids.extend(self._best_path(run))
-            else:
-                ids.extend(self._model.byte_ids.get(byte, self._model.unknown_id) for byte in run.encode())
-        return ids.tobytes()
-
-    def _best_path(self, word: str) -> list[int]:
-        """Viterbi search. Index i stands for the word up to and including character i, and -1 for its start."""
-        best, last_piece, may_follow = [-inf] * len(word) + [0.0], [""] * (len(word) + 1), self._may_follow
-        for end, (piece, length, score) in self._automaton.iter(word):
-            total = best[end - length] + score
-            if total > best[end] and may_follow(last_piece[end - length], piece):
-                best[end], last_piece[end] = total, piece
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            ids.append(self._model.ids[last_piece[end]])
-            end -= len(last_piece[end])
-        return ids[::-1]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether BPE turns the characters of two pieces into those two pieces. The left one may be empty."""
-        symbols, score_of = list(left + right), self._model.scores.get
-        while (best := max(scores := [score_of(a + b, -inf) for a, b in pairwise(symbols)], default=-inf)) > -inf:
-            place = scores.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == ([left, right] if left else [right])
+        self._automaton = Automaton(pieces)
+        self._rule = None if parsed.is_unigram else MergeRule(parsed.scores)
+        self._scores = np.array(list(parsed.scores.values()))
+        self._ids, self._unknown_id = np.array([parsed.ids[piece] for piece in parsed.scores]), parsed.unknown_id
+        self._byte_ids = np.array([parsed.byte_ids.get(byte, parsed.unknown_id) for byte in range(256)])
+        self._never_joined = np.ones((256, 256), dtype=bool)
+        for neighbours in {pair for piece in pieces for pair in pairwise(piece)}:
+            self._never_joined[neighbours] = False
+
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        """The ids of each text."""
+        normalized = [self._normalize(text).replace(SPACE, " ").encode() for text in texts.to_pylist()]
+        packed = Packed.of(pa.array(normalized, pa.large_binary()))
+        words = packed.cut(self._never_joined[packed.content[:-1], packed.content[1:]])
+        coded = words.values.dictionary_encode()
+        word_ids = self._word_ids(Packed.of(coded.dictionary)).take(coded.indices)
+        ids, offsets = word_ids.values.to_numpy(), word_ids.offsets.take(words.offsets).to_numpy()
+        # A run of unknown characters within a text is a single unknown piece.
+        unknown = ids == self._unknown_id
+        repeats = np.setdiff1d(np.flatnonzero(unknown[1:] & unknown[:-1]) + 1, offsets)
+        return pa.LargeListArray.from_arrays(offsets - np.searchsorted(repeats, offsets), np.delete(ids, repeats))
+
+    def _word_ids(self, words: Packed) -> pa.LargeListArray:
+        """The ids along each word's best path. What no piece covers is spelled in bytes if the model has those."""
+        last = self._last_pieces(words)
+        back = np.maximum(np.arange(len(last)) - np.where(last == NO_PIECE, 1, self._automaton.lengths[last]), 0)
+        on_path = np.zeros(len(last), dtype=bool)
+        on_path[words.offsets] = True
+        # Every round traces the paths twice as far back as the one before.
+        while (back[words.offsets[1:]] > words.offsets[:-1]).any():
+            on_path[back[on_path]] = True
+            back = back[back]
+        heads = np.flatnonzero(on_path)[1:]
+        ids = np.where(last[heads] == NO_PIECE, self._byte_ids[words.content[heads - 1]], self._ids[last[heads]])
+        return pa.LargeListArray.from_arrays(np.searchsorted(heads, words.offsets, "right"), ids.astype(np.int32))
+
+    def _last_pieces(self, words: Packed) -> np.ndarray:
+        """Viterbi search: the last piece of the best path to each position. Where none ends, paths start afresh."""
+        best, last = np.zeros(len(words.content) + 1), np.full(len(words.content) + 1, NO_PIECE)
+        (in_step, singly), rule = self._automaton.scan(words), self._rule
+        for tails, heads, pieces in in_step:
+            totals = best[tails] + self._scores[pieces]
+            better = np.flatnonzero((last[heads] == NO_PIECE) | (totals > best[heads]))
+            if rule:
+                better = better[rule.allows_each(last[tails[better]], pieces[better])]
+            best[heads[better]], last[heads[better]] = totals[better], pieces[better]
+
+        best, last, scores = map(memoryview, (best, last, self._scores))
+        for tail, head, piece in singly:
+            total = best[tail] + scores[piece]
+            if (last[head] == NO_PIECE or total > best[head]) and (not rule or rule.allows(last[tail], piece)):
+                best[head], last[head] = total, piece
+        return np.asarray(last)
 
 
 class PieceDecoder:
@@ -119,26 +151,31 @@ class PieceDecoder:
 
     def __init__(self, model: bytes) -> None:
         parsed = PieceModel.parse(model)
-        self._unknown = parsed.unknown_text.encode()
-        self._spelling = dict.fromkeys(range(parsed.size), b"") | {parsed.unknown_id: self._unknown}
-        self._spelling |= {number: piece.replace(SPACE, " ").encode() for piece, number in parsed.ids.items()}
-        self._spelling |= {number: bytes([byte]) for byte, number in parsed.byte_ids.items()}
+        spelling = dict.fromkeys(range(parsed.size), b"") | {parsed.unknown_id: parsed.unknown_text.encode()}
+        spelling |= {number: piece.replace(SPACE, " ").encode() for piece, number in parsed.ids.items()}
+        spelling |= {number: bytes([byte]) for byte, number in parsed.byte_ids.items()}
+        self._spellings, self._unknown_id = pa.array(spelling.values(), pa.large_binary()), parsed.unknown_id
         self._padded = {number for piece, number in parsed.ids.items() if parsed.leading_space and piece[0] == SPACE}
 
-    def decode(self, ids: list[int | None]) -> str:
-        """The text of some ids, without the space that encoding puts first. Stray bytes become U+FFFD."""
-        spelling, unknown = self._spelling.get, self._unknown
-        content = b"".join([spelling(number, unknown) for number in ids])
-        first = next((number for number in ids if spelling(number, unknown)), None)
-        return content[first in self._padded :].decode(errors="replace")
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, without the space that encoding puts first. Stray bytes become U+FFFD."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown_id)
+        spelled = Packed.of(self._spellings.take(ids))
+        bounds = spelled.offsets[np.cumsum([0, *pc.list_value_length(lists).to_numpy()])]
+        first_spelling, texts = np.searchsorted(spelled.offsets, bounds, "right") - 1, []
+        for (start, end), first in zip(pairwise(bounds.tolist()), first_spelling):
+            padding = start < end and ids[first] in self._padded
+            texts.append(spelled.content[start + padding : end].tobytes().decode(errors="replace"))
+        return pa.array(texts, pa.string())
 
 
 _encoder, _decoder = lru_cache(maxsize=1)(PieceEncoder), lru_cache(maxsize=1)(PieceDecoder)
 
 
-def _encode(model: bytes, text: str) -> np.ndarray:
-    return _encoder(model).encode(text)
+def _encode(model: bytes, texts: pa.Array) -> pa.Array:
+    return _encoder(model).encode(texts)
 
 
-def _decode(model: bytes, ids: list[int | None] | None) -> str:
-    return _decoder(model).decode(ids or [])
+def _decode(model: bytes, lists: pa.ListArray) -> pa.Array:
+    return _decoder(model).decode(lists)
