@@ -18,11 +18,11 @@ from math import log, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treering.functions.per_row import slices
-from treering.llm.corpus import lower_words
 from treering.llm.lattice import Lattice, inventory_of
 from treering.llm.terms import COMMON_TERMS, count_terms, sum_over_terms
 
@@ -48,9 +48,11 @@ class LanguageModel:
     def score(self, docs: DataFrame, common_terms: int = COMMON_TERMS) -> DataFrame:
         """Each ``doc_id`` with the log10 probability of its text as ``score``, and the baseline's as ``base_score``.
 
-        ``n_tokens`` counts the words and the end, and ``n_known`` those seen in training. An empty text is just an end.
+        ``n_tokens`` counts the words and the end, and ``n_known`` those seen in training. A null or empty text is just
+        an end, and a text or word of any length has a finite score. Every row is scored alone, whether its id is null
+        or repeated. Other columns are ignored, and an empty table gives no rows.
         """
-        sums = sum_over_terms(docs.select("doc_id", "text"), lower_words, self.word_counts, self._rate, common_terms)
+        sums = sum_over_terms(docs.select("doc_id", "text"), _words, self.word_counts, self._rate, common_terms)
         return sums.select(
             "doc_id",
             (F.col("words") + 1).cast("long").alias("n_tokens"),
@@ -77,8 +79,8 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, vocabulary: bytes, iterations: int = 2) -> LanguageModel:
-    """Learn from every word of the documents. With no iterations the pieces keep the vocabulary's own proportions."""
-    word_counts, documents = count_terms(docs, lower_words), docs.count()
+    """Learn from every word of every row. Without iterations or rows the pieces keep the vocabulary's proportions."""
+    word_counts, documents = count_terms(docs, _words), docs.count()
     distinct, words = word_counts.selectExpr("count(*)", "zeroifnull(sum(count))").first()
     prior = inventory_of(vocabulary).prior
     uses, ends = prior * (words + PRIOR_PIECES), documents + 1
@@ -89,6 +91,10 @@ def train_language_model(docs: DataFrame, vocabulary: bytes, iterations: int = 2
     return LanguageModel(vocabulary, np.log(uses / total), log(ends / total), word_counts, documents, *tokens)
 
 
+def _words(texts: pa.Array) -> pa.ListArray:
+    return pc.ascii_split_whitespace(pc.ascii_lower(texts))
+
+
 def _expected_uses(word_counts: DataFrame, vocabulary: bytes, log_probabilities: np.ndarray) -> np.ndarray:
     """The expectation step. Every task sums over its words, and one row per piece reaches the caller."""
 

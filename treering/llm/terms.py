@@ -7,7 +7,6 @@ tasks and joined there. Only the frequencies of the remaining rare terms go thro
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import accumulate, chain
@@ -27,7 +26,8 @@ from treering.schemas import DOUBLE, INT, LONG, STRING, record, records
 from treering.shipping import ship_package
 from treering.workspace import materialize
 
-Split = Callable[[str], Iterable[str | bytes]]
+# Turns each of some texts into a list of terms. Empty terms do not count.
+Split = Callable[[pa.Array], pa.Array]
 
 # At most so many terms, of at most so many bytes each, are broadcast.
 COMMON_TERMS = 2**18
@@ -92,37 +92,45 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 def _count_stretches(batches: Iterable[pa.RecordBatch], split: Split, least: int) -> Iterator[pa.RecordBatch]:
-    counts, size = Counter(), 0
+    stretch, size = [], 0
 
     def counted() -> pa.RecordBatch:
-        columns = {"term": pa.array(counts.keys(), pa.string()), "count": pa.array(counts.values(), pa.int64())}
-        return pa.record_batch(columns).filter(pc.greater_equal(columns["count"], least))
+        terms, counts = pc.value_counts(pa.chunked_array(stretch)).flatten()
+        wanted = (counts.to_numpy() >= least) & (pc.binary_length(terms).to_numpy() > 0)
+        return pa.record_batch({"term": terms.cast(pa.string()), "count": counts}).filter(wanted)
 
     for part in chain.from_iterable(map(slices, batches)):
-        for text in part["text"].to_pylist():
-            counts.update(split(text))
+        stretch.append(split(part["text"]).flatten())
         if (size := size + part.nbytes) >= STRETCH_BYTES:
             yield counted()
-            counts, size = Counter(), 0
-    yield counted()
+            stretch, size = [], 0
+    if stretch:
+        yield counted()
+
+
+def _frequencies(lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of all lists, and for each of them in each list: the list, the term's number, how often."""
+    coded = lists.flatten().dictionary_encode()
+    pairs = pc.list_parent_indices(lists).to_numpy() << 32 | coded.indices.to_numpy()
+    pairs, frequency = np.unique(pairs, return_counts=True)
+    row, term = pairs >> 32, pairs & 0xFFFFFFFF
+    counts = pc.binary_length(coded.dictionary).to_numpy()[term] > 0
+    return coded.dictionary.cast(pa.string()), row[counts], term[counts], frequency[counts].astype(np.int32)
 
 
 def _tally(batches: Iterable[pa.RecordBatch], split: Split, common: Broadcast[pa.Table]) -> Iterator[pa.RecordBatch]:
     """For each text, the sums over its common terms, and the frequencies of its other terms."""
     vocabulary, values = common.value["term"], common.value.drop_columns("term")
     for part in chain.from_iterable(map(slices, batches)):
-        counters = [Counter(split(text)) for text in part["text"].to_pylist()]
-        terms = pa.array(chain.from_iterable(counters), pa.string())
-        frequency = np.fromiter(chain.from_iterable(counter.values() for counter in counters), np.int32)
-        row = np.repeat(np.arange(len(counters)), [len(counter) for counter in counters])
-        entry = pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy()
+        terms, row, term, frequency = _frequencies(split(part["text"]))
+        entry = pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy()[term]
         found, rare = entry >= 0, entry < 0
 
         tallies = part.drop_columns("text")
         for name, column in zip(values.column_names, values.columns):
             products = frequency[found] * column.to_numpy()[entry[found]].astype(float)
-            sums = np.bincount(row[found], products, len(counters))
+            sums = np.bincount(row[found], products, part.num_rows)
             tallies = tallies.append_column(name, pa.array(sums, pa.float64()))
-        rest = pa.StructArray.from_arrays([terms.filter(rare), pa.array(frequency[rare])], ["term", "frequency"])
-        offsets = np.searchsorted(row[rare], np.arange(len(counters) + 1)).astype(np.int32)
+        rest = pa.StructArray.from_arrays([terms.take(term[rare]), pa.array(frequency[rare])], ["term", "frequency"])
+        offsets = np.searchsorted(row[rare], np.arange(part.num_rows + 1)).astype(np.int32)
         yield tallies.append_column("rare", pa.ListArray.from_arrays(offsets, rest))

@@ -6,63 +6,26 @@ each distinct pre-token are counted once and joined to the documents' pre-token
 
 from __future__ import annotations
 
-import json
-import re
-import unicodedata
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cache, lru_cache, partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from treering.functions.per_row import slices
 from treering.llm.corpus import whole_text
+from treering.llm.pre_tokens import PreTokenizer
 from treering.llm.terms import COMMON_TERMS, count_terms, sum_over_terms
 
-# The pre-tokens of byte-level BPE: contractions, runs of letters, of digits and of other signs, and white space.
-_PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# The same pattern, cutting at white space only. Each match is a run of whole pre-tokens.
-_PRE_TOKEN_RUN = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
-
-
-@dataclass(frozen=True)
-class PreTokenizer:
-    """Cuts texts into the parts that a tokenizer encodes independently of each other."""
-
-    added_tokens: re.Pattern
-
-    @classmethod
-    def of(cls, tokenizer: bytes) -> PreTokenizer:
-        """The pre-tokenizer of a ``tokenizer.json``, which must be of the plain byte-level kind."""
-        settings = json.loads(tokenizer)
-        splitting, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        plain = splitting.get("type") == "ByteLevel" and splitting.get("use_regex", True)
-        fussy = any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
-        if not plain or splitting["add_prefix_space"] or settings["normalizer"] or fussy:
-            raise ValueError("Counting needs a byte-level tokenizer that neither normalizes nor adds or strips spaces.")
-        longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
-        return cls(re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})"))
-
-    def __call__(self, text: str) -> list[str]:
-        """Added tokens, and the pre-tokens between them.
-
-        Where a text has characters whose class depends on the version of Unicode, the finer cuts are left to the
-        tokenizer's own pattern.
-        """
-        pattern = _PRE_TOKEN_RUN if _unsettled_character().search(text) else _PRE_TOKEN
-        parts = self.added_tokens.split(text)
-        return [*parts[1::2], *chain.from_iterable(map(pattern.findall, parts[::2]))]
-
 
 def count_tokens(docs: DataFrame, tokenizer: bytes, common_terms: int = COMMON_TERMS) -> DataFrame:
-    """Each ``doc_id`` with the ``n_bytes`` and ``n_tokens`` of its text, both zero for an empty one.
+    """Each ``doc_id`` with the ``n_bytes`` and ``n_tokens`` of its whole text, both zero for a null or empty one.
 
-    No special token is added, and the string of one inside a text counts as that one token.
+    No special token is added, and the string of one inside a text counts as that one token. Every row is counted
+    alone, whether its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     split = PreTokenizer.of(tokenizer)
 
@@ -74,14 +37,6 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, common_terms: int = COMMON_T
     return totals.withColumn("n_tokens", F.col("n_tokens").cast("long"))
 
 
-@cache
-def _unsettled_character() -> re.Pattern:
-    """Matches any character but those that have had the same general class ever since Unicode 3.2."""
-    then, now = unicodedata.ucd_3_2_0.category, unicodedata.category
-    settled = (sign for sign in map(chr, range(2**16)) if then(sign) != "Cn" and then(sign)[0] == now(sign)[0])
-    return re.compile(f"[^{re.escape(''.join(settled))}]")
-
-
 @lru_cache(maxsize=2)
 def _load(tokenizer: bytes) -> Tokenizer:
     loaded = Tokenizer.from_buffer(tokenizer)
@@ -92,6 +47,6 @@ def _load(tokenizer: bytes) -> Tokenizer:
 
 def _count_pieces(batches: Iterable[pa.RecordBatch], tokenizer: bytes) -> Iterator[pa.RecordBatch]:
     for part in chain.from_iterable(map(slices, batches)):
-        encode = _load(tokenizer).encode
-        pieces = [len(encode(pre_token, add_special_tokens=False)) for pre_token in part["term"].to_pylist()]
+        encode, pre_tokens = _load(tokenizer).encode, part["term"].to_numpy(zero_copy_only=False)
+        pieces = [len(encode(pre_token, add_special_tokens=False)) for pre_token in pre_tokens]
         yield part.append_column("n_tokens", pa.array(pieces, pa.int64()))
