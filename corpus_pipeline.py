@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from treering.llm import block_naming, mixing, sentence_pieces, simhash
 from treering.llm.corpus import read_documents, read_tokenizer
 from treering.llm.queries import PIECE_MODEL, fit_quality_model
-from treering.workspace import materialize
+from treering.workspace import materialize, release, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a lake's documents. Each result is written to shared storage and read back for the next."""
+    """Apply the stages to a lake's documents.
+
+    Each result is written to shared storage and read back for the next stage. All else that a stage wrote is released
+    when it ends, and so is the result before it.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as kept:
+            docs, consumed = materialize(stage(spark, docs, sf_dir)), docs
+            kept.append(docs)
+        release(consumed)
     return docs

@@ -30,7 +30,8 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, carry: tuple[s
 
     Returns ``doc_id``, the row's ``key``, the ``carry`` columns, ``keep_id``, ``group_size`` and ``kept``. Null and
     empty texts form one group. A null id is smaller than any other. Exactly one row of a group is kept, even if
-    several have the largest id.
+    several have the largest id or are repeated whole. Long texts are compared to their last byte. Other columns are
+    ignored, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", row_key().alias("key"), *carry)
     named = rows.join(text_identities(docs, block_bytes), "key").withColumn("number", F.monotonically_increasing_id())

@@ -126,9 +126,10 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
 def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     """Plan a mix of documents with a ``source``, given one ``weight`` for each source.
 
-    Null is a source like any other. Nothing is taken from a source without a positive weight or from a document
-    without words. Repeated rows are separate documents. Equal bids go to the source whose name comes first. The plan
-    depends on the rows and the seed only, not on their order or partitioning.
+    Null is a source like any other. Nothing is taken from a source without a positive weight or from a text that is
+    null or without words, and a long text spans many blocks. Rows with null or repeated ids are separate documents.
+    Equal bids go to the source whose name comes first. The plan depends on the seed and on ids, texts and sources
+    only, not on other columns, row order or partitioning. An empty table gives an empty mix.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     sized = materialize(docs.select("doc_id", "source", size, _draw(settings)))

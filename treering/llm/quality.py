@@ -65,7 +65,8 @@ class QualityModel:
     def rate(self, docs: DataFrame, least_grade: int = 1, least_probability: float = 0.5) -> DataFrame:
         """Each ``doc_id`` with its ``expected_grade``, the ``tail_probability`` of ``least_grade``, and ``keep``.
 
-        A text without words has no word features and is rated like a text about which nothing is known.
+        Every row is rated alone, by its whole text and no other column, so repeated rows get equal ratings and an empty
+        table none. A null or empty text has no word features. A probability exactly at the limit is kept.
         """
         tail = F.col("tails")[least_grade]
         return self._with_tails(docs.select("doc_id", "text")).select(

@@ -37,6 +37,8 @@ BITS = 64
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 PAGE_ROWS = 32768
+# The bits of so many shingles are unpacked and counted at a time.
+VOTE_BLOCK = 32768
 # Buckets are made about this small, as far as that takes no more than so many copies of each fingerprint.
 BUCKET_ROWS = 1024
 MOST_TABLES = 64
@@ -52,7 +54,9 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     A text with too few words for a shingle is one shingle, and a text without words has the fingerprint zero.
     """
     hashes = shingle_hashes(text, shingle_words).astype(">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+    votes = np.zeros(BITS, dtype=np.int64)
+    for start in range(0, len(hashes), VOTE_BLOCK):
+        votes += np.unpackbits(hashes[start : start + VOTE_BLOCK].view(np.uint8)).reshape(-1, BITS).sum(0, np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2), signed=True)
 
 
@@ -62,7 +66,9 @@ def near_copies(
     """Group the documents that a chain of fingerprints with at most ``max_distance`` differing bits connects.
 
     Returns ``doc_id``, ``fingerprint``, ``component_id`` (the smallest id of the group, null only if all are) and
-    ``keeper``, the row key of the document with that id. Texts without words are linked like any other.
+    ``keeper``, the row key of the document with that id; of several with that id, a digest of the text decides. Null
+    texts and those without words have the fingerprint zero and are linked like any other. Long texts count whole.
+    Every input row, repeated or not, has a result row, and other columns are ignored.
     """
     fingerprint = partial(simhash, shingle_words=shingle_words)
     keyed = docs.select(row_key().alias("key"), "text")

@@ -77,7 +77,11 @@ class ToxicityModel:
         return score, [(start, end, value) for (start, end, _), value in zip(found, scores) if value >= least]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with its ``score`` and offending ``sentences``. An empty text scores the leak alone."""
+        """Each ``doc_id`` with its ``score`` and offending ``sentences``.
+
+        Every row is scored alone, by all its sentences and no other column, so repeated rows get equal scores and an
+        empty table none. A null or empty text scores the leak alone. Sentences that tie for worst are all listed.
+        """
         judged = with_computed(docs.select("doc_id", "text"), "verdict", self.judge, _VERDICT, decodable_text())
         return judged.select("doc_id", "verdict.*")
 
