@@ -8,10 +8,12 @@ from math import log, log10, prod
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, documents, prose, read_rows, words, write_corpus
 from tests.support import assert_rows
+from treering.llm.arrays import Packed
 from treering.llm.corpus import read_tokenizer
 from treering.llm.language_model import train_language_model
 from treering.llm.lattice import Lattice, inventory_of
@@ -37,14 +39,14 @@ def segmentations(rest: bytes, numbers: dict[bytes, int]) -> Iterator[list[int]]
 
 
 def test_the_lattice_sums_over_every_segmentation(vocabulary, numbers):
-    inventory, sample = inventory_of(vocabulary), [word.encode() for word in ["a", "therein", "naïve", "😀\x00", "x▁y"]]
-    marginals, uses = [], np.zeros(len(numbers))
+    sample = [word.encode() for word in ["a", "therein", "naïve", "😀\x00", "x▁y", *words(prose(1, 40))]]
+    inventory, marginals, uses = inventory_of(vocabulary), [], np.zeros(len(numbers))
     for count, word in enumerate(sample, 1):
         paths = [(path, prod(inventory.prior[path])) for path in segmentations(b" " + word, numbers)]
         marginals.append(sum(probability for _, probability in paths))
         for path, probability in paths:
             np.add.at(uses, path, count * probability / marginals[-1])
-    lattice = Lattice(sample, inventory)
+    lattice = Lattice(Packed.of(pa.array([b" " + word for word in sample])), inventory)
     assert lattice.log_marginals(np.log(inventory.prior)) == pytest.approx(np.log(marginals))
     assert np.allclose(lattice.expected_uses(np.log(inventory.prior), np.arange(1, len(sample) + 1)), uses)
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treering.functions.per_row import slices
+from treering.llm.arrays import Packed
 from treering.llm.lattice import Lattice, inventory_of
 from treering.llm.terms import COMMON_TERMS, count_terms, sum_over_terms
 
@@ -118,4 +119,5 @@ def _add_marginals(
 def _lattices(batches: Iterable[pa.RecordBatch], vocabulary: bytes) -> Iterator[tuple[pa.RecordBatch, Lattice]]:
     for batch in batches:
         for part in slices(batch, LATTICE_BYTES):
-            yield part, Lattice(part["term"].cast(pa.binary()).to_pylist(), inventory_of(vocabulary))
+            spaced = Packed.of(pc.binary_replace_slice(part["term"], 0, 0, " "))
+            yield part, Lattice(spaced, inventory_of(vocabulary))

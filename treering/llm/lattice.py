@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 
-import ahocorasick
 import numpy as np
 
-from treering.llm.arrays import run_starts
+from treering.llm.arrays import Packed
+from treering.llm.automaton import Automaton
 from treering.llm.piece_model import SPACE, PieceModel
 
 
@@ -28,11 +28,7 @@ class Inventory:
         self.pieces = [piece for piece in usable if b" " not in piece[1:]]
         self.prior = np.array([usable[piece] for piece in self.pieces])
         self.prior /= self.prior.sum()
-        self.lengths = np.array([len(piece) for piece in self.pieces])
-        self.automaton = ahocorasick.Automaton()
-        for number, piece in enumerate(self.pieces):
-            self.automaton.add_word(piece.decode("latin-1"), number)
-        self.automaton.make_automaton()
+        self.automaton = Automaton(self.pieces)
 
 
 @lru_cache(maxsize=1)
@@ -42,44 +38,37 @@ def inventory_of(model: bytes) -> Inventory:
 
 
 class Lattice:
-    """Some words side by side. A node is a position between two bytes of a word, and an edge is a piece."""
-
-    def __init__(self, words: list[bytes], inventory: Inventory) -> None:
-        text = b"".join(b" " + word for word in words).decode("latin-1")
-        matches = np.fromiter(chain.from_iterable(inventory.automaton.iter(text)), dtype=np.int32).reshape(-1, 2)
-        last_byte, self._piece = matches.T
-        sizes = np.array([len(word) + 1 for word in words], dtype=np.int32)
-        self._ends = np.cumsum(sizes + 1) - 1
-        self._starts = self._ends - sizes
-        self._word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)[last_byte]
-        self._head = last_byte + 1 + self._word
-        self._tail = self._head - inventory.lengths[self._piece]
-        self._nodes = len(text) + len(words)
+    """Some words side by side, each with its leading space. A node is the position after a byte, an edge a piece."""
+
+    def __init__(self, words: Packed, inventory: Inventory) -> None:
+        in_step, singly = inventory.automaton.scan(words)
+        self._in_step, self._singly = list(in_step), np.fromiter(chain.from_iterable(singly), np.int32).reshape(-1, 3)
+        self._ends, self._sizes, self._nodes = words.offsets[1:], np.diff(words.offsets), len(words.content) + 1
 
     def log_marginals(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For each word, the logarithm of the summed probabilities of all its segmentations."""
-        return self._forward(log_probabilities[self._piece])[self._ends]
+        return self._forward(log_probabilities)[self._ends]
 
     def expected_uses(self, log_probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used if the words occur ``counts`` times, segmented at random by probability."""
-        weights = log_probabilities[self._piece]
-        before, after = self._forward(weights), self._backward(weights)
-        posterior = np.exp(before[self._tail] + weights + after[self._head] - before[self._ends][self._word])
-        return np.bincount(self._piece, posterior * counts[self._word], len(log_probabilities))
-
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        return self._sweep(self._starts, self._tail, self._head, weights)
-
-    def _backward(self, weights: np.ndarray) -> np.ndarray:
-        return self._sweep(self._ends, self._head, self._tail, weights)
-
-    def _sweep(self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each node, the log-sum over all paths from its word's origin. All words advance one byte at a time."""
-        sums = np.zeros(self._nodes)
-        depths = np.abs(targets - origins[self._word])
-        order = np.argsort(depths * self._nodes + targets, kind="stable")
-        sources, targets, weights = sources[order], targets[order], weights[order]
-        for low, high in pairwise([*run_starts(depths[order]).tolist(), len(order)]):
-            firsts = run_starts(targets[low:high])
-            sums[targets[low + firsts]] = np.logaddexp.reduceat(sums[sources[low:high]] + weights[low:high], firsts)
+        before, after = self._forward(log_probabilities), self._backward(log_probabilities)
+        after[1:] += np.repeat(np.log(counts) - before[self._ends], self._sizes)
+        tails, heads, pieces = np.hstack([*self._in_step, self._singly.T])
+        uses = np.exp(before[tails] + log_probabilities[pieces] + after[heads])
+        return np.bincount(pieces, uses, len(log_probabilities))
+
+    def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """For each node, the log-sum over all paths to it from the start of its word."""
+        sums = np.full(self._nodes, -np.inf)
+        sums[0] = 0
+        for tail, head, piece in chain(self._in_step, self._singly):
+            sums[head] = np.logaddexp(sums[head], sums[tail] + log_probabilities[piece])
+        return sums
+
+    def _backward(self, log_probabilities: np.ndarray) -> np.ndarray:
+        """For each node but the first, the log-sum over all paths from it to the end of its word."""
+        sums = np.full(self._nodes, -np.inf)
+        sums[self._ends] = 0
+        for tail, head, piece in chain(self._in_step[::-1], self._singly[::-1]):
+            sums[tail] = np.logaddexp(sums[tail], sums[head] + log_probabilities[piece])
         return sums
