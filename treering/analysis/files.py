@@ -15,6 +15,7 @@ from treering.functions import text
 from treering.functions.paths import is_git_internal, language_of
 from treering.operators.joins import crowded_keys, join_in_lanes
 from treering.schemas import BLOB, FILE, FILE_MEASURES, METHOD_MEASURES, SNAPSHOT, SOURCE
+from treering.session import spread
 
 _TEXT_MEASURES = {
     "loc": text.line_count,
@@ -32,7 +33,7 @@ def _classified(entries: DataFrame, languages: Iterable[str] | None = None) -> D
 
 def tracked_files(entries: DataFrame, languages: Iterable[str] | None = None) -> DataFrame:
     """Each file of each snapshot once, with its blob and language, leaving out version-control internals."""
-    return _classified(entries, languages).distinct()
+    return spread(_classified(entries, languages), *FILE).distinct()
 
 
 def sources_in(entries: DataFrame, blobs: DataFrame, languages: Iterable[str]) -> DataFrame:
@@ -42,7 +43,7 @@ def sources_in(entries: DataFrame, blobs: DataFrame, languages: Iterable[str]) -
     share a single shuffle of the content.
     """
     used = _classified(entries, languages).select(*SOURCE).distinct()
-    return blobs.join(used, BLOB).dropDuplicates(SOURCE)
+    return spread(blobs, *BLOB).join(used, BLOB).dropDuplicates(SOURCE)
 
 
 def methods_in_snapshots(files: DataFrame, blob_methods: DataFrame) -> DataFrame:

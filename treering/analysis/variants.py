@@ -19,7 +19,7 @@ from treering.concurrency import concurrently
 from treering.operators.joins import crowded_keys, join_in_lanes
 from treering.operators.ordering import numbered
 from treering.schemas import SNAPSHOT
-from treering.session import task_count
+from treering.session import spread
 from treering.workspace import materialize, materialize_counted
 
 VARIANT = ["repo", "variant"]
@@ -53,7 +53,6 @@ class ClassTable:
     @classmethod
     def build(cls, files: DataFrame, classes_of: Callable[[DataFrame], DataFrame]) -> ClassTable:
         """Write the tables for files that have a ``variant``. ``classes_of`` sees one row per variant."""
-        spark = files.sparkSession
 
         def place() -> tuple[DataFrame, DataFrame]:
             snapshots = numbered(files.select(*SNAPSHOT).distinct(), SNAPSHOT, "number").selectExpr(
@@ -63,9 +62,9 @@ class ClassTable:
             return snapshots, materialize(distinct_in_pages(placed, "variant"))
 
         # Variants are small for the work that each causes, so they are not left to be coalesced by size.
-        variants = files.drop("commit_hash").dropDuplicates(VARIANT).repartition(task_count(spark), "variant")
+        variants = spread(files.drop("commit_hash").dropDuplicates(VARIANT), "variant")
         places, classes, (crowded, count) = concurrently(
-            spark,
+            files.sparkSession,
             place,
             lambda: materialize(classes_of(variants)),
             lambda: materialize_counted(crowded_keys(files, VARIANT)),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from treering.operators.joins import join_summary
-from treering.session import task_count
+from treering.session import spread
 from treering.workspace import materialize, release
 
 ITERATIONS = 20
@@ -21,7 +21,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, graph: Sequence[str], iteratio
     Both tables should be stored ones, and no two graphs may share a node. The edges are shuffled once and then stay
     in the executors' caches, to which only the scores travel.
     """
-    by_source = edges.withColumnRenamed("source", "node").repartition(task_count(edges.sparkSession), "node")
+    by_source = spread(edges.withColumnRenamed("source", "node"), "node")
     links = by_source.withColumn("share", 1 / F.count("*").over(Window.partitionBy("node"))).persist()
     senders = links.select("node", F.lit(True).alias("sends")).distinct()
     graphs = nodes.groupBy(*graph).agg(F.min("node").alias("first_node"), F.count("*").alias("size"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 # A key that occurs more often than this is spread over lanes, if it is among so many most frequent keys.
 LANE_ROWS = 500
 MOST_CROWDED_KEYS = 10_000

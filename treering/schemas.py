@@ -87,7 +87,8 @@ INPUT_TABLES = {
 }
 
 SUMMARY_MEASURES = [field.name for field in RESULT_TABLES["commit_summary"] if field.dataType != STRING]
-DETAIL_TABLES = ["class_metrics", "method_metrics", "file_metrics"]
+# The tables with many rows for a commit, each with the measure of its summary that counts them.
+DETAIL_TABLES = {"class_metrics": "total_classes", "method_metrics": "total_methods", "file_metrics": "total_files"}
 
 RAW_DOCUMENT = record(
     ("execution_id execution_started_at", STRING),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,3 +32,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for where work is heavy for its size, so that coalescing by bytes would serialize it."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out to :func:`task_count` tasks by their keys. A later join or grouping by them needs no shuffle."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)

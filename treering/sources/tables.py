@@ -6,13 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treering.schemas import BLOB, FILE, INPUT_TABLES, RESULT_TABLES
+from treering.schemas import INPUT_TABLES, RESULT_TABLES
 
 STREAM_BATCH_BYTES = 64 * 2**30
 ANY_FILE_AGE = "36500d"
 
-# Tables whose rows cost far more to process than to read, with the key that identifies a row.
-_COSTLY_TABLES = {"tree_entries": FILE, "source_blobs": BLOB, "parser_outputs": FILE, "progress_log": ["line_id"]}
 _EXPORT_TABLES = {
     "commits": "git_commits",
     "changes": "file_changes",
@@ -22,16 +20,8 @@ _EXPORT_TABLES = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files.
-
-    A costly table stored in too few splits to occupy every core is spread out by its key. Removing its repeated
-    rows then needs no further shuffle.
-    """
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in _COSTLY_TABLES and rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, *_COSTLY_TABLES[name])
-    return rows
+    """Read ``<folder>/<name>.parquet``, a file or a folder of files."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
