@@ -26,11 +26,13 @@ from treering.llm.arrays import Packed
 from treering.llm.automaton import NO_PIECE, Automaton
 from treering.llm.corpus import decodable_text, whole_text
 from treering.llm.piece_model import SPACE, PieceModel
-from treering.schemas import INTS, STRING
+from treering.schemas import INTS, STRING, record
 
 # Each worker remembers for about so many pairs of pieces whether they may follow each other. It is a prime.
 REMEMBERED_PAIRS = 2_097_143
 
+_VERIFIED = record(("ids", INTS), ("changed", STRING))
+
 
 def encode(docs: DataFrame, model: bytes, name: str = "ids") -> DataFrame:
     """Add the column ``name``, or replace it, with the piece ids of each whole text.
@@ -51,9 +53,15 @@ def decode(rows: DataFrame, model: bytes, ids: str = "ids", name: str = "decoded
 
 
 def encode_and_verify(docs: DataFrame, model: bytes) -> DataFrame:
-    """Add or replace ``ids``, ``n_pieces``, ``decoded``, and ``round_trip``: whether decoding restored the text."""
-    decoded = decode(encode(docs, model), model)
-    return decoded.withColumns({"n_pieces": F.size("ids"), "round_trip": F.col("decoded") == whole_text()})
+    """Add or replace ``ids``, ``n_pieces``, ``decoded``, and ``round_trip``: whether decoding restored the text.
+
+    One worker does both, and sends a decoded text back only if it differs.
+    """
+    verified = with_vectorized(docs, "ids", partial(_encode_and_decode, model), _VERIFIED, decodable_text())
+    ids, decoded = F.col("ids")["ids"], F.coalesce(F.col("ids")["changed"], decodable_text())
+    return verified.withColumns(
+        {"ids": ids, "n_pieces": F.size(ids), "decoded": decoded, "round_trip": decoded == whole_text()}
+    )
 
 
 class MergeRule:
@@ -179,3 +187,9 @@ def _encode(model: bytes, texts: pa.Array) -> pa.Array:
 
 def _decode(model: bytes, lists: pa.ListArray) -> pa.Array:
     return _decoder(model).decode(lists)
+
+
+def _encode_and_decode(model: bytes, texts: pa.Array) -> pa.StructArray:
+    ids = _encode(model, texts)
+    decoded = _decode(model, ids)
+    return pa.StructArray.from_arrays([ids, pc.if_else(pc.equal(decoded, texts), None, decoded)], _VERIFIED.names)
