@@ -21,11 +21,11 @@ _supplied: set[SparkContext] = set()
 def ship_package(spark: SparkSession) -> None:
     """Send the package's modules to the executors by way of shared storage, once per application.
 
-    Unless the session says otherwise, Arrow batches are also held to a few megabytes. Rows here carry whole texts, and
+    Unless the session says otherwise, Arrow batches are also held to 1.5 MB. Rows here carry whole texts, and
     with Spark's default every Python step of a task would hold several copies of 64 MB outside the heap.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "1536k")
     with _LOCK:
         if spark.sparkContext not in _supplied:
             archive = f"{scratch_path(spark, 'modules')}.zip"
