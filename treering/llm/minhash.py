@@ -22,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_64_digest
 
 from treering.functions.per_row import with_computed
 from treering.llm.arrays import merge_labels, ranges
-from treering.llm.corpus import decodable_text, lower_words, whole_text
+from treering.llm.corpus import whole_text
 from treering.operators.graphs.connected import connected_components
 from treering.operators.joins import join_summary, prefiltered
 from treering.schemas import BINARY
-from treering.workspace import materialize, materialize_counted
+from treering.workspace import materialize, materialize_counted, scratch_scope
 
 VALUE_BYTES = 4
 # All hash functions are applied to so many shingles at a time.
@@ -51,9 +51,9 @@ class MinHash:
     band_values: int = 6
     seed: int = 42
 
-    def shingles(self, text: str) -> np.ndarray:
+    def shingles(self, text: bytes) -> np.ndarray:
         """The shingles of a text, each as a polynomial in the hashes of its words. Too few words are one shingle."""
-        words = np.fromiter(map(xxh64_intdigest, lower_words(text)), dtype=np.uint64)
+        words = np.frombuffer(b"".join(map(xxh3_64_digest, text.lower().split())), dtype="<u8")
         hashes = np.zeros(max(len(words) - self.shingle_words, 0) + 1, dtype=np.uint64)
         for offset in range(min(self.shingle_words, len(words))):
             hashes = hashes * _ODD_BASE + words[offset : offset + len(hashes)]
@@ -61,7 +61,7 @@ class MinHash:
 
     def with_signatures(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add binary signature columns, or replace them. ``columns`` maps the name of each to a text column."""
-        texts = map(decodable_text, columns.values())
+        texts = map(_utf8, columns.values())
         signed = with_computed(rows, "_signatures", partial(_signatures, self), T.ArrayType(BINARY), *texts)
         added = {name: F.col("_signatures")[place] for place, name in enumerate(columns)}
         return signed.withColumns(added).drop("_signatures")
@@ -80,34 +80,51 @@ class MinHash:
         return F.array(*[F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)])
 
 
+def content_keys() -> list[Column]:
+    """The ``digest`` and the number of ``bytes`` of a row's text, which are stored beside its signature."""
+    return [F.unhex(F.sha2(_utf8("text"), 256)).alias("digest"), F.length(_utf8("text")).alias("bytes")]
+
+
+def fingerprints(docs: DataFrame, family: MinHash = MinHash()) -> DataFrame:
+    """Each ``doc_id`` with the :func:`content_keys` and the ``signature`` of its whole text, A to Z in lower case."""
+    return family.with_signatures(docs.select("doc_id", *content_keys(), "text"), {"signature": "text"}).drop("text")
+
+
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = 0.8, family: MinHash = MinHash(), tile_bytes: int = TILE_BYTES
+    docs: DataFrame,
+    threshold: float = 0.8,
+    family: MinHash = MinHash(),
+    tile_bytes: int = TILE_BYTES,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``class_id``: the smallest id that a chain of links reaches, null only if all are.
 
-    Identical texts are linked, as are all texts without words.
+    Identical texts are linked, and so are repeated rows and all texts that are null or without words. A pair exactly
+    at the threshold is linked, and long texts count whole. Other columns are ignored, and an empty table gives no
+    rows. If the documents' :func:`fingerprints` are ``stored`` already, they are not computed again.
     """
-    contents = docs.select("doc_id", F.unhex(F.sha2(whole_text(), 256)).alias("digest"), "text")
-    signed = family.with_signatures(contents, {"signature": "text"}).select(
-        "digest",
-        family.band_keys("signature").alias("bands"),
-        (F.octet_length(whole_text()) + TEXT_OVERHEAD_BYTES).alias("bytes"),
-    )
-    texts = materialize(signed.distinct().withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(_leader_groups(texts, tile_bytes))
-    verify = partial(_verify_cells, contents=contents, texts=texts, family=family, threshold=threshold)
-
-    own_tiles = "explode(if(node = leader, sequence(0L, tiles - 1), array(tile))) AS cell"
-    within = verify(members.selectExpr("leader", "node", own_tiles, "0L AS visitors", "true AS probe", "true AS host"))
-    across = verify(_cells_across_tiles(members.where("tiles > 1 AND node != leader"), within, tile_bytes))
-    components = connected_components(within.unionByName(across).select("source", "target"))
-
-    labelled = texts.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
-    rows = materialize(contents.select("doc_id", "digest").join(labelled, "digest").drop("digest"))
+    signed = materialize(fingerprints(docs, family)) if stored is None else stored
+    size = (F.col("bytes") + TEXT_OVERHEAD_BYTES).alias("bytes")
+    banded = signed.select("digest", family.band_keys("signature").alias("bands"), size)
+    with scratch_scope() as kept:
+        texts = materialize(banded.distinct().withColumn("node", F.monotonically_increasing_id()))
+        contents = docs.select(content_keys()[0], _utf8("text").alias("text"))
+        verify = partial(_verify_cells, contents=contents, texts=texts, family=family, threshold=threshold)
+        members = materialize(_leader_groups(texts, tile_bytes))
+        within = verify(_cells_within_tiles(members))
+        across = verify(_cells_across_tiles(members.where("tiles > 1 AND node != leader"), within, tile_bytes))
+        components = connected_components(within.unionByName(across).select("source", "target"))
+
+        labels = texts.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
+        kept.append(rows := materialize(signed.select("doc_id", "digest").join(labels, "digest").drop("digest")))
     firsts = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return join_summary(rows, firsts, ["component"]).drop("component")
 
 
+def _utf8(column: str) -> Column:
+    return whole_text(column).cast("binary")
+
+
 @cache
 def _coefficients(family: MinHash) -> np.ndarray:
     """The columns a and b of the functions ``a * x + b`` modulo 2^32.
@@ -119,7 +136,7 @@ def _coefficients(family: MinHash) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def signature(family: MinHash, text: str) -> bytes:
+def signature(family: MinHash, text: bytes) -> bytes:
     """The signature of a text. The last few are remembered, as neighbouring rows and columns often repeat a text."""
     factors, offsets = _coefficients(family)
     shingles = (family.shingles(text) >> 32).astype(np.uint32)
@@ -131,7 +148,7 @@ def signature(family: MinHash, text: str) -> bytes:
     return least.astype(">u4").tobytes()
 
 
-def _signatures(family: MinHash, *texts: str) -> list[bytes]:
+def _signatures(family: MinHash, *texts: bytes) -> list[bytes]:
     return [signature(family, text) for text in texts]
 
 
@@ -147,6 +164,12 @@ def _leader_groups(texts: DataFrame, tile_bytes: int) -> DataFrame:
     )
 
 
+def _cells_within_tiles(members: DataFrame) -> DataFrame:
+    """A cell for each tile, with the leader in every one of its group."""
+    own_tiles = "explode(if(node = leader, sequence(0L, tiles - 1), array(tile))) AS cell"
+    return members.selectExpr("leader", "node", own_tiles, "0L AS visitors", "true AS probe", "true AS host")
+
+
 def _cells_across_tiles(members: DataFrame, links: DataFrame, tile_bytes: int) -> DataFrame:
     """Cells in which the members that did not connect to their leader visit each tile, in parties of a tile's size."""
     connected = links.where("target = leader").selectExpr("leader", "source AS node")
@@ -171,7 +194,7 @@ def _verify_cells(
     if not count:
         return placed.selectExpr("leader", "node AS source", "node AS target")
     wanted = prefiltered(contents.select("digest", "text"), placed, count, ["digest"]).dropDuplicates(["digest"])
-    filled = placed.join(wanted, "digest").drop("digest").withColumn("text", decodable_text())
+    filled = placed.join(wanted, "digest").drop("digest")
 
     def verify(cell: pa.Table) -> pa.Table:
         return _verify_cell(cell, family, threshold)
