@@ -16,6 +16,7 @@ from treering.analysis.fanin import with_fanin
 from treering.analysis.variants import PAGE, VARIANT, VARIANT_CLASS, ClassTable, distinct_in_pages
 from treering.operators.joins import join_summary
 from treering.schemas import CLASS_ENTRY, CLASS_METRICS, METHOD_METRICS, SNAPSHOT
+from treering.session import spread
 
 # The rules in order of precedence, each with the name of a method that it compares a call text to.
 RULES = {"full_name": "method_name", "own_class": "method_simple_name", "unique_name": "method_simple_name"}
@@ -89,8 +90,7 @@ def _directory(table: ClassTable, key: Sequence[str], rules: Sequence[str]) -> D
     rivals = Window.partitionBy(*key, "rule")
     smaller = rivals.orderBy("target", "bits").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        alike.agg(F.min("target").alias("target"), F.count("*").alias("namesakes"))
-        .repartition(*key)
+        spread(alike.agg(F.min("target").alias("target"), F.count("*").alias("namesakes")), *key)
         .withColumn("taken", F.zeroifnull(F.bit_or("bits").over(smaller)))
         .withColumn("ambiguous", F.expr("bit_or(if(namesakes > 1, bits, bits & taken))").over(rivals))
         .withColumn("found", F.expr("bits & ~if(rule = 'unique_name', ambiguous, taken)"))

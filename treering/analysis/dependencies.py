@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from treering.analysis.calls import resolved_calls
 from treering.analysis.variants import VARIANT, ClassTable, distinct_in_pages
 from treering.concurrency import concurrently
+from treering.operators.graphs.block_cycles import degrees
 from treering.operators.graphs.components import cycle_edges
 from treering.operators.graphs.pagerank import page_rank
 from treering.operators.graphs.reach import reached_by
@@ -66,11 +67,7 @@ def class_graph(table: ClassTable) -> ClassGraph:
 
 
 def _with_degrees(graph: ClassGraph) -> DataFrame:
-    ends = graph.edges.selectExpr("stack(2, target, true, source, false) AS (node, incoming)")
-    degrees = ends.groupBy("node").agg(
-        F.expr("count_if(incoming) AS in_degree"), F.expr("count_if(NOT incoming) AS out_degree")
-    )
-    return graph.nodes.join(degrees, "node", "left").fillna(0)
+    return graph.nodes.join(degrees(graph.edges), "node", "left").fillna(0)
 
 
 def dependency_cycles(graph: ClassGraph) -> DataFrame:

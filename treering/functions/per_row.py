@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,19 @@ def slices(batch: pa.RecordBatch, most_bytes: int = SLICE_BYTES) -> Iterator[pa.
         yield from slices(batch.slice(batch.num_rows // 2), most_bytes)
 
 
+def pages(batches: Iterable[pa.RecordBatch], page_rows: int) -> Iterator[pa.Table]:
+    """Regroup batches into tables of ``page_rows`` rows. The last may have fewer, but not none."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while rows.num_rows >= page_rows:
+            yield rows.slice(0, page_rows)
+            rows = rows.slice(page_rows)
+        waiting = rows.to_batches()
+    if any(batch.num_rows for batch in waiting):
+        yield pa.Table.from_batches(waiting)
+
+
 def with_vectorized(
     rows: DataFrame, name: str, function: Callable[..., pa.Array], result: T.DataType, *arguments: Column | str
 ) -> DataFrame:

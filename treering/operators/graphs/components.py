@@ -1,4 +1,7 @@
-"""Strongly connected components, by splitting a graph on the labels that spread along and against its edges.
+"""Strongly connected components, in the same two steps for any graph.
+
+First the edges are cut into bounded blocks, wherever the borders fall, and each task settles what its block alone
+shows. The edges that a cycle across blocks could use are then split on labels that spread along and against them.
 
 A node whose first ancestor is also its first descendant shares that node's component. The nodes of any other component
 agree in both labels too, so edges between unlike nodes are cut and the search is repeated on what is left. "First" is
@@ -10,20 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treering.operators.joins import union_all
-from treering.workspace import materialize_counted, release, scratch_scope
+from treering.operators.graphs.block_cycles import settle_in_blocks
+from treering.operators.joins import join_summary, union_all
+from treering.workspace import materialize, materialize_counted, release, scratch_scope
+
+# Labels cross so many edges before they are written down. These hops share one shuffle of the edges.
+HOPS = 3
+
+_KEY = ["forward", "node"]
 
 
 def cycle_edges(edges: DataFrame) -> DataFrame:
-    """The edges of a stored table that lie on a cycle, each with one node of its group as ``component``."""
-    found, undecided = [], True
+    """The edges that lie on a cycle, each with one node of its group as ``component``.
+
+    The edges are a stored table of distinct pairs of integers. It saves work if related nodes have close numbers.
+    """
+    settled = materialize(settle_in_blocks(edges))
+    found = [settled.where("component IS NOT NULL")]
+    edges, undecided = materialize_counted(_trimmed(settled.where("component IS NULL").drop("component")))
     while undecided:
         with scratch_scope() as kept:
-            labels = _first_relatives(_trimmed(edges))
+            labels = _first_relatives(edges)
             alike = edges.join(labels.withColumnRenamed("node", "source"), "source").join(
                 labels.withColumnRenamed("node", "target"), ["target", "ancestor", "descendant"]
             )
-            alike, undecided = materialize_counted(alike, "ancestor != descendant")
+            alike, undecided = materialize_counted(_trimmed(alike), "ancestor != descendant")
             kept.append(alike)
         found.append(alike.where("ancestor = descendant").selectExpr("source", "target", "ancestor AS component"))
         edges = alike.where("ancestor != descendant").select("source", "target")
@@ -31,28 +45,35 @@ def cycle_edges(edges: DataFrame) -> DataFrame:
 
 
 def _trimmed(edges: DataFrame) -> DataFrame:
-    """Leave out the edges that no cycle can use because nothing leads to their source or on from their target."""
-    entered, left = (edges.selectExpr(end).distinct() for end in ("target AS source", "source AS target"))
-    return edges.join(entered, "source", "left_semi").join(left, "target", "left_semi")
+    """Leave out the edges of nodes that nothing leads to or that lead nowhere, since no cycle can use them."""
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leads)")
+    inner = ends.groupBy("node").agg(F.expr("min(leads) < max(leads) AS passed")).where("passed").select("node")
+    return edges.join(inner.toDF("source"), "source", "left_semi").join(inner.toDF("target"), "target", "left_semi")
 
 
 def _first_relatives(edges: DataFrame) -> DataFrame:
     """For each node of an edge, its first ``ancestor`` and its first ``descendant``, itself included."""
-    key, first = ["forward", "node"], F.expr("min_by(label, xxhash64(label)) AS label")
-    both_ways, changed = materialize_counted(
-        edges.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, node, next)")
-    )
-    neighbours = both_ways.selectExpr("forward", "stack(3, node, node, next, next, next, node) AS (node, label)")
-    labels = neighbours.groupBy(*key).agg(first)
+    both_ways = edges.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, node, next)")
+    nodes = both_ways.selectExpr("forward", "explode(array(node, next)) AS node").distinct()
+    labels, stored, changed = nodes.withColumn("label", F.col("node")), nodes, True
     while changed:
-        # A node also hears from the node that it is labelled with, which lets labels skip along long paths.
-        listeners = both_ways.unionByName(labels.selectExpr("forward", "label AS node", "node AS next"))
-        offers = listeners.join(labels, key).selectExpr("forward", "next AS node", "label")
-        heard = union_all([labels.withColumn("previous", F.col("label")), offers])
-        best = heard.groupBy(*key).agg(first, F.min("previous").alias("previous"))
-        (labels, changed), previous = materialize_counted(best, "label != previous"), labels
+        for _ in range(HOPS):
+            labels = _after_hop(labels, both_ways)
+        (stored, changed), previous = materialize_counted(labels, "label != previous"), stored
         release(previous)
-    return labels.groupBy("node").agg(
+        # A node takes the label of the node that it is labelled with, which lets labels skip along long paths.
+        followers = stored.selectExpr("forward", "node AS follower", "label AS node")
+        labels = followers.join(stored, _KEY).selectExpr("forward", "follower AS node", "label")
+    return stored.groupBy("node").agg(
         F.expr("min(label) FILTER (WHERE forward) AS ancestor"),
         F.expr("min(label) FILTER (WHERE NOT forward) AS descendant"),
     )
+
+
+def _after_hop(labels: DataFrame, both_ways: DataFrame) -> DataFrame:
+    """Each node's first ``label`` among its ``previous`` one and those of its neighbours."""
+    offers = join_summary(labels, both_ways, _KEY, "left").selectExpr(
+        "forward", "label", "stack(2, node, label, next, null) AS (node, previous)"
+    )
+    heard = offers.where("node IS NOT NULL").groupBy(*_KEY)
+    return heard.agg(F.expr("min_by(label, xxhash64(label)) AS label"), F.min("previous").alias("previous"))

@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "5",
     # An analysis compiles several hundred expression classes, and its loops use each of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
