@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from treering.functions.per_row import with_computed
+from treering.functions.per_row import pages, with_computed
 from treering.llm.arrays import merge_labels, run_starts
 from treering.llm.corpus import decodable_text, row_key, rows_with_keys, shingle_hashes
 from treering.llm.gray_index import GrayIndex
@@ -147,23 +147,10 @@ def _close_segments(segments: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def _pages(batches: Iterable[pa.RecordBatch], page_rows: int) -> Iterator[pa.Table]:
-    """Regroup batches into tables of ``page_rows`` rows."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*waiting, batch])
-        while rows.num_rows >= page_rows:
-            yield rows.slice(0, page_rows)
-            rows = rows.slice(page_rows)
-        waiting = rows.to_batches()
-    if any(batch.num_rows for batch in waiting):
-        yield pa.Table.from_batches(waiting)
-
-
 def _search_pages(batches: Iterable[pa.RecordBatch], radius: int, page_rows: int) -> Iterator[pa.RecordBatch]:
     """For each page, the links inside it and the segments of its first and last bucket, which may go on elsewhere."""
     schema = to_arrow_schema(_PAGE_RESULT)
-    for page in _pages(batches, page_rows):
+    for page in pages(batches, page_rows):
         tables, buckets, signed = (page[name].to_numpy() for name in ("table", "bucket", "fingerprint"))
         bounds = np.append(run_starts(tables, buckets), len(signed))
         groups = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
