@@ -5,10 +5,12 @@ texts are candidates if their signatures agree in a whole band, and are linked i
 sets reaches the threshold. With 20 bands of 6 values, a pair at 0.8 is a candidate 99.8 % of the time, and a pair at
 0.85 more than 99.99 %.
 
-Candidate pairs are never written out. Spark joins each band to the smallest text that has it, its *leader*, and all
-texts of one leader are verified together, skipping pairs that are connected already. A leader's group that is too
-large for a task is cut into tiles. The members that connect to the leader inside their tile are then done with each
-other, and only the rest are held against the other tiles, so no link is lost.
+Candidate pairs are never written out. Spark joins each band to its *leader*, the text in it that shares bands most
+often, and all texts of one leader are verified together, skipping pairs that are connected already.
+
+A leader's group that is too large for a task is cut into tiles. Near copies connect to the leader inside their tile
+and are then done with each other. Texts that only share boilerplate have so many shingles that nobody else in the group
+has that they cannot reach the threshold. Only the rest are held against the other tiles, so no link is lost.
 """
 
 from __future__ import annotations
@@ -19,17 +21,19 @@ from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_digest
 
 from treering.functions.per_row import with_computed
-from treering.llm.arrays import merge_labels, ranges
+from treering.llm.arrays import merge_labels, ranges, run_starts
 from treering.llm.corpus import whole_text
 from treering.operators.graphs.connected import connected_components
 from treering.operators.joins import join_summary, prefiltered
-from treering.schemas import BINARY
+from treering.schemas import BINARY, BOOLEAN, LONG, record
+from treering.sources.published import no_rows
 from treering.workspace import materialize, materialize_counted, scratch_scope
 
 VALUE_BYTES = 4
@@ -40,6 +44,7 @@ TILE_BYTES = 4 * 2**20
 TEXT_OVERHEAD_BYTES = 4096
 
 _ODD_BASE = np.uint64(0x9E3779B97F4A7C15)
+_OUTCOMES = record(("leader source target bytes size", LONG), ("with_leader", BOOLEAN), ("novel", T.ArrayType(LONG)))
 
 
 @dataclass(frozen=True)
@@ -103,16 +108,15 @@ def near_duplicate_classes(
     at the threshold is linked, and long texts count whole. Other columns are ignored, and an empty table gives no
     rows. If the documents' :func:`fingerprints` are ``stored`` already, they are not computed again.
     """
-    signed = materialize(fingerprints(docs, family)) if stored is None else stored
-    size = (F.col("bytes") + TEXT_OVERHEAD_BYTES).alias("bytes")
-    banded = signed.select("digest", family.band_keys("signature").alias("bands"), size)
     with scratch_scope() as kept:
+        signed = materialize(fingerprints(docs, family)) if stored is None else stored
+        banded = signed.select("digest", "bytes", family.band_keys("signature").alias("bands"))
         texts = materialize(banded.distinct().withColumn("node", F.monotonically_increasing_id()))
         contents = docs.select(content_keys()[0], _utf8("text").alias("text"))
         verify = partial(_verify_cells, contents=contents, texts=texts, family=family, threshold=threshold)
-        members = materialize(_leader_groups(texts, tile_bytes))
-        within = verify(_cells_within_tiles(members))
-        across = verify(_cells_across_tiles(members.where("tiles > 1 AND node != leader"), within, tile_bytes))
+        within = verify(_cells_within_tiles(_leader_groups(texts), tile_bytes))
+        tiled = within.where("novel IS NOT NULL AND source != leader").withColumnRenamed("source", "node")
+        across = verify(_cells_across_tiles(_without_loners(tiled, threshold, tile_bytes), tile_bytes))
         components = connected_components(within.unionByName(across).select("source", "target"))
 
         labels = texts.join(components, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
@@ -152,68 +156,116 @@ def _signatures(family: MinHash, *texts: bytes) -> list[bytes]:
     return [signature(family, text) for text in texts]
 
 
-def _leader_groups(texts: DataFrame, tile_bytes: int) -> DataFrame:
-    """Each ``node`` under each ``leader`` of a band that it shares, with its ``tile`` among the group's ``tiles``."""
+def _leader_groups(texts: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``bytes``, under the ``leader`` of every band that it shares."""
     filed = texts.select("node", "bytes", F.explode("bands").alias("band"))
-    buckets = filed.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    shared, count = materialize_counted(buckets.where("size > 1").drop("size"))
-    members = prefiltered(filed, shared, count, ["band"]).join(shared, "band").drop("band").distinct()
-    sizes = members.groupBy("leader").agg(F.expr(f"least(ceil(sum(bytes) / {tile_bytes}), count(*) - 1) AS tiles"))
+    shared, count = materialize_counted(filed.groupBy("band").count().where("count > 1"))
+    sharing = prefiltered(filed, shared, count, ["band"]).join(shared, "band")
+    ranked = materialize(sharing.withColumn("company", F.sum("count").over(Window.partitionBy("node"))))
+    leaders = ranked.groupBy("band").agg(F.expr("max(struct(company, node)).node AS leader"))
+    return join_summary(ranked, leaders, ["band"]).select("leader", "node", "bytes").distinct()
+
+
+def _tiles_for(tile_bytes: int, condition: str = "true") -> Column:
+    """How many tiles the texts that meet a condition fill."""
+    return F.ceil(F.expr(f"sum(bytes + {TEXT_OVERHEAD_BYTES}) FILTER (WHERE {condition})") / tile_bytes)
+
+
+def _cells_within_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
+    """A cell for each tile, with the leader in every one of its group."""
+    sizes = members.groupBy("leader").agg(F.least(_tiles_for(tile_bytes), F.count("*") - 1).alias("tiles"))
+    cells = "explode(if(node = leader, sequence(0L, tiles - 1), array(pmod(xxhash64(node), tiles)))) AS cell"
     return join_summary(members, sizes, ["leader"]).selectExpr(
-        "leader", "node", "bytes", "tiles", "pmod(xxhash64(node), tiles) AS tile"
+        "leader", "node", cells, "0L AS visitors", "true AS probe", "true AS host", "tiles > 1 AS unsettled"
     )
 
 
-def _cells_within_tiles(members: DataFrame) -> DataFrame:
-    """A cell for each tile, with the leader in every one of its group."""
-    own_tiles = "explode(if(node = leader, sequence(0L, tiles - 1), array(tile))) AS cell"
-    return members.selectExpr("leader", "node", own_tiles, "0L AS visitors", "true AS probe", "true AS host")
+def _without_loners(members: DataFrame, threshold: float, tile_bytes: int) -> DataFrame:
+    """Where more than a tile of members missed their leader, leave out those that cannot link to anybody.
+
+    A text's similarity to any other of its group is at most the share of its shingles that the others have.
+    """
+    missed = members.groupBy("leader").agg(_tiles_for(tile_bytes, "NOT with_leader").alias("tiles"))
+    loners = (
+        join_summary(members, missed.where("tiles > 1"), ["leader"], "left_semi")
+        .select("leader", "node", "size", F.explode("novel").alias("shingle"))
+        .groupBy("leader", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("leader", "node", "size")
+        .count()
+        .where(F.expr("(size - count) / size") < threshold)
+    )
+    return materialize(members.drop("novel").join(loners, ["leader", "node"], "left_anti"))
 
 
-def _cells_across_tiles(members: DataFrame, links: DataFrame, tile_bytes: int) -> DataFrame:
+def _cells_across_tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Cells in which the members that did not connect to their leader visit each tile, in parties of a tile's size."""
-    connected = links.where("target = leader").selectExpr("leader", "source AS node")
-    strays = members.join(connected, ["leader", "node"], "left_anti")
-    parties = strays.groupBy("leader").agg(F.ceil(F.sum("bytes") / tile_bytes).alias("parties"))
-    visitors = join_summary(strays, parties, ["leader"]).selectExpr(
-        "leader", "node", "explode(sequence(0L, tiles - 1)) AS cell", "pmod(xxhash64(node), parties) AS visitors"
+    sizes = members.groupBy("leader").agg(
+        _tiles_for(tile_bytes).alias("tiles"), _tiles_for(tile_bytes, "NOT with_leader").alias("parties")
     )
-    hosts = join_summary(members, parties, ["leader"]).selectExpr(
-        "leader", "node", "tile AS cell", "explode(sequence(0L, parties - 1)) AS visitors"
+    sized = join_summary(members, sizes.where("parties > 0"), ["leader"])
+    visitors = sized.where("NOT with_leader").selectExpr(
+        "leader", "node", "explode(sequence(0L, tiles - 1)) AS cell", "pmod(xxhash64(node), parties) AS visitors"
     )
-    return visitors.selectExpr("*", "true AS probe", "false AS host").unionByName(
-        hosts.selectExpr("*", "false AS probe", "true AS host")
+    hosts = sized.selectExpr(
+        "leader", "node", "pmod(xxhash64(node), tiles) AS cell", "explode(sequence(0L, parties - 1)) AS visitors"
     )
+    roles = visitors.withColumn("probe", F.lit(True)).unionByName(hosts.withColumn("probe", F.lit(False)))
+    return roles.selectExpr("*", "NOT probe AS host", "false AS unsettled")
 
 
 def _verify_cells(
     cells: DataFrame, contents: DataFrame, texts: DataFrame, family: MinHash, threshold: float
 ) -> DataFrame:
-    """Bring the texts to their cells and return the links found there, as ``leader``, ``source`` and ``target``."""
-    placed, count = materialize_counted(cells.join(texts.select("node", "digest", "bands"), "node"))
+    """Bring the texts to their cells, and store what :func:`_verify_cell` finds in each."""
+    cells, count = materialize_counted(cells)
     if not count:
-        return placed.selectExpr("leader", "node AS source", "node AS target")
-    wanted = prefiltered(contents.select("digest", "text"), placed, count, ["digest"]).dropDuplicates(["digest"])
-    filled = placed.join(wanted, "digest").drop("digest")
+        return no_rows(cells.sparkSession, _OUTCOMES)
+    described = prefiltered(texts.select("node", "digest", "bands"), cells, count, ["node"])
+    wanted = prefiltered(contents, described, count, ["digest"]).dropDuplicates(["digest"])
+    filled = cells.join(described, "node").join(wanted, "digest").drop("digest")
 
     def verify(cell: pa.Table) -> pa.Table:
         return _verify_cell(cell, family, threshold)
 
-    by_cell = filled.groupBy("leader", "cell", "visitors")
-    return materialize(by_cell.applyInArrow(verify, "leader long, source long, target long"))
+    return materialize(filled.groupBy("leader", "cell", "visitors").applyInArrow(verify, _OUTCOMES))
 
 
 def _verify_cell(cell: pa.Table, family: MinHash, threshold: float) -> pa.Table:
-    """Hold each probe against the later hosts that share a band with it. Links go to the smallest node connected."""
-    cell = cell.sort_by([("probe", "descending"), ("node", "ascending")])
-    nodes, probes, hosts = (cell[name].to_numpy() for name in ("node", "probe", "host"))
+    """A link from each text as ``source`` to the smallest ``target`` that it connects to.
+
+    An ``unsettled`` text always has a row. It tells whether it is ``with_leader``, the ``size`` of its set of shingles,
+    and the ``novel`` ones that the leader lacks.
+    """
+    cell = cell.append_column("leads", pc.equal(cell["node"], cell["leader"]))
+    cell = cell.sort_by([(name, "descending") for name in ("leads", "probe", "node")])
+    nodes, probes, hosts, unsettled = (cell[name].to_numpy() for name in ("node", "probe", "host", "unsettled"))
     bands = cell["bands"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-    sets = [np.unique(family.shingles(text)) for text in cell["text"].to_pylist()]
+    sets = [_distinct(family.shingles(text)) for text in cell["text"].to_pylist()]
+    labels = _connect(sets, bands, probes, hosts, threshold)
+
+    smallest = nodes.copy()
+    np.minimum.at(smallest, labels, nodes)
+    novel = [np.setdiff1d(own, sets[0], assume_unique=True) if wanted else None for own, wanted in zip(sets, unsettled)]
+    measures = [pc.binary_length(cell["text"]).cast(pa.int64()), list(map(len, sets))]
+    columns = [cell["leader"], nodes, smallest[labels], *measures, labels == 0, pa.array(novel, pa.list_(pa.int64()))]
+    return pa.table(columns, _OUTCOMES.names).filter((smallest[labels] != nodes) | unsettled)
+
+
+def _distinct(shingles: np.ndarray) -> np.ndarray:
+    in_order = np.sort(shingles.view(np.int64))
+    return in_order[run_starts(in_order)]
+
+
+def _connect(
+    sets: list[np.ndarray], bands: np.ndarray, probes: np.ndarray, hosts: np.ndarray, threshold: float
+) -> np.ndarray:
+    """Hold each probe against the later hosts that share a band with it. Returns the first text that each reaches."""
     sizes = np.array([len(shingles) for shingles in sets])
     starts = np.cumsum(sizes) - sizes
     universe, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    labels, in_probe = np.arange(len(nodes)), np.zeros(len(universe), dtype=bool)
-
+    labels, in_probe = np.arange(len(sets)), np.zeros(len(universe), dtype=bool)
     for probe in np.flatnonzero(probes):
         others = np.flatnonzero(hosts & (labels != labels[probe]))
         others = others[(others > probe) & (bands[others] == bands[probe]).any(axis=1)]
@@ -224,8 +276,4 @@ def _verify_cell(cell: pa.Table, family: MinHash, threshold: float) -> pa.Table:
         common = np.add.reduceat(shared, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
         linked = others[common / (sizes[probe] + sizes[others] - common) >= threshold]
         merge_labels(labels, np.full(len(linked), probe), linked)
-
-    smallest = nodes.copy()
-    np.minimum.at(smallest, labels, nodes)
-    links = pa.table({"leader": cell["leader"], "source": nodes, "target": smallest[labels]})
-    return links.filter(smallest[labels] != nodes)
+    return labels
