@@ -32,8 +32,9 @@ Split = Callable[[pa.Array], pa.Array]
 # At most so many terms, of at most so many bytes each, are broadcast.
 COMMON_TERMS = 2**18
 COMMON_TERM_BYTES = 64
-# A task counts the terms of so much text before it hands the counts on.
-STRETCH_BYTES = 16 * 2**20
+# A task counts the terms of so much text before it hands the counts on, and looks up those of so much at once.
+COUNTING_BYTES = 16 * 2**20
+LOOKUP_BYTES = 4 * 2**20
 
 _COUNTS = record(("term", STRING), ("count", LONG))
 
@@ -91,21 +92,24 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return binned.where(F.col("bin") > too_full).select("term")
 
 
-def _count_stretches(batches: Iterable[pa.RecordBatch], split: Split, least: int) -> Iterator[pa.RecordBatch]:
-    stretch, size = [], 0
+def _stretches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Regroup batches into tables of about so many bytes."""
+    parts = []
+    for part in chain.from_iterable(map(slices, batches)):
+        parts.append(part)
+        if sum(part.nbytes for part in parts) >= size:
+            yield pa.Table.from_batches(parts)
+            parts = []
+    if parts:
+        yield pa.Table.from_batches(parts)
 
-    def counted() -> pa.RecordBatch:
-        terms, counts = pc.value_counts(pa.chunked_array(stretch)).flatten()
-        wanted = (counts.to_numpy() >= least) & (pc.binary_length(terms).to_numpy() > 0)
-        return pa.record_batch({"term": terms.cast(pa.string()), "count": counts}).filter(wanted)
 
-    for part in chain.from_iterable(map(slices, batches)):
-        stretch.append(split(part["text"]).flatten())
-        if (size := size + part.nbytes) >= STRETCH_BYTES:
-            yield counted()
-            stretch, size = [], 0
-    if stretch:
-        yield counted()
+def _count_stretches(batches: Iterable[pa.RecordBatch], split: Split, least: int) -> Iterator[pa.RecordBatch]:
+    for stretch in _stretches(batches, COUNTING_BYTES):
+        occurrences = pa.chunked_array(split(texts).flatten() for texts in stretch["text"].chunks)
+        terms, counts = pc.value_counts(occurrences).flatten()
+        wanted = (counts.to_numpy() >= least) & (pc.binary_length(terms).to_numpy() > 0)
+        yield pa.record_batch({"term": terms.cast(pa.string()), "count": counts}).filter(wanted)
 
 
 def _frequencies(lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -121,7 +125,8 @@ def _frequencies(lists: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.
 def _tally(batches: Iterable[pa.RecordBatch], split: Split, common: Broadcast[pa.Table]) -> Iterator[pa.RecordBatch]:
     """For each text, the sums over its common terms, and the frequencies of its other terms."""
     vocabulary, values = common.value["term"], common.value.drop_columns("term")
-    for part in chain.from_iterable(map(slices, batches)):
+    for stretch in _stretches(batches, LOOKUP_BYTES):
+        part = pa.concat_batches(stretch.to_batches())
         terms, row, term, frequency = _frequencies(split(part["text"]))
         entry = pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy()[term]
         found, rare = entry >= 0, entry < 0
