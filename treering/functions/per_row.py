@@ -73,3 +73,11 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     """
     others = [f"`{name}`" for name in rows.columns if name not in columns]
     return rows.selectExpr(*others, f"inline_outer(array(struct({', '.join(columns)})))")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column: this one, lengthened until the rows have no column of that name."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -12,7 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treering.operators.joins import prefiltered, union_all
+from treering.operators.bloom import BloomFilter
+from treering.operators.joins import union_all
 from treering.workspace import materialize, materialize_counted, release
 
 # Earlier frontiers are merged once there are so many, which keeps the plans small.
@@ -32,7 +33,7 @@ def reached_by(edges: DataFrame) -> DataFrame:
     levels = [frontier]
     for distance in count(1):
         sent = frontier.join(edges.withColumnRenamed("source", "node"), "node")
-        seen = prefiltered(union_all(levels), frontier, spreading, ["word"])
+        seen = BloomFilter(frontier, ["word"], spreading).candidates(union_all(levels))
         heard = union_all([sent.selectExpr("target AS node", "word", "bits AS arriving"), seen])
         fresh = heard.groupBy(*_KEY).agg(F.expr("bit_or(arriving) & ~zeroifnull(bit_or(bits)) AS bits"))
         frontier, spreading = materialize_counted(fresh.where("bits != 0").withColumn("distance", F.lit(distance)))
