@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from treering.operators.ordering import top_per_group
@@ -16,6 +17,8 @@ from treering.schemas import INT, LONG, STRING, record
 
 DOCUMENTS = record(("doc_id", LONG), ("text lang source", STRING), ("n_chars", LONG))
 LABELS = record(("doc_id", LONG), ("quality toxic", INT))
+EMBEDDINGS = record(("vec_id", LONG), ("embedding", T.ArrayType(T.FloatType())), ("label", INT))
+PAGES = record(("page_id", LONG), ("url html", STRING))
 
 # A word is whatever stands between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,6 +35,16 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LABELS).parquet(f"{folder}/labels.parquet")
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled vectors, in single or double precision."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet").select(*EMBEDDINGS.names)
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Web pages as they were crawled."""
+    return spark.read.schema(PAGES).parquet(f"{folder}/pages.parquet")
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:
     """The content of a vocabulary file, by default from ``$TOKENIZER_DIR``. Operators pass it on to the executors."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
