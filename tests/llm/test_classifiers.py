@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+from math import exp, log
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, documents, prose, write_corpus
 from tests.support import assert_rows, rows
 from treering.llm.corpus import held_out, read_labels
-from treering.llm.quality import fit_ordinal, train_quality_model
+from treering.llm.quality import THRESHOLD_PRIOR, fit_ordinal, train_quality_model
 from treering.llm.queries import quality_grades, toxicity_scores
-from treering.llm.toxicity import train_toxicity_model
+from treering.llm.toxicity import EVEN_EVIDENCE, INSULT_PRECISION, fit_noisy_or, train_toxicity_model, weighted_bags
 from treering.llm.training import SampleBounds, labelled_sample
 
 # Insults that are made up for the test.
@@ -18,9 +22,20 @@ INSULTS = ["You utter SNORKLE!", "What a blorf, really."]
 ODD_IDS = [(row[0],) for row in ODD_ROWS]
 
 
-def held_out_accuracy(spark, lake: str, result, agreement: str) -> float:
-    judged = result.where("held_out").join(read_labels(spark, lake), "doc_id")
-    return judged.selectExpr(f"avg(int({agreement}))").first()[0]
+def held_out_outcome(spark, lake: str, result, flagged: str, guilty: str) -> tuple[float, float, float]:
+    """Accuracy, recall and precision."""
+    judged, hit = result.where("held_out").join(read_labels(spark, lake), "doc_id"), f"int(({flagged}) = ({guilty}))"
+    return judged.selectExpr(*(f"avg({hit}) FILTER (WHERE {among})" for among in ("true", guilty, flagged))).first()
+
+
+def slopes(loss, point: list[float]) -> list[float]:
+    """The gradient by central differences."""
+    steps = 1e-5 * np.eye(len(point))
+    return [(loss(point + step) - loss(point - step)) / 2e-5 for step in steps]
+
+
+def logistic(value: float) -> float:
+    return 1 / (1 + exp(-value))
 
 
 def test_the_sample_keeps_its_bounds_and_passes_over_nulls(spark):
@@ -61,12 +76,68 @@ def test_expected_grades_follow_graded_ratings(spark):
     assert_rows(selected.select("doc_id"), rated.where("keep").select("doc_id"))
 
 
+def test_the_ordinal_fit_is_a_minimum_of_the_plainly_written_loss():
+    chance = np.random.default_rng(2)
+    features = chance.normal(size=(300, 3))
+    grades = np.searchsorted([-1.0, 0.3, 1.5], features @ [1.5, -1.0, 0.2] + chance.logistic(size=300))
+
+    def loss(point) -> float:
+        weights, first, log_gaps = point[:3], point[3], point[4:]
+        total = 0.5 * sum(weights**2) / 2 + THRESHOLD_PRIOR * sum(point[3:] ** 2) / 2
+        for example, grade in zip(features, grades):
+            at_most = [0, *(logistic(limit - example @ weights) for limit in accumulate([first, *np.exp(log_gaps)])), 1]
+            total -= log(at_most[grade + 1] - at_most[grade])
+        return total
+
+    model = fit_ordinal(np.tile(np.arange(3), 300), features.ravel(), np.full(300, 3), grades, 4, 0.5)
+    fitted = [*model.weights[:3], model.thresholds[0], *np.log(np.diff(model.thresholds))]
+    assert np.abs(slopes(loss, fitted)).max() < 0.1 and np.abs(slopes(loss, [0.0] * 6)).max() > 20
+
+
+def test_the_noisy_or_fit_is_a_minimum_of_the_plainly_written_loss():
+    chance, beliefs = np.random.default_rng(3), [0.9, 0.2, 0.0]
+    bags = [[np.flatnonzero(chance.random(3) < 0.08).tolist() for _ in range(4)] for _ in range(300)]
+    labels = [int(chance.random() < (0.8 if any(bag) else 0.05)) for bag in bags]
+    shares = chance.choice([1.0, 0.5], len(bags))
+
+    def loss(point) -> float:
+        *weights, leak = point
+        total = 10 * leak - 0.1 * log(leak)
+        for weight, belief in zip(weights, beliefs):
+            total += 1.5 * (1 - INSULT_PRECISION * belief) * weight - belief * log(logistic(weight - EVEN_EVIDENCE))
+        for bag, label, share in zip(bags, labels, shares):
+            harmless = exp(-leak)
+            for sentence in bag:
+                harmless *= logistic(EVEN_EVIDENCE - sum(weights[word] for word in sentence)) / logistic(EVEN_EVIDENCE)
+            total -= share * log(1 - harmless if label else harmless)
+        return total
+
+    uses = [(word, bag, at) for bag, sentences in enumerate(bags) for at, found in enumerate(sentences) for word in found]
+    model = fit_noisy_or(
+        pa.table({"word": [*"abc"], "belief": beliefs}),
+        pa.table([*map(list, zip(*uses))], ["rank", "bag", "sentence"]),
+        pa.table({"bag": range(len(bags)), "label": labels, "share": shares}),
+        penalty=1.5,
+    )
+    assert np.abs(slopes(loss, [*map(model.lexicon.get, "abc"), model.leak])).max() < 0.1
+    assert np.abs(slopes(loss, [4.0, 4.0, 4.0, 0.01])).min() > 10
+
+
 def test_quality_holds_on_documents_that_were_held_out(spark, lake):
-    assert held_out_accuracy(spark, lake, quality_grades(spark, lake), "int(keep) = quality") >= 0.93
+    accuracy, recall, precision = held_out_outcome(spark, lake, quality_grades(spark, lake), "NOT keep", "quality = 0")
+    assert accuracy >= 0.93 and recall >= 0.8 and precision >= 0.9
 
 
 def test_toxicity_holds_on_documents_that_were_held_out(spark, lake):
-    assert held_out_accuracy(spark, lake, toxicity_scores(spark, lake), "predicted = toxic") >= 0.93
+    accuracy, recall, precision = held_out_outcome(spark, lake, toxicity_scores(spark, lake), "score >= 0.5", "toxic = 1")
+    assert accuracy >= 0.93 and recall >= 0.8 and precision >= 0.9
+
+
+def test_a_shared_footer_costs_no_text_its_vote_while_copies_share_one(spark):
+    texts = [f"{prose(number, 60)} {prose(-1, 100)}" for number in range(2, 202)]
+    sample = documents(spark, [*enumerate(texts), (0, texts[0]), (300, texts[0]), (301, texts[0] + " More.")])
+    shares = weighted_bags(sample.selectExpr("doc_id", "text", "0 AS label")).groupBy("share").count()
+    assert_rows(shares, [(0.25, 4), (1.0, 199)])
 
 
 def test_document_labels_teach_which_sentence_offends(spark):

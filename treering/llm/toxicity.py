@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from treering.functions.per_row import with_computed
-from treering.llm.corpus import decodable_text, shingle_hashes
+from treering.llm.corpus import decodable_text
+from treering.llm.minhash import near_duplicate_classes
 from treering.llm.training import SampleBounds, labelled_sample, minimize, sigmoid
-from treering.operators.ordering import top_per_group
-from treering.schemas import DOUBLE, INT, LONG, STRINGS, record, records
+from treering.schemas import DOUBLE, INT, STRINGS, record, records
+from treering.session import spread
 from treering.workspace import materialize
 
 # The evidence at which a sentence is as likely toxic as not.
 EVEN_EVIDENCE = 6.0
-LEXICON_WORDS = 20_000
 # The first letters of a longer word count as a word too, so that an insult's inflections share their evidence.
 STEM_CHARS = 5
 SAMPLE_BOUNDS = SampleBounds(documents=25_000, text_bytes=64 * 2**20)
@@ -41,7 +41,7 @@ INSULT_PRECISION = 0.97
 # A sentence ends at a line break, or at a full stop, question or exclamation mark before white space.
 _SENTENCE = re.compile(r"\S(?:[^.!?\n]++|[.!?](?=\S))*+[.!?]?")
 _WORD = re.compile(r"\w+")
-_BAG = record(("sketch", LONG), ("sentences", T.ArrayType(STRINGS)))
+_BAG = T.ArrayType(STRINGS)
 _VERDICT = record(("score", DOUBLE), ("sentences", records(("start end", INT), ("score", DOUBLE))))
 
 
@@ -91,17 +91,16 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model to a bounded sample of the documents for which ``labels`` has ``toxic`` as 0 or 1.
 
-    Copies in the sample count once, or every rare word of a much copied toxic text would look guilty. Without toxic
-    examples the lexicon is empty and nothing is flagged.
+    Every sampled row trains, and any of their words can enter the lexicon. Without toxic examples the lexicon is empty
+    and nothing is flagged.
     """
     valid = labels.where("toxic IN (0, 1)").selectExpr("doc_id", "int(toxic) AS label")
-    split = with_computed(labelled_sample(docs, valid, bounds), "bag", _bag, _BAG, decodable_text())
-    originals = top_per_group(split.select("label", "bag.*"), ["sketch", "label"], [F.xxhash64("sentences")], 1)
-    bags = materialize(originals.select(F.xxhash64("sketch", "label").alias("bag"), "label", "sentences"))
-    documents = bags.select("bag", "label").toArrow().sort_by("bag")
-    toxic = documents["label"].to_numpy() == 1
+    bags = weighted_bags(labelled_sample(docs, valid, bounds))
+    documents = bags.select("bag", "label", "share").toArrow().sort_by("bag")
+    shares = documents["share"].to_numpy()
 
-    toxic_share = float(toxic.sum() + 1) / (len(toxic) + 2)
+    toxic_share = float((shares @ documents["label"].to_numpy() + 1) / (shares.sum() + 2))
+    # The suspects are some of the words that the bounded sample holds twice, which bounds their broadcast.
     suspects = materialize(_suspects(bags, toxic_share))
     uses = materialize(
         bags.selectExpr("bag", "label", "posexplode(sentences) AS (sentence, words)")
@@ -112,28 +111,40 @@ def train_toxicity_model(
     )
     believed = _with_beliefs(suspects, uses, toxic_share).toArrow().sort_by("rank")
     places = uses.select("rank", "bag", "sentence").toArrow()
-    return _fit_noisy_or(believed, places, documents["bag"].to_numpy(), toxic, penalty)
+    return fit_noisy_or(believed, places, documents, penalty)
 
 
-def _bag(text: str) -> tuple[int, list[list[str]]]:
-    """The smallest shingle hash, which near copies tend to share, and the distinct words of each sentence."""
-    sketch = shingle_hashes(text, 5).view(np.int64).min(initial=2**63 - 1)
-    return sketch, [list(dict.fromkeys(words)) for _, _, words in sentences(text)]
+def weighted_bags(sample: DataFrame) -> DataFrame:
+    """Each row of a sample as a numbered ``bag`` of ``sentences``, with its ``label`` and its ``share`` of a vote.
+
+    Verified near duplicates with one label share one vote, or every rare word of a much copied toxic text would look
+    guilty. Texts that merely have a passage in common have a whole vote each.
+    """
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    texts = materialize(spread(sample, "doc_id").withColumn("doc_id", F.xxhash64("doc_id", number)))
+    copies = texts.select("doc_id", "label").join(near_duplicate_classes(texts), "doc_id")
+    shares = copies.select("doc_id", (1 / F.count("*").over(Window.partitionBy("class_id", "label"))).alias("share"))
+    split = with_computed(texts, "sentences", _bag, _BAG, decodable_text()).join(F.broadcast(shares), "doc_id")
+    return materialize(split.selectExpr("doc_id AS bag", "label", "share", "sentences"))
+
+
+def _bag(text: str) -> list[list[str]]:
+    """The distinct words of each sentence."""
+    return [list(dict.fromkeys(words)) for _, _, words in sentences(text)]
 
 
 def _suspects(bags: DataFrame, toxic_share: float) -> DataFrame:
     """The words in more toxic documents than chance explains by two standard deviations, ranked by that excess."""
     counts = (
-        bags.selectExpr("label", "explode(array_distinct(flatten(sentences))) AS word")
+        bags.selectExpr("label", "share", "explode(array_distinct(flatten(sentences))) AS word")
         .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.expr("count_if(label = 0) AS clean"))
+        .agg(F.expr("round(sum(share * label), 6) AS toxic"), F.expr("round(sum(share * (1 - label)), 6) AS clean"))
     )
     toxic, clean = F.col("toxic"), F.col("clean")
     expected = (toxic + clean) * toxic_share
     surprise = (toxic - expected) / F.sqrt(expected * (1 - toxic_share))
-    order = [surprise.desc(), "word"]
-    notable = counts.where((toxic >= 2) & (surprise >= 2)).orderBy(*order).limit(LEXICON_WORDS)
-    return notable.withColumn("rank", F.row_number().over(Window.orderBy(*order)) - 1)
+    notable = counts.where((toxic >= 2) & (surprise >= 2))
+    return notable.withColumn("rank", F.row_number().over(Window.orderBy(surprise.desc(), "word")) - 1)
 
 
 def _with_beliefs(suspects: DataFrame, uses: DataFrame, toxic_share: float) -> DataFrame:
@@ -149,15 +160,14 @@ def _with_beliefs(suspects: DataFrame, uses: DataFrame, toxic_share: float) -> D
     return suspects.join(contexts, "rank").withColumn("belief", belief)
 
 
-def _fit_noisy_or(
-    suspects: pa.Table, uses: pa.Table, bags: np.ndarray, toxic: np.ndarray, penalty: float
-) -> ToxicityModel:
+def fit_noisy_or(suspects: pa.Table, uses: pa.Table, documents: pa.Table, penalty: float) -> ToxicityModel:
     """Maximize the likelihood of the labels of the sorted bags, given the uses of the suspects in their sentences.
 
     Weights are squares of the free parameters. That keeps them positive and turns a ridge penalty into a lasso. The
     lasso alone would drop an insult that was only seen beside others, so a word is spared as far as it is believed to
     be one, and counts so far as a toxic sentence of its own.
     """
+    bags, toxic, shares = (documents[name].to_numpy() for name in ("bag", "label", "share"))
     uses = uses.sort_by([(name, "ascending") for name in uses.column_names])
     word_of_use, belief = uses["rank"].to_numpy(), suspects["belief"].to_numpy()
     places = np.searchsorted(bags, uses["bag"].to_numpy()) << 32 | uses["sentence"].to_numpy()
@@ -169,10 +179,10 @@ def _fit_noisy_or(
         evidence = np.bincount(sentence_of_use, weights[word_of_use], len(places))
         hazard = leak + np.bincount(bag_of_sentence, _hazard(evidence), len(bags))
         chance = -np.expm1(-hazard)
-        by_hazard = np.where(toxic, 1 - 1 / chance, 1)
+        by_hazard = shares * np.where(toxic, 1 - 1 / chance, 1)
         by_evidence = by_hazard[bag_of_sentence] * sigmoid(evidence - EVEN_EVIDENCE)
         by_weight = np.bincount(word_of_use, by_evidence[sentence_of_use], len(roots))
-        loss = np.where(toxic, -np.log(chance), hazard).sum()
+        loss = shares @ np.where(toxic, -np.log(chance), hazard)
 
         loss += cost @ weights + belief @ np.logaddexp(0, EVEN_EVIDENCE - weights)
         by_weight = by_weight + cost - belief * sigmoid(EVEN_EVIDENCE - weights)
