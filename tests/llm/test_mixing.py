@@ -8,14 +8,14 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, prose, read_rows, words, write_corpus
 from tests.support import assert_rows, rows
-from treering.llm.mixing import MixSettings, plan_mix
+from treering.llm.mixing import LEAST_BLOCKS, MixSettings, plan_mix
 from treering.llm.queries import source_mix
 
 WEIGHTS = {"big": 1.0, "even": 2.5, "twin": 2.5, "scarce": 6.0, None: 1.0, "muted": 0.0}
 COUNTS = {"big": 60, "even": 20, "twin": 20, "scarce": 2, None: 10, "muted": 5, "unlisted": 5}
 SOURCES = [source for source, count in COUNTS.items() for _ in range(count)]
 RECORDS = [(number, prose(number, 5 + number % 40), source) for number, source in enumerate(SOURCES)]
-SETTINGS = MixSettings(block_tokens=16, least_blocks=1, shard_blocks=25)
+SETTINGS = MixSettings(block_tokens=16, shard_blocks=25)
 
 
 def reshared_targets(sizes: dict, weights: dict) -> dict:
@@ -59,7 +59,7 @@ def test_the_query_meets_the_reshared_targets(spark, lake, tmp_path, corpus):
         [(doc_id, len(words(text)), sizes[source], float(targets[source])) for doc_id, text, source in records],
     )
     assert all(0 <= row["taken"] <= 3 * row["size"] for row in usage.to_pylist())
-    block = max(sizes.total() // MixSettings.least_blocks, 1)
+    block = max(sizes.total() // LEAST_BLOCKS, 1)
     for source, taken in rows(usage.group_by("source").aggregate([("taken", "sum")])):
         assert abs(taken - targets[source]) <= 2 * block
 
@@ -93,7 +93,7 @@ def test_whole_documents_come_as_often_as_their_copies(spark, mix):
 
 def test_the_seed_decides_and_the_row_order_does_not(spark, weights, mix):
     def taken(records: list[tuple], seed: int) -> list[tuple]:
-        settings = MixSettings(block_tokens=16, least_blocks=1, seed=seed)
+        settings = MixSettings(block_tokens=16, seed=seed)
         usage = plan_mix(documents(spark, records).repartition(3), weights, settings).usage()
         return rows(usage.select("doc_id", "taken"))
 

@@ -31,17 +31,18 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, carry: tuple[s
     Returns ``doc_id``, the row's ``key``, the ``carry`` columns, ``keep_id``, ``group_size`` and ``kept``. Null and
     empty texts form one group. A null id is smaller than any other. Exactly one row of a group is kept, even if
     several have the largest id or are repeated whole. Long texts are compared to their last byte. Other columns are
-    ignored, and an empty table gives no rows.
+    ignored, the result's own take the place of carried ones with their names, and an empty table gives no rows.
     """
-    rows = docs.select("doc_id", row_key().alias("key"), *carry)
+    rows = docs.select("doc_id", row_key().alias("key"), F.struct("doc_id", *carry).alias("carried"))
     named = rows.join(text_identities(docs, block_bytes), "key").withColumn("number", F.monotonically_increasing_id())
     members = materialize(named)
     groups = members.groupBy("level", "name").agg(
         F.max(F.struct("doc_id", "number")).alias("keeper"), F.count("*").alias("group_size")
     )
-    return join_summary(members, groups, ["level", "name"]).select(
-        *rows.columns, F.expr("keeper.doc_id AS keep_id"), "group_size", F.expr("number = keeper.number AS kept")
-    )
+    own = ("doc_id", "key", "keep_id", "group_size", "kept")
+    carried = [F.col("carried")[name].alias(name) for name in carry if name not in own]
+    outcome = [F.expr("keeper.doc_id AS keep_id"), "group_size", F.expr("number = keeper.number AS kept")]
+    return join_summary(members, groups, ["level", "name"]).select("doc_id", "key", *carried, *outcome)
 
 
 def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

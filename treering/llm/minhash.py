@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_digest
 
-from treering.functions.per_row import with_computed
+from treering.functions.per_row import unused_name, with_computed
 from treering.llm.arrays import merge_labels, ranges, run_starts
 from treering.llm.corpus import whole_text
+from treering.operators.bloom import BloomFilter
 from treering.operators.graphs.connected import connected_components
-from treering.operators.joins import join_summary, prefiltered
+from treering.operators.joins import join_summary
 from treering.schemas import BINARY, BOOLEAN, LONG, record
 from treering.sources.published import no_rows
 from treering.workspace import materialize, materialize_counted, scratch_scope
@@ -66,10 +67,9 @@ class MinHash:
 
     def with_signatures(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add binary signature columns, or replace them. ``columns`` maps the name of each to a text column."""
-        texts = map(_utf8, columns.values())
-        signed = with_computed(rows, "_signatures", partial(_signatures, self), T.ArrayType(BINARY), *texts)
-        added = {name: F.col("_signatures")[place] for place, name in enumerate(columns)}
-        return signed.withColumns(added).drop("_signatures")
+        texts, together = map(_utf8, columns.values()), unused_name(rows, "_signatures")
+        signed = with_computed(rows, together, partial(_signatures, self), T.ArrayType(BINARY), *texts)
+        return signed.withColumns({name: F.col(together)[place] for place, name in enumerate(columns)}).drop(together)
 
     def likeness(self, left: str, right: str) -> Column:
         """The share of equal values in two signature columns, which estimates the Jaccard index of their texts."""
@@ -91,7 +91,11 @@ def content_keys() -> list[Column]:
 
 
 def fingerprints(docs: DataFrame, family: MinHash = MinHash()) -> DataFrame:
-    """Each ``doc_id`` with the :func:`content_keys` and the ``signature`` of its whole text, A to Z in lower case."""
+    """Each ``doc_id`` with the :func:`content_keys` and the ``signature`` of its whole text, A to Z in lower case.
+
+    Every row is signed alone, so equal texts and repeated rows get equal signatures and an empty table none. Null and
+    empty texts share the signature of no words. Other columns are ignored.
+    """
     return family.with_signatures(docs.select("doc_id", *content_keys(), "text"), {"signature": "text"}).drop("text")
 
 
@@ -109,9 +113,9 @@ def near_duplicate_classes(
     rows. If the documents' :func:`fingerprints` are ``stored`` already, they are not computed again.
     """
     with scratch_scope() as kept:
-        signed = materialize(fingerprints(docs, family)) if stored is None else stored
-        banded = signed.select("digest", "bytes", family.band_keys("signature").alias("bands"))
-        texts = materialize(banded.distinct().withColumn("node", F.monotonically_increasing_id()))
+        signed = fingerprints(docs, family) if stored is None else stored
+        signed = materialize(signed.select("doc_id", "digest", "bytes", family.band_keys("signature").alias("bands")))
+        texts = materialize(signed.drop("doc_id").distinct().withColumn("node", F.monotonically_increasing_id()))
         contents = docs.select(content_keys()[0], _utf8("text").alias("text"))
         verify = partial(_verify_cells, contents=contents, texts=texts, family=family, threshold=threshold)
         within = verify(_cells_within_tiles(_leader_groups(texts), tile_bytes))
@@ -160,7 +164,7 @@ def _leader_groups(texts: DataFrame) -> DataFrame:
     """Each ``node`` with its ``bytes``, under the ``leader`` of every band that it shares."""
     filed = texts.select("node", "bytes", F.explode("bands").alias("band"))
     shared, count = materialize_counted(filed.groupBy("band").count().where("count > 1"))
-    sharing = prefiltered(filed, shared, count, ["band"]).join(shared, "band")
+    sharing = BloomFilter(shared, ["band"], count).candidates(filed).join(shared, "band")
     ranked = materialize(sharing.withColumn("company", F.sum("count").over(Window.partitionBy("node"))))
     leaders = ranked.groupBy("band").agg(F.expr("max(struct(company, node)).node AS leader"))
     return join_summary(ranked, leaders, ["band"]).select("leader", "node", "bytes").distinct()
@@ -222,8 +226,8 @@ def _verify_cells(
     cells, count = materialize_counted(cells)
     if not count:
         return no_rows(cells.sparkSession, _OUTCOMES)
-    described = prefiltered(texts.select("node", "digest", "bands"), cells, count, ["node"])
-    wanted = prefiltered(contents, described, count, ["digest"]).dropDuplicates(["digest"])
+    described = BloomFilter(cells, ["node"], count).candidates(texts.select("node", "digest", "bands"))
+    wanted = BloomFilter(described, ["digest"], count).candidates(contents).dropDuplicates(["digest"])
     filled = cells.join(described, "node").join(wanted, "digest").drop("digest")
 
     def verify(cell: pa.Table) -> pa.Table:

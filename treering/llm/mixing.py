@@ -27,19 +27,21 @@ from treering.workspace import materialize
 
 # A source's bids are written out in pages of this length, by as many tasks as there are pages.
 BID_PAGE = 4096
+LARGEST_BLOCK_TOKENS = 1024
+LEAST_BLOCKS = 16384
 
 
 @dataclass(frozen=True)
 class MixSettings:
     """``share`` is the size of the mix in relation to the corpus.
 
-    Blocks hold ``block_tokens``, or less if the mix would then have fewer than ``least_blocks`` to apportion.
+    Blocks hold ``block_tokens``, and a source can miss its target by about one of them. Without that setting the size
+    is :func:`suitable_block_tokens`. :attr:`Mix.block_tokens` tells which was used.
     """
 
     share: float = 1.0
     max_epochs: int = 3
-    block_tokens: int = 1024
-    least_blocks: int = 16384
+    block_tokens: int | None = None
     shard_blocks: int = 4096
     seed: int = 42
 
@@ -123,6 +125,11 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
     return ranked.select("source", weight.alias("weight"))
 
 
+def suitable_block_tokens(mix_tokens: float) -> int:
+    """The largest block that still leaves ``LEAST_BLOCKS`` to apportion, up to ``LARGEST_BLOCK_TOKENS``."""
+    return int(min(max(mix_tokens // LEAST_BLOCKS, 1), LARGEST_BLOCK_TOKENS))
+
+
 def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
     """Plan a mix of documents with a ``source``, given one ``weight`` for each source.
 
@@ -146,7 +153,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
         "count(*)", *(f"zeroifnull(sum({term}))" for term in ["source_size", "if(weight > 0, supply, 0)", "weight"])
     ).first()
     budget = min(settings.share * corpus_size, supply)
-    block = int(min(max(budget // settings.least_blocks, 1), settings.block_tokens))
+    block = settings.block_tokens or suitable_block_tokens(budget)
     house = round(budget / block)
 
     rate = _tokens_per_weight(supplies, budget, total_weight)

@@ -6,13 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treering.llm import block_naming, mixing, sentence_pieces, simhash
-from treering.llm.corpus import held_out, read_documents, read_labels, read_tokenizer, whole_text
+from treering.llm.corpus import (
+    held_out,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    read_pages,
+    read_tokenizer,
+    whole_text,
+)
+from treering.llm.html_text import extract_main_text
 from treering.llm.language_model import train_language_model
+from treering.llm.manifest import build_manifest, proof_digest
+from treering.llm.minhash import MinHash, near_duplicate_classes
+from treering.llm.neighbours import with_next_text
 from treering.llm.quality import QualityModel, train_quality_model
 from treering.llm.secret_scan import BASE_RULES, BlobLedger
 from treering.llm.token_counts import count_tokens
 from treering.llm.toxicity import train_toxicity_model
-from treering.workspace import scratch_path
+from treering.llm.vector_codes import compress_vectors
+from treering.operators.joins import join_summary
+from treering.workspace import scratch_path, short_lived_shuffles
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -27,8 +41,9 @@ GRADE = "CASE quality WHEN 0 THEN 0 WHEN 1 THEN 2 - toxic END"
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, with sources weighing 1, 2, 3, 1, ..."""
     docs = read_documents(spark, folder)
-    usage = mixing.plan_mix(docs, mixing.cyclic_weights(docs)).usage()
-    return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    mix = mixing.plan_mix(docs, mixing.cyclic_weights(docs))
+    usage = mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    return usage.withColumn("block_tokens", F.lit(mix.block_tokens))
 
 
 def fit_quality_model(spark: SparkSession, folder: str) -> QualityModel:
@@ -66,6 +81,28 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def texts_in_context(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``text`` with the ``class_id`` of its near duplicates and the ``next_text`` in the corpus."""
+    with short_lived_shuffles(docs.sparkSession):
+        duplicates = near_duplicate_classes(docs).where("class_id != doc_id")
+    return with_next_text(docs, duplicates).withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
+def compare_fingerprints(rows: DataFrame, family: MinHash = MinHash()) -> DataFrame:
+    """For :func:`texts_in_context` with an ``edited_text``: both fingerprints, and how near the two others come."""
+    texts = {"signature": "text", "edited_signature": "edited_text", "next_signature": "next_text"}
+    return family.with_signatures(rows, texts).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        F.lower(F.hex("signature")).alias("fingerprint"),
+        F.lower(F.hex("edited_signature")).alias("edited_fingerprint"),
+        family.likeness("signature", "edited_signature").alias("near_edited"),
+        family.likeness("signature", "next_signature").alias("near_next"),
+        "class_id",
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being toxic and its offending sentences, learned from four fifths of the labels."""
     docs, is_held_out = read_documents(spark, folder), held_out(CLASSIFIER_FOLDS)
@@ -104,3 +141,26 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a context window."""
     counted = count_tokens(read_documents(spark, folder), read_tokenizer(BYTE_TOKENIZER))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's place in the corpus's Merkle manifest, and whether its proof holds for its row in a copy."""
+    checked = build_manifest(docs).verify(copy)
+    digests = ["leaf", "subroot", "root", proof_digest().alias("proof_sha256"), "folded_root"]
+    return checked.select("doc_id", *digests, "verified")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code of eight bytes, its error, the error of all with its label, and the codebooks' digest."""
+    codebooks, coded = compress_vectors(read_embeddings(spark, folder), carry=["label"])
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return join_summary(coded, by_label, ["label"]).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{codebooks.digest()}' AS codebooks_sha256"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without its site's template and other furniture."""
+    return extract_main_text(read_pages(spark, folder)).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "template_blocks", "furniture_blocks"
+    )
