@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from treering.functions.per_row import unused_name
 from treering.llm import block_naming, mixing, sentence_pieces, simhash
 from treering.llm.corpus import read_documents, read_tokenizer
 from treering.llm.queries import PIECE_MODEL, fit_quality_model
@@ -16,7 +17,10 @@ from treering.workspace import materialize, release, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, trained on the lake's labelled documents, finds more likely junk than not."""
+    """Drop what the classifier, trained on the lake's labelled documents, finds more likely junk than not.
+
+    Every row is judged alone by its whole text, so repeated rows stay or go together. Even odds keep a row.
+    """
     return fit_quality_model(spark, sf_dir).select(docs)
 
 
@@ -31,13 +35,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until the sources weigh 1, 2, 3, 1, ... Texts without words are left out."""
+    """Leave out or repeat whole documents until the sources weigh 1, 2, 3, 1, ... Texts without words are left out.
+
+    Null is a source, equal bids go to the source whose name comes first, and repeated rows get equally many copies.
+    """
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs)).documents(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's piece ``ids``, ``n_pieces`` and ``round_trip``, replacing any columns of those names."""
-    return sentence_pieces.encode_and_verify(docs, read_tokenizer(PIECE_MODEL)).drop("decoded")
+    """Add each row's piece ``ids``, ``n_pieces`` and ``round_trip``, replacing any columns of those names.
+
+    Every row is encoded alone and whole, so repeated rows get equal ids. A null or empty text has none.
+    """
+    aside = unused_name(docs, "decoded_before")
+    encoded = sentence_pieces.encode_and_verify(docs.withColumnRenamed("decoded", aside), read_tokenizer(PIECE_MODEL))
+    return encoded.drop("decoded").withColumnRenamed(aside, "decoded")
 
 
 STAGES = [

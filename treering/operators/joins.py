@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
 # A key that occurs more often than this is spread over lanes, if it is among so many most frequent keys.
 LANE_ROWS = 500
 MOST_CROWDED_KEYS = 10_000
@@ -51,22 +50,6 @@ def join_in_lanes(details: DataFrame, occurrences: DataFrame, keys: Sequence[str
     return copied.join(dealt, [*keys, "lane"]).drop("lane")
 
 
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` narrow rows of fixed width for broadcast if they are few. More are left to a shuffle join."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
-
-
-def prefiltered(rows: DataFrame, wanted: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
-    """Thin out wide rows ahead of a join with ``count`` wanted keys, so that the others need not be shuffled.
-
-    Only hashes of the keys are broadcast, and only if they are few. The join itself must still follow.
-    """
-    if count > BROADCAST_ROWS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
-
-
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
