@@ -112,7 +112,9 @@ def test_the_noisy_or_fit_is_a_minimum_of_the_plainly_written_loss():
             total -= share * log(1 - harmless if label else harmless)
         return total
 
-    uses = [(word, bag, at) for bag, sentences in enumerate(bags) for at, found in enumerate(sentences) for word in found]
+    uses = [
+        (word, bag, at) for bag, sentences in enumerate(bags) for at, found in enumerate(sentences) for word in found
+    ]
     model = fit_noisy_or(
         pa.table({"word": [*"abc"], "belief": beliefs}),
         pa.table([*map(list, zip(*uses))], ["rank", "bag", "sentence"]),
@@ -129,7 +131,9 @@ def test_quality_holds_on_documents_that_were_held_out(spark, lake):
 
 
 def test_toxicity_holds_on_documents_that_were_held_out(spark, lake):
-    accuracy, recall, precision = held_out_outcome(spark, lake, toxicity_scores(spark, lake), "score >= 0.5", "toxic = 1")
+    accuracy, recall, precision = held_out_outcome(
+        spark, lake, toxicity_scores(spark, lake), "score >= 0.5", "toxic = 1"
+    )
     assert accuracy >= 0.93 and recall >= 0.8 and precision >= 0.9
 
 

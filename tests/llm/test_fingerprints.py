@@ -52,7 +52,9 @@ SPARSE = [(doc_id, f"text {doc_id}") for doc_id in [-(2**63), *random.Random(1).
     ids=["sparse and shuffled", "odd", "single", "no ids", "empty"],
 )
 def test_each_text_meets_the_next_one_and_its_notes(spark, records):
-    ordered = sorted(((row[0], row[1] or "") for row in records), key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
+    ordered = sorted(
+        ((row[0], row[1] or "") for row in records), key=lambda row: (row[0] is not None, row[0] or 0, row[1])
+    )
     noted = {row[0]: number for number, row in enumerate(records[::3])} | {77: 0}
     notes = spark.createDataFrame([*noted.items(), *((doc_id, 999) for doc_id in noted)], "doc_id long, mark int")
     expected = [(doc_id, text, ordered[at - 1][1], noted.get(doc_id)) for at, (doc_id, text) in enumerate(ordered)]

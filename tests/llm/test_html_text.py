@@ -24,19 +24,19 @@ from treering.llm.queries import page_texts
 # Single pages, and the blocks that their markup alone leaves, separated by bars.
 SINGLE_PAGES = {
     "<P>a &amp;amp; b&nbsp;&#x1F600;\n\t<B>c</b>d<br>e<p>1 < 2 &lt;p&gt;": "a &amp; b 😀 cd e|1 < 2 <p>",
-    "﻿<!DOCTYPE html><title>t</title><style>p{}</style><script>s='</p><p>x'</script>a<!-- <p>b -->c": "ac",
+    "\ufeff<!DOCTYPE html><title>t</title><style>p{}</style><script>s='</p><p>x'</script>a<!-- <p>b -->c": "ac",
     "<div title='a > b' data-x=\"it's\">a<ul><li>b<li>c</ul>d</div></span></div>e<hr>f": "a|b|c|d|e|f",
     "<table><tr><td>a<td><p>b<tr><th>c</table>": "a|b|c",
     "<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form><label>f</label></form><footer>f</footer>": "a",
     "<div class='x cookieNotice'>c</div><div id=side role=complementary>s</div><div class='shadow lead'>a</div>": "a",
-    "<p>a<span hidden>h</span><button>b</button><svg><text>t</text></svg><svg/>b<div style='display: none'>d</div>": "ab",
+    "<p>a<span hidden>h</span><button>b</button><svg><text>t</text></svg><svg/>b<p style='display: none'>d</p>": "ab",
     "<div><a href=/>Home</a> | <a href=/b>About</a></div><p>See <a href=/c>this</a> one": "See this one",
     "<div>teaser</div><article><header><h1>t</h1></header>a<article>reply</article><footer>f</footer></article>": "t|a",
-    "<main><h1>t</h1><p>byline<article><a href=/>a</a></article><div id=comments><article>c</article></div></main>": "t|a",
+    "<main><h1>t</h1><p>by<article><a href=/>a</a></article><div id=comments><article>c</article></div></main>": "t|a",
     "<aside><article>teaser</article></aside><main>a</main>b": "a",
     "<body class=sidebar><form><div class='has-sidebar tag-cookies'><h1>t</h1><p>all of it</div></form>": "t|all of it",
     "<article><p>cut off <a href='x": "cut off",
-    f"&#{'0' * 5000}65;&#{'9' * 5000};": "A�",
+    f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
 }
 
 
@@ -55,7 +55,9 @@ def test_blocks_of_a_single_page(number):
     assert "|".join(block.text for block in read_blocks(html) if not block.furniture) == expected
 
 
-_PIECES = [*"<>/ a&;='\"!-", "<p>", "</p>", "<li>", "<div", "</div>", "<!--", "<script>", "<article>", "</html>", "<td>"]
+_PIECES = [
+    *"<>/ a&;='\"!-", "<p>", "</p>", "<li>", "<div", "</div>", "<!--", "<script>", "<article>", "</html>", "<td>"
+]
 
 
 @settings(max_examples=1000, deadline=None, database=None)

@@ -61,7 +61,7 @@ def sources_of_sizes(*sizes: int) -> list[tuple]:
 @pytest.mark.parametrize(
     ("records", "shape"),
     [
-        ([*ODD_ROWS, (11, "x", ""), (12, "x", "￿"), (13, "x", "😀")], TreeShape()),
+        ([*ODD_ROWS, (11, "x", ""), (12, "x", "\uffff"), (13, "x", "😀")], TreeShape()),
         (sources_of_sizes(1, 2, 15, 16, 17, 255, 256, 257, 4097, *[1] * 8), TreeShape()),
         (sources_of_sizes(*range(1, 12), 28, 82), TreeShape(fanout=3, storey_levels=3)),
         (sources_of_sizes(5), TreeShape(fanout=2, storey_levels=1)),

@@ -120,11 +120,14 @@ class Forest:
             queue = union_all([self.nodes.select("tree", "level", "index", "children"), messages]).where(inside)
             runs = _deliver(queue, [F.desc("level"), F.desc("index"), F.isnull("root")], shape, shape.sweep_down, _RUN)
             slots = runs.selectExpr("*", f"explode(sequence(0L, length(children) DIV {DIGEST_CHARS} - 1)) AS slot")
-            below = slots.select("tree", F.expr("level - 1"), F.expr(f"index * {shape.fanout} + slot"), "root", _proof())
+            below = slots.select(
+                "tree", F.expr("level - 1"), F.expr(f"index * {shape.fanout} + slot"), "root", _proof()
+            )
             messages = posted.union(below)
         suffixes = union_all([runs, posted.where("level = 0")]).drop("level").withColumnRenamed("index", "parent")
         placed = leaves.selectExpr("*", f"index DIV {shape.fanout} AS parent", f"index % {shape.fanout} AS slot")
-        return join_null_safe(placed, suffixes.hint("merge"), ["tree", "parent"]).select(*leaves.columns, "root", _proof())
+        with_suffix = join_null_safe(placed, suffixes.hint("merge"), ["tree", "parent"])
+        return with_suffix.select(*leaves.columns, "root", _proof())
 
 
 def _proof() -> Column:

@@ -20,9 +20,9 @@ ARTICLE, AROUND, UNMARKED = range(3)
 
 # Elements that start a new block of text.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table tbody td "
-    "tfoot th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre search section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup, and others whose content is not running text.
@@ -117,7 +117,9 @@ class _Reader:
         self._pieces: list[str] = []
 
     def read(self, html: str) -> None:
-        for text, _, tag, attributes in batched([*_MARKUP.split(html.removeprefix("﻿")), None, None, None], 4):
+        for text, _, tag, attributes in batched(
+            [*_MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}")), None, None, None], 4
+        ):
             if text and not self._unread:
                 self._pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text))
                 if self._open.get("a"):

@@ -46,7 +46,8 @@ def with_next_text(docs: DataFrame, notes: DataFrame) -> DataFrame:
 
 def _count_below(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are less than a value, by bisection."""
-    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(ascending, at + stride - 1) < value, at + stride).otherwise(at)
-    )
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, count + stride - 1) < value, count + stride).otherwise(count)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(length.bit_length()))]), F.lit(0), advance)
