@@ -5,6 +5,7 @@ Each case is the body of one method of the class ``Own``. ``Known`` and ``Other`
 
 from __future__ import annotations
 
+import random
 import re
 from functools import partial
 from typing import NamedTuple
@@ -63,6 +64,13 @@ JAVA = [
     Case(f"Known {', '.join(f'v{n}' for n in range(100))}; v0.a(); v99.b();", 1, 2, "Known.a Known.b", "", "Known"),
     Case(f"var v = new Known({DEEP_CALLS}).other(); v.go();", fanout=52, calls="Own.f go other", refs="Known"),
     Case(f"var v = new Known<{DEEP_TYPE}>(); v.<{DEEP_TYPE}>go();", fanout=1, calls="Known.go", refs="Known Other"),
+    Case("if (o instanceof Box(Point(var x, var y))) f();", cc=2, fanout=1, calls="Own.f"),
+    Case("when (mock.get()).thenReturn(1);", fanout=3, calls="Own.when get thenReturn"),
+    Case("switch (o) { case a.Box<T>(P p) when (f(p)) -> g(); case P p when h(p) -> { } }", 3, 3, "Own.f Own.g Own.h"),
+    Case("outer.new Inner().go(); Thread.yield();", fanout=2, calls="go yield"),
+    Case("enum E implements A, B { A(f(1)), @Old B(2) { }; E(int a) { g(); } }", fanout=2, calls="Own.f Own.g"),
+    Case("new Port() { native List<String> all(); native int[] ids(); };"),
+    Case("f(a < g(1), b > h(2)); f(a < b, c > h(2)); f(a < b[g(1)], c > (d));", 1, 7, "Own.f Own.g Own.h"),
 ]
 
 SCRIPT = [
@@ -87,6 +95,10 @@ SCRIPT = [
     Case("if (x) { }\n/[(]/.test(y); throw /'/; let v = f(1) / g(2) / a.in / 3;", 2, 3, "Own.f Own.g test"),
     Case(f"const v = new Known({DEEP_CALLS}).other(); v.go();", fanout=52, calls="Own.f go other", refs="Known"),
     Case(f"const o = {{ go(a = {DEEP_CALLS}) {{ }} }};", fanout=50, calls="Own.f"),
+    Case("for (const m of /[(]/.exec(s)) g(m); return x > /'/.exec(s).index;", 2, 3, "Own.g exec"),
+    Case("(function () { g(); }) (); curry(a)\n(b); !function () { } ();", fanout=5, calls="Own.curry Own.g"),
+    Case("for (const v of (all)) (v).go(); return of (1);", cc=2, fanout=2, calls="Own.of go"),
+    Case("if (a) { } (b).go(); function f() { } (c).stop(); new (pick())(1); new all[0](2);", 2, 3, "Own.pick go stop"),
 ]
 
 JAVASCRIPT = [
@@ -119,6 +131,21 @@ TYPESCRIPT = [
     Case("make<() => void>(); pick<A extends B ? C : D>(); new Box<(a: T) => U>();", 1, 2, "Own.make Own.pick"),
     Case(f"make<{DEEP_TYPE}, {{ a: {{ b(): T }} }}>();", fanout=1, calls="Own.make", refs="Other"),
     Case("return a < b ? f(1) > (c) : d ? g(2) : e => h(e);", cc=3, fanout=3, calls="Own.f Own.g Own.h"),
+    Case(
+        "class L { opt?(): void; static go?(a: T): void; over(): void; }\na ? (f()) : g();",
+        2,
+        2,
+        "Own.f Own.g",
+        "",
+        "L",
+    ),
+    Case(
+        "interface I<T> extends A, B { h(): T }\nhandler!(1); a.b?.<T>(2); c ? f() : { d: g() };",
+        2,
+        4,
+        "Own.f Own.g Own.handler b",
+    ),
+    Case("let v: { h() } = { a: f() }; type W = { h() }; return a ? b as T : { c: g() };", 2, 2, "Own.f Own.g"),
 ]
 
 GO = [
@@ -137,6 +164,9 @@ GO = [
     Case("return lib.Known{Other: a.Other}", refs="Known"),
     Case("switch a.(type) { case *Known, Other: }", cc=2, refs="Known Other"),
     Case("each(func(v Known) *Other { return nil })", fanout=1, calls="Own.each", refs="Known Other"),
+    Case("type I interface { Run(x int) error }"),
+    Case("f := func(a int)(int, error) { return g(a) }\n(v).Go()", fanout=2, calls="Go Own.g"),
+    Case("all[0](a[i]*f(1)); v := map[K]lib.V(m); w := []*T(nil)", fanout=2, calls="Own.f"),
 ]
 
 RUST = [
@@ -163,6 +193,9 @@ RUST = [
     Case("let W([a; 2]): W<[T; 2]> = f(); enum E { A(u8) }", fanout=1, calls="Own.f"),
     Case(f"match a {{ {' | '.join(['Kind::V(_)'] * 500)} => 1, {DEEP_CALLS} if g() => 2 }}", 2, 1, "Own.g"),
     Case(f"f(|a: Known, {'b: u8, ' * 100}c: {DEEP_TYPE}| 1)", fanout=1, calls="Own.f", refs="Known Other"),
+    Case("(self.cb) (1); return!(f(1));", fanout=2, calls="Own.f", fields="cb"),
+    Case("match a { S { b: C(x) } if f(x) => g(), _ => { } } if a { h() } if b { }", 4, 3, "Own.f Own.g Own.h"),
+    Case("'outer: for S { a: W(b) } in f()?.iter() { self.0(|a, W(b)| a); }", 2, 3, "Own.f iter", "0"),
 ]
 
 CSHARP = [
@@ -183,6 +216,11 @@ CSHARP = [
     Case("if (o is not Point(0, 0) or Point(1, Inner(2)) { X: P(1) } p && F(p)) { }", 3, 1, "Own.F"),
     Case("switch (o) { case A(1) and not B(2): F(); break; }", cc=2, fanout=1, calls="Own.F"),
     Case(f"var l = new {DEEP_TYPE}(); a.Cast<{DEEP_TYPE}>();", fanout=1, calls=f"Cast<{DEEP_TYPE}>", refs="Other"),
+    Case("var d = (Dictionary<string, int>)(o); var b = new global::A.B(1); if (a) (b).c = 1;", cc=2),
+    Case("Run(async() => await F()); var(a, b) = Get();", fanout=3, calls="Own.F Own.Get Own.Run"),
+    Case('handler!(1); var s = $$"""{"a": {{F(1)}} }""";', fanout=2, calls="Own.F Own.handler"),
+    Case("((Action)a)(); F(a)(b); if (G()) { H(); } int L() => 1;", cc=2, fanout=5, calls="Own.F Own.G Own.H"),
+    Case("var q = from x in F() where (x > 1) select G(x); where(1);", fanout=3, calls="Own.F Own.G Own.where"),
 ]
 
 _SCRIPT_CLASS = "import Other, { Known as Alias } from 'x';\nclass Own { m() {\n%s\n} }"
@@ -197,6 +235,29 @@ FILES = {
 CASES = {
     f"{suffix}-{number}": (suffix, case) for suffix, (_, cases) in FILES.items() for number, case in enumerate(cases)
 }
+# Literals, comments and markup, which are kept whole, and then the tokens of all six languages.
+_TOKENS = re.compile(
+    r"""(?s)(?:[$@]*|r#|b)["`].*["`]#?|b?'\\?.'|'a && b'|/\*.*\*/|(?://|#(?:end)?region)[^\n]*"""
+    r"|/(?:\[|').*?/|<Known on.*>"
+    r"|[#']?\w+|\?\.|\?\?|\.\.[.=]?|::|[-=]>|<-|[-+=!<>:]=|&&|\|\||\+\+|\s+|."
+)
+SPACINGS = {"wide": 1.0, "uneven": 0.5, "tight": 0.0}
+
+
+def respaced(body: str, share: float) -> str:
+    """The same tokens and lines, with spaces in about this share of the gaps and wherever tokens would run together."""
+    chance, text = random.Random(body), ""
+    for token in filter(None, (token.strip(" ") for token in _TOKENS.findall(body))):
+        joined = re.fullmatch(r"""[\w"'][\w"'#@$]|[-+*/<>=&|!?:.]{2}""", text[-1:] + token[0])
+        text += " " * (bool(joined) or chance.random() < share) + token
+    return text
+
+
+RESPACED = {
+    f"{name}-{spacing}": (suffix, case._replace(body=respaced(case.body, share)))
+    for name, (suffix, case) in CASES.items()
+    for spacing, share in SPACINGS.items()
+}
 # The queries that serve each kind of file, and their columns.
 QUERIES = {
     "java": (queries.java_method_facts, queries.java_call_targets),
@@ -217,8 +278,11 @@ COLUMNS = (
 def results(spark, tmp_path_factory) -> dict:
     """For each query, its schema and its rows by case, from one lake that holds the cases of all languages."""
     snapshots = {
-        name: {f"own.{suffix}": (FILES[suffix][0] % case.body).encode(), "lib.java": "class Known {} class Other {}"}
-        for name, (suffix, case) in CASES.items()
+        name: {
+            f"own.{suffix}": (FILES[suffix][0] % case.body).encode(),
+            "lib.java": "class Known {} class Other {}",
+        }
+        for name, (suffix, case) in (CASES | RESPACED).items()
     }
     folder = write_lake(tmp_path_factory.mktemp("statements"), **tree_records(snapshots))
 
@@ -235,7 +299,7 @@ def test_each_query_has_its_columns_and_only_its_languages(results, suffix):
     for query, columns in zip(QUERIES[suffix], COLUMNS):
         schema, found = results[query]
         assert schema == columns
-        assert set(found) == {name for name, (kind, _) in CASES.items() if query in QUERIES[kind]}
+        assert set(found) == {name for name, (kind, _) in (CASES | RESPACED).items() if query in QUERIES[kind]}
 
 
 def _without_files(names: list[str]) -> str:
@@ -248,3 +312,10 @@ def test_statement(results, name):
     facts, targets = (results[query][1][name] for query in QUERIES[suffix])
     lists = map(_without_files, (targets.direct_calls, facts.instance_vars, targets.class_refs))
     assert Case(expected.body, facts.cc, facts.fanout, *lists) == expected
+
+
+@pytest.mark.parametrize("name", RESPACED)
+def test_spaces_between_tokens_change_no_count(results, name):
+    suffix, expected = RESPACED[name]
+    facts = results[QUERIES[suffix][0]][1][name]
+    assert expected._replace(cc=facts.cc, fanout=facts.fanout, fields=_without_files(facts.instance_vars)) == expected

@@ -9,6 +9,7 @@ from treering.analysis.braces.masking import SyntaxProblem
 
 _BRACKET = re.compile(r"[(){}\[\]]")
 _OPENING = re.compile(r"[({\[]")
+_GENERIC_CALL = re.compile(r">\s*\(")
 _CLOSING = {"(": ")", "{": "}", "[": "]"}
 
 
@@ -34,7 +35,7 @@ def pair_angles(code: str, partner: dict[int, int], type_text: str) -> dict[int,
         position = start
         while (position := text.match(code, position + 1).end()) in partner or position in angles:
             position = partner.get(position) or angles[position]
-            if code.startswith(">(", position):
+            if _GENERIC_CALL.match(code, position):
                 break
         else:
             if code.startswith(">", position):

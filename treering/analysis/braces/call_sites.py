@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treering.analysis.braces.marks import MARKS
 from treering.analysis.braces.rulebook import RuleBook
-from treering.functions.per_row import evaluated_once
 
+_IMPORTS = ("class_imports", "method_imports")
 # The types declared for a site's receiver, best first. A construction settles the variable's class even if that
 # class turns out to be unknown, so nothing after it is listed.
 _LOCAL_TYPES = """aggregate(
@@ -18,8 +18,14 @@ _LOCAL_TYPES = """aggregate(
     seen -> seen.types)"""
 
 
+def scope_columns(rule: RuleBook) -> list[Column]:
+    """The ``own_object`` and ``locals`` of a method, and the ``class_imports`` and ``method_imports`` of its file."""
+    imports = [F.expr(_imports(rule, kind)).alias(kind) for kind in _IMPORTS]
+    return [F.col("own_object"), F.expr(_locals(rule)).alias("locals"), *imports]
+
+
 def add_call_sites(methods: DataFrame, rule: RuleBook) -> DataFrame:
-    """Add the distinct ``call_sites`` of each method.
+    """Replace the :func:`scope_columns` by the distinct ``call_sites`` among each method's ``named_calls``.
 
     Which names are known classes differs from snapshot to snapshot, so a site lists its possible ``owners``, best
     first. If none is known, the call goes to the method's own class where ``own`` is set, and is a bare name if not.
@@ -31,20 +37,11 @@ def add_call_sites(methods: DataFrame, rule: RuleBook) -> DataFrame:
             {_LOCAL_TYPES},
             filter(class_imports, entry -> entry.local = site.receiver).imported,
             if({rule["calls_on_classes"]}, array(site.receiver), array()))) END"""
-    call_sites = f"""array_distinct(transform({_calls(rule)}, site -> struct(
+    call_sites = f"""array_distinct(transform(named_calls, site -> struct(
         translate(site.name, '{MARKS}', '') AS name,
         site.receiver = own_object OR site.dot = '' AND site.name != 'super' AS own,
         {owners} AS owners)))"""
-    scope = {"locals": _locals(rule), **{kind: _imports(rule, kind) for kind in ("class_imports", "method_imports")}}
-    in_scope = methods.withColumns({name: F.expr(expression) for name, expression in scope.items()})
-    return evaluated_once(in_scope, *scope).withColumn("call_sites", F.expr(call_sites))
-
-
-def _calls(rule: RuleBook) -> str:
-    """The calls that name their target, each with its position among the method's ``mentions``."""
-    site = f"struct(position, {rule.parts('found', 'callee', 'receiver', 'dot', 'name')})"
-    sites = f"transform(mentions, (found, position) -> if(endswith(found, '('), {site}, null))"
-    return f"filter({sites}, site -> site.name != '')"
+    return methods.withColumn("call_sites", F.expr(call_sites)).drop("own_object", "locals", *_IMPORTS)
 
 
 def _imports(rule: RuleBook, kind: str) -> str:
@@ -61,7 +58,7 @@ def _locals(rule: RuleBook) -> str:
         return f"transform({matches}, (found, index) -> struct({position} AS position, {parts}))"
 
     text = f"if({rule['locals_in_raw_text']}, body, code)"
-    found = [declarations("ordered_locals", "mentions", "index")]
+    found = [declarations("ordered_locals", rule.find("code", "ordered_locals"), "index")]
     found += [declarations(kind, rule.find(text, kind), "-1") for kind in ("weak_locals", "strong_locals")]
     typed = f"filter(concat({', '.join(found)}), declared -> declared.type != '' OR declared.constructed != '')"
     return f"""transform(reverse({typed}), declared -> struct(

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treering.analysis.braces.call_sites import add_call_sites
+from treering.analysis.braces.call_sites import add_call_sites, scope_columns
 from treering.analysis.braces.outline import outline
+from treering.analysis.braces.roles import count_roles
 from treering.analysis.braces.rulebook import RuleBook
 from treering.analysis.braces.rules import BRACE_LANGUAGES
 from treering.analysis.braces.rules.common import SELF
@@ -35,10 +36,10 @@ def declared_names() -> Column:
 
 
 def blob_facts(sources: DataFrame, languages: Sequence[str], with_call_sites: bool = False) -> DataFrame:
-    """One row per method of the sources in these languages, in source order.
+    """One row per method of the sources in these languages.
 
     A class without methods has one row with a null ``method_pos``; any other source has one with a null
-    ``class_pos``. The first row of every source also lists its ``declared_names``.
+    ``class_pos``. With call sites come the ``type_names``, and in the first row of a source its ``declared_names``.
     """
     scanned = sources.withColumns(
         {
@@ -58,22 +59,22 @@ def blob_facts(sources: DataFrame, languages: Sequence[str], with_call_sites: bo
         "posexplode_outer(class.methods) AS (method_index, method)",
     )
     rule = RuleBook(languages)
-    pieces = methods.selectExpr(
-        "*",
-        "method.*",
-        f"coalesce(method.receiver, {rule['own_object']}) AS own_object",
-        f"{rule.find('method.code', 'mentions')} AS mentions",
-    )
-    columns = [
+    pieces = methods.selectExpr("*", "method.*", f"coalesce(method.receiver, {rule['own_object']}) AS own_object")
+    measured = pieces.select(
         *SOURCE,
-        F.expr("if(class_pos > 1 OR method_index > 0, null, declared_names) AS declared_names"),
         "class_pos",
-        "class_simple_name",
         F.expr("method_index + 1 AS method_pos"),
+        F.expr("if(class_pos > 1 OR method_index > 0, null, declared_names) AS declared_names"),
+        "class_simple_name",
         F.col("name").alias("method_simple_name"),
         *_measures(rule),
-    ]
-    return add_call_sites(pieces, rule).select(*columns, "call_sites") if with_call_sites else pieces.select(*columns)
+        *(scope_columns(rule) if with_call_sites else ()),
+        "code",
+    )
+    wanted = measured if with_call_sites else measured.drop("declared_names", "type_names")
+    counted = count_roles(wanted, [*SOURCE, "class_pos", "method_pos"], rule)
+    facts = counted.withColumn("cc", F.expr("1 + branches + operators")).withColumnRenamed("calls", "fanout")
+    return (add_call_sites(facts, rule) if with_call_sites else facts).drop("branches", "operators", "named_calls")
 
 
 def _measures(rule: RuleBook) -> list[Column]:
@@ -83,14 +84,12 @@ def _measures(rule: RuleBook) -> list[Column]:
     fields = f"regexp_extract_all(code, replace({rule['fields']}, '{SELF}', own_object), 1)"
     return [
         F.expr(
-            f"""1 + regexp_count(code, {rule["branches"]}) - regexp_count(code, {rule["discounts"]})
-                  + regexp_count(body, {rule["raw_branches"]}) AS cc"""
+            f"regexp_count(code, {rule['code_branches']}) + regexp_count(body, {rule['raw_branches']}) AS operators"
         ),
         (text.count_matches(F.concat("head", "body", "tail"), "\n") + 1).alias("loc"),
         text.non_blank_line_count(counted_text).alias("lloc"),
         text.listed_item_count(F.expr(f"regexp_replace(parameters, {rule['not_parameters']}, '')")).alias("parameters"),
-        F.expr("size(filter(mentions, mention -> endswith(mention, '('))) AS fanout"),
-        F.expr(f"sort_array(array_distinct({fields})) AS instance_vars"),
+        F.expr(f"sort_array(array_except({fields}, array(''))) AS instance_vars"),
         F.expr(f"array_except({type_names}, split({rule['reserved']}, ' ')) AS type_names"),
     ]
 

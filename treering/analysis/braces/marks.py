@@ -1,10 +1,9 @@
 """Marks in masked code that tell a regular expression what only paired brackets show.
 
-With them, the counting patterns never have to cross a nested group and need no bound on depth or length:
+With them, the patterns for local variables and used types never have to cross a nested group:
 
 * A type, or a list of type arguments, stands between ``«`` and ``»``. Marks do not nest.
-* A sign just inside an opening parenthesis says what follows the closing one.
-* In types and destructuring patterns, ``(`` becomes ``[`` and ``?`` a space, as they are neither calls nor branches.
+* A ``¬`` just inside an opening parenthesis says that the expression goes on after the closing one.
 """
 
 from __future__ import annotations
@@ -12,11 +11,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-from treering.analysis.braces.brackets import fold, pair_angles
+from treering.analysis.braces.brackets import pair_angles
 
 TYPE_START, TYPE_END = "«", "»"
-THEN_BODY, THEN_ARROW, THEN_COLON, THEN_MORE = "¤", "¶", "§", "¬"
-MARKS = TYPE_START + TYPE_END + THEN_BODY + THEN_ARROW + THEN_COLON + THEN_MORE
+THEN_MORE = "¬"
+MARKS = TYPE_START + TYPE_END + THEN_MORE
 
 _NAME = r"[\w$]++"
 
@@ -26,21 +25,18 @@ class Marker:
 
     # What can stand between type brackets, groups aside.
     type_text: str | None = None
-    # What follows a closing parenthesis, by sign.
-    sequels: dict[str, str] = {}
-    # What characters become in types and patterns.
-    inert = {"(": "[", "?": " "}
+    # What continues an expression after a closing parenthesis.
+    sequel: str | None = None
 
     def __init__(self, code: str, partner: dict[int, int]) -> None:
         self.code, self.partner, self.marked = code, partner, list(code)
         self.angles = pair_angles(code, partner, self.type_text) if self.type_text else {}
         self.groups = partner | self.angles
-        self.opening = {end: start for start, end in partner.items()}
         self.mark()
-        for sign, sequel in self.sequels.items():
-            for closing in self.find(rf"\)(?={sequel})"):
-                if (opening := self.opening.get(closing.start())) is not None and self.marked[opening] == "(":
-                    self.marked[opening] += sign
+        if self.sequel:
+            opening = {end: start for start, end in partner.items()}
+            for closing in self.find(rf"\)(?={self.sequel})"):
+                self.marked[opening[closing.start()]] += THEN_MORE
         done = 0
         for start, end in sorted(self.types(), key=lambda span: (span[0], -span[1])):
             if done <= start < end:
@@ -58,9 +54,6 @@ class Marker:
     def find(self, pattern: str) -> Iterator[re.Match[str]]:
         return re.finditer(pattern, self.code)
 
-    def at(self, position: int, pattern: str) -> re.Match[str] | None:
-        return re.compile(pattern).match(self.code, position)
-
     def after_group(self, position: int) -> int:
         """The position after the group that opens here, or else this one."""
         return self.groups.get(position, position - 1) + 1
@@ -72,14 +65,10 @@ class Marker:
             position = self.groups.get(found.start(), found.start()) + 1
         return found.start()
 
-    def make_inert(self, start: int, end: int) -> None:
-        for found in re.compile(f"[{''.join(self.inert)}]").finditer(self.code, start, end):
-            self.marked[found.start()] = self.inert[found[0]]
-
 
 class JavaMarker(Marker):
-    type_text = rf"(?:{_NAME}(?!\s*[({{])|[\s,.?@]|&(?!&))*+"
-    sequels = {THEN_BODY: r"\s*(?:\{|throws\s)", THEN_MORE: r"\s*\."}
+    type_text = rf"(?:(?<=[<,])\s*+\?|{_NAME}(?!\s*[({{])|[\s,.@]|&(?!&))*+"
+    sequel = r"\s*\."
 
     def mark(self) -> None:
         """Give each variable of ``T a = f(), b;`` a declaration of its own."""
@@ -94,37 +83,10 @@ class JavaMarker(Marker):
 
 class CSharpMarker(Marker):
     type_text = r"(?:\w++(?!\s*[({])|[\s,.@*]|::|\?(?=\s*[,>\[]))*+"
-    sequels = {THEN_BODY: r"\s*\{", THEN_ARROW: r"\s*(?:=>|where\s)"}
-
-    def mark(self) -> None:
-        """Patterns stand after ``is`` and ``case``, and at the start of each arm of a switch expression."""
-        for keyword in self.find(r"\b(?:is|case)\b"):
-            self._pattern(keyword.end())
-        for switch in self.find(r"switch\s*\{"):
-            separator = switch.end() - 1
-            while self.code[separator] != "}":
-                separator = self.skip_to(self._pattern(separator + 1), ",")
-
-    def _pattern(self, start: int) -> int:
-        position, goes_on = start, True
-        while goes_on:
-            position = self.at(position, r'\s*(?:not\b\s*)*(?:[<>]=?\s*)?[-\w."]*').end()
-            while (group := self.at(position, r"\s*").end()) in self.groups:
-                position = self.after_group(group)
-            if goes_on := self.at(position, r"\s*(?:\w+\s+)??(?:and|or)\b"):
-                position = goes_on.end()
-        self.make_inert(start, position)
-        return position
 
 
 class ScriptMarker(Marker):
-    sequels = {THEN_BODY: r"\s*\{", THEN_ARROW: r"\s*=>", THEN_COLON: r"\s*:", THEN_MORE: r"\s*[.?|&]|\[| as "}
-
-    def mark(self) -> None:
-        """In ``class A extends f(B) {`` the body is that of the class, not of ``f``."""
-        for keyword in self.find(r"class(?<![\w$.#]class)\s+(?=[\w$])"):
-            header = self.code[keyword.end() : self.skip_to(keyword.end(), "[{;]")]
-            self.opening.pop(keyword.end() + len(header.rstrip()) - 1, None)
+    sequel = r"\s*[.?|&]|\[| as "
 
 
 class TypeScriptMarker(ScriptMarker):
@@ -133,114 +95,30 @@ class TypeScriptMarker(ScriptMarker):
         rf'|{_NAME}(?!\s*[({{])|[\s,.:"]|=>|[|&](?![|&]))*+'
     )
 
-    def mark(self) -> None:
-        """Types stand in assertions, aliases, interfaces, annotations and the type arguments of calls."""
-        super().mark()
-        for before in self.find(rf"\s(?:as|satisfies)\s|\btype\s+{_NAME}\s*(?:<[^;]*?>\s*)?=(?![=>])"):
-            self._type(before.end())
-        for interface in self.find(rf"\binterface\s+{_NAME}"):
-            self.make_inert(interface.end(), self.after_group(self.skip_to(interface.end(), "[{;]")))
-        for variable in self.find(rf"\b(?:let|const|var)\s++(?:{_NAME}!?|(?=[{{\[]))"):
-            if colon := self.at(self.after_group(variable.end()), r"\s*:"):
-                self._type(colon.end())
-        for closing in self.find(r"\)\s*(=>|[:{])"):
-            if closing.start() in self.opening:
-                self._signature(self.opening[closing.start()], closing)
-        for start, end in self.angles.items():
-            if self.code.startswith(">(", end):
-                self.make_inert(start, end)
-
-    def _signature(self, opening: int, closing: re.Match[str]) -> None:
-        """No expression has ``name:`` at the start of an item in parentheses, so that is always an annotation."""
-        if self.code.find(":", opening, closing.start()) >= 0:
-            items = fold(self.code, self.partner, opening + 1, closing.start())
-            for before in re.finditer(r"(?:\A|,)[\s\w$.]*+(?:[{\[]·*+[}\]])?\??\s*:", items):
-                self._type(opening + 1 + before.end())
-        if closing[1] == ":" and not self.at(closing.end(), r"\s*(?:try|do)\b"):
-            end = self._type_end(closing.end())
-            named = re.match(r"[\w$]", self.code[opening - 1 : opening])
-            if self.at(end, r"\s*\{" if named else r"\s*(?:\{|=>)"):
-                self.make_inert(closing.end(), end)
-
-    def _type(self, start: int) -> None:
-        self.make_inert(start, self._type_end(start))
-
-    def _type_end(self, position: int) -> int:
-        """A type is a row of operands and operators. A ``?`` and then a ``:`` continue it only after an ``extends``."""
-        awaited = []
-        while True:
-            position = self.at(position, r"(?:[\s|&]|(?:keyof|typeof|readonly|infer|unique|new|asserts)\b)*+").end()
-            position = self.angles.get(position, position - 1) + 1
-            is_function = self.code.startswith("(", position)
-            position = self.after_group(position) if position in self.groups else self.at(position, r'[-\w$."]*').end()
-            while self.at(position, r"[\[<]") and position in self.groups:
-                position = self.after_group(position)
-            operator = self.at(position, r"\s*+([|&](?![|&=])|extends\b|is\b|=>|[?:]|)")
-            if operator[1] == "extends":
-                awaited += ":?"
-            elif awaited[-1:] == [operator[1]]:
-                awaited.pop()
-            elif operator[1] not in ("|", "&", "is", "=>" if is_function else None):
-                return position
-            position = operator.end()
-
 
 class RustMarker(Marker):
     type_text = r"""(?:->|\w++(?!\s*\{)|[\s,:'+*?!&="])*+"""
-    # A bar in a pattern must not be taken for the start of a closure.
-    inert = {"(": "[", "|": " "}
 
-    # An arm from its arrow backwards: the guard, if any, then alternatives that can each end in a struct's braces.
-    _ARM_BACKWARDS = re.compile(
-        r">=(?:(?:(?!>=)[^{}])*?\b(?P<guard>fi)\b)?"
-        r"(?P<pattern>(?:\s*+\}·*+\{(?=\s*\w))?(?:[^,{}|]++|\|(?:\s*+\}·*+\{(?=\s*\w))?)*+)"
-    )
-
-    def mark(self) -> None:
-        """Patterns stand in match arms, loops, bindings and closures. The variants of an enum look like them."""
-        self._annotations: list[tuple[int, int]] = []
-        for keyword in self.find(r"\bmatch\b"):
-            self._arms(self.skip_to(keyword.end(), "[{;]"))
-        for keyword in self.find(r"\bfor\b"):
-            if self.at(end := self.skip_to(keyword.end(), r"\b(?:in|for)\b|;"), "in"):
-                self.make_inert(keyword.end(), end)
-        for keyword in self.find(r"\benum\s"):
-            self.make_inert(keyword.end(), self.after_group(self.skip_to(keyword.end(), "[{;]")))
+    def types(self) -> Iterator[tuple[int, int]]:
+        """Types stand in the annotations of bindings and closures, in paths, signatures and casts."""
         for keyword in self.find(r"\blet\b|\b(?:const|static)(?=\s+(?:mut\s+)?\w+\s*:[^:])"):
-            self._binding(keyword.end(), r"(?<!\.)=|;")
+            yield self._annotation(keyword.end(), r"(?<!\.)=|;")
         for bar in self.find(r"(?:[(,={;:\[]|=>|\b(?:move|return|async|mut))\s*+\|(?![|=])"):
-            if self.marked[bar.end() - 1] == "|":
-                self._closure(bar.end())
-
-    def types(self) -> Iterator[tuple[int, int]]:
-        yield from self._annotations
+            yield (span := self._annotation(bar.end(), "[,|;]|=>"))
+            while self.code.startswith(",", span[1]):
+                yield (span := self._annotation(span[1] + 1, "[,|;]|=>"))
         for turbofish in self.find(r"::\s*(?=<)"):
             yield turbofish.end(), self.after_group(turbofish.end())
         for function in self.find(r"\bfn\s+\w+\s*"):
-            yield function.end(), self.after_group(self.after_group(function.end()))
-        for before in self.find(r"(?:\bas\s|->)((?:[&*\s]|'\w+|(?:mut|const|dyn|impl)\b)*+[\w:]*+)"):
-            yield before.start(1), self.after_group(before.end())
-
-    def _arms(self, opening: int) -> None:
-        end = self.partner.get(opening, opening)
-        for arm in self._ARM_BACKWARDS.finditer(fold(self.code, self.partner, opening + 1, end)[::-1]):
-            self.make_inert(end - arm.end("pattern"), end - arm.start("pattern"))
-            if arm["guard"]:
-                self.marked[end - arm.end("guard") : end - arm.start("guard")] = ", "
-
-    def _closure(self, start: int) -> None:
-        end = self._binding(start, "[,|;]")
-        while self.code.startswith(",", end):
-            end = self._binding(end + 1, "[,|;]")
-        self.make_inert(end, end + 1)
-
-    def _binding(self, start: int, stop: str) -> int:
-        """Take in a pattern and its annotation, if it has one, and return their end."""
+            yield function.end(), self.after_group(self.skip_to(function.end(), r"\("))
+        for before in self.find(r"(?:\bas\b|->)((?:[&*\s]|'\w+|(?:mut|const|dyn|impl)\b)*+[\w:]*+)"):
+            at_block = self.code.startswith("{", before.end())
+            yield before.start(1), before.end() if at_block else self.after_group(before.end())
+
+    def _annotation(self, start: int, stop: str) -> tuple[int, int]:
+        """The span of the annotation that follows a pattern. Without one it is empty, at the pattern's end."""
         end = self.skip_to(start, rf"{stop}|(?<!:):(?!:)")
-        if self.code.startswith(":", end):
-            self._annotations.append((end, end := self.skip_to(end, stop)))
-        self.make_inert(start, end)
-        return end
+        return end, self.skip_to(end, stop) if self.code.startswith(":", end) else end
 
 
 MARKERS = {

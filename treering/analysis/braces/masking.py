@@ -47,10 +47,12 @@ _QUOTED = [
     Token(r"'(?:[^'\\\n]|\\[\s\S])*+'", LITERAL),
     *[Token(quote, LITERAL, ("unclosed",)) for quote in "\"'`"],
 ]
+# It takes as many braces to embed code in a raw literal as dollar signs stand before it.
+_RAW_INTERPOLATIONS = [f"raw interpolation {dollars}" for dollars in (1, 2, 3)]
 _CSHARP = [
     *_COMMENTS,
     Token(r"#(?<![^\s\N{BYTE ORDER MARK}]#).*", COMMENT),
-    Token(r'\$(?<!\$\$)"""(?!")', LITERAL, ("raw interpolation",)),
+    *[Token(rf'\$(?<!\$\$)\${{{more}}}"""(?!")', LITERAL, (mode,)) for more, mode in enumerate(_RAW_INTERPOLATIONS)],
     Token(r'\$@"|@\$"', LITERAL, ("verbatim interpolation",)),
     Token(r'\$"(?!"")', LITERAL, ("interpolation",)),
     Token(r'@"(?:[^"]|"")*+"', LITERAL),
@@ -60,12 +62,12 @@ _CSHARP = [
 _CSHARP_HOLE = Token(r"\{", HOLE_START, ("interpolated code",))
 # A slash starts a regular expression, and an angle bracket starts markup, only where an operand is due.
 _OPERAND_DUE = re.compile(
-    r"(?:\A|[(,=:\[&|?{};*%~^]|(?<![\w)\]])!|(?<![+-])[+-]|=>|\.\.\."
-    r"|(?<![\w$.#])(?:return|typeof|instanceof|in|case|default|do|else|void|delete|throw|yield|await))\Z"
+    r"(?:\A|[(,=:\[&|?{};*/%~^<>]|(?<![\w)\]])!|(?<![+-])[+-]|\.\.\."
+    r"|(?<![\w$.#])(?:return|typeof|instanceof|in|of|case|default|do|else|void|delete|throw|yield|await))\Z"
 )
 _CONDITION_KEYWORD = re.compile(r"(?<![\w$.#])(?:if|while|for|with)\Z")
 _REGEX = Token(r"/(?:[^/\\\[\n]|\\.|\[(?:[^\]\\\n]|\\.)*+\])++/[a-z]*", LITERAL)
-_MARKUP = Token(r"<(?=[A-Za-z>])(?!\w+(?:,| extends\b|>\(\w*[:)]))", LITERAL, ("element", "tag"))
+_MARKUP = Token(r"<(?<!<<)(?=[A-Za-z>])(?!\w+(?:,| extends\b|>\(\w*[:)]))", LITERAL, ("element", "tag"))
 _SCRIPT = [*_COMMENTS, Token(r"#!.*", COMMENT), Token("`", LITERAL, ("template",)), *_QUOTED, _REGEX]
 _MARKUP_HOLE = Token(r"\{", HOLE_START, ("substitution",))
 
@@ -87,7 +89,10 @@ MODES = {
     "csharp": (CODE, _CSHARP),
     "interpolation": (LITERAL, [Token(r"\\.|\{\{", LITERAL), _CSHARP_HOLE, Token('"', LITERAL, (BACK,))]),
     "verbatim interpolation": (LITERAL, [Token(r'""|\{\{', LITERAL), _CSHARP_HOLE, Token('"', LITERAL, (BACK,))]),
-    "raw interpolation": (LITERAL, [_CSHARP_HOLE, Token('"""', LITERAL, (BACK,))]),
+    **{
+        mode: (LITERAL, [_CSHARP_HOLE._replace(pattern=r"\{" * braces + r"(?!\{)"), Token('"""', LITERAL, (BACK,))])
+        for braces, mode in enumerate(_RAW_INTERPOLATIONS, 1)
+    },
     # A lone colon starts a format specifier.
     **_embedded("interpolated code", _CSHARP, r"\}|:(?<!::)(?!:)[^}]*+\}"),
     "script": (CODE, _SCRIPT),

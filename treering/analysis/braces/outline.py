@@ -18,7 +18,10 @@ _HEADER_PART = re.compile(r"[-=]>|[<>({\[;})]")
 _INDENTATION = re.compile(r"\n\s+")
 _IMPORT = re.compile(r'import(?<![\w.$]import)\b[^;"(]*')
 _CONFLICT_MARKER = re.compile(r"^(?:<{7}|>{7}) |^={7}$", re.MULTILINE)
-_RUST_TOKEN_TREE = re.compile(r"(?:!(?<=\w!)(?<!\bif!)(?<!\bwhile!)(?:\s*\w+)?|#!?)\s*(?=[({\[])")
+# After one of these words an exclamation mark negates; after any other it calls a macro.
+_RUST_TOKEN_TREE = re.compile(
+    r"(?:\b(?!(?:if|while|match|return|break|in|mut)\b)\w++\s*+!(?:\s*+\w++)?+|#\s*+!?)\s*+(?=[({\[])"
+)
 
 
 def _paired(text: str, language: str) -> tuple[str, dict[int, int]]:

@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from treering.analysis.braces.rules import RULES
 from treering.analysis.braces.rules.common import Rules
+from treering.analysis.braces.tokens import among
+
+
+def by_language(expressions: Mapping[str, str]) -> str:
+    """SQL that picks the expression for a row's ``language``. The last one also serves all other languages."""
+    *others, last = dict.fromkeys(expressions.values())
+    users = {sql: " ".join(language for language, own in expressions.items() if own == sql) for sql in others}
+    cases = " ".join(f"WHEN {among('language', languages)} THEN {sql}" for sql, languages in users.items())
+    return f"CASE {cases} ELSE {last} END" if cases else f"({last})"
 
 
 class RuleBook:
@@ -15,11 +24,9 @@ class RuleBook:
     def __init__(self, languages: Sequence[str]) -> None:
         self._languages = languages
 
-    def _choose(self, literal: Callable[[Rules], str]) -> str:
-        literals = {language: literal(RULES[language]) for language in self._languages}
-        if len(set(literals.values())) == 1:
-            return literals[self._languages[0]]
-        return f"CASE language {' '.join(f'WHEN {name!r} THEN {value}' for name, value in literals.items())} END"
+    def choose(self, literal: Callable[[Rules], str]) -> str:
+        """The SQL that a function writes for the rules of the row's language."""
+        return by_language({language: literal(RULES[language]) for language in self._languages})
 
     def __getitem__(self, rule: str) -> str:
         """The rule's pattern, word list or switch."""
@@ -28,7 +35,7 @@ class RuleBook:
             value = getattr(rules, rule)
             return str(value) if isinstance(value, bool) else f"r'{value}'"
 
-        return self._choose(literal)
+        return self.choose(literal)
 
     def _group(self, rule: str, name: str) -> str:
         """The number of a named group, which is how Spark wants it; null where the pattern has no such group."""
@@ -37,7 +44,7 @@ class RuleBook:
             names = re.findall(r"\(\?<(\w+)>", getattr(rules, rule))
             return str(names.index(name) + 1) if name in names else "int(null)"
 
-        return self._choose(literal)
+        return self.choose(literal)
 
     def find(self, subject: str, rule: str, group: str | None = None) -> str:
         """All matches of the rule, or one group of each."""
@@ -45,5 +52,5 @@ class RuleBook:
 
     def parts(self, match: str, rule: str, *groups: str) -> str:
         """Struct fields for the groups of one match; empty or null where a group took no part."""
-        anchored = self._choose(lambda rules: f"r'\\A(?:{getattr(rules, rule)})'")
+        anchored = self.choose(lambda rules: f"r'\\A(?:{getattr(rules, rule)})'")
         return ", ".join(f"regexp_extract({match}, {anchored}, {self._group(rule, name)}) AS {name}" for name in groups)

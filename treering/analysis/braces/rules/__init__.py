@@ -1,7 +1,8 @@
 """What counts as a branch, call, field, local variable and type in each brace language.
 
-The patterns are in Java's regular-expression dialect and, unless noted, run on masked and marked code. Several rely on
-matches not overlapping: an early alternative swallows a look-alike, so that a later one cannot mistake it.
+Branches and calls are SQL conditions on the columns of :mod:`treering.analysis.braces.tokens`. The rest are patterns in
+Java's regular-expression dialect which, unless noted, run on masked and marked code. Several rely on matches not
+overlapping: an early alternative swallows a look-alike, so that a later one cannot mistake it.
 """
 
 from treering.analysis.braces.rules.csharp import CSHARP

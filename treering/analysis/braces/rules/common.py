@@ -1,24 +1,28 @@
-"""The shape of a language's rules, and the pieces from which their patterns are built."""
+"""The shape of a language's rules, and the pieces from which their patterns and conditions are built."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from treering.analysis.braces.marks import MARKS, THEN_ARROW, THEN_BODY, THEN_COLON, TYPE_END, TYPE_START
+from treering.analysis.braces.marks import MARKS, THEN_MORE, TYPE_END, TYPE_START
+from treering.analysis.braces.tokens import among
 from treering.functions.text import ASCII_NAME, BOOLEAN_OPERATORS, SPACE, WORD_START
 
 NOTHING = r"\A(?!)"
 # Stands in a field pattern for the name by which the method knows its own object.
 SELF = "<self>"
+# Tokens that no language has: one follows each ordered local declaration, the other stands for any type.
+DECLARED, SOME_TYPE = "¤", TYPE_START + TYPE_END
+DOTS = ". ?."
 
 # In code, whatever is neither white space, punctuation nor a mark belongs to a name.
-LETTER = rf'[^\t\n\x0b\f\xa0 !"#%&\x27()*+,\-./:;<=>?@\[\\\]^`{{|}}~{MARKS}]'
+LETTER = rf'[^\t\n\x0b\f\xa0 !"#%&\x27()*+,\-./:;<=>?@\[\\\]^`{{|}}~{MARKS}{DECLARED}]'
 START, END = f"(?<!{LETTER})", f"(?!{LETTER})"
 NAME = rf"(?!\d){LETTER}++"
 # Passes quickly over places where no name or bracket starts. Like the other leading lookaheads, it only saves time.
 TOKEN = rf'(?![ \n"=+*0123456789])(?!(?<={LETTER}){LETTER})'
 # Java recurses for each repetition of a group that can backtrack, so such repetitions are possessive.
-QUALIFIERS = rf"(?:{NAME}\.)*+"
+QUALIFIERS = rf"(?:{NAME}\s*+\.\s*+)*+"
 DOTTED = rf"{NAME}(?:\s*+\.\s*+{NAME})*+"
 
 
@@ -32,16 +36,42 @@ def words(listed: str) -> str:
     return either(*listed.split()) + END
 
 
-# A marked type or list of type arguments, and an opening parenthesis by what follows its partner.
+def keyword(word: str) -> str:
+    """One whole word, written so that a search can skip ahead to its letters."""
+    return f"{word}(?<!{LETTER}{word}){END}"
+
+
+# A marked type or list of type arguments.
 ANGLES = f"{TYPE_START}[^{TYPE_END}]*+{TYPE_END}"
-BEFORE_BODY, BEFORE_ARROW, BEFORE_COLON = (rf"\s*+\({sign}" for sign in (THEN_BODY, THEN_ARROW, THEN_COLON))
 CAPITALIZED = f"[A-Z]{LETTER}*+"
 CLASS_DECLARATION = f"(?=c){WORD_START}class{SPACE}++(?<name>{ASCII_NAME})"
+# Comparisons can be mistaken for type brackets. Those with a parenthesis inside are therefore not one token.
+ANY_TOKEN = either(
+    f"{LETTER}++",
+    rf'"++|{TYPE_START}[^({TYPE_END}]*+{TYPE_END}',
+    r"\?\?|\?\.(?!\d)|\.\.[.=]?|::|[-=]>|[=!<>]=++",
+    rf"[^\s\xa0{THEN_MORE}]",
+)
+
+
+def is_word(column: str) -> str:
+    """SQL for whether a token is a name or a keyword."""
+    return rf"{column} RLIKE r'\A[#@]?{NAME}'"
+
 
+def is_name(column: str, keywords: str) -> str:
+    """SQL for whether a token is a word other than these."""
+    return f"(NOT {among(column, keywords)} AND {is_word(column)})"
 
-def named_call(dot: str = r"\.", alone: str = "", name: str = NAME, after: str = "") -> str:
-    """A call by name: ``receiver.name(``, ``.name(`` after any other expression, or ``name(`` alone."""
-    return rf"(?:(?:{START}(?<receiver>{NAME})\s*+)?(?<dot>{dot})\s*+|{START}{alone})(?<name>{name})\s*+{after}\("
+
+def ends_operand(column: str, keywords: str) -> str:
+    """SQL for whether a token is a name, a literal, a type or a closing bracket."""
+    return rf"""(NOT {among(column, keywords)} AND {column} RLIKE r'(?:{LETTER}|[")\]}}{TYPE_END}])\z')"""
+
+
+def follows_callee(keywords: str) -> str:
+    """SQL for whether the token before is a name. After a dot, even a keyword is one."""
+    return f"((NOT {among('prev1', keywords)} OR {among('prev2', DOTS)}) AND {is_word('prev1')})"
 
 
 @dataclass(frozen=True)
@@ -52,14 +82,23 @@ class Rules:
     declaration: str
     # Words that are never identifiers.
     reserved: str
-    # Each branch adds one to the complexity, and each discount takes a miscounted one off again.
-    branches: str
-    # Text that resembles a call; a call that names its target; a call that only counts.
-    lookalikes: str
-    callee: str
-    other_calls: str = NOTHING
-    discounts: str = NOTHING
-    # Boolean operators that count wherever they stand in the raw body, comments and literals included.
+
+    # The tokens besides brackets that get a row in the token table.
+    landmarks: str
+    # SQL on such a row: whether a token adds one to the complexity, and whether a parenthesis starts a call.
+    branch: str
+    call: str
+    # Whether a token takes one off again, a call by name counts as naming its target, and a bracket holds no code.
+    discount: str = "false"
+    names_target: str = "true"
+    inert: str = "false"
+    divider: str = "string(null)"
+    # Patterns that are replaced before the code is cut up, so that a row's neighbours reach far enough.
+    shorthands: tuple[tuple[str, str], ...] = ()
+    token: str = ANY_TOKEN
+
+    # Boolean operators that count in code, and those that count anywhere in the raw body, even in comments.
+    code_branches: str = NOTHING
     raw_branches: str = BOOLEAN_OPERATORS
     # Whether the signature counts towards non-blank lines and used types.
     counts_signature: bool = False
@@ -81,9 +120,3 @@ class Rules:
     # Stretches of code that hold `types`, and the names to take from them.
     type_regions: str = "(?s)(?<types>.+)"
     type_name: str = f"{START}{NAME}"
-
-    @property
-    def mentions(self) -> str:
-        """Calls and ordered locals in source order. Exactly the calls end in an opening parenthesis."""
-        ordered = "" if self.ordered_locals == NOTHING else f"{self.ordered_locals}|"
-        return rf"{TOKEN}(?:{ordered}\.\.++|{self.lookalikes}|{self.callee}|{self.other_calls}|\.\s*+#?{NAME})"

@@ -1,49 +1,70 @@
 """The counting rules of C#."""
 
-from treering.analysis.braces.marks import TYPE_END, TYPE_START
 from treering.analysis.braces.rules.common import (
     ANGLES,
-    BEFORE_ARROW,
-    BEFORE_BODY,
+    ANY_TOKEN,
     CAPITALIZED,
     CLASS_DECLARATION,
-    END,
     NAME,
+    SOME_TYPE,
     START,
     Rules,
-    either,
-    named_call,
+    ends_operand,
+    follows_callee,
+    is_name,
+    keyword,
     words,
 )
+from treering.analysis.braces.tokens import among
 
+_CONDITIONS = "if for foreach while lock using fixed"
 _STATEMENTS = (
-    "if else for foreach in while do switch case catch throw return lock using fixed checked unchecked typeof sizeof "
-    "default is as out ref delegate static"
+    f"{_CONDITIONS} else in do switch case catch throw return checked unchecked typeof sizeof default is as out ref "
+    "delegate static"
 )
 _OTHER_WORDS = (
     "try finally break continue goto class struct const new this base null true false "
     "var void object string bool byte char short int long float double decimal"
 )
-# These are keywords only in some places, and can also be the names of methods.
-_CONTEXTUAL_WORDS = "await async var when and or not where select orderby by on equals"
-_GENERIC_NAME = f"{NAME}(?:{ANGLES})?"
+# These are keywords only after an operand, and can also be the names of methods.
+_INFIX_WORDS = "when and or where select orderby group by on equals"
+_NO_CALLEES = f"{_STATEMENTS} new await async var stackalloc"
+_NO_OPERANDS = f"{_NO_CALLEES} {_INFIX_WORDS}"
+_BRANCH_WORDS = "if for foreach while switch catch"
+_PATTERN_WORDS = "is case not and or"
+_DIVIDERS = ", ; = => ? : is case return"
 
-_LOOKALIKES = START + either(
-    rf"new{END}\s*+(?:{_GENERIC_NAME}(?:\.{_GENERIC_NAME})*+)?",  # new Point(1, 2)
-    words(_STATEMENTS),
-    either(*_CONTEXTUAL_WORDS.split()) + r"\s",
-    rf"{_GENERIC_NAME}[?\[\]]*+\s++(?!when\s){_GENERIC_NAME}(?={BEFORE_ARROW})",  # int Local() =>
-    f"{_GENERIC_NAME}(?={BEFORE_BODY})",  # int Local() {
-)
-_CAST = rf"(?<![\w)\]{TYPE_END}])\([\w.<>{TYPE_START}{TYPE_END}?\[\]]++\)(?=\()"
+_GENERIC_NAME = rf"@?{NAME}(?:\s*+{ANGLES})?+"
+_TYPE = rf"{_GENERIC_NAME}(?:\s*+(?:\.|::)\s*+{_GENERIC_NAME})*+"
+
+# A closing brace ends a statement, unless it belongs to the pattern of a switch arm.
+_DIVIDER = f"""CASE
+    WHEN {among("token", _DIVIDERS)} OR token = 'when' AND {ends_operand("prev1", _NO_OPERANDS)} THEN token
+    WHEN token = '}}' AND (next1 = 'catch' OR NOT ({among("next1", "=> when and or")} OR {among("next2", "=> when")}))
+        THEN token END"""
+_PATTERN = f"""{among("head", "{ , ; }")} AND {among("tail", "=> when")}
+    OR {among("head", "is case")} AND ({among("prev1", _PATTERN_WORDS)} OR token = '{{' AND prev1 = ')')"""
+_DECLARATION = f"then1 = '{{' OR {is_name('prev2', _NO_OPERANDS)} OR then1 = 'where' AND head != '=' AND tail = ':'"
+_INFIX = f"{among('prev1', _INFIX_WORDS)} AND {ends_operand('prev2', _NO_OPERANDS)} AND prev2 != '}}'"
+_CAST = f"prev2 = '{SOME_TYPE}' AND prev3 = '(' AND earlier1 != ']' AND NOT {is_name('earlier1', _NO_OPERANDS)}"
 
 CSHARP = Rules(
     declaration=CLASS_DECLARATION,
     reserved=f"{_STATEMENTS} {_OTHER_WORDS}",
-    branches=rf"(?=[ifwsc])(?<![\w@]){words('if for foreach while switch catch')}",
-    lookalikes=either(_LOOKALIKES, _CAST),
-    callee=named_call(alone=rf"(?={NAME}\s*+\()", name=_GENERIC_NAME),
-    other_calls=either(rf"(?:\?\.\s*+|{START}){_GENERIC_NAME}\s*+\(", r"[)\]]\("),
+    landmarks=f"{_BRANCH_WORDS} {_DIVIDERS} when",
+    branch=among("token", _BRANCH_WORDS),
+    call=f"""CASE prev1 WHEN ')' THEN NOT ({among("earlier1", _CONDITIONS)} OR {_CAST}) WHEN ']' THEN then1 != '=>'
+        ELSE {follows_callee(_NO_CALLEES)} AND NOT ({_DECLARATION} OR {_INFIX} OR prev2 = 'catch') END""",
+    names_target=f"(prev2 = '.' AND prev3 != '?' OR NOT ({among('prev2', '. ?. ::')} OR contains(prev1, '<')))",
+    inert=_PATTERN,
+    divider=_DIVIDER,
+    shorthands=(
+        (rf"{keyword('new')}\s*+{_TYPE}", "new"),
+        (rf"(?=[icnao]){START}({words(_PATTERN_WORDS)})\s*+{_TYPE}(?=\s*+[({{])", "$1"),
+        (rf"\(\s*+{_TYPE}(?:[\s?*]|\[[\s,]*+\])*+\)(?=\s*+\()", f"({SOME_TYPE})"),
+        (r"!(?=\s*+\()", " "),
+    ),
+    token=rf"@?{NAME}(?:\s*+{ANGLES}(?=\s*+\())?|{ANY_TOKEN}",
     weak_locals=rf"{START}(?<type>{CAPITALIZED})\s++(?<variable>{NAME})\s*+=\s*+new\s++\k<type>\s*+\(",
     strong_locals=rf"{START}var\s++(?<variable>{NAME})\s*+=\s*+new\s++(?<type>{CAPITALIZED})\s*+\(",
     locals_in_raw_text=True,

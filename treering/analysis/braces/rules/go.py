@@ -1,16 +1,29 @@
 """The counting rules of Go."""
 
-from treering.analysis.braces.rules.common import CAPITALIZED, NAME, SELF, START, Rules, either, named_call, words
+from treering.analysis.braces.rules.common import (
+    CAPITALIZED,
+    LETTER,
+    NAME,
+    SELF,
+    SOME_TYPE,
+    START,
+    Rules,
+    either,
+    follows_callee,
+    words,
+)
+from treering.analysis.braces.tokens import among
 from treering.functions.text import ASCII_NAME, SPACE, WORD_END, WORD_START
 
 _STATEMENTS = "if else for range switch select go defer return break continue goto var const type"
 _OTHER_WORDS = "case default fallthrough func map chan struct interface import package nil"
-_TYPE = rf"(?:{NAME}\.)?{NAME}"
+_TYPE = rf"(?:{NAME}[ \t]*+\.\s*+)?{NAME}"
+_BRANCH_WORDS = "if for switch select"
 
-_LOOKALIKES = either(
-    START + either(words(f"{_STATEMENTS} case func chan"), r"(?:interface|struct)\s*+\{\s*+\}"),
-    rf"\](?:\*(?<=\[\]\*))?{_TYPE}",  # []byte(text)
-)
+# Not the results of a function type, a conversion to an unnamed type, or a declared name before its type.
+_CALL = f"""CASE prev1 WHEN ')' THEN earlier1 != 'func' WHEN ']' THEN prev2 != '[' AND earlier1 != 'map'
+    WHEN '}}' THEN NOT {among("earlier1", "interface struct")}
+    ELSE {follows_callee(f"{_STATEMENTS} {_OTHER_WORDS}")} AND NOT {among("prev2", "var type chan")} END"""
 
 _NOT_PARAMETERS = either(
     # The a of "a, b int".
@@ -33,12 +46,16 @@ _TYPES = either(
 GO = Rules(
     declaration=f"(?=t){WORD_START}type{SPACE}++(?<name>{ASCII_NAME}){SPACE}++struct{WORD_END}",
     reserved=f"{_STATEMENTS} {_OTHER_WORDS}",
-    branches=f"(?=[ifs]){START}{words('if for switch select')}",
-    lookalikes=_LOOKALIKES,
-    callee=named_call(),
-    other_calls=r"[)\]}]\(",
+    landmarks=_BRANCH_WORDS,
+    branch=among("token", _BRANCH_WORDS),
+    call=_CALL,
+    inert=among("prev1", "func interface struct"),
+    shorthands=(
+        (rf'(?=\s)(?<={LETTER}|[")\]}}])[ \t]*+\n', ";"),  # the semicolon that a line break stands for
+        (rf"(\[\s*+\][\s*]*+|\]\s*+){_TYPE}(?<!func)(?=\s*+\()", f"$1{SOME_TYPE}"),  # []byte(text)
+    ),
     not_parameters=_NOT_PARAMETERS,
-    fields=rf"(?<![\w.]){SELF}\s*+\.\s*+(?<name>{NAME})",
+    fields=rf"\.\s++{SELF}|(?<![\w.]){SELF}\s*+\.\s*+(?<name>{NAME})",
     weak_locals=rf"{START}(?<variable>{NAME})\s*+:=\s*+&?(?<type>{CAPITALIZED})\s*+\{{",
     strong_locals=rf"{START}var\s++(?<variable>{NAME})\s++\*?(?<type>{CAPITALIZED})",
     locals_in_raw_text=True,

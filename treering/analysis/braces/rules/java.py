@@ -3,21 +3,23 @@
 from treering.analysis.braces.marks import THEN_MORE, TYPE_END, TYPE_START
 from treering.analysis.braces.rules.common import (
     ANGLES,
-    BEFORE_BODY,
     CLASS_DECLARATION,
     DOTTED,
-    END,
     NAME,
     NOTHING,
     QUALIFIERS,
     SELF,
+    SOME_TYPE,
     START,
     TOKEN,
     Rules,
     either,
-    named_call,
+    follows_callee,
+    is_name,
+    keyword,
     words,
 )
+from treering.analysis.braces.tokens import among
 from treering.functions.text import BOOLEAN_OPERATORS
 
 _STATEMENTS = "if else for while do switch try catch throw return assert yield synchronized"
@@ -27,18 +29,21 @@ _OTHER_WORDS = (
     "null true false var void boolean byte char short int long float double"
 )
 
-_LOOKALIKES = either(
-    rf"(?:new|case|instanceof)\s++{DOTTED}",  # new Point(1, 2), case Point(int x, int y)
-    words(_STATEMENTS),
-    r"when\s",
-    rf"(?:this|super|{NAME}\s++{NAME})(?=\s*+\()",  # this(1), void run()
-    f"{NAME}(?={BEFORE_BODY})",  # List<T> all() {
-)
+_BRANCH_WORDS = "if for while case catch"
+
+_BRANCH = f"""CASE token WHEN '?' THEN NOT {among("prev1", "< ,")}
+    WHEN 'default' THEN {among("next1", ": ->")} AND prev1 != ',' ELSE {among("token", _BRANCH_WORDS)} END"""
+# A declaration, a call of another constructor, the guard of a case, and a constant of an enum.
+_LOOKALIKES = f"""{is_name("prev2", f"{_STATEMENTS} when")} OR prev2 = ']' OR {among("then1", "{ throws")}
+    OR endswith(prev2, '{TYPE_END}') AND enclosing = '{{' AND then1 = ';'
+    OR {among("prev1", "this super")}
+    OR prev1 = 'when' AND head = 'case' AND prev2 != '.'
+    OR heading = 'enum' AND head = '{{'"""
 
 # A plain type is kept. Of a generic type, an array type or an earlier declarator only the last character is matched.
 _DECLARED_TYPE = either(rf"{START}(?<!\.)(?!{words(_STATEMENTS)})(?<type>{DOTTED})\s++", rf"[{TYPE_END}\],]\s*+")
 _VARIABLE = rf"(?<variable>{NAME})\s*+"
-_CONSTRUCTION = rf"=\s*+new\s++{QUALIFIERS}(?<constructed>{NAME})\s*+(?:{ANGLES})?\((?!{THEN_MORE})"
+_CONSTRUCTION = rf"=\s*+new\s++{QUALIFIERS}(?<constructed>{NAME})\s*+(?:{ANGLES}\s*+)?\((?!{THEN_MORE})"
 _LOCALS = either(
     rf"{START}(?:instanceof|case)\s++{DOTTED}",  # pattern variables are not locals
     _DECLARED_TYPE + _VARIABLE + either(_CONSTRUCTION, "=(?!=)", "[;:]"),
@@ -56,16 +61,21 @@ _TYPE_REGIONS = either(
     START + either(words(f"{_STATEMENTS} {_MODIFIERS} case this"), f"(?<types>{_TYPE_OR_NAME}){_DECLARED_NAME}"),
 )
 
-_BRANCH_WORDS = either(words("if for while case catch"), r"default(?=\s*+(?::|->))")
-
 JAVA = Rules(
     declaration=CLASS_DECLARATION,
     reserved=f"{_STATEMENTS} {_MODIFIERS} {_OTHER_WORDS}",
-    branches="(?=[ifwcd?&|])" + either(START + _BRANCH_WORDS, r"\?", BOOLEAN_OPERATORS),
-    discounts=rf"[<,]\s*+(?:\?|default{END})",  # List<?>, case null, default
+    landmarks=f"{_BRANCH_WORDS} default enum ? ; : ->",
+    branch=_BRANCH,
+    call=f"{follows_callee(_STATEMENTS)} AND NOT ({_LOOKALIKES})",
+    inert=among("prev1", "case instanceof"),
+    divider=f"if({among('token', 'case ; : ->')}, token, null)",
+    shorthands=(
+        (rf"(?=[@n])(?:@|{keyword('new')})\s*+{DOTTED}(?:\s*+{ANGLES})?", SOME_TYPE),
+        (rf"(?=[ci]){START}({words('case instanceof')})\s*+{DOTTED}(?:\s*+{ANGLES})?+(?=\s*+\()", "$1"),
+        (rf"\.\s*+{ANGLES}", "."),
+    ),
+    code_branches=BOOLEAN_OPERATORS,
     raw_branches=NOTHING,
-    lookalikes=rf"@\s*+{DOTTED}|{START}{_LOOKALIKES}",
-    callee=named_call(dot=rf"\.(?:\s*+{ANGLES})?"),
     counts_signature=True,
     not_parameters=r"\A[^,]*\bthis\b",
     fields=rf"{START}{SELF}\s*+\.\s*+(?!new\s)(?<name>{NAME})(?!\s*+\()",

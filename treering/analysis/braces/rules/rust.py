@@ -2,33 +2,51 @@
 
 from treering.analysis.braces.rules.common import (
     ANGLES,
+    ANY_TOKEN,
     CAPITALIZED,
     END,
     NAME,
     START,
     Rules,
-    either,
-    named_call,
+    ends_operand,
+    is_name,
     words,
 )
+from treering.analysis.braces.tokens import among
 from treering.functions.text import ASCII_NAME, SPACE, WORD_START
 
 _STATEMENTS = "if else while match return break in as mut ref move dyn impl where pub"
 _OTHER_WORDS = "for loop let const static fn struct enum trait type use mod crate super self"
+_NO_OPERANDS = f"{_STATEMENTS} for loop let fn unsafe async const"
+_DIVIDERS = ", ; = => let for in if while match enum"
 
-_LOOKALIKES = either(
-    START + either(rf"(?:fn|struct){END}\s*+(?:{NAME})?", words(f"{_STATEMENTS} Fn FnMut FnOnce")),
-    rf"::\s*+{NAME}(?!\s*+\()",
-)
+# An `if` after an operand is a guard. A closing brace ends a statement or an arm, unless it ends a struct's pattern.
+_DIVIDER = f"""CASE WHEN token = 'if' AND prev1 != '}}' AND {ends_operand("prev1", _NO_OPERANDS)} THEN 'guard'
+    WHEN {among("token", _DIVIDERS)} OR token = '}}' AND NOT {among("next1", "=> | if in")} THEN token END"""
+_PATTERN = f"""{among("head", "let enum")} OR head = 'for' AND tail = 'in'
+    OR {among("tail", "=> guard")} AND NOT {among("head", "if guard")} AND prev1 != '=>'
+    OR token = '{{' AND then1 = 'if' AND {among("head", "{ , }")} AND {is_name("prev1", _NO_OPERANDS)}
+        AND NOT {among("prev2", "impl mod trait")}"""
+_BRANCH = f"""CASE token WHEN 'if' THEN divider = 'if' AND tail != '=>' WHEN 'for' THEN tail = 'in'
+    ELSE {among("token", "while loop match")} END"""
+_CALL = f"""{among("prev1", ") ] ?")} AND earlier1 != 'pub'
+    OR ({among("prev2", ". ::")} OR {is_name("prev1", _NO_OPERANDS)} AND prev2 != 'struct')
+        AND {ends_operand("prev1", "Fn FnMut FnOnce")}"""
 
 RUST = Rules(
     declaration=f"(?=s){WORD_START}struct{SPACE}++(?<name>{ASCII_NAME})",
     reserved=f"{_STATEMENTS} {_OTHER_WORDS}",
-    branches=rf"(?=[ifwlm])(?<![\w#\x27]){words('if for while loop match')}",
-    discounts=START + either(r"for\s*+<", rf"impl{END}[^{{;]*?\sfor\s"),
-    lookalikes=_LOOKALIKES,
-    callee=named_call(),
-    other_calls=either(rf"::\s*+(?:{NAME}|{ANGLES})\s*+\(", r"[)\]]\(", r"\.\d++\("),
+    landmarks=f"{_DIVIDERS} loop",
+    branch=_BRANCH,
+    call=_CALL,
+    names_target="prev2 != '::'",
+    inert=_PATTERN,
+    divider=_DIVIDER,
+    shorthands=(
+        (r"#[\s!]*+\[\s*+\]", " "),
+        (rf"([(,={{;:\[]|=>|(?=[mra]){START}{words('move return async mut')})\s*+\|(?:[^|=]|=(?!>))*+\|", "$1 ||"),
+    ),
+    token=rf"{ANGLES}|(?:\x27|r#){NAME}|\?|{ANY_TOKEN}",
     not_parameters=rf"\A\s*+&?\s*+(?:\x27\w++\s++)?(?:mut\s++)?self{END}[^,]*+",
     own_object="self",
     weak_locals=rf"{START}let\s++(?:mut\s++)?(?<variable>{NAME})\s*+=\s*+(?<type>{CAPITALIZED})::",

@@ -3,21 +3,25 @@
 from treering.analysis.braces.marks import THEN_MORE
 from treering.analysis.braces.rules.common import (
     ANGLES,
-    BEFORE_ARROW,
-    BEFORE_BODY,
-    BEFORE_COLON,
+    ANY_TOKEN,
     CLASS_DECLARATION,
+    DECLARED,
+    DOTS,
     DOTTED,
-    END,
     NAME,
     QUALIFIERS,
     SELF,
+    SOME_TYPE,
     START,
     Rules,
     either,
-    named_call,
+    ends_operand,
+    follows_callee,
+    is_word,
+    keyword,
     words,
 )
+from treering.analysis.braces.tokens import among
 
 _STATEMENTS = (
     "if else for while do switch case catch with throw return yield await typeof void delete in instanceof extends"
@@ -25,38 +29,71 @@ _STATEMENTS = (
 _OTHER_WORDS = (
     "default try finally break continue class function const let var new this super import export null true false"
 )
-_MODIFIERS = "async get set static public protected private"
+_NO_OPERANDS = f"{_STATEMENTS} function new default"
+_MODIFIERS = "abstract declare override public protected private static"
+_LANDMARKS = "if for while catch function extends ? , ;"
 # After a dot a keyword is an ordinary property, as in promise.catch().
 _KEYWORD_START = r"(?<![\w$.#])"
+_PROPERTY = among("prev1", DOTS)
 
-_BRANCHES = either(
-    rf"{_KEYWORD_START}(?:if|while|for(?:\s++await)?)(?=\s*+\()",
-    rf"\}}\s*+catch{END}",
-    r"(?<!\?)\?(?!\?|\.\D|\s*+[:,;=)\]])",  # a conditional, unlike a ?? b, a?.b and a?: T
-)
-_SWITCH_LABELS = rf"{_KEYWORD_START}(?:case{END}(?!\s*+:)|default(?=\s*+:))"
+# Only a function that is an expression can be called straight after its body.
+_DIVIDER = f"""CASE WHEN {_PROPERTY} THEN null WHEN {among("token", "extends case ? , ;")} THEN token
+    WHEN token = 'function' AND NOT {among("if(prev1 = 'async', prev2, prev1)", "; { }")} THEN token
+    WHEN token = '}}' AND {is_word("next1")} THEN token END"""
+_STATEMENT_BRANCH = f"""NOT {_PROPERTY} AND {among("token", "if for while")} AND {among("next1", "( await")}
+    OR token = 'catch' AND prev1 = '}}'"""
+_SWITCH_LABEL = f"""NOT {_PROPERTY} AND prev1 != ',' AND (prev1 != '{{' OR prev2 = ')')
+    AND (token = 'case' AND next1 != ':' OR token = 'default' AND next1 = ':')"""
+_CONDITION = f"""{among("earlier1", "if for while with")} AND NOT {among("earlier2", DOTS)}
+    OR earlier1 = 'await' AND earlier2 = 'for'"""
+_DEFINITION = "then1 = '=>' OR then1 = '{' AND head != 'extends'"
+
+
+def _call(infix_words: str, no_callees: str) -> str:
+    """Infix words are keywords after an operand, as in ``for (x of (y))``, and names elsewhere."""
+    infix = f"{among('prev1', infix_words)} AND {ends_operand('prev2', _NO_OPERANDS)}"
+    return f"""NOT ({_DEFINITION}) AND CASE prev1 WHEN ')' THEN NOT ({_CONDITION} OR earlier1 = 'new')
+        WHEN ']' THEN earlier2 != 'new' WHEN '}}' THEN head = 'function'
+        ELSE startswith(prev1, '"')
+            OR {follows_callee(no_callees)} AND NOT ({infix} AND (prev1 != 'of' OR enclosing = '(')) END"""
 
-_LOOKALIKES = START + either(
-    rf"new{END}\s*+(?:{DOTTED})?",
-    rf"function{END}[\s*]*+(?:{NAME})?",
-    words(_STATEMENTS),
-    r"of\s",
-    rf"async(?=(?:\s*+{ANGLES})?(?:{BEFORE_ARROW}|{BEFORE_COLON}))",
-    f"{NAME}(?=(?:{ANGLES})?{BEFORE_BODY})",  # { run() { } }
-)
-_METHOD_WITH_RESULT_TYPE = rf"[{{}},;]\s*+(?:{words(_MODIFIERS)}\s*+)*+{NAME}(?=(?:{ANGLES})?{BEFORE_COLON})"
+
+# Assertions, aliases and the annotations of variables and parameters all start a clause that is a type.
+_TYPE_DIVIDER = f"""CASE WHEN {among("token", "as satisfies")} AND {ends_operand("prev1", _NO_OPERANDS)}
+        OR token = '=' AND (prev2 = 'type' AND NOT {among("prev3", DOTS)} OR prev3 = 'type' AND contains(prev1, '<'))
+        OR token = ':' AND {among("prev2", "const let var (")} AND prev1 != ')' THEN 'type'
+    WHEN token = '=' OR token = 'interface' AND NOT {_PROPERTY} AND {is_word("next1")} THEN token
+    WHEN token = '?' AND next1 = ':' OR token = 'extends' AND 'interface' IN (prev2, prev3) THEN null
+    ELSE {_DIVIDER} END"""
+_TYPE = f"""head = 'interface' OR head = 'type' AND {among("prev1", "as satisfies = | & keyof import")}
+    OR head = 'type' AND prev1 = ':' AND {among("prev3", "const let var (")} AND prev2 != ')'"""
+# No statement or item starts with a call and a colon, so that is a signature with its result type.
+_SIGNATURE = f"""prev2 = 'function' OR prev3 = 'function' AND prev2 = '*' OR then1 = '[' AND then2 = ']'
+    OR then1 = ':' AND ({among("head", "( [ { } , ;")} OR prev1 = 'async'
+        OR {is_word("prev1")} AND {ends_operand("prev2", _NO_OPERANDS)})"""
+# A conditional type, an optional name, and an optional method, whose parentheses could hold no expression.
+_NO_CONDITIONAL = f"""head = 'extends' OR {among("next1", ": , ; = ) ] }")}
+    OR {among("prev2", f"{{ }} , ; {_MODIFIERS}")} AND next1 = '(' AND enclosing = '{{'
+        AND ({among("next2", ") ...")} AND next3 != '=>' OR next3 = ':')"""
 
 _DECLARATOR = rf"(?:{_KEYWORD_START}(?:const|let|var)\s++|,\s*+(?={NAME}\s*+=\s*+new\s))(?<variable>{NAME})"
 # These three match only where they are the whole initializer or annotation.
-_CONSTRUCTION = rf"new\s++{QUALIFIERS}(?<constructed>{NAME})(?!\s*+(?:{ANGLES})?+(?:\({THEN_MORE}|\s*+[.?|&]|\[| as ))"
+_CONSTRUCTION = (
+    rf"new\s++{QUALIFIERS}(?<constructed>{NAME})(?!\s*+(?:{ANGLES})?+(?:\s*+\({THEN_MORE}|\s*+[.?|&]|\[| as ))"
+)
 _PLAIN_NAME = rf"(?<type>{NAME})(?![ \t]*+[^,;)}}\s]|\s*+[.?|&+])"
 _PLAIN_TYPE = rf"(?<type>{NAME})(?:{ANGLES})?+(?![ \t]*+[.\[|&])"
 
+_NEW = (
+    rf"{keyword('new')}\s*+(?!{words('class function')}){DOTTED}({DECLARED}?)(?:\s*+{ANGLES})?",
+    f"$1 new {SOME_TYPE}",
+)
+
 _SHARED = {
     "declaration": CLASS_DECLARATION,
     "reserved": f"{_STATEMENTS} {_OTHER_WORDS}",
     "fields": rf"{START}{SELF}\s*+\??\.\s*+(?<name>#?{NAME})",
-    "other_calls": either(r"[)\]}]!?(?:\?\.)?\(", rf"{START}(?:super|import)\s*+\("),
+    "token": f"#{NAME}|{ANY_TOKEN}",
     "class_imports": either(
         rf"\*\s*+as\s++{NAME}",
         words("import type from"),
@@ -66,18 +103,26 @@ _SHARED = {
 
 JAVASCRIPT = Rules(
     **_SHARED,
-    branches="(?=[ifwcd?}])" + either(_BRANCHES, _SWITCH_LABELS),
-    discounts=r"(?:,|[^)\s]\s*+\{|\A\{)\s*+default\s*+:",  # { default: 1 }
-    lookalikes=_LOOKALIKES,
-    callee=named_call(r"\??\.", f"(?!{words('super import')})", f"#?{NAME}", r"(?:\?\.\s*+)?"),
+    landmarks=f"{_LANDMARKS} case default",
+    branch=f"token = '?' OR {_STATEMENT_BRANCH} OR {_SWITCH_LABEL}",
+    call=_call("of", _NO_OPERANDS),
+    names_target=f"({among('prev2', DOTS)} OR NOT {among('prev1', 'super import')})",
+    divider=_DIVIDER,
+    shorthands=(_NEW, (r"\?\.(?=\s*+\()", "")),
     ordered_locals=rf"{_DECLARATOR}\s*+=\s*+{either(_CONSTRUCTION, _PLAIN_NAME)}",
 )
 
 TYPESCRIPT = Rules(
     **_SHARED,
-    branches="(?=[ifw?}])" + _BRANCHES,
-    discounts=rf"{_KEYWORD_START}do{END}(?!\s*+[:(?])",  # the while of a do-while does not count
-    lookalikes=either(_LOOKALIKES, _METHOD_WITH_RESULT_TYPE),
-    callee=named_call(r"\??\.", f"(?!import{END})", f"#?{NAME}", rf"(?:!|\?\.\s*+)?(?:{ANGLES})?"),
+    landmarks=f"{_LANDMARKS} case do as satisfies interface = :",
+    branch=f"token = '?' AND NOT ({_NO_CONDITIONAL}) OR {_STATEMENT_BRANCH}",
+    # The while of a do-while does not count.
+    discount=f"token = 'do' AND NOT ({_PROPERTY} OR {among('next1', ': ( ?')})",
+    call=f"NOT ({_SIGNATURE}) AND {_call('of as satisfies is', f'{_NO_OPERANDS} keyof')}",
+    names_target=f"({among('prev2', DOTS)} OR prev1 != 'import')",
+    inert=_TYPE,
+    divider=_TYPE_DIVIDER,
+    # Optional chaining, type arguments and non-null assertions stand between a callee and its parenthesis.
+    shorthands=(_NEW, (rf"(?:\?\.|{ANGLES}|!(?<!\n!))(?=\s*+(?:{ANGLES}\s*+)?\()", " ")),
     weak_locals=rf"{_DECLARATOR}!?\s*+(?::\s*+(?:{_PLAIN_TYPE}|[^=;\n]*+))?(?:\s*+=\s*+{_CONSTRUCTION})?",
 )
