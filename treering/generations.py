@@ -2,20 +2,28 @@
 
 A job writes into a new folder below its root, a *generation*, and then adds a marker that names it. Readers follow the
 last marker. So any process can run into a root again, a run that fails changes nothing, and nobody sees half a result.
-Superseded generations stay on disk for the storage's lifecycle rules to expire. A root has one writer at a time.
+Superseded generations stay on disk until an operator expires them. A root has one writer at a time.
+
+The markers are the files ``_<label>/0000000001`` and so on. Each is a JSON array with the name of its generation.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from treering.workspace import Workspace, absolute, exists, move, read_file, write_file
+from treering.workspace import Workspace, absolute, exists, list_names, move, read_file, write_file
+
+
+def marker_name(number: int) -> str:
+    """The name of a marker's file."""
+    return f"{number:010}"
 
 
 class Markers:
@@ -32,18 +40,18 @@ class Markers:
         candidates = range(beyond // 2 + 1, beyond)
         return beyond // 2 + bisect_left(candidates, True, key=lambda n: not exists(self._spark, self._path(n)))
 
-    def last(self) -> list[str]:
+    def last(self) -> list:
         """The names in the last marker; none before the first."""
         return json.loads(read_file(self._spark, self._path(count))) if (count := self.count()) else []
 
-    def add(self, names: list[str]) -> None:
+    def add(self, names: Sequence) -> None:
         """Add a marker, which appears whole or not at all."""
         draft = f"{self._folder}/draft_{uuid4().hex}"
         write_file(self._spark, draft, json.dumps(names).encode())
         move(self._spark, draft, self._path(self.count() + 1))
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:010}"
+        return f"{self._folder}/{marker_name(number)}"
 
 
 class Generations:
@@ -57,6 +65,12 @@ class Generations:
         """The folder of the newest complete generation."""
         return next((f"{self.root}/{name}" for name in self._markers.last()), None)
 
+    def superseded(self) -> list[str]:
+        """The folders of the generations before the current one, complete or not."""
+        current, names = self._markers.count(), list_names(self._spark, f"{self.root}/{self._label}_*")
+        own = filter(None, (re.fullmatch(rf"{self._label}_(\d+)_[0-9a-f]{{32}}", name) for name in sorted(names)))
+        return [f"{self.root}/{name[0]}" for name in own if int(name[1]) < current]
+
     @contextmanager
     def writing(self) -> Iterator[Workspace]:
         """A new generation, which becomes the current one if the block ends without an error."""

@@ -24,26 +24,20 @@ from treering.sources.published import no_rows
 
 
 class KeyedTable:
-    """Maintains ``compute(all rows so far)`` in a folder, and for each key the maxima of the ``tracked`` columns.
+    """Maintains ``compute(all rows so far)`` in a folder.
 
     ``compute`` must derive each key's result rows from that key's input rows alone, keep the key columns, and be
     indifferent to repeated rows, which also makes a replayed batch harmless. Keys are never null.
     """
 
     def __init__(
-        self,
-        stream: DataFrame,
-        keys: Sequence[str],
-        compute: Callable[[DataFrame], DataFrame],
-        folder: str,
-        tracked: Sequence[str] = (),
+        self, stream: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame], DataFrame], folder: str
     ) -> None:
         self._stream, self._keys, self._compute, self._folder = stream, list(keys), compute, folder
-        self._tracked = tracked
         schemas = {
             "journal": stream.schema,
             "results": compute(no_rows(stream.sparkSession, stream.schema)).schema,
-            "index": stream.select(*keys, *tracked).schema,
+            "index": stream.select(*keys).schema,
         }
         self._log = BatchLog(stream.sparkSession, folder, schemas)
 
@@ -61,10 +55,6 @@ class KeyedTable:
         """For each key, the rows from the last batch that touched it."""
         return self._results_of(self._log.live())
 
-    def maximum(self, column: str) -> DataFrame:
-        """One row with the greatest value of a tracked column that has arrived."""
-        return self._log.read("index").select(F.max(column))
-
     def _results_of(self, batches: Sequence[str]) -> DataFrame:
         results = self._log.read("results", batches)
         current = self._log.read("index", batches).groupBy(*self._keys).agg(F.max("batch").alias("batch"))
@@ -79,14 +69,13 @@ class KeyedTable:
             if holding := live and self._batches_holding(touched, live):
                 history = self._log.read("journal", holding).drop("batch")
                 rows = fresh.unionByName(history.join(touched, self._keys, "left_semi"))
-            results, seen = self._compute(rows), fresh.select(*self._keys, *self._tracked)
+            results, seen = self._compute(rows), fresh.select(*self._keys)
             if absorbed:
                 results = results.unionByName(self._results_of(absorbed).join(touched, self._keys, "left_anti"))
                 seen = seen.unionByName(self._log.read("index", absorbed).drop("batch"))
                 self._log.write("journal", batch, self._log.read("journal", absorbed).hint("rebalance"))
             self._log.write("results", batch, results.hint("rebalance") if absorbed else results)
-            maxima = [F.max(column).alias(column) for column in self._tracked]
-            self._log.write("index", batch, seen.groupBy(*self._keys).agg(F.count("*"), *maxima))
+            self._log.write("index", batch, seen.distinct())
 
     def _batches_holding(self, keys: DataFrame, live: Sequence[str]) -> list[str]:
         hits = self._log.read("index", live).join(keys, self._keys, "left_semi")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from treering.analysis.files import blobs_used_by, file_metrics, language_footprint
 from treering.schemas import RAW_DOCUMENT, RESULT_TABLES, SNAPSHOT
+from treering.sources.landing import stream_lines
 from treering.sources.tables import ANY_FILE_AGE, STREAM_BATCH_BYTES
 from treering.streaming.keyed_table import KeyedTable
+from treering.workspace import list_names
 
 
 def footprint_table(entries: DataFrame, blobs: DataFrame, folder: str) -> KeyedTable:
@@ -20,20 +22,30 @@ def footprint_table(entries: DataFrame, blobs: DataFrame, folder: str) -> KeyedT
     return KeyedTable(entries, SNAPSHOT, footprint, folder)
 
 
-def ingest_class_rows(spark: SparkSession, landing: str, folder: str) -> DataFrame:
-    """Append the class rows of the documents that have newly landed to a table in ``folder``, and return the table.
+def ingest_waves(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+    """Append the class rows of the documents in newly announced waves to a table in ``folder``, and return the table.
 
-    The checkpoint remembers which files were read and the sink's log which were written, so each document counts
-    exactly once across restarts.
+    The checkpoint remembers which waves were read and the sink's log which files were written, so each document counts
+    exactly once across restarts. After a stop, a trigger only repeats the unfinished batch, so a second one follows.
     """
-    table = f"{folder}/class_metrics"
-    documents = (
-        spark.readStream.schema(RAW_DOCUMENT)
-        .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=STREAM_BATCH_BYTES)
-        .json(landing)
-    )
-    writer = documents.select(F.inline("class_metrics")).writeStream.option(
-        "checkpointLocation", f"{folder}/checkpoint"
+    document = F.from_json("line", RAW_DOCUMENT, {"mode": "FAILFAST"})
+    documents = stream_lines(spark, landing).select(document.alias("document")).select("document.*")
+    planned, finished = (set(list_names(spark, f"{folder}/checkpoint/{log}/[0-9]*")) for log in ("offsets", "commits"))
+    if planned - finished:
+        _append_class_rows(documents, folder)
+    return _append_class_rows(documents, folder)
+
+
+def ingest_class_rows(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+    """Like :func:`ingest_waves`, for writers that leave no manifests. Every trigger lists the whole landing folder."""
+    reader = spark.readStream.schema(RAW_DOCUMENT).options(
+        maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=STREAM_BATCH_BYTES
     )
-    writer.trigger(availableNow=True).start(table, format="parquet").awaitTermination()
-    return spark.read.schema(RESULT_TABLES["class_metrics"]).parquet(table)
+    return _append_class_rows(reader.json(landing, recursiveFileLookup=True), folder)
+
+
+def _append_class_rows(documents: DataFrame, folder: str) -> DataFrame:
+    table, writer = f"{folder}/class_metrics", documents.select(F.inline("class_metrics")).writeStream
+    query = writer.trigger(availableNow=True).start(table, "parquet", checkpointLocation=f"{folder}/checkpoint")
+    query.awaitTermination()
+    return documents.sparkSession.read.schema(RESULT_TABLES["class_metrics"]).parquet(table)

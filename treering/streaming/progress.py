@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from treering.monitoring import progress
 from treering.sources.progress_log import classify_lines, delivered_events
+from treering.streaming import monitors
+from treering.streaming.change_log import ChangeLog
 from treering.streaming.keyed_table import KeyedTable
 
 
-def _follow(
-    log: DataFrame, keys: Sequence[str], report: Callable[[DataFrame], DataFrame], folder: str, *tracked: str
-) -> KeyedTable:
+def _follow(log: DataFrame, keys: Sequence[str], report: Callable[[DataFrame], DataFrame], folder: str) -> KeyedTable:
     events = progress.with_hour(delivered_events(classify_lines(log)))
-    return KeyedTable(events, keys, lambda delivered: report(delivered.distinct()), folder, tracked)
+    return KeyedTable(events, keys, lambda delivered: report(delivered.distinct()), folder)
 
 
-def duration_table(log: DataFrame, folder: str) -> KeyedTable:
+def duration_table(log: DataFrame, folder: str) -> ChangeLog:
     """Every commit analysis that finished within the time limit."""
-    return _follow(log, progress.ANALYSIS, progress.timely_completions, folder)
+    return ChangeLog(delivered_events(classify_lines(log)), monitors.COMPLETIONS, folder)
 
 
 def status_table(log: DataFrame, folder: str) -> KeyedTable:
@@ -34,11 +34,11 @@ def throughput_table(log: DataFrame, folder: str) -> KeyedTable:
     return _follow(log, ["hour_start"], progress.hourly_throughput, folder)
 
 
-def alert_table(log: DataFrame, folder: str) -> KeyedTable:
-    """Every start without a completion in time, with its deadline. A completion that arrives late lifts its row."""
-    return _follow(log, progress.ANALYSIS, progress.unanswered_starts, folder, "logged_at")
+def alert_table(log: DataFrame, folder: str) -> ChangeLog:
+    """An alert at the deadline of every start without a completion in time. One that arrives late retracts it."""
+    return ChangeLog(delivered_events(classify_lines(log)), monitors.ALERTS, folder)
 
 
-def due_alerts(alerts: KeyedTable) -> DataFrame:
-    """The rows of an alert table whose deadline lies before the newest event seen."""
-    return alerts.results().where(F.col("deadline") < alerts.maximum("logged_at").scalar())
+def due_alerts(alerts: ChangeLog) -> DataFrame:
+    """The standing alerts whose deadline lies before the newest event. Timers can be a millisecond ahead of that."""
+    return alerts.results().where(F.unix_micros("deadline") < alerts.clock())
