@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 from pathlib import Path
 from textwrap import dedent
+from threading import Event, Thread
 
 import duckdb
 import pyarrow as pa
@@ -86,3 +89,36 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_close, left, right)), f"found {left}, expected {right}"
     assert len(found) == len(wanted), f"extra: {found[len(wanted):][:3]}, missing: {wanted[len(found):][:3]}"
+
+
+@dataclass
+class Footprint:
+    shuffled_bytes: int = 0
+    stored_rows: int = 0
+
+
+@contextmanager
+def footprint(spark: SparkSession) -> Iterator[Footprint]:
+    """Measure the shuffle files that a block writes, and the rows in the scratch tables that it leaves."""
+    local, shared = (Path(spark.conf.get(f"spark.{kind}.dir")) for kind in ("local", "checkpoint"))
+    earlier, sizes, used, finished = {*local.glob("*/*/*.data"), *shared.glob("*/table_*")}, {}, Footprint(), Event()
+
+    def watch() -> None:
+        """Spark removes shuffle files whenever it collects garbage, so they are looked at all along."""
+        while True:
+            last = finished.wait(0.2)
+            for file in set(local.glob("*/*/shuffle_*.data")) - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+            if last:
+                return
+
+    watcher = Thread(target=watch)
+    watcher.start()
+    try:
+        yield used
+    finally:
+        finished.set()
+        watcher.join()
+    files = [file for stored in set(shared.glob("*/table_*")) - earlier for file in stored.glob("*.parquet")]
+    used.shuffled_bytes, used.stored_rows = sum(sizes.values()), sum(pq.read_metadata(file).num_rows for file in files)

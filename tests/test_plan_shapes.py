@@ -81,8 +81,10 @@ def test_the_summary_shuffles_content_once_and_only_aggregates_it_after_the_join
     summary.toArrow()
     summary.explain()
     final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
-    directly_from_scan = r"- Exchange .*\n(?:.*(?:Filter|ColumnarToRow).*\n)*.*FileScan parquet \[[^\]]*content"
-    assert len(re.findall(directly_from_scan, final)) == 1
+    # Each of the two language families takes its own blobs out of the scan, and no Exchange carries any others.
+    scan = r"(?:.*(?:Filter|ColumnarToRow|Generate|Project).*\n)*.*FileScan parquet \[[^\]]*content"
+    assert len(re.findall(rf"- Exchange .*\n.*Project.*\n.*BroadcastHashJoin.*LeftSemi.*\n{scan}", final)) == 2
+    assert not re.search(rf"- Exchange .*\n{scan}", final)
     assert not re.search(r"- Exchange .*\n.*first\(content", final)
 
 

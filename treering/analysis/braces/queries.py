@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treering.analysis.braces import facts, fallback, targets, validation
 from treering.analysis.calls import call_graph
-from treering.sources.tables import read_table, read_trees
+from treering.sources.tables import read_history, read_table, read_trees
+from treering.sources.working_trees import addressed
 
 
 def known_class_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +22,7 @@ def brace_syntax_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def draft_syntax_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The files of unfinished commits that do not parse, so that they are mended before they reach the metrics."""
-    return validation.unparsable_drafts(read_table(spark, folder, "draft_files"))
+    return validation.unparsable_files(*addressed(read_table(spark, folder, "draft_files")))
 
 
 def fallback_brace_methods(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,31 +60,36 @@ def csharp_method_facts(spark: SparkSession, folder: str) -> DataFrame:
     return facts.method_facts(*read_trees(spark, folder), ["csharp"])
 
 
+def _call_targets(spark: SparkSession, folder: str, *languages: str) -> DataFrame:
+    entries, blobs, commits = read_history(spark, folder)
+    return targets.call_targets(entries, blobs, languages, commits)
+
+
 def java_call_targets(spark: SparkSession, folder: str) -> DataFrame:
     """What each Java method calls and refers to, using local types and static imports."""
-    return targets.call_targets(*read_trees(spark, folder), ["java"])
+    return _call_targets(spark, folder, "java")
 
 
 def js_ts_call_targets(spark: SparkSession, folder: str) -> DataFrame:
     """What each JavaScript and TypeScript method calls and refers to, using local types and import aliases."""
-    return targets.call_targets(*read_trees(spark, folder), ["javascript", "typescript"])
+    return _call_targets(spark, folder, "javascript", "typescript")
 
 
 def go_call_targets(spark: SparkSession, folder: str) -> DataFrame:
     """What each Go method calls and refers to, using receiver names and local types."""
-    return targets.call_targets(*read_trees(spark, folder), ["go"])
+    return _call_targets(spark, folder, "go")
 
 
 def rust_call_targets(spark: SparkSession, folder: str) -> DataFrame:
     """What each Rust method calls and refers to, using the types of ``let`` bindings."""
-    return targets.call_targets(*read_trees(spark, folder), ["rust"])
+    return _call_targets(spark, folder, "rust")
 
 
 def csharp_call_targets(spark: SparkSession, folder: str) -> DataFrame:
     """What each C# method calls and refers to, using the types of constructed locals."""
-    return targets.call_targets(*read_trees(spark, folder), ["csharp"])
+    return _call_targets(spark, folder, "csharp")
 
 
 def brace_call_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The call graph behind the fan-in of the brace languages, resolved from source across files and languages."""
-    return call_graph(targets.source_classes(*read_trees(spark, folder)))
+    return call_graph(targets.source_classes(*read_history(spark, folder)))

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from treering.analysis.braces.facts import blob_facts, brace_sources, declared_names
 from treering.analysis.braces.rules import BRACE_LANGUAGES
 from treering.analysis.files import tracked_files
-from treering.analysis.variants import VARIANT_CLASS, ClassTable, with_variant
-from treering.concurrency import concurrently
+from treering.analysis.timeline import ERA, LANE, SourceHistory, with_items
+from treering.analysis.variants import VARIANT_CLASS, ClassTable, one_per_variant, with_variant
 from treering.functions.paths import qualified
+from treering.operators.bloom import BloomFilter
+from treering.operators.intervals import INTERVAL, join_overlapping, sole_holders
 from treering.operators.joins import join_summary
 from treering.schemas import FILE, METHOD_MEASURES, SNAPSHOT, SOURCE
-from treering.workspace import materialize
+from treering.workspace import materialize, materialize_bucketed
 
 _NAME = [*SNAPSHOT, "simple_name"]
+_NAME_IN_ERA = [*ERA, "simple_name"]
 _METHOD_FIELDS = ["method_simple_name", *METHOD_MEASURES, "instance_vars"]
 
 
@@ -38,40 +41,38 @@ def known_class_names(entries: DataFrame, blobs: DataFrame) -> DataFrame:
     )
 
 
-def blob_classes(facts: DataFrame, method_fields: Sequence[str]) -> DataFrame:
+def blob_classes(facts: DataFrame, method_fields: Sequence[str], source: Sequence[str] = SOURCE) -> DataFrame:
     """One row per class of each blob, with the given fields of its ``methods`` in source order."""
     method = F.when(F.col("method_pos").isNotNull(), F.struct("method_pos", *method_fields))
     return (
         facts.where("class_pos IS NOT NULL")
-        .groupBy(*SOURCE, "class_pos", "class_simple_name")
+        .groupBy(*source, "class_pos", "class_simple_name")
         .agg(F.sort_array(F.collect_list(method)).alias("methods"))
     )
 
 
-def _with_known_classes(files: DataFrame, facts: DataFrame, languages: Sequence[str]) -> DataFrame:
-    """Give each file in these languages a map ``known`` from the names that it uses to unambiguous classes."""
-    declared = facts.select(*SOURCE, F.explode("declared_names").alias("simple_name"))
-    unambiguous = (
-        _declarations(files, declared)
-        .groupBy(*_NAME)
-        .agg(F.count("*").alias("candidates"), F.first("class_name").alias("class_name"))
-        .where("candidates = 1")
+def _with_known_classes(history: SourceHistory, versions: DataFrame) -> DataFrame:
+    """Give each of these versions a map ``known`` from the names that it uses to unambiguous classes.
+
+    A version is cut only where one of those names changes its meaning.
+    """
+    declared = history.in_versions("explode(declared_names) AS simple_name")
+    claims = declared.withColumn("class_name", qualified("file_path", "simple_name"))
+    unambiguous = sole_holders(claims, _NAME_IN_ERA, "class_name")
+    # Most identifiers never name a class anywhere in their repository; they drop out before they are shuffled.
+    names = history.facts.selectExpr(
+        *LANE, "explode(array_union(type_names, flatten(call_sites.owners))) AS simple_name"
     )
-    # Most identifiers never name a class anywhere in their repository; they drop out before snapshots multiply them.
-    names = facts.selectExpr(*SOURCE, "explode(array_union(type_names, flatten(call_sites.owners))) AS simple_name")
-    in_repository = ["repo", "simple_name"]
-    used = join_summary(names.distinct(), declared.select(*in_repository).distinct(), in_repository, "left_semi")
-    entry = F.when(F.col("class_name").isNotNull(), F.struct("simple_name", "class_name"))
-    mentions = files.where(F.col("language").isin(*languages)).join(used, SOURCE, "left")
-    return (
-        join_summary(mentions, unambiguous, _NAME, "left")
-        .groupBy(*FILE, "blob_id", "language")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("known"))
+    used = BloomFilter(declared, ["repo", "simple_name"]).candidates(names).distinct()
+    meanings = join_overlapping(versions.join(used, LANE), unambiguous, _NAME_IN_ERA)
+    known = with_items(
+        versions, meanings.withColumn("known", F.struct("simple_name", "class_name", *INTERVAL)), "known"
     )
+    return known.withColumn("known", F.map_from_entries("known"))
 
 
 def _resolve(files: DataFrame, facts: DataFrame) -> DataFrame:
-    classes = files.join(blob_classes(facts, [*_METHOD_FIELDS, "call_sites", "type_names"]), SOURCE)
+    classes = files.join(blob_classes(facts, [*_METHOD_FIELDS, "call_sites", "type_names"], LANE), LANE)
     owner = """coalesce(
         get(array_compact(transform(site.owners, name -> known[name])), 0), if(site.own, class_name, null))"""
     methods = f"""transform(methods, method -> struct(
@@ -84,22 +85,30 @@ def _resolve(files: DataFrame, facts: DataFrame) -> DataFrame:
     return named.selectExpr(*VARIANT_CLASS, "class_name", "language", f"{methods} AS methods")
 
 
-def source_classes(entries: DataFrame, blobs: DataFrame, languages: Sequence[str] = BRACE_LANGUAGES) -> ClassTable:
+def source_classes(
+    entries: DataFrame,
+    blobs: DataFrame,
+    commits: DataFrame | None = None,
+    languages: Sequence[str] = BRACE_LANGUAGES,
+    set_aside: DataFrame | None = None,
+) -> ClassTable:
     """The classes of these languages, in the same shape as those read from parser output.
 
-    Names are known across all brace languages, whichever of them are asked for.
+    Names are known across all brace languages, whichever of them are asked for. Sources that are ``set_aside`` have no
+    classes, but still declare their names.
     """
-    sources = brace_sources(entries, blobs, BRACE_LANGUAGES)
-    files, facts = concurrently(
-        entries.sparkSession,
-        lambda: materialize(tracked_files(entries, BRACE_LANGUAGES)),
-        lambda: materialize(blob_facts(sources, languages, with_call_sites=True)),
-    )
-    in_context = materialize(with_variant(_with_known_classes(files, facts, languages), "blob_id", "known"))
-    return ClassTable.build(in_context, lambda variants: _resolve(variants, facts))
-
-
-def call_targets(entries: DataFrame, blobs: DataFrame, languages: Sequence[str]) -> DataFrame:
+    facts = blob_facts(brace_sources(entries, blobs, BRACE_LANGUAGES), languages, with_call_sites=True)
+    history = SourceHistory.of(entries, commits, BRACE_LANGUAGES, facts)
+    versions = history.versions.where(F.col("language").isin(*languages))
+    if set_aside is not None:
+        versions = versions.join(set_aside, SOURCE, "left_anti")
+    in_context = materialize_bucketed(with_variant(_with_known_classes(history, versions), "blob_id", "known"), LANE)
+    return ClassTable.build(history.timeline, in_context, _resolve(one_per_variant(in_context), history.facts))
+
+
+def call_targets(
+    entries: DataFrame, blobs: DataFrame, languages: Sequence[str], commits: DataFrame | None = None
+) -> DataFrame:
     """What each method in these languages calls, and which known classes it refers to."""
-    table, columns = source_classes(entries, blobs, languages), ["method_name", "direct_calls", "class_refs"]
+    table, columns = source_classes(entries, blobs, commits, languages), ["method_name", "direct_calls", "class_refs"]
     return table.in_snapshots(table.methods(*columns)).select(*SNAPSHOT, "class_name", *columns)

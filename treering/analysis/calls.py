@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from treering.analysis.cohesion import method_total, with_cohesion
 from treering.analysis.fanin import with_fanin
-from treering.analysis.variants import PAGE, VARIANT, VARIANT_CLASS, ClassTable, distinct_in_pages
+from treering.analysis.timeline import PAGE
+from treering.analysis.variants import VARIANT, VARIANT_CLASS, ClassTable, distinct_in_pages
 from treering.operators.joins import join_summary
 from treering.schemas import CLASS_ENTRY, CLASS_METRICS, METHOD_METRICS, SNAPSHOT
 from treering.session import spread

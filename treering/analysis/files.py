@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from treering.functions import text
 from treering.functions.paths import is_git_internal, language_of
+from treering.operators.bloom import BloomFilter, semi_join
 from treering.operators.joins import crowded_keys, join_in_lanes
 from treering.schemas import BLOB, FILE, FILE_MEASURES, METHOD_MEASURES, SNAPSHOT, SOURCE
 from treering.session import spread
@@ -25,7 +26,8 @@ _TEXT_MEASURES = {
 }
 
 
-def _classified(entries: DataFrame, languages: Iterable[str] | None = None) -> DataFrame:
+def classified(entries: DataFrame, languages: Iterable[str] | None = None) -> DataFrame:
+    """The tree entries with their language, repeats included, leaving out version-control internals."""
     path = F.col("file_path")
     files = entries.where(~is_git_internal(path)).select(*FILE, "blob_id", language_of(path).alias("language"))
     return files if languages is None else files.where(F.col("language").isin(*languages))
@@ -33,17 +35,17 @@ def _classified(entries: DataFrame, languages: Iterable[str] | None = None) -> D
 
 def tracked_files(entries: DataFrame, languages: Iterable[str] | None = None) -> DataFrame:
     """Each file of each snapshot once, with its blob and language, leaving out version-control internals."""
-    return spread(_classified(entries, languages), *FILE).distinct()
+    return spread(classified(entries, languages), *FILE).distinct()
 
 
 def sources_in(entries: DataFrame, blobs: DataFrame, languages: Iterable[str]) -> DataFrame:
     """Each blob's content, once for every one of these languages in which some file uses it.
 
-    Repeats are removed after the join, on its partitioning. Calls for different languages within one query therefore
-    share a single shuffle of the content.
+    Blobs of other languages and binary files drop out at the scan. The rest are shuffled once: repeats are removed
+    after the join, on its partitioning.
     """
-    used = _classified(entries, languages).select(*SOURCE).distinct()
-    return spread(blobs, *BLOB).join(used, BLOB).dropDuplicates(SOURCE)
+    used = classified(entries, languages).select(*SOURCE).distinct()
+    return spread(BloomFilter(used, BLOB).candidates(blobs), *BLOB).join(used, BLOB).dropDuplicates(SOURCE)
 
 
 def methods_in_snapshots(files: DataFrame, blob_methods: DataFrame) -> DataFrame:
@@ -101,13 +103,13 @@ def file_metrics(entries: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def blobs_used_by(entries: DataFrame, blobs: DataFrame) -> DataFrame:
-    """The blobs that these tree entries point to."""
-    return blobs.join(entries.select(*BLOB).distinct(), BLOB, "left_semi")
+    """The blobs that these tree entries point to. The content of the others is not shuffled."""
+    return semi_join(blobs, entries, BLOB)
 
 
 def restrict_trees(entries: DataFrame, blobs: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The entries of the given snapshots and the blobs that those entries use."""
-    chosen = entries.join(snapshots.select(*SNAPSHOT), SNAPSHOT, "left_semi")
+    chosen = semi_join(entries, snapshots, SNAPSHOT)
     return chosen, blobs_used_by(chosen, blobs)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -44,8 +45,8 @@ _MODULE = record(
     ("functions", records(("name returns", STRING), ("imports_above", INT))),
     ("index", _INDEX),
     ("classes", _CLASSES),
-    ("expressions called chained", STRINGS),
-    ("longest_chain", INT),
+    ("expressions", STRINGS),
+    ("demands", records(("kind origin method", STRING))),
 )
 
 
@@ -60,9 +61,9 @@ def parsed_blobs(entries: DataFrame, blobs: DataFrame, with_bodies: bool = True)
     return parsed.select(*SOURCE, "parsed.*")
 
 
-def with_modules(files: DataFrame, parsed: DataFrame) -> DataFrame:
+def with_modules(files: DataFrame, parsed: DataFrame, source: Sequence[str] = SOURCE) -> DataFrame:
     """Join Python files to their parsed blobs and name them. A file without a blob is an empty, valid module."""
-    return files.join(parsed, SOURCE, "left").withColumns(
+    return files.join(parsed, list(source), "left").withColumns(
         {"module": module_name(F.col("file_path")), "status": F.coalesce("status", F.lit("ok"))}
     )
 
@@ -73,10 +74,10 @@ def module_statuses(entries: DataFrame, blobs: DataFrame) -> DataFrame:
     return modules.select(*FILE, "module", "status")
 
 
-def measured_classes(parsed: DataFrame) -> DataFrame:
+def measured_classes(parsed: DataFrame, source: Sequence[str] = SOURCE) -> DataFrame:
     """The classes of each blob that get metrics, with their standing methods."""
-    classes = parsed.select(*SOURCE, F.inline("classes"))
-    return classes.selectExpr(*SOURCE, "name AS class_simple_name", "filter(methods, m -> m.standing) AS methods")
+    classes = parsed.select(*source, F.inline("classes"))
+    return classes.selectExpr(*source, "name AS class_simple_name", "filter(methods, m -> m.standing) AS methods")
 
 
 def method_facts(entries: DataFrame, blobs: DataFrame) -> DataFrame:

@@ -7,25 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from treering.analysis.python import flow, metrics, modules
 from treering.analysis.python.symbols import PythonSymbols
 from treering.analysis.variants import ClassTable
-from treering.sources.tables import read_trees
+from treering.sources.tables import read_history
 
 
 def _declarations(spark: SparkSession, folder: str) -> PythonSymbols:
-    return PythonSymbols(*read_trees(spark, folder), with_bodies=False)
+    return PythonSymbols(*read_history(spark, folder), with_bodies=False)
 
 
 def _resolved_classes(spark: SparkSession, folder: str) -> ClassTable:
-    return flow.resolved_classes(PythonSymbols(*read_trees(spark, folder)))
+    return flow.resolved_classes(PythonSymbols(*read_history(spark, folder)))
 
 
 def python_modules(spark: SparkSession, folder: str) -> DataFrame:
     """The module name of each Python file, and whether it can be analysed."""
-    return modules.module_statuses(*read_trees(spark, folder))
+    return modules.module_statuses(*read_history(spark, folder))
 
 
 def python_method_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Every Python method with its complexity, size, parameters, call count and instance variables."""
-    return modules.method_facts(*read_trees(spark, folder))
+    return modules.method_facts(*read_history(spark, folder))
 
 
 def python_class_index(spark: SparkSession, folder: str) -> DataFrame:

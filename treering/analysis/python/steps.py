@@ -20,6 +20,8 @@ from typing import NamedTuple
 
 # Where a step stands: its level, and its index in that level.
 Place = tuple[int, int]
+# Where the class of a value can come from: an "own" class, a "name", or the "result" of a method.
+Origin = tuple[str, str]
 
 
 class Step(NamedTuple):
@@ -62,30 +64,30 @@ class Usage:
     """What a file needs from its snapshot."""
 
     import_aliases: set[str]
-    # The expressions that might name a class, the names that are called, and those whose result is used again.
+    # The expressions that might name a class, and each called method with an origin that its receiver can have.
     expressions: set[str | None] = field(default_factory=set)
-    called: set[str | None] = field(default_factory=set)
-    chained: set[str | None] = field(default_factory=set)
-    # The greatest number of calls that each work on the result of the one before.
-    longest_chain: int = 0
+    demands: set[tuple[str, str, str]] = field(default_factory=set)
 
     def as_record(self) -> dict:
-        names = {kind: sorted(getattr(self, kind) - {None}) for kind in ("expressions", "called", "chained")}
-        return {**names, "longest_chain": self.longest_chain}
+        return {"expressions": sorted(self.expressions - {None}), "demands": sorted(self.demands)}
 
 
 class StepRecorder:
     """Collects the steps of one method. Equal steps are recorded once."""
 
     def __init__(
-        self, usage: Usage, constructor: StepRecorder | None = None, annotations: Iterable[tuple[str, str]] = ()
+        self,
+        usage: Usage,
+        own_class: str,
+        constructor: StepRecorder | None = None,
+        annotations: Iterable[tuple[str, str]] = (),
     ) -> None:
-        self._usage = usage
+        self._usage, self._own_class = usage, own_class
         self._initial = constructor._bindings if constructor else {}
-        self._initial_chains = constructor._chains if constructor else {}
+        self._initial_origins = constructor._origins if constructor else {}
         self._levels: dict[int, list[Step]] = {}
         self._places: dict[Step, Place] = {}
-        self._chains: dict[Place, int] = {}
+        self._origins: dict[Place, set[Origin]] = {}
         self._calls: set[Place | None] = set()
         self._bindings = {name: self._record(Step("named", expression=expression)) for name, expression in annotations}
 
@@ -120,15 +122,18 @@ class StepRecorder:
         return self._places[step]
 
     def _note_usage(self, step: Step, inputs: set[Place]) -> None:
-        usage, place = self._usage, self._places[step]
         if step.operation == "initial":
-            self._chains[place] = self._initial_chains[step.source]
-            return
-        self._chains[place] = max((self._chains[earlier] for earlier in inputs), default=0) + (step.name is not None)
-        usage.expressions.add(step.expression)
-        usage.called.add(step.name)
-        usage.chained.update(self._levels[level][index].name for level, index in inputs)
-        usage.longest_chain = max(usage.longest_chain, self._chains[place])
+            origins = self._initial_origins[step.source]
+        elif step.operation in ("self", "bare"):
+            origins = {("own", self._own_class)}
+        else:
+            origins = set().union(*(self._origins[earlier] for earlier in inputs))
+        if step.name:
+            self._usage.demands.update((*origin, step.name) for origin in origins)
+            # A member that is not found leaves the class of its receiver.
+            origins = {("result", step.name), *(origins if step.operation == "member" else ())}
+        self._usage.expressions.add(step.expression)
+        self._origins[self._places[step]] = origins | {("name", step.expression)} if step.expression else origins
 
     def _read(self, variable: str | None) -> Place | None:
         if variable not in self._bindings and variable in self._initial and variable.startswith("self."):

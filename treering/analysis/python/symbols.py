@@ -1,4 +1,8 @@
-"""The symbol tables of Python snapshots: classes, imports, names in scope, annotations and inheritance."""
+"""The symbol tables of Python snapshots: classes, imports, names in scope, annotations and inheritance.
+
+Symbols hold for intervals of the :mod:`~treering.analysis.timeline`, so a name is resolved again only where its file or
+its meaning changes. Only the public tables are repeated for each snapshot.
+"""
 
 from __future__ import annotations
 
@@ -7,129 +11,126 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treering.analysis.files import tracked_files
+from treering.analysis.python.inheritance import look_up_methods
 from treering.analysis.python.modules import PYTHON, measured_classes, parsed_blobs, with_modules
-from treering.concurrency import concurrently
+from treering.analysis.timeline import ERA, LANE, VERSION, SourceHistory, with_items
 from treering.functions.paths import qualified, relative_module
-from treering.operators.graphs.paths import shortest_paths
+from treering.functions.per_row import evaluated_once
+from treering.operators.intervals import INTERVAL, join_overlapping, merged, sole_holders
 from treering.operators.joins import join_summary, union_all
-from treering.schemas import FILE, SNAPSHOT, SOURCE
-from treering.workspace import materialize
+from treering.schemas import SNAPSHOT
+from treering.workspace import materialize_bucketed
 
-_FILE_SOURCE = [*FILE, "blob_id", "language"]
-_NAME = [*SNAPSHOT, "simple_name"]
+_NAME = [*ERA, "simple_name"]
+_SPAN = [*VERSION, *INTERVAL]
 
 
 class PythonSymbols:
     """Symbol tables for all snapshots at once. Those that several others build on are written once."""
 
-    def __init__(self, entries: DataFrame, blobs: DataFrame, with_bodies: bool = True) -> None:
-        self.files, self.parsed = concurrently(
-            entries.sparkSession,
-            lambda: materialize(tracked_files(entries, PYTHON)),
-            lambda: materialize(parsed_blobs(entries, blobs, with_bodies)),
-        )
-
-    def _in_files(self, *expressions: str) -> DataFrame:
-        """Evaluate expressions once per blob, and repeat the rows for each file that holds the blob."""
-        return self.files.join(self.parsed.selectExpr(*SOURCE, *expressions), SOURCE)
+    def __init__(
+        self, entries: DataFrame, blobs: DataFrame, commits: DataFrame | None = None, with_bodies: bool = True
+    ) -> None:
+        self._history = SourceHistory.of(entries, commits, PYTHON, parsed_blobs(entries, blobs, with_bodies))
+        self.timeline, self.parsed = self._history.timeline, self._history.facts
 
     def _class_keys(self) -> DataFrame:
-        return self._in_files("inline(index)").withColumn("class_name", qualified("file_path", "simple_name"))
-
-    def _simple_names(self) -> DataFrame:
-        keys = self._class_keys().groupBy(*_NAME)
-        return keys.agg(F.expr("sum(definitions) = 1 AS is_unique"), F.first("class_name").alias("target"))
+        return self._history.in_versions("inline(index)").withColumn(
+            "class_name", qualified("file_path", "simple_name")
+        )
 
     def class_index(self) -> DataFrame:
         """Every class key of every snapshot, with its methods and whether its simple name is unambiguous."""
-        key = ["class_name", "file_path", "simple_name", "definitions"]
-        indexed = join_summary(self._class_keys(), self._simple_names(), _NAME)
-        return indexed.selectExpr(*SNAPSHOT, *key, "method_names AS methods", "size(bases) AS base_count", "is_unique")
+        columns = ["class_name", "file_path", "simple_name", "definitions", "methods", "base_count"]
+        described = self._class_keys().withColumns({"methods": F.col("method_names"), "base_count": F.size("bases")})
+        keys, name = self.timeline.in_snapshots(described, *columns), [*SNAPSHOT, "simple_name"]
+        return join_summary(keys, keys.groupBy(*name).agg(F.expr("sum(definitions) = 1 AS is_unique")), name)
 
     def _import_hits(self) -> DataFrame:
-        """Every reading of an import that finds a target. Of those at one ``position``, the highest ``rank`` binds.
+        """Every reading of an import with each file that can be its module. It is ``valid`` if that has the target.
 
         ``from M import x`` can mean class x of M or module M.x, with M taken from the root or from the file's folder.
         """
-        importable = (
-            with_modules(self.files, self.parsed.selectExpr(*SOURCE, "status", "index.simple_name AS class_names"))
-            .where("status = 'ok' AND module != ''")
-            .groupBy(*SNAPSHOT, "module")
-            .agg(F.min(F.struct("file_path", "class_names")).alias("found"))
-        )
-        imports = self._in_files("expressions", "posexplode(imports) AS (position, item)").select("*", "item.*")
+        listed = self.parsed.selectExpr(*LANE, "status", "index.simple_name AS class_names")
+        modules = with_modules(self._history.versions, listed, LANE).where("status = 'ok' AND module != ''")
+        importable = merged(modules.withColumnRenamed("file_path", "found"), [*ERA, "module", "found", "class_names"])
+        imports = self._history.in_versions("expressions", "posexplode(imports) AS (position, item)")
         nearby = relative_module(F.col("file_path"), F.expr("greatest(level, 1)"), F.col("module"))
-        readings = imports.select(
-            "*",
-            F.expr("if(level = 0, module, null) AS rooted"),
-            F.when(F.col("name").isNotNull(), F.nullif(nearby, F.lit(""))).alias("nearby"),
+        readings = (
+            imports.select("*", "item.*")
+            .withColumn("rooted", F.expr("if(level = 0, module, null)"))
+            .withColumn("nearby", F.when(F.col("name").isNotNull(), F.nullif(nearby, F.lit(""))))
         ).selectExpr(
-            *_FILE_SOURCE,
+            *_SPAN,
             "position",
             "alias",
             "name",
             "transform(filter(expressions, e -> startswith(e, alias || '.')), e -> split_part(e, '.', 2)) AS wanted",
             """stack(4,
-                4, 'class', rooted,
-                3, 'module', if(name IS NULL, module, rooted || '.' || name),
-                2, 'class', nearby,
-                1, 'module', nearby || '.' || name) AS (rank, kind, module)""",
+                1, 'class', rooted,
+                2, 'module', if(name IS NULL, module, rooted || '.' || name),
+                3, 'class', nearby,
+                4, 'module', nearby || '.' || name) AS (rank, kind, module)""",
         )
-        return (
-            join_summary(readings.where("module IS NOT NULL"), importable, [*SNAPSHOT, "module"])
-            .where("kind = 'module' OR array_contains(found.class_names, name)")
-            .selectExpr(
-                *_FILE_SOURCE,
-                "position",
-                "rank",
-                "alias",
-                "kind",
-                "concat_ws('.', found.file_path, if(kind = 'class', name, null)) AS target",
-                "array_intersect(wanted, found.class_names) AS offered",
-            )
+        return join_overlapping(readings.where("module IS NOT NULL"), importable, [*ERA, "module"]).withColumns(
+            {
+                "valid": F.expr("kind = 'module' OR array_contains(class_names, name) IS TRUE"),
+                "target": F.expr("concat_ws('.', found, if(kind = 'class', name, null))"),
+                "offered": F.array_intersect("wanted", "class_names"),
+            }
         )
 
-    @staticmethod
-    def _bindings(hits: DataFrame) -> DataFrame:
-        """Per file, the ``bindings`` that its hits make, latest first."""
-        hit = F.struct("position", "rank", "alias", "kind", "target", "offered")
-        ordered = hits.groupBy(*_FILE_SOURCE).agg(F.sort_array(F.collect_list(hit), asc=False).alias("hits"))
-        best = "filter(hits, (hit, index) -> hit.rank IS NULL OR NOT hit.position <=> get(hits, index - 1).position)"
-        return ordered.selectExpr(*_FILE_SOURCE, f"{best} AS bindings")
+    def _bindings(self, hits: DataFrame) -> DataFrame:
+        """The versions, cut where their ``bindings`` change, with the latest binding first.
+
+        Of the files with one module name the least counts, and of the valid readings of an import the first.
+        """
+        fields = ["rank", "found", "valid", "position", "alias", "kind", "target", "offered", *INTERVAL]
+        hit = F.struct(F.expr("-position AS age"), *fields)
+        return (
+            with_items(self._history.versions, hits.withColumn("hits", hit), "hits")
+            .withColumn("readings", F.expr(f"filter({_first_of_each('hits', 'position', 'rank')}, hit -> hit.valid)"))
+            .withColumn("bindings", F.expr(_first_of_each("readings", "position")))
+            .select(*_SPAN, "bindings")
+            .transform(evaluated_once, "bindings")
+        )
 
     def import_bindings(self) -> DataFrame:
         """The class or module of its own snapshot that each import alias ends up standing for."""
-        bindings = self._bindings(self._import_hits()).select(*FILE, F.inline("bindings"))
-        return bindings.groupBy(*FILE, "alias", "kind").agg(F.max_by("target", "position").alias("target"))
+        bindings = self._bindings(self._import_hits()).select(*_SPAN, F.inline("bindings"))
+        last = bindings.groupBy(*_SPAN, "alias", "kind").agg(F.max_by("target", "position").alias("target"))
+        return self.timeline.in_snapshots(last, "file_path", "alias", "kind", "target")
 
     @cached_property
     def scopes(self) -> DataFrame:
-        """Per file, the classes that its ``names`` mean and that its top-level ``functions`` return, as maps.
+        """Per version, the classes that its ``names`` mean and that its top-level ``functions`` return, as maps.
 
         A name means what was imported under it, else the file's own class, else the snapshot's only such class. The
         last two are treated as bindings made before any import.
         """
-        own = self._class_keys().selectExpr(*_FILE_SOURCE, "-1 AS position", "simple_name", "class_name AS target")
-        other = self._in_files("-2 AS position", "explode(array_except(expressions, index.simple_name)) AS simple_name")
-        unique = join_summary(other, self._simple_names().where("is_unique"), _NAME).select(*own.columns)
-        implicit = own.unionByName(unique).withColumnRenamed("simple_name", "alias").withColumn("kind", F.lit("class"))
-        files = self._bindings(union_all([self._import_hits(), implicit])).join(self.parsed, SOURCE)
+        own = self._class_keys().selectExpr(*_SPAN, "-1 AS position", "simple_name", "class_name")
+        other = self._history.in_versions(
+            "-2 AS position", "explode(array_except(expressions, index.simple_name)) AS simple_name"
+        )
+        unique = join_overlapping(other, sole_holders(self._class_keys(), _NAME, "class_name", "definitions"), _NAME)
+        implicit = own.unionByName(unique).selectExpr(
+            *_SPAN, "position", "simple_name AS alias", "'class' AS kind", "class_name AS target", "true AS valid"
+        )
+        files = self._bindings(union_all([self._import_hits(), implicit])).join(self.parsed, LANE)
         names = f"transform(expressions, text -> struct(text AS name, {_meaning('text', 'size(imports)')} AS class))"
         functions = f"transform(functions, f -> struct(f.name, {_meaning('f.returns', 'f.imports_above')} AS class))"
-        return materialize(
-            files.selectExpr(
-                *_FILE_SOURCE,
-                f"map_filter(map_from_entries({names}), (name, class) -> class IS NOT NULL) AS names",
-                f"{_last_resolved(functions)} AS functions",
-            )
+        scopes = files.selectExpr(
+            *_SPAN,
+            f"map_filter(map_from_entries({names}), (name, class) -> class IS NOT NULL) AS names",
+            f"{_last_resolved(functions)} AS functions",
         )
+        return materialize_bucketed(scopes, LANE)
 
-    def _classes(self) -> DataFrame:
+    def classes(self) -> DataFrame:
         """Per class key: its ``method_names``, its resolved ``bases``, and a map of what each method ``returns``."""
         returns = "transform(returns, method -> struct(method.name, names[method.expression] AS class))"
-        return self.scopes.join(self.parsed.select(*SOURCE, F.inline("index")), SOURCE).selectExpr(
-            *SNAPSHOT,
+        return self.scopes.join(self.parsed.select(*LANE, F.inline("index")), LANE).selectExpr(
+            *_SPAN,
             "file_path || '.' || simple_name AS class_name",
             "method_names",
             "array_distinct(array_compact(transform(bases, base -> names[base]))) AS bases",
@@ -138,22 +139,20 @@ class PythonSymbols:
 
     def base_classes(self) -> DataFrame:
         """The inheritance edges that resolve within their snapshot."""
-        return self._classes().select(*SNAPSHOT, "class_name", F.explode("bases").alias("base_class"))
-
-    def ancestors(self) -> DataFrame:
-        """Each class with itself and everything it inherits from as ``owner_class``, and what that owner defines."""
-        edges = self.base_classes().toDF(*SNAPSHOT, "source", "target")
-        inherited = shortest_paths(edges, SNAPSHOT).toDF(*SNAPSHOT, "class_name", "owner_class", "depth")
-        owners = self._classes().selectExpr(*SNAPSHOT, "class_name AS owner_class", "method_names", "returns")
-        own = owners.selectExpr("*", "owner_class AS class_name", "0 AS depth")
-        return own.unionByName(inherited.join(owners, [*SNAPSHOT, "owner_class"]))
+        edges = self.classes().withColumn("base_class", F.explode("bases"))
+        return self.timeline.in_snapshots(edges, "class_name", "base_class")
 
     def inherited_methods(self) -> DataFrame:
         """For each method that a class has or inherits, the nearest class that defines it; ties go by name."""
+        requests = self.classes().selectExpr(
+            *VERSION,
+            "array(struct(class_name, string(null) AS method, class_name AS at, 0 AS depth, first, last)) AS lookups",
+            "cast(array() AS array<struct<origin: string, method: string>>) AS sequels",
+        )
+        answers = look_up_methods(self.classes(), requests).select("repo", F.inline("answers"))
         return (
-            self.ancestors()
-            .withColumn("method_simple_name", F.explode("method_names"))
-            .groupBy("commit_hash", "repo", "class_name", "method_simple_name")
+            self.timeline.in_snapshots(answers, "class_name", "method", "owner_class", "depth")
+            .groupBy("commit_hash", "repo", "class_name", F.col("method").alias("method_simple_name"))
             .agg(F.min(F.struct("depth", "owner_class")).alias("nearest"))
             .select(*SNAPSHOT, "class_name", "method_simple_name", "nearest.owner_class", "nearest.depth")
         )
@@ -161,22 +160,30 @@ class PythonSymbols:
     def annotation_types(self) -> DataFrame:
         """The parameter and return annotations that name a class of their snapshot."""
         annotated = (
-            measured_classes(self.parsed)
-            .selectExpr(*SOURCE, "class_simple_name", "explode(methods) AS method")
-            .selectExpr(*SOURCE, "class_simple_name || '.' || method.name AS owner", "inline(method.annotations)")
+            measured_classes(self.parsed, LANE)
+            .selectExpr(*LANE, "class_simple_name", "explode(methods) AS method")
+            .selectExpr(*LANE, "class_simple_name || '.' || method.name AS owner", "inline(method.annotations)")
         )
-        parameters = self.scopes.join(annotated, SOURCE).selectExpr(
-            *SNAPSHOT, "'parameter'", "file_path || '.' || owner", "name", "names[expression]"
+        when = ["repo", *INTERVAL]
+        parameters = self.scopes.join(annotated, LANE).selectExpr(
+            *when, "'parameter'", "file_path || '.' || owner", "name", "names[expression]"
         )
-        methods = self._classes().select("*", F.explode("returns"))
+        methods = self.classes().select("*", F.explode("returns"))
         functions = self.scopes.select("*", F.explode("functions"))
         kinds = [
             parameters,
-            methods.selectExpr(*SNAPSHOT, "'method_return'", "class_name || '.' || key", "''", "value"),
-            functions.selectExpr(*SNAPSHOT, "'function_return'", "file_path || '.' || key", "''", "value"),
+            methods.selectExpr(*when, "'method_return'", "class_name || '.' || key", "''", "value"),
+            functions.selectExpr(*when, "'function_return'", "file_path || '.' || key", "''", "value"),
         ]
-        columns = [*SNAPSHOT, "kind", "owner", "parameter_name", "annotated_class"]
-        return union_all(rows.toDF(*columns) for rows in kinds).where("annotated_class IS NOT NULL").distinct()
+        columns = ["kind", "owner", "parameter_name", "annotated_class"]
+        resolved = union_all(rows.toDF(*when, *columns) for rows in kinds).where("annotated_class IS NOT NULL")
+        return self.timeline.in_snapshots(resolved, *columns).distinct()
+
+
+def _first_of_each(items: str, *fields: str) -> str:
+    """SQL for the sorted hits that are no imports, or differ from the hit before them in some of these fields."""
+    same = " AND ".join(f"item.{field} <=> get({items}, index - 1).{field}" for field in fields)
+    return f"filter({items}, (item, index) -> item.rank IS NULL OR NOT ({same}))"
 
 
 def _meaning(expression: str, visible: str) -> str:

@@ -104,7 +104,7 @@ def _index_entry(definitions: list[ast.ClassDef]) -> dict:
 
 def _measured_class(node: ast.ClassDef, key: dict, with_bodies: bool, usage: Usage) -> dict:
     last = {method.name: method for method in _methods(node)}
-    constructor = StepRecorder(usage)
+    constructor = StepRecorder(usage, node.name)
     for method in _methods(node):
         if with_bodies and method.name == "__init__":
             constructor.follow(_in_source_order(method)).forget_locals()
@@ -112,7 +112,7 @@ def _measured_class(node: ast.ClassDef, key: dict, with_bodies: bool, usage: Usa
     for method in _methods(node):
         named = [parameter for parameter in (*method.args.args, *method.args.kwonlyargs) if parameter.arg != "self"]
         annotations = _annotations((parameter.arg, parameter.annotation) for parameter in named)
-        recorder = StepRecorder(usage, constructor, annotations)
+        recorder = StepRecorder(usage, node.name, constructor, annotations)
         methods.append({"name": method.name, "standing": last[method.name] is method, "annotations": annotations})
         if with_bodies:
             nodes = _in_source_order(method)

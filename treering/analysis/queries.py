@@ -9,7 +9,7 @@ from treering.analysis.snapshots import CodeAnalysis, summarize_trees
 from treering.analysis.variants import ClassTable
 from treering.sinks.tables import write_quarantine
 from treering.sources.parser_output import read_payloads
-from treering.sources.tables import read_table, read_trees
+from treering.sources.tables import read_history, read_table, read_trees
 from treering.workspace import materialize, scratch_path
 
 
@@ -30,12 +30,17 @@ def file_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_method_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The method metrics table for all seven parsed languages, with fan-in across files."""
-    return CodeAnalysis(*read_trees(spark, folder)).method_metrics()
+    return CodeAnalysis(*read_history(spark, folder)).method_metrics()
 
 
 def source_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The class metrics table for all seven parsed languages: complexity, cohesion, coupling and response set."""
-    return CodeAnalysis(*read_trees(spark, folder)).class_metrics()
+    return CodeAnalysis(*read_history(spark, folder)).class_metrics()
+
+
+def package_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each package is depended on and depends on others at every commit, to show where boundaries erode."""
+    return CodeAnalysis(*read_history(spark, folder)).package_stability()
 
 
 def snapshot_summary(spark: SparkSession, folder: str) -> DataFrame:

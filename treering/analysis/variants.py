@@ -9,27 +9,33 @@ Where variants have to meet, as caller and callee do, they meet once per *page*
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treering.analysis.timeline import LANE, PAGE, Timeline
 from treering.concurrency import concurrently
-from treering.operators.joins import crowded_keys, join_in_lanes
-from treering.operators.ordering import numbered
-from treering.schemas import SNAPSHOT
+from treering.operators import intervals
 from treering.session import spread
-from treering.workspace import materialize, materialize_counted
+from treering.workspace import materialize_bucketed
 
 VARIANT = ["repo", "variant"]
 VARIANT_CLASS = [*VARIANT, "file_path", "class_pos"]
-PAGE = ["repo", "page"]
 
 
 def with_variant(files: DataFrame, *context: str) -> DataFrame:
-    """Add ``variant``, a digest of the file's path and of the given columns."""
-    return files.withColumn("variant", F.unhex(F.sha2(F.to_json(F.struct("file_path", *context)), 256)))
+    """Add ``variant``, a digest of the file's path and of the given columns.
+
+    It also covers the ``era``, so a variant is on few pages and never a hot key, however long its file lives.
+    """
+    return files.withColumn("variant", F.unhex(F.sha2(F.to_json(F.struct("era", "file_path", *context)), 256)))
+
+
+def one_per_variant(versions: DataFrame) -> DataFrame:
+    """One of the versions of each variant. They are all in one lane."""
+    return versions.dropDuplicates([*LANE, "variant"])
 
 
 def distinct_in_pages(paged: DataFrame, *columns: str) -> DataFrame:
@@ -41,35 +47,20 @@ def distinct_in_pages(paged: DataFrame, *columns: str) -> DataFrame:
 class ClassTable:
     """The ``classes`` of each variant with their methods nested, and the paged ``placements`` of the variants.
 
-    ``snapshots`` gives each snapshot's ``page`` and ``bit``. ``crowded`` lists the variants that are in very many
-    snapshots, if there are any.
+    Both are bucketed by ``VARIANT``, so they are joined without a shuffle.
     """
 
-    snapshots: DataFrame
+    timeline: Timeline
     placements: DataFrame
     classes: DataFrame
-    crowded: DataFrame | None
 
     @classmethod
-    def build(cls, files: DataFrame, classes_of: Callable[[DataFrame], DataFrame]) -> ClassTable:
-        """Write the tables for files that have a ``variant``. ``classes_of`` sees one row per variant."""
-
-        def place() -> tuple[DataFrame, DataFrame]:
-            snapshots = numbered(files.select(*SNAPSHOT).distinct(), SNAPSHOT, "number").selectExpr(
-                *SNAPSHOT, "number DIV 64 AS page", "shiftleft(1L, int(number % 64)) AS bit"
-            )
-            placed = files.join(snapshots.withColumnRenamed("bit", "bits"), SNAPSHOT)
-            return snapshots, materialize(distinct_in_pages(placed, "variant"))
-
-        # Variants are small for the work that each causes, so they are not left to be coalesced by size.
-        variants = spread(files.drop("commit_hash").dropDuplicates(VARIANT), "variant")
-        places, classes, (crowded, count) = concurrently(
-            files.sparkSession,
-            place,
-            lambda: materialize(classes_of(variants)),
-            lambda: materialize_counted(crowded_keys(files, VARIANT)),
-        )
-        return cls(*places, classes, crowded if count else None)
+    def build(cls, timeline: Timeline, versions: DataFrame, classes: DataFrame) -> ClassTable:
+        """Write the tables for the intervals in which each ``variant`` holds, and for the classes of each variant."""
+        pages = intervals.in_pages(versions.select(*VARIANT, *intervals.INTERVAL))
+        tables = distinct_in_pages(spread(pages, *VARIANT), "variant"), classes
+        jobs = [partial(materialize_bucketed, table, VARIANT) for table in tables]
+        return cls(timeline, *concurrently(versions.sparkSession, *jobs))
 
     def methods(self, *fields: str) -> DataFrame:
         """One row per method of each variant, reading only the given fields."""
@@ -78,14 +69,11 @@ class ClassTable:
 
     def in_pages(self, rows: DataFrame) -> DataFrame:
         """Repeat rows of variants for each page that holds their variant."""
-        if self.crowded is None:
-            return rows.join(self.placements, VARIANT)
-        return join_in_lanes(rows, self.placements, VARIANT, self.crowded)
+        return rows.join(self.placements, VARIANT)
 
     def unpaged(self, paged: DataFrame) -> DataFrame:
         """Repeat paged rows for each snapshot in which they hold."""
-        held = paged.join(self.snapshots, PAGE).where("bits & bit != 0")
-        return held.select(*SNAPSHOT, *paged.drop(*PAGE, "bits").columns)
+        return self.timeline.unpaged(paged)
 
     def in_snapshots(self, rows: DataFrame) -> DataFrame:
         """Repeat rows of variants for each snapshot that holds their variant."""

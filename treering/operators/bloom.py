@@ -38,13 +38,6 @@ class BloomFilter:
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows whose key is in the set, and a few others."""
-        return self._probe(rows, "left_semi")
-
-    def strangers(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that are not :meth:`candidates`. None of them has a key in the set."""
-        return self._probe(rows, "left_anti")
-
-    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
         typed = [F.col(key).cast(rows.schema[key].dataType) for key in self._keys]
         blocks = (
             self._wanted.select(F.xxhash64(*typed).alias("hash"))
@@ -55,7 +48,8 @@ class BloomFilter:
         name = unused_name(rows, "key_hash")
         hashed = rows.select("*", F.explode_outer(F.array(F.xxhash64(*self._keys))).alias(name))
         tests = [blocks[f"word{word}"].bitwiseAND(_bit(name, word)) != 0 for word in _WORDS]
-        return hashed.join(F.broadcast(blocks), reduce(and_, tests, blocks["block"] == self._block(name)), how).drop(name)
+        condition = reduce(and_, tests, blocks["block"] == self._block(name))
+        return hashed.join(F.broadcast(blocks), condition, "left_semi").drop(name)
 
     def _block(self, hashed: str) -> Column:
         return F.pmod(F.xxhash64(hashed), F.lit(self._blocks))

@@ -29,11 +29,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return join_null_safe(rows, summary, keys, how)
 
 
-def crowded_keys(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
+def crowded_keys(occurrences: DataFrame, keys: Sequence[str], lane_rows: int = LANE_ROWS) -> DataFrame:
     """The most frequent keys with their number of ``lanes``. Any other key has too small a share to hold up a job."""
-    counts = occurrences.groupBy(*keys).count().where(F.col("count") > LANE_ROWS)
+    counts = occurrences.groupBy(*keys).count().where(F.col("count") > lane_rows)
     most = counts.orderBy(F.desc("count"), *keys).limit(MOST_CROWDED_KEYS)
-    return most.select(*keys, F.ceil(F.col("count") / LANE_ROWS).alias("lanes"))
+    return most.select(*keys, F.ceil(F.col("count") / lane_rows).alias("lanes"))
 
 
 def join_in_lanes(details: DataFrame, occurrences: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:

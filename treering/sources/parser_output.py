@@ -7,12 +7,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treering.analysis.timeline import Timeline
 from treering.analysis.variants import VARIANT, VARIANT_CLASS, ClassTable, with_variant
 from treering.functions.documents import parse_whole_json
 from treering.functions.per_row import evaluated_once
 from treering.functions.text import VISIBLE
 from treering.schemas import FILE, INT, METHOD_MEASURES, STRING, STRINGS, records
+from treering.session import spread
 
+_CONTENT = ["repo", "file_path", "digest"]
 _SETS = ["instance_vars", "direct_calls", "class_refs"]
 _METHODS = records(
     ("class_name method_name method_simple_name language", STRING),
@@ -27,7 +30,12 @@ def read_payloads(outputs: DataFrame) -> tuple[ClassTable, DataFrame]:
 
     A payload is rejected whole as ``not_a_json_array`` or for a ``missing_field``. A blank one has no classes.
     """
-    parsed = ClassTable.build(with_variant(outputs, "payload"), _parse)
+    timeline, digested = Timeline.of(outputs), outputs.withColumn("digest", F.expr("sha2(coalesce(payload, ''), 256)"))
+    files = with_variant(timeline.with_intervals(digested.drop("payload")), "digest")
+    # Payloads are small for the work that each causes, so they are not left to be coalesced by size.
+    payloads = spread(digested.select(*_CONTENT, "payload").dropDuplicates(_CONTENT), *_CONTENT)
+    variants = payloads.join(files.select(*_CONTENT, "variant").distinct(), _CONTENT)
+    parsed = ClassTable.build(timeline, files, _parse(variants))
     rejected = parsed.in_snapshots(parsed.classes.where("rejection IS NOT NULL")).select(*FILE, "rejection")
     return replace(parsed, classes=parsed.classes.where("class_pos IS NOT NULL").drop("rejection")), rejected
 

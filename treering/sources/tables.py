@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from treering.schemas import INPUT_TABLES, RESULT_TABLES
+from treering.workspace import exists
 
 STREAM_BATCH_BYTES = 64 * 2**30
 ANY_FILE_AGE = "36500d"
@@ -42,6 +43,12 @@ def read_trees(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "tree_entries"), read_table(spark, folder, "source_blobs")
 
 
+def read_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The :func:`read_trees`, and the log of commits if the lake has one. It changes no result, but saves work."""
+    has_log = exists(spark, f"{folder}/git_commits.parquet")
+    return *read_trees(spark, folder), read_table(spark, folder, "git_commits") if has_log else None
+
+
 @dataclass(frozen=True)
 class SourceExport:
     """What version control exports: branch logs, per-file changes, the tree of each commit and file contents."""

@@ -1,33 +1,42 @@
 """Working trees on shared storage, one per ``<root>/repo=<name>/commit=<hash>`` folder.
 
 Spark's own file sources pass over empty files and names that start with a dot or an underscore, all of which are
-common in source trees. Tasks therefore list and read the files themselves.
+common in source trees. The trees therefore have a data source of their own.
 """
 
 from __future__ import annotations
 
 import errno
-import posixpath
+import json
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
+from urllib.parse import unquote_plus
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from treering.functions.per_row import with_computed
-from treering.operators.joins import union_all
-from treering.schemas import BLOB, BOOLEAN, FILE
+from treering.schemas import BINARY, BLOB, BOOLEAN, FILE, STRING, record
 from treering.session import task_count
 from treering.shipping import ship_package
-from treering.task_files import open_root, with_content, write_bytes
-from treering.workspace import Workspace, absolute, materialize, materialize_counted
-
-LISTING_BUDGET = 5_000
-
+from treering.task_files import open_root, read_bytes, write_bytes
+from treering.workspace import Workspace, absolute, materialize
+
+LISTING_BUDGET = 100_000
+SPLIT_BYTES = 64 * 2**20
+# Opening a file costs about as much as reading so many bytes, and an unlisted folder is taken to hold so many.
+OPEN_COST_BYTES = 2**14
+FOLDER_BYTES = 2**22
+BATCH_BYTES = 2**21
+
+_FILES = record((" ".join(FILE), STRING), ("content", BINARY))
+_FOLDER_PREFIXES = ["repo=", "commit="]
 _UNREPRESENTABLE = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
 _LEAVES_ITS_FOLDER = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
 
@@ -44,26 +53,68 @@ def _write_file(root: str, path: str | None, content: bytes | None) -> bool:
     return True
 
 
-def _entries_below(root: str, budget: int, folder: str) -> Iterator[dict]:
-    """The files below a folder, breadth first, and the folders that are left unopened once the budget is spent."""
-    filesystem, base = open_root(root)
-    folders = deque([folder])
-    while folders and budget > 0:
-        for entry in filesystem.get_file_info(fs.FileSelector(posixpath.join(base, folders.popleft()))):
-            budget -= 1
-            if entry.base_name == ".git" or entry.type not in (fs.FileType.File, fs.FileType.Directory):
-                continue
-            if entry.is_file or budget <= 0:
-                yield {"path": entry.path[len(base) + 1 :], "is_folder": not entry.is_file}
+class WorkingTrees(DataSource):
+    """The data source behind :func:`scan`."""
+
+    def schema(self) -> StructType:
+        return _FILES
+
+    def reader(self, schema: StructType) -> TreeReader:
+        return TreeReader(*json.loads(self.options["scan"]))
+
+
+class TreeReader(DataSourceReader):
+    """Plans splits of similar size from a bounded listing. Tasks list the folders that it left unopened."""
+
+    def __init__(self, root: str, budget: int, tasks: int, wanted: Sequence[list[str] | None] = (None, None)) -> None:
+        self._root, self._budget, self._tasks, self._wanted = root, budget, tasks, wanted
+
+    def partitions(self) -> list[InputPartition]:
+        folders, files = deque([("", None)]), []
+        while folders and len(folders) + len(files) <= self._budget:
+            for path, size in self._entries(folders.popleft()[0]):
+                (folders if size is None else files).append((path, size))
+        costs = {
+            entry: FOLDER_BYTES if entry[1] is None else entry[1] + OPEN_COST_BYTES for entry in [*files, *folders]
+        }
+        splits, filled, most = [[]], 0, min(sum(costs.values()) / self._tasks, SPLIT_BYTES)
+        for entry, cost in costs.items():
+            if filled and filled + cost > most:
+                splits.append([])
+                filled = 0
+            splits[-1].append(entry)
+            filled += cost
+        return list(map(InputPartition, splits))
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        pending, rows, held = list(partition.value), [], 0
+        while pending:
+            path, size = pending.pop()
+            if size is None:
+                pending += self._entries(path)
             else:
-                folders.append(entry.path[len(base) + 1 :])
-    yield from ({"path": path, "is_folder": True} for path in folders)
-
-
-def _list_folders(root: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folders = (folder for batch in batches for folder in batch["path"].to_pylist())
-    entries = (entry for folder in folders for entry in _entries_below(root, budget, folder))
-    return (pa.RecordBatch.from_pylist(list(page)) for page in batched(entries, budget))
+                *snapshot, file_path = path.split("/", 2)
+                rows.append((*map(_folder_value, snapshot), file_path, read_bytes(self._root, path)))
+                held += size + len(path)
+            if rows and (held >= BATCH_BYTES or not pending):
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, to_arrow_type(_FILES)))
+                rows, held = [], 0
+
+    def _entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
+        """The wanted paths directly in a folder, with the sizes of those that are files."""
+        filesystem, base = open_root(self._root)
+        for entry in filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"))):
+            path, name = entry.path[len(base) + 1 :], entry.base_name
+            if (depth := path.count("/")) < len(_FOLDER_PREFIXES):
+                wanted = self._wanted[depth] is None or _folder_value(name) in self._wanted[depth]
+                if wanted and name.startswith(_FOLDER_PREFIXES[depth]) and entry.type == fs.FileType.Directory:
+                    yield path, None
+            elif name != ".git" and entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield path, entry.size
+
+
+def _folder_value(name: str) -> str:
+    return unquote_plus(name.partition("=")[2])
 
 
 def check_out(entries: DataFrame, blobs: DataFrame, checkouts: Workspace) -> DataFrame:
@@ -78,30 +129,32 @@ def check_out(entries: DataFrame, blobs: DataFrame, checkouts: Workspace) -> Dat
     return materialize(written.where("NOT written").select(*FILE))
 
 
-def scan(spark: SparkSession, root: str, listing_budget: int = LISTING_BUDGET) -> DataFrame:
+def scan(
+    spark: SparkSession,
+    root: str,
+    repos: list[str] | None = None,
+    commits: list[str] | None = None,
+    listing_budget: int = LISTING_BUDGET,
+) -> DataFrame:
     """The path and ``content`` of every file of every working tree, leaving out ``.git``.
 
-    A listing is a table with a row for each entry. Once a task has seen its budget of entries below a folder it opens
-    no further ones there, and those are shared out again.
+    With ``repos`` or ``commits``, the folders of all others are never opened. They are arguments rather than pushed
+    filters because Spark 4.1 keeps a Python source's pushed filters for later queries on the same DataFrame. Planning
+    opens no further folder once it has seen its budget of entries.
     """
     ship_package(spark)
-    root = absolute(spark, root)
-    folders, unopened, listings = spark.sql("SELECT '' AS path"), 1, []
-    while unopened:
-        listed = folders.mapInArrow(partial(_list_folders, root, listing_budget), "path string, is_folder boolean")
-        listing, unopened = materialize_counted(listed, "is_folder")
-        listings.append(listing)
-        folders = listing.where("is_folder").repartition(task_count(spark), "path")
-    files = with_content(union_all(listings).where("NOT is_folder AND path RLIKE '^repo=[^/]*/commit=[^/]*/'"), root)
-    return files.withColumn("parts", F.split("path", "/", 3)).selectExpr(
-        "url_decode(substring_index(parts[0], '=', -1)) AS repo",
-        "url_decode(substring_index(parts[1], '=', -1)) AS commit_hash",
-        "parts[2] AS file_path",
-        "content",
-    )
+    spark.dataSource.register(WorkingTrees)
+    settings = [absolute(spark, root), listing_budget, task_count(spark), [repos, commits]]
+    return spark.read.load(format=WorkingTrees.name(), schema=_FILES, scan=json.dumps(settings))
+
+
+def addressed(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Files that come with their content as tree entries, and as one blob for each. Null content is empty."""
+    hashed = files.withColumn("blob_id", F.sha2(F.coalesce("content", F.lit(b"")), 256))
+    return hashed.select(*FILE, "blob_id"), hashed.select(*BLOB, "content")
 
 
 def as_trees(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split scanned files into the tree entries and blobs that every analysis takes."""
-    hashed = files.withColumn("blob_id", F.sha2("content", 256))
-    return hashed.select(*FILE, "blob_id"), hashed.select(*BLOB, "content").dropDuplicates(BLOB)
+    """Split scanned files into the tree entries and distinct blobs that a lake holds."""
+    entries, blobs = addressed(files)
+    return entries, blobs.dropDuplicates(BLOB)

@@ -6,7 +6,7 @@ All deleting in the library happens here, and only inside folders that the same
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -17,6 +17,8 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from treering.session import task_count
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -133,7 +135,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
+    return _registered(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`materialize`, into buckets by the keys. Joins and groupings on exactly those then need no shuffle.
+
+    No key may be hot, since a bucket is never split. Spark learns of buckets only through the catalog, so the table is
+    entered there and dropped again at once, which leaves its files alone.
+    """
+    spark, name = rows.sparkSession, f"treering_scratch_{uuid4().hex}"
+    path, buckets = scratch_path(spark, "table"), task_count(spark)
+    rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=path)
+    try:
+        return _registered(spark.table(name).hint("merge"), path)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _registered(table: DataFrame, path: str) -> DataFrame:
     _scratch_tables[table] = path
     _scope.get([]).append(table)
     return table
@@ -169,7 +189,7 @@ def scratch_scope() -> Iterator[list[DataFrame]]:
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each job in a block when that job ends, not at a later garbage collection."""
+    """Have Spark free the shuffle files of each job in a block when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
