@@ -14,6 +14,14 @@ publish_run_bundles:
 cloud_refresh_run:
     bucket string, table_name string, request_id bigint, row_count bigint, partitions bigint
 
+measure_draft_commits:
+    repo string, commit_hash string, file_path string, language string, status string, loc int, complexity_signal int,
+    classes bigint, methods bigint, total_cc bigint, total_fanout bigint
+
+package_stability:
+    repo string, commit_hash string, package string, classes bigint, internal_edges bigint, afferent bigint,
+    efferent bigint, instability double
+
 branch_divergence:
     repo string, branch string, base_commit string, ahead bigint, behind bigint, files_changed bigint,
     files_conflicting bigint, loc_change bigint, cc_change bigint

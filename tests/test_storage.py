@@ -170,3 +170,26 @@ def test_working_trees_round_trip_in_many_listings_and_stay_inside_their_root(sp
     found = entries.join(blobs, ["repo", "blob_id"]).select("commit_hash", "file_path", "content")
     assert_rows(found, [(commit, *file) for commit in ("..", "a/b") for file in kept.items()])
     assert list(tmp_path.iterdir()) == [tmp_path / root.name]
+
+
+def test_a_filter_on_the_repository_opens_no_other_and_leaves_the_scan_as_it_was(spark, tmp_path):
+    for repo in ("a+b", "other"):
+        (tmp_path / f"repo={repo}/commit=c").mkdir(parents=True)
+        (tmp_path / f"repo={repo}/commit=c/_empty").touch()
+    files = working_trees.scan(spark, str(tmp_path))
+    assert rows(files.where("repo = 'a b'")) == [("a b", "c", "_empty", b"")]
+    assert rows(files.select("repo")) == [("a b",), ("other",)]
+
+    # Listing a link that leads to itself fails.
+    (tmp_path / "repo=other/loop").symlink_to("loop")
+    assert working_trees.scan(spark, str(tmp_path), repos=["a b", "c"]).count() == 1
+    with pytest.raises(OSError):
+        working_trees.TreeReader(f"file:{tmp_path}", 1000, 1).partitions()
+
+
+def test_working_trees_are_split_by_size(tmp_path):
+    (checkout := tmp_path / "repo=r/commit=c").mkdir(parents=True)
+    for number in range(130):
+        (checkout / str(number)).write_bytes(bytes(2**20 if number < 2 else 0))
+    splits = [split.value for split in working_trees.TreeReader(f"file:{tmp_path}", 1000, 4).partitions()]
+    assert sum(map(len, splits)) == 130 and [len(split) for split in splits if any(size for _, size in split)] == [1, 1]

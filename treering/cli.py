@@ -5,17 +5,17 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treering.analysis.braces.validation import parsable_entries
 from treering.generations import Generations
 from treering.named_queries import named_queries
 from treering.plans.analyze import RUN_LABEL, analyze_requests, load_run_output
 from treering.plans.backfill import BATCHES, Backfill
 from treering.plans.bundles import BUNDLES_LABEL, publish_bundles
+from treering.plans.drafts import DRAFTS_LABEL, measure_drafts
 from treering.plans.layout import Prefixes
+from treering.plans.promotion import PromotedRuns
 from treering.plans.publish import REPORT_LABEL, rebuild_reports
 from treering.plans.refresh import DEFAULT_DATABASE, refresh_buckets
 from treering.session import build_session
@@ -37,8 +37,6 @@ def run(spark: SparkSession, options: Namespace) -> None:
     """Analyse the requested commits and write tables, raw documents, summaries and manifests."""
     job, label = (publish_bundles, BUNDLES_LABEL) if options.bundles else (analyze_requests, RUN_LABEL)
     source = SourceExport.read(spark, options.lake)
-    if options.skip_invalid:
-        source = replace(source, entries=parsable_entries(source.entries, source.blobs))
     summaries = job(_requests(spark, options), source, options.output, _prefixes(spark, options))
     print(f"Analysed {summaries.count()} commits into {Generations(spark, options.output, label).current()}")
 
@@ -62,6 +60,37 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
         print(f"Finished batch {batch}", flush=True)
 
 
+def drafts(spark: SparkSession, options: Namespace) -> None:
+    """Measure the files of unfinished commits, and set those aside that do not parse."""
+    measure_drafts(read_table(spark, options.lake, "draft_files"), options.output).groupBy("status").count().show()
+    print(f"Wrote {Generations(spark, options.output, DRAFTS_LABEL).current()}")
+
+
+def promote(spark: SparkSession, options: Namespace) -> None:
+    """Publish the runs in the last output of `run` for outside readers, and make the sound ones current."""
+    PromotedRuns(spark, options.root).publish(load_run_output(spark, options.output, _prefixes(spark, options)))
+
+
+def current(spark: SparkSession, options: Namespace) -> None:
+    """Print the folder of a branch's promoted run, or without a repository that of the last `run` into the root."""
+    if options.repo is None:
+        folder = Generations(spark, options.root, RUN_LABEL).current()
+    else:
+        folder = PromotedRuns(spark, options.root).current_folder(options.repo, options.branch)
+    if folder is None:
+        raise SystemExit("There is no current run.")
+    print(folder)
+
+
+def expirable(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders that `promote`, `run`, `report` and `drafts` have superseded below a root. Deletes nothing."""
+    for row in PromotedRuns(spark, options.root).expirable_folders().toLocalIterator():
+        print(row.path)
+    for label in (RUN_LABEL, REPORT_LABEL, DRAFTS_LABEL):
+        for folder in Generations(spark, options.root, label).superseded():
+            print(folder)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a lake folder, and show its first rows or save all of them."""
     result = named_queries()[options.name](spark, options.lake)
@@ -88,9 +117,14 @@ def build_parser() -> ArgumentParser:
     for subparser in (running, refreshing):
         subparser.add_argument("--config", help="JSON request files; by default the lake's run_requests table")
     running.add_argument("--bundles", action="store_true", help="give each request a folder of its own")
-    running.add_argument("--skip-invalid", action="store_true", help="leave out the files that fail syntax validation")
     refreshing.add_argument("--database", default=DEFAULT_DATABASE)
-    command(report, "output").add_argument("--config", help="the run's request files, if they set prefixes")
+    for subparser in (command(report, "output"), command(promote, "output", "root")):
+        subparser.add_argument("--config", help="the run's request files, if they set prefixes")
+    finding = command(current, "root")
+    finding.add_argument("--repo")
+    finding.add_argument("--branch", default="main")
+    command(expirable, "root")
+    command(drafts, "lake", "output")
     command(backfill, "lake", "output").add_argument("--batches", type=int, default=BATCHES)
     querying = command(query, "lake")
     querying.add_argument("name", choices=named_queries(), metavar="NAME")

@@ -30,6 +30,7 @@ LANGUAGE_SUFFIXES = {
     "kotlin": ["kt"],
     "swift": ["swift"],
 }
+LONGEST_NAME = 150
 # The folder name of a null partition value, and the characters that partition folders write as %XX.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_PARTITIONS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
@@ -81,6 +82,17 @@ def enclosing_folders(path: Column) -> Column:
     return F.transform(F.split(path, "/"), lambda _, depth: F.call_function("substring_index", path, F.lit("/"), depth))
 
 
+def folder_name(text: Column | str) -> Column:
+    """A name that any storage can hold and no reader hides, and that differs for different texts.
+
+    It is the text as encoded in a URL's query, with a further ``%`` before it unless it starts with a letter or digit.
+    Beyond ``LONGEST_NAME`` characters it is cut off and followed by ``~`` and the SHA-256 of the text.
+    """
+    encoded = F.regexp_replace(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), r"\A(?![A-Za-z0-9])", "%")
+    shortened = F.concat(F.left(encoded, F.lit(LONGEST_NAME)), F.lit("~"), F.sha2(text, 256))
+    return F.when(F.length(encoded) > LONGEST_NAME, shortened).otherwise(encoded)
+
+
 def partition_folders(keys: Sequence[str]) -> Column:
     """The nested ``key=value`` folders in which a partitioned write puts a row."""
 

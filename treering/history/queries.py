@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from treering.analysis.files import attach_blob_metrics, blob_metrics
 from treering.history import ancestry, branches, churn, commits, heads, ownership
 from treering.history.requests import accepted, prepare_requests
+from treering.history.versions import VersionHistory
 from treering.sources.tables import SourceExport, read_table, read_trees
+from treering.workspace import scratch_path
 
 
 def select_commit_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +64,9 @@ def file_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Who knows each current file, and whether that rests on one author or on someone who no longer commits."""
     export = SourceExport.read(spark, folder)
     return ownership.file_owners(export.commits, export.changes, export.entries)
+
+
+def file_version_history(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Store each branch's history as one row per file version, with the commits that it lasted. Returns that table."""
+    history = VersionHistory(spark, output_root or scratch_path(spark, "output"))
+    return history.rebuild(SourceExport.read(spark, folder)).versions()

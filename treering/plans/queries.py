@@ -17,7 +17,9 @@ from treering.operators.joins import union_all
 from treering.plans import bundles, publish
 from treering.plans.analyze import admit_requests, analyze_requests
 from treering.plans.backfill import Backfill
+from treering.plans.drafts import measure_drafts
 from treering.plans.layout import Prefixes
+from treering.plans.promotion import PromotedRuns
 from treering.plans.refresh import FORCED_SETTINGS, refresh_buckets, scheduled_runs
 from treering.reports.runs import in_newest_runs, in_older_runs
 from treering.reports.summary import numbered_lines
@@ -69,6 +71,19 @@ def publish_run_bundles(
     return bundles.describe_bundles(spark, root)
 
 
+def measure_draft_commits(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Measure unfinished commits for review. Files that do not parse keep their size, but have no classes."""
+    return measure_drafts(read_table(spark, folder, "draft_files"), _root(spark, output_root))
+
+
+def promote_current_outputs(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Publish, audit and promote the stored runs in batches. Returns which are current and which may expire."""
+    runs, tables = PromotedRuns(spark, _root(spark, output_root)), read_stored(spark, folder)
+    for batch in zip(*map(_batches_of_runs, tables.values())):
+        runs.publish(dict(zip(tables, batch)))
+    return runs.inventory()
+
+
 def scheduled_run_settings(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the scheduled refresh: the request that each bucket would run, with the settings forced on it."""
     runs = scheduled_runs(prepare_requests(read_table(spark, folder, "run_requests")))

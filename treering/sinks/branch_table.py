@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from treering.sinks.tables import balanced
 from treering.sources.published import no_rows, read_if_present
 from treering.workspace import Workspace
 
+MOST_LIVE_GENERATIONS = 8
+
 _OWNERS = record(("repo branch generation", STRING))
 
 
@@ -20,11 +24,12 @@ class BranchTable:
     """One of the result tables at a path, partitioned by repository and branch.
 
     Each publication is a generation with the ``rows`` of its own branches, and with ``owners``: the generation that
-    now holds each branch of the whole table.
+    now holds each branch of the whole table. Once too many generations hold a branch, the next publication also copies
+    in the branches of the smaller half of them. A reader therefore never has more than ``most_live`` to scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table_name: str) -> None:
-        self._spark, self._schema = spark, RESULT_TABLES[table_name]
+    def __init__(self, spark: SparkSession, path: str, table_name: str, most_live: int = MOST_LIVE_GENERATIONS) -> None:
+        self._spark, self._schema, self._most_live = spark, RESULT_TABLES[table_name], most_live
         self._generations = Generations(spark, path, "publication")
         self._written_here: dict[str, Workspace] = {}
 
@@ -36,13 +41,19 @@ class BranchTable:
         earlier = self._owners()
         # An empty name is stored as the null partition.
         branches = rows.selectExpr(*[f"nullif({key}, '') AS {key}" for key in BRANCH]).distinct()
+        unchanged, live = join_null_safe(earlier, branches, BRANCH, "left_anti"), _by_size(earlier)
+        absorbed = live[self._most_live // 2 :] if len(live) >= self._most_live else []
         with self._generations.writing() as generation:
+            rows = rows.select(*self._schema.names).unionByName(self._rows_of(unchanged, absorbed))
             balanced(rows, BRANCH).write.parquet(f"{generation.path}/rows", partitionBy=BRANCH)
-            unchanged = join_null_safe(earlier, branches, BRANCH, "left_anti")
-            owners = unchanged.unionByName(branches.withColumn("generation", F.lit(generation.name)))
+            stays = F.when(~F.col("generation").isin(*absorbed), F.col("generation"))
+            owners = union_all([unchanged, branches]).withColumn(
+                "generation", F.coalesce(stays, F.lit(generation.name))
+            )
             owners.write.parquet(f"{generation.path}/owners")
 
-        stale = earlier.where(F.col("generation").isin(*self._written_here)).subtract(self._owners())
+        own = earlier.where(F.col("generation").isin(*self._written_here))
+        stale = join_null_safe(own, branches, BRANCH, "left_semi")
         for name, folder in stale.select("generation", partition_folders(BRANCH)).toLocalIterator():
             self._written_here[name].remove(f"rows/{folder}")
         self._written_here[generation.name] = generation
@@ -50,14 +61,27 @@ class BranchTable:
     def read(self) -> DataFrame:
         """What was last published for each branch."""
         owners = self._owners()
+        return self._rows_of(owners, _by_size(owners))
+
+    def expirable_folders(self) -> list[str]:
+        """The generations that hold no branch any more. Age says nothing: the oldest can hold a quiet branch."""
+        superseded = self._generations.superseded()
+        live = {f"{self._generations.root}/{name}" for name in _by_size(self._owners())}
+        return [folder for folder in superseded if folder not in live]
 
+    def _rows_of(self, owners: DataFrame, generations: Sequence[str]) -> DataFrame:
         def owned(name: str) -> DataFrame:
             rows = read_if_present(self._spark, f"{self._generations.root}/{name}/rows", self._schema)
             return join_null_safe(rows, owners.where(F.col("generation") == name), BRANCH, "left_semi")
 
-        names = [row.generation for row in owners.select("generation").distinct().collect()]
-        return union_all([no_rows(self._spark, self._schema), *map(owned, names)])
+        return union_all([no_rows(self._spark, self._schema), *map(owned, generations)])
 
     def _owners(self) -> DataFrame:
         current = self._generations.current()
         return read_if_present(self._spark, current and f"{current}/owners", _OWNERS)
+
+
+def _by_size(owners: DataFrame) -> list[str]:
+    """The few generations that hold a branch, those with the most branches first."""
+    sizes = owners.groupBy("generation").count().collect()
+    return [name for name, _ in sorted(sizes, key=lambda size: (-size["count"], size.generation))]
