@@ -97,7 +97,8 @@ def test_a_deep_chain_of_bases_stores_no_table_of_ancestors(spark, tmp_path):
         edges = python_call_edges(spark, write_lake(tmp_path, **tree_records({"c": files})))
     targets = [(n, target) for n in range(1, 2000) for target in ("m0.py.C0.root", f"m{n // 2}.py.C{n // 2}.m{n // 2}")]
     assert_rows(
-        edges.select("caller_method", "target_method"), [(f"m{n}.py.C{n}.m{n}", target) for n, target in targets]
+        edges.select("caller_method", "target_method"),
+        [("m0.py.C0.root", None), *((f"m{n}.py.C{n}.m{n}", target) for n, target in targets)],
     )
     assert used.stored_rows < 10 * 2000
 
