@@ -83,7 +83,9 @@ def test_a_blob_that_most_files_hold_is_spread_over_buckets(spark):
     entries = spark.range(450_000).selectExpr(
         "'r' repo", "string(id % 90) commit_hash", "id DIV 90 || '.py' file_path", "'b' blob_id"
     )
-    history = SourceHistory.of(entries, None, ["python"], spark.sql("SELECT 'r' repo, 'b' blob_id, 'python' language"))
+    history = SourceHistory.of(
+        entries, None, ["python"], lambda: spark.sql("SELECT 'r' repo, 'b' blob_id, 'python' language")
+    )
     sizes = [size for _, size in history.in_versions().groupBy("lane").count().collect()]
     assert sum(sizes) == 5000 and max(sizes) < 1200
 

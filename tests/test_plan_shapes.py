@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treering.analysis.braces import facts
 from treering.analysis.braces.facts import method_facts
 from treering.analysis.braces.targets import call_targets
 from treering.analysis.files import file_metrics
@@ -19,6 +20,7 @@ from treering.reports.runs import in_latest_execution
 from treering.sinks.tables import balanced, write_processed
 from treering.sources.published import load_processed
 from treering.sources.tables import read_table
+from treering.workspace import materialize
 
 
 @pytest.fixture
@@ -30,6 +32,14 @@ def plan_of(capsys) -> Callable[[DataFrame], str]:
     return plan
 
 
+@pytest.fixture
+def stored(monkeypatch) -> list[DataFrame]:
+    """The queries that store the methods of brace-language files on the way to a result."""
+    jobs = []
+    monkeypatch.setattr(facts, "materialize", lambda rows: jobs.append(rows) or materialize(rows))
+    return jobs
+
+
 @pytest.fixture(scope="module")
 def cluster(spark) -> SparkSession:
     """A session that treats small tables as if they were large."""
@@ -75,17 +85,18 @@ def test_a_large_class_in_thousands_of_snapshots_is_spread_over_tasks(spark, per
     assert sum(sizes) == 8000 * 20 and max(sizes) < sum(sizes) / 2
 
 
-def test_the_summary_shuffles_content_once_and_only_aggregates_it_after_the_join(cluster, odd_lake, capsys):
+def test_the_summary_shuffles_content_once_and_only_aggregates_it_after_the_join(cluster, odd_lake, capsys, stored):
     entries, blobs = (cluster.read.parquet(f"{odd_lake}/{name}.parquet") for name in ("tree_entries", "source_blobs"))
     summary = summarize_trees(entries, entries, blobs)
-    summary.toArrow()
-    summary.explain()
-    final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
     # Each of the two language families takes its own blobs out of the scan, and no Exchange carries any others.
-    scan = r"(?:.*(?:Filter|ColumnarToRow|Generate|Project).*\n)*.*FileScan parquet \[[^\]]*content"
-    assert len(re.findall(rf"- Exchange .*\n.*Project.*\n.*BroadcastHashJoin.*LeftSemi.*\n{scan}", final)) == 2
-    assert not re.search(rf"- Exchange .*\n{scan}", final)
-    assert not re.search(r"- Exchange .*\n.*first\(content", final)
+    assert len(stored) == 1
+    for job in (summary, *stored):
+        job.toArrow()
+        job.explain()
+        final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        scan = r"(?:.*(?:Filter|ColumnarToRow|Generate|Project).*\n)*.*FileScan parquet \[[^\]]*content"
+        assert len(re.findall(rf"- Exchange .*\n.*Project.*\n.*BroadcastHashJoin.*LeftSemi.*\n{scan}", final)) == 1
+        assert not re.search(rf"- Exchange .*\n(?:{scan}|.*first\(content)", final)
 
 
 def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
@@ -108,11 +119,18 @@ def test_top_classes_are_trimmed_before_the_shuffle_and_read_only_their_columns(
 
 
 @pytest.mark.parametrize("name", ["python_method_facts", "java_method_facts", "brace_syntax_validation"])
-def test_sources_pass_through_python_once(spark, odd_lake, plan_of, name):
-    plan = plan_of(named_queries()[name](spark, odd_lake))
+def test_sources_pass_through_python_once(spark, odd_lake, plan_of, stored, name):
+    plan = plan_of(named_queries()[name](spark, odd_lake)) + "".join(map(plan_of, stored))
     assert len(re.findall(r"^\(\d+\) \w+EvalPython", plan, re.MULTILINE)) == 1
 
 
 @pytest.mark.parametrize("name", ["dashboard_method_peaks", "stalled_commits", "select_commit_range", "class_cohesion"])
 def test_every_join_has_keys(spark, odd_lake, plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(named_queries()[name](spark, odd_lake)))
+
+
+@pytest.mark.parametrize("name", ["go_method_facts", "brace_syntax_validation"])
+def test_tokens_are_never_shuffled(spark, odd_lake, capsys, name):
+    named_queries()[name](spark, odd_lake).explain()
+    from_windows_to_tokens = re.search(r"(?s)- Window .*- Generate posexplode", capsys.readouterr().out)[0]
+    assert "Exchange" not in from_windows_to_tokens

@@ -105,8 +105,10 @@ def test_a_commit_of_any_size_is_exactly_one_document(spark, tmp_path):
     many_files = one_file.withColumn("loc", F.explode(F.expr("sequence(1, 260000)")))
     raw.write_documents(tables | {"file_metrics": tables["file_metrics"].unionByName(many_files)}, f"{tmp_path}/raw")
 
-    [file] = tmp_path.glob("raw/repo=0280/commit_hash=c1/part-*")
-    documents = {found["execution_id"]: found for found in map(json.loads, file.read_text().splitlines())}
+    files = tmp_path.glob("raw/repo=0280/commit_hash=c1/part-*")
+    lines = [line for file in files for line in file.read_text().splitlines()]
+    documents = {found["execution_id"]: found for found in map(json.loads, lines)}
+    assert len(lines) == len(documents)
     sizes = {run: [len(found[name]) for name in DETAIL_TABLES] for run, found in documents.items()}
     assert sizes == {"large": [0, 0, 260_000], None: [1, 1, 1], "bare": [0, 0, 0]}
     assert sorted(row["loc"] for row in documents["large"]["file_metrics"]) == list(range(1, 260_001))
@@ -172,19 +174,20 @@ def test_working_trees_round_trip_in_many_listings_and_stay_inside_their_root(sp
     assert list(tmp_path.iterdir()) == [tmp_path / root.name]
 
 
-def test_a_filter_on_the_repository_opens_no_other_and_leaves_the_scan_as_it_was(spark, tmp_path):
+def test_a_scan_of_one_repository_opens_no_other_and_a_filter_does_not_stick(spark, tmp_path, monkeypatch):
     for repo in ("a+b", "other"):
         (tmp_path / f"repo={repo}/commit=c").mkdir(parents=True)
         (tmp_path / f"repo={repo}/commit=c/_empty").touch()
     files = working_trees.scan(spark, str(tmp_path))
     assert rows(files.where("repo = 'a b'")) == [("a b", "c", "_empty", b"")]
     assert rows(files.select("repo")) == [("a b",), ("other",)]
-
-    # Listing a link that leads to itself fails.
-    (tmp_path / "repo=other/loop").symlink_to("loop")
     assert working_trees.scan(spark, str(tmp_path), repos=["a b", "c"]).count() == 1
-    with pytest.raises(OSError):
-        working_trees.TreeReader(f"file:{tmp_path}", 1000, 1).partitions()
+
+    reader, opened = working_trees.TreeReader(f"file:{tmp_path}", 1000, 1, [["a b"], None]), []
+    entries = reader._entries
+    monkeypatch.setattr(reader, "_entries", lambda folder: opened.append(folder) or entries(folder))
+    assert [batch.num_rows for split in reader.partitions() for batch in reader.read(split)] == [1]
+    assert opened == ["", "repo=a+b", "repo=a+b/commit=c"]
 
 
 def test_working_trees_are_split_by_size(tmp_path):

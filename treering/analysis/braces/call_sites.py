@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from treering.analysis.braces.marks import MARKS
 from treering.analysis.braces.rulebook import RuleBook
 
-_IMPORTS = ("class_imports", "method_imports")
+IMPORTS = ("class_imports", "method_imports")
 # The types declared for a site's receiver, best first. A construction settles the variable's class even if that
 # class turns out to be unknown, so nothing after it is listed.
 _LOCAL_TYPES = """aggregate(
@@ -18,14 +18,8 @@ _LOCAL_TYPES = """aggregate(
     seen -> seen.types)"""
 
 
-def scope_columns(rule: RuleBook) -> list[Column]:
-    """The ``own_object`` and ``locals`` of a method, and the ``class_imports`` and ``method_imports`` of its file."""
-    imports = [F.expr(_imports(rule, kind)).alias(kind) for kind in _IMPORTS]
-    return [F.col("own_object"), F.expr(_locals(rule)).alias("locals"), *imports]
-
-
 def add_call_sites(methods: DataFrame, rule: RuleBook) -> DataFrame:
-    """Replace the :func:`scope_columns` by the distinct ``call_sites`` among each method's ``named_calls``.
+    """Replace each method's ``own_object``, ``locals`` and ``IMPORTS`` by the distinct ``call_sites`` of its calls.
 
     Which names are known classes differs from snapshot to snapshot, so a site lists its possible ``owners``, best
     first. If none is known, the call goes to the method's own class where ``own`` is set, and is a bare name if not.
@@ -41,17 +35,19 @@ def add_call_sites(methods: DataFrame, rule: RuleBook) -> DataFrame:
         translate(site.name, '{MARKS}', '') AS name,
         site.receiver = own_object OR site.dot = '' AND site.name != 'super' AS own,
         {owners} AS owners)))"""
-    return methods.withColumn("call_sites", F.expr(call_sites)).drop("own_object", "locals", *_IMPORTS)
+    return methods.withColumn("call_sites", F.expr(call_sites)).drop("own_object", "locals", *IMPORTS)
 
 
-def _imports(rule: RuleBook, kind: str) -> str:
-    """The file's imports of one kind, latest first."""
-    entry = f"struct({rule.parts('found', kind, 'local', 'imported')})"
-    return f"reverse(transform({rule.find('imports', kind)}, found -> {entry}))"
+def import_lists(rule: RuleBook, statements: str) -> list[str]:
+    """SQL for a file's ``IMPORTS`` of either kind, latest first."""
+    entries = {kind: f"struct({rule.parts('found', kind, 'local', 'imported')})" for kind in IMPORTS}
+    return [
+        f"reverse(transform({rule.find(statements, kind)}, found -> {entries[kind]})) AS {kind}" for kind in IMPORTS
+    ]
 
 
-def _locals(rule: RuleBook) -> str:
-    """The declarations that give variables a type, best first. Those at position -1 hold for the whole method."""
+def local_declarations(rule: RuleBook) -> Column:
+    """The ``locals`` that have a type, best first. Those at position -1 hold for the whole method."""
 
     def declarations(kind: str, matches: str, position: str) -> str:
         parts = rule.parts("found", kind, "variable", "type", "constructed")
@@ -61,8 +57,9 @@ def _locals(rule: RuleBook) -> str:
     found = [declarations("ordered_locals", rule.find("code", "ordered_locals"), "index")]
     found += [declarations(kind, rule.find(text, kind), "-1") for kind in ("weak_locals", "strong_locals")]
     typed = f"filter(concat({', '.join(found)}), declared -> declared.type != '' OR declared.constructed != '')"
-    return f"""transform(reverse({typed}), declared -> struct(
+    best_first = f"""transform(reverse({typed}), declared -> struct(
         declared.position,
         declared.variable,
         if(declared.constructed != '', declared.constructed, declared.type) AS type,
         (declared.constructed != '') IS TRUE AS settled))"""
+    return F.expr(best_first).alias("locals")

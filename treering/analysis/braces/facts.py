@@ -7,16 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treering.analysis.braces.call_sites import add_call_sites, scope_columns
+from treering.analysis.braces.call_sites import IMPORTS, add_call_sites, import_lists, local_declarations
 from treering.analysis.braces.outline import outline
 from treering.analysis.braces.roles import count_roles
 from treering.analysis.braces.rulebook import RuleBook
 from treering.analysis.braces.rules import BRACE_LANGUAGES
 from treering.analysis.braces.rules.common import SELF
+from treering.analysis.braces.tokens import PIECE, with_piece
 from treering.analysis.files import methods_in_snapshots, sources_in, tracked_files
 from treering.functions import text
 from treering.functions.per_row import with_computed
+from treering.operators.joins import join_summary
 from treering.schemas import SOURCE, STRING, record, records
+from treering.workspace import materialize
 
 _METHODS = records(("name receiver parameters head body tail head_code code", STRING))
 _OUTLINE = record(("imports", STRING), ("classes", records(("name", STRING), ("methods", _METHODS))))
@@ -40,47 +43,49 @@ def blob_facts(sources: DataFrame, languages: Sequence[str], with_call_sites: bo
 
     A class without methods has one row with a null ``method_pos``; any other source has one with a null
     ``class_pos``. With call sites come the ``type_names``, and in the first row of a source its ``declared_names``.
+
+    Most changes to a file leave most of its methods as they were, so each distinct method is measured only once.
     """
-    scanned = sources.withColumns(
-        {
-            "declared_names": declared_names(),
-            "text": F.when(F.col("language").isin(*languages), F.col("text")).otherwise(""),
-        }
-    )
-    classes = with_computed(scanned, "outline", outline, _OUTLINE, "text", "language").selectExpr(
-        *SOURCE, "declared_names", "outline.imports", "posexplode_outer(outline.classes) AS (class_index, class)"
+    rule, methods = RuleBook(languages), materialize(_outlined(sources, languages, with_call_sites))
+    # Repeats are found by sorting, which brings a language together. Spark recompiles a pattern whenever it changes.
+    distinct = methods.where("method IS NOT NULL").select(*PIECE, "method").dropDuplicates(PIECE)
+    pieces = distinct.selectExpr(
+        *PIECE, "method.*", f"coalesce(method.receiver, {rule['own_object']}) AS own_object"
     )
-    methods = classes.selectExpr(
-        *SOURCE,
-        "declared_names",
-        "imports",
-        "class_index + 1 AS class_pos",
-        "class.name AS class_simple_name",
-        "posexplode_outer(class.methods) AS (method_index, method)",
+    columns = [F.col("name").alias("method_simple_name"), *_measures(rule)]
+    if with_call_sites:
+        columns += [_type_names(rule), "own_object", local_declarations(rule)]
+    counted = count_roles(pieces.select(*PIECE, "code", *columns), rule)
+    measured = counted.withColumn("cc", F.expr("1 + branches + operators")).withColumnRenamed("calls", "fanout")
+    facts = join_summary(methods.drop("method"), measured, PIECE, "left")
+    facts = add_call_sites(facts, rule) if with_call_sites else facts
+    return facts.drop("high", "low", "branches", "operators", "named_calls")
+
+
+def _outlined(sources: DataFrame, languages: Sequence[str], with_names: bool) -> DataFrame:
+    """The parts of each ``method`` in its place. Methods with the same text are the same ``PIECE``."""
+    parsed = F.when(F.col("language").isin(*languages), F.col("text")).otherwise("")
+    scanned = sources.withColumns({"declared_names": declared_names(), "text": parsed})
+    names = [*IMPORTS, "if(class_index > 0 OR method_index > 0, null, declared_names) AS declared_names"]
+    return (
+        with_computed(scanned, "outline", outline, _OUTLINE, "text", "language")
+        .selectExpr(*SOURCE, "declared_names", "outline.classes", *import_lists(RuleBook(languages), "outline.imports"))
+        .selectExpr("*", "posexplode_outer(classes) AS (class_index, class)")
+        .selectExpr("*", "class.name AS class_simple_name", "posexplode_outer(class.methods) AS (method_index, method)")
+        .selectExpr(
+            *SOURCE,
+            "class_index + 1 AS class_pos",
+            "class_simple_name",
+            "method_index + 1 AS method_pos",
+            "method",
+            *(names if with_names else ()),
+        )
+        .transform(with_piece, F.coalesce("method.head", "blob_id"), "method.body", "method.tail")
     )
-    rule = RuleBook(languages)
-    pieces = methods.selectExpr("*", "method.*", f"coalesce(method.receiver, {rule['own_object']}) AS own_object")
-    measured = pieces.select(
-        *SOURCE,
-        "class_pos",
-        F.expr("method_index + 1 AS method_pos"),
-        F.expr("if(class_pos > 1 OR method_index > 0, null, declared_names) AS declared_names"),
-        "class_simple_name",
-        F.col("name").alias("method_simple_name"),
-        *_measures(rule),
-        *(scope_columns(rule) if with_call_sites else ()),
-        "code",
-    )
-    wanted = measured if with_call_sites else measured.drop("declared_names", "type_names")
-    counted = count_roles(wanted, [*SOURCE, "class_pos", "method_pos"], rule)
-    facts = counted.withColumn("cc", F.expr("1 + branches + operators")).withColumnRenamed("calls", "fanout")
-    return (add_call_sites(facts, rule) if with_call_sites else facts).drop("branches", "operators", "named_calls")
 
 
 def _measures(rule: RuleBook) -> list[Column]:
     counted_text = F.expr(f"if({rule['counts_signature']}, head || body, body)")
-    typed_code = f"if({rule['counts_signature']}, head_code || code, code)"
-    type_names = rule.find(f"array_join({rule.find(typed_code, 'type_regions', 'types')}, ' ')", "type_name")
     fields = f"regexp_extract_all(code, replace({rule['fields']}, '{SELF}', own_object), 1)"
     return [
         F.expr(
@@ -90,10 +95,15 @@ def _measures(rule: RuleBook) -> list[Column]:
         text.non_blank_line_count(counted_text).alias("lloc"),
         text.listed_item_count(F.expr(f"regexp_replace(parameters, {rule['not_parameters']}, '')")).alias("parameters"),
         F.expr(f"sort_array(array_except({fields}, array(''))) AS instance_vars"),
-        F.expr(f"array_except({type_names}, split({rule['reserved']}, ' ')) AS type_names"),
     ]
 
 
+def _type_names(rule: RuleBook) -> Column:
+    typed_code = f"if({rule['counts_signature']}, head_code || code, code)"
+    names = rule.find(f"array_join({rule.find(typed_code, 'type_regions', 'types')}, ' ')", "type_name")
+    return F.expr(f"array_except({names}, split({rule['reserved']}, ' ')) AS type_names")
+
+
 def method_facts(entries: DataFrame, blobs: DataFrame, languages: Sequence[str]) -> DataFrame:
     """Complexity, size, parameters, call count and used fields of every method of every snapshot."""
     methods = blob_facts(brace_sources(entries, blobs, languages), languages).where("method_pos IS NOT NULL")

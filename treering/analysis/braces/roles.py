@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.analysis.braces.rulebook import RuleBook
 from treering.analysis.braces.rules.common import DECLARED, DOTS, NOTHING, Rules, is_word
-from treering.analysis.braces.tokens import OPENING, among, in_piece, labelled, token_table
+from treering.analysis.braces.tokens import OPENING, PIECE, among, in_piece, labelled, token_table
 
 
-def count_roles(methods: DataFrame, keys: Sequence[str], rule: RuleBook) -> DataFrame:
+def count_roles(methods: DataFrame, rule: RuleBook) -> DataFrame:
     """Replace each method's marked ``code`` by its numbers of ``branches`` and ``calls``, and its ``named_calls``.
 
     A named call has a ``name``, the ``dot`` and the plain ``receiver`` before that or else empty texts, and as its
     ``position`` the number of ordered local declarations before it. Nothing counts inside a type or a pattern.
     """
-    others = ", ".join(column for column in methods.columns if column not in (*keys, "code"))
-    pieces = methods.selectExpr(*keys, f"{rule.choose(_tokens)} AS tokens", f"struct({others}) AS payload")
+    others = ", ".join(column for column in methods.columns if column not in (*PIECE, "code"))
+    pieces = methods.selectExpr(*PIECE, f"{rule.choose(_tokens)} AS tokens", f"struct({others}) AS payload")
     landmark = rule.choose(lambda rules: among("token", f"{rules.landmarks} {DECLARED}"))
     role = rule.choose(
         lambda rules: f"""CASE
@@ -33,22 +31,22 @@ def count_roles(methods: DataFrame, keys: Sequence[str], rule: RuleBook) -> Data
     receiver = f"if({dotted} AND {is_word('prev3')} AND NOT {among('prev4', f'{DOTS} ::')}, prev3, '')"
     site = f"struct(declarations AS position, {receiver} AS receiver, if({dotted}, prev2, '') AS dot, prev1 AS name)"
     return (
-        token_table(pieces, keys, landmark, rule.choose(lambda rules: rules.divider))
+        token_table(pieces, landmark, rule.choose(lambda rules: rules.divider))
         .transform(labelled, "role", f"if(token = '{DECLARED}', 'declared', {role})")
         .selectExpr(
             "*",
-            f"max(if(role = 'inert', closed_at, -1)) {in_piece(keys, running=True)} AS inert_until",
-            f"count_if(role = 'declared') {in_piece(keys, running=True)} AS declarations",
+            f"max(if(role = 'inert', closed_at, -1)) {in_piece(running=True)} AS inert_until",
+            f"count_if(role = 'declared') {in_piece(running=True)} AS declarations",
         )
         .where("position > inert_until")
-        .groupBy("piece", *keys)
+        .groupBy("high", "low", "language")
         .agg(
             F.first("payload", ignorenulls=True).alias("payload"),
             F.expr("int(count_if(role = 'branch') - count_if(role = 'discount')) AS branches"),
             F.expr("int(count_if(endswith(role, 'call'))) AS calls"),
             F.expr(f"sort_array(collect_set(if(role = 'named call', {site}, null))) AS named_calls"),
         )
-        .select(*keys, "payload.*", "branches", "calls", "named_calls")
+        .select(*PIECE, "payload.*", "branches", "calls", "named_calls")
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +98,7 @@ def source_classes(
     Names are known across all brace languages, whichever of them are asked for. Sources that are ``set_aside`` have no
     classes, but still declare their names.
     """
-    facts = blob_facts(brace_sources(entries, blobs, BRACE_LANGUAGES), languages, with_call_sites=True)
+    facts = partial(blob_facts, brace_sources(entries, blobs, BRACE_LANGUAGES), languages, with_call_sites=True)
     history = SourceHistory.of(entries, commits, BRACE_LANGUAGES, facts)
     versions = history.versions.where(F.col("language").isin(*languages))
     if set_aside is not None:

@@ -15,18 +15,17 @@ and the tokens that a caller asks for. All others show as their neighbours. A mi
 ``head``, ``tail``              what starts and ends its *clause*: the nearest dividers within its bracket, or the
 bracket
 
-A piece's tokens stay in the task that holds the piece, provided that the rows are partitioned by some of its keys.
+Tokens are never shuffled, provided that the pieces come partitioned by ``PIECE``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treering.analysis.braces.marks import TYPE_END, TYPE_START
 
+PIECE = ["language", "high", "low"]
 OPENING, CLOSING = f"( [ {{ {TYPE_START}", f") ] }} {TYPE_END}"
 
 _NEIGHBOURS = {f"prev{step}": -step for step in (1, 2, 3, 4)} | {f"next{step}": step for step in (1, 2, 3)}
@@ -37,37 +36,40 @@ def among(column: str, listed: str) -> str:
     return f"{column} IN ({', '.join(map(repr, dict.fromkeys(listed.split())))})" if listed.strip() else "false"
 
 
-def in_piece(keys: Sequence[str], *within: str, running: bool = False) -> str:
-    """The SQL window over the tokens of one piece. Its hash comes first, which lets the sort compare one number."""
+def with_piece(rows: DataFrame, *identity: Column | str) -> DataFrame:
+    """Add ``high`` and ``low``, 128 bits of a digest. Tokens are sorted by their piece, and numbers compare fastest."""
+    digested = rows.withColumn("digest", F.sha2(F.concat_ws("\0", *identity), 256))
+    return digested.withColumns({"high": F.xxhash64("digest"), "low": F.xxhash64(F.reverse("digest"))}).drop("digest")
+
+
+def in_piece(*within: str, running: bool = False) -> str:
+    """The SQL window over the tokens of one piece."""
     frame = "ROWS UNBOUNDED PRECEDING" if running else ""
-    return f"OVER (PARTITION BY {', '.join(['piece', *within, *keys])} ORDER BY position {frame})"
+    return f"OVER (PARTITION BY {', '.join(['high', *within, 'low', 'language'])} ORDER BY position {frame})"
 
 
-def token_table(
-    pieces: DataFrame, keys: Sequence[str], landmark: str, divider: str, more: Mapping[str, str] | None = None
-) -> DataFrame:
+def token_table(pieces: DataFrame, landmark: str, divider: str) -> DataFrame:
     """The landmarks of pieces that have ``tokens``, the first of which is empty, and a ``payload``.
 
-    The SQL arguments see a token and its neighbours. ``landmark`` selects rows, ``divider`` gives the name under which
-    a token divides clauses or else null, and ``more`` adds columns. Each piece's payload is in its row at position 0.
+    The SQL arguments see a token and its neighbours. ``landmark`` selects rows, and ``divider`` gives the name under
+    which a token divides clauses, or else null. Each piece's payload is in its row at position 0.
     """
     opens, closes = among("token", OPENING), among("token", CLOSING)
-    near = {name: f"coalesce(get(tokens, position + {step}), '')" for name, step in _NEIGHBOURS.items()} | (more or {})
+    near = {name: f"coalesce(get(tokens, position + {step}), '')" for name, step in _NEIGHBOURS.items()}
     landmarks = (
-        pieces.withColumn("piece", F.xxhash64(*keys))
-        .selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
+        pieces.selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
         .selectExpr("*", *[f"{value} AS {name}" for name, value in near.items()])
         .where(f"position = 0 OR {among('token', f'{OPENING} {CLOSING}')} OR {landmark}")
-        .selectExpr("piece", *keys, "position", "token", *near, "if(position = 0, payload, null) AS payload")
+        .selectExpr(*PIECE, "position", "token", *near, "if(position = 0, payload, null) AS payload")
         .withColumn("step", F.expr(f"CASE WHEN {opens} THEN 1 WHEN {closes} THEN -1 ELSE 0 END"))
-        .withColumn("divider", F.expr(divider))
+        .transform(labelled, "divider", divider, "true")
     )
 
     # Both brackets of a pair stand on the level around them, so there each group is two consecutive rows.
-    flat, level = in_piece(keys), in_piece(keys, "level")
+    flat, level = in_piece(), in_piece("level")
     beside = landmarks.selectExpr(
         "*",
-        f"sum(step) {in_piece(keys, running=True)} - greatest(step, 0) AS level",
+        f"sum(step) {in_piece(running=True)} - greatest(step, 0) AS level",
         f"lag(if(step > 0, struct(token, prev1, prev2), null)) {flat} AS opened",
         f"lag(divider) {flat} AS divided",
         f"lag(token, 2) {flat} AS heading",
@@ -80,7 +82,7 @@ def token_table(
         "if(step >= 0, coalesce(opened.token, divided), null) AS starts",
         "CASE WHEN step < 0 THEN coalesce(divider, dividing) WHEN step = 0 THEN dividing END AS ends",
     )
-    so_far = in_piece(keys, "level", running=True)
+    so_far = in_piece("level", running=True)
     around = {
         "last_inside": f"lead(prev1) {level}",
         "then1": f"lead(next1) {level}",
@@ -101,10 +103,9 @@ def token_table(
     )
 
 
-def labelled(tokens: DataFrame, name: str, label: str) -> DataFrame:
-    """Add the SQL ``label`` as a column, and keep only the rows that have one and those with a payload.
+def labelled(tokens: DataFrame, name: str, label: str, keep: str = "label IS NOT NULL OR position = 0") -> DataFrame:
+    """Add the SQL ``label`` as a column. By default only the rows that have one stay, and those with a payload.
 
     The rules of six languages would make one generated method too long to compile. Inside ``filter`` they stay out.
     """
-    wanted = f"filter(array({label}), label -> label IS NOT NULL OR position = 0)"
-    return tokens.selectExpr("*", f"explode({wanted}) AS {name}")
+    return tokens.selectExpr("*", f"explode(filter(array({label}), label -> {keep})) AS {name}")

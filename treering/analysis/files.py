@@ -44,8 +44,8 @@ def sources_in(entries: DataFrame, blobs: DataFrame, languages: Iterable[str]) -
     Blobs of other languages and binary files drop out at the scan. The rest are shuffled once: repeats are removed
     after the join, on its partitioning.
     """
-    used = classified(entries, languages).select(*SOURCE).distinct()
-    return spread(BloomFilter(used, BLOB).candidates(blobs), *BLOB).join(used, BLOB).dropDuplicates(SOURCE)
+    used = classified(entries, languages).select(*SOURCE)
+    return spread(BloomFilter(used, BLOB).candidates(blobs), *BLOB).join(used.distinct(), BLOB).dropDuplicates(SOURCE)
 
 
 def methods_in_snapshots(files: DataFrame, blob_methods: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ class PythonSymbols:
     def __init__(
         self, entries: DataFrame, blobs: DataFrame, commits: DataFrame | None = None, with_bodies: bool = True
     ) -> None:
-        self._history = SourceHistory.of(entries, commits, PYTHON, parsed_blobs(entries, blobs, with_bodies))
+        self._history = SourceHistory.of(entries, commits, PYTHON, lambda: parsed_blobs(entries, blobs, with_bodies))
         self.timeline, self.parsed = self._history.timeline, self._history.facts
 
     def _class_keys(self) -> DataFrame:

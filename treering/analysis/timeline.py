@@ -5,7 +5,7 @@ Any order gives the same results. The order of the log gives the fewest versions
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from treering.operators.joins import crowded_keys, union_all
 from treering.operators.ordering import numbered
 from treering.schemas import SNAPSHOT, SOURCE
 from treering.session import spread
-from treering.workspace import materialize_bucketed, materialize_counted
+from treering.workspace import materialize_bucketed
 
 PAGE = ["repo", "page"]
 ERA = ["repo", "era"]
@@ -84,14 +84,14 @@ class SourceHistory:
 
     @classmethod
     def of(
-        cls, entries: DataFrame, commits: DataFrame | None, languages: Sequence[str], facts: DataFrame
+        cls, entries: DataFrame, commits: DataFrame | None, languages: Sequence[str], facts: Callable[[], DataFrame]
     ) -> SourceHistory:
         """Store the facts of each source, and meanwhile find the versions."""
         files, lanes = classified(entries, languages), F.coalesce("lanes", F.lit(1))
-        crowded, count = materialize_counted(crowded_keys(files, SOURCE, LANE_ENTRIES))
+        crowded = F.broadcast(crowded_keys(files, SOURCE, LANE_ENTRIES))
 
         def stored(rows: DataFrame, lane: Column) -> DataFrame:
-            placed = rows.join(F.broadcast(crowded.limit(count)), SOURCE, "left").withColumn("lane", lane)
+            placed = rows.join(crowded, SOURCE, "left").withColumn("lane", lane)
             return materialize_bucketed(placed.drop("lanes"), LANE)
 
         def store_versions() -> tuple[Timeline, DataFrame]:
@@ -100,7 +100,7 @@ class SourceHistory:
             return steps, stored(versions, F.pmod(F.xxhash64("file_path", "era"), lanes))
 
         along, stored_facts = concurrently(
-            entries.sparkSession, store_versions, lambda: stored(facts, F.explode(F.sequence(F.lit(0), lanes - 1)))
+            entries.sparkSession, store_versions, lambda: stored(facts(), F.explode(F.sequence(F.lit(0), lanes - 1)))
         )
         return cls(*along, stored_facts)
 

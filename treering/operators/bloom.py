@@ -61,5 +61,4 @@ def _bit(hashed: str, word: int) -> Column:
 
 def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is among the wanted ones. Hardly any others are shuffled."""
-    distinct = wanted.select(*keys).distinct()
-    return BloomFilter(distinct, keys).candidates(rows).join(distinct, list(keys), "left_semi")
+    return BloomFilter(wanted, keys).candidates(rows).join(wanted.select(*keys).distinct(), list(keys), "left_semi")
