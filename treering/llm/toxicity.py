@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from treering.functions.per_row import with_computed
+from treering.llm.arrays import Packed, merge_labels
 from treering.llm.corpus import decodable_text
-from treering.llm.minhash import near_duplicate_classes
+from treering.llm.minhash import MinHash, signature
 from treering.llm.training import SampleBounds, labelled_sample, minimize, sigmoid
-from treering.schemas import DOUBLE, INT, STRINGS, record, records
+from treering.schemas import BINARY, DOUBLE, INT, STRINGS, record, records
 from treering.session import spread
 from treering.workspace import materialize
 
@@ -37,11 +38,13 @@ SAMPLE_BOUNDS = SampleBounds(documents=25_000, text_bytes=64 * 2**20)
 # The prior odds that a word is an insult, and the share of toxic documents among those that hold one.
 INSULT_ODDS = 0.001
 INSULT_PRECISION = 0.97
+COPY_LIKENESS = 0.8
 
 # A sentence ends at a line break, or at a full stop, question or exclamation mark before white space.
 _SENTENCE = re.compile(r"\S(?:[^.!?\n]++|[.!?](?=\S))*+[.!?]?")
 _WORD = re.compile(r"\w+")
-_BAG = T.ArrayType(STRINGS)
+_FAMILY = MinHash()
+_BAG = record(("signature", BINARY), ("sentences", T.ArrayType(STRINGS)))
 _VERDICT = record(("score", DOUBLE), ("sentences", records(("start end", INT), ("score", DOUBLE))))
 
 
@@ -117,20 +120,32 @@ def train_toxicity_model(
 def weighted_bags(sample: DataFrame) -> DataFrame:
     """Each row of a sample as a numbered ``bag`` of ``sentences``, with its ``label`` and its ``share`` of a vote.
 
-    Verified near duplicates with one label share one vote, or every rare word of a much copied toxic text would look
-    guilty. Texts that merely have a passage in common have a whole vote each.
+    Near duplicates with one label share one vote, or every rare word of a much copied toxic text would look guilty.
+    Texts that merely have a passage in common have a whole vote each.
     """
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    texts = materialize(spread(sample, "doc_id").withColumn("doc_id", F.xxhash64("doc_id", number)))
-    copies = texts.select("doc_id", "label").join(near_duplicate_classes(texts), "doc_id")
-    shares = copies.select("doc_id", (1 / F.count("*").over(Window.partitionBy("class_id", "label"))).alias("share"))
-    split = with_computed(texts, "sentences", _bag, _BAG, decodable_text()).join(F.broadcast(shares), "doc_id")
-    return materialize(split.selectExpr("doc_id AS bag", "label", "share", "sentences"))
-
-
-def _bag(text: str) -> list[list[str]]:
-    """The distinct words of each sentence."""
-    return [list(dict.fromkeys(words)) for _, _, words in sentences(text)]
+    texts = spread(sample, "doc_id").withColumn("bag", F.xxhash64("doc_id", number))
+    bags = materialize(with_computed(texts, "read", _bag, _BAG, decodable_text()).select("bag", "label", "read.*"))
+    signed = bags.drop("sentences").toArrow().sort_by("bag")
+    values = Packed.of(signed["signature"].combine_chunks()).content.view(np.uint32)
+    voters = 2 * _copy_groups(values.reshape(-1, _FAMILY.bands * _FAMILY.band_values)) + signed["label"].to_numpy()
+    shares = pa.table({"bag": signed["bag"], "share": 1 / np.bincount(voters)[voters]})
+    return bags.drop("signature").join(F.broadcast(sample.sparkSession.createDataFrame(shares)), "bag")
+
+
+def _copy_groups(signatures: np.ndarray) -> np.ndarray:
+    """A group for each signature. It joins the first that shares a band with it, if enough of their values agree."""
+    groups = np.arange(len(signatures))
+    for band in np.hsplit(signatures, _FAMILY.bands):
+        _, firsts, places = np.unique(band, axis=0, return_index=True, return_inverse=True)
+        alike = np.flatnonzero((signatures == signatures[firsts[places]]).mean(axis=1) >= COPY_LIKENESS)
+        merge_labels(groups, alike, firsts[places[alike]])
+    return groups
+
+
+def _bag(text: str) -> tuple[bytes, list[list[str]]]:
+    """A text's MinHash signature, and the distinct words of each sentence."""
+    return signature(_FAMILY, text.encode()), [list(dict.fromkeys(words)) for _, _, words in sentences(text)]
 
 
 def _suspects(bags: DataFrame, toxic_share: float) -> DataFrame:
