@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from treering.analysis import snapshots
 from treering.analysis.braces import facts
 from treering.analysis.braces.facts import method_facts
 from treering.analysis.braces.targets import call_targets
@@ -34,9 +35,10 @@ def plan_of(capsys) -> Callable[[DataFrame], str]:
 
 @pytest.fixture
 def stored(monkeypatch) -> list[DataFrame]:
-    """The queries that store the methods of brace-language files on the way to a result."""
+    """The queries that store facts about blobs on the way to a result."""
     jobs = []
-    monkeypatch.setattr(facts, "materialize", lambda rows: jobs.append(rows) or materialize(rows))
+    for module in (facts, snapshots):
+        monkeypatch.setattr(module, "materialize", lambda rows: jobs.append(rows) or materialize(rows))
     return jobs
 
 
@@ -88,15 +90,15 @@ def test_a_large_class_in_thousands_of_snapshots_is_spread_over_tasks(spark, per
 def test_the_summary_shuffles_content_once_and_only_aggregates_it_after_the_join(cluster, odd_lake, capsys, stored):
     entries, blobs = (cluster.read.parquet(f"{odd_lake}/{name}.parquet") for name in ("tree_entries", "source_blobs"))
     summary = summarize_trees(entries, entries, blobs)
-    # Each of the two language families takes its own blobs out of the scan, and no Exchange carries any others.
-    assert len(stored) == 1
+    final = ""
     for job in (summary, *stored):
         job.toArrow()
         job.explain()
-        final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
-        scan = r"(?:.*(?:Filter|ColumnarToRow|Generate|Project).*\n)*.*FileScan parquet \[[^\]]*content"
-        assert len(re.findall(rf"- Exchange .*\n.*Project.*\n.*BroadcastHashJoin.*LeftSemi.*\n{scan}", final)) == 1
-        assert not re.search(rf"- Exchange .*\n(?:{scan}|.*first\(content)", final)
+        final += capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    # Each of the two language families takes its own blobs out of the scan, and no Exchange carries any others.
+    scan = r"(?:.*(?:Filter|ColumnarToRow|Generate|Project).*\n)*.*FileScan parquet \[[^\]]*content"
+    assert len(re.findall(rf"- Exchange .*\n.*Project.*\n.*BroadcastHashJoin.*LeftSemi.*\n{scan}", final)) == 2
+    assert not re.search(rf"- Exchange .*\n(?:{scan}|.*first\(content)", final)
 
 
 def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
@@ -130,7 +132,7 @@ def test_every_join_has_keys(spark, odd_lake, plan_of, name):
 
 
 @pytest.mark.parametrize("name", ["go_method_facts", "brace_syntax_validation"])
-def test_tokens_are_never_shuffled(spark, odd_lake, capsys, name):
-    named_queries()[name](spark, odd_lake).explain()
+def test_tokens_are_never_shuffled(spark, odd_lake, capsys, stored, name):
+    [named_queries()[name](spark, odd_lake), *stored][-1].explain()
     from_windows_to_tokens = re.search(r"(?s)- Window .*- Generate posexplode", capsys.readouterr().out)[0]
     assert "Exchange" not in from_windows_to_tokens

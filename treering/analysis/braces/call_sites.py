@@ -35,7 +35,7 @@ def add_call_sites(methods: DataFrame, rule: RuleBook) -> DataFrame:
         translate(site.name, '{MARKS}', '') AS name,
         site.receiver = own_object OR site.dot = '' AND site.name != 'super' AS own,
         {owners} AS owners)))"""
-    return methods.withColumn("call_sites", F.expr(call_sites)).drop("own_object", "locals", *IMPORTS)
+    return methods.withColumn("call_sites", F.expr(call_sites)).drop("named_calls", "own_object", "locals", *IMPORTS)
 
 
 def import_lists(rule: RuleBook, statements: str) -> list[str]:

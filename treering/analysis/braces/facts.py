@@ -17,7 +17,6 @@ from treering.analysis.braces.tokens import PIECE, with_piece
 from treering.analysis.files import methods_in_snapshots, sources_in, tracked_files
 from treering.functions import text
 from treering.functions.per_row import with_computed
-from treering.operators.joins import join_summary
 from treering.schemas import SOURCE, STRING, record, records
 from treering.workspace import materialize
 
@@ -57,9 +56,9 @@ def blob_facts(sources: DataFrame, languages: Sequence[str], with_call_sites: bo
         columns += [_type_names(rule), "own_object", local_declarations(rule)]
     counted = count_roles(pieces.select(*PIECE, "code", *columns), rule)
     measured = counted.withColumn("cc", F.expr("1 + branches + operators")).withColumnRenamed("calls", "fanout")
-    facts = join_summary(methods.drop("method"), measured, PIECE, "left")
-    facts = add_call_sites(facts, rule) if with_call_sites else facts
-    return facts.drop("high", "low", "branches", "operators", "named_calls")
+    stored = materialize(measured.drop("branches", "operators", *([] if with_call_sites else ["named_calls"])))
+    facts = methods.drop("method").join(stored, PIECE, "left").drop("high", "low")
+    return add_call_sites(facts, rule) if with_call_sites else facts
 
 
 def _outlined(sources: DataFrame, languages: Sequence[str], with_names: bool) -> DataFrame:

@@ -11,10 +11,8 @@ keys. A cluster with more memory can raise it with the session setting ``spark.t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.functions.per_row import unused_name
@@ -23,8 +21,8 @@ SIZE_SETTING = "spark.treering.bloomFilter.maxBytes"
 MOST_BYTES = 32 * 2**20
 KEY_BYTES = 2
 
-_WORDS = range(8)
-_BLOCK_BYTES = 8 * len(_WORDS)
+_WORDS = 8
+_BLOCK_BYTES = 8 * _WORDS
 
 
 class BloomFilter:
@@ -38,25 +36,20 @@ class BloomFilter:
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows whose key is in the set, and a few others."""
-        typed = [F.col(key).cast(rows.schema[key].dataType) for key in self._keys]
+        name, keys = unused_name(rows, "key_hash"), [f"`{key}`" for key in self._keys]
+        typed = [f"cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in self._keys]
+        block = f"pmod(xxhash64({name}), {self._blocks})"
+        bits = {f"word{word}": f"shiftleft(1L, int(shiftright({name}, {6 * word}) & 63))" for word in range(_WORDS)}
+        words = ", ".join(f"bit_or({bit}) AS {word}" for word, bit in bits.items())
         blocks = (
-            self._wanted.select(F.xxhash64(*typed).alias("hash"))
-            .groupBy(self._block("hash").alias("block"))
-            .agg(*[F.bit_or(_bit("hash", word)).alias(f"word{word}") for word in _WORDS])
+            self._wanted.selectExpr(f"xxhash64({', '.join(typed)}) AS {name}")
+            .groupBy(F.expr(f"{block} AS block"))
+            .agg(F.expr(f"struct({words}) AS words"))
         )
         # The hash comes out of a generator, or the optimizer would compute it and its keys again for every word.
-        name = unused_name(rows, "key_hash")
-        hashed = rows.select("*", F.explode_outer(F.array(F.xxhash64(*self._keys))).alias(name))
-        tests = [blocks[f"word{word}"].bitwiseAND(_bit(name, word)) != 0 for word in _WORDS]
-        condition = reduce(and_, tests, blocks["block"] == self._block(name))
-        return hashed.join(F.broadcast(blocks), condition, "left_semi").drop(name)
-
-    def _block(self, hashed: str) -> Column:
-        return F.pmod(F.xxhash64(hashed), F.lit(self._blocks))
-
-
-def _bit(hashed: str, word: int) -> Column:
-    return F.expr(f"shiftleft(1L, int(shiftright({hashed}, {6 * word}) & 63))")
+        hashed = rows.selectExpr("*", f"explode_outer(array(xxhash64({', '.join(keys)}))) AS {name}")
+        tests = [f"bloom.block = {block}", *(f"bloom.words.{word} & {bit} != 0" for word, bit in bits.items())]
+        return hashed.join(F.broadcast(blocks).alias("bloom"), F.expr(" AND ".join(tests)), "left_semi").drop(name)
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
