@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, documents, edited, read_rows, write_corpus
@@ -39,3 +40,8 @@ def test_each_stage_returns_rows_of_its_input(spark, small_lake, name, stage, re
     else:
         assert result.columns == docs.columns and set(rows(result)) <= set(rows(docs))
         assert result.isEmpty() == (not records)
+
+
+def test_encoding_keeps_a_column_named_decoded(spark, small_lake):
+    docs = documents(spark, [(1, "a")]).withColumn("decoded", F.lit("mine"))
+    assert rows(corpus_pipeline.encode_pieces(spark, docs, small_lake).select("decoded")) == [("mine",)]
