@@ -238,8 +238,8 @@ CASES = {
 # Literals, comments and markup, which are kept whole, and then the tokens of all six languages.
 _TOKENS = re.compile(
     r"""(?s)(?:[$@]*|r#|b)["`].*["`]#?|b?'\\?.'|'a && b'|/\*.*\*/|(?://|#(?:end)?region)[^\n]*"""
-    r"|/(?:\[|').*?/|<Known on.*>"
-    r"|[#']?\w+|\?\.|\?\?|\.\.[.=]?|::|[-=]>|<-|[-+=!<>:]=|&&|\|\||\+\+|\s+|."
+    r"|/(?:\[|').*?/|<(?:Known on|A b).*>"
+    r"|@if|(?<=\?)\.\d|[#']?\w+|\?\.(?!\d)|\?\?|\.\.[.=]?|::|[-=]>|<-|[-+=!<>:]=|&&|\|\||\+\+|\s+|."
 )
 SPACINGS = {"wide": 1.0, "uneven": 0.5, "tight": 0.0}
 

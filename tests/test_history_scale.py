@@ -38,7 +38,7 @@ def test_content_that_is_not_wanted_is_not_shuffled(cluster, tmp_path):
     selected = restrict_trees(*read_trees(cluster, folder), cluster.sql("SELECT 'repo' repo, '7' commit_hash"))
     with footprint(cluster) as used:
         assert len(rows(file_metrics(*selected))) == 11
-    assert content * 0.01 < used.shuffled_bytes < content * 0.05
+    assert 0 < used.shuffled_bytes < content * 0.005
     with footprint(cluster) as used:
         assert len(rows(go_method_facts(cluster, folder))) == 1
     assert used.shuffled_bytes < len(noise(0))

@@ -48,9 +48,7 @@ def blob_facts(sources: DataFrame, languages: Sequence[str], with_call_sites: bo
     rule, methods = RuleBook(languages), materialize(_outlined(sources, languages, with_call_sites))
     # Repeats are found by sorting, which brings a language together. Spark recompiles a pattern whenever it changes.
     distinct = methods.where("method IS NOT NULL").select(*PIECE, "method").dropDuplicates(PIECE)
-    pieces = distinct.selectExpr(
-        *PIECE, "method.*", f"coalesce(method.receiver, {rule['own_object']}) AS own_object"
-    )
+    pieces = distinct.selectExpr(*PIECE, "method.*", f"coalesce(method.receiver, {rule['own_object']}) AS own_object")
     columns = [F.col("name").alias("method_simple_name"), *_measures(rule)]
     if with_call_sites:
         columns += [_type_names(rule), "own_object", local_declarations(rule)]

@@ -44,7 +44,8 @@ _DIVIDER = f"""CASE
         THEN token END"""
 _PATTERN = f"""{among("head", "{ , ; }")} AND {among("tail", "=> when")}
     OR {among("head", "is case")} AND ({among("prev1", _PATTERN_WORDS)} OR token = '{{' AND prev1 = ')')"""
-_DECLARATION = f"then1 = '{{' OR {is_name('prev2', _NO_OPERANDS)} OR then1 = 'where' AND head != '=' AND tail = ':'"
+_DECLARATION = f"""then1 = '{{' OR {is_name("prev2", _NO_OPERANDS)} OR prev2 = '?' AND then1 = '=>'
+    OR then1 = 'where' AND head != '=' AND tail = ':'"""
 _INFIX = f"{among('prev1', _INFIX_WORDS)} AND {ends_operand('prev2', _NO_OPERANDS)} AND prev2 != '}}'"
 _CAST = f"prev2 = '{SOME_TYPE}' AND prev3 = '(' AND earlier1 != ']' AND NOT {is_name('earlier1', _NO_OPERANDS)}"
 

@@ -31,28 +31,32 @@ _OTHER_WORDS = (
 )
 _NO_OPERANDS = f"{_STATEMENTS} function new default"
 _MODIFIERS = "abstract declare override public protected private static"
-_LANDMARKS = "if for while catch function extends ? , ;"
+_LANDMARKS = "if for while catch function new extends ? , ;"
 # After a dot a keyword is an ordinary property, as in promise.catch().
 _KEYWORD_START = r"(?<![\w$.#])"
 _PROPERTY = among("prev1", DOTS)
 
 # Only a function that is an expression can be called straight after its body.
 _DIVIDER = f"""CASE WHEN {_PROPERTY} THEN null WHEN {among("token", "extends case ? , ;")} THEN token
+    WHEN token = 'new' AND prev1 = 'new' THEN token
     WHEN token = 'function' AND NOT {among("if(prev1 = 'async', prev2, prev1)", "; { }")} THEN token
     WHEN token = '}}' AND {is_word("next1")} THEN token END"""
 _STATEMENT_BRANCH = f"""NOT {_PROPERTY} AND {among("token", "if for while")} AND {among("next1", "( await")}
+        AND NOT (prev1 = ',' OR prev1 = '{{' AND {among("prev2", "= ( [ , return")})
     OR token = 'catch' AND prev1 = '}}'"""
 _SWITCH_LABEL = f"""NOT {_PROPERTY} AND prev1 != ',' AND (prev1 != '{{' OR prev2 = ')')
     AND (token = 'case' AND next1 != ':' OR token = 'default' AND next1 = ':')"""
 _CONDITION = f"""{among("earlier1", "if for while with")} AND NOT {among("earlier2", DOTS)}
     OR earlier1 = 'await' AND earlier2 = 'for'"""
+_NESTED_NEW = f"earlier1 = '{SOME_TYPE}' AND head = 'new'"
 _DEFINITION = "then1 = '=>' OR then1 = '{' AND head != 'extends'"
 
 
 def _call(infix_words: str, no_callees: str) -> str:
     """Infix words are keywords after an operand, as in ``for (x of (y))``, and names elsewhere."""
     infix = f"{among('prev1', infix_words)} AND {ends_operand('prev2', _NO_OPERANDS)}"
-    return f"""NOT ({_DEFINITION}) AND CASE prev1 WHEN ')' THEN NOT ({_CONDITION} OR earlier1 = 'new')
+    return f"""NOT ({_DEFINITION}) AND CASE prev1
+        WHEN ')' THEN NOT ({_CONDITION} OR earlier1 = 'new' OR {_NESTED_NEW})
         WHEN ']' THEN earlier2 != 'new' WHEN '}}' THEN head = 'function'
         ELSE startswith(prev1, '"')
             OR {follows_callee(no_callees)} AND NOT ({infix} AND (prev1 != 'of' OR enclosing = '(')) END"""

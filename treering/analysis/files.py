@@ -103,8 +103,8 @@ def file_metrics(entries: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def blobs_used_by(entries: DataFrame, blobs: DataFrame) -> DataFrame:
-    """The blobs that these tree entries point to. The content of the others is not shuffled."""
-    return semi_join(blobs, entries, BLOB)
+    """The blobs that these tree entries point to, and a few others. No content is shuffled."""
+    return BloomFilter(entries, BLOB).candidates(blobs)
 
 
 def restrict_trees(entries: DataFrame, blobs: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
