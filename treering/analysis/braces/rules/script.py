@@ -89,7 +89,7 @@ _PLAIN_NAME = rf"(?<type>{NAME})(?![ \t]*+[^,;)}}\s]|\s*+[.?|&+])"
 _PLAIN_TYPE = rf"(?<type>{NAME})(?:{ANGLES})?+(?![ \t]*+[.\[|&])"
 
 _NEW = (
-    rf"{keyword('new')}\s*+(?!{words('class function')}){DOTTED}({DECLARED}?)(?:\s*+{ANGLES})?",
+    rf"{keyword('new')}\s*+(?!{words('class function new')}){DOTTED}({DECLARED}?)(?:\s*+{ANGLES})?",
     f"$1 new {SOME_TYPE}",
 )
 
