@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from tests.odd_lake import log_line as event
 from tests.support import arrow_table, assert_rows, rows
@@ -77,3 +81,11 @@ def test_a_trigger_lists_only_new_waves_and_an_unfinished_wave_is_never_read(spa
                 land(-1, finish=False)
     for _ in range(2):
         assert_rows(ingest_waves(spark, root, str(tmp_path)).select("wmc"), [(number,) for number in range(20)] * 2)
+
+
+def test_the_source_of_waves_loads_where_the_package_is_not_installed(spark, tmp_path):
+    landing.stream_lines(spark, str(tmp_path))
+    script = "import pickle, sys; sys.modules['treering'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run(
+        [sys.executable, "-c", script], input=cloudpickle.dumps(landing.LandedWaves), check=True, timeout=120
+    )

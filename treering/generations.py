@@ -20,10 +20,7 @@ from pyspark.sql import SparkSession
 
 from treering.workspace import Workspace, absolute, exists, list_names, move, read_file, write_file
 
-
-def marker_name(number: int) -> str:
-    """The name of a marker's file."""
-    return f"{number:010}"
+MARKER_NAME = "{:010}"
 
 
 class Markers:
@@ -51,7 +48,7 @@ class Markers:
         move(self._spark, draft, self._path(self.count() + 1))
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{marker_name(number)}"
+        return f"{self._folder}/{MARKER_NAME.format(number)}"
 
 
 class Generations:

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import io
 import json
+import sys
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from treering.generations import Generations, marker_name
-from treering.shipping import ship_package
-from treering.task_files import open_root, read_bytes
+from treering.generations import MARKER_NAME, Generations
+from treering.task_files import open_root
 from treering.workspace import Workspace, absolute
 
 WAVE_LABEL = "wave"
@@ -29,6 +30,9 @@ SPLIT_BYTES = 32 * 2**20
 OPEN_COST_BYTES = 2**18
 BATCH_BYTES = 2**21
 
+# Without its cache, the function can be sent by value.
+_open_root = open_root.__wrapped__
+
 
 def new_wave(spark: SparkSession, landing: str) -> AbstractContextManager[Workspace]:
     """A folder for files, which is announced to readers if the block ends without an error."""
@@ -37,7 +41,8 @@ def new_wave(spark: SparkSession, landing: str) -> AbstractContextManager[Worksp
 
 def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Every ``line`` of every announced wave, as a stream."""
-    ship_package(spark)
+    # The process that plans a stream is not given shipped packages, so the source travels whole and imports nothing.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(LandedWaves)
     return spark.readStream.format(LandedWaves.name()).option("root", absolute(spark, landing)).load()
 
@@ -62,16 +67,17 @@ class WaveReader(DataSourceStreamReader):
         return {"waves": 0}
 
     def latestOffset(self) -> dict:
-        (filesystem, base), stride = open_root(self._root), 1
+        (filesystem, base), stride = _open_root(self._root), 1
         while stride:
             found = filesystem.get_file_info(f"{base}/{_manifest(self._waves + stride)}").is_file
             self._waves, stride = (self._waves + stride, stride * 2) if found else (self._waves, stride // 2)
         return {"waves": self._waves}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        (filesystem, base), splits, size = open_root(self._root), {0: []}, 0
+        (filesystem, base), splits, size = _open_root(self._root), {0: []}, 0
         for number in range(start["waves"] + 1, end["waves"] + 1):
-            (wave,) = json.loads(read_bytes(self._root, _manifest(number)))
+            with filesystem.open_input_file(f"{base}/{_manifest(number)}") as manifest:
+                (wave,) = json.load(manifest)
             for entry in filesystem.get_file_info(fs.FileSelector(f"{base}/{wave}", recursive=True)):
                 if entry.is_file and not entry.base_name.startswith((".", "_")):
                     splits.setdefault(size // SPLIT_BYTES, []).append(entry.path)
@@ -79,7 +85,7 @@ class WaveReader(DataSourceStreamReader):
         return list(map(InputPartition, splits.values()))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        filesystem, _ = open_root(self._root)
+        filesystem, _ = _open_root(self._root)
         for path in partition.value:
             with io.BufferedReader(filesystem.open_input_stream(path)) as file:
                 while lines := file.readlines(BATCH_BYTES):
@@ -87,4 +93,4 @@ class WaveReader(DataSourceStreamReader):
 
 
 def _manifest(number: int) -> str:
-    return f"_{WAVE_LABEL}/{marker_name(number)}"
+    return f"_{WAVE_LABEL}/{MARKER_NAME.format(number)}"
