@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from treering.analysis.calls import resolved_calls
 from treering.analysis.variants import VARIANT, ClassTable, distinct_in_pages
 from treering.concurrency import concurrently
-from treering.operators.graphs.block_cycles import degrees
+from treering.operators.graphs.blocks import degrees
 from treering.operators.graphs.components import cycle_edges
 from treering.operators.graphs.pagerank import page_rank
 from treering.operators.graphs.reach import reached_by
@@ -24,7 +24,10 @@ _CLASS = [*SNAPSHOT, "class_name"]
 
 
 class ClassGraph(NamedTuple):
-    """The classes of all snapshots, each with a number as its ``node``, and the ``edges`` between those numbers."""
+    """The classes of all snapshots, each with a number as its ``node``, and the ``edges`` between those numbers.
+
+    An edge's ``graph`` is a hash of its snapshot. Snapshots with equal hashes only share their blocks, never a node.
+    """
 
     nodes: DataFrame
     edges: DataFrame
@@ -63,7 +66,7 @@ def class_graph(table: ClassTable) -> ClassGraph:
     )
     for name, end in zip(_ENDS, ["source", "target"]):
         edges = edges.join(nodes.toDF(*SNAPSHOT, name, end), [*SNAPSHOT, name])
-    return ClassGraph(nodes, materialize(edges.select("source", "target")))
+    return ClassGraph(nodes, materialize(edges.select(F.xxhash64(*SNAPSHOT).alias("graph"), "source", "target")))
 
 
 def _with_degrees(graph: ClassGraph) -> DataFrame:
@@ -88,5 +91,5 @@ def change_impact(graph: ClassGraph) -> DataFrame:
 
 def centrality(graph: ClassGraph) -> DataFrame:
     """Each class's degrees and PageRank. The scores of a snapshot add up to 1."""
-    ranked = _with_degrees(graph).join(page_rank(*graph, SNAPSHOT), "node")
+    ranked = _with_degrees(graph).join(page_rank(graph.nodes, graph.edges.drop("graph"), SNAPSHOT), "node")
     return ranked.select(*_CLASS, "in_degree", "out_degree", "score")

@@ -1,85 +1,31 @@
-"""What a block of edges can tell about cycles on its own.
-
-One extra node stands for everything outside the block. It leads to each node that has an incoming edge elsewhere, and
-each node with an outgoing edge elsewhere leads to it. Every cycle of the whole graph then shows in the block, and a
-component that does not hold the extra node is complete.
-"""
+"""What a block of edges can tell about cycles on its own: a component that does not hold the outside is complete."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from treering.functions.per_row import pages
-from treering.operators.joins import join_summary
-from treering.session import task_count
-from treering.shipping import ship_package
-
-BLOCK_EDGES = 2**17
 
-
-def degrees(edges: DataFrame) -> DataFrame:
-    """The ``in_degree`` and ``out_degree`` of each ``node`` that has an edge."""
-    ends = edges.selectExpr("stack(2, target, true, source, false) AS (node, incoming)").groupBy("node")
-    return ends.agg(F.expr("count_if(incoming) AS in_degree"), F.expr("count_if(NOT incoming) AS out_degree"))
+from treering.operators.graphs.blocks import Block, depth_first, map_blocks
 
 
 def settle_in_blocks(edges: DataFrame) -> DataFrame:
     """The edges that may lie on a cycle, with the smallest node of their ``component`` where that is certain."""
-    ship_package(edges.sparkSession)
-    described, counts = edges, degrees(edges)
-    for end in ("source", "target"):
-        described = join_summary(described, counts.toDF(end, f"into_{end}", f"out_of_{end}"), [end])
-    in_order = described.repartitionByRange(task_count(edges.sparkSession), "source", "target")
-    settle = partial(_settle_blocks, block_edges=BLOCK_EDGES)
-    return in_order.sortWithinPartitions("source").mapInArrow(settle, "source long, target long, component long")
-
+    return map_blocks(edges, _settle, "source long, target long, component long")
 
-def _settle_blocks(batches: Iterable[pa.RecordBatch], block_edges: int) -> Iterator[pa.RecordBatch]:
-    for block in pages(batches, block_edges):
-        ends, into, out_of = (np.append(block[f"{of}source"], block[f"{of}target"]) for of in ("", "into_", "out_of_"))
-        nodes, first, numbers = np.unique(ends, return_index=True, return_inverse=True)
-        (sources, targets), outside = np.split(numbers, 2), len(nodes)
-        entered = np.flatnonzero(np.bincount(targets, minlength=outside) < into[first]).tolist()
-        left = np.flatnonzero(np.bincount(sources, minlength=outside) < out_of[first]).tolist()
-        borders = [(outside, node) for node in entered] + [(node, outside) for node in left]
 
-        smallest = _components(outside + 1, [*zip(sources.tolist(), targets.tolist()), *borders])
-        component = pa.array(nodes[smallest[sources]], mask=smallest[sources] == smallest[outside])
-        judged = pa.record_batch({"source": nodes[sources], "target": nodes[targets], "component": component})
-        yield judged.filter(smallest[sources] == smallest[targets])
+def _settle(block: Block) -> pa.RecordBatch:
+    nodes, smallest = block.nodes, _components(*block.neighbours())
+    own = smallest[block.sources]
+    component = pa.array(nodes[own], mask=own == smallest[block.outside])
+    judged = pa.record_batch({"source": nodes[block.sources], "target": nodes[block.targets], "component": component})
+    return judged.filter(own == smallest[block.targets])
 
 
-def _components(size: int, edges: Iterable[tuple[int, int]]) -> np.ndarray:
+def _components(successors: list[list[int]], predecessors: list[list[int]]) -> np.ndarray:
     """Kosaraju's algorithm: the smallest node of each node's component."""
-    successors, predecessors = ([[] for _ in range(size)] for _ in range(2))
-    for source, target in edges:
-        successors[source].append(target)
-        predecessors[target].append(source)
-    finishing = [node for tree in _depth_first(successors, range(size)) for node in tree]
-    smallest = np.empty(size, dtype=int)
-    for component in _depth_first(predecessors, reversed(finishing)):
+    finishing = [node for tree in depth_first(successors, range(len(successors))) for node in tree]
+    smallest = np.empty(len(successors), dtype=int)
+    for component in depth_first(predecessors, reversed(finishing)):
         smallest[component] = min(component)
     return smallest
-
-
-def _depth_first(successors: list[list[int]], roots: Iterable[int]) -> Iterator[list[int]]:
-    """For each root not yet visited, the new nodes that it reaches, in the order in which they are finished."""
-    visited = [False] * len(successors)
-    for root in roots:
-        if visited[root]:
-            continue
-        visited[root], finished, path = True, [], [(root, iter(successors[root]))]
-        while path:
-            child = next((node for node in path[-1][1] if not visited[node]), None)
-            if child is None:
-                finished.append(path.pop()[0])
-            else:
-                visited[child] = True
-                path.append((child, iter(successors[child])))
-        yield finished

@@ -1,7 +1,7 @@
 """Strongly connected components, in the same two steps for any graph.
 
-First the edges are cut into bounded blocks, wherever the borders fall, and each task settles what its block alone
-shows. The edges that a cycle across blocks could use are then split on labels that spread along and against them.
+First the edges are cut into bounded :mod:`.blocks`, and each task settles what its block alone shows. The edges that a
+cycle across blocks could use are then split on labels that spread along and against them.
 
 A node whose first ancestor is also its first descendant shares that node's component. The nodes of any other component
 agree in both labels too, so edges between unlike nodes are cut and the search is repeated on what is left. "First" is
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from treering.operators.graphs.block_cycles import settle_in_blocks
 from treering.operators.joins import join_summary, union_all
-from treering.workspace import materialize, materialize_counted, release, scratch_scope
+from treering.workspace import materialize_counted, release, scratch_scope
 
 # Labels cross so many edges before they are written down. These hops share one shuffle of the edges.
 HOPS = 3
@@ -26,11 +26,13 @@ _KEY = ["forward", "node"]
 def cycle_edges(edges: DataFrame) -> DataFrame:
     """The edges that lie on a cycle, each with one node of its group as ``component``.
 
-    The edges are a stored table of distinct pairs of integers. It saves work if related nodes have close numbers.
+    The edges are a stored table of distinct pairs of integers, each with its ``graph``. It saves work if related nodes
+    have close numbers.
     """
-    settled = materialize(settle_in_blocks(edges))
+    settled, undecided = materialize_counted(settle_in_blocks(edges), "component IS NULL")
     found = [settled.where("component IS NOT NULL")]
-    edges, undecided = materialize_counted(_trimmed(settled.where("component IS NULL").drop("component")))
+    if undecided:
+        edges, undecided = materialize_counted(_trimmed(settled.where("component IS NULL").drop("component")))
     while undecided:
         with scratch_scope() as kept:
             labels = _first_relatives(edges)

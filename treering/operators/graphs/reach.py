@@ -1,7 +1,9 @@
 """How many nodes reach each node, and from how far.
 
-A breadth-first search starts from all nodes at once. Origins travel as bits, 64 consecutive nodes to a *word*, so no
-pair is ever a row. A pass writes only its frontier: the origins that reach a node for the first time.
+Each task first settles the parts that lie within one of its :mod:`.blocks`, however long their paths are. In the parts
+that span blocks, a breadth-first search by joins starts from all nodes at once. Origins travel as bits, 64 consecutive
+nodes to a *word*, so no pair is ever a row. A pass writes only its frontier: the origins that reach a node for the
+first time.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treering.operators.bloom import BloomFilter
+from treering.operators.graphs.block_reach import reach_in_blocks
 from treering.operators.joins import union_all
 from treering.workspace import materialize, materialize_counted, release
 
@@ -25,8 +28,18 @@ _KEY = ["node", "word"]
 def reached_by(edges: DataFrame) -> DataFrame:
     """Per node, the number of other nodes with a path to it (``origins``) and the longest of those shortest paths.
 
-    The edges are a stored table of integers. Nodes without an edge have no row.
+    The edges are a stored table of distinct pairs of integers, each with its ``graph``. Nodes without an edge have no
+    row.
     """
+    judged, undecided = materialize_counted(reach_in_blocks(edges), "origins IS NULL")
+    settled = judged.where("origins IS NOT NULL").drop("targets")
+    if not undecided:
+        return settled
+    spanning = materialize(judged.selectExpr("node AS source", "explode(targets) AS target"))
+    return settled.unionByName(_across_blocks(spanning))
+
+
+def _across_blocks(edges: DataFrame) -> DataFrame:
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     own_bits = nodes.selectExpr("node", "shiftright(node, 6) AS word", "shiftleft(1L, int(node & 63)) AS bits")
     frontier, spreading = materialize_counted(own_bits.withColumn("distance", F.lit(0)))
