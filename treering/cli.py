@@ -17,7 +17,7 @@ from treering.plans.drafts import DRAFTS_LABEL, measure_drafts
 from treering.plans.layout import Prefixes
 from treering.plans.promotion import PromotedRuns
 from treering.plans.publish import REPORT_LABEL, rebuild_reports
-from treering.plans.refresh import DEFAULT_DATABASE, refresh_buckets
+from treering.plans.refresh import DEFAULT_DATABASE, expirable_folders, refresh_buckets
 from treering.session import build_session
 from treering.sources.request_files import read_prefixes, read_request_files
 from treering.sources.tables import SourceExport, read_table
@@ -83,9 +83,10 @@ def current(spark: SparkSession, options: Namespace) -> None:
 
 
 def expirable(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders that `promote`, `run`, `report` and `drafts` have superseded below a root. Deletes nothing."""
-    for row in PromotedRuns(spark, options.root).expirable_folders().toLocalIterator():
-        print(row.path)
+    """Print what `promote`, `refresh`, `run`, `report` and `drafts` have superseded below a root. Deletes nothing."""
+    for folders in (PromotedRuns(spark, options.root).expirable_folders(), expirable_folders(spark, options.root)):
+        for row in folders.toLocalIterator():
+            print(row.path)
     for label in (RUN_LABEL, REPORT_LABEL, DRAFTS_LABEL):
         for folder in Generations(spark, options.root, label).superseded():
             print(folder)

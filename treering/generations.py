@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -51,6 +51,12 @@ class Markers:
         return f"{self._folder}/{MARKER_NAME.format(number)}"
 
 
+def numbered_generations(label: str, names: Iterable[str]) -> list[tuple[int, str]]:
+    """Those of the names that belong to a generation with this label, each after its number, oldest first."""
+    own = filter(None, (re.fullmatch(rf"{label}_(\d+)_[0-9a-f]{{32}}", name) for name in names))
+    return sorted((int(name[1]), name[0]) for name in own)
+
+
 class Generations:
     """The generations of one kind of output below a root: ``<label>_<number>_<id>``, with markers in ``_<label>``."""
 
@@ -58,15 +64,18 @@ class Generations:
         self.root = absolute(spark, root)
         self._spark, self._label, self._markers = spark, label, Markers(spark, f"{root}/_{label}")
 
+    def count(self) -> int:
+        """How many generations were completed."""
+        return self._markers.count()
+
     def current(self) -> str | None:
         """The folder of the newest complete generation."""
         return next((f"{self.root}/{name}" for name in self._markers.last()), None)
 
     def superseded(self) -> list[str]:
         """The folders of the generations before the current one, complete or not."""
-        current, names = self._markers.count(), list_names(self._spark, f"{self.root}/{self._label}_*")
-        own = filter(None, (re.fullmatch(rf"{self._label}_(\d+)_[0-9a-f]{{32}}", name) for name in sorted(names)))
-        return [f"{self.root}/{name[0]}" for name in own if int(name[1]) < current]
+        current, names = self.count(), list_names(self._spark, f"{self.root}/{self._label}_*")
+        return [f"{self.root}/{name}" for number, name in numbered_generations(self._label, names) if number < current]
 
     @contextmanager
     def writing(self) -> Iterator[Workspace]:
