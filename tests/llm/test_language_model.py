@@ -14,6 +14,7 @@ import pytest
 from tests.llm.support import ODD_ROWS, documents, prose, read_rows, words, write_corpus
 from tests.support import assert_rows
 from treering.llm.arrays import Packed
+from treering.llm.automaton import SOLO_WORDS
 from treering.llm.corpus import read_tokenizer
 from treering.llm.language_model import train_language_model
 from treering.llm.lattice import Lattice, inventory_of
@@ -51,6 +52,16 @@ def test_the_lattice_sums_over_every_segmentation(vocabulary, numbers):
     assert np.allclose(lattice.expected_uses(np.log(inventory.prior), np.arange(1, len(sample) + 1)), uses)
 
 
+def test_a_text_without_spaces_scores_alike_alone_and_among_many(vocabulary):
+    inventory, word = inventory_of(vocabulary), b" " + "".join(words(prose(2, 400))).encode()
+    scores, copies = np.log(inventory.prior), 3 * SOLO_WORDS
+    alone, among_many = (Lattice(Packed.of(pa.array([word] * count)), inventory) for count in (1, copies))
+    assert np.allclose(among_many.log_marginals(scores), alone.log_marginals(scores), rtol=1e-12)
+    uses = alone.expected_uses(scores, np.array([copies]))
+    assert np.allclose(among_many.expected_uses(scores, np.ones(copies)), uses)
+    assert uses @ inventory.automaton.lengths == pytest.approx(copies * len(word))
+
+
 @pytest.mark.parametrize("corpus", ["sample", "odd", "untrained", "empty"])
 def test_the_query_counts_and_scores_the_baseline_exactly(spark, small_lake, tmp_path, corpus):
     def is_held_out(doc_id: int | None) -> bool:

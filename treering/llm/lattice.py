@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from itertools import chain
+from math import exp, inf, log1p
 
 import numpy as np
 
@@ -61,14 +62,28 @@ class Lattice:
         """For each node, the log-sum over all paths to it from the start of its word."""
         sums = np.full(self._nodes, -np.inf)
         sums[0] = 0
-        for tail, head, piece in chain(self._in_step, self._singly):
+        for tail, head, piece in self._in_step:
             sums[head] = np.logaddexp(sums[head], sums[tail] + log_probabilities[piece])
+        tails, heads, pieces = self._singly.T
+        _add_paths(sums, tails, heads, log_probabilities[pieces])
         return sums
 
     def _backward(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For each node but the first, the log-sum over all paths from it to the end of its word."""
         sums = np.full(self._nodes, -np.inf)
         sums[self._ends] = 0
-        for tail, head, piece in chain(self._in_step[::-1], self._singly[::-1]):
+        for tail, head, piece in reversed(self._in_step):
             sums[tail] = np.logaddexp(sums[tail], sums[head] + log_probabilities[piece])
+        tails, heads, pieces = self._singly[::-1].T
+        _add_paths(sums, heads, tails, log_probabilities[pieces])
         return sums
+
+
+def _add_paths(log_sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> None:
+    """Carry the sums along one edge after another, in plain floats, which cost far less than array operations."""
+    sums = memoryview(log_sums)
+    for source, target, weight in zip(*map(memoryview, (sources, targets, weights))):
+        high, low = sums[source] + weight, sums[target]
+        if low > high:
+            high, low = low, high
+        sums[target] = high + log1p(exp(low - high)) if low > -inf else high
