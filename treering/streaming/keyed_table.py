@@ -9,6 +9,9 @@ Parquet, and each micro-batch recomputes and upserts the results of just the key
 
 Batches are compacted as a binary counter carries: every second one absorbs its predecessor, every fourth the two live
 batches before it, and so on. After n micro-batches there are at most log2(n) + 1 to look at.
+
+Journal and index are sorted by key, and a micro-batch reads only their pages around the values that it has in the first
+key column. Few or neighbouring keys thus cost few pages, however long the history is. Many scattered ones save little.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from treering.operators.ranges import covering_ranges
 from treering.sinks.batch_log import BatchLog
 from treering.sources.published import no_rows
 
@@ -55,6 +59,13 @@ class KeyedTable:
         """For each key, the rows from the last batch that touched it."""
         return self._results_of(self._log.live())
 
+    def history(self, keys: DataFrame) -> DataFrame:
+        """All rows that have arrived for these keys."""
+        near = covering_ranges(keys, self._keys[0])
+        hits = self._log.read("index").where(near).join(keys, self._keys, "left_semi")
+        holding = [hit.batch for hit in hits.select("batch").distinct().collect()]
+        return self._log.read("journal", holding).where(near).drop("batch").join(keys, self._keys, "left_semi")
+
     def _results_of(self, batches: Sequence[str]) -> DataFrame:
         results = self._log.read("results", batches)
         current = self._log.read("index", batches).groupBy(*self._keys).agg(F.max("batch").alias("batch"))
@@ -64,19 +75,17 @@ class KeyedTable:
         live, earlier_count = self._log.live(), self._log.count()
         absorbed = live[(earlier_count + 1).bit_count() - 1 :]
         with self._log.batch(replacing=absorbed) as batch:
-            rows = fresh = self._log.write("journal", batch, arrived)
+            fresh = self._log.write("journal", batch, arrived.sortWithinPartitions(*self._keys))
             touched = fresh.select(*self._keys).distinct()
-            if holding := live and self._batches_holding(touched, live):
-                history = self._log.read("journal", holding).drop("batch")
-                rows = fresh.unionByName(history.join(touched, self._keys, "left_semi"))
+            rows = fresh.unionByName(self.history(touched)) if live else fresh
             results, seen = self._compute(rows), fresh.select(*self._keys)
             if absorbed:
                 results = results.unionByName(self._results_of(absorbed).join(touched, self._keys, "left_anti"))
                 seen = seen.unionByName(self._log.read("index", absorbed).drop("batch"))
-                self._log.write("journal", batch, self._log.read("journal", absorbed).hint("rebalance"))
+                self._log.write("journal", batch, self._log.read("journal", absorbed).transform(self._clustered))
             self._log.write("results", batch, results.hint("rebalance") if absorbed else results)
-            self._log.write("index", batch, seen.distinct())
+            self._log.write("index", batch, seen.distinct().sortWithinPartitions(*self._keys))
 
-    def _batches_holding(self, keys: DataFrame, live: Sequence[str]) -> list[str]:
-        hits = self._log.read("index", live).join(keys, self._keys, "left_semi")
-        return [hit.batch for hit in hits.select("batch").distinct().collect()]
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """In files of consecutive keys. The rows of a hot key spread over several."""
+        return rows.repartitionByRange(*self._keys, F.xxhash64(*rows.columns)).sortWithinPartitions(*self._keys)
