@@ -148,7 +148,7 @@ def write_partitioned_table(spark: SparkSession, folder: str, output_root: str |
     """Write class metrics in the five-key partition layout. Returns them as read back."""
     tables = {"class_metrics": read_table(spark, folder, "stored_class_metrics")}
     export = publish.export_tables(tables, _root(spark, output_root), ["parquet"])
-    return load_processed(spark, f"{export.path}/class_metrics", "class_metrics", "parquet")
+    return load_processed(spark, f"{export.path}/class_metrics", "class_metrics", "parquet", whole=True)
 
 
 def export_flat_files(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
