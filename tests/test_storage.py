@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import shutil
 from pathlib import Path
@@ -87,6 +88,15 @@ def test_formats_are_loaded_in_order_of_precedence_and_empty_tables_leave_no_fil
     assert not list(tmp_path.glob("empty/**/part-*"))
 
 
+@pytest.mark.parametrize(("file_format", "header"), [("csv", 1), ("json", 0)])
+def test_flat_files_are_gzipped(spark, tmp_path, file_format, header):
+    one_file = table(spark, "stored_file_metrics", [stored("file_metrics", "e", "c1")]).coalesce(1)
+    write_processed(one_file.withColumn("loc", F.explode(F.expr("sequence(1, 1000)"))), str(tmp_path), file_format)
+    [file] = tmp_path.glob(f"{file_format}/part-*.{file_format}.gz")
+    text = gzip.decompress(file.read_bytes())
+    assert len(text.splitlines()) == 1000 + header and file.stat().st_size < len(text) / 5
+
+
 def test_partition_folders_are_those_that_spark_writes(spark, tmp_path):
     values = [None, "", *("".join(map(chr, range(start, start + 32))) for start in (1, 33, 65, 96))]
     keyed = spark.createDataFrame([(value, 1) for value in values], "key string, value int")
