@@ -44,3 +44,11 @@ def test_methods_get_their_fanin_before_they_are_repeated(resolved, capsys):
     methods = calls.method_metrics(*resolved)
     assert_rows(methods.where("file_path = 'A.java'").select("commit_hash", "fanin"), _callers_of_a())
     assert not _is_shuffled_by_snapshot(methods, capsys)
+
+
+def test_classes_get_their_fanin_and_coupling_before_they_are_repeated(resolved, capsys):
+    classes = calls.class_metrics(*resolved)
+    assert_rows(classes.where("file_path = 'A.java'").select("commit_hash", "fanin"), _callers_of_a())
+    coupling = [(f"{step:02}", int(step % 5 > 0)) for step in STEPS if step % 2]
+    assert_rows(classes.where("file_path = 'B.java'").select("commit_hash", "cbo"), coupling)
+    assert not _is_shuffled_by_snapshot(classes, capsys)
