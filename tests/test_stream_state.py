@@ -13,7 +13,7 @@ from tests.odd_lake import log_line as event
 from tests.support import arrow_table, assert_rows, rows
 from treering.sources import landing
 from treering.sources.tables import stream_table
-from treering.streaming import progress
+from treering.streaming import monitors, progress
 from treering.streaming.change_log import ChangeLog
 from treering.streaming.metrics import ingest_waves
 
@@ -64,6 +64,15 @@ def test_an_alert_is_emitted_at_its_deadline_and_retracted_by_a_timely_completio
     assert after(event(7, 2, "completed", "b"), event(8, 3, "started", "e"), *starts) == ([(2, -1), (8, 1)], True, [8])
 
 
+def test_analyses_that_share_a_state_keep_their_own_deadlines(spark, follow, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitors, "TIMER_GROUPS", 2)
+    starts = [event(number, 100 * number, "started", f"c{number}") for number in range(1, 21)]
+    assert follow(progress.alert_table, *starts, event(21, 250, "completed", "c2"))[1] == []
+    assert spark.read.load(f"{tmp_path}/state/checkpoint", "statestore").count() == 2
+    assert follow(progress.alert_table, event(22, HOUR + 350, "completed", "c4"))[1] == [(1, 1), (3, 1)]
+    assert follow(progress.alert_table, event(23, 9 * HOUR, "started", "d"))[1] == [(n, 1) for n in range(5, 21)]
+
+
 def test_a_trigger_lists_only_new_waves_and_an_unfinished_wave_is_never_read(spark, tmp_path):
     root, reader = str(tmp_path / "landing"), landing.WaveReader(f"file:{tmp_path}/landing")
 

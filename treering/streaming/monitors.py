@@ -18,6 +18,10 @@ from treering.shipping import ship_package
 from treering.sources.progress_log import ROW_COUNTS
 from treering.streaming.change_log import MICROS, Monitor
 
+# A call into Python costs far more than the few events of one analysis, so analyses share this many states.
+# A checkpoint depends on the number.
+TIMER_GROUPS = 4096
+
 _ALERT = ["line_id", "execution_id", "repo", "commit_hash", "commit_index"]
 
 
@@ -36,9 +40,11 @@ def _timed_alerts(events: DataFrame, delay_seconds: int) -> DataFrame:
     """Events of every type go to the timers, since a filter would keep some from moving the watermark."""
     ship_package(events.sparkSession)
     alert = F.when(F.expr(STARTED), F.to_json(F.struct(*_ALERT))).alias("alert")
+    group = F.pmod(F.xxhash64(*ANALYSIS), F.lit(TIMER_GROUPS)).alias("timer_group")
+    analysis = F.to_json(F.array(*ANALYSIS)).alias("analysis")
     fired = (
-        events.select(*ANALYSIS, "logged_at", "event_type", F.unix_micros("logged_at").alias("moment"), alert)
-        .groupBy(*ANALYSIS)
+        events.select(group, analysis, "logged_at", "event_type", F.unix_micros("logged_at").alias("moment"), alert)
+        .groupBy("timer_group")
         .applyInPandasWithState(
             partial(_watch, 1000 * delay_seconds),
             "alert string, moment long, sign int",
@@ -53,16 +59,41 @@ def _timed_alerts(events: DataFrame, delay_seconds: int) -> DataFrame:
 
 
 def _watch(delay_ms: int, _key: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Raise and retract the alerts of one analysis. A timer is set early by the watermark's delay, to fire on time."""
-    starts, completions, raised = json.loads(state.get[0]) if state.exists else ({}, [], [])
+    """Raise and retract the alerts of a group of analyses, whose timer is the earliest of theirs."""
+    watched = json.loads(state.get[0]) if state.exists else {}
     for events in arrived:
-        for kind, moment, alert in zip(*(events[name].tolist() for name in ("event_type", "moment", "alert"))):
+        columns = (events[name].tolist() for name in ("analysis", "event_type", "moment", "alert"))
+        for analysis, kind, moment, alert in zip(*columns):
+            starts, completions, _ = watched.setdefault(analysis, ({}, [], []))
             if kind == "started":
                 starts[alert] = moment
             elif kind == "completed":
                 completions.append(moment)
 
-    watermark, limit = state.getCurrentWatermarkMs(), TIME_LIMIT_SECONDS * MICROS
+    watermark, kept, timers, changes = state.getCurrentWatermarkMs(), {}, [], []
+    for analysis, memory in watched.items():
+        changed, remembered, timer = _advance(*memory, watermark, delay_ms)
+        changes += changed
+        if timer is not None:
+            kept[analysis] = remembered
+            timers.append(timer)
+    if kept:
+        state.update((json.dumps(kept),))
+        state.setTimeoutTimestamp(max(min(timers), 1))
+    elif state.exists:
+        state.remove()
+    if changes:
+        yield pd.DataFrame(changes, columns=["alert", "moment", "sign"])
+
+
+def _advance(
+    starts: dict[str, int], completions: list[int], raised: list[str], watermark: int, delay_ms: int
+) -> tuple[list[tuple], tuple, int | None]:
+    """One analysis at a watermark: the changes to its alerts, what to remember, and when to look again, if ever.
+
+    A timer is set early by the watermark's delay, to fire on time.
+    """
+    limit = TIME_LIMIT_SECONDS * MICROS
     timers = {
         alert: (moment + limit) // 1000 - delay_ms - 1
         for alert, moment in starts.items()
@@ -73,13 +104,9 @@ def _watch(delay_ms: int, _key: tuple, arrived: Iterable[pd.DataFrame], state: G
 
     starts = {alert: moment for alert, moment in starts.items() if moment // 1000 >= watermark}
     completions = sorted({moment for moment in completions if moment // 1000 >= watermark})
-    if moments := [*starts.values(), *completions]:
-        state.update((json.dumps([starts, completions, sorted(due & starts.keys())]),))
-        state.setTimeoutTimestamp(max(min([max(moments) // 1000, *map(timers.get, timers.keys() - due)]), 1))
-    elif state.exists:
-        state.remove()
-    if changes:
-        yield pd.DataFrame(changes, columns=["alert", "moment", "sign"])
+    moments = [*starts.values(), *completions]
+    timer = min([max(moments) // 1000, *map(timers.get, timers.keys() - due)]) if moments else None
+    return changes, (starts, completions, sorted(due & starts.keys())), timer
 
 
 def _due_alerts(events: DataFrame, clock: int) -> DataFrame:
