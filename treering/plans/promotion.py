@@ -13,12 +13,13 @@ replaced and nothing is deleted, so several processes may publish into one root.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from treering.concurrency import concurrently
 from treering.functions.paths import folder_name
@@ -27,12 +28,15 @@ from treering.operators.joins import join_null_safe, union_all
 from treering.operators.ordering import top_per_group
 from treering.reports.audit import incomplete_uploads
 from treering.schemas import BOOLEAN, BRANCH, LONG, RESULT_TABLES, RUN, SNAPSHOT, STRING, STRINGS, record
+from treering.session import spread
 from treering.sinks import pointers
+from treering.sinks.folders import PARQUET, write_files
 from treering.sinks.raw import write_named_documents
 from treering.sinks.tables import balanced
-from treering.sources.published import no_rows, read_if_present
-from treering.task_files import files_below, move_folders
-from treering.workspace import Workspace, absolute, exists, materialize
+from treering.sources.folders import parquet_rows
+from treering.sources.published import read_if_present
+from treering.task_files import files_below
+from treering.workspace import Workspace, absolute, materialize
 
 RAW_FILE = "raw_metrics.json"
 
@@ -55,19 +59,16 @@ class PromotedRuns:
         document = F.concat_ws("/", run, F.lit("raw"), *map(folder_name, SNAPSHOT), F.lit(RAW_FILE))
 
         def write_table(name: str) -> DataFrame:
-            staged = f"{publication.path}/staged/{name}"
-            balanced(tables[name].withColumn("run", run), ["run"]).write.parquet(staged, partitionBy="run")
-            runs = tables[name].select(*RUN).distinct().select(run.alias("run"))
-            moves = runs.selectExpr(f"'staged/{name}/run=' || run AS source", f"run || '/processed/{name}' AS target")
-            move_folders(moves, publication.path)
-            return self._read_table(name, publication.name)
+            arranged = balanced(tables[name], RUN).sortWithinPartitions(*RUN).withColumn("run", run)
+            write_files(arranged, publication.path, ["run"], lambda key: f"{key[0]}/processed/{name}", PARQUET)
+            folder = F.concat(F.lit(f"runs/{publication.name}/"), run).alias("folder")
+            return self._read_tables(tables[name].select(*RUN).distinct().select(folder), [name], RESULT_TABLES[name])
 
         *written, _ = concurrently(
             self._spark,
             *[partial(write_table, name) for name in RESULT_TABLES],
             lambda: write_named_documents(tables, publication.path, document),
         )
-        publication.remove("staged")
         ledger = f"{self.root}/ledger/{publication.name}"
         _audited_runs(dict(zip(RESULT_TABLES, written))).write.parquet(ledger)
         pointers.promote(read_if_present(self._spark, ledger, _LEDGER).where("sound"), self.root)
@@ -94,21 +95,20 @@ class PromotedRuns:
 
     def inventory(self) -> DataFrame:
         """Each run's status, and the raw documents and table rows found in its current or else its last folder."""
-        runs = top_per_group(self.folders(), RUN, [F.expr("status != 'current'"), F.desc("folder")], 1)
-        rows = union_all(self._read_table(name).select("folder") for name in RESULT_TABLES)
+        runs = materialize(top_per_group(self.folders(), RUN, [F.expr("status != 'current'"), F.desc("folder")], 1))
+        rows = self._read_tables(runs, RESULT_TABLES, record(("repo", STRING)))
         return (
-            with_computed(runs, "raw_documents", partial(_count_documents, self.root), LONG, "folder")
+            with_computed(spread(runs, "folder"), "raw_documents", partial(_count_documents, self.root), LONG, "folder")
             .join(rows.groupBy("folder").count(), "folder", "left")
             .selectExpr(*RUN, "status", "raw_documents", "coalesce(count, 0) AS table_rows")
         )
 
-    def _read_table(self, name: str, publication: str = "*") -> DataFrame:
-        """The written rows of a table, each with the ``folder`` of its run."""
-        pattern = f"{self.root}/runs/{publication}/*/processed/{name}"
-        if not exists(self._spark, pattern):
-            return no_rows(self._spark, RESULT_TABLES[name]).withColumn("folder", F.lit(""))
-        folder = F.regexp_extract("_metadata.file_path", r"(runs/[^/]+/[^/]+)/processed/\w+/[^/]+\z", 1)
-        return self._spark.read.schema(RESULT_TABLES[name]).parquet(pattern).withColumn("folder", folder)
+    def _read_tables(self, runs: DataFrame, names: Iterable[str], columns: StructType) -> DataFrame:
+        """These columns of the rows that some tables have in each run's ``folder``, and that folder."""
+        tables = runs.select("folder", F.explode(F.lit(list(names))).alias("name"))
+        paths = spread(tables.selectExpr("folder || '/processed/' || name || '/' AS path"), "path")
+        schema = StructType([*columns, *record(("folder", STRING))])
+        return parquet_rows(paths, self.root, schema, lambda path: {"folder": path.partition("/processed/")[0]})
 
 
 def _audited_runs(written: Mapping[str, DataFrame]) -> DataFrame:
