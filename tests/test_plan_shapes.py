@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import tree_records, write_lake
 from treering.analysis import snapshots
 from treering.analysis.braces import facts
 from treering.analysis.braces.facts import method_facts
@@ -136,3 +137,13 @@ def test_tokens_are_never_shuffled(spark, odd_lake, capsys, stored, name):
     [named_queries()[name](spark, odd_lake), *stored][-1].explain()
     from_windows_to_tokens = re.search(r"(?s)- Window .*- Generate posexplode", capsys.readouterr().out)[0]
     assert "Exchange" not in from_windows_to_tokens
+
+
+@pytest.mark.parametrize("name", ["brace_call_edges"])
+def test_more_code_is_tokenized_by_more_tasks(spark, tmp_path, stored, monkeypatch, name):
+    monkeypatch.setattr(facts, "TASK_CODE_BYTES", 100, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    source = "class A {" + "".join(f"void m{number}() {{ {'f(); ' * 20}}}" for number in range(cores + 1)) + "}"
+    named_queries()[name](spark, write_lake(tmp_path, **tree_records({"c": {"A.java": source}})))
+    [tokenizing] = [job for job in stored if "fanout" in job.columns]
+    assert tokenizing.rdd.getNumPartitions() > cores
