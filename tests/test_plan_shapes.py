@@ -139,7 +139,7 @@ def test_tokens_are_never_shuffled(spark, odd_lake, capsys, stored, name):
     assert "Exchange" not in from_windows_to_tokens
 
 
-@pytest.mark.parametrize("name", ["brace_call_edges", "package_stability"])
+@pytest.mark.parametrize("name", ["brace_call_edges", "package_stability", "snapshot_summary"])
 def test_more_code_is_tokenized_by_more_tasks(spark, tmp_path, stored, monkeypatch, name):
     monkeypatch.setattr(facts, "TASK_CODE_BYTES", 100, raising=False)
     cores = spark.sparkContext.defaultParallelism
