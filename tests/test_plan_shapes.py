@@ -147,3 +147,8 @@ def test_more_code_is_tokenized_by_more_tasks(spark, tmp_path, stored, monkeypat
     named_queries()[name](spark, write_lake(tmp_path, **tree_records({"c": {"A.java": source}})))
     [tokenizing] = [job for job in stored if "fanout" in job.columns]
     assert tokenizing.rdd.getNumPartitions() > cores
+
+
+def test_ranking_hotspots_broadcasts_nothing(spark, odd_lake, plan_of):
+    ranked = named_queries()["class_hotspots_by_date"](spark, odd_lake)
+    assert ranked.toArrow().num_rows and "Broadcast" not in plan_of(ranked)
