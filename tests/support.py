@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
@@ -100,14 +101,20 @@ class Footprint:
 @contextmanager
 def footprint(spark: SparkSession) -> Iterator[Footprint]:
     """Measure the shuffle files that a block writes, and the rows in the scratch tables that it leaves."""
-    local, shared = (Path(spark.conf.get(f"spark.{kind}.dir")) for kind in ("local", "checkpoint"))
-    earlier, sizes, used, finished = {*local.glob("*/*/*.data"), *shared.glob("*/table_*")}, {}, Footprint(), Event()
+    # Spark prefers the environment's folders to those of the setting.
+    local = (os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir")).split(",")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in local for file in Path(folder).glob("*/*/shuffle_*.data")}
+
+    earlier, sizes, used, finished = {*shuffle_files(), *shared.glob("*/table_*")}, {}, Footprint(), Event()
 
     def watch() -> None:
         """Spark removes shuffle files whenever it collects garbage, so they are looked at all along."""
         while True:
             last = finished.wait(0.2)
-            for file in set(local.glob("*/*/shuffle_*.data")) - earlier:
+            for file in shuffle_files() - earlier:
                 with suppress(FileNotFoundError):
                     sizes[file] = file.stat().st_size
             if last:
