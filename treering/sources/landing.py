@@ -28,6 +28,8 @@ WAVE_LABEL = "wave"
 SPLIT_BYTES = 32 * 2**20
 # Opening a file costs about as much as reading so many bytes.
 OPEN_COST_BYTES = 2**18
+# Documents repeat their keys and field names in every row, so they unpack to many times their gzipped size.
+GZIP_RATIO = 20
 BATCH_BYTES = 2**21
 
 # Without its cache, the function can be sent by value.
@@ -81,7 +83,7 @@ class WaveReader(DataSourceStreamReader):
             for entry in filesystem.get_file_info(fs.FileSelector(f"{base}/{wave}", recursive=True)):
                 if entry.is_file and not entry.base_name.startswith((".", "_")):
                     splits.setdefault(size // SPLIT_BYTES, []).append(entry.path)
-                    size += entry.size + OPEN_COST_BYTES
+                    size += entry.size * (GZIP_RATIO if entry.extension == "gz" else 1) + OPEN_COST_BYTES
         return list(map(InputPartition, splits.values()))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
