@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import tree_records, write_lake
+from tests.support import assert_rows, tree_records, trees, write_lake
 from treering.analysis import snapshots
 from treering.analysis.braces import facts
 from treering.analysis.braces.facts import method_facts
@@ -149,6 +149,15 @@ def test_more_code_is_tokenized_by_more_tasks(spark, tmp_path, stored, monkeypat
     assert tokenizing.rdd.getNumPartitions() > cores
 
 
+def test_the_methods_of_a_source_that_does_not_parse_are_not_measured(spark, stored):
+    # Made up for the test: without its semicolon, this is valid JavaScript but not valid Java.
+    loose = "class A { A() { f() } }"
+    files = {"a.java": loose, "a.js": loose, "b.java": "class B { void m() { f(); } }"}
+    snapshots.CodeAnalysis(*trees(spark, {"c": files}), validate=True)
+    [measured] = [job for job in stored if "fanout" in job.columns]
+    assert_rows(measured.select("language", "method_simple_name"), [("java", "m"), ("javascript", "A")])
+
+
 def test_ranking_hotspots_broadcasts_nothing(spark, odd_lake, plan_of):
     ranked = named_queries()["class_hotspots_by_date"](spark, odd_lake)
     assert ranked.toArrow().num_rows and "Broadcast" not in plan_of(ranked)
