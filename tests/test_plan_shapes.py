@@ -149,6 +149,17 @@ def test_more_code_is_tokenized_by_more_tasks(spark, tmp_path, stored, monkeypat
     assert tokenizing.rdd.getNumPartitions() > cores
 
 
+@pytest.mark.parametrize("name", ["package_stability"])
+def test_comments_count_towards_the_share_of_a_task(spark, tmp_path, stored, monkeypatch, name):
+    monkeypatch.setattr(facts, "TASK_CODE_BYTES", 100)
+    cores = spark.sparkContext.defaultParallelism
+    methods = [f"void m{number}() {{\n// {'note ' * 20}\nf(); }}" for number in range(cores + 1)]
+    source = f"class A {{ {' '.join(methods)} }}"
+    named_queries()[name](spark, write_lake(tmp_path, **tree_records({"c": {"A.java": source}})))
+    [tokenizing] = [job for job in stored if "fanout" in job.columns]
+    assert tokenizing.rdd.getNumPartitions() > cores
+
+
 def test_the_methods_of_a_source_that_does_not_parse_are_not_measured(spark, stored):
     # Made up for the test: without its semicolon, this is valid JavaScript but not valid Java.
     loose = "class A { A() { f() } }"
