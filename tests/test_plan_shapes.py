@@ -149,7 +149,7 @@ def test_more_code_is_tokenized_by_more_tasks(spark, tmp_path, stored, monkeypat
     assert tokenizing.rdd.getNumPartitions() > cores
 
 
-@pytest.mark.parametrize("name", ["package_stability"])
+@pytest.mark.parametrize("name", ["package_stability", "snapshot_summary"])
 def test_comments_count_towards_the_share_of_a_task(spark, tmp_path, stored, monkeypatch, name):
     monkeypatch.setattr(facts, "TASK_CODE_BYTES", 100)
     cores = spark.sparkContext.defaultParallelism
